@@ -1,0 +1,73 @@
+"""Read the latest version of a Delta table.
+
+The Delta connector is used where it is installed. Without it, Spark works out the live data files from
+the table's log and scans them as Parquet, which covers tables that need no reader feature.
+"""
+
+import json
+import re
+from collections import defaultdict
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from twinsift.sources import files
+
+LOG_ACTIONS = (
+    "add struct<path: string>, remove struct<path: string>, "
+    "metaData struct<schemaString: string, partitionColumns: array<string>>, protocol struct<minReaderVersion: int>"
+)
+COMMIT_FILE = re.compile(r"/(\d{20})\.json$")
+CHECKPOINT_FILE = re.compile(r"/(\d{20})\.checkpoint(?:\.\d{10}\.(\d{10}))?\.parquet$")
+
+
+def read_delta(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the last committed version, with the schema stored in the log."""
+    path = path.rstrip("/")
+    if not files.exists(spark, f"{path}/_delta_log/*.json"):
+        raise FileNotFoundError(f"No Delta table at {path}")
+    if "DeltaSparkSessionExtension" in (spark.conf.get("spark.sql.extensions", None) or ""):
+        return spark.read.format("delta").load(path)
+
+    actions = _log_actions(spark, path)
+    metadata, protocol = actions.agg(
+        *[F.max_by(action, F.when(F.isnotnull(action), F.col("version"))) for action in ("metaData", "protocol")]
+    ).first()
+    if metadata is None or protocol is None:
+        raise ValueError(f"The log of Delta table {path} states no schema or protocol.")
+    data_files = _live_files(actions, path)
+    named_partitions = all(f"/{column}=" in file for column in metadata.partitionColumns or () for file in data_files)
+    if protocol.minReaderVersion > 1 or not named_partitions:
+        raise NotImplementedError(f"Delta table {path} uses features that need the Delta connector.")
+    schema = StructType.fromJson(json.loads(metadata.schemaString))
+    return spark.read.schema(schema).option("basePath", path).parquet(*data_files).select(*schema.names)
+
+
+def _log_actions(spark: SparkSession, path: str) -> DataFrame:
+    """The actions of the last complete checkpoint and of all later commits, each with its ``version``."""
+    commits, checkpoints = {}, defaultdict(list)
+    for file in files.glob(spark, f"{path}/_delta_log/*"):
+        if match := COMMIT_FILE.search(file):
+            commits[int(match[1])] = file
+        elif match := CHECKPOINT_FILE.search(file):
+            checkpoints[int(match[1]), int(match[2] or 1)].append(file)
+    complete = {version: parts for (version, expected), parts in checkpoints.items() if len(parts) == expected}
+    base = max(complete, default=-1)
+    later = range(base + 1, max(commits, default=base) + 1)
+    if any(version not in commits for version in later):
+        raise ValueError(f"The log of Delta table {path} has a gap.")
+
+    committed = spark.read.json([commits[version] for version in later], LOG_ACTIONS, mode="FAILFAST")
+    version = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
+    checkpointed = spark.read.schema(LOG_ACTIONS).parquet(*complete.get(base, ()))
+    return committed.withColumn("version", version).unionByName(checkpointed.withColumn("version", F.lit(base)))
+
+
+def _live_files(actions: DataFrame, path: str) -> list[str]:
+    """The files whose last action added them. Only paths are collected, as for any file listing."""
+    events = actions.selectExpr("coalesce(add.path, remove.path) AS file", "version", "add IS NOT NULL AS added")
+    last = events.where("file IS NOT NULL").groupBy("file").agg(F.max(F.struct("version", "added")).alias("last"))
+    names = [unquote(row.file) for row in last.where("last.added").select("file").collect()]
+    return [name if re.match(r"/|\w+:/", name) else f"{path}/{name}" for name in names]
