@@ -118,6 +118,11 @@ def reported_score_types(settings: MatchSettings) -> list[str]:
     return [kind for name in chosen_matchers(settings) for kind in (fuzzy if name == "fuzzy" else [f"{name}_score"])]
 
 
+def run_matcher(name: str, records: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The pairs of one matcher, with ``score_type``, ``score`` and ``source``."""
+    return _labelled(MATCHERS[name].search(records, settings), name, settings)
+
+
 def run_matchers(records: DataFrame, settings: MatchSettings, skip_failures: bool = False) -> MatcherRun:
     """Run the chosen matchers side by side and store the pairs of each.
 
@@ -127,7 +132,7 @@ def run_matchers(records: DataFrame, settings: MatchSettings, skip_failures: boo
 
     def attempt(name: str) -> DataFrame | None:
         try:
-            return materialize(_labelled(MATCHERS[name].search(records, settings), name, settings), name)
+            return materialize(run_matcher(name, records, settings), name)
         except Exception as error:
             if not skip_failures:
                 raise

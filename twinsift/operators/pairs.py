@@ -59,10 +59,14 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(*views)), "*")
 
 
+def with_boolean_match(pair_file: DataFrame) -> DataFrame:
+    """Read the ``is_match`` text of a stored pair file: only "true", in any case, is a match."""
+    return pair_file.withColumn("is_match", F.lower(F.col("is_match").cast("string")).eqNullSafe("true"))
+
+
 def decided_pairs(pair_file: DataFrame) -> DataFrame:
     """A stored pair file with ``is_match`` as a boolean and a missing ``final_score`` as 0."""
-    is_true = F.lower(F.col("is_match").cast("string")).eqNullSafe("true")
-    return pair_file.withColumns({"is_match": is_true, "final_score": F.coalesce(usable("final_score"), F.lit(0.0))})
+    return with_boolean_match(pair_file).withColumn("final_score", F.coalesce(usable("final_score"), F.lit(0.0)))
 
 
 def matched_pairs(pair_file: DataFrame) -> DataFrame:

@@ -33,6 +33,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a file scan out to all cores if it has far fewer splits, ahead of costly work on each row."""
+    tasks = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(tasks, key) if 2 * scan.rdd.getNumPartitions() <= tasks else scan
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that one fills the slots that another leaves idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

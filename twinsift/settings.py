@@ -22,6 +22,7 @@ class InputSettings:
     """Where the records are and how to read them.
 
     ``multiline`` allows line breaks inside quoted CSV values, at the price of one task per file.
+    ``column_types`` names the Spark type of columns that should not stay text, such as a numeric id.
     """
 
     path: str
@@ -30,6 +31,7 @@ class InputSettings:
     header: bool = True
     multiline: bool = False
     sheet_name: str = "Sheet1"
+    column_types: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         if self.format not in INPUT_FORMATS:
@@ -214,6 +216,7 @@ class RunSettings:
     bands: ReviewBands = ReviewBands()
     model: ModelSettings | None = None
     replies_path: str | None = None
+    skip_failed_matchers: bool = False
     review: bool = True
     report: bool = True
     cluster: bool = False

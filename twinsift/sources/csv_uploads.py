@@ -29,13 +29,17 @@ class Uploads:
     broken_lines: DataFrame
 
 
-def read_upload_lines(spark: SparkSession, source: InputSettings) -> DataFrame:
-    """The ``file_id`` (its name), ``line_no`` and ``line`` of every file; large files are read in splits."""
+def read_upload_lines(spark: SparkSession, source: InputSettings, id_pattern: str = "([^/]+)$") -> DataFrame:
+    """The ``file_id``, ``line_no`` and ``line`` of every upload; large files are read in splits.
+
+    ``id_pattern`` picks the id out of a file's path, by default its name. Files with one id are the
+    parts of one upload, in the order of their names.
+    """
     if source.format != "csv":
         raise ValueError(f"Uploads must be CSV files, not '{source.format}'.")
-    lines = spark.read.text(files.require(spark, source.path), lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
+    lines = spark.read.text(files.require(spark, source.path), lineSep="\n", recursiveFileLookup=True).select(
+        F.regexp_extract("_metadata.file_path", id_pattern, 1).alias("file_id"),
+        F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("slot"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )

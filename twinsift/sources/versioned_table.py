@@ -6,7 +6,7 @@ a no-op. Folders are never rewritten or removed; those before the latest snapsho
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,6 +19,8 @@ from twinsift.sources import files
 MARKER = "_COMMITTED"
 CHANGES, SNAPSHOT = "changes", "snapshot"
 
+Check = Callable[[DataFrame], object]
+
 
 class _Write(NamedTuple):
     version: int
@@ -52,10 +54,13 @@ class VersionedTable:
         latest = self.version
         return latest is not None and latest >= version
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Publish ``rows`` as the whole table and return a DataFrame that reads them."""
+    def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
+        """Publish ``rows`` as the whole table and return them as stored.
+
+        ``check`` sees the written rows before anyone else can; if it raises, nothing is published.
+        """
         latest = self.version
-        self._write(rows, 0 if latest is None else latest + 1, SNAPSHOT)
+        self._write(rows, 0 if latest is None else latest + 1, SNAPSHOT, check)
         return self.read()
 
     def add(self, rows: DataFrame, version: int) -> None:
@@ -81,9 +86,11 @@ class VersionedTable:
         ranked = reduce(DataFrame.unionByName, parts).withColumn("_rank", F.row_number().over(best_first))
         return ranked.where("_rank = 1").drop("_rank", "_version")
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, version: int, kind: str, check: Check | None = None) -> None:
         folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(folder)
+        if check:
+            check(self.spark.read.schema(rows.schema).parquet(folder))
         files.write_text(self.spark, f"{folder}/{MARKER}", "")
         self._schema = rows.schema
 
