@@ -1,5 +1,6 @@
 """Textbook versions of the similarities and matchers, against which the Spark ones are tested."""
 
+import csv
 import re
 from collections import Counter, defaultdict
 from functools import cache
@@ -159,3 +160,23 @@ def area_under_roc(scored):
 
 def squared_error(scored):
     return sum((score - label) ** 2 for score, label in scored) / len(scored)
+
+
+def uploaded_records(lines, columns=(*FIELDS, "phone", "category")):
+    """Read uploads with Python's strict CSV reader, which lets only a quote inside a bare field pass."""
+    records, overall_id = [], 0
+    for file_id in sorted({row["file_id"] for row in lines}):
+        own = sorted((row["line_no"], row["line"] or "") for row in lines if row["file_id"] == file_id)
+        texts = [text for _, text in own if words(text)]
+        header = next(csv.reader([text.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}") for text in texts[:1]]), [])
+        for record_id, text in enumerate(texts[1:] if set(FIELDS) <= set(header) else [], 1):
+            overall_id += 1
+            try:
+                values = next(csv.reader([text], strict=True))
+            except csv.Error:
+                continue
+            if '"' not in re.sub(r'(^|,)"([^"]|"")*"', "", text):
+                found = dict(reversed(list(zip(header, values))))
+                ids = {"file_id": file_id, "record_id": record_id, "overall_id": overall_id}
+                records.append(ids | {column: found.get(column) or None for column in columns})
+    return records
