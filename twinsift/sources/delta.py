@@ -17,7 +17,7 @@ from twinsift.sources import files
 
 LOG_ACTIONS = (
     "add struct<path: string>, remove struct<path: string>, "
-    "metaData struct<schemaString: string, partitionColumns: array<string>>, protocol struct<minReaderVersion: int>"
+    "metaData struct<schemaString: string, partitionColumns: array<string>>, protocol struct<minReaderVersion: long>"
 )
 COMMIT_FILE = re.compile(r"/(\d{20})\.json$")
 CHECKPOINT_FILE = re.compile(r"/(\d{20})\.checkpoint(?:\.\d{10}\.(\d{10}))?\.parquet$")
