@@ -51,7 +51,7 @@ def test_two_tables_meet_once(spark):
 
 def test_no_tile_holds_a_hot_block(spark):
     tiles = cut_into_tiles(with_sides(skewed(spark, 9000)), ["key"], F.xxhash64("record_id"), 200)
-    assert tiles.groupBy("key", *TILE).count().agg(F.max("count")).first()[0] < 500
+    assert tiles.groupBy("key", TILE).count().agg(F.max("count")).first()[0] < 500
 
 
 def test_hot_keys_beyond_the_broadcast_bound_lose_no_pair(spark, monkeypatch):

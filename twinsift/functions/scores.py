@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 PAIR = ["record1_id", "record2_id"]
 
+SCORE_SCALE = 1e4
 # Scores are compared at 12 decimals, so that the order of a sum never decides a match.
 COMPARISON_SCALE = 1e12
 
@@ -24,16 +25,27 @@ def usable(score: str) -> Column:
     return F.nanvl(score, F.lit(None).cast("double"))
 
 
-def rounded(score: Column, decimals: int = 4) -> Column:
-    """Round half up in double arithmetic; ``round`` allocates a big decimal for every value."""
-    scale = 10.0**decimals
-    return F.floor(score * scale + 0.5) / scale
+def rounded(score: Column) -> Column:
+    """The score to 4 decimals, exactly as Python and C round a double.
+
+    Spark's ``round`` works on the printed digits instead, and builds a big decimal for every value.
+    Here the score is split into two parts whose products are exact, to see on which side of the half it is.
+    """
+    half = F.floor(score * SCORE_SCALE) + 0.5
+    high = score.cast("float").cast("double")
+    beyond_half = (high * SCORE_SCALE - half) + (score - high) * SCORE_SCALE
+    return F.rint(half + F.signum(beyond_half) / 2) / SCORE_SCALE
+
+
+def without_noise(score: Column) -> Column:
+    """The score to 12 decimals."""
+    return F.rint(score * COMPARISON_SCALE) / COMPARISON_SCALE
 
 
 def at_least(score: Column, threshold: Column | float) -> Column:
     """Whether the score, taken to 12 decimals, reaches the threshold."""
     if isinstance(threshold, Column):
-        return rounded(score, 12) >= threshold
+        return without_noise(score) >= threshold
     steps = math.floor(threshold * COMPARISON_SCALE)
     if steps / COMPARISON_SCALE < threshold:
         steps += 1

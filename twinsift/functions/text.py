@@ -23,9 +23,14 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def lower(text: Column) -> Column:
+    """Lower-case by Unicode rules; without a collation Spark follows the locale of the executor."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def fold(text: Column | str) -> Column:
     """Strip and lower-case."""
-    return F.lower(strip(text))
+    return lower(strip(text))
 
 
 def comparable(value: Column | str) -> Column:

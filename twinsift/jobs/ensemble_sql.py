@@ -1,27 +1,26 @@
 """What the jobs in ``ensemble`` return, in DuckDB SQL."""
 
-from twinsift.jobs.inputs_sql import FUZZY_MEAN, LABELS, MERGED, ORDERED_PAIR, PRIOR, final_value, mean_of_present
+from twinsift.jobs.inputs_sql import FUZZY_MEAN, LABELS, MERGED, ORDERED_PAIR, PRIOR, final_value, mean_of_present, rounded
 from twinsift.operators.ensemble import FUZZY_SCORES, SCORE_TYPES
 
 
 def _decisions(combined: str) -> str:
     return f"""
 WITH {MERGED}
-SELECT record1_id, record2_id, round(value, 4) AS final_score, round(value, 12) >= 0.75 AS is_match
+SELECT record1_id, record2_id, {rounded("value")} AS final_score, round(value, 12) >= 0.75 AS is_match
 FROM (SELECT *, {final_value(combined)} AS value FROM merged)
 """
 
 
 def _weighted_decisions(weights: dict[str, float]) -> str:
-    largest = max(weights.values())
-    return _decisions(mean_of_present({score: f"{weight / largest!r}e0" for score, weight in weights.items()}))
+    return _decisions(mean_of_present(weights))
 
 
 MERGED_SCORES_SQL = f"WITH {MERGED} SELECT * EXCLUDE (lowest, highest) FROM merged"
 
 MEAN_DECISIONS_SQL = f"""
 WITH {MERGED}
-SELECT record1_id, record2_id, final_score, is_match, {", ".join(f"round({kind}, 4) AS {kind}" for kind in SCORE_TYPES)}
+SELECT record1_id, record2_id, final_score, is_match, {", ".join(f"{rounded(kind)} AS {kind}" for kind in SCORE_TYPES)}
 FROM decided
 """
 

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from twinsift.operators.cleaning import clean_records
 from twinsift.operators.ensemble import final_pairs, merge_scores
 from twinsift.operators.labels import labelled_records
+from twinsift.session import spread
 from twinsift.settings import MATCH_COLUMNS, EnsembleSettings
 from twinsift.sources.tables import read_table
 
 
 def cleaned_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendors that have a name, an address and a city, with those three cleaned."""
-    return clean_records(read_table(spark, data_dir, "vendor_records"))
+    return clean_records(spread(read_table(spark, data_dir, "vendor_records"), "record_id"))
 
 
 def labelled_vendors(spark: SparkSession, data_dir: str, vendors: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """DuckDB SQL for the views that many jobs start from, as named subqueries."""
 
 from twinsift.functions.text import WHITE_SPACE
+from twinsift.operators.ensemble import FUZZY_SCORES
 
 _SPACES = "".join(rf"\x{{{ord(character):x}}}" for character in WHITE_SPACE)
 WORD = f"'[^{_SPACES}]+'"
@@ -21,8 +22,14 @@ def usable(score: str) -> str:
     return f"if({score}::VARCHAR LIKE '%nan', NULL, {score})"
 
 
-def mean_of_present(weights: dict[str, object]) -> str:
+def rounded(score: str) -> str:
+    """SQL for the score correctly rounded to 4 decimals; ``round`` multiplies first, which can move a half."""
+    return f"printf('%.4f', {score})::DOUBLE"
+
+
+def mean_of_present(weights: dict[str, float | str]) -> str:
     """SQL for the weighted mean of the scores that are not null."""
+    weights = {score: f"{weight!r}e0" if isinstance(weight, float) else weight for score, weight in weights.items()}
     weighted = " + ".join(f"coalesce({score} * {weight}, 0)" for score, weight in weights.items())
     present = " + ".join(f"if({score} IS NULL, 0, {weight})" for score, weight in weights.items())
     return f"CASE WHEN {present} > 0 THEN ({weighted}) / ({present}) END"
@@ -34,7 +41,7 @@ def final_value(combined: str) -> str:
 
 
 ORDERED_PAIR = "least(record1_id, record2_id) AS record1_id, greatest(record1_id, record2_id) AS record2_id"
-FUZZY_MEAN = mean_of_present({"levenshtein_score": 1, "jaro_winkler_score": 1, "token_set_ratio_score": 1})
+FUZZY_MEAN = mean_of_present(dict.fromkeys(FUZZY_SCORES, 0.4 / 3))
 
 CLEANED = f"""cleaned AS (
     SELECT * FROM (
@@ -69,5 +76,6 @@ merged AS (
            max(score) FILTER (score_type <> 'exact_score') AS highest
     FROM best GROUP BY 1, 2),
 decided AS (
-    SELECT *, {final_value(FUZZY_MEAN)} AS value, round(value, 4) AS final_score, round(value, 12) >= 0.75 AS is_match
+    SELECT *, {final_value(FUZZY_MEAN)} AS value, {rounded("value")} AS final_score,
+           round(value, 12) >= 0.75 AS is_match
     FROM merged)"""

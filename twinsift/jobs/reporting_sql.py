@@ -1,6 +1,6 @@
 """What the jobs in ``reporting`` return, in DuckDB SQL."""
 
-from twinsift.jobs.inputs_sql import PRIOR, usable
+from twinsift.jobs.inputs_sql import PRIOR, rounded, usable
 
 _MATCHED = f"{PRIOR}, matches AS (SELECT * FROM prior WHERE is_match)"
 
@@ -75,7 +75,7 @@ FROM matches QUALIFY pair_rank <= 5
 
 TOP_NEIGHBOURHOODS_SQL = f"""
 WITH {_LEADERS}
-SELECT record_rank, id AS representative_id, count(*) AS matched_pairs, round(avg(final_score), 4) AS avg_match_score,
+SELECT record_rank, id AS representative_id, count(*) AS matched_pairs, {rounded("avg(final_score)")} AS avg_match_score,
        list_sort(list_distinct(list(record1_id) || list(record2_id)))[:4]::VARCHAR[] AS members_sample
 FROM leaders JOIN matches ON id IN (record1_id, record2_id) GROUP BY 1, 2
 """

@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.evaluation import with_columns_once
 from twinsift.functions.scores import PAIR, ordered_pair, pairs_among
 from twinsift.functions.text import distinct_words, first_word
 from twinsift.operators.joins.skew import salted_lookup
@@ -16,6 +17,7 @@ from twinsift.operators.ordering import with_position
 from twinsift.operators.pairs import both_values, pair_equal
 from twinsift.session import concurrently, small_frame
 from twinsift.settings import KEY_FORMS, BlockingRule
+from twinsift.workspace import materialize
 
 STEM_LENGTH = 3
 
@@ -42,8 +44,8 @@ def candidate_pairs(
     """
 
     def in_blocks(rows: DataFrame) -> DataFrame:
-        blocks = F.array(*[_block(rule.keys) for rule in rules]).alias("_blocks")
-        return rows.select(*scope, "record_id", *columns, blocks).select("*", F.posexplode("_blocks").alias("_rule", "_block"))
+        keyed = with_columns_once(rows, {"_blocks": F.array(*[_block(rule.keys) for rule in rules])})
+        return keyed.select(*scope, "record_id", *columns, "_blocks", F.posexplode("_blocks").alias("_rule", "_block"))
 
     keys = [*scope, "_rule", "_block"]
     paired = pair_equal(in_blocks(records), keys, [*columns, "_blocks"], None if others is None else in_blocks(others))
@@ -120,7 +122,8 @@ def word_block_pairs(
     block = ["column_name", "word"]
     values = records.unpivot("record_id", list(columns), "column_name", "value")
     words = values.select("record_id", "column_name", F.explode(distinct_words("value")).alias("word"))
-    sizes = words.groupBy(*block).agg(F.count("*").alias("block_size"))
+    words = materialize(words, "words")
+    sizes = materialize(words.groupBy(*block).agg(F.count("*").alias("block_size")), "blocks")
     kept = salted_lookup(words, sizes.where(F.col("block_size").between(2, max_block_size)), block)
     members = kept.groupBy(*block, "block_size").agg(F.sort_array(F.collect_list("record_id")).alias("members"))
     firsts = members.select("block_size", "members", F.posexplode("members").alias("place", "record1_id"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +13,7 @@ from twinsift.functions.scores import total
 from twinsift.session import small_frame
 
 REGULARIZATION = 0.001
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,7 @@ class PairClassifier:
     model: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str]) -> "PairClassifier":
+    def fit(cls, examples: DataFrame, features: Sequence[str], regularization: float = REGULARIZATION) -> Self:
         """Learn from rows labelled ``is_same``.
 
         Two examples are always added: full agreement is a match and none at all is not. They keep the
@@ -32,11 +33,11 @@ class PairClassifier:
         given = examples.select(F.array(*features).alias("evidence"), F.col("is_same").cast("double").alias("label"))
         extremes = [([value] * len(features), value) for value in (0.0, 1.0)]
         rows = given.unionByName(small_frame(examples.sparkSession, extremes, "evidence array<double>, label double").coalesce(1))
-        learner = LogisticRegression(regParam=REGULARIZATION, tol=TOLERANCE, family="binomial")
+        learner = LogisticRegression(regParam=regularization, tol=TOLERANCE, family="binomial")
         return cls(features, learner.fit(rows.select(array_to_vector(F.col("evidence")).alias("features"), "label")))
 
     @classmethod
-    def load(cls, path: str, features: Sequence[str]) -> "PairClassifier":
+    def load(cls, path: str, features: Sequence[str]) -> Self:
         model = LogisticRegressionModel.load(path)
         if model.numFeatures != len(features):
             raise ValueError(f"The model at {path} takes {model.numFeatures} features, not {len(features)}.")

@@ -5,7 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.text import MISSING_TOKENS, canonical
+from twinsift.functions.evaluation import with_columns_once
+from twinsift.functions.text import MISSING_TOKENS, fold
 from twinsift.operators.ordering import with_position
 from twinsift.session import small_frame
 from twinsift.settings import MATCH_COLUMNS
@@ -50,7 +51,8 @@ def clean_columns(
 ) -> DataFrame:
     """Strip and lower-case the columns as text, turning placeholders for missing values into null."""
     require_columns(records, columns)
-    return records.withColumns({name: canonical(F.col(name).cast("string"), missing_tokens) for name in columns})
+    folded = with_columns_once(records, {name: fold(F.col(name).cast("string")) for name in columns})
+    return folded.replace(list(missing_tokens), None, list(columns)) if missing_tokens else folded
 
 
 def clean_records(

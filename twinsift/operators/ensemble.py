@@ -76,9 +76,7 @@ class Ensemble:
             extreme = F.greatest if self.settings.method == "max_score" else F.least
             return extreme(*map(self._score, [*kinds, "lowest_other", "highest_other"]))
         weights = {kind: weight for kind, weight in self.settings.weights().items() if kind != "exact_score"}
-        # Scaled to the largest, equal weights become 1 and give exactly the plain mean.
-        scale = max(map(abs, weights.values()), default=0.0) or 1.0
-        return mean_of_present([self._score(kind) for kind in weights], [weight / scale for weight in weights.values()])
+        return mean_of_present([self._score(kind) for kind in weights], list(weights.values()))
 
     def _score(self, name: str) -> Column:
         return F.col(name) if name in self.columns else F.lit(None).cast("double")

@@ -2,7 +2,7 @@
 
 Every row has a side. The rows of a ``WITHIN`` block pair with each other; in any other block the
 ``LEFT`` rows pair with the ``RIGHT`` rows. A large block is cut into slices, and each two slices that
-must meet form a tile. Every pair lies in exactly one tile, and tiles are hashed to tasks one by one.
+must meet form a tile. Every pair lies in exactly one tile, and a block's tiles are dealt out to all tasks.
 """
 
 from collections.abc import Sequence
@@ -15,8 +15,7 @@ from twinsift.session import parallelism
 
 # A row's partners are on the side with the opposite sign.
 WITHIN, LEFT, RIGHT = 0, -1, 1
-SIDE = "_side"
-TILE = ["_tile_row", "_tile_column"]
+SIDE, TILE = "_side", "_tile"
 ROWS_PER_SLICE = 1024
 
 
@@ -34,41 +33,39 @@ def cut_into_tiles(
     rows_per_slice: int = ROWS_PER_SLICE,
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Copy each row to the tiles it belongs to.
+    """Copy each row to the tiles it belongs to, numbering the tiles of each block from 0.
 
     ``spread`` is a hash that deals a block's rows to its slices. ``sizes`` has the ``left_rows`` and
     ``right_rows`` of the large blocks; without it they are counted in a pass of its own.
     """
-    key, side = F.xxhash64(*keys), F.col(SIDE)
+    key = F.xxhash64(*keys).alias("_key")
     if sizes is None:
-        sizes = rows.groupBy(key.alias("_key")).agg(
-            F.count_if(side != RIGHT).alias("left_rows"), F.count_if(side != LEFT).alias("right_rows")
-        )
+        counts = [f"count_if({SIDE} != {RIGHT}) AS left_rows", f"count_if({SIDE} != {LEFT}) AS right_rows"]
+        sizes = rows.groupBy(key).agg(*map(F.expr, counts))
     else:
-        sizes = sizes.withColumn("_key", key)
-    slices = sizes.selectExpr(
-        "_key", *[f"int(ceil({end}_rows / {rows_per_slice})) AS _{end}" for end in ("left", "right")]
-    )
-    large = F.broadcast(heaviest(slices.where("_left > 1 OR _right > 1"), F.expr("_left + _right")))
-    left, right = F.greatest("_left", F.lit(1)), F.greatest("_right", F.lit(1))
-    own_slices = F.when(side == RIGHT, right).otherwise(left)
-    partner_slices = F.when(side == LEFT, right).otherwise(left)
-    copies = (
-        rows.withColumn("_key", key)
-        .join(large, "_key", "left")
-        .select(
-            *rows.columns,
-            F.pmod(spread, own_slices).cast("int").alias("_own"),
-            F.explode(F.sequence(F.lit(0), partner_slices - 1)).alias("_partner"),
-        )
-    )
-    own, partner = F.col("_own"), F.col("_partner")
-    role = F.when(side == WITHIN, F.signum(own - partner).cast("int")).otherwise(side)
-    return copies.withColumn(SIDE, role).select(
-        *rows.columns,
-        F.when(side == RIGHT, partner).otherwise(own).alias("_tile_row"),
-        F.when(side == RIGHT, own).otherwise(partner).alias("_tile_column"),
+        sizes = sizes.select("*", key)
+    slices = sizes.selectExpr("_key", *[f"ceil({end}_rows / {rows_per_slice}) AS _{end}" for end in ("left", "right")])
+    large = heaviest(slices.where("_left > 1 OR _right > 1"), F.expr("_left + _right"))
+
+    sized = rows.select("*", key, spread.alias("_spread")).join(F.broadcast(large), "_key", "left")
+    copies = sized.selectExpr(
+        "*",
+        f"pmod(_spread, greatest(if({SIDE} = {RIGHT}, _right, _left), 1)) AS _own",
+        f"explode(sequence(0, greatest(if({SIDE} = {LEFT}, _right, _left), 1) - 1)) AS _partner",
     )
+    triangle = "greatest(_own, _partner) * (greatest(_own, _partner) + 1) DIV 2 + least(_own, _partner)"
+    grid = f"if({SIDE} = {LEFT}, _own + _partner * greatest(_left, 1), _partner + _own * greatest(_left, 1))"
+    placed = {
+        TILE: F.expr(f"if({SIDE} = {WITHIN}, {triangle}, {grid})"),
+        SIDE: F.expr(f"if({SIDE} = {WITHIN}, int(sign(_own - _partner)), {SIDE})"),
+    }
+    return copies.withColumns(placed).drop("_key", "_spread", "_left", "_right", "_own", "_partner")
+
+
+def deal_tiles(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Send the tiles of each block to the tasks in turn, which loads them more evenly than hashing would."""
+    tasks = parallelism(tiles.sparkSession)
+    return tiles.repartitionById(tasks, F.pmod(F.hash(*keys) + F.col(TILE), F.lit(tasks)).cast("int"))
 
 
 def pair_rows(
@@ -79,9 +76,9 @@ def pair_rows(
     ``identity`` tells the rows of a block apart. A ``WITHIN`` pair comes once, in either order.
     Filters on the result become join conditions, so rejected pairs are never shuffled or stored.
     """
+    on = [*keys, TILE]
     tiles = cut_into_tiles(rows, keys, F.xxhash64(identity), rows_per_slice)
-    on, tasks = [*keys, *TILE], parallelism(rows.sparkSession)
-    a = tiles.where(F.col(SIDE) != RIGHT).repartition(tasks, *on).alias("a")
-    b = tiles.where(F.col(SIDE) != LEFT).repartition(tasks, *on).alias("b")
-    once = (F.col(f"a.{SIDE}") != WITHIN) | (F.col(f"a.{identity}") < F.col(f"b.{identity}"))
-    return a.hint("merge").join(b, on).where(once)
+    # Both sides read the same shuffle, so they are told apart in the condition and not by filters.
+    tiles = tiles.repartition(parallelism(rows.sparkSession), *on)
+    once = f"a.{SIDE} < b.{SIDE} OR (a.{SIDE} * b.{SIDE} = {WITHIN} AND a.{identity} < b.{identity})"
+    return tiles.alias("a").hint("merge").join(tiles.alias("b"), on).where(once)

@@ -22,13 +22,14 @@ from twinsift.functions.similarity import Measure
 from twinsift.operators.joins import near_values
 from twinsift.operators.joins.blocks import ROWS_PER_SLICE, SIDE, cut_into_tiles, with_sides
 from twinsift.operators.joins.skew import Salter
-from twinsift.operators.joins.tile_scan import TASKS_PER_CORE, Comparison, scan_tiles
+from twinsift.operators.joins.tile_scan import Comparison, scan_tiles
 from twinsift.session import parallelism
 from twinsift.workspace import materialize
 
 # Edits per character up to which an index is highly selective.
 SELECTIVE_EDIT_RATE = 0.14
 MAX_ANCHOR_LOSS = 0.4
+TILES_PER_TASK = 3
 MAX_ROWS_PER_SLICE = 24_576
 # Pairs that agree in a field survive the screen more often, so their slices are this much thinner.
 NEAR_SLICE_RATIO = 6
@@ -133,6 +134,6 @@ class _Search:
         )
 
     def _slice_rows(self, thinning: int) -> int:
-        """Slices as large as a task can hold, as long as every task still gets a tile."""
-        slices = math.sqrt(2 * TASKS_PER_CORE * parallelism(self.rows.sparkSession))
+        """Slices as large as a task can hold, as long as every task still gets a few tiles."""
+        slices = math.sqrt(2 * TILES_PER_TASK * parallelism(self.rows.sparkSession))
         return max(math.ceil(min(self.size / slices, MAX_ROWS_PER_SLICE) / thinning), ROWS_PER_SLICE)

@@ -17,10 +17,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 from twinsift.functions.scores import COMPARISON_SCALE, total
 from twinsift.functions.similarity import Measure
 from twinsift.functions.vectorized import Texts, encode, ragged_ranges
-from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, TILE, WITHIN
-from twinsift.session import parallelism
+from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, TILE, WITHIN, deal_tiles
 
-TASKS_PER_CORE = 3
 # Tiles with fewer pairs are listed together rather than screened one by one.
 SMALL_TILE_PAIRS = 2048
 # A patch of STRIP_ROWS by PATCH_COLUMNS pairs fits the processor's cache.
@@ -68,7 +66,7 @@ def scan_tiles(
     Pairs a hair below the cut may be included. A null value has similarity 0. With ``differing``,
     pairs that are equal in that field are left out. A column ``_cut`` gives each tile its own cut.
     """
-    tile_keys = [*keys, *TILE]
+    tile_keys = [*keys, TILE]
     kinds = {measure.score_type: measure.texts for measure in measures}
     id_type = tiles.schema["record_id"].dataType
     schema = StructType(
@@ -93,12 +91,8 @@ def scan_tiles(
                     )
 
     own_cut = ["_cut"] if "_cut" in tiles.columns else []
-    return (
-        tiles.select(*dict.fromkeys([*tile_keys, SIDE, "record_id", *comparison.fields, *own_cut]))
-        .repartition(TASKS_PER_CORE * parallelism(tiles.sparkSession), *tile_keys)
-        .sortWithinPartitions(*tile_keys, SIDE)
-        .mapInArrow(scan, schema)
-    )
+    needed = tiles.select(*dict.fromkeys([*tile_keys, SIDE, "record_id", *comparison.fields, *own_cut]))
+    return deal_tiles(needed, keys).sortWithinPartitions(*tile_keys, SIDE).mapInArrow(scan, schema)
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsift.functions.scores import PAIR, ordered_pair, rounded
+from twinsift.functions.scores import PAIR, ordered_pair, without_noise
 from twinsift.operators.pairs import attach_records
 from twinsift.session import small_frame
 
@@ -38,7 +38,7 @@ def threshold_sweep(scored: DataFrame, labels: DataFrame, percentages: range) ->
     thresholds are applied to about a hundred rows.
     """
     score = F.coalesce("final_score", F.lit(0.0))
-    reached = F.least(F.floor(rounded(score * 100, 10)), F.lit(percentages[-1])).cast("int")
+    reached = F.least(F.floor(without_noise(without_noise(score) * 100)), F.lit(percentages[-1])).cast("int")
     labelled = majority_labels(labels).join(scored, PAIR, "left")
     counts = labelled.groupBy(F.greatest(reached, F.lit(-1)).alias("reached")).agg(
         F.count_if("is_same").alias("same"), F.count_if(~F.col("is_same")).alias("different")

@@ -73,5 +73,5 @@ def _passing(compared: DataFrame, settings: MatchSettings) -> DataFrame:
     if settings.per_field_thresholds:
         for place, threshold in enumerate(_thresholds(settings)):
             compared = compared.where(at_least(similarities[place], threshold))
-    mean = comparison.mean(similarities)
-    return compared.where(at_least(mean, comparison.cut)).withColumn("score", rounded(mean)).drop("similarities")
+    scored = compared.withColumn("score", comparison.mean(similarities)).drop("similarities")
+    return scored.where(at_least(F.col("score"), comparison.cut)).withColumn("score", rounded(F.col("score")))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.scores import PAIR
+from twinsift.functions.scores import PAIR, total
 from twinsift.functions.similarity import JARO_WINKLER, LEVENSHTEIN, TOKEN_SET
 from twinsift.functions.text import comparable
 from twinsift.operators.blocking import candidate_pairs
@@ -20,6 +20,7 @@ from twinsift.workspace import materialize
 
 FEATURE_MEASURES = {"levenshtein": LEVENSHTEIN, "jaro_winkler": JARO_WINKLER, "token_set": TOKEN_SET}
 FOLDS = 5
+FEW_LABELS_REGULARIZATION = 0.02
 
 
 def feature_names(columns: Sequence[str]) -> list[str]:
@@ -80,12 +81,14 @@ def learn_actively(
     """
     distinct = candidates.groupBy(*features).agg(F.min(F.struct(*PAIR)).alias("pair")).select("pair.*", *features)
     pool = materialize(distinct, "pool")
-    asked = pool.selectExpr("*", "0 AS iteration", "0D AS ml_score", "false AS is_same").limit(0)
-    model = PairClassifier.fit(asked, features)
+    asked = pool.selectExpr("*", "0D AS ml_score", "false AS is_same", "0 AS iteration").limit(0)
+    # Until there are answers, the mean similarity stands in for the model.
+    belief = total(map(F.col, features)) / len(features)
     for iteration in range(1, iterations + 1):
-        scored = pool.join(asked, PAIR, "left_anti").withColumn("ml_score", model.probability())
-        doubtful = scored.orderBy(F.abs(F.col("ml_score") - 0.5), *PAIR).limit(questions)
+        scored = pool.join(asked, PAIR, "left_anti").withColumn("ml_score", belief)
+        doubtful = materialize(scored.orderBy(F.abs(F.col("ml_score") - 0.5), *PAIR).limit(questions), "questions")
         answered = doubtful.join(ask(doubtful.select(*PAIR)), PAIR, "left").withColumn("iteration", F.lit(iteration))
-        asked = asked.unionByName(materialize(answered, "answers"))
-        model = PairClassifier.fit(asked.where("is_same IS NOT NULL"), features)
+        asked = materialize(asked.unionByName(answered), "answers")
+        model = PairClassifier.fit(asked.where("is_same IS NOT NULL"), features, FEW_LABELS_REGULARIZATION)
+        belief = model.probability()
     return asked.select("iteration", *PAIR, "ml_score", "is_same"), model

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.evaluation import with_columns_once
 from twinsift.functions.json_text import STRICT, is_json_object, object_json
 from twinsift.functions.scores import PAIR, ordered_pair
 from twinsift.functions.text import strip
@@ -93,12 +94,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     valid = is_json_object(body) & (F.array_intersect(keys, F.json_object_keys(body)) == keys)
     answer = F.when(valid, F.from_json(body, ", ".join(f"{key} string" for key in VERDICT), STRICT))
     unfenced = F.when(text.rlike(FENCED_JSON), strip(F.regexp_extract(text, FENCED_JSON, 1))).otherwise(text)
-    # Behind a generator each reply is parsed once; Spark would otherwise repeat the work in every filter.
-    parsed = (
-        replies.withColumn("_text", strip(F.coalesce("reply_text", F.lit(""))))
-        .withColumn("_body", unfenced)
-        .withColumn("_answer", F.explode(F.array(answer)))
-    )
+    bodies = replies.withColumn("_text", strip(F.coalesce("reply_text", F.lit("")))).withColumn("_body", unfenced)
+    parsed = with_columns_once(bodies, {"_answer": answer})
     error = F.struct(F.lit("error").alias("llm_verdict"), F.substring(text, 1, ERROR_EXCERPT).alias("llm_explanation"))
     outcome = F.coalesce("_answer", error)
     kept = [column for column in replies.columns if column != "reply_text"]

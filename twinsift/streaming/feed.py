@@ -95,8 +95,9 @@ class ScreenNewVendors(StreamJob):
         )
         score_types = [measure.score_type for measure in fuzzy_measures(self.settings)]
         merged = score_fuzzy(others, self.settings).groupBy("change_id", "master_id", "record_id")
-        final_score = rounded(mean_of_present([F.col(kind) for kind in score_types]))
-        self.alerts.add(merged.agg(*best_scores(score_types)).withColumn("final_score", final_score), version)
+        mean = mean_of_present([F.col(kind) for kind in score_types])
+        alerts = merged.agg(*best_scores(score_types)).withColumn("final_score", mean)
+        self.alerts.add(alerts.withColumn("final_score", rounded(F.col("final_score"))), version)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
