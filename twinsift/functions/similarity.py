@@ -14,9 +14,10 @@ from twinsift.functions.vectorized import JaroWinklerTexts, LevenshteinTexts, Te
 logger = logging.getLogger(__name__)
 
 
-def levenshtein_similarity(left: Column | str, right: Column | str) -> Column:
+def levenshtein_similarity(left: Column, right: Column) -> Column:
     """``1 - edit distance / longer length`` in code points; two empty texts score 1."""
-    return 1 - F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right), F.lit(1))
+    longer = F.greatest(F.length(left), F.length(right), F.lit(1))
+    return F.when(left == right, 1.0).otherwise(1 - F.levenshtein(left, right) / longer)
 
 
 @F.arrow_udf(DoubleType())

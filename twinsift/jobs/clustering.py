@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.functions.scores import PAIR
-from twinsift.jobs.inputs import new_decisions
+from twinsift.jobs.inputs import new_decisions, raw_replies
 from twinsift.operators import review
 from twinsift.operators.clustering import components, greedy, paths, survivors
 from twinsift.operators.pairs import among_records, decided_pairs, strongest_links
@@ -66,7 +66,7 @@ def cluster_reviewed_pairs(spark: SparkSession, data_dir: str, output_dir: str |
     ids = read_table(spark, data_dir, "vendor_records").select("record_id")
     pairs = among_records(strongest_links(decided_pairs(read_table(spark, data_dir, "prior_results"))), ids)
     banded = review.with_bands(pairs.withColumnRenamed("strength", "final_score"), ReviewBands())
-    verdicts = review.valid_pair_verdicts(read_table(spark, data_dir, "review_replies"))
+    verdicts = review.valid_pair_verdicts(raw_replies(spark, data_dir))
     judged = materialize(review.adjudicate(banded, verdicts, PAIR).drop("llm_explanation"), "judged")
 
     found = components.connected_components(judged.where("band = 'auto_match' OR llm_verdict = 'match'"))

@@ -12,7 +12,7 @@ from twinsift.sources.tables import read_table
 
 def cleaned_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendors that have a name, an address and a city, with those three cleaned."""
-    return clean_records(spread(read_table(spark, data_dir, "vendor_records"), "record_id"))
+    return clean_records(spread(read_table(spark, data_dir, "vendor_records")))
 
 
 def labelled_vendors(spark: SparkSession, data_dir: str, vendors: DataFrame) -> DataFrame:
@@ -20,6 +20,16 @@ def labelled_vendors(spark: SparkSession, data_dir: str, vendors: DataFrame) ->
     return labelled_records(read_table(spark, data_dir, "pair_labels"), vendors, MATCH_COLUMNS)
 
 
+def queued_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payload lines queued for review, spread for parsing."""
+    return spread(read_table(spark, data_dir, "payload_lines"))
+
+
+def raw_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language model's replies, spread for parsing."""
+    return spread(read_table(spark, data_dir, "review_replies"))
+
+
 def new_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default ensemble's final score and decision for each pair in the matchers' scores."""
     return final_pairs(merge_scores(read_table(spark, data_dir, "matcher_scores")), EnsembleSettings())

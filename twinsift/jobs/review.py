@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import PAIR
-from twinsift.jobs.inputs import cleaned_vendors
+from twinsift.jobs.inputs import cleaned_vendors, queued_lines, raw_replies
 from twinsift.operators import payloads, review
 from twinsift.operators.pairs import decided_pairs
 from twinsift.plans.steps import write_verdicts
-from twinsift.session import concurrently, spread
+from twinsift.session import concurrently
 from twinsift.settings import VENDOR_COLUMNS, ReviewBands
 from twinsift.sources.language_model import MODEL_SETTING, LanguageModel, ask_model, configured_model
 from twinsift.sources.outputs import Outputs
@@ -80,7 +80,7 @@ def resume_review_queue(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def verdict_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each pair's latest valid verdict against people's labels."""
-    verdicts = review.valid_pair_verdicts(read_table(spark, data_dir, "review_replies"))
+    verdicts = review.valid_pair_verdicts(raw_replies(spark, data_dir))
     return review.verdict_accuracy(verdicts, read_table(spark, data_dir, "pair_labels"))
 
 
@@ -103,11 +103,11 @@ def live_model_review(
 
 
 def _parsed_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.parse_payloads(spread(read_table(spark, data_dir, "payload_lines"), "payload_id"))
+    return payloads.parse_payloads(queued_lines(spark, data_dir))
 
 
 def _parsed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review.parse_replies(read_table(spark, data_dir, "review_replies"))
+    return review.parse_replies(raw_replies(spark, data_dir))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twinsift.jobs.inputs import queued_lines, raw_replies
 from twinsift.settings import VENDOR_BLOCKING_RULES, EnsembleSettings, MatchSettings, ReviewBands
 from twinsift.sources import tables
 from twinsift.sources.tables import read_table
@@ -54,8 +55,8 @@ def stream_cluster_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_review_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join queued pairs with their replies as both arrive, and mark those not answered within an hour."""
-    lines = Replay(read_table(spark, data_dir, "payload_lines"), tables.PAYLOAD_LINES, "queued_at")
-    replies = Replay(read_table(spark, data_dir, "review_replies"), tables.REVIEW_REPLIES, "replied_at")
+    lines = Replay(queued_lines(spark, data_dir), tables.PAYLOAD_LINES, "queued_at")
+    replies = Replay(raw_replies(spark, data_dir), tables.REVIEW_REPLIES, "replied_at")
     return backfill(ReviewVerdicts(spark, new_folder(spark, "live_verdicts"), ReviewBands()), lines, replies)
 
 

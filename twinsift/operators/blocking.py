@@ -161,7 +161,7 @@ def sorted_neighbours(records: DataFrame, orders: Sequence[Sequence[str]], reach
 def _block(keys: Sequence[str]) -> Column:
     """The values of the keys; null if one is missing, so that such a record joins no block."""
     values = [key_value(key) for key in keys]
-    filled = reduce(and_, [F.isnotnull(key.rpartition(".")[0]) for key in keys])
+    filled = reduce(and_, [F.col(key.rpartition(".")[0]).cast("string") != "" for key in keys])
     return F.when(filled, F.array(*values))
 
 
@@ -172,7 +172,7 @@ def _block_figures(records: DataFrame, conjunctions: Sequence[Sequence[str]]) ->
     blocks = F.array(*[F.array(*[f"key{keys.index(key)}" for key in conjunction]) for conjunction in conjunctions])
     sizes = (
         values.select(F.posexplode(blocks).alias("conjunction", "block"))
-        .where("size(array_compact(block)) = size(block)")
+        .where("NOT array_contains(block, '')")
         .groupBy("conjunction", "block")
         .count()
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import with_columns_once
-from twinsift.functions.text import MISSING_TOKENS, fold
+from twinsift.functions.text import MISSING_TOKENS, comparable, fold
 from twinsift.operators.ordering import with_position
 from twinsift.session import small_frame
 from twinsift.settings import MATCH_COLUMNS
@@ -65,6 +65,12 @@ def clean_records(
     return clean_columns(records, columns, missing_tokens).dropna(how=drop_if_missing, subset=list(columns))
 
 
+def comparable_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns as folded text with null as empty, so that a matcher also works on records as they come."""
+    require_columns(records, columns)
+    return with_columns_once(records, {name: comparable(name) for name in columns})
+
+
 def profile_columns(records: DataFrame, columns: Sequence[str], required: Sequence[str] = MATCH_COLUMNS) -> DataFrame:
     """Per column: gaps, distinct values, longest and most common value, beside the rows loaded and kept."""
     flagged = records.withColumn("_nulls", F.struct(*[F.isnull(name).alias(name) for name in columns]))

@@ -26,6 +26,14 @@ def with_sides(records: DataFrame, others: DataFrame | None = None) -> DataFrame
     return records.withColumn(SIDE, F.lit(LEFT)).unionByName(others.withColumn(SIDE, F.lit(RIGHT)))
 
 
+def block_sizes(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
+    """Each block's ``left_rows`` and ``right_rows`` by a hash of its key; a costly row may weigh more than 1."""
+    return rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(
+        F.expr(f"sum(if({SIDE} = {RIGHT}, 0, {weight})) AS left_rows"),
+        F.expr(f"sum(if({SIDE} = {LEFT}, 0, {weight})) AS right_rows"),
+    )
+
+
 def cut_into_tiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -35,15 +43,11 @@ def cut_into_tiles(
 ) -> DataFrame:
     """Copy each row to the tiles it belongs to, numbering the tiles of each block from 0.
 
-    ``spread`` is a hash that deals a block's rows to its slices. ``sizes`` has the ``left_rows`` and
-    ``right_rows`` of the large blocks; without it they are counted in a pass of its own.
+    ``spread`` is a hash that deals a block's rows to its slices. Unless the :func:`block_sizes` are
+    given, they are counted in a pass of its own.
     """
     key = F.xxhash64(*keys).alias("_key")
-    if sizes is None:
-        counts = [f"count_if({SIDE} != {RIGHT}) AS left_rows", f"count_if({SIDE} != {LEFT}) AS right_rows"]
-        sizes = rows.groupBy(key).agg(*map(F.expr, counts))
-    else:
-        sizes = sizes.select("*", key)
+    sizes = block_sizes(rows, keys) if sizes is None else sizes
     slices = sizes.selectExpr("_key", *[f"ceil({end}_rows / {rows_per_slice}) AS _{end}" for end in ("left", "right")])
     large = heaviest(slices.where("_left > 1 OR _right > 1"), F.expr("_left + _right"))
 

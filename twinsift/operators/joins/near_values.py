@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 from twinsift.functions.scores import at_least
 from twinsift.functions.similarity import LEVENSHTEIN, TOKEN_SET, Measure
 from twinsift.functions.text import NOT_SPACE, distinct_words
-from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, WITHIN, cut_into_tiles
+from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, WITHIN, block_sizes, cut_into_tiles
 from twinsift.operators.joins.skew import heaviest
 from twinsift.operators.joins.tile_scan import Comparison, scan_tiles
 from twinsift.session import parallelism
 from twinsift.workspace import materialize
 
-# Session setting: up to this many rows, screening them directly costs less than building an index.
-INDEX_ABOVE = "spark.twinsift.index.minRows"
-DEFAULT_INDEX_ABOVE = 50_000
+# Session setting: up to this many distinct values, screening them costs less than building an index.
+INDEX_ABOVE = "spark.twinsift.index.minValues"
+DEFAULT_INDEX_ABOVE = 100_000
 
 # Edits that a similarity can absorb, per unit of loss and character of the longer value.
 EDITS_PER_LOSS = {LEVENSHTEIN: 1, TOKEN_SET: 2}
 # A longer value would meet the same partners under dozens of chunks, so long values share one block.
+# They are slow to compare, so they weigh more when it is sliced.
 LONG_VALUE = 80
 VALUES_PER_SLICE = 4096
 
@@ -35,9 +36,9 @@ NEAR_BLOCK = ["_field", "_host", "_host_side", "_within"]
 _PIECE_BLOCK = ["_piece", "_piece_side", "_field"]
 
 
-def worth_indexing(spark: SparkSession, rows: int) -> bool:
-    """Whether a search among this many rows should go through an index."""
-    return rows > int(spark.conf.get(INDEX_ABOVE, str(DEFAULT_INDEX_ABOVE)))
+def worth_indexing(spark: SparkSession, values: float) -> bool:
+    """Whether a search among this many values should go through an index."""
+    return values > int(spark.conf.get(INDEX_ABOVE, str(DEFAULT_INDEX_ABOVE)))
 
 
 def chunk_size(measure: Measure, threshold: float) -> int:
@@ -81,7 +82,8 @@ def near_values(values: DataFrame, measure: Measure, thresholds: Mapping[str, fl
     shortest |= {field: LONG_VALUE * (1 - _edit_rate(measure, threshold)) for field, threshold in indexed.items()}
     unindexed = entries.where(F.length("_text") >= _by_field(shortest))
     unindexed = unindexed.withColumns({"_piece": F.xxhash64("_field"), "_piece_side": F.lit(WITHIN)})
-    tiles = cut_into_tiles(unindexed, ["_piece"], F.xxhash64("_value"), VALUES_PER_SLICE)
+    sizes = block_sizes(unindexed, ["_piece"], f"if(length(_text) > {LONG_VALUE}, length(_text) DIV 8, 1)")
+    tiles = cut_into_tiles(unindexed, ["_piece"], F.xxhash64("_value"), VALUES_PER_SLICE, sizes)
     if indexed:
         tiles = tiles.unionByName(_index_tiles(entries.where(F.col("_field").isin(*indexed)), measure, indexed))
 
@@ -147,18 +149,22 @@ def _index_tiles(entries: DataFrame, measure: Measure, thresholds: Mapping[str,
 
     substrings = F.explode(F.array_distinct(pieces("(?=(%s{0,%d}))"))).alias("_piece")
     index = keyed(entries.select("*", substrings), F.col(SIDE), RIGHT)
-    counts = index.groupBy(F.col("_piece").alias("_key")).count().where("count > 2")
-    common = materialize(heaviest(counts, F.col("count")).withColumnRenamed("_key", "_piece"), "pieces")
+    common = materialize(heaviest(block_sizes(index, ["_piece"]).where("right_rows > 2"), F.col("right_rows")))
+    common = common.select("_key", "right_rows")
 
     chunks = F.posexplode(pieces("(%s{0,%d})")).alias("_position", "_piece")
-    rarest_first = Window.partitionBy("_field", "record_id").orderBy(F.col("count").asc_nulls_first(), "_position")
+    rarest_first = Window.partitionBy("_field", "record_id").orderBy(F.asc_nulls_first("right_rows"), "_position")
     edits = F.length("_text") * _by_field({field: _edit_rate(measure, cut) for field, cut in thresholds.items()})
     probes = (
         keyed(entries.where(F.length("_text") <= LONG_VALUE).select("*", chunks), -F.col(SIDE), LEFT)
-        .join(F.broadcast(common), "_piece", "left")
+        .join(F.broadcast(common), F.xxhash64("_piece") == F.col("_key"), "left")
         .withColumn("_rarity", F.row_number().over(rarest_first))
         .where(F.col("_rarity") <= edits + 1)
-        .select(*index.columns)
     )
-    sizes = common.selectExpr("_piece", "count AS left_rows", "count AS right_rows")
-    return cut_into_tiles(probes.unionByName(index), ["_piece"], F.xxhash64("_value"), VALUES_PER_SLICE, sizes)
+    probes = materialize(probes.select(*index.columns), "probes")
+
+    # Most common pieces are looked up by no value, and their long lists of holders need not be shuffled.
+    sizes = materialize(common.join(block_sizes(probes, ["_piece"]).drop("right_rows"), "_key", "left"), "pieces")
+    unwanted = F.broadcast(sizes.where("left_rows IS NULL"))
+    rows = probes.unionByName(index.join(unwanted, F.xxhash64("_piece") == F.col("_key"), "left_anti"))
+    return cut_into_tiles(rows, ["_piece"], F.xxhash64("_value"), VALUES_PER_SLICE, sizes)

@@ -29,6 +29,8 @@ from twinsift.workspace import materialize
 # Edits per character up to which an index is highly selective.
 SELECTIVE_EDIT_RATE = 0.14
 MAX_ANCHOR_LOSS = 0.4
+# An anchor whose values repeat rules out most pairs of a sweep by one comparison per two values.
+ANCHOR_SPEED_UP = 5
 TILES_PER_TASK = 3
 MAX_ROWS_PER_SLICE = 24_576
 # Pairs that agree in a field survive the screen more often, so their slices are this much thinner.
@@ -56,7 +58,7 @@ def similar_pairs(
     rows = with_sides(records.select(*columns), None if others is None else others.select(*columns))
     search = _Search(rows.dropna(subset=list(scope)) if scope else rows, comparison, scope)
     plans = {measure: search.fields_to_follow(measure) for measure in measures}
-    if all(plans.values()) and near_values.worth_indexing(records.sparkSession, search.size):
+    if all(plans.values()) and near_values.worth_indexing(records.sparkSession, search.sweep_cost):
         found = reduce(DataFrame.unionByName, [search.by_index(*plan) for plan in plans.items()])
     else:
         found = search.by_sweep(measures)
@@ -81,8 +83,14 @@ class _Search:
         ranked = sorted(zip(census.get["values"], comparison.fields, comparison.weights))
         self.weights = {field: weight for _, field, weight in ranked if weight > 0}
         self.anchor = next(iter(self.weights))
+        self.anchor_repeats = dict(zip(comparison.fields, census.get["values"]))[self.anchor] * 10 < self.size
         self.allowed_loss = (1 - comparison.cut) * sum(comparison.weights)
 
+    @property
+    def sweep_cost(self) -> float:
+        """The number of single values that would take about as long to screen."""
+        return self.size / (ANCHOR_SPEED_UP if self.anchor_repeats else 1)
+
     def fields_to_follow(self, measure: Measure) -> dict[str, float]:
         """Similarities by field of which every passing pair reaches one; empty if no index can find them.
 

@@ -31,6 +31,7 @@ MAX_LEAD_VALUE_PAIRS = 4_000_000
 MARGIN = 1e-5
 
 Pairs = tuple[np.ndarray, np.ndarray]
+Tiles = tuple[pa.RecordBatch, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,9 @@ def scan_tiles(
     )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts in _whole_tiles(batches, tile_keys):
+        # With its default buffer numpy copies broadcast operands, which slows the screen by a fifth.
+        np.setbufsize(256)
+        for rows, starts in _with_pairs(_whole_tiles(batches, tile_keys)):
             values = {field: encode(rows[field]) for field in comparison.fields}
             for score_type, kind in kinds.items():
                 screen = _Screen(rows, values, kind, comparison, differing)
@@ -95,7 +98,7 @@ def scan_tiles(
     return deal_tiles(needed, keys).sortWithinPartitions(*tile_keys, SIDE).mapInArrow(scan, schema)
 
 
-def _whole_tiles(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _whole_tiles(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Tiles]:
     """Re-cut sorted batches at tile borders; yield each with the first row of every tile in it."""
 
     def tile_starts(rows: pa.RecordBatch) -> np.ndarray:
@@ -114,6 +117,15 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield pending, tile_starts(pending)
 
 
+def _with_pairs(batches: Iterable[Tiles]) -> Iterator[Tiles]:
+    """Drop the tiles that have a single row or a single side, before their text is decoded."""
+    for rows, starts in batches:
+        side, sizes = rows[SIDE].to_numpy(), np.diff(starts, append=len(rows))
+        useful = (sizes > 1) & (side[starts] == -side[starts + sizes - 1])
+        if useful.any():
+            yield rows.filter(np.repeat(useful, sizes)), np.cumsum(sizes[useful]) - sizes[useful]
+
+
 def _regrouped(pieces: Iterable[Pairs]) -> Iterator[Pairs]:
     """Concatenate short pair lists until they are worth a vectorised check."""
     waiting, size = [], 0

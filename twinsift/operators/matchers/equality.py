@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.phonetic import PHONETIC_CODES
 from twinsift.functions.scores import PAIR
 from twinsift.functions.text import comparable, latin_letters, letters_and_digits
+from twinsift.operators.cleaning import comparable_columns
 from twinsift.operators.joins.skew import with_group_summary
 from twinsift.operators.pairs import pair_equal
 from twinsift.workspace import materialize
@@ -15,8 +16,7 @@ from twinsift.workspace import materialize
 
 def exact_pairs(records: DataFrame, columns: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """The pairs equal in every column, apart from case and outer white space."""
-    keyed = records.select(*scope, "record_id", *[comparable(column).alias(column) for column in columns])
-    return pair_equal(keyed, [*scope, *columns]).select(*scope, *PAIR)
+    return pair_equal(comparable_columns(records, columns), [*scope, *columns]).select(*scope, *PAIR)
 
 
 def exact_groups(records: DataFrame, columns: Sequence[str]) -> DataFrame:

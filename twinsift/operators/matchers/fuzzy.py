@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.scores import at_least, rounded
 from twinsift.functions.similarity import Measure, known_measures
-from twinsift.functions.text import comparable
 from twinsift.operators.blocking import candidate_pairs
+from twinsift.operators.cleaning import comparable_columns
 from twinsift.operators.joins.similar_records import similar_pairs
 from twinsift.operators.joins.tile_scan import Comparison
-from twinsift.operators.pairs import both_values
+from twinsift.operators.pairs import compared_values
 from twinsift.settings import MatchSettings
 
 
@@ -43,16 +43,16 @@ def fuzzy_pairs(records: DataFrame, settings: MatchSettings) -> DataFrame:
     The search is complete unless the settings give blocking rules.
     """
     comparison, scope = fuzzy_comparison(settings), settings.scope
+    values = comparable_columns(records, comparison.fields)
     if settings.blocking_rules:
-        candidates = candidate_pairs(records, settings.blocking_rules, comparison.fields, scope=scope)
+        candidates = candidate_pairs(values, settings.blocking_rules, comparison.fields, scope=scope)
         return score_fuzzy(candidates.drop("rules"), settings)
-    values = records.withColumns({field: comparable(field) for field in comparison.fields})
     return _passing(similar_pairs(values, comparison, fuzzy_measures(settings), scope=scope), settings)
 
 
 def score_fuzzy(paired: DataFrame, settings: MatchSettings) -> DataFrame:
-    """Like :func:`fuzzy_pairs` for the given paired records; other columns pass through."""
-    values = [tuple(map(comparable, both_values(field))) for field in settings.columns_for("fuzzy")]
+    """Like :func:`fuzzy_pairs` for the given pairs of cleaned records; other columns pass through."""
+    values = [compared_values(field) for field in settings.fields_for("fuzzy")]
     by_measure = [
         F.struct(
             F.lit(measure.score_type).alias("score_type"),

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.scores import PAIR, total
 from twinsift.functions.similarity import JARO_WINKLER, LEVENSHTEIN, TOKEN_SET
-from twinsift.functions.text import comparable
 from twinsift.operators.blocking import candidate_pairs
 from twinsift.operators.classifier import PairClassifier
+from twinsift.operators.cleaning import comparable_columns
 from twinsift.operators.labels import labelled_records
 from twinsift.operators.matchers.fuzzy import fuzzy_pairs
 from twinsift.operators.pairs import attach_records, both_values
@@ -29,9 +29,8 @@ def feature_names(columns: Sequence[str]) -> list[str]:
 
 
 def with_features(paired: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add every similarity of every column to paired records."""
-    values = [tuple(map(comparable, both_values(column))) for column in columns]
-    similarities = [measure.compare(*both) for both in values for measure in FEATURE_MEASURES.values()]
+    """Add every similarity of every column to pairs of cleaned records."""
+    similarities = [measure.compare(*both_values(name)) for name in columns for measure in FEATURE_MEASURES.values()]
     return paired.withColumns(dict(zip(feature_names(columns), similarities)))
 
 
@@ -52,6 +51,7 @@ def learned_pairs(records: DataFrame, settings: MatchSettings) -> DataFrame:
     columns = settings.columns_for("fuzzy")
     if not settings.labels_path or settings.scope:
         raise ValueError("The learned matcher needs a labels_path, and record ids that are unique without a scope.")
+    records = materialize(comparable_columns(records, columns), "records")
     labels = records.sparkSession.read.parquet(settings.labels_path)
     matcher = train_matcher(labelled_records(labels, records, columns), columns)
     if settings.blocking_rules:

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.scores import PAIR
 from twinsift.functions.similarity import MEASURES
-from twinsift.functions.text import comparable
 from twinsift.operators.matchers.equality import exact_pairs, normalized_pairs, phonetic_pairs
 from twinsift.operators.matchers.fuzzy import fuzzy_pairs, score_fuzzy
 from twinsift.operators.matchers.graph import graph_pairs, score_graph
 from twinsift.operators.matchers.learned import learned_pairs
-from twinsift.operators.pairs import both_values
+from twinsift.operators.pairs import compared_values
 from twinsift.session import concurrently
 from twinsift.settings import MatchSettings
 from twinsift.workspace import materialize
@@ -58,9 +57,8 @@ def _search_exact(records: DataFrame, settings: MatchSettings) -> DataFrame:
 
 
 def _score_exact(paired: DataFrame, settings: MatchSettings) -> DataFrame:
-    for column in settings.columns_for("exact"):
-        first, second = both_values(column)
-        paired = paired.where(comparable(first) == comparable(second))
+    for first, second in map(compared_values, settings.fields_for("exact")):
+        paired = paired.where(first == second)
     return _certain(paired)
 
 

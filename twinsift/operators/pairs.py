@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import PAIR, ordered_pair, usable
+from twinsift.functions.text import comparable
 from twinsift.operators.joins.blocks import pair_rows, with_sides
+from twinsift.settings import Field
 
 
 def both_values(column: str) -> tuple[Column, Column]:
@@ -18,6 +20,12 @@ def both_values(column: str) -> tuple[Column, Column]:
     return F.col("record1")[column], F.col("record2")[column]
 
 
+def compared_values(field: Field) -> tuple[Column, Column]:
+    """A field's values in two cleaned records. Cleaning skips an optional field, so that is folded here."""
+    first, second = both_values(field.name)
+    return (first, second) if field.required else (comparable(first), comparable(second))
+
+
 def attach_records(pairs: DataFrame, records: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
     """Look up both records of each pair. Both sides shuffle by id, so adaptive execution splits hot records."""
     names = pairs.columns
