@@ -154,7 +154,8 @@ def hops_from_smallest(links):
 
 def area_under_roc(scored):
     """The chance that a true pair outscores a false one, for ``(score, label)`` tuples."""
-    true, false = [s for s, label in scored if label], [s for s, label in scored if not label]
+    true = [s for s, label in scored if label]
+    false = [s for s, label in scored if not label]
     return sum((t > f) + (t == f) / 2 for t in true for f in false) / (len(true) * len(false))
 
 

@@ -17,7 +17,9 @@ SCORE_TYPES = ["levenshtein_score", "jaro_winkler_score", "token_set_ratio_score
 WEIGHTS = ["fuzzy_weight", "levenshtein_weight", "jaro_winkler_weight", "token_set_ratio_weight"]
 SCHEMAS = {
     "vendor_records": {"record_id": ID, **VENDOR, "updated_at": TIME},
-    "vendor_feed": {"change_id": ID, "record_id": ID, "change_type": TEXT, **VENDOR, "changed_at": TIME, "arrived_at": TIME},
+    "vendor_feed": {
+        "change_id": ID, "record_id": ID, "change_type": TEXT, **VENDOR, "changed_at": TIME, "arrived_at": TIME
+    },
     "upload_lines": {"file_id": ID, "line_no": pa.int32(), "line": TEXT},
     "matcher_scores": {**PAIR, "score_type": TEXT, "score": SCORE, "source": TEXT, "scored_at": TIME},
     "prior_results": {**PAIR, "final_score": SCORE, "is_match": TEXT, **dict.fromkeys(SCORE_TYPES, SCORE)},
@@ -97,14 +99,22 @@ def _misspelt(text, chance):
 
 
 def _vendors(chance):
-    cities, rows = ["Port Marlow"] * 4 + ["Port Barlow", "Lake Junction", "Pine Junction", "Ely", "Oslo"], []
+    cities = ["Port Marlow"] * 4 + ["Port Barlow", "Lake Junction", "Pine Junction", "Ely", "Oslo"]
+    rows = []
     for _ in range(55):
         name = f"{_word(chance).title()} {chance.choice(['Pharmacy', 'Print Works', 'Dairy'])}"
         address = f"{chance.randint(1, 300)} {_word(chance).title()} {chance.choice(['Road', 'St'])}"
-        city, phone = chance.choice(cities), f"555-{chance.randint(1000, 9999)}"
+        city = chance.choice(cities)
+        phone = f"555-{chance.randint(1000, 9999)}"
         for _ in range(chance.choice([1, 1, 2, 3, 5])):
             texts = [_misspelt(text, chance) for text in (name, address, city)]
-            rows.append((*texts, chance.choice([phone, phone, phone.replace("-", "."), None, "n/a"]), chance.choice(["trades", None])))
+            rows.append(
+                (
+                    *texts,
+                    chance.choice([phone, phone, phone.replace("-", "."), None, "n/a"]),
+                    chance.choice(["trades", None]),
+                )
+            )
     rows += [rows[0]] * 6 + ODD_VENDORS
     ids = [-7, 0, HUGE_ID, *chance.sample(range(1, 900), len(rows) - 3)]
     return [(id_, *row, chance.choice([None, START, START + timedelta(days=9)])) for id_, row in zip(ids, rows)]
@@ -119,7 +129,16 @@ def _feed(chance, vendors):
         record_id = chance.choice([record_id] * 5 + [vendors[0][0], 1000 + change_id, 1000 + change_id, None])
         kind = chance.choice(["upsert"] * 9 + ["delete", "delete", "UPSERT", None])
         changed_at = START + timedelta(days=chance.choice([0, 2, 7, 9, 16]), microseconds=chance.choice([0, 0, 1]))
-        rows.append((change_id, record_id, kind, *values, changed_at if change_id % 17 else None, START + timedelta(hours=change_id)))
+        rows.append(
+            (
+                change_id,
+                record_id,
+                kind,
+                *values,
+                changed_at if change_id % 17 else None,
+                START + timedelta(hours=change_id),
+            )
+        )
     return rows + rows[::9]
 
 
@@ -130,7 +149,9 @@ def _uploads(vendors):
     odd = ["", None, " \t", 'Open,"quote', 'In"side,1 Elm St,Oslo', '"Closed"late,1 Elm St,Oslo', "Short,2 Elm St"]
     odd += ['NaN,"",null, 007 ,a,surplus', ",,", "Twin,3 Elm St,Oslo", "Twin,3 Elm St,Oslo"]
     files = {
-        10: ["\N{ZERO WIDTH NO-BREAK SPACE}name,address,city,phone,category", *odd, *[line(v[1:6]) for v in vendors[:40]]],
+        10: [
+            "\N{ZERO WIDTH NO-BREAK SPACE}name,address,city,phone,category", *odd, *[line(v[1:6]) for v in vendors[:40]]
+        ],
         9: [" ", '"city",remark,"name",address,name', *[line([v[3], "x", v[1], v[2], "y"]) for v in vendors[-45:]]],
         -1: ["name,address,city"],
         3: ["Name,Address,City", "Twin,3 Elm St,Oslo", "Twin,3 Elm St,Oslo"],
@@ -159,9 +180,23 @@ def _payloads(chance, pairs, vendors):
     for a, b in pairs:
         scores = {"final_score": _score(chance), "graph_score": nan, "levenshtein_score": 1}
         payload = {"record1": records.get(a, {}), "record2": records.get(b, {}), "scores": scores}
-        lines.append(json.dumps(payload | {"metadata": {"record1_id": str(a), "record2_id": str(b)}}, ensure_ascii=a % 2))
+        lines.append(
+            json.dumps(payload | {"metadata": {"record1_id": str(a), "record2_id": str(b)}}, ensure_ascii=a % 2)
+        )
     whole = '{"record1": {"name": "NaN \\" NaN", "record_id": 1}, "scores": {"final_score": 0.8, "graph_score": "0.9"}}'
-    odd = [whole, f"\xa0{whole}\n", whole[:40], whole * 2, f"{whole},{whole}", f"{whole}] x", f"[{whole}]", "{}", "7", "", None]
+    odd = [
+        whole,
+        f"\xa0{whole}\n",
+        whole[:40],
+        whole * 2,
+        f"{whole},{whole}",
+        f"{whole}] x",
+        f"[{whole}]",
+        "{}",
+        "7",
+        "",
+        None,
+    ]
     odd += ['{"scores": {"final_score": "NaN"}}', '{"record1": [1], "record2": "x", "scores": {"final_score": 0.7}}']
     return [(number, START + timedelta(minutes=number), line) for number, line in enumerate(lines + odd)]
 
@@ -219,13 +254,20 @@ def build_tables(seed=7):
     doors = {vendor[0]: (vendor[2] or "").strip().lower()[:4] for vendor in vendors}
     labels = [(a, b, doors[a] == doors.get(b)) for a, b in judged]
     labels += [(b, a, chance.choice([True, False, None])) for a, b, _ in labels[::6]] + [(ids[0], ids[50], None)]
+    labels += [(ids[2], ids[60], True), (ids[60], ids[100], True), (ids[100], ids[2], False)]
     rows = {
         "vendor_records": vendors,
         "vendor_feed": _feed(chance, vendors),
         "upload_lines": _uploads(vendors),
         "matcher_scores": scores + scores[::5],
         "prior_results": [
-            (*pair, _score(chance), "True" if place < 30 else chance.choice(flags), *[_score(chance) for _ in range(4)], None)
+            (
+                *pair,
+                _score(chance),
+                "True" if place < 30 else chance.choice(flags),
+                *[_score(chance) for _ in range(4)],
+                None,
+            )
             for place, pair in enumerate(pairs)
         ],
         "payload_lines": _payloads(chance, pairs, vendors),

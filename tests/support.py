@@ -31,6 +31,11 @@ def keyed(frame, key=PAIR, value=None):
     return {identity: row[value] if value else row for identity, row in zip(keys, rows)}
 
 
+def latest(root, name):
+    """The output in force under a name."""
+    return Path((root / "latest" / name).read_text())
+
+
 def csv_rows(folder):
     rows = []
     for file in sorted(Path(folder).rglob("part-*.csv")):
@@ -44,8 +49,8 @@ def json_rows(folder):
     return [json.loads(line, parse_constant=pytest.fail) for line in lines]
 
 
-def figures(folder):
-    return json.loads((Path(folder) / "figures.json").read_text())
+def figures(root):
+    return json.loads(latest(root, "figures.json").read_text())
 
 
 def run_sql(sql, data_dir):

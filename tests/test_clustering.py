@@ -14,9 +14,11 @@ from twinsift.operators.clustering.shrinking import MAX_LINKS_PER_TASK
 
 @pytest.fixture(scope="module")
 def links(sample):
-    known, strengths = {row["record_id"] for row in sample["vendor_records"]}, {}
+    known = {row["record_id"] for row in sample["vendor_records"]}
+    strengths = {}
     for row in sample["prior_results"]:
-        pair, score = tuple(sorted({row["record1_id"], row["record2_id"]} & known)), row["final_score"]
+        pair = tuple(sorted({row["record1_id"], row["record2_id"]} & known))
+        score = row["final_score"]
         if len(pair) == 2 and (row["is_match"] or "").lower() == "true":
             strengths[pair] = max(strengths.get(pair, 0.0), score if score == score else 0.0)
     return strengths
@@ -49,7 +51,9 @@ def test_threshold_levels_stay_apart_in_parallel_passes(spark, sample_dir, confi
 @pytest.mark.parametrize("links_per_task", [50, 10**6])
 def test_shortest_chains(spark, sample_dir, links, configure, links_per_task):
     configure(MAX_LINKS_PER_TASK, links_per_task)
-    reached, linked, expected = brute_force.hops_from_smallest(links), brute_force.neighbours(links), set()
+    reached = brute_force.hops_from_smallest(links)
+    linked = brute_force.neighbours(links)
+    expected = set()
     for record, (root, hops) in reached.items():
         via = min((other for other in linked[record] if reached[other][1] == hops - 1), default=None)
         expected.add((record, root, hops, via, None if via is None else strength(links, record, via)))
@@ -70,12 +74,16 @@ def test_one_to_one(spark, sample_dir, links, configure, links_per_task):
 @pytest.mark.parametrize("links_per_task", [0, 30, 10**6])
 def test_stars(spark, sample, sample_dir, links, configure, links_per_task):
     configure(MAX_LINKS_PER_TASK, links_per_task)
-    ids, linked, leaders = [row["record_id"] for row in sample["vendor_records"]], brute_force.neighbours(links), set()
+    ids = [row["record_id"] for row in sample["vendor_records"]]
+    linked = brute_force.neighbours(links)
+    leaders = set()
     for record in sorted(ids, key=lambda record: (-len(linked[record]), record)):
         if not linked[record] & leaders:
             leaders.add(record)
     joins = {
-        record: min([(-strength(links, record, other), other) for other in linked[record] & leaders], default=(0, record))[1]
+        record: min(
+            [(-strength(links, record, other), other) for other in linked[record] & leaders], default=(0, record)
+        )[1]
         for record in ids
     }
     sizes = Counter(joins.values())

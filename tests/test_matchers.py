@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import FIELDS, SIMILARITIES, all_pairs, levenshtein, passing
-from tests.support import PAIR, ROUNDING, csv_rows, figures, keyed, read_rows, rows_of, run_sql
+from tests.support import PAIR, ROUNDING, csv_rows, figures, keyed, latest, read_rows, rows_of, run_sql
 from twinsift.functions import similarity
 from twinsift.functions.phonetic import PHONETIC_CODES
 from twinsift.jobs import blocking, graph, matching, records
@@ -50,18 +50,27 @@ def latin(text):
 
 @pytest.mark.parametrize(
     "job, kind",
-    list(zip([matching.levenshtein_match_pairs, matching.jaro_winkler_match_pairs, matching.token_set_match_pairs], SIMILARITIES)),
+    list(
+        zip(
+            [matching.levenshtein_match_pairs, matching.jaro_winkler_match_pairs, matching.token_set_match_pairs],
+            SIMILARITIES,
+        )
+    ),
 )
 def test_single_algorithm(spark, sample_dir, vendors, job, kind):
-    assert keyed(job(spark, sample_dir), value=kind) == to_4_decimals(brute_force.fuzzy_pairs(vendors, SIMILARITIES[kind]))
+    assert keyed(job(spark, sample_dir), value=kind) == to_4_decimals(
+        brute_force.fuzzy_pairs(vendors, SIMILARITIES[kind])
+    )
 
 
 def test_all_algorithms_with_a_file_each(spark, sample_dir, vendors, tmp_path):
     expected = typed_pairs(vendors, SIMILARITIES)
-    assert keyed(matching.fuzzy_match_pairs(spark, sample_dir, str(tmp_path)), TYPED_PAIR, "score") == to_4_decimals(expected)
+    assert keyed(
+        matching.fuzzy_match_pairs(spark, sample_dir, str(tmp_path)), TYPED_PAIR, "score"
+    ) == to_4_decimals(expected)
     possible = len(list(all_pairs(vendors)))
     for kind, found in Counter(kind for *_, kind in expected).items():
-        assert len(csv_rows(tmp_path / kind)) == found
+        assert len(csv_rows(latest(tmp_path, kind))) == found
         assert figures(tmp_path)[kind] == {"possible_pairs": possible, "matches": found, "below_cut": possible - found}
 
 
@@ -75,7 +84,9 @@ def test_a_mean_of_exactly_the_threshold_fails_the_fuzzy_cut_but_not_the_graph(s
 def test_weighted_fields_with_an_optional_phone(spark, sample_dir, vendors):
     phoned = [vendor | {"phone": (vendor["phone"] or "").strip().lower()} for vendor in vendors]
     expected = brute_force.fuzzy_pairs(phoned, levenshtein, {"name": 2, "address": 1, "city": 0.5, "phone": 0.5}, 0.825)
-    assert keyed(matching.weighted_field_match_pairs(spark, sample_dir), value="levenshtein_score") == to_4_decimals(expected)
+    assert keyed(
+        matching.weighted_field_match_pairs(spark, sample_dir), value="levenshtein_score"
+    ) == to_4_decimals(expected)
 
 
 def test_per_field_thresholds(spark, sample_dir, vendors):
@@ -86,8 +97,10 @@ def test_per_field_thresholds(spark, sample_dir, vendors):
 
 def test_graph_pairs_are_written_best_first(spark, sample_dir, vendors, tmp_path):
     expected = graph_scores(vendors)
-    assert keyed(graph.graph_match_pairs(spark, sample_dir, str(tmp_path)), value="graph_score") == pytest.approx(expected)
-    written = [float(row["graph_score"]) for row in csv_rows(tmp_path / "pairs")]
+    assert keyed(
+        graph.graph_match_pairs(spark, sample_dir, str(tmp_path)), value="graph_score"
+    ) == pytest.approx(expected)
+    written = [float(row["graph_score"]) for row in csv_rows(latest(tmp_path, "pairs"))]
     assert written == pytest.approx(sorted(expected.values(), reverse=True))
     assert figures(tmp_path) == {"pairs_kept": len(expected)}
 
@@ -134,13 +147,17 @@ def test_loading_the_graph_again_adds_nothing(spark, sample_dir, tmp_path):
     sizes = []
     for _ in range(2):
         graph.graph_value_links(spark, sample_dir, str(tmp_path))
-        sizes.append([spark.read.parquet(str(tmp_path / table)).count() for table in ("nodes", "links")])
+        sizes.append([spark.read.parquet(str(latest(tmp_path, table))).count() for table in ("nodes", "links")])
     assert sizes[0] == sizes[1]
     assert node_label("raw_vendor name-2") == "RawVendorName2"
 
 
 def test_soundex(spark, sample_dir, vendors):
-    digits = {letter: str(n) for n, group in enumerate(["aeiouy", "bfpv", "cgjkqsxz", "dt", "l", "mn", "r"]) for letter in group}
+    digits = {
+        letter: str(n)
+        for n, group in enumerate(["aeiouy", "bfpv", "cgjkqsxz", "dt", "l", "mn", "r"])
+        for letter in group
+    }
 
     def code(letters):
         sounds = [digits.get(letters[0], "0"), *[digits[letter] for letter in letters[1:] if letter in digits]]
@@ -194,11 +211,17 @@ def test_approximate_pairs_are_true_and_nearly_complete(spark, sample_dir, vendo
 def test_name_neighbours_are_true_and_nearly_complete(spark, sample_dir, vendors):
     names = {vendor["name"] for vendor in vendors}
     close = {
-        name: sorted((-round(score, 12), other) for other in names - {name} if (score := brute_force.jaro_winkler(name, other)) >= 0.92 - 5e-13)
+        name: sorted(
+            (-round(score, 12), other)
+            for other in names - {name}
+            if (score := brute_force.jaro_winkler(name, other)) >= 0.92 - 5e-13
+        )
         for name in names
     }
     suggested = defaultdict(list)
-    for row in sorted(rows_of(matching.approx_name_neighbours(spark, sample_dir)), key=lambda row: row["neighbour_rank"]):
+    for row in sorted(
+        rows_of(matching.approx_name_neighbours(spark, sample_dir)), key=lambda row: row["neighbour_rank"]
+    ):
         suggested[row["name"]].append((-round(row["similarity"], 12), row["neighbour"]))
         assert row["neighbour_rank"] == len(suggested[row["name"]]) <= 3
     assert all(found == sorted(set(found) & set(close[name])) for name, found in suggested.items())
@@ -231,13 +254,17 @@ def test_linking_the_feed_to_the_master(spark, sample_dir, vendors):
 
 def test_incremental_update_turns_the_old_pairs_into_the_new(spark, sample_dir, vendors):
     before = brute_force.fuzzy_pairs(vendors, levenshtein)
-    after = brute_force.fuzzy_pairs(brute_force.cleaned(run_sql(UPDATED_MASTER_SQL, sample_dir).to_pylist()), levenshtein)
+    after = brute_force.fuzzy_pairs(
+        brute_force.cleaned(run_sql(UPDATED_MASTER_SQL, sample_dir).to_pylist()), levenshtein
+    )
     expected = dict.fromkeys(after.keys() - before, "added") | dict.fromkeys(before.keys() - after, "removed")
     expected |= {pair: "rescored" for pair in before.keys() & after if abs(before[pair] - after[pair]) > 1e-12}
     changes = matching.incremental_match_update(spark, sample_dir)
     assert keyed(changes, value="change") == expected
     assert keyed(changes, value="old_score") == to_4_decimals({pair: before.get(pair) for pair in expected})
-    stored = small_frame(spark, [(*pair, before[pair]) for pair in before], "record1_id long, record2_id long, score double")
+    stored = small_frame(
+        spark, [(*pair, before[pair]) for pair in before], "record1_id long, record2_id long, score double"
+    )
     assert keyed(apply_match_changes(stored, changes), value="score") == to_4_decimals(after)
 
 
@@ -276,7 +303,10 @@ def test_purged_blocks_are_reported(spark, generated_dir, tmp_path):
     cleaned = brute_force.cleaned(read_rows(generated_dir, "vendor_records"))
     sizes = Counter((field, word) for v in cleaned for field in FIELDS[:2] for word in set(brute_force.words(v[field])))
     blocking.blocking_purge_hot_words(spark, generated_dir, str(tmp_path))
-    written = {(row["column_name"], row["word"]): int(row["block_size"]) for row in csv_rows(tmp_path / "dropped_blocks")}
+    written = {
+        (row["column_name"], row["word"]): int(row["block_size"])
+        for row in csv_rows(latest(tmp_path, "dropped_blocks"))
+    }
     assert written == {block: size for block, size in sizes.items() if size > 50}
 
 
@@ -286,7 +316,7 @@ def test_only_requested_known_and_enabled_matchers_run(spark, sample_dir, vendor
     expected |= {(*pair, "graph_score"): score for pair, score in graph_scores(vendors).items()}
     found = matching.run_enabled_matchers(spark, sample_dir, str(tmp_path))
     assert keyed(found, TYPED_PAIR, "score") == to_4_decimals(expected)
-    assert (tmp_path / "pairs/source=graph_matcher/score_type=graph_score").is_dir()
+    assert (latest(tmp_path, "pairs") / "source=graph_matcher/score_type=graph_score").is_dir()
     assert all(f"'{skipped}'" in caplog.text for skipped in ("phonetic", "geo", "cosine"))
 
 

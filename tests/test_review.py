@@ -8,7 +8,7 @@ import urllib.request
 import pytest
 
 from tests import sample_tables
-from tests.support import PAIR, csv_rows, figures, json_rows, keyed, rows_of, run_sql
+from tests.support import PAIR, csv_rows, figures, json_rows, keyed, latest, rows_of, run_sql
 from twinsift.jobs import reporting, review
 from twinsift.jobs.review_sql import FLAT_PAYLOADS_SQL
 from twinsift.operators.payloads import read_payload_files
@@ -64,19 +64,19 @@ def test_band_edges(spark):
 
 def test_exported_payloads_are_strict_json_and_read_back(spark, sample_dir, tmp_path):
     returned = keyed(review.export_review_payloads(spark, sample_dir, str(tmp_path)))
-    lines = json_rows(tmp_path / "payloads")
+    lines = json_rows(latest(tmp_path, "payloads"))
     assert len(lines) == len(returned) == figures(tmp_path)["lines_written"]
     for line in lines:
         row = returned[tuple(int(line["metadata"][end]) for end in PAIR)]
         assert list(line) == ["record1", "record2", "scores", "metadata"]
         assert [line[part] for part in list(line)[:3]] == [row["record1"] or {}, row["record2"] or {}, row["scores"]]
-    assert read_payload_files(spark, str(tmp_path / "payloads")).count() == len(lines)
+    assert read_payload_files(spark, str(latest(tmp_path, "payloads"))).count() == len(lines)
 
 
 def test_prompts_show_every_value_of_doubtful_pairs_only(spark, sample_dir, doubtful, tmp_path):
     prompts = keyed(review.render_review_prompts(spark, sample_dir, str(tmp_path)), "payload_id", "prompt")
     assert prompts.keys() == doubtful.keys()
-    assert {row["payload_id"]: row["prompt"] for row in json_rows(tmp_path / "requests")} == prompts
+    assert {row["payload_id"]: row["prompt"] for row in json_rows(latest(tmp_path, "requests"))} == prompts
     headings = {"Record 1:": "record1_", "Record 2:": "record2_", "Matching Scores:": "", "Metadata:": ""}
     for payload_id, rest in prompts.items():
         shown = {"payload_id": payload_id}
@@ -89,22 +89,24 @@ def test_prompts_show_every_value_of_doubtful_pairs_only(spark, sample_dir, doub
 
 def test_verdict_file_and_quarantine(spark, sample_dir, tmp_path):
     returned = rows_of(review.validate_review_payloads(spark, sample_dir, str(tmp_path)))
-    written = csv_rows(tmp_path / "verdicts")
+    written = csv_rows(latest(tmp_path, "verdicts"))
     assert len(written) == len(returned)
     assert list(written[0])[:3] == ["llm_verdict", "llm_explanation", "record1_data.name"]
     assert list(written[0])[-3:] == ["scores.graph_score", "metadata.record1_id", "metadata.record2_id"]
-    assert len(json_rows(tmp_path / "malformed_lines")) == figures(tmp_path)["malformed_lines"] == 6
+    assert len(json_rows(latest(tmp_path, "malformed_lines"))) == figures(tmp_path)["malformed_lines"] == 6
 
 
 def test_no_verdict_file_without_rows(spark, tmp_path, caplog):
     review.validate_review_payloads(spark, sample_tables.write_tables({}, tmp_path / "empty"), str(tmp_path))
-    assert not (tmp_path / "verdicts").exists() and "no verdict file" in caplog.text
+    assert not any(tmp_path.rglob("verdicts")) and "no verdict file" in caplog.text
 
 
 def test_the_new_queue_holds_the_open_lines_unchanged(spark, sample, sample_dir, tmp_path):
     still_open = keyed(review.resume_review_queue(spark, sample_dir, str(tmp_path)), "payload_id")
-    queued = keyed(spark.read.parquet(str(tmp_path / "payload_lines.parquet")), "payload_id", "line")
-    assert queued == {row["payload_id"]: row["line"] for row in sample["payload_lines"] if row["payload_id"] in still_open}
+    queued = keyed(spark.read.parquet(str(latest(tmp_path, "payload_lines.parquet"))), "payload_id", "line")
+    assert queued == {
+        row["payload_id"]: row["line"] for row in sample["payload_lines"] if row["payload_id"] in still_open
+    }
 
 
 def test_live_review_turns_failures_into_errors_and_asks_again_only_about_those(spark, sample_dir, doubtful, tmp_path):
@@ -117,8 +119,12 @@ def test_live_review_turns_failures_into_errors_and_asks_again_only_about_those(
     failed = {payload_id for payload_id, row in doubtful.items() if "Dairy" in str(row)}
     assert first.keys() == doubtful.keys() and failed
     assert {key for key, row in first.items() if row["llm_explanation"] == "ValueError: refused"} == failed
-    second = review.live_model_review(spark, sample_dir, str(tmp_path), lambda prompt: ANSWER.replace("match", "no_match"))
-    assert keyed(second, "payload_id", "llm_verdict") == {key: "no_match" if key in failed else "match" for key in doubtful}
+    second = review.live_model_review(
+        spark, sample_dir, str(tmp_path), lambda prompt: ANSWER.replace("match", "no_match")
+    )
+    assert keyed(second, "payload_id", "llm_verdict") == {
+        key: "no_match" if key in failed else "match" for key in doubtful
+    }
     with pytest.raises(ValueError, match=MODEL_SETTING):
         review.live_model_review(spark, sample_dir)
 
@@ -158,6 +164,7 @@ def test_narrative_by_model_or_by_template(spark, sample, sample_dir):
 
 
 def test_report_shows_missing_sources_as_not_available(spark, tmp_path):
-    log, pairs = read_log(spark, str(tmp_path / "no.log")), read_pair_file(spark, str(tmp_path / "none"), "id int")
+    log = read_log(spark, str(tmp_path / "no.log"))
+    pairs = read_pair_file(spark, str(tmp_path / "none"), "id int")
     text = render_report(build_report(spark, log, pairs, ReviewBands()))
     assert "total_records: N/A" in text and "average_final_score: N/A" in text

@@ -42,7 +42,9 @@ def test_invalid_settings_are_refused(build):
 def test_packaged_file_holds_the_defaults():
     settings = load_settings(resources.files("twinsift.plans") / "vendor_run.toml", {"data_dir": "/tables"})
     assert settings.input == InputSettings("/tables/vendor_records.parquet", "parquet")
-    assert settings.matching == MatchSettings(fields=tuple(Field(field.name, threshold=0.8) for field in MatchSettings.fields))
+    assert settings.matching == MatchSettings(
+        fields=tuple(Field(field.name, threshold=0.8) for field in MatchSettings.fields)
+    )
     assert settings.ensemble.method == "simple" and "graph_score" not in settings.ensemble.weights()
     assert settings.bands == ReviewBands()
 
@@ -54,15 +56,21 @@ def test_a_weight_counts_once_its_score_is_named():
 
 def test_sub_weights_must_add_up(caplog):
     given = {"levenshtein": 0.1, "jaro_winkler": 0.2}
-    assert list(EnsembleSettings("weighted_average", fuzzy_weight=0.3, sub_weights=given).weights().values()) == [0.1, 0.2]
+    assert list(
+        EnsembleSettings("weighted_average", fuzzy_weight=0.3, sub_weights=given).weights().values()
+    ) == [0.1, 0.2]
     assert list(EnsembleSettings(fuzzy_weight=0.75, sub_weights=given).weights().values()) == [0.25] * 3
     assert not caplog.text
-    assert list(EnsembleSettings("weighted_average", fuzzy_weight=0.75, sub_weights=given).weights().values()) == [0.25] * 3
+    assert list(
+        EnsembleSettings("weighted_average", fuzzy_weight=0.75, sub_weights=given).weights().values()
+    ) == [0.25] * 3
     assert "splitting equally" in caplog.text
 
 
 def test_azure_deployments_become_an_endpoint():
-    azure = {"endpoint": "https://example.com/", "deployment_name": "small", "api_version": "1", "api_key_env_var": "KEY"}
+    azure = {
+        "endpoint": "https://example.com/", "deployment_name": "small", "api_version": "1", "api_key_env_var": "KEY"
+    }
     model = settings_from_mapping(INPUT | {"azure_openai": azure}).model
     assert model.url == "https://example.com/openai/deployments/small/chat/completions?api-version=1"
     assert model.api_key_header == "api-key"

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import csv_rows, json_rows, keyed, rows_of
+from tests.support import csv_rows, json_rows, keyed, latest, rows_of
 from twinsift.operators.cleaning import clean_records, require_unique_ids, with_record_ids
 from twinsift.plans.uploads import load_uploads
 from twinsift.session import small_frame
@@ -30,7 +30,7 @@ def test_csv_round_trip_keeps_every_text(spark, sample_dir, tmp_path):
     vendors = read_table(spark, sample_dir, "vendor_records")
     assert Outputs(spark, "test", str(tmp_path)).csv(vendors, "vendors") == vendors.count()
     types = {"record_id": "bigint", "updated_at": "timestamp"}
-    loaded = load_records(spark, InputSettings(str(tmp_path / "vendors"), multiline=True, column_types=types))
+    loaded = load_records(spark, InputSettings(str(latest(tmp_path, "vendors")), multiline=True, column_types=types))
     assert tuples(loaded) == tuples(vendors.replace("", None))
 
 
@@ -60,9 +60,9 @@ def test_uploads(spark, sample, sample_dir, tmp_path):
     outputs = Outputs(spark, "test", str(tmp_path))
     records = load_uploads(read_table(spark, sample_dir, "upload_lines"), VENDOR_COLUMNS, MATCH_COLUMNS, outputs)
     assert rows_of(records.orderBy("overall_id")) == brute_force.uploaded_records(sample["upload_lines"])
-    rejected = {row["file_id"]: row["missing_columns"] for row in json_rows(tmp_path / "rejected_files")}
+    rejected = {row["file_id"]: row["missing_columns"] for row in json_rows(latest(tmp_path, "rejected_files"))}
     assert rejected == {3: ["name", "address", "city"], 4: ["city"]}
-    assert sorted(row["line_no"] for row in json_rows(tmp_path / "broken_lines")) == [9, 11, 13]
+    assert sorted(row["line_no"] for row in json_rows(latest(tmp_path, "broken_lines"))) == [9, 11, 13]
 
 
 def test_lines_are_numbered_across_splits(spark, tmp_path, configure):
@@ -70,26 +70,34 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, configure):
     (tmp_path / "big.csv").write_bytes(b"".join(b"%d\r\n" % number for number in range(1, 101)))
     (tmp_path / "small.csv").write_text("1\n2")
     lines = keyed(read_upload_lines(spark, InputSettings(str(tmp_path))), ("file_id", "line_no"), "line")
-    assert lines == {(name, n): str(n) for name, size in (("big.csv", 100), ("small.csv", 2)) for n in range(1, size + 1)}
+    assert lines == {
+        (name, n): str(n) for name, size in (("big.csv", 100), ("small.csv", 2)) for n in range(1, size + 1)
+    }
     with pytest.raises(ValueError, match="CSV"):
         read_upload_lines(spark, InputSettings(str(tmp_path), "json"))
 
 
 def write_workbook(path, sheets, shared=""):
     """A workbook as spreadsheet programs write it, from the XML of its rows and shared strings."""
-    main, relations = "http://schemas.openxmlformats.org/spreadsheetml/2006/main", "urn:relationships"
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    relations = "urn:relationships"
     listing = "".join(f'<sheet name="{name}" r:id="id{name}"/>' for name in sheets)
     targets = "".join(f'<Relationship Id="id{name}" Target="/xl/sheets/{name}.xml"/>' for name in sheets)
     with zipfile.ZipFile(path, "w") as book:
-        book.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{relations}"><sheets>{listing}</sheets></workbook>')
+        book.writestr(
+            "xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{relations}"><sheets>{listing}</sheets></workbook>'
+        )
         book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{targets}</Relationships>")
         book.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}">{shared}</sst>')
         for name, rows in sheets.items():
-            book.writestr(f"xl/sheets/{name}.xml", f'<worksheet xmlns="{main}"><sheetData>{rows}</sheetData></worksheet>')
+            book.writestr(
+                f"xl/sheets/{name}.xml", f'<worksheet xmlns="{main}"><sheetData>{rows}</sheetData></worksheet>'
+            )
 
 
 def test_excel(spark, tmp_path):
-    shared = "<si><t>id</t></si><si><t>name</t></si><si><r><t> Bo</t></r><r><t>ld_x000D_</t></r><rPh><t>hint</t></rPh></si>"
+    shared = "<si><t>id</t></si><si><t>name</t></si>"
+    shared += "<si><r><t> Bo</t></r><r><t>ld_x000D_</t></r><rPh><t>hint</t></rPh></si>"
     first = (
         '<row><c r="A1" t="s"><v>0</v></c><c r="AB1" t="s"><v>1</v></c></row><row/>'
         '<row><c r="A3"><v>9007199254740993</v></c><c r="AB3" t="s"><v>2</v></c></row>'
@@ -101,7 +109,9 @@ def test_excel(spark, tmp_path):
     )
     write_workbook(tmp_path / "a.xlsx", {"Notes": second, "Data": first}, shared)
     write_workbook(tmp_path / "b.xlsx", {"Data": second}, shared)
-    loaded = load_records(spark, InputSettings(str(tmp_path), "excel", sheet_name="Data", column_types={"id": "bigint"}))
+    loaded = load_records(
+        spark, InputSettings(str(tmp_path), "excel", sheet_name="Data", column_types={"id": "bigint"})
+    )
     assert tuples(loaded) == [(2, "007 & é"), (9007199254740993, " Bold\r"), (None, "TRUE")]
     with pytest.raises(ValueError, match="b.xlsx has no sheet 'Notes'"):
         load_records(spark, InputSettings(str(tmp_path), "excel", sheet_name="Notes"))
@@ -118,7 +128,9 @@ class TestDelta:
             pq.write_table(pa.table({"id": [number]}), tmp_path / f"city={city}" / f"{number}.parquet")
         (tmp_path / "_delta_log").mkdir()
         schema = spark.sql("SELECT string(NULL) AS city, bigint(NULL) AS id").schema.json()
-        self.created = [{"protocol": {"minReaderVersion": 1}}, {"metaData": {"schemaString": schema, "partitionColumns": ["city"]}}]
+        self.created = [
+            {"protocol": {"minReaderVersion": 1}}, {"metaData": {"schemaString": schema, "partitionColumns": ["city"]}}
+        ]
         self.files = [{"path": path} for path in ("city=a%20b/0.parquet", "city=a%20b/1.parquet", "city=c/2.parquet")]
         self.log = tmp_path / "_delta_log"
         return InputSettings(str(tmp_path), "delta")
@@ -164,7 +176,8 @@ def test_versioned_table_upserts_once_per_version_and_compacts(spark, tmp_path):
 
 
 def test_a_write_that_fails_its_check_is_never_seen(spark, tmp_path):
-    table, ids = VersionedTable(spark, str(tmp_path)), spark.range(2).toDF("record_id")
+    table = VersionedTable(spark, str(tmp_path))
+    ids = spark.range(2).toDF("record_id")
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(ids, check=require_unique_ids)
@@ -177,7 +190,9 @@ def test_flat_csv_has_plain_columns_first_and_replaces_earlier_output(spark, tmp
     nested = spark.sql("SELECT named_struct('a', 1, 'b', named_struct('c', 2)) AS outer, 'x' AS plain")
     for _ in range(2):
         Outputs(spark, "test", str(tmp_path)).csv(flatten(nested), "flat")
-    assert [list(row.items()) for row in csv_rows(tmp_path / "flat")] == [[("plain", "x"), ("outer.a", "1"), ("outer.b.c", "2")]]
+    assert [list(row.items()) for row in csv_rows(latest(tmp_path, "flat"))] == [
+        [("plain", "x"), ("outer.a", "1"), ("outer.b.c", "2")]
+    ]
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

@@ -44,7 +44,9 @@ def test_shuffled_deliveries_and_a_crash_before_the_batch_is_recorded(spark, sam
 
     def run(job_class):
         job = job_class(spark, str(tmp_path / "job"), *arguments)
-        inputs = [spark.readStream.schema(getattr(tables, name.upper())).parquet(str(tmp_path / name)) for name in sources]
+        inputs = [
+            spark.readStream.schema(getattr(tables, name.upper())).parquet(str(tmp_path / name)) for name in sources
+        ]
         job.start(*inputs).awaitTermination()
         return job
 
@@ -62,7 +64,9 @@ def test_shuffled_deliveries_and_a_crash_before_the_batch_is_recorded(spark, sam
 
 
 def test_screening_against_brute_force(spark, sample_dir, vendors):
-    changes = [row for row in run_sql(streams_sql.CHECKED_CHANGES_SQL, sample_dir).to_pylist() if row["status"] == "clean"]
+    changes = [
+        row for row in run_sql(streams_sql.CHECKED_CHANGES_SQL, sample_dir).to_pylist() if row["status"] == "clean"
+    ]
     expected = {}
     for change in changes:
         for vendor in vendors:
@@ -73,5 +77,7 @@ def test_screening_against_brute_force(spark, sample_dir, vendors):
     found = keyed(streams.stream_screen_new_vendors(spark, sample_dir), ("change_id", "master_id", "record_id"))
     assert found.keys() == expected.keys()
     for key, row in found.items():
-        assert all(row[kind] == pytest.approx(expected[key].get(kind), abs=2 * ROUNDING) for kind in brute_force.SIMILARITIES)
+        assert all(
+            row[kind] == pytest.approx(expected[key].get(kind), abs=2 * ROUNDING) for kind in brute_force.SIMILARITIES
+        )
         assert row["final_score"] == pytest.approx(brute_force.fuzzy_mean(row), abs=ROUNDING)

@@ -69,5 +69,6 @@ def test_lengths_around_a_machine_word(kind, textbook):
     ],
 )
 def test_known_values(a, b, expected):
-    left, right = pa.array([a], pa.string()), pa.array([b], pa.string())
+    left = pa.array([a], pa.string())
+    right = pa.array([b], pa.string())
     assert [compare_arrays(kind, left, right)[0].as_py() for kind, _ in KINDS] == pytest.approx(expected, abs=1e-6)

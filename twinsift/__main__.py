@@ -17,7 +17,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("settings", help="a TOML, YAML or JSON settings file")
     parser.add_argument("--output", help="the output folder, in place of the one in the settings")
     parser.add_argument("--master", help="the Spark master, such as local[8]; leave out under spark-submit")
-    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="fills in ${NAME} in the settings")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="fills in ${NAME} there")
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format=LOG_FORMAT)

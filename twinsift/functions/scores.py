@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 PAIR = ["record1_id", "record2_id"]
 
-SCORE_SCALE = 1e4
 # Scores are compared at 12 decimals, so that the order of a sum never decides a match.
 COMPARISON_SCALE = 1e12
 
@@ -25,16 +24,17 @@ def usable(score: str) -> Column:
     return F.nanvl(score, F.lit(None).cast("double"))
 
 
-def rounded(score: Column) -> Column:
-    """The score to 4 decimals, exactly as Python and C round a double.
+def rounded(column: str) -> Column:
+    """A score column to 4 decimals, exactly as Python and C do it.
 
     Spark's ``round`` works on the printed digits instead, and builds a big decimal for every value.
     Here the score is split into two parts whose products are exact, to see on which side of the half it is.
     """
-    half = F.floor(score * SCORE_SCALE) + 0.5
-    high = score.cast("float").cast("double")
-    beyond_half = (high * SCORE_SCALE - half) + (score - high) * SCORE_SCALE
-    return F.rint(half + F.signum(beyond_half) / 2) / SCORE_SCALE
+    score = f"`{column}`"
+    half = f"(floor({score} * 1e4) + 0.5D)"
+    high = f"double(float({score}))"
+    beyond_half = f"({high} * 1e4 - {half}) + ({score} - {high}) * 1e4"
+    return F.expr(f"rint({half} + sign({beyond_half}) / 2) / 1e4")
 
 
 def without_noise(score: Column) -> Column:
@@ -42,14 +42,17 @@ def without_noise(score: Column) -> Column:
     return F.rint(score * COMPARISON_SCALE) / COMPARISON_SCALE
 
 
-def at_least(score: Column, threshold: Column | float) -> Column:
-    """Whether the score, taken to 12 decimals, reaches the threshold."""
-    if isinstance(threshold, Column):
-        return without_noise(score) >= threshold
+def lowest_passing(threshold: float) -> float:
+    """The lowest score that, taken to 12 decimals, reaches the threshold."""
     steps = math.floor(threshold * COMPARISON_SCALE)
     if steps / COMPARISON_SCALE < threshold:
         steps += 1
-    return score >= (steps - 0.5) / COMPARISON_SCALE
+    return (steps - 0.5) / COMPARISON_SCALE
+
+
+def at_least(score: Column, threshold: float) -> Column:
+    """Whether the score, taken to 12 decimals, reaches the threshold."""
+    return score >= lowest_passing(threshold)
 
 
 def total(terms: Iterable[Column]) -> Column:
@@ -58,7 +61,7 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(add, terms) if terms else F.lit(0)
 
 
-def mean_of_present(scores: Sequence[Column], weights: Sequence[Column | float] | None = None) -> Column:
+def mean_of_present(scores: Sequence[Column], weights: Sequence[float] | None = None) -> Column:
     """The weighted mean of the scores that are not null; null if they carry no weight."""
     weights = [1.0] * len(scores) if weights is None else weights
     zero = F.lit(0.0)
@@ -68,5 +71,10 @@ def mean_of_present(scores: Sequence[Column], weights: Sequence[Column | float]
 
 
 def pairs_among(records: Column) -> Column:
-    """n(n-1)/2 in whole numbers."""
+    """The number of pairs among so many records."""
     return F.shiftright(records * (records - 1), 1)
+
+
+def possible_pairs(records: int) -> int:
+    """The number of pairs that a complete search of so many records covers."""
+    return math.comb(records, 2)

@@ -239,7 +239,8 @@ class TokenSetTexts(Texts):
 
     def least_loss(self, a, b):
         shared = np.maximum(self._most_shared(a, b) - 1, 0)
-        small, large = np.minimum(self.size[a], self.size[b]), np.maximum(self.size[a], self.size[b])
+        small = np.minimum(self.size[a], self.size[b])
+        large = np.maximum(self.size[a], self.size[b])
         may_share_word = self.word_masks[a] & self.word_masks[b] != 0
         return 1 - 2 * shared / (small + np.where(may_share_word, shared, large))
 
@@ -266,7 +267,8 @@ class TokenSetTexts(Texts):
             hits = (state & matches & rest_of_longer[:count]) * (rest_of_shorter[:count] >> step & 1)
             state[:] = (state + hits) | (state - hits)
         shared = np.bincount(pair, self.word_length[in_shorter], len(longer))
-        small, large = np.maximum(self.length[shorter] - 1, 1), np.maximum(self.length[longer] - 1, 1)
+        small = np.maximum(self.length[shorter] - 1, 1)
+        large = np.maximum(self.length[longer] - 1, 1)
         subsequence = np.maximum(shared + _count_bits(~unmatched & used) - 1, 0)
         shared = np.maximum(shared - 1, 0)
         return np.maximum(2 * subsequence / (small + large), 2 * shared / (shared + small))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.functions.scores import PAIR
+from twinsift.functions.scores import ordered_pair
 from twinsift.jobs.inputs import cleaned_vendors, labelled_vendors
-from twinsift.operators.blocking import candidate_pairs, learn_rules, rule_quality, sorted_neighbours, word_block_pairs
+from twinsift.operators.blocking import candidate_pairs, sorted_neighbours, word_block_pairs
+from twinsift.operators.blocking_quality import learn_rules, rule_quality
 from twinsift.operators.matchers.fuzzy import score_fuzzy
 from twinsift.settings import MATCH_COLUMNS, VENDOR_BLOCKING_RULES, MatchSettings
 from twinsift.sources.outputs import Outputs
@@ -40,4 +41,4 @@ def sorted_neighbourhood_matches(spark: SparkSession, data_dir: str) -> DataFram
     """Match by edit distance at a fixed cost per vendor, comparing only those that sort close together."""
     neighbours = sorted_neighbours(cleaned_vendors(spark, data_dir), [MATCH_COLUMNS, MATCH_COLUMNS[::-1]], reach=5)
     passing = score_fuzzy(neighbours, MatchSettings(algorithms=("levenshtein",)))
-    return passing.groupBy(*PAIR).agg(F.min("gap").alias("gap"), F.max("score").alias("levenshtein_score"))
+    return passing.groupBy(*ordered_pair()).agg(F.min("gap").alias("gap"), F.max("score").alias("levenshtein_score"))

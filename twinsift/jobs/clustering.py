@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from twinsift.functions.scores import PAIR
 from twinsift.jobs.inputs import new_decisions, raw_replies
 from twinsift.operators import review
-from twinsift.operators.clustering import components, greedy, paths, survivors
+from twinsift.operators.clustering import audits, components, greedy, paths, survivors
+from twinsift.operators.labels import majority_labels
 from twinsift.operators.pairs import among_records, decided_pairs, strongest_links
 from twinsift.session import concurrently
 from twinsift.settings import VENDOR_COLUMNS, ReviewBands
@@ -36,7 +37,7 @@ def merge_golden_records(spark: SparkSession, data_dir: str, output_dir: str | N
 def flag_low_confidence_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the clusters that hang together by few or weak matches."""
     links = materialize(_match_graph(spark, data_dir)[1], "links")
-    return components.cluster_confidence(components.connected_components(links), links)
+    return audits.cluster_confidence(components.connected_components(links), links)
 
 
 def cluster_threshold_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,19 @@ def cluster_threshold_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.clusters_by_threshold(vendors.select("record_id"), links, [75, 85, 95])
 
 
+def cluster_level_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the clusters of each threshold level against the labels, which shows what chaining costs."""
+    labelled = majority_labels(read_table(spark, data_dir, "pair_labels"))
+    return audits.cluster_accuracy(cluster_threshold_levels(spark, data_dir), labelled, ["threshold_pct"])
+
+
+def contradicted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pairs labelled different that a chain of pairs labelled the same connects: a label is wrong."""
+    labelled = majority_labels(read_table(spark, data_dir, "pair_labels"))
+    businesses = components.connected_components(labelled.where("is_same"))
+    return audits.pairs_inside_clusters(labelled.where("NOT is_same").select(*PAIR), businesses)
+
+
 def explain_cluster_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each vendor's place in its cluster by the shortest chain of matches to the first record."""
     links = materialize(_match_graph(spark, data_dir)[1], "links")
@@ -70,9 +84,9 @@ def cluster_reviewed_pairs(spark: SparkSession, data_dir: str, output_dir: str |
     judged = materialize(review.adjudicate(banded, verdicts, PAIR).drop("llm_explanation"), "judged")
 
     found = components.connected_components(judged.where("band = 'auto_match' OR llm_verdict = 'match'"))
-    conflicts = components.pairs_inside_clusters(judged.where("llm_verdict = 'no_match'"), found)
+    conflicts = audits.pairs_inside_clusters(judged.where("llm_verdict = 'no_match'"), found)
     conflicts = Outputs(spark, "clustering", output_dir).table(conflicts, "conflicting_pairs")
-    return components.with_conflict_counts(components.with_clusters(ids, found), conflicts)
+    return audits.with_conflict_counts(components.with_clusters(ids, found), conflicts)
 
 
 def cluster_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +97,7 @@ def cluster_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFram
         lambda: components.cluster_records(vendors, old_links),
         lambda: components.cluster_records(vendors, components.match_links(new_decisions(spark, data_dir), vendors)),
     )
-    return components.cluster_changes(old, new)
+    return audits.cluster_changes(old, new)
 
 
 def _match_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

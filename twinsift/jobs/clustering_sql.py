@@ -1,6 +1,6 @@
 """What the jobs in ``clustering`` return, in DuckDB SQL. The greedy ones are tested by brute force."""
 
-from twinsift.jobs.inputs_sql import MERGED, ORDERED_PAIR, PRIOR, canonical
+from twinsift.jobs.inputs_sql import LABELS, MERGED, ORDERED_PAIR, PRECISION_AND_RECALL, PRIOR, canonical
 from twinsift.jobs.review_sql import REPLIES
 from twinsift.settings import VENDOR_COLUMNS
 
@@ -64,7 +64,8 @@ FROM links JOIN clustered ON record_id = record1_id GROUP BY 1, 2
 """
 
 CLUSTER_LEVELS_SQL = f"""
-WITH {_LINKS}, {", ".join(clusters(f"level{level}", f"FROM links WHERE strength >= {level} / 100") for level in _LEVELS)}
+WITH {_LINKS},
+{", ".join(clusters(f"level{level}", f"FROM links WHERE strength >= {level} / 100") for level in _LEVELS)}
 SELECT record_id, threshold_pct, cluster_id, cluster_size
 FROM ({" UNION ALL ".join(f"SELECT *, {level} AS threshold_pct FROM level{level}" for level in _LEVELS)})
 """
@@ -72,7 +73,8 @@ FROM ({" UNION ALL ".join(f"SELECT *, {level} AS threshold_pct FROM level{level}
 REVIEWED_CLUSTERS_SQL = f"""
 WITH RECURSIVE {PRIOR}, {REPLIES},
 settled AS MATERIALIZED (
-    SELECT record1_id, record2_id, CASE WHEN strength >= 0.95 THEN 'match' WHEN strength >= 0.7 THEN llm_verdict END AS verdict
+    SELECT record1_id, record2_id,
+           CASE WHEN strength >= 0.95 THEN 'match' WHEN strength >= 0.7 THEN llm_verdict END AS verdict
     FROM ({_links("FROM prior")}) LEFT JOIN pair_verdicts USING (record1_id, record2_id)),
 {clusters("clustered", "FROM settled WHERE verdict = 'match'")},
 disputes AS (
@@ -90,3 +92,23 @@ SELECT a.cluster_id AS old_cluster_id, b.cluster_id AS new_cluster_id, count(*)
             ELSE if(count(*) = b.cluster_size, 'split', 'regrouped') END AS change
 FROM clustered a JOIN renewed b USING (record_id) GROUP BY a.cluster_id, b.cluster_id, a.cluster_size, b.cluster_size
 """
+
+CLUSTER_ACCURACY_SQL = f"""
+WITH levels AS ({CLUSTER_LEVELS_SQL}), {LABELS},
+tallies AS (
+    SELECT a.threshold_pct,
+           count(*) FILTER (label AND a.cluster_id = b.cluster_id) AS true_positives,
+           count(*) FILTER (NOT label AND a.cluster_id = b.cluster_id) AS false_positives,
+           count(*) FILTER (label AND a.cluster_id <> b.cluster_id) AS false_negatives
+    FROM judged JOIN levels a ON a.record_id = record1_id
+    JOIN levels b ON b.record_id = record2_id AND b.threshold_pct = a.threshold_pct GROUP BY 1)
+SELECT *, {PRECISION_AND_RECALL} FROM tallies
+"""
+
+CONTRADICTED_LABELS_SQL = f"""
+WITH RECURSIVE {LABELS},
+{clusters("same", "FROM judged WHERE label", "SELECT DISTINCT unnest([record1_id, record2_id]) record_id FROM judged")}
+SELECT a.cluster_id, record1_id, record2_id
+FROM judged JOIN same a ON a.record_id = record1_id JOIN same b ON b.record_id = record2_id
+WHERE NOT label AND a.cluster_id = b.cluster_id
+"""

@@ -16,7 +16,6 @@ from twinsift.sources.versioned_table import VersionedTable
 from twinsift.workspace import materialize
 
 SUB_WEIGHTS = {"levenshtein": 0.13, "jaro_winkler": 0.13, "token_set_ratio": 0.14}
-GRAPH_AND_LEARNED = {"graph_score": 0.3, "ml_score": 0.3}
 
 
 def merge_matcher_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +38,13 @@ def ensemble_weighted_average(spark: SparkSession, data_dir: str, output_dir: st
 
 def ensemble_all_matchers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide each pair by a weighted mean in which the graph and learned matchers count too."""
-    settings = EnsembleSettings(score_weights=GRAPH_AND_LEARNED)
+    settings = EnsembleSettings(score_weights=ensemble.GRAPH_AND_LEARNED)
     return _publish(ensemble.merge_scores(_scores(spark, data_dir)), settings, output_dir)
 
 
 def ensemble_majority_vote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide each pair by a vote of the fuzzy, graph and learned matchers, of which two must agree."""
-    settings = EnsembleSettings("majority_vote", score_weights=GRAPH_AND_LEARNED, required_votes=2)
+    settings = EnsembleSettings("majority_vote", score_weights=ensemble.GRAPH_AND_LEARNED, required_votes=2)
     return _publish(ensemble.merge_scores(_scores(spark, data_dir)), settings, output_dir)
 
 
@@ -78,25 +77,29 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the default ensemble's precision and recall against the labels at each threshold from 50%."""
     decided = ensemble.decide(ensemble.merge_scores(_scores(spark, data_dir)), EnsembleSettings())
-    return threshold_sweep(decided, read_table(spark, data_dir, "pair_labels"), range(50, 101))
+    return threshold_sweep(decided, read_table(spark, data_dir, "pair_labels"), lowest_pct=50)
 
 
 def diff_against_prior_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs whose match decision differs between the earlier run and the new scores."""
-    return changed_decisions(decided_pairs(read_table(spark, data_dir, "prior_results")), new_decisions(spark, data_dir))
+    earlier = decided_pairs(read_table(spark, data_dir, "prior_results"))
+    return changed_decisions(earlier, new_decisions(spark, data_dir))
 
 
 def upsert_resolved_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the new decisions into the published pairs, and remove the pairs of vendors that are gone."""
     outputs = Outputs(spark, "pair_upsert", output_dir)
-    table = VersionedTable(spark, outputs.path("pairs"))
-    published = with_boolean_match(read_table(spark, data_dir, "prior_results")) if table.version is None else table.read()
+    table = VersionedTable(spark, f"{outputs.root}/pairs")
+    published = read_table(spark, data_dir, "prior_results") if table.version is None else table.read()
     vendors = read_table(spark, data_dir, "vendor_records")
-    merged = materialize(merge_decisions(published, new_decisions(spark, data_dir), vendors), "merged")
+    merged = merge_decisions(with_boolean_match(published), new_decisions(spark, data_dir), vendors)
+    merged = materialize(merged, "merged")
     stored, outcomes = concurrently(
-        spark, lambda: table.replace(merged.where("outcome != 'removed'")), lambda: count_by(merged, "outcome")
+        spark,
+        lambda: table.replace(merged.where("outcome != 'removed'")),
+        lambda: count_by(merged, "outcome", ("inserted", "updated", "kept", "removed")),
     )
-    outputs.report(**dict.fromkeys(("inserted", "updated", "kept", "removed"), 0) | outcomes)
+    outputs.report(**outcomes)
     return stored
 
 

@@ -1,6 +1,16 @@
 """What the jobs in ``ensemble`` return, in DuckDB SQL."""
 
-from twinsift.jobs.inputs_sql import FUZZY_MEAN, LABELS, MERGED, ORDERED_PAIR, PRIOR, final_value, mean_of_present, rounded
+from twinsift.jobs.inputs_sql import (
+    FUZZY_MEAN,
+    LABELS,
+    MERGED,
+    ORDERED_PAIR,
+    PRECISION_AND_RECALL,
+    PRIOR,
+    final_value,
+    mean_of_present,
+    rounded,
+)
 from twinsift.operators.ensemble import FUZZY_SCORES, SCORE_TYPES
 
 
@@ -12,8 +22,9 @@ FROM (SELECT *, {final_value(combined)} AS value FROM merged)
 """
 
 
-def _weighted_decisions(weights: dict[str, float]) -> str:
-    return _decisions(mean_of_present(weights))
+def _votes(threshold: str) -> str:
+    voters = (FUZZY_MEAN, "graph_score", "ml_score")
+    return " + ".join(f"if(round({voter}, 12) >= {threshold}, 1, 0)" for voter in voters)
 
 
 MERGED_SCORES_SQL = f"WITH {MERGED} SELECT * EXCLUDE (lowest, highest) FROM merged"
@@ -24,15 +35,16 @@ SELECT record1_id, record2_id, final_score, is_match, {", ".join(f"{rounded(kind
 FROM decided
 """
 
-SUB_WEIGHTED_DECISIONS_SQL = _weighted_decisions(dict(zip(FUZZY_SCORES, (0.13, 0.13, 0.14))))
-ALL_MATCHER_DECISIONS_SQL = _weighted_decisions(dict.fromkeys(FUZZY_SCORES, 0.4 / 3) | {"graph_score": 0.3, "ml_score": 0.3})
+_ALL_WEIGHTS = dict.fromkeys(FUZZY_SCORES, 0.4 / 3) | {"graph_score": 0.3, "ml_score": 0.3}
+
+SUB_WEIGHTED_DECISIONS_SQL = _decisions(mean_of_present(dict(zip(FUZZY_SCORES, (0.13, 0.13, 0.14)))))
+ALL_MATCHER_DECISIONS_SQL = _decisions(mean_of_present(_ALL_WEIGHTS))
 BEST_SCORE_DECISIONS_SQL = _decisions("highest")
 WORST_SCORE_DECISIONS_SQL = _decisions("lowest")
 
 VOTED_DECISIONS_SQL = f"""
 WITH {MERGED},
-ballots AS (SELECT *, [{FUZZY_MEAN}, graph_score, ml_score] AS voters FROM merged),
-counted AS (SELECT *, len([voter FOR voter IN voters IF round(voter, 12) >= 0.75])::INT AS votes FROM ballots)
+counted AS (SELECT *, {_votes("0.75")} AS votes FROM merged)
 SELECT record1_id, record2_id, votes, {final_value("votes")}::DOUBLE AS final_score,
        coalesce(exact_score = 1, false) OR votes >= 2 AS is_match
 FROM counted
@@ -56,7 +68,7 @@ tried AS (
            CASE method
                WHEN 'max_score' THEN highest
                WHEN 'min_score' THEN lowest
-               WHEN 'majority_vote' THEN if(round({FUZZY_MEAN}, 12) >= threshold, 1, 0)
+               WHEN 'majority_vote' THEN {_votes("threshold")}
                ELSE {mean_of_present(dict(zip(FUZZY_SCORES, ("w[1]", "w[2]", "w[3]"))))}
            END AS combined
     FROM settings JOIN merged ON known),
@@ -93,10 +105,7 @@ tallies AS (
            count(*) FILTER (NOT label AND reached >= threshold_pct / 100) AS false_positives,
            count(*) FILTER (label AND reached < threshold_pct / 100) AS false_negatives
     FROM tried GROUP BY 1)
-SELECT *, true_positives / nullif(true_positives + false_positives, 0) AS match_precision,
-       true_positives / nullif(true_positives + false_negatives, 0) AS match_recall,
-       2 * true_positives / nullif(2 * true_positives + false_positives + false_negatives, 0) AS f1
-FROM tallies
+SELECT *, {PRECISION_AND_RECALL} FROM tallies
 """
 
 CHANGED_DECISIONS_SQL = f"""
@@ -110,7 +119,8 @@ WHERE coalesce(was, false) <> coalesce(is_match, false)
 PUBLISHED_PAIRS_SQL = f"""
 WITH {MERGED},
 combined AS (
-    SELECT record1_id, record2_id, d.final_score, d.is_match, if(p.final_score IS NULL, 'inserted', 'updated') AS outcome
+    SELECT record1_id, record2_id, d.final_score, d.is_match,
+           if(p.final_score IS NULL, 'inserted', 'updated') AS outcome
     FROM decided d LEFT JOIN prior_results p USING (record1_id, record2_id)
     UNION ALL
     SELECT record1_id, record2_id, final_score, coalesce(lower(is_match) = 'true', false), 'kept'

@@ -12,7 +12,7 @@ from twinsift.sources.tables import read_table
 
 def cleaned_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendors that have a name, an address and a city, with those three cleaned."""
-    return clean_records(spread(read_table(spark, data_dir, "vendor_records")))
+    return clean_records(spread(read_table(spark, data_dir, "vendor_records"), "record_id"))
 
 
 def labelled_vendors(spark: SparkSession, data_dir: str, vendors: DataFrame) -> DataFrame:
@@ -22,12 +22,12 @@ def labelled_vendors(spark: SparkSession, data_dir: str, vendors: DataFrame) ->
 
 def queued_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload lines queued for review, spread for parsing."""
-    return spread(read_table(spark, data_dir, "payload_lines"))
+    return spread(read_table(spark, data_dir, "payload_lines"), "payload_id")
 
 
 def raw_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language model's replies, spread for parsing."""
-    return spread(read_table(spark, data_dir, "review_replies"))
+    return spread(read_table(spark, data_dir, "review_replies"), "reply_id")
 
 
 def new_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

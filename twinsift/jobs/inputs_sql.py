@@ -43,6 +43,11 @@ def final_value(combined: str) -> str:
 ORDERED_PAIR = "least(record1_id, record2_id) AS record1_id, greatest(record1_id, record2_id) AS record2_id"
 FUZZY_MEAN = mean_of_present(dict.fromkeys(FUZZY_SCORES, 0.4 / 3))
 
+PRECISION_AND_RECALL = """
+    true_positives / nullif(true_positives + false_positives, 0) AS match_precision,
+    true_positives / nullif(true_positives + false_negatives, 0) AS match_recall,
+    2 * true_positives / nullif(2 * true_positives + false_positives + false_negatives, 0) AS f1"""
+
 CLEANED = f"""cleaned AS (
     SELECT * FROM (
         SELECT record_id, {canonical("name")} AS name, {canonical("address")} AS address,

@@ -30,20 +30,21 @@ def labelled_pair_features(spark: SparkSession, data_dir: str, output_dir: str |
     paired = attach_records(judged, cleaned_vendors(spark, data_dir), MATCH_COLUMNS, "left")
     problem = F.coalesce("problem", F.when(F.isnull("record1") | F.isnull("record2"), "no_cleaned_record"))
     paired = materialize(paired.withColumn("problem", problem), "labels")
-    dropped = count_by(paired.where("problem IS NOT NULL"), "problem")
+    dropped = count_by(paired, "problem", ("tied", "unsure", "self_pair", "no_cleaned_record"))
     Outputs(spark, "pair_features", output_dir).report(dropped_labels=dropped)
     return learned.with_features(paired.where("problem IS NULL"), MATCH_COLUMNS).select(*PAIR, "is_same", *FEATURES)
 
 
 def ml_match_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the learned matcher on four fifths of the labels, save it, and score every candidate with the saved model."""
-    vendors, outputs = cleaned_vendors(spark, data_dir), Outputs(spark, "learned_matcher", output_dir)
+    """Train the learned matcher on four fifths of the labels, save it, and score every candidate with it."""
+    vendors = cleaned_vendors(spark, data_dir)
+    outputs = Outputs(spark, "learned_matcher", output_dir)
     columns = MatchSettings().columns_for("fuzzy")
 
     def train() -> PairClassifier:
         training = labelled_vendors(spark, data_dir, vendors).where(learned.fold_of_pair() != 0)
         trained = learned.train_matcher(training, columns)
-        return PairClassifier.load(trained.save(outputs.path("models")), trained.features)
+        return PairClassifier.load(_save(trained, outputs), trained.features)
 
     matcher, candidates = concurrently(spark, train, lambda: _candidate_features(vendors))
     scored = candidates.select(*PAIR, "name1", "name2", matcher.probability().alias("ml_score"))
@@ -63,7 +64,8 @@ def cross_validate_pair_classifier(spark: SparkSession, data_dir: str, output_di
 
 def learn_ensemble_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from the labels how to combine the matchers' scores, and compare that with the default ensemble."""
-    outputs, evidence = Outputs(spark, "learned_ensemble", output_dir), probabilities.score_evidence(SCORE_TYPES)
+    outputs = Outputs(spark, "learned_ensemble", output_dir)
+    evidence = probabilities.score_evidence(SCORE_TYPES)
     decided = decide(merge_scores(read_table(spark, data_dir, "matcher_scores")), EnsembleSettings())
     role = F.when(F.isnull("is_same"), "unlabelled").when(learned.fold_of_pair() == 0, "held_out").otherwise("training")
     labelled = decided.join(majority_labels(read_table(spark, data_dir, "pair_labels")), PAIR, "left")
@@ -71,9 +73,10 @@ def learn_ensemble_weights(spark: SparkSession, data_dir: str, output_dir: str |
 
     model = PairClassifier.fit(pairs.where("role = 'training'"), [*evidence, "final_score"])
     scored = pairs.withColumn("match_probability", model.probability())
-    held_out = scored.where("role = 'held_out'").unpivot("is_same", ["match_probability", "final_score"], "score", "value")
+    held_out = scored.where("role = 'held_out'")
+    compared = held_out.unpivot("is_same", ["match_probability", "final_score"], "score", "value")
     quality, path = concurrently(
-        spark, score_quality(held_out, "value", "score").collect, lambda: model.save(outputs.path("models"))
+        spark, score_quality(compared, "value", "score").collect, lambda: _save(model, outputs)
     )
     outputs.report(model=path, weights=model.weights, held_out=[row.asDict() for row in quality])
     return scored.select(*PAIR, "role", "match_probability")
@@ -102,18 +105,27 @@ def active_learning(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Pick the candidates most worth labelling, four times over, retraining on the answers in the label table.
 
     A pair that nobody has judged yet comes back with a null ``is_same``: those are the ones to label next.
+    Copies of a vendor would only repeat its questions, so the first copy stands for all.
     """
     labels = majority_labels(read_table(spark, data_dir, "pair_labels"))
-    candidates = _candidate_features(cleaned_vendors(spark, data_dir))
+    first_copies = cleaned_vendors(spark, data_dir).groupBy(*MATCH_COLUMNS).agg(F.min("record_id").alias("record_id"))
+    candidates = _candidate_features(first_copies)
     asked, model = learned.learn_actively(
         candidates, FEATURES, lambda pairs: labels.join(pairs, PAIR, "left_semi"), iterations=4, questions=200
     )
     outputs = Outputs(spark, "active_learning", output_dir)
-    outputs.report(model=model.save(outputs.path("models")), weights=model.weights)
+    outputs.report(model=_save(model, outputs), weights=model.weights)
     return asked
 
 
 def _candidate_features(vendors: DataFrame) -> DataFrame:
     """The blocking candidates with both names and all features, stored."""
     featured = learned.with_features(candidate_pairs(vendors, VENDOR_BLOCKING_RULES, MATCH_COLUMNS), MATCH_COLUMNS)
-    return materialize(featured.selectExpr(*PAIR, "record1.name AS name1", "record2.name AS name2", *FEATURES), "features")
+    named = featured.selectExpr(*PAIR, "record1.name AS name1", "record2.name AS name2", *FEATURES)
+    return materialize(named, "features")
+
+
+def _save(model: PairClassifier, outputs: Outputs) -> str:
+    model.save(outputs.path("model"))
+    outputs.publish("model")
+    return outputs.path("model")

@@ -18,6 +18,7 @@ keyed AS (
     SELECT record_id, [name, address, city] AS texts,
            [regexp_replace(strip_accents(text), '[^\pL\p{{Nd}}]', '', 'g') FOR text IN [name, address, city]] AS letters
     FROM cleaned)
-SELECT a.record_id AS record1_id, b.record_id AS record2_id, 1::DOUBLE AS normalized_score, a.texts = b.texts AS is_exact
+SELECT a.record_id AS record1_id, b.record_id AS record2_id, 1::DOUBLE AS normalized_score,
+       a.texts = b.texts AS is_exact
 FROM keyed a JOIN keyed b USING (letters) WHERE a.record_id < b.record_id AND NOT list_contains(letters, '')
 """

@@ -16,10 +16,12 @@ from twinsift.sources.versioned_table import VersionedTable
 
 def preprocess_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the match columns, drop the records that cannot be matched, and write the rest as CSV."""
-    records, outputs = read_table(spark, data_dir, "vendor_records"), Outputs(spark, "cleaning", output_dir)
+    records = read_table(spark, data_dir, "vendor_records")
+    outputs = Outputs(spark, "cleaning", output_dir)
     cleaned = clean_records(records)
     loaded = require_unique_ids(records)
-    outputs.report(rows_loaded=loaded, columns_loaded=len(records.columns), rows_kept=outputs.csv(cleaned, "cleaned_records"))
+    kept = outputs.csv(cleaned, "cleaned_records")
+    outputs.report(rows_loaded=loaded, columns_loaded=len(records.columns), rows_kept=kept)
     return cleaned
 
 
@@ -45,8 +47,9 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str, output_dir: str |
 
 def upsert_vendor_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into the stored master, which starts as the vendor table, and quarantine invalid changes."""
-    feed, outputs = read_table(spark, data_dir, "vendor_feed"), Outputs(spark, "master_upsert", output_dir)
-    master = VersionedTable(spark, outputs.path("master"))
+    feed = read_table(spark, data_dir, "vendor_feed")
+    outputs = Outputs(spark, "master_upsert", output_dir)
+    master = VersionedTable(spark, f"{outputs.root}/master")
     before = read_table(spark, data_dir, "vendor_records") if master.version is None else master.read()
     after, quarantined = concurrently(
         spark,

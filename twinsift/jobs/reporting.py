@@ -20,7 +20,8 @@ REPORT_SCHEMA = (
 
 def run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the earlier run's pairs as CSV with a text report on that file and the log; return its figures."""
-    pairs, outputs = with_boolean_match(read_table(spark, data_dir, "prior_results")), Outputs(spark, "report", output_dir)
+    pairs = with_boolean_match(read_table(spark, data_dir, "prior_results"))
+    outputs = Outputs(spark, "report", output_dir)
     outputs.csv(pairs, "final_pairs")
     pair_file = read_pair_file(spark, outputs.path("final_pairs"), pairs.schema)
     report = build_report(spark, read_table(spark, data_dir, "run_log_lines"), pair_file, ReviewBands())
@@ -33,7 +34,8 @@ def narrative_run_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: LanguageModel | None = None
 ) -> DataFrame:
     """Write an executive summary with recommendations: by the language model if there is one, else by template."""
-    log_lines, pairs = read_table(spark, data_dir, "run_log_lines"), read_table(spark, data_dir, "prior_results")
+    log_lines = read_table(spark, data_dir, "run_log_lines")
+    pairs = read_table(spark, data_dir, "prior_results")
     narrative, author = narrate(build_report(spark, log_lines, pairs, ReviewBands()), model or configured_model(spark))
     Outputs(spark, "report", output_dir).text(narrative, "narrative.txt")
     return small_frame(spark, [(author, narrative)], "written_by string, narrative string")

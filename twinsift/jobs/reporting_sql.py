@@ -60,8 +60,8 @@ FROM runs
 """
 
 SCORE_STATISTICS_SQL = f"WITH {_MATCHED} " + " UNION ALL ".join(
-    f"""SELECT '{name}' AS score_name, count(*) AS matched_pairs, count(score) AS scored_pairs, avg(score) AS mean_score,
-               min(score) AS min_score, max(score) AS max_score
+    f"""SELECT '{name}' AS score_name, count(*) AS matched_pairs, count(score) AS scored_pairs,
+               avg(score) AS mean_score, min(score) AS min_score, max(score) AS max_score
         FROM (SELECT {usable(name)} AS score FROM matches)"""
     for name in ("final_score", "levenshtein_score", "jaro_winkler_score", "token_set_ratio_score", "exact_score")
 )
@@ -75,7 +75,8 @@ FROM matches QUALIFY pair_rank <= 5
 
 TOP_NEIGHBOURHOODS_SQL = f"""
 WITH {_LEADERS}
-SELECT record_rank, id AS representative_id, count(*) AS matched_pairs, {rounded("avg(final_score)")} AS avg_match_score,
+SELECT record_rank, id AS representative_id, count(*) AS matched_pairs,
+       {rounded("avg(final_score)")} AS avg_match_score,
        list_sort(list_distinct(list(record1_id) || list(record2_id)))[:4]::VARCHAR[] AS members_sample
 FROM leaders JOIN matches ON id IN (record1_id, record2_id) GROUP BY 1, 2
 """

@@ -1,14 +1,13 @@
 """Jobs that queue pairs for review, ask for verdicts and take stock of them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twinsift.functions.scores import PAIR
 from twinsift.jobs.inputs import cleaned_vendors, queued_lines, raw_replies
 from twinsift.operators import payloads, review
 from twinsift.operators.pairs import decided_pairs
 from twinsift.plans.steps import write_verdicts
-from twinsift.session import concurrently
+from twinsift.session import concurrently, spread
 from twinsift.settings import VENDOR_COLUMNS, ReviewBands
 from twinsift.sources.language_model import MODEL_SETTING, LanguageModel, ask_model, configured_model
 from twinsift.sources.outputs import Outputs
@@ -22,23 +21,27 @@ PAYLOAD_KEYS = ("payload_id", "metadata.record1_id", "metadata.record2_id")
 
 def export_review_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attach both vendors and all scores to each final pair, and export them as JSON lines."""
-    final_pairs, outputs = read_table(spark, data_dir, "prior_results"), Outputs(spark, "payload_export", output_dir)
-    built = materialize(payloads.build_payloads(final_pairs, cleaned_vendors(spark, data_dir), VENDOR_COLUMNS), "payloads")
+    final_pairs = spread(read_table(spark, data_dir, "prior_results"), *PAIR)
+    outputs = Outputs(spark, "payload_export", output_dir)
+    built = payloads.build_payloads(final_pairs, cleaned_vendors(spark, data_dir), VENDOR_COLUMNS)
+    built = materialize(built, "payloads")
     outputs.report(lines_written=outputs.lines(built.select(payloads.payload_line()), "payloads"))
     return built.drop("metadata")
 
 
 def read_review_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the queued payloads into columns, and quarantine the lines that are malformed."""
-    parsed, outputs = materialize(_parsed_queue(spark, data_dir), "payloads"), Outputs(spark, "payload_import", output_dir)
+    parsed = materialize(_parsed_queue(spark, data_dir), "payloads")
+    outputs = Outputs(spark, "payload_import", output_dir)
     outputs.report(malformed_lines=outputs.json_lines(payloads.malformed_lines(parsed), "malformed_lines"))
-    values = [F.col(end)[column].alias(f"{end}_{column}") for end in ("record1", "record2") for column in VENDOR_COLUMNS]
-    return payloads.readable_payloads(parsed).select(*PAYLOAD_KEYS, *values, "scores.*")
+    values = [f"{end}.{column} AS {end}_{column}" for end in ("record1", "record2") for column in VENDOR_COLUMNS]
+    return payloads.readable_payloads(parsed).selectExpr(*PAYLOAD_KEYS, *values, "scores.*")
 
 
 def route_review_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every final pair to automatic match, automatic non-match, review or skip, and say why."""
-    return review.with_bands(decided_pairs(read_table(spark, data_dir, "prior_results")).select(*PAIR, "final_score"), BANDS)
+    final_pairs = decided_pairs(read_table(spark, data_dir, "prior_results"))
+    return review.with_bands(final_pairs.select(*PAIR, "final_score"), BANDS)
 
 
 def render_review_prompts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,7 +58,8 @@ def parse_review_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_review_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Settle the queued pairs by score or by their latest reply, and write the flattened result as CSV."""
-    parsed, outputs = materialize(_parsed_queue(spark, data_dir), "payloads"), Outputs(spark, "validation", output_dir)
+    parsed = materialize(_parsed_queue(spark, data_dir), "payloads")
+    outputs = Outputs(spark, "validation", output_dir)
     adjudicated, malformed = concurrently(
         spark,
         lambda: materialize(_adjudicated(spark, data_dir, parsed).drop("line"), "verdicts"),
@@ -94,7 +98,8 @@ def live_model_review(
     model = model or configured_model(spark)
     if model is None:
         raise ValueError(f"Pass a model, or name an endpoint in the session setting {MODEL_SETTING}.")
-    verdicts = VersionedTable(spark, Outputs(spark, "live_review", output_dir).path("verdicts"), ["payload_id"])
+    outputs = Outputs(spark, "live_review", output_dir)
+    verdicts = VersionedTable(spark, f"{outputs.root}/verdicts", ["payload_id"])
     requests, latest = _requests(spark, data_dir), verdicts.version
     if latest is not None:
         requests = requests.join(verdicts.read().where("is_valid"), "payload_id", "left_anti")
@@ -117,4 +122,5 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _adjudicated(spark: SparkSession, data_dir: str, parsed: DataFrame) -> DataFrame:
     verdicts = review.latest_verdicts(_parsed_replies(spark, data_dir), ["payload_id"])
-    return review.adjudicate(review.banded_payloads(payloads.readable_payloads(parsed), BANDS), verdicts, ["payload_id"])
+    banded = review.banded_payloads(payloads.readable_payloads(parsed), BANDS)
+    return review.adjudicate(banded, verdicts, ["payload_id"])

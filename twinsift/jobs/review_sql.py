@@ -56,10 +56,12 @@ pair_verdicts AS (
 _ADJUDICATED = f"""{PAYLOADS}, {REPLIES},
 banded AS (SELECT *, {_BAND} FROM (SELECT * REPLACE (coalesce(final_score, 0) AS final_score) FROM payloads)),
 latest AS (
-    SELECT * FROM replies QUALIFY row_number() OVER (PARTITION BY payload_id ORDER BY replied_at DESC, reply_id DESC) = 1),
+    SELECT * FROM replies
+    QUALIFY row_number() OVER (PARTITION BY payload_id ORDER BY replied_at DESC, reply_id DESC) = 1),
 adjudicated AS (
     SELECT payload_id, b.record1_id, b.record2_id, final_score, band,
-           CASE WHEN band <> 'review' THEN band WHEN reply_id IS NULL THEN 'error' ELSE r.llm_verdict END AS llm_verdict,
+           CASE WHEN band <> 'review' THEN band WHEN reply_id IS NULL THEN 'error'
+                ELSE r.llm_verdict END AS llm_verdict,
            CASE WHEN band <> 'review' THEN explanation WHEN reply_id IS NULL THEN ''
                 ELSE r.llm_explanation END AS llm_explanation
     FROM banded b LEFT JOIN latest r USING (payload_id))"""

@@ -26,7 +26,8 @@ def stream_upsert_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_screen_new_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen vendors against the master as they are entered, and raise an alert for each likely duplicate."""
-    master, settings = read_table(spark, data_dir, "vendor_records"), MatchSettings(blocking_rules=VENDOR_BLOCKING_RULES)
+    master = read_table(spark, data_dir, "vendor_records")
+    settings = MatchSettings(blocking_rules=VENDOR_BLOCKING_RULES)
     return backfill(ScreenNewVendors(spark, new_folder(spark, "screening"), master, settings), _feed(spark, data_dir))
 
 

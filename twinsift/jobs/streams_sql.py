@@ -20,7 +20,8 @@ FROM (SELECT {_CLEANING} FROM vendor_feed)
 """
 
 CURRENT_MASTER_SQL = f"""
-SELECT * EXCLUDE (outcome) FROM (SELECT {_CLEANING} FROM ({UPDATED_MASTER_SQL})) WHERE name || address || city IS NOT NULL
+SELECT * EXCLUDE (outcome) FROM (SELECT {_CLEANING} FROM ({UPDATED_MASTER_SQL}))
+WHERE name || address || city IS NOT NULL
 """
 
 DOUBLE_ENTRIES_SQL = f"""

@@ -1,25 +1,26 @@
-"""Cut all pairs down to candidates, and judge and learn the rules that do so."""
+"""Cut all pairs down to candidates: by equal keys, by shared words, or by sorting."""
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from itertools import combinations, product
-from operator import and_
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import with_columns_once
-from twinsift.functions.scores import PAIR, ordered_pair, pairs_among
+from twinsift.functions.scores import PAIR
+from twinsift.functions.similarity import Measure
 from twinsift.functions.text import distinct_words, first_word
+from twinsift.operators.joins.similar_records import similar_pairs_in_blocks
 from twinsift.operators.joins.skew import salted_lookup
+from twinsift.operators.joins.tile_scan import Comparison
 from twinsift.operators.ordering import with_position
 from twinsift.operators.pairs import both_values, pair_equal
-from twinsift.session import concurrently, small_frame
-from twinsift.settings import KEY_FORMS, BlockingRule
+from twinsift.session import concurrently
+from twinsift.settings import BlockingRule
 from twinsift.workspace import materialize
 
 STEM_LENGTH = 3
+BLOCK = ["_rule", "_block"]
 
 
 def key_value(key: str, record: Column | None = None) -> Column:
@@ -31,85 +32,51 @@ def key_value(key: str, record: Column | None = None) -> Column:
     return F.substring(value, 1, STEM_LENGTH) if form == "stem" else value
 
 
+def in_blocks(records: DataFrame, rules: Sequence[BlockingRule]) -> DataFrame:
+    """One row per record and rule, with the number of the ``_rule``, its ``_block``, and all ``_blocks``.
+
+    A record joins no block of a rule for which it lacks a value.
+    """
+    keys = dict.fromkeys(key for rule in rules for key in rule.keys)
+    names = {key: f"_key{place}" for place, key in enumerate(keys)}
+    values = records.withColumns({name: key_value(key) for key, name in names.items()})
+
+    # Each value is led by its length, so different values never join into the same text.
+    parts = {key: f"nullif(length({name}), 0), ':', {name}" for key, name in names.items()}
+    blocks = [f"concat({', '.join(parts[key] for key in rule.keys)})" for rule in rules]
+    keyed = with_columns_once(values, {"_blocks": F.expr(f"array({', '.join(blocks)})")}).drop(*names.values())
+    return keyed.select("*", F.posexplode("_blocks").alias(*BLOCK)).where("_block IS NOT NULL")
+
+
 def candidate_pairs(
-    records: DataFrame,
-    rules: Sequence[BlockingRule],
-    columns: Sequence[str] = (),
-    others: DataFrame | None = None,
-    scope: Sequence[str] = (),
+    records: DataFrame, rules: Sequence[BlockingRule], columns: Sequence[str] = (), scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Each pair that shares a block under any rule, once, with the ``rules`` that pair it and the paired ``columns``.
+    """Each pair that shares a block, once, with the ``rules`` that pair it and the paired ``columns``.
 
     A pair is reported by the first of its rules, so no shuffle is needed to remove repeats.
     """
-
-    def in_blocks(rows: DataFrame) -> DataFrame:
-        keyed = with_columns_once(rows, {"_blocks": F.array(*[_block(rule.keys) for rule in rules])})
-        return keyed.select(*scope, "record_id", *columns, "_blocks", F.posexplode("_blocks").alias("_rule", "_block"))
-
-    keys = [*scope, "_rule", "_block"]
-    paired = pair_equal(in_blocks(records), keys, [*columns, "_blocks"], None if others is None else in_blocks(others))
+    paired = pair_equal(in_blocks(records, rules), [*scope, *BLOCK], [*columns, "_blocks"])
     first, second = both_values("_blocks")
-    agrees = [first[place] == second[place] for place in range(len(rules))]
-    first_rule = F.coalesce(*[F.when(agreed, place) for place, agreed in enumerate(agrees)])
-    names = F.array_compact(F.array(*[F.when(agreed, rule.name) for rule, agreed in zip(rules, agrees)]))
+    agreements = [first[place] == second[place] for place in range(len(rules))]
+    first_rule = F.coalesce(*[F.when(agrees, place) for place, agrees in enumerate(agreements)])
+    names = F.array_compact(F.array(*[F.when(agrees, rule.name) for rule, agrees in zip(rules, agreements)]))
     values = [F.col(end).dropFields("_blocks").alias(end) for end in ("record1", "record2") if columns]
     return paired.where(F.col("_rule") == first_rule).select(*scope, *PAIR, names.alias("rules"), *values)
 
 
-def rule_quality(records: DataFrame, rules: Sequence[BlockingRule], true_pairs: DataFrame) -> DataFrame:
-    """Block sizes, pairs to score, work saved and recall on the paired ``true_pairs``, per rule and for "any".
-
-    No pair is listed: the union is counted from the blocks of rule combinations, by inclusion and exclusion.
-    """
-    groups = [group for size in range(1, len(rules) + 1) for group in combinations(rules, size)]
-    conjunctions = [tuple(dict.fromkeys(key for rule in group for key in rule.keys)) for group in groups]
-    size, figures, agreements = concurrently(
-        records.sparkSession,
-        records.count,
-        lambda: _block_figures(records, conjunctions),
-        lambda: _agreements(true_pairs, conjunctions[-1]),
-    )
-    possible, known = size * (size - 1) // 2, agreements.total()
-
-    def row(name: str, blocks: int | None, largest: int | None, candidates: int, used: Sequence[BlockingRule]) -> tuple:
-        found = _covered(agreements, used)
-        reduction = 1 - candidates / possible if possible else None
-        return name, blocks, largest, candidates, reduction, known, found, found / known if known else None
-
-    in_union = sum(pairs if len(group) % 2 else -pairs for group, (_, _, pairs) in zip(groups, figures))
-    rows = [row(rule.name, *own, [rule]) for rule, own in zip(rules, figures)] + [row("any", None, None, in_union, rules)]
-    schema = (
-        "rule string, blocks bigint, largest_block bigint, candidate_pairs bigint, reduction double, "
-        "true_pairs bigint, true_found bigint, pair_recall double"
-    )
-    return small_frame(records.sparkSession, rows, schema)
-
-
-def learn_rules(
-    records: DataFrame, true_pairs: DataFrame, columns: Sequence[str], steps: int = 4, pairs_per_record: int = 10
+def similar_candidates(
+    records: DataFrame,
+    rules: Sequence[BlockingRule],
+    comparison: Comparison,
+    measures: Sequence[Measure],
+    others: DataFrame | None = None,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Greedily pick two-key rules that cover most of the paired ``true_pairs`` at an affordable cost."""
-    keys = [[f"{column}.{form}" for form in KEY_FORMS] for column in columns]
-    rules = [BlockingRule("+".join(two), two) for a, b in combinations(keys, 2) for two in product(a, b)]
-    size, figures, agreements = concurrently(
-        records.sparkSession,
-        records.count,
-        lambda: _block_figures(records, [rule.keys for rule in rules]),
-        lambda: _agreements(true_pairs, [key for forms in keys for key in forms]),
-    )
-    costs = {rule: pairs for rule, (_, _, pairs) in zip(rules, figures) if pairs <= pairs_per_record * size}
-    chosen, rows, covered = [], [], 0
-    while costs and len(chosen) < steps:
-        best = min(costs, key=lambda rule: (-_covered(agreements, [*chosen, rule]), costs[rule], rule.name))
-        gain = _covered(agreements, [*chosen, best]) - covered
-        if not gain:
-            break
-        chosen.append(best)
-        covered += gain
-        rows.append((len(chosen), best.name, costs[best], gain, covered / agreements.total()))
-    schema = "step int, rule string, candidate_pairs bigint, newly_covered bigint, pair_recall double"
-    return small_frame(records.sparkSession, rows, schema)
+    """The candidates that pass a comparison, as ``similar_pairs`` returns them. The rest never become rows."""
+    blocked = in_blocks(records, rules)
+    if others is not None:
+        others = materialize(in_blocks(others, rules).join(blocked, [*scope, *BLOCK], "left_semi"), "partners")
+    return similar_pairs_in_blocks(blocked, BLOCK, comparison, measures, others, scope)
 
 
 def word_block_pairs(
@@ -121,73 +88,40 @@ def word_block_pairs(
     """
     block = ["column_name", "word"]
     values = records.unpivot("record_id", list(columns), "column_name", "value")
-    words = values.select("record_id", "column_name", F.explode(distinct_words("value")).alias("word"))
-    words = materialize(words, "words")
+    words = materialize(values.withColumn("word", F.explode(distinct_words("value"))).drop("value"), "words")
     sizes = materialize(words.groupBy(*block).agg(F.count("*").alias("block_size")), "blocks")
+
     kept = salted_lookup(words, sizes.where(F.col("block_size").between(2, max_block_size)), block)
-    members = kept.groupBy(*block, "block_size").agg(F.sort_array(F.collect_list("record_id")).alias("members"))
-    firsts = members.select("block_size", "members", F.posexplode("members").alias("place", "record1_id"))
-    shared = firsts.withColumn("record2_id", F.explode(F.slice("members", F.col("place") + 2, max_block_size)))
-    pairs = shared.groupBy(*PAIR).agg(
-        F.count("*").cast("int").alias("shared_blocks"), F.sum(1 / F.col("block_size")).alias("weight")
+    pairs = (
+        kept.withColumnRenamed("record_id", "record1_id")
+        .join(kept.withColumnRenamed("record_id", "record2_id"), [*block, "block_size"])
+        .where("record1_id < record2_id")
+        .groupBy(*PAIR)
+        .agg(F.count("*").cast("int").alias("shared_blocks"), F.sum(1 / F.col("block_size")).alias("weight"))
+        .where(F.col("shared_blocks") >= min_shared)
     )
-    return pairs.where(F.col("shared_blocks") >= min_shared), sizes.where(F.col("block_size") > max_block_size)
+    return pairs, sizes.where(F.col("block_size") > max_block_size)
 
 
 def sorted_neighbours(records: DataFrame, orders: Sequence[Sequence[str]], reach: int) -> DataFrame:
     """Pair the records at most ``reach`` places apart in an order of the whole table, with their ``gap``.
 
-    The result is paired on the ordering columns and has one row per pair and order.
+    The result is paired on the ordering columns, earlier record first, and has a row per pair and order.
     """
     columns = list(dict.fromkeys(column for order in orders for column in order))
 
     def neighbours(order: Sequence[str]) -> DataFrame:
         placed = with_position(records.select("record_id", *columns), [*order, "record_id"], "_position")
-        placed = placed.select("_position", "record_id", F.struct(*columns).alias("record"))
-        ahead = placed.withColumn("gap", F.explode(F.sequence(F.lit(1), F.lit(reach))))
-        joined = ahead.alias("a").join(placed.alias("b"), F.expr("a._position + a.gap = b._position"))
-        ids = ordered_pair("a.record_id", "b.record_id")
-        return joined.select(
-            *ids,
-            "gap",
-            F.expr("if(a.record_id < b.record_id, a.record, b.record) AS record1"),
-            F.expr("if(a.record_id < b.record_id, b.record, a.record) AS record2"),
+        earlier, later = (
+            placed.select("_position", F.col("record_id").alias(f"{end}_id"), F.struct(*columns).alias(end))
+            for end in ("record1", "record2")
+        )
+        return (
+            earlier.withColumn("gap", F.explode(F.sequence(F.lit(1), F.lit(reach))))
+            .withColumn("_position", F.col("_position") + F.col("gap"))
+            .join(later, "_position")
+            .drop("_position")
         )
 
-    passes = concurrently(records.sparkSession, *[lambda order=order: neighbours(order) for order in orders])
+    passes = concurrently(records.sparkSession, *[partial(neighbours, order) for order in orders])
     return reduce(DataFrame.unionByName, passes)
-
-
-def _block(keys: Sequence[str]) -> Column:
-    """The values of the keys; null if one is missing, so that such a record joins no block."""
-    values = [key_value(key) for key in keys]
-    filled = reduce(and_, [F.col(key.rpartition(".")[0]).cast("string") != "" for key in keys])
-    return F.when(filled, F.array(*values))
-
-
-def _block_figures(records: DataFrame, conjunctions: Sequence[Sequence[str]]) -> list[tuple[int, int, int]]:
-    """Per list of keys: its blocks of two or more records, its largest block, and the pairs in its blocks."""
-    keys = list(dict.fromkeys(key for conjunction in conjunctions for key in conjunction))
-    values = records.select([key_value(key).alias(f"key{place}") for place, key in enumerate(keys)])
-    blocks = F.array(*[F.array(*[f"key{keys.index(key)}" for key in conjunction]) for conjunction in conjunctions])
-    sizes = (
-        values.select(F.posexplode(blocks).alias("conjunction", "block"))
-        .where("NOT array_contains(block, '')")
-        .groupBy("conjunction", "block")
-        .count()
-    )
-    size = F.col("count")
-    figures = sizes.groupBy("conjunction").agg(F.count_if(size > 1), F.max(size), F.sum(pairs_among(size)))
-    found = {place: tuple(rest) for place, *rest in figures.collect()}
-    return [found.get(place, (0, 0, 0)) for place in range(len(conjunctions))]
-
-
-def _agreements(paired: DataFrame, keys: Sequence[str]) -> Counter[frozenset[str]]:
-    """How many pairs agree in exactly which keys: at most one entry per subset of the keys."""
-    agreed = [F.when(key_value(key, F.col("record1")) == key_value(key, F.col("record2")), key) for key in keys]
-    patterns = paired.groupBy(F.array_compact(F.array(*agreed))).count().collect()
-    return Counter({frozenset(pattern): pairs for pattern, pairs in patterns})
-
-
-def _covered(agreements: Counter[frozenset[str]], rules: Iterable[BlockingRule]) -> int:
-    return sum(pairs for agreed, pairs in agreements.items() if any(agreed.issuperset(rule.keys) for rule in rules))

@@ -30,27 +30,28 @@ class PairClassifier:
         Two examples are always added: full agreement is a match and none at all is not. They keep the
         fit defined while there are no labels yet, or labels of one kind only.
         """
-        given = examples.select(F.array(*features).alias("evidence"), F.col("is_same").cast("double").alias("label"))
-        extremes = [([value] * len(features), value) for value in (0.0, 1.0)]
-        rows = given.unionByName(small_frame(examples.sparkSession, extremes, "evidence array<double>, label double").coalesce(1))
+        extremes = [([0.0] * len(features), False), ([1.0] * len(features), True)]
+        added = small_frame(examples.sparkSession, extremes, "evidence array<double>, is_same boolean")
+        rows = examples.select(F.array(*features).alias("evidence"), "is_same").unionByName(added)
+        vectors = rows.select(array_to_vector(F.col("evidence")), F.col("is_same").cast("double"))
         learner = LogisticRegression(regParam=regularization, tol=TOLERANCE, family="binomial")
-        return cls(features, learner.fit(rows.select(array_to_vector(F.col("evidence")).alias("features"), "label")))
+        return cls(features, learner.fit(vectors.toDF("features", "label")))
 
     @classmethod
     def load(cls, path: str, features: Sequence[str]) -> Self:
+        """Read a saved model, to be applied to the columns that it was trained on."""
         model = LogisticRegressionModel.load(path)
         if model.numFeatures != len(features):
             raise ValueError(f"The model at {path} takes {model.numFeatures} features, not {len(features)}.")
         return cls(features, model)
 
-    def save(self, folder: str) -> str:
-        """Store the model under its own id inside ``folder``, beside earlier ones, and return its path."""
-        path = f"{folder}/{self.model.uid}"
+    def save(self, path: str) -> None:
+        """Store the model in a folder that does not exist yet."""
         self.model.save(path)
-        return path
 
     @property
     def weights(self) -> dict[str, float]:
+        """What each feature adds to the log-odds of a match."""
         return dict(zip(self.features, self.model.coefficients.toArray().tolist()))
 
     def probability(self) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import with_columns_once
@@ -107,7 +107,7 @@ def profile_columns(records: DataFrame, columns: Sequence[str], required: Sequen
 def estimate_distinct(records: DataFrame, group: str, counted: dict[str, Sequence[str]]) -> DataFrame:
     """Per group, its ``records`` and a HyperLogLog count of the distinct values of each named column list."""
 
-    def estimate(columns: Sequence[str]):
+    def estimate(columns: Sequence[str]) -> Column:
         sketch = F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_PRECISION)
         return F.least(F.hll_sketch_estimate(sketch), F.count("*"))
 

@@ -7,10 +7,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.scores import PAIR, at_least, ordered_pair, pairs_among
+from twinsift.functions.scores import PAIR, ordered_pair
 from twinsift.operators.clustering.shrinking import finish, shrink
-from twinsift.operators.joins.skew import salted_lookup, with_group_summary
-from twinsift.operators.pairs import among_records, both_directions, matched_pairs, strongest_links
+from twinsift.operators.joins.skew import with_group_summary
+from twinsift.operators.pairs import among_records, matched_pairs, strongest_links
 from twinsift.workspace import materialize
 
 
@@ -26,31 +26,23 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     any graph by a constant factor, however long its chains. Each scope is a graph of its own.
     """
     merges: list[DataFrame] = []
-    node = [*scope, "record_id"]
 
     def contract(edges: DataFrame) -> DataFrame:
-        ranked = [F.struct(F.xxhash64(end, F.lit(len(merges))).alias("rank"), F.col(end).alias("id")) for end in PAIR]
-        offers = edges.select(*scope, F.explode(F.array(*PAIR)).alias("record_id"), F.least(*ranked).alias("best"))
-        merges.append(materialize(offers.groupBy(*node).agg(F.min_by("best.id", "best.rank").alias("target")), "merges"))
-        for end in PAIR:
-            renamed = merges[-1].withColumnRenamed("record_id", end)
-            edges = edges.join(renamed, [*scope, end]).withColumn(end, F.col("target")).drop("target")
-        return edges.where("record1_id != record2_id").select(*scope, *ordered_pair()).distinct()
+        merges.append(materialize(_merge_targets(edges, scope, seed=len(merges)), "merges"))
+        return _merged_edges(edges, merges[-1], scope)
 
     def solve(edges: pd.DataFrame) -> pd.DataFrame:
-        return _components(edges).assign(**{column: edges[column].iloc[0] for column in scope})
+        return _union_find(edges).assign(**{column: edges[column].iloc[0] for column in scope})
 
     remaining = shrink(links.select(*scope, *PAIR), contract)
-    schema = remaining.selectExpr(*scope, "record1_id AS record_id", "record1_id AS cluster_id", "0L AS cluster_size").schema
-    labels = materialize(finish(remaining, solve, schema, scope), "clusters")
+    layout = remaining.selectExpr(*scope, "record1_id AS record_id", "record1_id AS cluster_id", "0L AS cluster_size")
+    clusters = materialize(finish(remaining, solve, layout.schema, scope), "clusters")
     if not merges:
-        return labels
-    for merge in reversed(merges):
-        known = labels.select(*scope, F.col("record_id").alias("target"), "cluster_id")
-        labels = merge.join(known, [*scope, "target"], "left").select(*node, F.coalesce("cluster_id", "target").alias("cluster_id"))
-    members = materialize(labels.withColumnRenamed("cluster_id", "label"), "members")
+        return clusters
+
+    members = materialize(_undo_merges(clusters, merges, scope), "members")
     summary = [F.min("record_id").alias("cluster_id"), F.count("*").alias("cluster_size")]
-    return materialize(with_group_summary(members, [*scope, "label"], *summary).select(*schema.names), "clusters")
+    return materialize(with_group_summary(members, [*scope, "label"], *summary).select(*layout.columns), "clusters")
 
 
 def with_clusters(records: DataFrame, components: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -67,50 +59,37 @@ def cluster_records(records: DataFrame, links: DataFrame) -> DataFrame:
 def clusters_by_threshold(records: DataFrame, links: DataFrame, percentages: Sequence[int]) -> DataFrame:
     """Every record's cluster at each ``threshold_pct`` of link strength, all levels in one run."""
     level = F.explode(F.lit(list(percentages))).alias("threshold_pct")
-    strong = links.select("*", level).where("strength >= threshold_pct / 100")
-    return with_clusters(records.select("*", level), connected_components(strong, ["threshold_pct"]), ["threshold_pct"])
-
-
-def cluster_confidence(
-    components: DataFrame, links: DataFrame, min_density: float = 0.5, min_mean_strength: float = 0.85
-) -> DataFrame:
-    """Per cluster of two or more: how many of its possible links exist, how strong they are, and a flag."""
-    inside = links.join(components.withColumnRenamed("record_id", "record1_id"), "record1_id")
-    figures = inside.groupBy("cluster_id", "cluster_size").agg(
-        F.count("*").alias("links"),
-        (F.count("*") / pairs_among(F.col("cluster_size"))).alias("density"),
-        F.avg("strength").alias("mean_strength"),
-        F.min("strength").alias("min_strength"),
-    )
-    doubtful = (F.col("density") < min_density) | ~at_least(F.col("mean_strength"), min_mean_strength)
-    return figures.withColumn("low_confidence", doubtful)
-
-
-def pairs_inside_clusters(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs whose records lie in one cluster, with its ``cluster_id``."""
-    first, second = (components.select(F.col("record_id").alias(end), "cluster_id") for end in PAIR)
-    return pairs.join(first, "record1_id").join(second, ["record2_id", "cluster_id"]).select("cluster_id", *pairs.columns)
-
-
-def with_conflict_counts(clustered: DataFrame, conflicts: DataFrame) -> DataFrame:
-    """Add to each record the number of ``conflicts`` in its cluster."""
-    counts = conflicts.groupBy("cluster_id").agg(F.count("*").alias("conflicts"))
-    counted = salted_lookup(clustered, counts, ["cluster_id"], "left")
-    return counted.select(*clustered.columns, "conflicts").fillna({"conflicts": 0})
-
-
-def cluster_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per old and new cluster that overlap: their ``shared_records`` and the kind of ``change``."""
-    before = old.selectExpr("record_id", "cluster_id AS old_cluster_id", "cluster_size AS old_size")
-    after = new.selectExpr("record_id", "cluster_id AS new_cluster_id", "cluster_size AS new_size")
-    overlaps = before.join(after, "record_id").groupBy("old_cluster_id", "new_cluster_id")
-    all_of_old, all_of_new = F.count("*") == F.max("old_size"), F.count("*") == F.max("new_size")
-    change = F.when(all_of_old & all_of_new, "same").when(all_of_old, "merged").when(all_of_new, "split")
-    return overlaps.agg(F.count("*").alias("shared_records"), change.otherwise("regrouped").alias("change"))
-
-
-def _components(edges: pd.DataFrame) -> pd.DataFrame:
-    """Union-find on arrays: hook each root under its smallest neighbouring root, then flatten the trees."""
+    strong_links = links.select("*", level).where("strength >= threshold_pct / 100")
+    components = connected_components(strong_links, ["threshold_pct"])
+    return with_clusters(records.select("*", level), components, ["threshold_pct"])
+
+
+def _merge_targets(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
+    """Each node with its ``target``. The offers to a hub are reduced before the shuffle."""
+    lower_end = f"if(xxhash64(record1_id, {seed}) < xxhash64(record2_id, {seed}), record1_id, record2_id)"
+    offers = edges.selectExpr(*scope, "explode(array(record1_id, record2_id)) AS record_id", f"{lower_end} AS offer")
+    return offers.groupBy(*scope, "record_id").agg(F.expr(f"min_by(offer, xxhash64(offer, {seed})) AS target"))
+
+
+def _merged_edges(edges: DataFrame, targets: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The edges between different targets. Both sides are stored, so adaptive execution splits a hub's edges."""
+    for end in PAIR:
+        lookup = targets.withColumnRenamed("record_id", end)
+        edges = edges.join(lookup, [*scope, end]).withColumn(end, F.col("target")).drop("target")
+    return edges.where("record1_id != record2_id").select(*scope, *ordered_pair()).distinct()
+
+
+def _undo_merges(clusters: DataFrame, merges: Sequence[DataFrame], scope: Sequence[str]) -> DataFrame:
+    """Give every original node the ``label`` of the node that it ended up in."""
+    labels = clusters.selectExpr(*scope, "record_id", "cluster_id AS label")
+    for targets in reversed(merges):
+        joined = targets.join(labels.withColumnRenamed("record_id", "target"), [*scope, "target"], "left")
+        labels = joined.selectExpr(*scope, "record_id", "coalesce(label, target) AS label")
+    return labels
+
+
+def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
+    """On arrays: hook each root under its smallest neighbouring root, flatten the trees, and repeat."""
     nodes, ids = pd.factorize(pd.concat([edges[end] for end in PAIR]), sort=True)
     first, second = np.split(nodes, 2)
     root = np.arange(len(ids))

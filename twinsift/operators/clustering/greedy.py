@@ -22,14 +22,15 @@ def one_to_one(links: DataFrame) -> DataFrame:
     chosen: list[DataFrame] = []
 
     def take_mutual_favourites(open_links: DataFrame) -> DataFrame:
-        order = F.struct((-F.col("strength")).alias("weakness"), *PAIR)
-        favourites = both_directions(open_links).groupBy("record_id").agg(F.min(order).alias("link"))
-        mutual = favourites.groupBy("link").count().where("count = 2")
-        chosen.append(materialize(mutual.selectExpr("link.record1_id", "link.record2_id", "-link.weakness AS strength")))
+        first_link = F.expr("min(struct(-strength AS weakness, record1_id, record2_id, strength)) AS link")
+        favourites = both_directions(open_links).groupBy("record_id").agg(first_link)
+        mutual = favourites.groupBy("link").count().where("count = 2").select("link.*").drop("weakness")
+        chosen.append(materialize(mutual, "chosen"))
         return _without(open_links, both_directions(chosen[-1]))
 
     remaining = shrink(links.select(*PAIR, "strength"), take_mutual_favourites)
-    return reduce(DataFrame.unionByName, chosen, finish(remaining, _match_in_order, remaining.schema))
+    chosen.append(finish(remaining, _match_in_order, remaining.schema))
+    return reduce(DataFrame.unionByName, chosen)
 
 
 def stars(records: DataFrame, links: DataFrame) -> DataFrame:
@@ -39,31 +40,36 @@ def stars(records: DataFrame, links: DataFrame) -> DataFrame:
     representative; every other record joins the representative to which its link is strongest.
     """
     links = materialize(links, "links")
-    ends = both_directions(links)
-    degrees = materialize(ends.groupBy("record_id").agg((-F.count("*")).alias("order")), "degrees")
-    ranked = attach_records(links, degrees, ["order", "record_id"])
-    earlier, later = F.least("record1", "record2"), F.greatest("record1", "record2")
-    arcs = ranked.select(
-        earlier["order"].alias("order"), earlier["record_id"].alias("record1_id"), later["record_id"].alias("record2_id")
+    followers = _followers(links).withColumnRenamed("record_id", "partner_id")
+    offers = both_directions(links).join(followers, "partner_id", "left_anti")
+    best = offers.groupBy("record_id").agg(F.expr("min(struct(-strength, partner_id, strength)) AS best"))
+    assigned = records.join(best, "record_id", "left").selectExpr(
+        "record_id", "coalesce(best.partner_id, record_id) AS representative_id", "best.strength"
     )
-    found: list[DataFrame] = []
-
-    def cover_from_sources(open_arcs: DataFrame) -> DataFrame:
-        unrivalled = open_arcs.join(open_arcs.selectExpr("record2_id AS record1_id"), "record1_id", "left_anti")
-        found.append(materialize(unrivalled.selectExpr("record2_id AS record_id").distinct(), "followers"))
-        return _without(open_arcs, found[-1])
+    assigned = materialize(assigned, "stars")
+    sized = with_group_summary(assigned, ["representative_id"], F.count("*").alias("cluster_size"))
+    return sized.select(*assigned.columns, "cluster_size")
 
-    remaining = shrink(arcs, cover_from_sources)
-    found.append(materialize(finish(remaining, _followers_in_order, ends.select("record_id").schema), "followers"))
-    followers = reduce(DataFrame.unionByName, found)
 
-    offers = ends.join(followers.selectExpr("record_id AS partner_id"), "partner_id", "left_anti")
-    best = offers.groupBy("record_id").agg(F.min(F.struct((-F.col("strength")).alias("weakness"), "partner_id")).alias("best"))
-    assigned = records.join(best, "record_id", "left").selectExpr(
-        "record_id", "coalesce(best.partner_id, record_id) AS representative_id", "-best.weakness AS strength"
+def _followers(links: DataFrame) -> DataFrame:
+    """The ``record_id`` of every record that is not a representative."""
+    degrees = both_directions(links).groupBy("record_id").agg((-F.count("*")).alias("order"))
+    ranked = attach_records(links, materialize(degrees, "degrees"), ["order", "record_id"])
+    from_earlier_to_later = ranked.selectExpr(
+        "least(record1, record2).order AS order",
+        "least(record1, record2).record_id AS record1_id",
+        "greatest(record1, record2).record_id AS record2_id",
     )
-    sized = with_group_summary(materialize(assigned, "stars"), ["representative_id"], F.count("*").alias("cluster_size"))
-    return sized.select(*assigned.columns, "cluster_size")
+    found: list[DataFrame] = []
+
+    def follow_the_unrivalled(arcs: DataFrame) -> DataFrame:
+        from_representatives = arcs.join(arcs.selectExpr("record2_id AS record1_id"), "record1_id", "left_anti")
+        found.append(materialize(from_representatives.selectExpr("record2_id AS record_id").distinct(), "followers"))
+        return _without(arcs, found[-1])
+
+    remaining = shrink(from_earlier_to_later, follow_the_unrivalled)
+    found.append(finish(remaining, _followers_in_order, degrees.select("record_id").schema))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _without(links: DataFrame, records: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def _without(links: DataFrame, records: DataFrame) -> DataFrame:
 def _match_in_order(links: pd.DataFrame) -> pd.DataFrame:
     ordered = links.sort_values(["strength", *PAIR], ascending=[False, True, True])
     taken, keep = set(), []
-    for pair in zip(*[ordered[end].tolist() for end in PAIR]):
+    for pair in zip(ordered["record1_id"], ordered["record2_id"]):
         keep.append(taken.isdisjoint(pair))
         if keep[-1]:
             taken.update(pair)
@@ -83,8 +89,9 @@ def _match_in_order(links: pd.DataFrame) -> pd.DataFrame:
 
 
 def _followers_in_order(arcs: pd.DataFrame) -> pd.DataFrame:
-    ordered, followers = arcs.sort_values(["order", "record1_id"]), set()
-    for earlier, later in zip(*[ordered[end].tolist() for end in PAIR]):
+    ordered = arcs.sort_values(["order", "record1_id"])
+    followers = set()
+    for earlier, later in zip(ordered["record1_id"], ordered["record2_id"]):
         if earlier not in followers:
             followers.add(later)
     return pd.DataFrame({"record_id": list(followers)})

@@ -19,6 +19,7 @@ logger = logging.getLogger(__name__)
 
 FUZZY_SCORES = tuple(f"{algorithm}_score" for algorithm in ALGORITHMS)
 SCORE_TYPES = (*FUZZY_SCORES, "graph_score", "exact_score", "ml_score")
+GRAPH_AND_LEARNED = {"graph_score": 0.3, "ml_score": 0.3}
 MAX_COMPARED_SETTINGS = 1000
 SETTINGS_PER_PASS = 24
 
@@ -55,7 +56,8 @@ class Ensemble:
     """The expressions of one setting over merged scores with the given columns."""
 
     def __init__(self, settings: EnsembleSettings, columns: Sequence[str]):
-        self.settings, self.columns = settings, columns
+        self.settings = settings
+        self.columns = columns
         exact = self._score("exact_score").eqNullSafe(1.0)
         combined = F.coalesce(self._combined(), F.lit(0.0))
         needed = settings.required_votes if settings.method == "majority_vote" else settings.threshold
@@ -72,9 +74,9 @@ class Ensemble:
         if self.settings.method == "majority_vote":
             return self.votes().cast("double")
         if self.settings.method in ("max_score", "min_score"):
-            kinds = [name for name in self.columns if name.endswith("_score") and name not in ("exact_score", "final_score")]
-            extreme = F.greatest if self.settings.method == "max_score" else F.least
-            return extreme(*map(self._score, [*kinds, "lowest_other", "highest_other"]))
+            kinds = [name for name in self.columns if name.endswith(("_score", "_other")) and name != "exact_score"]
+            extreme = F.array_max if self.settings.method == "max_score" else F.array_min
+            return extreme(F.array(*kinds).cast("array<double>"))
         weights = {kind: weight for kind, weight in self.settings.weights().items() if kind != "exact_score"}
         return mean_of_present([self._score(kind) for kind in weights], list(weights.values()))
 
@@ -94,7 +96,7 @@ def final_pairs(
 ) -> DataFrame:
     """The pair file: ids, ``final_score``, ``is_match`` and the ``shown`` scores, all to 4 decimals."""
     votes = ["votes"] if settings.method == "majority_vote" else []
-    final_score, *scores = [rounded(F.col(name)).alias(name) for name in ("final_score", *shown)]
+    final_score, *scores = [rounded(name).alias(name) for name in ("final_score", *shown)]
     return decide(merged, settings).select(*scope, *PAIR, *votes, final_score, "is_match", *scores)
 
 
@@ -121,8 +123,9 @@ def agreement_between_types(scores: DataFrame, accept_from: float) -> DataFrame:
     best = scores.groupBy(*ordered_pair(), "score_type").agg(F.max(usable("score")).alias("score")).dropna()
     # One entry per matcher, however often a pair was scored.
     opinions = best.groupBy(*PAIR).agg(F.collect_list(F.struct("score_type", "score")).alias("opinions"))
-    compared = opinions.select(F.explode("opinions").alias("a"), "opinions").select("a", F.explode("opinions").alias("b"))
-    first, second = F.col("a.score") >= accept_from, F.col("b.score") >= accept_from
+    compared = opinions.withColumn("a", F.explode("opinions")).withColumn("b", F.explode("opinions"))
+    first = F.col("a.score") >= accept_from
+    second = F.col("b.score") >= accept_from
     return (
         compared.where("a.score_type < b.score_type")
         .groupBy(F.col("a.score_type").alias("type1"), F.col("b.score_type").alias("type2"))
@@ -143,17 +146,21 @@ def score_quantiles(scores: DataFrame, percentiles: Sequence[int], accuracy: int
     estimates = F.percentile_approx(score, [percentile / 100 for percentile in percentiles], accuracy)
     sketched = scores.groupBy("score_type").agg(F.count(score).alias("scores"), estimates.alias("estimates"))
     listed = sketched.select("score_type", "scores", F.posexplode("estimates").alias("place", "estimate"))
-    return listed.select("score_type", F.lit(list(percentiles))[F.col("place")].alias("percentile"), "scores", "estimate")
+    percentile = F.lit(list(percentiles))[F.col("place")]
+    return listed.select("score_type", percentile.alias("percentile"), "scores", "estimate")
 
 
 def _settings_from_row(row: Row) -> EnsembleSettings:
+    """A stored setting weighs only the fuzzy scores, but all matchers take part in a vote."""
     given = {name: value for name, value in row.asDict().items() if value is not None}
     sub_weights = {name: given[f"{name}_weight"] for name in ALGORITHMS if f"{name}_weight" in given}
+    method = ensemble_method(row.use_advanced, row.aggregation_method)
     return EnsembleSettings(
-        method=ensemble_method(row.use_advanced, row.aggregation_method),
+        method=method,
         threshold=given.get("ensemble_threshold", EnsembleSettings.threshold),
         fuzzy_weight=given.get("fuzzy_weight", 0.0),
         sub_weights=sub_weights,
+        score_weights=GRAPH_AND_LEARNED if method == "majority_vote" else {},
         required_votes=given.get("required_votes", EnsembleSettings.required_votes),
     )
 

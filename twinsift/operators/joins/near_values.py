@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twinsift.functions.scores import at_least
+from twinsift.functions.scores import lowest_passing
 from twinsift.functions.similarity import LEVENSHTEIN, TOKEN_SET, Measure
 from twinsift.functions.text import NOT_SPACE, distinct_words
 from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, WITHIN, block_sizes, cut_into_tiles
@@ -95,7 +95,8 @@ def near_values(values: DataFrame, measure: Measure, thresholds: Mapping[str, fl
         F.least("record1_id", "record2_id").alias("guest"),
         F.col("similarities")[0].alias("similarity"),
     )
-    pairs = pairs.where(at_least(F.col("similarity"), _by_field(thresholds)))
+    lowest = {field: lowest_passing(threshold) for field, threshold in thresholds.items()}
+    pairs = pairs.where(F.col("similarity") >= _by_field(lowest))
     return pairs.distinct() if indexed else pairs
 
 
@@ -145,7 +146,8 @@ def _index_tiles(entries: DataFrame, measure: Measure, thresholds: Mapping[str,
         return _by_field({field: F.regexp_extract_all("_text", F.lit(regex)) for field, regex in patterns.items()})
 
     def keyed(rows: DataFrame, holder_side: Column, role: int) -> DataFrame:
-        return rows.withColumns({"_piece": F.xxhash64("_field", "_piece"), "_piece_side": holder_side, SIDE: F.lit(role)})
+        block = {"_piece": F.xxhash64("_field", "_piece"), "_piece_side": holder_side}
+        return rows.withColumns(block).withColumn(SIDE, F.lit(role))
 
     substrings = F.explode(F.array_distinct(pieces("(?=(%s{0,%d}))"))).alias("_piece")
     index = keyed(entries.select("*", substrings), F.col(SIDE), RIGHT)

@@ -6,8 +6,9 @@ come from an index over that field's distinct values. The field with the fewest
 takes the largest share, which keeps the indexes of the others selective.
 
 Jaro-Winkler has no such index: unrelated texts already score about 0.5, and its characters may match
-anywhere in half of the text. It is searched by a sweep of all tiles, as are tables small enough for
-the sweep to cost less than building the indexes.
+anywhere in half of the text. It is searched by a sweep, in which all slices of the table meet and each
+comparison of two anchor values decides about all their records at once. So are tables small enough
+for the sweep to cost less than building the indexes.
 """
 
 import math
@@ -29,8 +30,9 @@ from twinsift.workspace import materialize
 # Edits per character up to which an index is highly selective.
 SELECTIVE_EDIT_RATE = 0.14
 MAX_ANCHOR_LOSS = 0.4
-# An anchor whose values repeat rules out most pairs of a sweep by one comparison per two values.
-ANCHOR_SPEED_UP = 5
+# A sweep runs this many times faster if the anchor has at least so many records per value.
+ANCHOR_SPEED_UP, RECORDS_PER_ANCHOR_VALUE = 5, 10
+
 TILES_PER_TASK = 3
 MAX_ROWS_PER_SLICE = 24_576
 # Pairs that agree in a field survive the screen more often, so their slices are this much thinner.
@@ -50,23 +52,44 @@ def similar_pairs(
     ``record1_id`` is from ``records`` and ``record2_id`` from ``others``. Only records equal in the
     ``scope`` columns are paired. ``record_id`` may be of any orderable type, structs included.
     """
-    unbounded = [measure.name for measure in measures if measure.texts is None]
-    if unbounded:
-        raise ValueError(f"A complete search needs similarity bounds; use blocking rules with {unbounded}.")
-
-    columns = [*scope, "record_id", *comparison.fields]
-    rows = with_sides(records.select(*columns), None if others is None else others.select(*columns))
-    search = _Search(rows.dropna(subset=list(scope)) if scope else rows, comparison, scope)
-    plans = {measure: search.fields_to_follow(measure) for measure in measures}
-    if all(plans.values()) and near_values.worth_indexing(records.sparkSession, search.sweep_cost):
-        found = reduce(DataFrame.unionByName, [search.by_index(*plan) for plan in plans.items()])
+    search = _Search(_sided_rows(records, others, comparison, scope), comparison, scope)
+    followed = {measure: search.fields_to_follow(measure) for measure in measures}
+    if all(followed.values()) and near_values.worth_indexing(records.sparkSession, search.sweep_cost):
+        found = reduce(DataFrame.unionByName, [search.by_index(measure, followed[measure]) for measure in measures])
     else:
         found = search.by_sweep(measures)
+    return _passing(found, comparison, scope)
+
+
+def similar_pairs_in_blocks(
+    records: DataFrame,
+    keys: Sequence[str],
+    comparison: Comparison,
+    measures: Sequence[Measure],
+    others: DataFrame | None = None,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """Like :func:`similar_pairs`, but only among rows equal in ``keys``; a record has a row per block it is in."""
+    block = [*scope, *keys]
+    tiles = cut_into_tiles(_sided_rows(records, others, comparison, block), block, F.xxhash64("record_id"))
+    return _passing(scan_tiles(tiles, block, comparison, measures), comparison, scope).distinct()
+
+
+def _sided_rows(records: DataFrame, others: DataFrame | None, comparison: Comparison, keys: Sequence[str]) -> DataFrame:
+    """Both tables in one. The side travels inside the id, so ordering a pair by id also orders it by table."""
+    columns = [*keys, "record_id", *comparison.fields]
+    rows = with_sides(records.select(*columns), None if others is None else others.select(*columns))
+    keyed = rows.dropna(subset=list(keys)) if keys else rows
+    return keyed.withColumn("record_id", F.struct(SIDE, "record_id"))
 
+
+def _passing(found: DataFrame, comparison: Comparison, scope: Sequence[str]) -> DataFrame:
     score = comparison.mean(F.col("similarities"))
-    passing = found.where(at_least(score, comparison.cut))
-    scored = passing.select(*scope, *ordered_pair(), "score_type", "similarities", score.alias("score"))
-    return scored.withColumns({end: F.col(f"{end}.record_id") for end in PAIR})
+    return (
+        found.where(at_least(score, comparison.cut))
+        .select(*scope, *ordered_pair(), "score_type", "similarities", score.alias("score"))
+        .withColumns({end: F.col(f"{end}.record_id") for end in PAIR})
+    )
 
 
 class _Search:
@@ -74,22 +97,23 @@ class _Search:
 
     def __init__(self, rows: DataFrame, comparison: Comparison, scope: Sequence[str]):
         census = Observation()
-        distinct = F.array(*[F.approx_count_distinct(field, 0.1) for field in comparison.fields])
-        # The side travels inside the id, so that ordering a pair by id also orders it by table.
-        tagged = rows.withColumn("record_id", F.struct(SIDE, "record_id"))
-        self.rows = materialize(tagged.observe(census, F.count("*").alias("size"), distinct.alias("values")), "search")
+        estimates = F.array(*[F.approx_count_distinct(field, 0.1) for field in comparison.fields])
+        self.rows = materialize(rows.observe(census, F.count("*").alias("size"), estimates.alias("values")), "search")
+        self.comparison = comparison
+        self.scope = list(scope)
         self.size = census.get["size"]
-        self.comparison, self.scope = comparison, list(scope)
-        ranked = sorted(zip(census.get["values"], comparison.fields, comparison.weights))
-        self.weights = {field: weight for _, field, weight in ranked if weight > 0}
+        self.distinct_values = dict(zip(comparison.fields, census.get["values"]))
+
+        weights = {field: weight for field, weight in zip(comparison.fields, comparison.weights) if weight > 0}
+        self.weights = {field: weights[field] for field in sorted(weights, key=self.distinct_values.get)}
         self.anchor = next(iter(self.weights))
-        self.anchor_repeats = dict(zip(comparison.fields, census.get["values"]))[self.anchor] * 10 < self.size
         self.allowed_loss = (1 - comparison.cut) * sum(comparison.weights)
 
     @property
     def sweep_cost(self) -> float:
         """The number of single values that would take about as long to screen."""
-        return self.size / (ANCHOR_SPEED_UP if self.anchor_repeats else 1)
+        anchor_repeats = self.size > RECORDS_PER_ANCHOR_VALUE * self.distinct_values[self.anchor]
+        return self.size / ANCHOR_SPEED_UP if anchor_repeats else self.size
 
     def fields_to_follow(self, measure: Measure) -> dict[str, float]:
         """Similarities by field of which every passing pair reaches one; empty if no index can find them.
@@ -100,46 +124,55 @@ class _Search:
         fields = [field for field in thresholds if field != self.anchor] or [self.anchor]
         return thresholds if all(near_values.chunk_size(measure, thresholds[field]) for field in fields) else {}
 
-    def _decisive_floors(self) -> dict[str, float]:
-        """The floors of the most varied fields, so many that missing them all loses too much."""
-        floors, chosen = dict(zip(self.comparison.fields, self.comparison.floors)), []
-        for field in reversed(self.weights):
-            if sum(self.weights[taken] for taken in chosen) <= self.allowed_loss + 1e-9:
-                chosen.append(field)
-        return {field: floors[field] for field in chosen}
-
-    def _shared_loss(self, measure: Measure) -> dict[str, float]:
-        even_share, anchor_weight = 1 - self.comparison.cut, self.weights[self.anchor]
-        other_weight = sum(self.weights.values()) - anchor_weight
-        selective = min(SELECTIVE_EDIT_RATE / near_values.EDITS_PER_LOSS.get(measure, 1), even_share)
-        left_over = (self.allowed_loss - selective * other_weight) / anchor_weight
-        anchor_loss = min(left_over, max(MAX_ANCHOR_LOSS, even_share))
-        rest = self.allowed_loss - anchor_loss * anchor_weight
-        losses = {field: anchor_loss if field == self.anchor else rest / other_weight for field in self.weights}
-        return {field: math.floor((1 - loss) * 1e6) / 1e6 for field, loss in losses.items()}
-
     def by_index(self, measure: Measure, thresholds: Mapping[str, float]) -> DataFrame:
         """Scan the pairs that are near in some field. The first such field reports a pair, so none repeats."""
         held = near_values.held_values(self.rows, list(thresholds))
         routes = near_values.near_routes(near_values.count_values(held), measure, thresholds)
-        keys = [*self.scope, *near_values.NEAR_BLOCK]
         blocks = near_values.follow_routes(held, routes)
+        keys = [*self.scope, *near_values.NEAR_BLOCK]
         tiles = cut_into_tiles(blocks, keys, F.xxhash64("record_id"), self._slice_rows(NEAR_SLICE_RATIO))
-        similarity = {field: F.col("similarities")[place] for place, field in enumerate(self.comparison.fields)}
-        first_near = F.coalesce(*[F.when(at_least(similarity[field], cut), field) for field, cut in thresholds.items()])
         found = scan_tiles(tiles, keys, self.comparison, [measure])
-        return found.where(F.col("_field") == first_near).drop(*near_values.NEAR_BLOCK)
+
+        similarity = {field: F.col("similarities")[place] for place, field in enumerate(self.comparison.fields)}
+        near = [F.when(at_least(similarity[field], threshold), field) for field, threshold in thresholds.items()]
+        return found.where(F.col("_field") == F.coalesce(*near)).drop(*near_values.NEAR_BLOCK)
 
     def by_sweep(self, measures: Sequence[Measure]) -> DataFrame:
         """Scan equal anchor values in small tiles, and different ones in large tiles that keep values together."""
-        keys, near_rows = [*self.scope, "_block"], self._slice_rows(NEAR_SLICE_RATIO)
-        by_anchor = self.rows.withColumn("_block", F.coalesce(self.anchor, F.lit("")))
-        equal = cut_into_tiles(by_anchor, keys, F.xxhash64("record_id"), near_rows)
+        keys = [*self.scope, "_block"]
+        near_rows = self._slice_rows(NEAR_SLICE_RATIO)
+
+        by_value = self.rows.withColumn("_block", F.coalesce(self.anchor, F.lit("")))
+        small_tiles = cut_into_tiles(by_value, keys, F.xxhash64("record_id"), near_rows)
+        equal = scan_tiles(small_tiles, keys, self.comparison, measures)
+
         salted = Salter(self.rows, [self.anchor], near_rows).deal(self.rows).withColumn("_block", F.lit(""))
-        different = cut_into_tiles(salted, keys, F.xxhash64(self.anchor, "_salt"), self._slice_rows(1))
-        return scan_tiles(different, keys, self.comparison, measures, differing=self.anchor).unionByName(
-            scan_tiles(equal, keys, self.comparison, measures)
-        )
+        large_tiles = cut_into_tiles(salted, keys, F.xxhash64(self.anchor, "_salt"), self._slice_rows(1))
+        different = scan_tiles(large_tiles, keys, self.comparison, measures, differing=self.anchor)
+        return different.unionByName(equal)
+
+    def _decisive_floors(self) -> dict[str, float]:
+        """The floors of the most varied fields, so many that missing them all loses too much."""
+        floors = dict(zip(self.comparison.fields, self.comparison.floors))
+        chosen, lost = {}, 0.0
+        for field, weight in reversed(self.weights.items()):
+            if lost > self.allowed_loss + 1e-9:
+                break
+            chosen[field] = floors[field]
+            lost += weight
+        return chosen
+
+    def _shared_loss(self, measure: Measure) -> dict[str, float]:
+        """Give the other fields a share that their indexes handle well, and the anchor what is left."""
+        even_share = 1 - self.comparison.cut
+        anchor_weight = self.weights[self.anchor]
+        other_weight = sum(self.weights.values()) - anchor_weight
+        selective_share = min(SELECTIVE_EDIT_RATE / near_values.EDITS_PER_LOSS.get(measure, 1), even_share)
+        left_over = (self.allowed_loss - selective_share * other_weight) / anchor_weight
+        anchor_share = min(left_over, max(MAX_ANCHOR_LOSS, even_share))
+        rest = self.allowed_loss - anchor_share * anchor_weight
+        shares = {field: anchor_share if field == self.anchor else rest / other_weight for field in self.weights}
+        return {field: math.floor((1 - share) * 1e6) / 1e6 for field, share in shares.items()}
 
     def _slice_rows(self, thinning: int) -> int:
         """Slices as large as a task can hold, as long as every task still gets a few tiles."""

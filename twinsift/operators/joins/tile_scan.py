@@ -67,6 +67,9 @@ def scan_tiles(
     Pairs a hair below the cut may be included. A null value has similarity 0. With ``differing``,
     pairs that are equal in that field are left out. A column ``_cut`` gives each tile its own cut.
     """
+    unbounded = [measure.name for measure in measures if measure.texts is None]
+    if unbounded:
+        raise ValueError(f"{unbounded} have no bounds to search by; use them with blocking rules on one table.")
     tile_keys = [*keys, TILE]
     kinds = {measure.score_type: measure.texts for measure in measures}
     id_type = tiles.schema["record_id"].dataType
@@ -120,7 +123,8 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
 def _with_pairs(batches: Iterable[Tiles]) -> Iterator[Tiles]:
     """Drop the tiles that have a single row or a single side, before their text is decoded."""
     for rows, starts in batches:
-        side, sizes = rows[SIDE].to_numpy(), np.diff(starts, append=len(rows))
+        side = rows[SIDE].to_numpy()
+        sizes = np.diff(starts, append=len(rows))
         useful = (sizes > 1) & (side[starts] == -side[starts + sizes - 1])
         if useful.any():
             yield rows.filter(np.repeat(useful, sizes)), np.cumsum(sizes[useful]) - sizes[useful]
@@ -143,7 +147,9 @@ class _Field:
     """One compared column of a batch. ``codes`` maps each row to its string in ``texts``."""
 
     def __init__(self, comparison: Comparison, position: int, texts: Texts, codes: np.ndarray, column: pa.Array):
-        self.position, self.texts, self.codes = position, texts, codes
+        self.position = position
+        self.texts = texts
+        self.codes = codes
         self.share = comparison.weights[position] / sum(comparison.weights)
         self.floor = comparison.floors[position] if comparison.floors else 0.0
         self.present = column.is_valid().to_numpy(zero_copy_only=False)
@@ -218,7 +224,8 @@ class _Screen:
         right_codes, right_value = np.unique(lead.codes[right], return_inverse=True)
         if len(left_codes) * len(right_codes) > min(len(left) * len(right) / LEAD_REPETITION, MAX_LEAD_VALUE_PAIRS):
             return np.full((1, 1), allowed_loss), 0 * left_value, 0 * right_value, self.fields
-        a, b = np.repeat(left_codes, len(right_codes)), np.tile(right_codes, len(left_codes))
+        a = np.repeat(left_codes, len(right_codes))
+        b = np.tile(right_codes, len(left_codes))
         slack = (allowed_loss - lead.share * (1 - lead.value_similarity(a, b))).astype(np.float32)
         if self.lead_must_differ:
             slack[a == b] = -1

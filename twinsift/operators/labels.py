@@ -2,23 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import PAIR, ordered_pair, without_noise
 from twinsift.operators.pairs import attach_records
 from twinsift.session import small_frame
 
+CURVE_STEPS = 10_000
+
+
+def label_counts() -> list[Column]:
+    """Aggregates that count the rows labelled ``same`` and ``different``."""
+    return [F.count_if("is_same").alias("same"), F.count_if(~F.col("is_same")).alias("different")]
+
 
 def judged_pairs(labels: DataFrame) -> DataFrame:
     """Each judged pair once, with the majority as ``is_same`` or else the ``problem`` that prevents one."""
-    votes = labels.groupBy(*ordered_pair()).agg(F.count_if("is_same").alias("yes"), F.count_if(~F.col("is_same")).alias("no"))
     problem = (
         F.when(F.expr("record1_id = record2_id"), "self_pair")
-        .when(F.expr("yes + no = 0"), "unsure")
-        .when(F.expr("yes = no"), "tied")
+        .when(F.expr("same + different = 0"), "unsure")
+        .when(F.expr("same = different"), "tied")
     )
-    return votes.select(*PAIR, F.when(problem.isNull(), F.expr("yes > no")).alias("is_same"), problem.alias("problem"))
+    majority = F.when(problem.isNull(), F.expr("same > different"))
+    votes = labels.groupBy(*ordered_pair()).agg(*label_counts())
+    return votes.select(*PAIR, majority.alias("is_same"), problem.alias("problem"))
 
 
 def majority_labels(labels: DataFrame) -> DataFrame:
@@ -31,26 +39,9 @@ def labelled_records(labels: DataFrame, records: DataFrame, columns: Sequence[st
     return attach_records(majority_labels(labels), records, columns)
 
 
-def threshold_sweep(scored: DataFrame, labels: DataFrame, percentages: range) -> DataFrame:
-    """Precision, recall and F1 of accepting ``final_score`` from each whole percentage on.
-
-    A labelled pair without a score counts as 0. Pairs are counted per percentage point first, so the
-    thresholds are applied to about a hundred rows.
-    """
-    score = F.coalesce("final_score", F.lit(0.0))
-    reached = F.least(F.floor(without_noise(without_noise(score) * 100)), F.lit(percentages[-1])).cast("int")
-    labelled = majority_labels(labels).join(scored, PAIR, "left")
-    counts = labelled.groupBy(F.greatest(reached, F.lit(-1)).alias("reached")).agg(
-        F.count_if("is_same").alias("same"), F.count_if(~F.col("is_same")).alias("different")
-    )
-    counts = counts.unionByName(small_frame(scored.sparkSession, [(0, 0, 0)], "reached int, same bigint, different bigint"))
-    thresholds = F.sequence(F.lit(percentages[0]), F.lit(percentages[-1]), F.lit(percentages.step))
-    tallies = counts.withColumn("threshold_pct", F.explode(thresholds)).groupBy("threshold_pct")
-    return tallies.agg(
-        F.expr("sum(if(reached >= threshold_pct, same, 0)) AS true_positives"),
-        F.expr("sum(if(reached >= threshold_pct, different, 0)) AS false_positives"),
-        F.expr("sum(if(reached < threshold_pct, same, 0)) AS false_negatives"),
-    ).selectExpr(
+def with_precision_and_recall(tallies: DataFrame) -> DataFrame:
+    """Add the ratios that follow from ``true_positives``, ``false_positives`` and ``false_negatives``."""
+    return tallies.selectExpr(
         "*",
         "try_divide(true_positives, true_positives + false_positives) AS match_precision",
         "try_divide(true_positives, true_positives + false_negatives) AS match_recall",
@@ -58,26 +49,47 @@ def threshold_sweep(scored: DataFrame, labels: DataFrame, percentages: range) ->
     )
 
 
+def threshold_sweep(scored: DataFrame, labels: DataFrame, lowest_pct: int = 50) -> DataFrame:
+    """Precision, recall and F1 of accepting ``final_score`` from each whole percentage up to 100.
+
+    A labelled pair without a score counts as 0. Pairs are counted per percentage point first, so the
+    thresholds are applied to about a hundred rows.
+    """
+    score = without_noise(F.coalesce("final_score", F.lit(0.0)))
+    reached = F.floor(without_noise(score * 100)).alias("reached")
+    counts = majority_labels(labels).join(scored, PAIR, "left").groupBy(reached).agg(*label_counts())
+    # A row of zeros keeps every threshold in the result when there are no labels.
+    zeros = small_frame(scored.sparkSession, [(0, 0, 0)], counts.schema.toDDL())
+    tallies = (
+        counts.unionByName(zeros)
+        .withColumn("threshold_pct", F.explode(F.sequence(F.lit(lowest_pct), F.lit(100))))
+        .groupBy("threshold_pct")
+        .agg(
+            F.expr("sum(if(reached >= threshold_pct, same, 0)) AS true_positives"),
+            F.expr("sum(if(reached >= threshold_pct, different, 0)) AS false_positives"),
+            F.expr("sum(if(reached < threshold_pct, same, 0)) AS false_negatives"),
+        )
+    )
+    return with_precision_and_recall(tallies)
+
+
 def score_quality(scored: DataFrame, score: str, group: str) -> DataFrame:
     """Per group: precision and recall at 0.5, mean squared error and area under the ROC curve of a probability.
 
-    The curve is drawn from counts per score at 4 decimals, so its window holds at most 10,001 rows.
+    The curve is drawn from counts per step of the score, which bounds the rows in its window.
     """
-    label, value = F.col("is_same"), F.col(score)
-    steps = scored.groupBy(group, (F.floor(value * 10_000) / 10_000).alias("step")).agg(
-        F.count_if(label).cast("double").alias("same"),
-        F.count_if(~label).cast("double").alias("different"),
-        F.sum((value - label.cast("double")) ** 2).alias("error"),
-    )
+    step = (F.floor(F.col(score) * CURVE_STEPS) / CURVE_STEPS).alias("step")
+    error = F.sum((F.col(score) - F.col("is_same").cast("double")) ** 2).alias("error")
+    steps = scored.groupBy(group, step).agg(*label_counts(), error)
     outscored = F.sum("different").over(Window.partitionBy(group).orderBy("step")) - F.col("different") / 2
     return (
-        steps.withColumns({"outscored": outscored, "accepted": (F.col("step") >= 0.5).cast("double")})
+        steps.withColumns({"outscored": outscored, "accepted": (F.col("step") >= 0.5).cast("int")})
         .groupBy(group)
         .agg(
-            F.expr("bigint(sum(same + different)) AS pairs"),
+            F.expr("sum(same + different) AS pairs"),
             F.expr("try_divide(sum(accepted * same), sum(accepted * (same + different))) AS precision"),
             F.expr("try_divide(sum(accepted * same), sum(same)) AS recall"),
             F.expr("sum(error) / sum(same + different) AS mean_squared_error"),
-            F.expr("try_divide(sum(same * outscored), sum(same) * sum(different)) AS area_under_roc"),
+            F.expr("try_divide(sum(same * outscored), double(sum(same)) * sum(different)) AS area_under_roc"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.scores import at_least, rounded
 from twinsift.functions.similarity import Measure, known_measures
-from twinsift.operators.blocking import candidate_pairs
+from twinsift.operators.blocking import candidate_pairs, similar_candidates
 from twinsift.operators.cleaning import comparable_columns
 from twinsift.operators.joins.similar_records import similar_pairs
 from twinsift.operators.joins.tile_scan import Comparison
@@ -22,11 +22,14 @@ def fuzzy_comparison(settings: MatchSettings) -> Comparison:
     The thresholds are added from left to right in doubles. Three of 0.8 give 0.8000000000000002, so
     under the default settings a mean of exactly 0.8 does not pass.
     """
-    fields, thresholds = settings.fields_for("fuzzy"), _thresholds(settings)
+    fields = settings.fields_for("fuzzy")
     if not any(field.weight for field in fields):
         raise ValueError("At least one fuzzy field needs a positive weight.")
-    names, weights = zip(*[(field.name, field.weight) for field in fields])
-    return Comparison(names, weights, reduce(add, thresholds) / len(thresholds))
+    return Comparison(
+        fields=tuple(field.name for field in fields),
+        weights=tuple(field.weight for field in fields),
+        cut=reduce(add, _thresholds(settings)) / len(fields),
+    )
 
 
 def fuzzy_measures(settings: MatchSettings) -> list[Measure]:
@@ -37,17 +40,24 @@ def fuzzy_measures(settings: MatchSettings) -> list[Measure]:
     return measures
 
 
-def fuzzy_pairs(records: DataFrame, settings: MatchSettings) -> DataFrame:
+def fuzzy_pairs(records: DataFrame, settings: MatchSettings, others: DataFrame | None = None) -> DataFrame:
     """One row per pair and algorithm that passes, with ``score_type`` and a ``score`` of 4 decimals.
 
-    The search is complete unless the settings give blocking rules.
+    The records are matched with each other or, if given, with ``others``. The search is complete
+    unless the settings have blocking rules.
     """
-    comparison, scope = fuzzy_comparison(settings), settings.scope
-    values = comparable_columns(records, comparison.fields)
-    if settings.blocking_rules:
-        candidates = candidate_pairs(values, settings.blocking_rules, comparison.fields, scope=scope)
-        return score_fuzzy(candidates.drop("rules"), settings)
-    return _passing(similar_pairs(values, comparison, fuzzy_measures(settings), scope=scope), settings)
+    comparison = fuzzy_comparison(settings)
+    measures = fuzzy_measures(settings)
+    rules, scope = settings.blocking_rules, settings.scope
+    records = comparable_columns(records, comparison.fields)
+    if others is not None:
+        others = comparable_columns(others, comparison.fields)
+
+    if not rules:
+        return _passing(similar_pairs(records, comparison, measures, others, scope), settings)
+    if others is None and not all(measure.texts for measure in measures):
+        return score_fuzzy(candidate_pairs(records, rules, comparison.fields, scope).drop("rules"), settings)
+    return _passing(similar_candidates(records, rules, comparison, measures, others, scope), settings)
 
 
 def score_fuzzy(paired: DataFrame, settings: MatchSettings) -> DataFrame:
@@ -56,7 +66,7 @@ def score_fuzzy(paired: DataFrame, settings: MatchSettings) -> DataFrame:
     by_measure = [
         F.struct(
             F.lit(measure.score_type).alias("score_type"),
-            F.array(*[measure.compare(*both) for both in values]).alias("similarities"),
+            F.array(*[measure.compare(first, second) for first, second in values]).alias("similarities"),
         )
         for measure in fuzzy_measures(settings)
     ]
@@ -69,9 +79,14 @@ def _thresholds(settings: MatchSettings) -> list[float]:
 
 
 def _passing(compared: DataFrame, settings: MatchSettings) -> DataFrame:
-    comparison, similarities = fuzzy_comparison(settings), F.col("similarities")
+    comparison = fuzzy_comparison(settings)
+    similarities = F.col("similarities")
     if settings.per_field_thresholds:
         for place, threshold in enumerate(_thresholds(settings)):
             compared = compared.where(at_least(similarities[place], threshold))
-    scored = compared.withColumn("score", comparison.mean(similarities)).drop("similarities")
-    return scored.where(at_least(F.col("score"), comparison.cut)).withColumn("score", rounded(F.col("score")))
+    return (
+        compared.withColumn("score", comparison.mean(similarities))
+        .where(at_least(F.col("score"), comparison.cut))
+        .withColumn("score", rounded("score"))
+        .drop("similarities")
+    )

@@ -71,7 +71,11 @@ def cross_validate(examples: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def learn_actively(
-    candidates: DataFrame, features: Sequence[str], ask: Callable[[DataFrame], DataFrame], iterations: int, questions: int
+    candidates: DataFrame,
+    features: Sequence[str],
+    ask: Callable[[DataFrame], DataFrame],
+    iterations: int,
+    questions: int,
 ) -> tuple[DataFrame, PairClassifier]:
     """Repeatedly ask about the candidates that the model is least sure of, and refit it to the answers.
 

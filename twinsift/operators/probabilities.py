@@ -19,7 +19,7 @@ RATE_LIMITS = (0.001, 0.999)
 
 def score_evidence(score_types: Sequence[str]) -> dict[str, Column]:
     """Classifier features of merged scores: each score, 0 if absent, and whether it is present."""
-    values = {f"{kind}_or_zero": F.greatest(F.least(F.coalesce(kind, F.lit(0.0)), F.lit(1.0)), F.lit(0.0)) for kind in score_types}
+    values = {f"{kind}_or_zero": F.coalesce(kind, F.lit(0.0)) for kind in score_types}
     return values | {f"has_{kind}": F.isnotnull(kind).cast("double") for kind in score_types}
 
 
@@ -72,7 +72,8 @@ class AgreementModel:
     def posterior(self, pattern: str) -> float:
         """The chance that a pair with this pattern is a match."""
         rates = np.array([self.match_rates, self.other_rates])
-        match, other = np.where(_agrees(pattern), rates, 1 - rates).prod(axis=1) * (self.match_share, 1 - self.match_share)
+        likelihoods = np.where(_agrees(pattern), rates, 1 - rates).prod(axis=1)
+        match, other = likelihoods * (self.match_share, 1 - self.match_share)
         return float(match / (match + other))
 
 

@@ -5,7 +5,7 @@ Requests and replies are ordinary tables, so a review can run live, in a batch e
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import with_columns_once
@@ -104,7 +104,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 def verdicts_of_calls(calls: DataFrame) -> DataFrame:
     """Parse the replies of live calls; one that failed is an error explained by its ``call_error``."""
-    return parse_replies(calls).withColumn("llm_explanation", F.coalesce("call_error", "llm_explanation")).drop("call_error")
+    explanation = F.coalesce("call_error", "llm_explanation")
+    return parse_replies(calls).withColumn("llm_explanation", explanation).drop("call_error")
 
 
 def by_pair(replies: DataFrame) -> DataFrame:

@@ -27,8 +27,11 @@ class BlockedRun:
     def __init__(self, records: DataFrame, folder: str, matching: MatchSettings, ensemble: EnsembleSettings):
         if not matching.blocking_rules:
             raise ValueError("A blocked run needs blocking rules.")
-        self.spark, self.records, self.folder = records.sparkSession, records, folder
-        self.matching, self.ensemble = matching, ensemble
+        self.spark = records.sparkSession
+        self.records = records
+        self.folder = folder
+        self.matching = matching
+        self.ensemble = ensemble
         graph_columns = matching.graph.columns if "graph" in chosen_matchers(matching) else ()
         self.columns = list(dict.fromkeys([*[field.name for field in matching.fields], *graph_columns]))
         required = [field.name for field in matching.fields if field.required]
@@ -41,9 +44,8 @@ class BlockedRun:
 
     def candidates(self) -> DataFrame:
         """The pairs that share a block, with the values that the matchers compare."""
-        rules, scope = self.matching.blocking_rules, self.matching.scope
-        shape = (rules, scope, self.columns)
-        return self._stage("candidates", shape, lambda: candidate_pairs(self.cleaned(), rules, self.columns, scope=scope))
+        blocking = (self.matching.blocking_rules, self.columns, self.matching.scope)
+        return self._stage("candidates", blocking, lambda: candidate_pairs(self.cleaned(), *blocking))
 
     def scores(self) -> DataFrame:
         """The scores of all matchers for the candidates."""
@@ -51,7 +53,8 @@ class BlockedRun:
 
     def publish(self) -> DataFrame:
         """Replace the published table of final pairs, whole or not at all, and return it."""
-        score_types, scope = reported_score_types(self.matching), self.matching.scope
+        score_types = reported_score_types(self.matching)
+        scope = self.matching.scope
         final = final_pairs(merge_scores(self.scores(), score_types, scope), self.ensemble, score_types, scope)
         return VersionedTable(self.spark, f"{self.folder}/final_pairs").replace(final)
 

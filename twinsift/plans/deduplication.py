@@ -5,16 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.operators.cleaning import require_unique_ids
-from twinsift.operators.clustering.components import cluster_records
+from twinsift.operators.cleaning import comparable_columns, require_unique_ids
+from twinsift.operators.clustering.components import connected_components
 from twinsift.operators.clustering.survivors import canonical_records
-from twinsift.plans.blocked_run import BlockedRun
-from twinsift.plans.steps import count_by
+from twinsift.operators.ensemble import final_pairs, merge_scores
+from twinsift.operators.joins.skew import salted_lookup
+from twinsift.operators.matchers.equality import exact_groups
+from twinsift.operators.matchers.registry import reported_score_types, run_matchers
+from twinsift.plans.steps import clean_for_matching, count_by
 from twinsift.session import concurrently
 from twinsift.settings import EnsembleSettings, MatchSettings
 from twinsift.sources.outputs import Outputs
 from twinsift.workspace import materialize
 
+STATUSES = ("survivor", "duplicate", "unmatchable")
+
 
 def deduplicate(
     records: DataFrame, columns: Sequence[str], matching: MatchSettings, ensemble: EnsembleSettings, outputs: Outputs
@@ -25,20 +30,43 @@ def deduplicate(
     drops is "unmatchable" and stays in the master as a cluster of its own.
     """
     require_unique_ids(records)
-    run = BlockedRun(records, outputs.folder, matching, ensemble)
-    clustered = cluster_records(records, run.publish().where("is_match"))
-    survivors = materialize(canonical_records(clustered, columns).select("cluster_id", "canonical_id"), "survivors")
+    clustered = materialize(_cluster(records, matching, ensemble), "clustered")
+    survivors = canonical_records(clustered, columns).select("cluster_id", "cluster_size", "canonical_id")
+    survivors = materialize(survivors, "survivors")
+
     status = (
-        F.when(F.isnull("matchable"), "unmatchable")
+        F.when(~F.col("matchable"), "unmatchable")
         .when(F.col("record_id") == F.col("canonical_id"), "survivor")
         .otherwise("duplicate")
     )
-    mapped = (
-        clustered.join(run.cleaned().select("record_id", F.lit(True).alias("matchable")), "record_id", "left")
-        .join(survivors, "cluster_id")
-        .select("record_id", "cluster_id", "cluster_size", "canonical_id", status.alias("status"))
-    )
+    members = salted_lookup(clustered.select("record_id", "cluster_id", "matchable"), survivors, ["cluster_id"])
+    mapped = members.select("record_id", *survivors.columns, status.alias("status"))
     master = records.join(survivors.selectExpr("canonical_id AS record_id"), "record_id", "left_semi")
-    id_map, _ = concurrently(outputs.spark, lambda: outputs.table(mapped, "id_map"), lambda: outputs.table(master, "master"))
-    outputs.report(**{"survivor": 0, "duplicate": 0, "unmatchable": 0} | count_by(id_map, "status"))
+    id_map, _ = concurrently(
+        outputs.spark,
+        lambda: outputs.table(mapped, "id_map"),
+        lambda: outputs.table(master, "master"),
+    )
+    outputs.report(**count_by(id_map, "status", STATUSES))
     return id_map
+
+
+def _cluster(records: DataFrame, matching: MatchSettings, ensemble: EnsembleSettings) -> DataFrame:
+    """Add ``cluster_id`` and ``matchable``.
+
+    Records equal in all match fields are one business and match the same others, so only the first of
+    them goes to the matchers. A record with a million copies then costs no more than any other.
+    """
+    fields = [field.name for field in matching.fields]
+    cleaned = comparable_columns(clean_for_matching(records, matching), fields)
+    grouped = materialize(exact_groups(cleaned, fields), "copies")
+    scores = run_matchers(grouped.where("record_id = kept_id"), matching).scores
+    matches = final_pairs(merge_scores(scores, reported_score_types(matching)), ensemble).where("is_match")
+    clusters = connected_components(matches).selectExpr("record_id AS kept_id", "cluster_id")
+
+    copies = salted_lookup(grouped.select("record_id", "kept_id"), clusters, ["kept_id"], "left")
+    return records.join(copies, "record_id", "left").select(
+        *records.columns,
+        F.coalesce("cluster_id", "kept_id", "record_id").alias("cluster_id"),
+        F.isnotnull("kept_id").alias("matchable"),
+    )

@@ -33,10 +33,10 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a file scan by its first column if it has fewer splits than there are cores."""
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal out a file scan by its keys if it has fewer splits than there are cores."""
     tasks = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(tasks, scan.columns[0]) if scan.rdd.getNumPartitions() < tasks else scan
+    return scan.repartition(tasks, *keys) if scan.rdd.getNumPartitions() < tasks else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -1,6 +1,7 @@
 """Typed settings of a resolution run. Each class checks itself when it is created."""
 
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -160,6 +161,8 @@ class EnsembleSettings:
     def __post_init__(self):
         if self.method not in ENSEMBLE_METHODS:
             raise ValueError(f"Unknown aggregation method '{self.method}'; use one of {ENSEMBLE_METHODS}.")
+        if not math.isfinite(self.threshold + self.fuzzy_weight):
+            raise ValueError("The ensemble's threshold and fuzzy weight must be numbers.")
 
     def weights(self) -> dict[str, float]:
         """The weight of each score type. Sub-weights count if the method is not simple and they add up."""

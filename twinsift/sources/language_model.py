@@ -36,7 +36,8 @@ class HostedModel:
 
     def request(self, prompt: str) -> urllib.request.Request:
         """The HTTP request for a prompt. The key is read here, so it is never part of a task or a plan."""
-        settings, key = self.settings, os.environ.get(self.settings.api_key_env_var)
+        settings = self.settings
+        key = os.environ.get(self.settings.api_key_env_var)
         if not key:
             raise LookupError(f"The environment variable {settings.api_key_env_var} holds no API key.")
         options = {"model": settings.model, "temperature": settings.temperature, "max_tokens": settings.max_tokens}
@@ -53,7 +54,9 @@ def configured_model(spark: SparkSession) -> HostedModel | None:
     return HostedModel(ModelSettings(**json.loads(setting))) if setting else None
 
 
-def ask_with_retries(model: LanguageModel, prompt: str, attempts: int = 3, pause: float = 1.0) -> tuple[str | None, str | None]:
+def ask_with_retries(
+    model: LanguageModel, prompt: str, attempts: int = 3, pause: float = 1.0
+) -> tuple[str | None, str | None]:
     """The reply and None, or None and what went wrong. Transient failures are retried with growing pauses."""
     for attempt in range(attempts):
         try:
@@ -65,7 +68,9 @@ def ask_with_retries(model: LanguageModel, prompt: str, attempts: int = 3, pause
     raise ValueError("At least one attempt is needed.")
 
 
-def ask_model(requests: DataFrame, model: LanguageModel, tasks: int | None = None, calls_per_task: int = 4) -> DataFrame:
+def ask_model(
+    requests: DataFrame, model: LanguageModel, tasks: int | None = None, calls_per_task: int = 4
+) -> DataFrame:
     """Replace each row's ``prompt`` by the model's ``reply_text``, or by null and a ``call_error``.
 
     At most ``tasks`` times ``calls_per_task`` calls are open at once. Every action on the result pays

@@ -1,8 +1,15 @@
-"""The files that a job leaves behind."""
+"""The files that a job leaves behind.
+
+Each run writes into a folder of its own under the output root. Once an output is complete, the small
+file ``<root>/latest/<name>`` is pointed at it. A new output thus replaces the earlier one in one step, a
+failed run leaves it in force, and nothing under a path that the user gave is ever deleted.
+"""
 
 import json
 import logging
+import uuid
 from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +30,11 @@ CSV_OPTIONS = {
 }
 
 
+def latest_output(spark: SparkSession, root: str, name: str) -> str:
+    """The path of the output that is in force under a name."""
+    return files.read_text(spark, files.require(spark, f"{root}/latest/{name}"))
+
+
 def flatten(rows: DataFrame) -> DataFrame:
     """Replace structs by columns with dotted names, after the columns that are plain already."""
 
@@ -38,24 +50,33 @@ def flatten(rows: DataFrame) -> DataFrame:
 
 
 class Outputs:
-    """A job's output folder. Writing a name again replaces that output and touches nothing else."""
+    """The outputs of one run of a job. Without a ``root`` they go to a new folder in the shared workspace."""
 
-    def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
-        self.spark, self.job = spark, job
-        self.folder = folder or new_folder(spark, job)
+    def __init__(self, spark: SparkSession, job: str, root: str | None = None):
+        self.spark = spark
+        self.job = job
+        self.root = root or new_folder(spark, job)
+        self.folder = f"{self.root}/{job}-{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:6]}"
 
     def path(self, name: str) -> str:
+        """Where this run writes the named output."""
         return f"{self.folder}/{name}"
 
+    def publish(self, name: str) -> None:
+        """Make this run's output the one in force, in place of any earlier one."""
+        files.write_text(self.spark, f"{self.root}/latest/{name}", self.path(name))
+
     def table(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write Parquet and return a DataFrame that reads it."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
+        rows.write.parquet(self.path(name), partitionBy=list(partition_by))
+        self.publish(name)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name)).to(rows.schema.toNullable())
 
     def csv(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> int:
         """Write CSV with a header and return the number of rows."""
         observed, observation = counted(rows)
-        observed.write.options(**CSV_OPTIONS).partitionBy(list(partition_by)).csv(self.path(name), mode="overwrite")
+        observed.write.options(**CSV_OPTIONS).partitionBy(list(partition_by)).csv(self.path(name))
+        self.publish(name)
         return observation.get["rows"]
 
     def csv_and_read(self, rows: DataFrame, name: str) -> tuple[DataFrame, int]:
@@ -66,7 +87,8 @@ class Outputs:
     def lines(self, rows: DataFrame, name: str) -> int:
         """Write a single text column, one line per row, and return the number of lines."""
         observed, observation = counted(rows)
-        observed.write.mode("overwrite").text(self.path(name))
+        observed.write.text(self.path(name))
+        self.publish(name)
         return observation.get["rows"]
 
     def json_lines(self, rows: DataFrame, name: str) -> int:
@@ -76,8 +98,9 @@ class Outputs:
     def text(self, text: str, name: str) -> None:
         """Write one small text file."""
         files.write_text(self.spark, self.path(name), text)
+        self.publish(name)
 
-    def report(self, **figures) -> None:
+    def report(self, **figures: object) -> None:
         """Log the job's figures and keep them as ``figures.json``."""
         logger.info("%s: %s", self.job, json.dumps(figures, default=str))
         self.text(json.dumps(figures, indent=2, default=str) + "\n", "figures.json")

@@ -39,8 +39,11 @@ class VersionedTable:
         precedence: Sequence[Column] = (),
         compact_after: int = 16,
     ):
-        self.spark, self.path = spark, path
-        self.keys, self.precedence, self.compact_after = keys, precedence, compact_after
+        self.spark = spark
+        self.path = path
+        self.keys = keys
+        self.precedence = precedence
+        self.compact_after = compact_after
         self._schema: StructType | None = None
 
     @property
@@ -74,18 +77,24 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The table as of its last finished write."""
         writes = self._live_writes()
-        if not writes:
-            raise FileNotFoundError(f"No finished write in table {self.path}")
-        self._schema = self._schema or self.spark.read.parquet(writes[-1].folder).schema
-        reader = self.spark.read.schema(self._schema)
-        if not self.keys or len(writes) == 1:
-            return reader.parquet(*[write.folder for write in writes])
-        parts = [reader.parquet(write.folder).withColumn("_version", F.lit(write.version)) for write in writes]
+        if not self.keys or len(writes) <= 1:
+            return self._scan(writes)
+        parts = [self._scan([write]).withColumn("_version", F.lit(write.version)) for write in writes]
         # A key has at most one row per live write, so this window stays small.
         best_first = Window.partitionBy(*self.keys).orderBy(*self.precedence, F.desc("_version"))
         ranked = reduce(DataFrame.unionByName, parts).withColumn("_rank", F.row_number().over(best_first))
         return ranked.where("_rank = 1").drop("_rank", "_version")
 
+    def read_unmerged(self) -> DataFrame:
+        """Like :meth:`read` without its shuffle: rows that were replaced since the last snapshot are included."""
+        return self._scan(self._live_writes())
+
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        if not writes:
+            raise FileNotFoundError(f"No finished write in table {self.path}")
+        self._schema = self._schema or self.spark.read.parquet(writes[-1].folder).schema
+        return self.spark.read.schema(self._schema).parquet(*[write.folder for write in writes])
+
     def _write(self, rows: DataFrame, version: int, kind: str, check: Check | None = None) -> None:
         folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(folder)

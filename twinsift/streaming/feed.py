@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import mean_of_present, rounded
-from twinsift.operators.blocking import candidate_pairs
 from twinsift.operators.cleaning import clean_columns, clean_records
 from twinsift.operators.ensemble import best_scores
-from twinsift.operators.matchers.fuzzy import fuzzy_measures, score_fuzzy
+from twinsift.operators.matchers.fuzzy import fuzzy_measures, fuzzy_pairs
 from twinsift.operators.pairs import pair_equal
 from twinsift.operators.upserts import MASTER_COLUMNS, invalid_changes, winning_changes, with_change_status
 from twinsift.session import concurrently
@@ -27,7 +26,8 @@ class CleanFeed(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.changes, self.quarantine = self.table("changes"), self.table("quarantine")
+        self.changes = self.table("changes")
+        self.quarantine = self.table("quarantine")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         checked = with_change_status(feed).select("change_id", "record_id", "changed_at", "status", *MATCH_COLUMNS)
@@ -80,24 +80,29 @@ class ScreenNewVendors(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, master: DataFrame, settings: MatchSettings):
         super().__init__(spark, folder)
-        self.settings, self.alerts, self.master = settings, self.table("alerts"), self.table("master")
+        self.settings = settings
+        self.alerts = self.table("alerts")
+        self.master = self.table("master")
         self.master.add(clean_records(master).select("record_id", *MATCH_COLUMNS), 0)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return _clean_changes(feed)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        entered = batch.selectExpr("change_id AS record_id", "record_id AS vendor_id", *MATCH_COLUMNS)
-        known = self.master.read().withColumn("vendor_id", F.col("record_id"))
-        candidates = candidate_pairs(entered, self.settings.blocking_rules, ["vendor_id", *MATCH_COLUMNS], known)
-        others = candidates.where("record1.vendor_id != record2.vendor_id").selectExpr(
-            "record1_id AS change_id", "record2_id AS master_id", "record1.vendor_id AS record_id", "record1", "record2"
+        entered = batch.withColumn("record_id", F.struct("change_id", "record_id"))
+        known = self.master.read().withColumn("record_id", F.expr("struct(bigint(NULL) AS change_id, record_id)"))
+        scores = fuzzy_pairs(entered, self.settings, others=known).selectExpr(
+            "record1_id.change_id", "record2_id.record_id AS master_id", "record1_id.record_id", "score_type", "score"
         )
         score_types = [measure.score_type for measure in fuzzy_measures(self.settings)]
-        merged = score_fuzzy(others, self.settings).groupBy("change_id", "master_id", "record_id")
-        mean = mean_of_present([F.col(kind) for kind in score_types])
-        alerts = merged.agg(*best_scores(score_types)).withColumn("final_score", mean)
-        self.alerts.add(alerts.withColumn("final_score", rounded(F.col("final_score"))), version)
+        alerts = (
+            scores.where("record_id != master_id")
+            .groupBy("change_id", "master_id", "record_id")
+            .agg(*best_scores(score_types))
+            .withColumn("final_score", mean_of_present([F.col(kind) for kind in score_types]))
+            .withColumn("final_score", rounded("final_score"))
+        )
+        self.alerts.add(alerts, version)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -113,7 +118,8 @@ class DoubleEntries(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 7 * 24 * 3600):
         super().__init__(spark, folder)
         self.window = window_seconds * MICROSECONDS
-        self.seen, self.pairs = self.table("seen"), self.table("pairs")
+        self.seen = self.table("seen")
+        self.pairs = self.table("pairs")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return _clean_changes(feed).select(
@@ -127,29 +133,34 @@ class DoubleEntries(StreamJob):
     def write_batch(self, batch: DataFrame, version: int) -> None:
         self.seen.add(batch.withColumn("version", F.lit(version)), version)
         history = self.seen.read()
-        entry = ["vendor", "period", "record_id"]
-
-        def entries(changes: DataFrame, reach: int) -> DataFrame:
-            nearby = F.explode(F.sequence(F.col("period") - reach, F.col("period") + reach))
-            return changes.select(*entry).distinct().withColumn("nearby", nearby)
-
-        rivals = pair_equal(entries(batch, 1), ["vendor", "nearby"], ["period"], entries(history, 0))
-        rivals = rivals.where("record1_id != record2_id")
-        for end, changes in (("record1", history.where(F.col("version") == version)), ("record2", history)):
-            details = changes.select(*entry, F.struct("change_id", "record_id", "micros", "version").alias(f"{end}_change"))
-            rivals = rivals.withColumns({"period": F.col(f"{end}.period"), "record_id": F.col(f"{end}_id")}).join(details, entry)
-
-        new, other = F.col("record1_change"), F.col("record2_change")
-        once = (other["version"] < version) | (new["change_id"] < other["change_id"])
-        ordered = rivals.where(once).select(F.least(new, other).alias("a"), F.greatest(new, other).alias("b"))
-        pairs = ordered.where(f"abs(a.micros - b.micros) <= {self.window}").selectExpr(
-            "a.change_id AS change1_id",
-            "b.change_id AS change2_id",
-            "a.record_id AS record1_id",
-            "b.record_id AS record2_id",
-            f"abs(a.micros - b.micros) DIV {MICROSECONDS} AS seconds_apart",
+        candidates = self._rival_changes(history.where(F.col("version") == version), history)
+        pairs = (
+            candidates.where(f"other.version < {version} OR new.change_id < other.change_id")
+            .where(f"abs(new.micros - other.micros) <= {self.window}")
+            .selectExpr("least(new, other) AS a", "greatest(new, other) AS b")
+            .selectExpr(
+                "a.change_id AS change1_id",
+                "b.change_id AS change2_id",
+                "a.record_id AS record1_id",
+                "b.record_id AS record2_id",
+                f"abs(a.micros - b.micros) DIV {MICROSECONDS} AS seconds_apart",
+            )
         )
         self.pairs.add(pairs, version)
 
+    @staticmethod
+    def _rival_changes(arrived: DataFrame, history: DataFrame) -> DataFrame:
+        """Each ``new`` change with each ``other`` one for another record, with equal values, in a nearby period."""
+        entry = ["vendor", "period", "record_id"]
+        meeting = ["vendor", "nearby"]
+        asking = arrived.select(*entry).distinct().selectExpr("*", "explode(sequence(period - 1, period + 1)) nearby")
+        asked = history.selectExpr(*entry, "period AS nearby").join(asking, meeting, "left_semi").distinct()
+        rivals = pair_equal(asking, meeting, ["period"], others=asked).where("record1_id != record2_id")
+        for end, name, changes in (("record1", "new", arrived), ("record2", "other", history)):
+            details = changes.select(*entry, F.struct("change_id", "record_id", "micros", "version").alias(name))
+            keyed = rivals.withColumns({"period": F.col(f"{end}.period"), "record_id": F.col(f"{end}_id")})
+            rivals = keyed.join(details, entry)
+        return rivals
+
     def result(self) -> DataFrame:
         return self.pairs.read()

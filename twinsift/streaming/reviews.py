@@ -1,5 +1,7 @@
 """The streaming job that joins queued pairs with the answers to them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,12 @@ class ReviewVerdicts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, bands: ReviewBands, deadline_seconds: int = 3600):
         super().__init__(spark, folder)
-        self.bands, self.deadline_seconds = bands, deadline_seconds
-        self.queued, self.answers = self.table("queued"), self.table("answers")
-        self.quarantine, self.verdicts = self.table("quarantine"), self.table("verdicts", ["payload_id"])
+        self.bands = bands
+        self.deadline_seconds = deadline_seconds
+        self.queued = self.table("queued")
+        self.answers = self.table("answers")
+        self.quarantine = self.table("quarantine")
+        self.verdicts = self.table("verdicts", ["payload_id"])
 
     def transform(self, lines: DataFrame, replies: DataFrame) -> DataFrame:
         answers = parse_replies(replies).where("is_valid")
@@ -29,7 +34,8 @@ class ReviewVerdicts(StreamJob):
         return parse_payloads(lines).drop("record1", "record2").unionByName(answers, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        lines, answers = batch.where("answer IS NULL").drop("answer"), batch.where("answer IS NOT NULL")
+        lines = batch.where("answer IS NULL").drop("answer")
+        answers = batch.where("answer IS NOT NULL")
         queued = doubtful_payloads(readable_payloads(lines), self.bands).select("payload_id", "queued_at")
         concurrently(
             self.spark,
@@ -37,15 +43,18 @@ class ReviewVerdicts(StreamJob):
             lambda: self.answers.add(answers.select("payload_id", "answer"), version),
             lambda: self.quarantine.add(malformed_lines(lines), version),
         )
-        touched = self.queued.read().join(batch, "payload_id", "left_semi")
-        in_time = F.expr(f"answer.replied_at BETWEEN queued_at AND queued_at + INTERVAL {self.deadline_seconds} SECONDS")
-        first = (
-            touched.join(self.answers.read(), "payload_id", "left")
+        self.verdicts.add(self._decide(self.queued.read().join(batch, "payload_id", "left_semi")), version)
+
+    def _decide(self, queued: DataFrame) -> DataFrame:
+        deadline = F.col("queued_at") + timedelta(seconds=self.deadline_seconds)
+        in_time = F.col("answer.replied_at").between(F.col("queued_at"), deadline)
+        status = F.when(F.isnull("answer"), "overdue").otherwise("answered")
+        return (
+            queued.join(self.answers.read(), "payload_id", "left")
             .groupBy("payload_id", "queued_at")
             .agg(F.min(F.when(in_time, F.col("answer"))).alias("answer"))
+            .select("payload_id", "queued_at", status.alias("status"), "answer.reply_id", "answer.llm_verdict")
         )
-        status = "if(answer IS NULL, 'overdue', 'answered') AS status"
-        self.verdicts.add(first.selectExpr("payload_id", "queued_at", status, "answer.reply_id", "answer.llm_verdict"), version)
 
     def result(self) -> DataFrame:
         return self.verdicts.read()

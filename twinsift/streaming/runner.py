@@ -1,7 +1,7 @@
 """What the streaming jobs share, and a way to backfill any of them from a stored table.
 
 No row is too late for these jobs, so none of them sets a watermark and their state is kept for good.
-Give them the RocksDB state store on a cluster, as :func:`twinsift.session.build_session` does.
+On a cluster, keep it off the heap by setting ``spark.sql.streaming.stateStore.providerClass`` to RocksDB.
 """
 
 from abc import ABC, abstractmethod
@@ -27,7 +27,8 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self.spark = spark
+        self.folder = folder
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -71,7 +72,9 @@ class Replay:
     """Delivers a stored table to an inbox folder in equal portions, in the order of a timestamp column."""
 
     def __init__(self, rows: DataFrame, schema: str, arrival: str, deliveries: int = 3):
-        self.rows, self.schema, self.deliveries = rows, schema, deliveries
+        self.rows = rows
+        self.schema = schema
+        self.deliveries = deliveries
         self.arrival = F.col(arrival)
         self.inbox = new_folder(rows.sparkSession, "inbox")
         shares = [number / deliveries for number in range(1, deliveries + 1)]

@@ -21,14 +21,15 @@ class EnsembleScores(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: EnsembleSettings):
         super().__init__(spark, folder)
-        self.settings, self.pairs = settings, self.table("pairs", PAIR)
+        self.settings = settings
+        self.pairs = self.table("pairs", PAIR)
 
     def transform(self, scores: DataFrame) -> DataFrame:
         scored_types = F.collect_set(F.when(usable("score").isNotNull(), F.col("score_type")))
         merged = scores.groupBy(*ordered_pair()).agg(
             *best_scores(), F.size(scored_types).alias("score_types"), F.max("scored_at").alias("last_scored_at")
         )
-        final_score = rounded(F.col("final_score")).alias("final_score")
+        final_score = rounded("final_score").alias("final_score")
         return decide(merged, self.settings).select(*PAIR, final_score, "is_match", "score_types", "last_scored_at")
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
@@ -45,7 +46,8 @@ class MatcherHourly(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, accept_from: float):
         super().__init__(spark, folder)
-        self.accept_from, self.hours = accept_from, self.table("hours", ["hour_start", "score_type"])
+        self.accept_from = accept_from
+        self.hours = self.table("hours", ["hour_start", "score_type"])
 
     def transform(self, scores: DataFrame) -> DataFrame:
         # State keys are compared as bytes, so NaN and zero must each have a single form.
@@ -71,21 +73,24 @@ class ClusterUpdates(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, link_from: float):
         super().__init__(spark, folder)
-        self.link_from, self.members = link_from, self.table("members", ["record_id"])
+        self.link_from = link_from
+        self.members = self.table("members", ["record_id"])
 
     def transform(self, scores: DataFrame) -> DataFrame:
-        return scores.where((usable("score") >= self.link_from) & F.expr("record1_id != record2_id")).select(*ordered_pair())
+        links = scores.where(usable("score") >= self.link_from).where("record1_id != record2_id")
+        return links.select(*ordered_pair())
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        links = batch.distinct()
         if self.members.version is None:
-            self.members.add(connected_components(links).select("record_id", "cluster_id"), version)
+            self.members.add(connected_components(batch.distinct()).drop("cluster_size"), version)
             return
-        # A touched record is tied to the id of its stored cluster, which stands in for all its members.
-        stored = self.members.read()
-        ties = stored.join(both_directions(batch), "record_id", "left_semi").select("record_id", "cluster_id")
-        merged = connected_components(links.unionByName(ties.toDF(*PAIR))).select("record_id", "cluster_id")
-        renamed = merged.where("record_id != cluster_id").selectExpr("record_id AS cluster_id", "cluster_id AS new_id")
+        # Clusters only ever merge, so a replaced row still ties its record to the right cluster.
+        stored = self.members.read_unmerged()
+        ties = stored.join(both_directions(batch), "record_id", "left_semi").toDF(*PAIR)
+        merged = connected_components(ties.unionByName(batch).distinct()).drop("cluster_size")
+
+        # The id of a stored cluster stood in for all its members; they follow it if it has changed.
+        renamed = merged.where("record_id != cluster_id").toDF("cluster_id", "new_id")
         moved = stored.join(renamed, "cluster_id").selectExpr("record_id", "new_id AS cluster_id")
         self.members.add(moved.unionByName(merged).distinct(), version)
 
