@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import PAIR, keyed, rows_of
-from twinsift.functions.similarity import JARO_WINKLER, LEVENSHTEIN, TOKEN_SET, Measure
+from twinsift.functions.similarity import JARO_WINKLER, LEVENSHTEIN, TOKEN_SET, Comparison, Measure
 from twinsift.operators.joins import near_values, skew
 from twinsift.operators.joins.blocks import TILE, cut_into_tiles, pair_rows, with_sides
 from twinsift.operators.joins.similar_records import similar_pairs
-from twinsift.operators.joins.tile_scan import Comparison, scan_tiles
+from twinsift.operators.joins.tile_scan import scan_tiles
 from twinsift.operators.ordering import top_per_group, with_position
 from twinsift.session import small_frame
 

@@ -1,14 +1,16 @@
 """String similarities from 0 to 1 as column expressions, and the registry that names them."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from twinsift.functions.scores import total
 from twinsift.functions.vectorized import JaroWinklerTexts, LevenshteinTexts, Texts, TokenSetTexts, compare_arrays
 
 logger = logging.getLogger(__name__)
@@ -45,6 +47,28 @@ class Measure:
         return f"{self.name}_score"
 
 
+@dataclass(frozen=True)
+class Comparison:
+    """Two records pass if the weighted mean similarity of their ``fields`` reaches ``cut``.
+
+    With ``floors``, a field whose similarity is below its floor counts as 0.
+    """
+
+    fields: tuple[str, ...]
+    weights: tuple[float, ...]
+    cut: float
+    floors: tuple[float, ...] = ()
+
+    @classmethod
+    def unweighted(cls, fields: Sequence[str], cut: float, floors: Sequence[float] = ()) -> Self:
+        """A comparison in which all fields weigh the same."""
+        return cls(tuple(fields), (1.0,) * len(fields), cut, tuple(floors))
+
+    def mean(self, similarities: Column) -> Column:
+        """The weighted mean of an array with one similarity per field."""
+        return total(similarities[place] * weight for place, weight in enumerate(self.weights)) / sum(self.weights)
+
+
 LEVENSHTEIN = Measure("levenshtein", levenshtein_similarity, LevenshteinTexts)
 JARO_WINKLER = Measure("jaro_winkler", jaro_winkler_similarity, JaroWinklerTexts)
 TOKEN_SET = Measure("token_set_ratio", token_set_similarity, TokenSetTexts)

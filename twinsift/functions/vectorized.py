@@ -150,10 +150,11 @@ class LevenshteinTexts(Texts):
         used = _low_bits(self.length[longer], dtype)
         rises, falls = used.copy(), np.zeros_like(used)
         for matches in self._steps(longer, shorter, dtype):
-            up, down = rises[: len(matches)], falls[: len(matches)]
+            count = len(matches)
+            up, down, mask = rises[:count], falls[:count], used[:count]
             unchanged = (((matches & up) + up) ^ up) | matches | down
-            gain = (down | ~(unchanged | up)) << 1 | 1
-            up[:] = (unchanged & up) << 1 | ~(gain | unchanged)
+            gain = (down | ((unchanged | up) ^ mask)) << 1 | 1
+            up[:] = ((unchanged & up) << 1 | ((gain | unchanged) ^ mask)) & mask
             down[:] = gain & unchanged
         distance = self.length[shorter] + _count_bits(rises & used) - _count_bits(falls & used)
         return 1 - distance / self.length[longer]

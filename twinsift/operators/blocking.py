@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import with_columns_once
 from twinsift.functions.scores import PAIR
-from twinsift.functions.similarity import Measure
+from twinsift.functions.similarity import Comparison, Measure
 from twinsift.functions.text import distinct_words, first_word
 from twinsift.operators.joins.similar_records import similar_pairs_in_blocks
 from twinsift.operators.joins.skew import salted_lookup
-from twinsift.operators.joins.tile_scan import Comparison
 from twinsift.operators.ordering import with_position
 from twinsift.operators.pairs import both_values, pair_equal
 from twinsift.session import concurrently

@@ -1,39 +1,26 @@
-"""Pair the distinct values of a column that are similar, missing none.
-
-Two values within ``k`` edits share a piece of text: cut one of them into chunks, and any ``k + 1`` of
-these include a chunk that no edit touched. Each value therefore looks up only its ``k + 1`` rarest
-chunks in an index of all substrings of that size (Qin et al. 2011, asymmetric signatures). For the
-token-set ratio the same holds of chunks inside words, which survive any change of word order.
-"""
+"""Pair the distinct values of a column that are similar, and bring together the rows that hold them."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import lowest_passing
-from twinsift.functions.similarity import LEVENSHTEIN, TOKEN_SET, Measure
-from twinsift.functions.text import NOT_SPACE, distinct_words
+from twinsift.functions.similarity import Comparison, Measure
+from twinsift.operators.joins import substring_index
 from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, WITHIN, block_sizes, cut_into_tiles
-from twinsift.operators.joins.skew import heaviest
-from twinsift.operators.joins.tile_scan import Comparison, scan_tiles
+from twinsift.operators.joins.substring_index import LONG_VALUE, by_field
+from twinsift.operators.joins.tile_scan import scan_tiles
 from twinsift.session import parallelism
 from twinsift.workspace import materialize
 
 # Session setting: up to this many distinct values, screening them costs less than building an index.
 INDEX_ABOVE = "spark.twinsift.index.minValues"
 DEFAULT_INDEX_ABOVE = 100_000
-
-# Edits that a similarity can absorb, per unit of loss and character of the longer value.
-EDITS_PER_LOSS = {LEVENSHTEIN: 1, TOKEN_SET: 2}
-# A longer value would meet the same partners under dozens of chunks, so long values share one block.
-# They are slow to compare, so they weigh more when it is sliced.
-LONG_VALUE = 80
 VALUES_PER_SLICE = 4096
 
 VALUE = ["_field", "_value", SIDE]
 NEAR_BLOCK = ["_field", "_host", "_host_side", "_within"]
-_PIECE_BLOCK = ["_piece", "_piece_side", "_field"]
 
 
 def worth_indexing(spark: SparkSession, values: float) -> bool:
@@ -41,14 +28,6 @@ def worth_indexing(spark: SparkSession, values: float) -> bool:
     return values > int(spark.conf.get(INDEX_ABOVE, str(DEFAULT_INDEX_ABOVE)))
 
 
-def chunk_size(measure: Measure, threshold: float) -> int:
-    """A size that gives every value more chunks than it may have edits; 0 if no useful one exists."""
-    if measure not in EDITS_PER_LOSS:
-        return 0
-    rate = _edit_rate(measure, threshold)
-    return 4 if rate < 0.22 else 3 if rate < 1 / 3 else 0
-
-
 def held_values(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Repeat each row for every field in which it has a value, adding ``_field`` and ``_value``."""
     held = F.array(*[F.struct(F.lit(field).alias("_field"), F.col(field).alias("_value")) for field in fields])
@@ -66,37 +45,25 @@ def near_values(values: DataFrame, measure: Measure, thresholds: Mapping[str, fl
     The result has ``_field``, ``similarity`` and two structs of ``records``, ``_value`` and side, of
     which ``host`` has at least as many records as ``guest``.
     """
-    spark, census = values.sparkSession, Observation()
-    per_field = F.array(*[F.count_if(F.col("_field") == field) for field in thresholds]).alias("values")
-    text = F.array_join(distinct_words("_value"), " ") if measure == TOKEN_SET else F.col("_value")
-    spread = values.repartition(parallelism(spark), "_value").withColumn("_text", text)
-    stored = materialize(spread.observe(census, per_field), "values")
-    indexed = {
-        field: threshold
-        for (field, threshold), size in zip(thresholds.items(), census.get["values"])
-        if chunk_size(measure, threshold) and worth_indexing(spark, size)
-    }
-
-    entries = stored.withColumn("record_id", F.struct("records", "_value", SIDE))
-    shortest = {field: 0.0 for field in thresholds}
-    shortest |= {field: LONG_VALUE * (1 - _edit_rate(measure, threshold)) for field, threshold in indexed.items()}
-    unindexed = entries.where(F.length("_text") >= _by_field(shortest))
-    unindexed = unindexed.withColumns({"_piece": F.xxhash64("_field"), "_piece_side": F.lit(WITHIN)})
-    sizes = block_sizes(unindexed, ["_piece"], f"if(length(_text) > {LONG_VALUE}, length(_text) DIV 8, 1)")
-    tiles = cut_into_tiles(unindexed, ["_piece"], F.xxhash64("_value"), VALUES_PER_SLICE, sizes)
+    entries, indexed = _entries(values, measure, thresholds)
+    tiles = _direct_tiles(entries, measure, indexed)
     if indexed:
-        tiles = tiles.unionByName(_index_tiles(entries.where(F.col("_field").isin(*indexed)), measure, indexed))
+        listed = entries.where(F.col("_field").isin(*indexed))
+        tiles = tiles.unionByName(substring_index.index_tiles(listed, measure, indexed, VALUES_PER_SLICE))
 
+    keys = ["_piece", "_piece_side", "_field"]
     comparison = Comparison.unweighted(["_value"], min(thresholds.values()))
-    found = scan_tiles(tiles.withColumn("_cut", _by_field(thresholds)), _PIECE_BLOCK, comparison, [measure])
-    pairs = found.where("record1_id != record2_id").select(
-        "_field",
-        F.greatest("record1_id", "record2_id").alias("host"),
-        F.least("record1_id", "record2_id").alias("guest"),
-        F.col("similarities")[0].alias("similarity"),
+    lowest = by_field({field: lowest_passing(threshold) for field, threshold in thresholds.items()})
+    pairs = (
+        scan_tiles(tiles, keys, comparison, [measure], cut=lowest)
+        .selectExpr(
+            "_field",
+            "greatest(record1_id, record2_id) AS host",
+            "least(record1_id, record2_id) AS guest",
+            "similarities[0] AS similarity",
+        )
+        .where((F.col("host") != F.col("guest")) & (F.col("similarity") >= lowest))
     )
-    lowest = {field: lowest_passing(threshold) for field, threshold in thresholds.items()}
-    pairs = pairs.where(F.col("similarity") >= _by_field(lowest))
     return pairs.distinct() if indexed else pairs
 
 
@@ -129,44 +96,30 @@ def follow_routes(held: DataFrame, routes: DataFrame) -> DataFrame:
     return routed.withColumns({SIDE: F.col("_role"), "_within": F.col("_role") == WITHIN}).drop("_role", "_value")
 
 
-def _edit_rate(measure: Measure, threshold: float) -> float:
-    return EDITS_PER_LOSS[measure] * max(1 - threshold, 0) + 1e-9
-
-
-def _by_field(choices: Mapping[str, Column | float]) -> Column:
-    return F.coalesce(*[F.when(F.col("_field") == field, choice) for field, choice in choices.items()])
-
-
-def _index_tiles(entries: DataFrame, measure: Measure, thresholds: Mapping[str, float]) -> DataFrame:
-    """Tiles in which the values that look a piece of text up meet the values that contain it."""
-    character = NOT_SPACE if measure == TOKEN_SET else "(?s:.)"
-
-    def pieces(pattern: str) -> Column:
-        patterns = {field: pattern % (character, chunk_size(measure, cut)) for field, cut in thresholds.items()}
-        return _by_field({field: F.regexp_extract_all("_text", F.lit(regex)) for field, regex in patterns.items()})
-
-    def keyed(rows: DataFrame, holder_side: Column, role: int) -> DataFrame:
-        block = {"_piece": F.xxhash64("_field", "_piece"), "_piece_side": holder_side}
-        return rows.withColumns(block).withColumn(SIDE, F.lit(role))
-
-    substrings = F.explode(F.array_distinct(pieces("(?=(%s{0,%d}))"))).alias("_piece")
-    index = keyed(entries.select("*", substrings), F.col(SIDE), RIGHT)
-    common = materialize(heaviest(block_sizes(index, ["_piece"]).where("right_rows > 2"), F.col("right_rows")))
-    common = common.select("_key", "right_rows")
-
-    chunks = F.posexplode(pieces("(%s{0,%d})")).alias("_position", "_piece")
-    rarest_first = Window.partitionBy("_field", "record_id").orderBy(F.asc_nulls_first("right_rows"), "_position")
-    edits = F.length("_text") * _by_field({field: _edit_rate(measure, cut) for field, cut in thresholds.items()})
-    probes = (
-        keyed(entries.where(F.length("_text") <= LONG_VALUE).select("*", chunks), -F.col(SIDE), LEFT)
-        .join(F.broadcast(common), F.xxhash64("_piece") == F.col("_key"), "left")
-        .withColumn("_rarity", F.row_number().over(rarest_first))
-        .where(F.col("_rarity") <= edits + 1)
+def _entries(values: DataFrame, measure: Measure, thresholds: Mapping[str, float]) -> tuple[DataFrame, dict]:
+    """The values, stored and each serving as its own id, and the thresholds of the fields to index."""
+    spark, census = values.sparkSession, Observation()
+    per_field = F.array(*[F.count_if(F.col("_field") == field) for field in thresholds])
+    stored = materialize(
+        values.repartition(parallelism(spark), "_value")
+        .withColumn("_text", substring_index.indexed_text(measure, "_value"))
+        .observe(census, per_field.alias("values")),
+        "values",
     )
-    probes = materialize(probes.select(*index.columns), "probes")
-
-    # Most common pieces are looked up by no value, and their long lists of holders need not be shuffled.
-    sizes = materialize(common.join(block_sizes(probes, ["_piece"]).drop("right_rows"), "_key", "left"), "pieces")
-    unwanted = F.broadcast(sizes.where("left_rows IS NULL"))
-    rows = probes.unionByName(index.join(unwanted, F.xxhash64("_piece") == F.col("_key"), "left_anti"))
-    return cut_into_tiles(rows, ["_piece"], F.xxhash64("_value"), VALUES_PER_SLICE, sizes)
+    indexed = {
+        field: threshold
+        for (field, threshold), size in zip(thresholds.items(), census.get["values"])
+        if substring_index.chunk_size(measure, threshold) and worth_indexing(spark, size)
+    }
+    return stored.withColumn("record_id", F.struct("records", "_value", SIDE)), indexed
+
+
+def _direct_tiles(entries: DataFrame, measure: Measure, indexed: Mapping[str, float]) -> DataFrame:
+    """One block per field: all its values or, if it is ``indexed``, those that a long value could match."""
+    for field, threshold in indexed.items():
+        shortest = LONG_VALUE * (1 - substring_index.edit_rate(measure, threshold))
+        entries = entries.where((F.col("_field") != field) | (F.length("_text") >= shortest))
+    blocks = entries.withColumns({"_piece": F.xxhash64("_field"), "_piece_side": F.lit(WITHIN)})
+    # Long values are slow to compare, so fewer of them make a slice.
+    sizes = block_sizes(blocks, ["_piece"], weight=f"if(length(_text) > {LONG_VALUE}, length(_text) DIV 8, 1)")
+    return cut_into_tiles(blocks, ["_piece"], F.xxhash64("_value"), VALUES_PER_SLICE, sizes)

@@ -1,0 +1,171 @@
+"""The work inside one task of a tile scan.
+
+Each pair starts with a *slack*: the loss that the cut allows. Cheap lower bounds on each field's loss are
+charged to it first, and exact scores only while it lasts. Pairs are row numbers in one Arrow batch.
+"""
+
+from collections.abc import Iterator
+from itertools import product
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from twinsift.functions.scores import lowest_passing
+from twinsift.functions.similarity import Comparison
+from twinsift.functions.vectorized import Texts, encode, ragged_ranges
+from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, WITHIN
+
+CUT = "_cut"
+# Bounds are single precision; this margin keeps them on the safe side.
+MARGIN = 1e-5
+# Tiles with fewer pairs are listed together rather than screened one by one.
+SMALL_TILE_PAIRS = 2048
+# A patch of STRIP_ROWS by PATCH_COLUMNS pairs fits the processor's cache.
+STRIP_ROWS, PATCH_COLUMNS = 48, 4096
+# Below this share of live pairs, a list of them is faster to work on than the patch.
+SPARSE_SHARE = 1 / 12
+PAIRS_PER_CHECK = 131_072
+# The lead field, the one with the fewest values, is scored once per two values if that saves this factor.
+LEAD_REPETITION = 20
+MAX_LEAD_VALUE_PAIRS = 4_000_000
+
+Pairs = tuple[np.ndarray, np.ndarray]
+ScoredPairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class _Field:
+    """One compared column. ``codes`` maps each row to its string in ``texts``."""
+
+    def __init__(self, rows: pa.RecordBatch, kind: type[Texts], comparison: Comparison, position: int):
+        self.name = comparison.fields[position]
+        self.position = position
+        self.share = comparison.weights[position] / sum(comparison.weights)
+        self.floor = comparison.floors[position] if comparison.floors else 0.0
+        strings, self.codes = encode(rows[self.name])
+        self.texts = kind(strings)
+        self.present = rows[self.name].is_valid().to_numpy(zero_copy_only=False)
+        self.quick = self.texts.fits_word[self.codes]
+
+    def value_similarity(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        scores = self.texts.similarity(a, b)
+        return scores * (scores >= lowest_passing(self.floor))
+
+    def similarity(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return self.value_similarity(self.codes[a], self.codes[b]) * (self.present[a] & self.present[b])
+
+    def least_loss(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        loss = self.texts.least_loss(self.codes[a], self.codes[b])
+        if self.floor:
+            np.maximum(loss, loss > 1 - self.floor + MARGIN, out=loss)
+        loss *= self.share
+        return loss
+
+
+class _LeadTable(NamedTuple):
+    """The slack left per two lead values, each row's value, and the fields that are not charged yet."""
+
+    slack: np.ndarray
+    left_values: np.ndarray
+    right_values: np.ndarray
+    open_fields: list[_Field]
+
+
+class Screen:
+    """One similarity over a batch of whole tiles."""
+
+    def __init__(self, rows: pa.RecordBatch, kind: type[Texts], comparison: Comparison, differing: str | None):
+        fields = [_Field(rows, kind, comparison, position) for position in range(len(comparison.fields))]
+        self.fields = sorted(fields, key=lambda field: (field.name != differing, len(field.texts.length)))
+        self.lead = self.fields[0]
+        self.lead_must_differ = differing is not None
+        self.allowed_loss = (1 - rows[CUT].to_numpy() + MARGIN).astype(np.float32)
+        self.side = rows[SIDE].to_numpy()
+
+    def passing_pairs(self, starts: np.ndarray) -> Iterator[ScoredPairs]:
+        """The passing pairs of the tiles that begin at ``starts``, with one similarity per field."""
+        waiting, size = [], 0
+        for pairs in self._candidates(starts):
+            waiting.append(pairs)
+            size += len(pairs[0])
+            if size >= PAIRS_PER_CHECK:
+                yield self._check(*np.concatenate(waiting, axis=1))
+                waiting, size = [], 0
+        if size:
+            yield self._check(*np.concatenate(waiting, axis=1))
+
+    def _candidates(self, starts: np.ndarray) -> Iterator[Pairs]:
+        """All pairs of the small tiles, and those of the large ones that survive their bounds."""
+        ends = np.append(starts[1:], len(self.side))
+        first_right = starts + np.add.reduceat(self.side == LEFT, starts, dtype=np.int64)
+        tile, row = ragged_ranges(starts, ends - starts)
+        first_partner = np.maximum(first_right[tile], row + 1)
+        partners = (ends[tile] - first_partner) * (self.side != RIGHT)
+        large = np.add.reduceat(partners, starts) > SMALL_TILE_PAIRS
+        yield ragged_ranges(first_partner, partners * ~large[tile])
+        for start, middle, end in zip(starts[large], first_right[large], ends[large]):
+            within = self.side[start] == WITHIN
+            yield from self._survivors(np.arange(start, end if within else middle), np.arange(middle, end), within)
+
+    def _survivors(self, left: np.ndarray, right: np.ndarray, within: bool) -> Iterator[Pairs]:
+        """Walk one tile in strips that share lead values, visiting only the partners that those values allow."""
+        left, right = (rows[np.argsort(self.lead.codes[rows], kind="stable")] for rows in (left, right))
+        table = self._lead_table(left, right)
+        for top in range(0, len(left), STRIP_ROWS):
+            strip = np.arange(top, min(top + STRIP_ROWS, len(left)))
+            values = table.left_values[strip]
+            strip_slack = table.slack[values[0] : values[-1] + 1]
+            first = top + 1 if within else 0
+            columns = first + np.flatnonzero((strip_slack.max(axis=0) >= 0)[table.right_values[first:]])
+            for begin in range(0, len(columns), PATCH_COLUMNS):
+                patch = columns[begin : begin + PATCH_COLUMNS]
+                slack = strip_slack.take(table.right_values[patch], axis=1).take(values - values[0], axis=0)
+                if within:
+                    slack[:, :STRIP_ROWS][strip[:, None] >= patch[:STRIP_ROWS]] = -1
+                yield _charge_bounds(left[strip], right[patch], slack, table.open_fields)
+
+    def _lead_table(self, left: np.ndarray, right: np.ndarray) -> _LeadTable:
+        allowed_loss = self.allowed_loss[left[0]]
+        left_codes, left_values = np.unique(self.lead.codes[left], return_inverse=True)
+        right_codes, right_values = np.unique(self.lead.codes[right], return_inverse=True)
+        if len(left_codes) * len(right_codes) > min(len(left) * len(right) / LEAD_REPETITION, MAX_LEAD_VALUE_PAIRS):
+            return _LeadTable(np.full((1, 1), allowed_loss), np.zeros_like(left), np.zeros_like(right), self.fields)
+        a = np.repeat(left_codes, len(right_codes))
+        b = np.tile(right_codes, len(left_codes))
+        slack = (allowed_loss - self.lead.share * (1 - self.lead.value_similarity(a, b))).astype(np.float32)
+        if self.lead_must_differ:
+            slack[a == b] = -1
+        return _LeadTable(slack.reshape(len(left_codes), -1), left_values, right_values, self.fields[1:])
+
+    def _check(self, a: np.ndarray, b: np.ndarray) -> ScoredPairs:
+        """Replace bounds by exact scores, long texts last, dropping a pair as soon as it cannot pass."""
+        bounds = [field.least_loss(a, b) for field in self.fields]
+        slack = self.allowed_loss[a] - sum(bounds)
+        if self.lead_must_differ:
+            slack[self.lead.codes[a] == self.lead.codes[b]] = -1
+        alive = np.flatnonzero(slack >= 0)
+        scores = np.empty((len(a), len(self.fields)))
+        for quick, (field, bound) in product((True, False), zip(self.fields, bounds)):
+            due = alive[(field.quick[a[alive]] & field.quick[b[alive]]) == quick]
+            exact = field.similarity(a[due], b[due])
+            scores[due, field.position] = exact
+            slack[due] += bound[due] - field.share * (1 - exact)
+            alive = alive[slack[alive] >= 0]
+        return a[alive], b[alive], scores[alive]
+
+
+def _charge_bounds(left: np.ndarray, right: np.ndarray, slack: np.ndarray, fields: list[_Field]) -> Pairs:
+    """The pairs of a patch that have slack left after the bounds of all fields."""
+    fields = list(fields)
+    alive = slack >= 0
+    while fields and np.count_nonzero(alive) > SPARSE_SHARE * alive.size:
+        slack -= fields.pop(0).least_loss(left[:, None], right)
+        alive = slack >= 0
+    cells = np.flatnonzero(alive)
+    rows = cells // len(right)
+    a, b, slack = left[rows], right[cells - rows * len(right)], slack.take(cells)
+    for field in fields:
+        slack -= field.least_loss(a, b)
+        alive = np.flatnonzero(slack >= 0)
+        a, b, slack = a[alive], b[alive], slack[alive]
+    return a, b

@@ -12,18 +12,18 @@ for the sweep to cost less than building the indexes.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import PAIR, at_least, ordered_pair
-from twinsift.functions.similarity import Measure
-from twinsift.operators.joins import near_values
+from twinsift.functions.similarity import Comparison, Measure
+from twinsift.operators.joins import near_values, substring_index
 from twinsift.operators.joins.blocks import ROWS_PER_SLICE, SIDE, cut_into_tiles, with_sides
 from twinsift.operators.joins.skew import Salter
-from twinsift.operators.joins.tile_scan import Comparison, scan_tiles
+from twinsift.operators.joins.tile_scan import scan_tiles
 from twinsift.session import parallelism
 from twinsift.workspace import materialize
 
@@ -53,12 +53,11 @@ def similar_pairs(
     ``scope`` columns are paired. ``record_id`` may be of any orderable type, structs included.
     """
     search = _Search(_sided_rows(records, others, comparison, scope), comparison, scope)
-    followed = {measure: search.fields_to_follow(measure) for measure in measures}
-    if all(followed.values()) and near_values.worth_indexing(records.sparkSession, search.sweep_cost):
-        found = reduce(DataFrame.unionByName, [search.by_index(measure, followed[measure]) for measure in measures])
-    else:
-        found = search.by_sweep(measures)
-    return _passing(found, comparison, scope)
+    large = near_values.worth_indexing(records.sparkSession, search.sweep_cost)
+    indexed = [measure for measure in measures if large and search.fields_to_follow(measure)]
+    swept = [measure for measure in measures if measure not in indexed]
+    found = [search.by_index(measure) for measure in indexed] + ([search.by_sweep(swept)] if swept else [])
+    return _passing(reduce(DataFrame.unionByName, found), comparison, scope)
 
 
 def similar_pairs_in_blocks(
@@ -122,10 +121,11 @@ class _Search:
         """
         thresholds = self._decisive_floors() if self.comparison.floors else self._shared_loss(measure)
         fields = [field for field in thresholds if field != self.anchor] or [self.anchor]
-        return thresholds if all(near_values.chunk_size(measure, thresholds[field]) for field in fields) else {}
+        return thresholds if all(substring_index.chunk_size(measure, thresholds[field]) for field in fields) else {}
 
-    def by_index(self, measure: Measure, thresholds: Mapping[str, float]) -> DataFrame:
+    def by_index(self, measure: Measure) -> DataFrame:
         """Scan the pairs that are near in some field. The first such field reports a pair, so none repeats."""
+        thresholds = self.fields_to_follow(measure)
         held = near_values.held_values(self.rows, list(thresholds))
         routes = near_values.near_routes(near_values.count_values(held), measure, thresholds)
         blocks = near_values.follow_routes(held, routes)
@@ -149,7 +149,7 @@ class _Search:
         salted = Salter(self.rows, [self.anchor], near_rows).deal(self.rows).withColumn("_block", F.lit(""))
         large_tiles = cut_into_tiles(salted, keys, F.xxhash64(self.anchor, "_salt"), self._slice_rows(1))
         different = scan_tiles(large_tiles, keys, self.comparison, measures, differing=self.anchor)
-        return different.unionByName(equal)
+        return different.unionByName(equal).drop("_block")
 
     def _decisive_floors(self) -> dict[str, float]:
         """The floors of the most varied fields, so many that missing them all loses too much."""
@@ -167,7 +167,7 @@ class _Search:
         even_share = 1 - self.comparison.cut
         anchor_weight = self.weights[self.anchor]
         other_weight = sum(self.weights.values()) - anchor_weight
-        selective_share = min(SELECTIVE_EDIT_RATE / near_values.EDITS_PER_LOSS.get(measure, 1), even_share)
+        selective_share = min(SELECTIVE_EDIT_RATE / substring_index.EDITS_PER_LOSS.get(measure, 1), even_share)
         left_over = (self.allowed_loss - selective_share * other_weight) / anchor_weight
         anchor_share = min(left_over, max(MAX_ANCHOR_LOSS, even_share))
         rest = self.allowed_loss - anchor_share * anchor_weight

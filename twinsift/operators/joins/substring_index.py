@@ -1,0 +1,88 @@
+"""An index under which similar values meet, missing none.
+
+Two values within ``k`` edits share a piece of text: cut one of them into chunks, and any ``k + 1`` of
+these include a chunk that no edit touched. Each value therefore looks up only its ``k + 1`` rarest
+chunks among all substrings of that size (Qin et al. 2011, asymmetric signatures). For the token-set
+ratio the same holds of chunks inside words, which survive any change of word order.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from twinsift.functions.similarity import LEVENSHTEIN, TOKEN_SET, Measure
+from twinsift.functions.text import NOT_SPACE, distinct_words
+from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, block_sizes, cut_into_tiles
+from twinsift.operators.joins.skew import heaviest
+from twinsift.workspace import materialize
+
+# Edits that a similarity can absorb, per unit of loss and character of the longer value.
+EDITS_PER_LOSS = {LEVENSHTEIN: 1, TOKEN_SET: 2}
+# Chunk sizes, and the edits per character below which a value has more such chunks than edits.
+EDIT_RATE_LIMITS = {4: 0.22, 3: 1 / 3}
+# A longer value would meet the same partners under dozens of chunks, so it looks up none.
+LONG_VALUE = 80
+
+
+def by_field(choices: Mapping[str, Column | float]) -> Column:
+    """The choice for each row's ``_field``."""
+    return F.coalesce(*[F.when(F.col("_field") == field, choice) for field, choice in choices.items()])
+
+
+def edit_rate(measure: Measure, threshold: float) -> float:
+    """The edits per character that still allow a similarity of ``threshold``."""
+    return EDITS_PER_LOSS[measure] * max(1 - threshold, 0) + 1e-9
+
+
+def chunk_size(measure: Measure, threshold: float) -> int:
+    """The largest usable chunk size; 0 if the measure has no index or the threshold is too loose for one."""
+    if measure not in EDITS_PER_LOSS:
+        return 0
+    return max((size for size, limit in EDIT_RATE_LIMITS.items() if edit_rate(measure, threshold) < limit), default=0)
+
+
+def indexed_text(measure: Measure, value: str) -> Column:
+    """The part of a value that the measure looks at."""
+    return F.array_join(distinct_words(value), " ") if measure == TOKEN_SET else F.col(value)
+
+
+def index_tiles(entries: DataFrame, measure: Measure, thresholds: Mapping[str, float], slice_rows: int) -> DataFrame:
+    """Tiles in which the entries that look a ``_piece`` of text up meet those that contain it.
+
+    An entry has a ``_field``, a side, a ``record_id`` and its :func:`indexed_text` as ``_text``.
+    ``_piece_side`` is the side of the entries that contain the piece.
+    """
+    character = NOT_SPACE if measure == TOKEN_SET else "(?s:.)"
+    # A piece at the end of a text or word is shorter, which marks it as an ending.
+    piece = {field: f"({character}{{0,{chunk_size(measure, cut)}}})" for field, cut in thresholds.items()}
+    chunks = by_field({field: F.regexp_extract_all("_text", F.lit(piece[field])) for field in piece})
+    substrings = by_field({field: F.regexp_extract_all("_text", F.lit(f"(?={piece[field]})")) for field in piece})
+
+    holders = _keyed(entries.withColumn("_piece", F.explode(F.array_distinct(substrings))), F.col(SIDE), RIGHT)
+    counts = block_sizes(holders, ["_piece"]).select("_key", "right_rows").where("right_rows > 2")
+    # Bounded by heaviest, as is everything below that is broadcast. Pieces not listed count as rarest.
+    common = materialize(heaviest(counts, F.col("right_rows")), "pieces")
+    is_listed = F.xxhash64("_piece") == F.col("_key")
+
+    edits = F.length("_text") * by_field({field: edit_rate(measure, cut) for field, cut in thresholds.items()})
+    rarest_first = Window.partitionBy("_field", "record_id").orderBy(F.asc_nulls_first("right_rows"), "_position")
+    short_entries = entries.where(F.length("_text") <= LONG_VALUE)
+    probes = materialize(
+        _keyed(short_entries.select("*", F.posexplode(chunks).alias("_position", "_piece")), -F.col(SIDE), LEFT)
+        .join(F.broadcast(common), is_listed, "left")
+        .withColumn("_rarity", F.row_number().over(rarest_first))
+        .where(F.col("_rarity") <= edits + 1)
+        .select(*holders.columns),
+        "probes",
+    )
+
+    # Most common pieces are looked up by no entry, and their long lists of holders need not be shuffled.
+    sizes = materialize(common.join(block_sizes(probes, ["_piece"]).drop("right_rows"), "_key", "left"), "pieces")
+    wanted_holders = holders.join(F.broadcast(sizes.where("left_rows IS NULL")), is_listed, "left_anti")
+    return cut_into_tiles(probes.unionByName(wanted_holders), ["_piece"], F.xxhash64("record_id"), slice_rows, sizes)
+
+
+def _keyed(rows: DataFrame, holder_side: Column, role: int) -> DataFrame:
+    block = {"_piece": F.xxhash64("_field", "_piece"), "_piece_side": holder_side}
+    return rows.withColumns(block).withColumn(SIDE, F.lit(role))

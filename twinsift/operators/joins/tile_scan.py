@@ -1,108 +1,63 @@
-"""Find the pairs of a tile whose weighted mean similarity reaches a cut.
-
-A tile holds a bounded number of rows. Its pairs are screened as bit masks against the loss that the
-cut allows, the few survivors are scored exactly, and only pairs that pass become rows.
-"""
+"""Shuffle tiles to tasks and find the pairs in each whose weighted mean similarity reaches a cut."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
-
-from twinsift.functions.scores import COMPARISON_SCALE, total
-from twinsift.functions.similarity import Measure
-from twinsift.functions.vectorized import Texts, encode, ragged_ranges
-from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, TILE, WITHIN, deal_tiles
+from pyspark.sql import functions as F
 
-# Tiles with fewer pairs are listed together rather than screened one by one.
-SMALL_TILE_PAIRS = 2048
-# A patch of STRIP_ROWS by PATCH_COLUMNS pairs fits the processor's cache.
-STRIP_ROWS, PATCH_COLUMNS = 48, 4096
-PAIRS_PER_CHECK = 131_072
-# The field with the fewest values is scored once per value pair if that saves this factor.
-LEAD_REPETITION = 20
-MAX_LEAD_VALUE_PAIRS = 4_000_000
-# Bounds are single precision; this margin keeps them on the safe side.
-MARGIN = 1e-5
+from twinsift.functions.similarity import Comparison, Measure
+from twinsift.operators.joins.blocks import SIDE, TILE, deal_tiles
+from twinsift.operators.joins.screen import CUT, Screen
 
-Pairs = tuple[np.ndarray, np.ndarray]
+# A batch of whole tiles, and the first row of each.
 Tiles = tuple[pa.RecordBatch, np.ndarray]
 
 
-@dataclass(frozen=True)
-class Comparison:
-    """Two records pass if the weighted mean similarity of their ``fields`` reaches ``cut``.
-
-    With ``floors``, a field whose similarity is below its floor counts as 0.
-    """
-
-    fields: tuple[str, ...]
-    weights: tuple[float, ...]
-    cut: float
-    floors: tuple[float, ...] = ()
-
-    @classmethod
-    def unweighted(cls, fields: Sequence[str], cut: float, floors: Sequence[float] = ()) -> "Comparison":
-        return cls(tuple(fields), (1.0,) * len(fields), cut, tuple(floors))
-
-    def mean(self, similarities: Column) -> Column:
-        """The weighted mean of an array with one similarity per field."""
-        return total(similarities[place] * weight for place, weight in enumerate(self.weights)) / sum(self.weights)
-
-
 def scan_tiles(
     tiles: DataFrame,
     keys: Sequence[str],
     comparison: Comparison,
     measures: Sequence[Measure],
     differing: str | None = None,
+    cut: Column | None = None,
 ) -> DataFrame:
     """Return ``keys``, both record ids, ``score_type`` and the ``similarities`` of each passing pair.
 
     Pairs a hair below the cut may be included. A null value has similarity 0. With ``differing``,
-    pairs that are equal in that field are left out. A column ``_cut`` gives each tile its own cut.
+    pairs that are equal in that field are left out. ``cut`` gives each block a cut of its own.
     """
     unbounded = [measure.name for measure in measures if measure.texts is None]
     if unbounded:
         raise ValueError(f"{unbounded} have no bounds to search by; use them with blocking rules on one table.")
-    tile_keys = [*keys, TILE]
     kinds = {measure.score_type: measure.texts for measure in measures}
-    id_type = tiles.schema["record_id"].dataType
-    schema = StructType(
-        [StructField(key, tiles.schema[key].dataType) for key in keys]
-        + [StructField("record1_id", id_type), StructField("record2_id", id_type)]
-        + [StructField("score_type", StringType()), StructField("similarities", ArrayType(DoubleType()))]
-    )
+    tile_keys = [*keys, TILE]
+    schema = tiles.select(
+        *keys,
+        F.col("record_id").alias("record1_id"),
+        F.col("record_id").alias("record2_id"),
+        F.lit(None).cast("string").alias("score_type"),
+        F.lit(None).cast("array<double>").alias("similarities"),
+    ).schema
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # With its default buffer numpy copies broadcast operands, which slows the screen by a fifth.
-        np.setbufsize(256)
         for rows, starts in _with_pairs(_whole_tiles(batches, tile_keys)):
-            values = {field: encode(rows[field]) for field in comparison.fields}
             for score_type, kind in kinds.items():
-                screen = _Screen(rows, values, kind, comparison, differing)
-                for candidates in _regrouped(screen.candidates(starts)):
-                    a, b, scores = screen.check(*candidates)
+                for a, b, scores in Screen(rows, kind, comparison, differing).passing_pairs(starts):
+                    ids = [rows["record_id"].take(a), rows["record_id"].take(b)]
                     offsets = np.arange(len(a) + 1, dtype=np.int32) * scores.shape[1]
-                    yield pa.record_batch(
-                        [rows[key].take(a) for key in keys]
-                        + [rows["record_id"].take(a), rows["record_id"].take(b)]
-                        + [pa.repeat(score_type, len(a)), pa.ListArray.from_arrays(offsets, scores.ravel())],
-                        names=schema.names,
-                    )
+                    found = [pa.repeat(score_type, len(a)), pa.ListArray.from_arrays(offsets, scores.ravel())]
+                    yield pa.record_batch([rows[key].take(a) for key in keys] + ids + found, names=schema.names)
 
-    own_cut = ["_cut"] if "_cut" in tiles.columns else []
-    needed = tiles.select(*dict.fromkeys([*tile_keys, SIDE, "record_id", *comparison.fields, *own_cut]))
+    columns = dict.fromkeys([*tile_keys, SIDE, "record_id", *comparison.fields])
+    needed = tiles.select(*columns, (F.lit(comparison.cut) if cut is None else cut).alias(CUT))
     return deal_tiles(needed, keys).sortWithinPartitions(*tile_keys, SIDE).mapInArrow(scan, schema)
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Tiles]:
-    """Re-cut sorted batches at tile borders; yield each with the first row of every tile in it."""
+    """Re-cut sorted batches at tile borders, so that a task holds one batch or one tile at a time."""
 
     def tile_starts(rows: pa.RecordBatch) -> np.ndarray:
         changes = [pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
@@ -128,137 +83,3 @@ def _with_pairs(batches: Iterable[Tiles]) -> Iterator[Tiles]:
         useful = (sizes > 1) & (side[starts] == -side[starts + sizes - 1])
         if useful.any():
             yield rows.filter(np.repeat(useful, sizes)), np.cumsum(sizes[useful]) - sizes[useful]
-
-
-def _regrouped(pieces: Iterable[Pairs]) -> Iterator[Pairs]:
-    """Concatenate short pair lists until they are worth a vectorised check."""
-    waiting, size = [], 0
-    for piece in pieces:
-        waiting.append(piece)
-        size += len(piece[0])
-        if size >= PAIRS_PER_CHECK:
-            yield tuple(map(np.concatenate, zip(*waiting)))
-            waiting, size = [], 0
-    if size:
-        yield tuple(map(np.concatenate, zip(*waiting)))
-
-
-class _Field:
-    """One compared column of a batch. ``codes`` maps each row to its string in ``texts``."""
-
-    def __init__(self, comparison: Comparison, position: int, texts: Texts, codes: np.ndarray, column: pa.Array):
-        self.position = position
-        self.texts = texts
-        self.codes = codes
-        self.share = comparison.weights[position] / sum(comparison.weights)
-        self.floor = comparison.floors[position] if comparison.floors else 0.0
-        self.present = column.is_valid().to_numpy(zero_copy_only=False)
-        self.quick = texts.fits_word[codes]
-
-    def value_similarity(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        scores = self.texts.similarity(a, b)
-        return scores * (scores >= self.floor - 0.5 / COMPARISON_SCALE)
-
-    def similarity(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return self.value_similarity(self.codes[a], self.codes[b]) * (self.present[a] & self.present[b])
-
-    def least_loss(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        loss = self.texts.least_loss(self.codes[a], self.codes[b])
-        if self.floor:
-            np.maximum(loss, loss > 1 - self.floor + MARGIN, out=loss)
-        loss *= self.share
-        return loss
-
-
-class _Screen:
-    """One similarity over a batch of whole tiles. Pairs are row numbers in that batch."""
-
-    def __init__(
-        self, rows: pa.RecordBatch, values: dict, kind: type[Texts], comparison: Comparison, differing: str | None
-    ):
-        fields = {}
-        for position, name in enumerate(comparison.fields):
-            strings, codes = values[name]
-            fields[name] = _Field(comparison, position, kind(strings), codes, rows[name])
-        order = sorted(fields, key=lambda name: (name != differing, len(values[name][0])))
-        self.fields = [fields[name] for name in order]
-        self.lead_must_differ = differing is not None
-        cut = rows["_cut"].to_numpy() if "_cut" in rows.column_names else np.full(len(rows), comparison.cut)
-        self.allowed_loss = (1 - cut + MARGIN).astype(np.float32)
-        self.side = rows[SIDE].to_numpy()
-
-    def candidates(self, starts: np.ndarray) -> Iterator[Pairs]:
-        """The pairs of all tiles that are not ruled out at first sight."""
-        ends = np.append(starts[1:], len(self.side))
-        first_right = starts + np.add.reduceat(self.side == LEFT, starts, dtype=np.int64)
-        tile, row = ragged_ranges(starts, ends - starts)
-        first_partner = np.maximum(first_right[tile], row + 1)
-        partners = (ends[tile] - first_partner) * (self.side != RIGHT)
-        large = np.add.reduceat(partners, starts) > SMALL_TILE_PAIRS
-        yield ragged_ranges(first_partner, partners * ~large[tile])
-        for start, middle, end in zip(starts[large], first_right[large], ends[large]):
-            within = self.side[start] == WITHIN
-            yield from self._screen(np.arange(start, end if within else middle), np.arange(middle, end), within)
-
-    def _screen(self, left: np.ndarray, right: np.ndarray, within: bool) -> Iterator[Pairs]:
-        """Walk one tile in strips that share lead values, visiting only partners those values allow."""
-        lead = self.fields[0]
-        left, right = (rows[np.argsort(lead.codes[rows], kind="stable")] for rows in (left, right))
-        slack_table, left_value, right_value, remaining = self._lead_slack(left, right)
-        for top in range(0, len(left), STRIP_ROWS):
-            strip = np.arange(top, min(top + STRIP_ROWS, len(left)))
-            slacks = slack_table[left_value[top] : left_value[strip[-1]] + 1]
-            first = top + 1 if within else 0
-            columns = first + np.flatnonzero((slacks.max(axis=0) >= 0)[right_value[first:]])
-            for begin in range(0, len(columns), PATCH_COLUMNS):
-                patch = columns[begin : begin + PATCH_COLUMNS]
-                slack = slacks.take(right_value[patch], axis=1).take(left_value[strip] - left_value[top], axis=0)
-                if within and patch[0] <= strip[-1]:
-                    slack[:, :STRIP_ROWS][strip[:, None] >= patch[:STRIP_ROWS]] = -1
-                yield self._narrow(left[strip], right[patch], slack, remaining)
-
-    def _lead_slack(self, left: np.ndarray, right: np.ndarray) -> tuple:
-        """The loss still allowed per pair of lead values, each row's place in that table, and the other fields."""
-        lead, allowed_loss = self.fields[0], self.allowed_loss[left[0]]
-        left_codes, left_value = np.unique(lead.codes[left], return_inverse=True)
-        right_codes, right_value = np.unique(lead.codes[right], return_inverse=True)
-        if len(left_codes) * len(right_codes) > min(len(left) * len(right) / LEAD_REPETITION, MAX_LEAD_VALUE_PAIRS):
-            return np.full((1, 1), allowed_loss), 0 * left_value, 0 * right_value, self.fields
-        a = np.repeat(left_codes, len(right_codes))
-        b = np.tile(right_codes, len(left_codes))
-        slack = (allowed_loss - lead.share * (1 - lead.value_similarity(a, b))).astype(np.float32)
-        if self.lead_must_differ:
-            slack[a == b] = -1
-        return slack.reshape(len(left_codes), -1), left_value, right_value, self.fields[1:]
-
-    @staticmethod
-    def _narrow(left: np.ndarray, right: np.ndarray, slack: np.ndarray, fields: list[_Field]) -> Pairs:
-        """Charge the fields' bounds to a patch, and go on with a list once few of its pairs are alive."""
-        fields = list(fields)
-        alive = slack >= 0
-        while fields and np.count_nonzero(alive) * 12 > alive.size:
-            slack -= fields.pop(0).least_loss(left[:, None], right)
-            alive = slack >= 0
-        cells = np.flatnonzero(alive)
-        row = cells // len(right)
-        a, b, slack = left[row], right[cells - row * len(right)], slack.take(cells)
-        for field in fields:
-            slack -= field.least_loss(a, b)
-            alive = np.flatnonzero(slack >= 0)
-            a, b, slack = a[alive], b[alive], slack[alive]
-        return a, b
-
-    def check(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Replace bounds by exact scores, long texts last, dropping a pair as soon as it cannot pass."""
-        bounds = [field.least_loss(a, b) for field in self.fields]
-        slack = self.allowed_loss[a] - sum(bounds)
-        if self.lead_must_differ:
-            slack[self.fields[0].codes[a] == self.fields[0].codes[b]] = -1
-        alive = np.flatnonzero(slack >= 0)
-        scores = np.empty((len(a), len(self.fields)))
-        for quick, (field, bound) in product((True, False), zip(self.fields, bounds)):
-            due = alive[(field.quick[a[alive]] & field.quick[b[alive]]) == quick]
-            scores[due, field.position] = exact = field.similarity(a[due], b[due])
-            slack[due] += bound[due] - field.share * (1 - exact)
-            alive = alive[slack[alive] >= 0]
-        return a[alive], b[alive], scores[alive]

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import at_least, rounded
-from twinsift.functions.similarity import Measure, known_measures
+from twinsift.functions.similarity import Comparison, Measure, known_measures
 from twinsift.operators.blocking import candidate_pairs, similar_candidates
 from twinsift.operators.cleaning import comparable_columns
 from twinsift.operators.joins.similar_records import similar_pairs
-from twinsift.operators.joins.tile_scan import Comparison
 from twinsift.operators.pairs import compared_values
 from twinsift.settings import MatchSettings
 

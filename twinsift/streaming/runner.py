@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinsift.session import concurrently
 from twinsift.sources.versioned_table import VersionedTable
-from twinsift.workspace import new_folder
+from twinsift.workspace import new_folder, temporary_tables
 
 
 class StreamJob(ABC):
@@ -63,7 +63,8 @@ class StreamJob(ABC):
         batch.persist()
         try:
             batch.write.format("noop").mode("append").save()
-            self.write_batch(batch, batch_id + 1)
+            with temporary_tables(self.spark):
+                self.write_batch(batch, batch_id + 1)
         finally:
             batch.unpersist()
 

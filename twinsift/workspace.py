@@ -6,10 +6,17 @@ can be read column by column, and gives the optimizer its true size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from twinsift.sources import files
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; a local session without one gets a temporary folder."""
@@ -25,8 +32,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/twinsift-{application}/{label}-{uuid.uuid4().hex[:12]}"
+    parent = _temporary_folder.get() or f"{shared_folder(spark)}/twinsift-{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Put the tables stored inside the block in a folder made for the purpose, and remove that at its end."""
+    folder = new_folder(spark, "temporary")
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
