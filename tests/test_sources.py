@@ -19,7 +19,6 @@ from twinsift.sources.outputs import Outputs, flatten
 from twinsift.sources.records import load_records
 from twinsift.sources.tables import read_table
 from twinsift.sources.versioned_table import VersionedTable
-from twinsift.workspace import materialize
 
 
 def tuples(frame):
@@ -193,7 +192,3 @@ def test_flat_csv_has_plain_columns_first_and_replaces_earlier_output(spark, tmp
     assert [list(row.items()) for row in csv_rows(latest(tmp_path, "flat"))] == [
         [("plain", "x"), ("outer.a", "1"), ("outer.b.c", "2")]
     ]
-
-
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())

@@ -36,7 +36,7 @@ def merge_golden_records(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def flag_low_confidence_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the clusters that hang together by few or weak matches."""
-    links = materialize(_match_graph(spark, data_dir)[1], "links")
+    _, links = _match_graph(spark, data_dir)
     return audits.cluster_confidence(components.connected_components(links), links)
 
 
@@ -61,7 +61,7 @@ def contradicted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_cluster_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each vendor's place in its cluster by the shortest chain of matches to the first record."""
-    links = materialize(_match_graph(spark, data_dir)[1], "links")
+    _, links = _match_graph(spark, data_dir)
     return paths.shortest_chains(components.connected_components(links), links)
 
 
@@ -72,7 +72,8 @@ def star_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each vendor with at most one partner, best matches first."""
-    return greedy.one_to_one(_match_graph(spark, data_dir)[1])
+    _, links = _match_graph(spark, data_dir)
+    return greedy.one_to_one(links)
 
 
 def cluster_reviewed_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

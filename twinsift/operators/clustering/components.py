@@ -15,8 +15,8 @@ from twinsift.workspace import materialize
 
 
 def match_links(pair_file: DataFrame, records: DataFrame) -> DataFrame:
-    """The matches between two different known records, each once, with its ``strength``."""
-    return among_records(strongest_links(matched_pairs(pair_file)), records)
+    """The matches between two different known records, each once with its ``strength``, as a stored table."""
+    return materialize(among_records(strongest_links(matched_pairs(pair_file)), records), "links")
 
 
 def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -24,6 +24,7 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
 
     In every pass each node merges into the neighbour, or itself, with the lowest hash. That shrinks
     any graph by a constant factor, however long its chains. Each scope is a graph of its own.
+    ``links`` is read twice, so store it first if it is costly to compute.
     """
     merges: list[DataFrame] = []
 
@@ -35,14 +36,11 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
         return _union_find(edges).assign(**{column: edges[column].iloc[0] for column in scope})
 
     remaining = shrink(links.select(*scope, *PAIR), contract)
-    layout = remaining.selectExpr(*scope, "record1_id AS record_id", "record1_id AS cluster_id", "0L AS cluster_size")
-    clusters = materialize(finish(remaining, solve, layout.schema, scope), "clusters")
-    if not merges:
-        return clusters
-
+    layout = remaining.selectExpr(*scope, "record1_id AS record_id", "record1_id AS label")
+    clusters = finish(remaining, solve, layout.schema, scope)
     members = materialize(_undo_merges(clusters, merges, scope), "members")
     summary = [F.min("record_id").alias("cluster_id"), F.count("*").alias("cluster_size")]
-    return materialize(with_group_summary(members, [*scope, "label"], *summary).select(*layout.columns), "clusters")
+    return materialize(with_group_summary(members, [*scope, "label"], *summary).drop("label"), "clusters")
 
 
 def with_clusters(records: DataFrame, components: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -79,9 +77,8 @@ def _merged_edges(edges: DataFrame, targets: DataFrame, scope: Sequence[str]) ->
     return edges.where("record1_id != record2_id").select(*scope, *ordered_pair()).distinct()
 
 
-def _undo_merges(clusters: DataFrame, merges: Sequence[DataFrame], scope: Sequence[str]) -> DataFrame:
+def _undo_merges(labels: DataFrame, merges: Sequence[DataFrame], scope: Sequence[str]) -> DataFrame:
     """Give every original node the ``label`` of the node that it ended up in."""
-    labels = clusters.selectExpr(*scope, "record_id", "cluster_id AS label")
     for targets in reversed(merges):
         joined = targets.join(labels.withColumnRenamed("record_id", "target"), [*scope, "target"], "left")
         labels = joined.selectExpr(*scope, "record_id", "coalesce(label, target) AS label")
@@ -97,4 +94,4 @@ def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
         np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))
         while (root[root] != root).any():
             root = root[root]
-    return pd.DataFrame({"record_id": ids, "cluster_id": ids[root], "cluster_size": np.bincount(root)[root]})
+    return pd.DataFrame({"record_id": ids, "label": ids[root]})

@@ -39,7 +39,6 @@ def stars(records: DataFrame, links: DataFrame) -> DataFrame:
     Records with more links come first. One becomes a representative unless it is linked to an earlier
     representative; every other record joins the representative to which its link is strongest.
     """
-    links = materialize(links, "links")
     followers = _followers(links).withColumnRenamed("record_id", "partner_id")
     offers = both_directions(links).join(followers, "partner_id", "left_anti")
     best = offers.groupBy("record_id").agg(F.expr("min(struct(-strength, partner_id, strength)) AS best"))
@@ -67,7 +66,7 @@ def _followers(links: DataFrame) -> DataFrame:
         found.append(materialize(from_representatives.selectExpr("record2_id AS record_id").distinct(), "followers"))
         return _without(arcs, found[-1])
 
-    remaining = shrink(from_earlier_to_later, follow_the_unrivalled)
+    remaining = shrink(materialize(from_earlier_to_later, "arcs"), follow_the_unrivalled)
     found.append(finish(remaining, _followers_in_order, degrees.select("record_id").schema))
     return reduce(DataFrame.unionByName, found)
 

@@ -20,12 +20,15 @@ DEFAULT_MAX_LINKS_PER_TASK = 200_000
 
 
 def shrink(links: DataFrame, one_pass: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``one_pass``, which returns the links still open, until they fit one task."""
+    """Apply ``one_pass``, which returns the links still open, once and then until they fit one task.
+
+    A pass reads its links several times, so ``links`` should be a stored table.
+    """
     limit = int(links.sparkSession.conf.get(MAX_LINKS_PER_TASK, str(DEFAULT_MAX_LINKS_PER_TASK)))
-    remaining, size = materialize_counted(links, "links")
-    while size > limit:
-        remaining, size = materialize_counted(one_pass(remaining), "links")
-    return remaining
+    while True:
+        links, remaining = materialize_counted(one_pass(links), "links")
+        if remaining <= limit:
+            return links
 
 
 def finish(

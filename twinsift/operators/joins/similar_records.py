@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.scores import PAIR, at_least, ordered_pair
 from twinsift.functions.similarity import Comparison, Measure
 from twinsift.operators.joins import near_values, substring_index
-from twinsift.operators.joins.blocks import ROWS_PER_SLICE, SIDE, cut_into_tiles, with_sides
+from twinsift.operators.joins.blocks import ROWS_PER_SLICE, SIDE, block_sizes, cut_into_tiles, with_sides
 from twinsift.operators.joins.skew import Salter
 from twinsift.operators.joins.tile_scan import scan_tiles
 from twinsift.session import parallelism
@@ -53,7 +53,7 @@ def similar_pairs(
     ``scope`` columns are paired. ``record_id`` may be of any orderable type, structs included.
     """
     search = _Search(_sided_rows(records, others, comparison, scope), comparison, scope)
-    large = near_values.worth_indexing(records.sparkSession, search.sweep_cost)
+    large = search.outgrows_sweep()
     indexed = [measure for measure in measures if large and search.fields_to_follow(measure)]
     swept = [measure for measure in measures if measure not in indexed]
     found = [search.by_index(measure) for measure in indexed] + ([search.by_sweep(swept)] if swept else [])
@@ -97,9 +97,11 @@ class _Search:
     def __init__(self, rows: DataFrame, comparison: Comparison, scope: Sequence[str]):
         census = Observation()
         estimates = F.array(*[F.approx_count_distinct(field, 0.1) for field in comparison.fields])
-        self.rows = materialize(rows.observe(census, F.count("*").alias("size"), estimates.alias("values")), "search")
+        observed = rows.observe(census, F.count("*").alias("size"), estimates.alias("values"))
+        # A stored constant gives the whole table a block key that the optimizer cannot fold away.
+        self.rows = materialize(observed.withColumn("_table", F.lit(0)), "search")
+        self.scope = [*scope, "_table"]
         self.comparison = comparison
-        self.scope = list(scope)
         self.size = census.get["size"]
         self.distinct_values = dict(zip(comparison.fields, census.get["values"]))
 
@@ -108,11 +110,16 @@ class _Search:
         self.anchor = next(iter(self.weights))
         self.allowed_loss = (1 - comparison.cut) * sum(comparison.weights)
 
-    @property
-    def sweep_cost(self) -> float:
-        """The number of single values that would take about as long to screen."""
+    def outgrows_sweep(self) -> bool:
+        """Whether the average row has so many possible partners that an index pays."""
+        spark = self.rows.sparkSession
         anchor_repeats = self.size > RECORDS_PER_ANCHOR_VALUE * self.distinct_values[self.anchor]
-        return self.size / ANCHOR_SPEED_UP if anchor_repeats else self.size
+        speed_up = ANCHOR_SPEED_UP if anchor_repeats else 1
+        if not near_values.worth_indexing(spark, self.size / speed_up):
+            return False
+        scopes = block_sizes(self.rows, self.scope)
+        pairs = scopes.selectExpr("sum(double(left_rows) * right_rows)").first()[0]
+        return near_values.worth_indexing(spark, pairs / self.size / speed_up)
 
     def fields_to_follow(self, measure: Measure) -> dict[str, float]:
         """Similarities by field of which every passing pair reaches one; empty if no index can find them.
@@ -139,17 +146,16 @@ class _Search:
 
     def by_sweep(self, measures: Sequence[Measure]) -> DataFrame:
         """Scan equal anchor values in small tiles, and different ones in large tiles that keep values together."""
-        keys = [*self.scope, "_block"]
         near_rows = self._slice_rows(NEAR_SLICE_RATIO)
-
-        by_value = self.rows.withColumn("_block", F.coalesce(self.anchor, F.lit("")))
+        keys = [*self.scope, "_anchor"]
+        by_value = self.rows.withColumn("_anchor", F.coalesce(self.anchor, F.lit("")))
         small_tiles = cut_into_tiles(by_value, keys, F.xxhash64("record_id"), near_rows)
-        equal = scan_tiles(small_tiles, keys, self.comparison, measures)
+        equal = scan_tiles(small_tiles, keys, self.comparison, measures).drop("_anchor")
 
-        salted = Salter(self.rows, [self.anchor], near_rows).deal(self.rows).withColumn("_block", F.lit(""))
-        large_tiles = cut_into_tiles(salted, keys, F.xxhash64(self.anchor, "_salt"), self._slice_rows(1))
-        different = scan_tiles(large_tiles, keys, self.comparison, measures, differing=self.anchor)
-        return different.unionByName(equal).drop("_block")
+        salted = Salter(self.rows, [self.anchor], near_rows).deal(self.rows)
+        large_tiles = cut_into_tiles(salted, self.scope, F.xxhash64(self.anchor, "_salt"), self._slice_rows(1))
+        different = scan_tiles(large_tiles, self.scope, self.comparison, measures, differing=self.anchor)
+        return different.unionByName(equal)
 
     def _decisive_floors(self) -> dict[str, float]:
         """The floors of the most varied fields, so many that missing them all loses too much."""

@@ -62,7 +62,7 @@ def _cluster(records: DataFrame, matching: MatchSettings, ensemble: EnsembleSett
     grouped = materialize(exact_groups(cleaned, fields), "copies")
     scores = run_matchers(grouped.where("record_id = kept_id"), matching).scores
     matches = final_pairs(merge_scores(scores, reported_score_types(matching)), ensemble).where("is_match")
-    clusters = connected_components(matches).selectExpr("record_id AS kept_id", "cluster_id")
+    clusters = connected_components(materialize(matches, "matches")).selectExpr("record_id AS kept_id", "cluster_id")
 
     copies = salted_lookup(grouped.select("record_id", "kept_id"), clusters, ["kept_id"], "left")
     return records.join(copies, "record_id", "left").select(

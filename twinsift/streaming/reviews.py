@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsift.operators.joins.skew import salted_lookup
 from twinsift.operators.payloads import malformed_lines, parse_payloads, readable_payloads
 from twinsift.operators.review import doubtful_payloads, parse_replies
 from twinsift.session import concurrently
@@ -49,12 +50,10 @@ class ReviewVerdicts(StreamJob):
         deadline = F.col("queued_at") + timedelta(seconds=self.deadline_seconds)
         in_time = F.col("answer.replied_at").between(F.col("queued_at"), deadline)
         status = F.when(F.isnull("answer"), "overdue").otherwise("answered")
-        return (
-            queued.join(self.answers.read(), "payload_id", "left")
-            .groupBy("payload_id", "queued_at")
-            .agg(F.min(F.when(in_time, F.col("answer"))).alias("answer"))
-            .select("payload_id", "queued_at", status.alias("status"), "answer.reply_id", "answer.llm_verdict")
-        )
+        answers = salted_lookup(self.answers.read(), queued, ["payload_id"])
+        first_answers = answers.where(in_time).groupBy("payload_id").agg(F.min("answer").alias("answer"))
+        decided = queued.join(first_answers, "payload_id", "left").withColumn("status", status)
+        return decided.select("payload_id", "queued_at", "status", "answer.reply_id", "answer.llm_verdict")
 
     def result(self) -> DataFrame:
         return self.verdicts.read()

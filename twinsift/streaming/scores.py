@@ -10,6 +10,7 @@ from twinsift.operators.joins.skew import with_group_summary
 from twinsift.operators.pairs import both_directions
 from twinsift.settings import EnsembleSettings
 from twinsift.streaming.runner import StreamJob
+from twinsift.workspace import materialize
 
 HOUR_IN_MICROSECONDS = 3_600_000_000
 
@@ -82,12 +83,13 @@ class ClusterUpdates(StreamJob):
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         if self.members.version is None:
-            self.members.add(connected_components(batch.distinct()).drop("cluster_size"), version)
+            self.members.add(connected_components(batch).drop("cluster_size"), version)
             return
         # Clusters only ever merge, so a replaced row still ties its record to the right cluster.
         stored = self.members.read_unmerged()
         ties = stored.join(both_directions(batch), "record_id", "left_semi").toDF(*PAIR)
-        merged = connected_components(ties.unionByName(batch).distinct()).drop("cluster_size")
+        links = materialize(ties.unionByName(batch).distinct(), "links")
+        merged = connected_components(links).drop("cluster_size")
 
         # The id of a stored cluster stood in for all its members; they follow it if it has changed.
         renamed = merged.where("record_id != cluster_id").toDF("cluster_id", "new_id")
