@@ -22,8 +22,9 @@ from twinsift.jobs.streams_sql import CHECKED_CHANGES_SQL
 from twinsift.operators.joins.near_values import INDEX_ABOVE
 from twinsift.operators.matchers import registry
 from twinsift.operators.matchers.fuzzy import fuzzy_pairs
-from twinsift.operators.matchers.graph import graph_pairs, node_label
+from twinsift.operators.matchers.graph import graph_pairs
 from twinsift.operators.matchers.linking import apply_match_changes
+from twinsift.operators.value_graph import node_label
 from twinsift.session import small_frame
 from twinsift.settings import VENDOR_BLOCKING_RULES, Field, GraphSettings, MatchSettings
 

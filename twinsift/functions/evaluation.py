@@ -13,5 +13,5 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     parse or an edit distance for every mention. It cannot push one through a generator.
     """
     packed = F.struct(*[column.alias(name) for name, column in columns.items()])
-    generated = rows.withColumn("_once", F.explode(F.array(packed)))
+    generated = rows.withColumn("_once", packed).withColumn("_once", F.explode(F.array("_once")))
     return generated.withColumns({name: F.col("_once")[name] for name in columns}).drop("_once")

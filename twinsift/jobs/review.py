@@ -100,10 +100,10 @@ def live_model_review(
         raise ValueError(f"Pass a model, or name an endpoint in the session setting {MODEL_SETTING}.")
     outputs = Outputs(spark, "live_review", output_dir)
     verdicts = VersionedTable(spark, f"{outputs.root}/verdicts", ["payload_id"])
-    requests, latest = _requests(spark, data_dir), verdicts.version
-    if latest is not None:
+    requests = _requests(spark, data_dir)
+    if verdicts.version is not None:
         requests = requests.join(verdicts.read().where("is_valid"), "payload_id", "left_anti")
-    verdicts.add(review.verdicts_of_calls(ask_model(requests, model)), 0 if latest is None else latest + 1)
+    verdicts.add(review.verdicts_of_calls(ask_model(requests, model)), verdicts.next_version)
     return verdicts.read().drop("is_valid")
 
 

@@ -33,7 +33,8 @@ class PairClassifier:
         extremes = [([0.0] * len(features), False), ([1.0] * len(features), True)]
         added = small_frame(examples.sparkSession, extremes, "evidence array<double>, is_same boolean")
         rows = examples.select(F.array(*features).alias("evidence"), "is_same").unionByName(added)
-        vectors = rows.select(array_to_vector(F.col("evidence")), F.col("is_same").cast("double"))
+        # Every step of the fit visits every partition, so they are sized by the data.
+        vectors = rows.hint("rebalance").select(array_to_vector(F.col("evidence")), F.col("is_same").cast("double"))
         learner = LogisticRegression(regParam=regularization, tol=TOLERANCE, family="binomial")
         return cls(features, learner.fit(vectors.toDF("features", "label")))
 

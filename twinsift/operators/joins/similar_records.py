@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.scores import PAIR, at_least, ordered_pair
 from twinsift.functions.similarity import Comparison, Measure
 from twinsift.operators.joins import near_values, substring_index
-from twinsift.operators.joins.blocks import ROWS_PER_SLICE, SIDE, block_sizes, cut_into_tiles, with_sides
+from twinsift.operators.joins.blocks import LEFT, RIGHT, ROWS_PER_SLICE, SIDE, block_sizes, cut_into_tiles, with_sides
 from twinsift.operators.joins.skew import Salter
 from twinsift.operators.joins.tile_scan import scan_tiles
 from twinsift.session import parallelism
@@ -30,6 +30,8 @@ from twinsift.workspace import materialize
 # Edits per character up to which an index is highly selective.
 SELECTIVE_EDIT_RATE = 0.14
 MAX_ANCHOR_LOSS = 0.4
+# Records with a longer field are swept: that lets their other fields spare them the slow comparison.
+LONG_FIELD = 64
 # A sweep runs this many times faster if the anchor has at least so many records per value.
 ANCHOR_SPEED_UP, RECORDS_PER_ANCHOR_VALUE = 5, 10
 
@@ -56,7 +58,11 @@ def similar_pairs(
     large = search.outgrows_sweep()
     indexed = [measure for measure in measures if large and search.fields_to_follow(measure)]
     swept = [measure for measure in measures if measure not in indexed]
-    found = [search.by_index(measure) for measure in indexed] + ([search.by_sweep(swept)] if swept else [])
+    found = [search.by_index(measure) for measure in indexed]
+    if indexed:
+        found.append(search.by_sweep(indexed, search.rows_with_long_partners()))
+    if swept:
+        found.append(search.by_sweep(swept, search.rows))
     return _passing(reduce(DataFrame.unionByName, found), comparison, scope)
 
 
@@ -108,6 +114,7 @@ class _Search:
         weights = {field: weight for field, weight in zip(comparison.fields, comparison.weights) if weight > 0}
         self.weights = {field: weights[field] for field in sorted(weights, key=self.distinct_values.get)}
         self.anchor = next(iter(self.weights))
+        self.is_long = F.greatest(F.lit(0), *map(F.length, comparison.fields)) > LONG_FIELD
         self.allowed_loss = (1 - comparison.cut) * sum(comparison.weights)
 
     def outgrows_sweep(self) -> bool:
@@ -131,9 +138,9 @@ class _Search:
         return thresholds if all(substring_index.chunk_size(measure, thresholds[field]) for field in fields) else {}
 
     def by_index(self, measure: Measure) -> DataFrame:
-        """Scan the pairs that are near in some field. The first such field reports a pair, so none repeats."""
+        """Scan the pairs of short records that are near in some field. Only the first such field reports a pair."""
         thresholds = self.fields_to_follow(measure)
-        held = near_values.held_values(self.rows, list(thresholds))
+        held = near_values.held_values(self.rows.where(~self.is_long), list(thresholds))
         routes = near_values.near_routes(near_values.count_values(held), measure, thresholds)
         blocks = near_values.follow_routes(held, routes)
         keys = [*self.scope, *near_values.NEAR_BLOCK]
@@ -144,15 +151,21 @@ class _Search:
         near = [F.when(at_least(similarity[field], threshold), field) for field, threshold in thresholds.items()]
         return found.where(F.col("_field") == F.coalesce(*near)).drop(*near_values.NEAR_BLOCK)
 
-    def by_sweep(self, measures: Sequence[Measure]) -> DataFrame:
+    def rows_with_long_partners(self) -> DataFrame:
+        """The rows arranged as tables of their own, in which long records meet each other and the short ones."""
+        long_side = F.when(self.is_long, F.col(SIDE)).otherwise(-F.col(SIDE))
+        mixed = self.rows.withColumns({"_table": long_side + 2, SIDE: F.when(self.is_long, LEFT).otherwise(RIGHT)})
+        return self.rows.where(self.is_long).unionByName(mixed)
+
+    def by_sweep(self, measures: Sequence[Measure], rows: DataFrame) -> DataFrame:
         """Scan equal anchor values in small tiles, and different ones in large tiles that keep values together."""
         near_rows = self._slice_rows(NEAR_SLICE_RATIO)
         keys = [*self.scope, "_anchor"]
-        by_value = self.rows.withColumn("_anchor", F.coalesce(self.anchor, F.lit("")))
+        by_value = rows.withColumn("_anchor", F.coalesce(self.anchor, F.lit("")))
         small_tiles = cut_into_tiles(by_value, keys, F.xxhash64("record_id"), near_rows)
         equal = scan_tiles(small_tiles, keys, self.comparison, measures).drop("_anchor")
 
-        salted = Salter(self.rows, [self.anchor], near_rows).deal(self.rows)
+        salted = Salter(rows, [self.anchor], near_rows).deal(rows)
         large_tiles = cut_into_tiles(salted, self.scope, F.xxhash64(self.anchor, "_salt"), self._slice_rows(1))
         different = scan_tiles(large_tiles, self.scope, self.comparison, measures, differing=self.anchor)
         return different.unionByName(equal)

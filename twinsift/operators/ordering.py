@@ -27,8 +27,10 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
-    """The first ``limit`` rows, led by their rank from 1. Only those rows reach the window."""
-    return rows.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
+    """The first ``limit`` rows, led by their rank from 1."""
+    # The few rows that the limit leaves form one sorted partition, in which these ids count from 0.
+    place = (F.monotonically_increasing_id() + 1).cast("int")
+    return rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order).select(place.alias(rank), "*")
 
 
 def top_per_group(

@@ -44,8 +44,9 @@ class HostedModel:
         body = {"messages": [{"role": "user", "content": prompt}]}
         body |= {name: value for name, value in options.items() if value is not None}
         credential = f"Bearer {key}" if settings.api_key_header == "Authorization" else key
-        headers = {"Content-Type": "application/json", settings.api_key_header: credential}
-        return urllib.request.Request(settings.url, json.dumps(body).encode(), headers)
+        request = urllib.request.Request(settings.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
+        request.add_unredirected_header(settings.api_key_header, credential)
+        return request
 
 
 def configured_model(spark: SparkSession) -> HostedModel | None:

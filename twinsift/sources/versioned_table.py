@@ -52,23 +52,23 @@ class VersionedTable:
         writes = self._live_writes()
         return writes[-1].version if writes else None
 
-    def has(self, version: int) -> bool:
-        """Whether this version or a later one is written."""
+    @property
+    def next_version(self) -> int:
+        """The lowest version that may still be written."""
         latest = self.version
-        return latest is not None and latest >= version
+        return 0 if latest is None else latest + 1
 
     def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Publish ``rows`` as the whole table and return them as stored.
 
         ``check`` sees the written rows before anyone else can; if it raises, nothing is published.
         """
-        latest = self.version
-        self._write(rows, 0 if latest is None else latest + 1, SNAPSHOT, check)
+        self._write(rows, self.next_version, SNAPSHOT, check)
         return self.read()
 
     def add(self, rows: DataFrame, version: int) -> None:
         """Append or upsert rows, one per key, unless ``version`` is already written."""
-        if self.has(version):
+        if version < self.next_version:
             return
         self._write(rows, version, CHANGES)
         if self.keys and len(self._live_writes()) > self.compact_after:
