@@ -5,60 +5,65 @@ from pyspark.sql import DataFrame, SparkSession
 from twinsift.jobs.inputs import queued_lines, raw_replies
 from twinsift.settings import VENDOR_BLOCKING_RULES, EnsembleSettings, MatchSettings, ReviewBands
 from twinsift.sources import tables
+from twinsift.sources.outputs import Outputs
 from twinsift.sources.tables import read_table
 from twinsift.streaming.feed import CleanFeed, DoubleEntries, ScreenNewVendors, UpsertRecords
 from twinsift.streaming.reviews import ReviewVerdicts
 from twinsift.streaming.runner import Replay, backfill
 from twinsift.streaming.scores import ClusterUpdates, EnsembleScores, MatcherHourly
-from twinsift.workspace import new_folder
 
 
-def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate, de-duplicate and clean vendor changes as they arrive."""
-    return backfill(CleanFeed(spark, new_folder(spark, "clean_feed")), _feed(spark, data_dir))
+    folder = Outputs(spark, "clean_feed", output_dir).folder
+    return backfill(CleanFeed(spark, folder), _feed(spark, data_dir))
 
 
-def stream_upsert_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the cleaned master current from late and repeated changes."""
-    master = read_table(spark, data_dir, "vendor_records")
-    return backfill(UpsertRecords(spark, new_folder(spark, "live_master"), master), _feed(spark, data_dir))
+    folder = Outputs(spark, "live_master", output_dir).folder
+    job = UpsertRecords(spark, folder, read_table(spark, data_dir, "vendor_records"))
+    return backfill(job, _feed(spark, data_dir))
 
 
-def stream_screen_new_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_screen_new_vendors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Screen vendors against the master as they are entered, and raise an alert for each likely duplicate."""
-    master = read_table(spark, data_dir, "vendor_records")
+    folder = Outputs(spark, "screening", output_dir).folder
     settings = MatchSettings(blocking_rules=VENDOR_BLOCKING_RULES)
-    return backfill(ScreenNewVendors(spark, new_folder(spark, "screening"), master, settings), _feed(spark, data_dir))
+    job = ScreenNewVendors(spark, folder, read_table(spark, data_dir, "vendor_records"), settings)
+    return backfill(job, _feed(spark, data_dir))
 
 
-def stream_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_double_entries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Catch the same vendor being entered under two ids within a week."""
-    return backfill(DoubleEntries(spark, new_folder(spark, "double_entries")), _feed(spark, data_dir))
+    folder = Outputs(spark, "double_entries", output_dir).folder
+    return backfill(DoubleEntries(spark, folder), _feed(spark, data_dir))
 
 
-def stream_ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ensemble_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each pair's final score and decision current while the matchers report at different times."""
-    job = EnsembleScores(spark, new_folder(spark, "live_pairs"), EnsembleSettings())
-    return backfill(job, _scores(spark, data_dir))
+    folder = Outputs(spark, "live_pairs", output_dir).folder
+    return backfill(EnsembleScores(spark, folder, EnsembleSettings()), _scores(spark, data_dir))
 
 
-def stream_matcher_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_matcher_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch each matcher's volume, missing scores and acceptances hour by hour."""
-    job = MatcherHourly(spark, new_folder(spark, "matcher_hours"), accept_from=EnsembleSettings.threshold)
-    return backfill(job, _scores(spark, data_dir))
+    folder = Outputs(spark, "matcher_hours", output_dir).folder
+    return backfill(MatcherHourly(spark, folder, accept_from=EnsembleSettings.threshold), _scores(spark, data_dir))
 
 
-def stream_cluster_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cluster_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep clusters current as near-certain matches arrive, merging those that a new match bridges."""
-    job = ClusterUpdates(spark, new_folder(spark, "live_clusters"), link_from=ReviewBands.auto_match)
-    return backfill(job, _scores(spark, data_dir))
+    folder = Outputs(spark, "live_clusters", output_dir).folder
+    return backfill(ClusterUpdates(spark, folder, link_from=ReviewBands.auto_match), _scores(spark, data_dir))
 
 
-def stream_review_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join queued pairs with their replies as both arrive, and mark those not answered within an hour."""
+    folder = Outputs(spark, "live_verdicts", output_dir).folder
     lines = Replay(queued_lines(spark, data_dir), tables.PAYLOAD_LINES, "queued_at")
     replies = Replay(raw_replies(spark, data_dir), tables.REVIEW_REPLIES, "replied_at")
-    return backfill(ReviewVerdicts(spark, new_folder(spark, "live_verdicts"), ReviewBands()), lines, replies)
+    return backfill(ReviewVerdicts(spark, folder, ReviewBands()), lines, replies)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> Replay:
