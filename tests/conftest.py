@@ -10,6 +10,7 @@ from twinsift.session import build_session
 def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Results must not depend on the session's zone; this one has a half-hour offset.

@@ -13,7 +13,7 @@ from twinsift.jobs import reporting, review
 from twinsift.jobs.review_sql import FLAT_PAYLOADS_SQL
 from twinsift.operators.payloads import read_payload_files
 from twinsift.operators.review import parse_replies, with_bands
-from twinsift.plans.report import build_report, read_log, read_pair_file, render_report
+from twinsift.plans.report import read_log
 from twinsift.session import small_frame
 from twinsift.settings import ModelSettings, ReviewBands
 from twinsift.sources.language_model import MODEL_SETTING, HostedModel, ask_with_retries, configured_model
@@ -164,7 +164,7 @@ def test_narrative_by_model_or_by_template(spark, sample, sample_dir):
 
 
 def test_report_shows_missing_sources_as_not_available(spark, tmp_path):
-    log = read_log(spark, str(tmp_path / "no.log"))
-    pairs = read_pair_file(spark, str(tmp_path / "none"), "id int")
-    text = render_report(build_report(spark, log, pairs, ReviewBands()))
+    assert reporting.run_report(spark, str(tmp_path / "nowhere"), str(tmp_path)).first() == (*[None] * 8, [])
+    text = latest(tmp_path, "report.txt").read_text()
     assert "total_records: N/A" in text and "average_final_score: N/A" in text
+    assert read_log(spark, str(tmp_path / "no.log")) is None

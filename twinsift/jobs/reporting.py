@@ -1,6 +1,7 @@
 """Jobs that report on past runs from their logs and their final pairs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from twinsift.operators import logs, summaries
 from twinsift.operators.pairs import matched_pairs, with_boolean_match
@@ -9,8 +10,12 @@ from twinsift.session import small_frame
 from twinsift.settings import ReviewBands
 from twinsift.sources.language_model import LanguageModel, configured_model
 from twinsift.sources.outputs import Outputs
-from twinsift.sources.tables import read_table
+from twinsift.sources.tables import read_table, read_table_if_present
 
+PAIR_FILE = (
+    "record1_id bigint, record2_id bigint, final_score double, is_match boolean, levenshtein_score double, "
+    "jaro_winkler_score double, token_set_ratio_score double, graph_score double, exact_score double"
+)
 REPORT_SCHEMA = (
     "total_records bigint, record_pairs_evaluated bigint, matched_pairs bigint, clusters_formed bigint, "
     "total_final_pairs bigint, total_matched_pairs bigint, average_final_score double, llm_review_required bigint, "
@@ -19,12 +24,16 @@ REPORT_SCHEMA = (
 
 
 def run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the earlier run's pairs as CSV with a text report on that file and the log; return its figures."""
-    pairs = with_boolean_match(read_table(spark, data_dir, "prior_results"))
+    """Publish the earlier run's pairs as CSV with a text report on that file and the log; return its figures.
+
+    The figures of a table that is missing are shown as N/A.
+    """
     outputs = Outputs(spark, "report", output_dir)
-    outputs.csv(pairs, "final_pairs")
-    pair_file = read_pair_file(spark, outputs.path("final_pairs"), pairs.schema)
-    report = build_report(spark, read_table(spark, data_dir, "run_log_lines"), pair_file, ReviewBands())
+    pairs = read_table_if_present(spark, data_dir, "prior_results")
+    if pairs is not None:
+        outputs.csv(with_boolean_match(pairs).to(StructType.fromDDL(PAIR_FILE)), "final_pairs")
+    pair_file = read_pair_file(spark, outputs.path("final_pairs"), PAIR_FILE)
+    report = build_report(spark, read_table_if_present(spark, data_dir, "run_log_lines"), pair_file, ReviewBands())
     outputs.text(render_report(report), "report.txt")
     top_ids = [record["representative_id"] for record in report.top_records]
     return small_frame(spark, [(*report.figures.values(), top_ids)], REPORT_SCHEMA)

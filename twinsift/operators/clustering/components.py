@@ -28,14 +28,14 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     """
     merges: list[DataFrame] = []
 
-    def contract(edges: DataFrame) -> DataFrame:
+    def merge_neighbours(edges: DataFrame) -> DataFrame:
         merges.append(materialize(_merge_targets(edges, scope, seed=len(merges)), "merges"))
         return _merged_edges(edges, merges[-1], scope)
 
     def solve(edges: pd.DataFrame) -> pd.DataFrame:
         return _union_find(edges).assign(**{column: edges[column].iloc[0] for column in scope})
 
-    remaining = shrink(links.select(*scope, *PAIR), contract)
+    remaining = shrink(links.select(*scope, *PAIR), merge_neighbours)
     layout = remaining.selectExpr(*scope, "record1_id AS record_id", "record1_id AS label")
     clusters = finish(remaining, solve, layout.schema, scope)
     members = materialize(_undo_merges(clusters, merges, scope), "members")

@@ -33,8 +33,12 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Tasks for a stage whose cost lies in computation, which adaptive coalescing cannot see."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """Tasks for a stage whose cost lies in computation, which adaptive coalescing cannot see.
+
+    That is one per core, or ``spark.sql.shuffle.partitions`` where it is set higher.
+    """
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(configured or 1), spark.sparkContext.defaultParallelism)
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

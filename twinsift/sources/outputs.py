@@ -1,8 +1,8 @@
 """The files that a job leaves behind.
 
 Each run writes into a folder of its own under the output root. Once an output is complete, the small
-file ``<root>/latest/<name>`` is pointed at it. A new output thus replaces the earlier one in one step, a
-failed run leaves it in force, and nothing under a path that the user gave is ever deleted.
+file ``<root>/latest/<name>`` is pointed at it. A new output thus replaces the earlier one as a whole, a
+failed run leaves that in force, and nothing under a path that the user gave is ever deleted.
 """
 
 import json

@@ -1,7 +1,13 @@
 """The vendor tables of a data folder, and the declared schemas of those that also arrive as streams."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from twinsift.sources import files
+
+logger = logging.getLogger(__name__)
+
 VENDOR_FEED = (
     "change_id bigint, record_id bigint, change_type string, name string, address string, city string, "
     "phone string, category string, changed_at timestamp, arrived_at timestamp"
@@ -18,3 +24,11 @@ REVIEW_REPLIES = (
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<data_dir>/<name>.parquet``, a file or a folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_table_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The table, or None with a warning, for jobs that can do without it."""
+    if files.exists(spark, f"{data_dir}/{name}.parquet"):
+        return read_table(spark, data_dir, name)
+    logger.warning("Table %s is missing from %s", name, data_dir)
+    return None

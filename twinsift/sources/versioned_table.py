@@ -3,6 +3,7 @@
 Each write goes to a new numbered folder and counts only once its marker file exists, so a reader never
 sees half of one. A streaming job passes its batch number as the version, which makes a replayed batch
 a no-op. Folders are never rewritten or removed; those before the latest snapshot may be archived.
+A table has one writer at a time.
 """
 
 import uuid
