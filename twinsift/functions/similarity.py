@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from twinsift.functions.scores import total
-from twinsift.functions.vectorized import JaroWinklerTexts, LevenshteinTexts, Texts, TokenSetTexts, compare_arrays
+from twinsift.functions.text_arrays import Texts
+from twinsift.functions.vectorized import JaroWinklerTexts, LevenshteinTexts, TokenSetTexts, compare_arrays
 
 logger = logging.getLogger(__name__)
 
@@ -44,6 +45,7 @@ class Measure:
 
     @property
     def score_type(self) -> str:
+        """The name under which its scores are reported."""
         return f"{self.name}_score"
 
 

@@ -1,11 +1,8 @@
-"""String similarities over whole Arrow batches.
+"""The three string similarities over whole batches, with the bounds by which joins skip pairs.
 
-Each class holds the distinct strings of a batch and compares them by index arrays. The exact scores
-use bit-parallel algorithms (Myers 1999; Hyyrö 2004) and advance all pairs by one character per numpy
-step. ``least_loss`` is a cheap lower bound on ``1 - similarity`` that joins use to skip pairs.
+The exact scores use bit-parallel algorithms and advance all pairs by one character per numpy step.
 """
 
-from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -13,140 +10,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from twinsift.functions.text import SPACE
+from twinsift.functions.text_arrays import WORD_BITS, Texts, encode, ragged_ranges
 
-BITS = 64
-TABLED_SYMBOLS = 255
-PAIRS_PER_CHUNK = 16_384
+# Winkler's bonus: above this Jaro similarity, each common leading character, up to so many, closes this
+# share of the gap to 1.
+BONUS_ABOVE, BONUS_CHARACTERS, BONUS_SHARE = 0.7, 4, 0.1
 
 
-def ragged_ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Concatenate ``range(start, start + count)``; also return the range that each element came from."""
-    origin = np.repeat(np.arange(len(counts)), counts)
-    return origin, np.arange(len(origin)) + (starts - np.cumsum(counts) + counts)[origin]
-
-
-def _low_bits(counts: np.ndarray, dtype: type) -> np.ndarray:
-    return (np.ones(1, dtype) << counts.astype(dtype)) - 1
-
-
-def _count_bits(masks: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(masks).astype(np.int64)
-
-
-class Texts:
-    """Strings as one array of symbols, numbered from the most frequent character on."""
-
-    def __init__(self, strings: pa.Array):
-        joined = "".join(strings.to_numpy(zero_copy_only=False))
-        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        frequency = np.bincount(points, minlength=1)
-        alphabet = np.flatnonzero(frequency)
-        frequency[alphabet[np.argsort(-frequency[alphabet])]] = np.arange(len(alphabet))
-        self.alphabet_size = len(alphabet)
-        self.symbols = frequency[points]
-        self.length = pc.utf8_length(strings).to_numpy().astype(np.int64)
-        self.start = np.cumsum(self.length) - self.length
-        self._wide_positions: dict[int, dict[int, int]] = {}
-
-    def similarity(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The exact similarity of strings ``a[i]`` and ``b[i]``."""
-        swap = self.length[a] < self.length[b]
-        longer, shorter = np.where(swap, b, a), np.where(swap, a, b)
-        result = np.ones(len(a))
-        narrow = self.fits_word[longer]
-        for dtype, chosen in ((np.uint64, narrow), (object, ~narrow)):
-            rows = np.flatnonzero(chosen & (a != b))
-            lengths = self.length[shorter[rows]]
-            rows = rows[np.argsort(lengths.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")[::-1]]
-            for begin in range(0, len(rows), PAIRS_PER_CHUNK):
-                chunk = rows[begin : begin + PAIRS_PER_CHUNK]
-                result[chunk] = self._score(longer[chunk], shorter[chunk], dtype)
-        return result
-
-    def least_loss(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """A lower bound on ``1 - similarity``; ``a`` and ``b`` broadcast against each other."""
-        raise NotImplementedError
-
-    def _score(self, longer: np.ndarray, shorter: np.ndarray, dtype: type) -> np.ndarray:
-        raise NotImplementedError
-
-    def _steps(self, longer: np.ndarray, shorter: np.ndarray, dtype: type) -> Iterator[np.ndarray]:
-        """For each character of the shorter strings, the bits at which the longer ones hold it.
-
-        Pairs come sorted by falling length of the shorter string, so each step covers a prefix of them.
-        Strings that do not fit a machine word use Python's unbounded integers.
-        """
-        lengths, starts = self.length[shorter], self.start[shorter]
-        active = np.searchsorted(-lengths, -np.arange(lengths[0]))
-        if dtype is object:
-            lookups = [self._positions_in(string) for string in longer.tolist()]
-            for step, count in enumerate(active):
-                symbols = self.symbols[starts[:count] + step].tolist()
-                yield np.array([lookup.get(symbol, 0) for lookup, symbol in zip(lookups, symbols)], object)
-        else:
-            table, columns, width = self._position_table
-            rows = longer * width
-            for step, count in enumerate(active):
-                yield table.take(rows[:count] + columns[step:].take(starts[:count]))
-
-    @cached_property
-    def fits_word(self) -> np.ndarray:
-        """Which strings are scored in machine words; the others take many times longer."""
-        fits = self.length <= BITS
-        fits[np.searchsorted(self.start, np.flatnonzero(self.symbols >= TABLED_SYMBOLS), side="right") - 1] = False
-        return fits
-
-    @cached_property
-    def _position_table(self) -> tuple[np.ndarray, np.ndarray, int]:
-        width = min(self.alphabet_size, TABLED_SYMBOLS) + 1
-        columns = np.minimum(self.symbols, TABLED_SYMBOLS).astype(np.uint8)
-        string, index = ragged_ranges(self.start, self.length * self.fits_word)
-        table = np.zeros(len(self.length) * width, np.uint64)
-        np.add.at(table, string * width + columns[index], 1 << (index - self.start[string]).astype(np.uint64))
-        return table, columns, width
-
-    def _positions_in(self, string: int) -> dict[int, int]:
-        if string not in self._wide_positions:
-            positions = self._wide_positions[string] = {}
-            for bit, symbol in enumerate(self.symbols[self.start[string] :][: self.length[string]].tolist()):
-                positions[symbol] = positions.get(symbol, 0) | 1 << bit
-        return self._wide_positions[string]
-
-    @cached_property
-    def _bags(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per string, one bit for each "n-th occurrence of a character", and how many share a bit."""
-        string = np.repeat(np.arange(len(self.length)), self.length)
-        keys = np.sort(string << 32 | self.symbols)
-        index = np.arange(len(keys))
-        occurrence = index - np.maximum.accumulate(index * (np.diff(keys, prepend=-1) != 0))
-        tokens = (keys & 0xFFFFFFFF) * 8 + np.minimum(occurrence, 7)
-        rank = np.argsort(np.argsort(-np.bincount(tokens)))
-        # Frequent tokens get a bit of their own; the rare ones share the last sixteen.
-        bit = np.where(rank < BITS, rank, BITS - 1 - rank % 16).astype(np.uint64)
-        masks = np.zeros(len(self.length), np.uint64)
-        filled = self.length > 0
-        masks[filled] = np.bitwise_or.reduceat((1 << bit)[tokens], self.start[filled])
-        return masks, (np.maximum(self.length, 1) - np.bitwise_count(masks)).astype(np.float32)
-
-    @cached_property
-    def _inverse_length(self) -> np.ndarray:
-        return (1 / np.maximum(self.length, 1)).astype(np.float32)
-
-    def _most_shared(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """An upper bound on the number of characters that two strings have in common."""
-        masks, hidden = self._bags
-        shared = np.bitwise_count(masks[a] & masks[b]).astype(np.float32)
-        shared += np.minimum(hidden[a], hidden[b])
-        return shared
+def compare_arrays(kind: type[Texts], left: pa.Array, right: pa.Array) -> pa.Array:
+    """The similarity of two string arrays row by row; null where either side is null."""
+    strings, codes = encode(pa.concat_arrays([left, right]))
+    scores = kind(strings).similarity(codes[: len(left)], codes[len(left) :])
+    return pa.array(scores, mask=pc.or_(left.is_null(), right.is_null()).to_numpy(zero_copy_only=False))
 
 
 class LevenshteinTexts(Texts):
     """``1 - edit distance / longer length``."""
 
-    def least_loss(self, a, b):
+    def least_loss(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Each character of the longer string that the other lacks takes an edit."""
         return 1 - self._most_shared(a, b) * np.minimum(self._inverse_length[a], self._inverse_length[b])
 
-    def _score(self, longer, shorter, dtype):
+    def _score(self, longer: np.ndarray, shorter: np.ndarray, dtype: type) -> np.ndarray:
+        """Myers (1999): a column of the distance table is kept as the bits at which it rises and falls."""
         used = _low_bits(self.length[longer], dtype)
         rises, falls = used.copy(), np.zeros_like(used)
         for matches in self._steps(longer, shorter, dtype):
@@ -156,133 +42,149 @@ class LevenshteinTexts(Texts):
             gain = (down | ((unchanged | up) ^ mask)) << 1 | 1
             up[:] = ((unchanged & up) << 1 | ((gain | unchanged) ^ mask)) & mask
             down[:] = gain & unchanged
-        distance = self.length[shorter] + _count_bits(rises & used) - _count_bits(falls & used)
+        distance = self.length[shorter] + _count_bits(rises) - _count_bits(falls & used)
         return 1 - distance / self.length[longer]
 
 
 class JaroWinklerTexts(Texts):
-    """Jaro similarity, raised by a tenth of the rest per common leading character (up to 4) if above 0.7."""
+    """Jaro similarity with Winkler's bonus for a common beginning."""
 
-    @cached_property
-    def _leading(self) -> np.ndarray:
-        offsets = np.arange(4)[:, None]
-        padded = np.concatenate([self.symbols, np.zeros(4, np.int64)])
-        leading = np.where(offsets < self.length, padded[self.start + offsets], self.alphabet_size)
-        return leading.astype(np.min_scalar_type(self.alphabet_size))
-
-    def _common_prefix(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        same = self._leading[0][a] == self._leading[0][b]
-        prefix = same.astype(np.uint8)
-        for symbols in self._leading[1:]:
-            same &= symbols[a] == symbols[b]
-            prefix += same.view(np.uint8)
-        return prefix
+    def least_loss(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """At best all ``m`` shared characters match, none is transposed, and the bonus applies.
 
-    def least_loss(self, a, b):
+        That is ``(2 - m / |a| - m / |b|) / 3 * (1 - 0.1 * beginning)``, arranged to work in place.
+        """
+        third = BONUS_SHARE / 3
         loss = self._most_shared(a, b)
-        loss *= self._inverse_length[a] / -30 - self._inverse_length[b] / 30
-        loss += 2 / 30
-        loss *= (10 - self._common_prefix(a, b)).astype(np.float32)
+        loss *= self._inverse_length[a] * -third - self._inverse_length[b] * third
+        loss += 2 * third
+        loss *= (int(1 / BONUS_SHARE) - self._common_beginning(a, b)).astype(np.float32)
         return loss
 
-    def _score(self, longer, shorter, dtype):
+    def _score(self, longer: np.ndarray, shorter: np.ndarray, dtype: type) -> np.ndarray:
+        matched, transposed = self._matches(longer, shorter, dtype)
+        in_shorter = matched / np.maximum(self.length[shorter], 1)
+        jaro = (matched / self.length[longer] + in_shorter + (matched - transposed) / np.maximum(matched, 1)) / 3
+        bonus = BONUS_SHARE * self._common_beginning(longer, shorter) * (1 - jaro)
+        return np.where(jaro > BONUS_ABOVE, jaro + bonus, jaro)
+
+    def _matches(self, longer: np.ndarray, shorter: np.ndarray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+        """The matches and the transpositions. ``x & -x`` is the lowest bit of ``x``: the first position."""
         reach = np.maximum(self.length[longer] // 2 - 1, 0)
         window = _low_bits(reach + 1, dtype)
         taken = np.zeros_like(window)
         history = []
-        for step, matches in enumerate(self._steps(longer, shorter, dtype)):
-            count = len(matches)
-            free = matches & window[:count] & ~taken[:count]
+        for step, positions in enumerate(self._steps(longer, shorter, dtype)):
+            count = len(positions)
+            free = positions & window[:count] & ~taken[:count]
             taken[:count] |= free & -free
             window = window[:count] << 1 | (reach[:count] > step)
-            history.append((matches, free != 0))
-        common = _count_bits(taken)
+            history.append((positions, free != 0))
+        matched = _count_bits(taken)
+
+        # Walk both matched sequences in step, and mark where they hold the same character.
         in_order = np.zeros_like(taken)
-        for matches, found in history:
-            left = taken[: len(matches)]
-            first = (left & -left) * found
-            in_order[: len(matches)] |= first & matches
-            left ^= first
-        kept = common - (common - _count_bits(in_order)) // 2
-        in_shorter = common / np.maximum(self.length[shorter], 1)
-        jaro = (common / self.length[longer] + in_shorter + kept / np.maximum(common, 1)) / 3
-        return np.where(jaro > 0.7, jaro + 0.1 * self._common_prefix(longer, shorter) * (1 - jaro), jaro)
+        for positions, found in history:
+            ahead = taken[: len(positions)]
+            first = (ahead & -ahead) * found
+            in_order[: len(positions)] |= first & positions
+            ahead ^= first
+        return matched, (matched - _count_bits(in_order)) // 2
+
+    def _common_beginning(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        same = self._beginnings[0][a] == self._beginnings[0][b]
+        common = same.astype(np.uint8)
+        for symbols in self._beginnings[1:]:
+            same &= symbols[a] == symbols[b]
+            common += same.view(np.uint8)
+        return common
+
+    @cached_property
+    def _beginnings(self) -> np.ndarray:
+        """One row per leading character; strings that have ended hold a symbol of their own."""
+        offsets = np.arange(BONUS_CHARACTERS)[:, None]
+        padded = np.pad(self.symbols, (0, BONUS_CHARACTERS))
+        symbols = np.where(offsets < self.length, padded[self.start + offsets], self.alphabet_size)
+        return symbols.astype(np.min_scalar_type(self.alphabet_size))
 
 
 class TokenSetTexts(Texts):
     """Token-set ratio: the best common-subsequence ratio among the shared words and both full word sets.
 
     A string is held as its sorted distinct words, each followed by a space. Shared words then only
-    need to be masked out of both strings before the subsequence of the rest is counted.
+    need to be masked out of both strings before the subsequence of the rest is counted. Every count
+    includes one final space that the ratio does not, hence the ``- 1`` throughout.
     """
 
     def __init__(self, strings: pa.Array):
         lists = pc.split_pattern_regex(strings, f"{SPACE}+")
         words = pc.list_flatten(lists).cast(pa.string())
         filled = pc.binary_length(words).to_numpy() > 0
-        words, string = words.filter(filled), pc.list_parent_indices(lists).to_numpy()[filled]
+        words, owner = words.filter(filled), pc.list_parent_indices(lists).to_numpy()[filled]
+
+        # A word's key sorts it by its string and then alphabetically.
         rank = pc.rank(words, tiebreaker="dense").to_numpy().astype(np.int64)
-        self.word_keys, first = np.unique(string << 32 | rank, return_index=True)
-        self.first_word = np.searchsorted(self.word_keys, np.arange(len(strings) + 1) << 32)
-        spaced = pc.binary_join_element_wise(words.take(first), "", " ")
+        self.key_stride = len(words) + 1
+        self.word_keys, kept = np.unique(owner * self.key_stride + rank, return_index=True)
+        owner = owner[kept]
+        self.first_word = np.searchsorted(owner, np.arange(len(strings) + 1))
+        spaced = pc.binary_join_element_wise(words.take(kept), "", " ")
         super().__init__(pc.binary_join(pa.ListArray.from_arrays(self.first_word, spaced), ""))
 
-        string = self.word_keys >> 32
         self.word_length = pc.utf8_length(spaced).to_numpy().astype(np.int64)
-        self.word_offset = np.cumsum(self.word_length) - self.word_length - self.start[string]
-        self.word_bit = 1 << (self.word_keys % BITS).astype(np.uint64)
+        self.word_offset = np.cumsum(self.word_length) - self.word_length - self.start[owner]
+        self.word_bit = 1 << (rank[kept] % WORD_BITS).astype(np.uint64)
         self.word_masks = np.zeros(len(strings), np.uint64)
-        np.bitwise_or.at(self.word_masks, string, self.word_bit)
-        self.size = np.maximum(self.length - 1, 1).astype(np.float32)
+        np.bitwise_or.at(self.word_masks, owner, self.word_bit)
+        self.size = np.maximum(self.length - 1, 1)
 
-    def similarity(self, a, b):
+    def similarity(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """A text without words is like no other, not even itself."""
         return super().similarity(a, b) * (self.length[a] > 0)
 
-    def least_loss(self, a, b):
+    def least_loss(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """At best the shared characters form a subsequence or, if the masks allow it, whole shared words."""
         shared = np.maximum(self._most_shared(a, b) - 1, 0)
-        small = np.minimum(self.size[a], self.size[b])
-        large = np.maximum(self.size[a], self.size[b])
-        may_share_word = self.word_masks[a] & self.word_masks[b] != 0
-        return 1 - 2 * shared / (small + np.where(may_share_word, shared, large))
-
-    def _shared_words(self, longer: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every word that a pair has in common: the pair, and the word's place on either side."""
-        pair, word = ragged_ranges(self.first_word[shorter], self.first_word[shorter + 1] - self.first_word[shorter])
-        likely = np.flatnonzero(self.word_masks[longer][pair] & self.word_bit[word])
-        pair, word = pair[likely], word[likely]
-        wanted = longer[pair] << 32 | self.word_keys[word] & 0xFFFFFFFF
-        twin = np.minimum(np.searchsorted(self.word_keys, wanted), len(self.word_keys) - 1)
-        found = self.word_keys[twin] == wanted
-        return pair[found], twin[found], word[found]
+        sizes = self.size[a].astype(np.float32), self.size[b].astype(np.float32)
+        may_share_word = (self.word_masks[a] & self.word_masks[b]) != 0
+        return 1 - 2 * shared / (np.minimum(*sizes) + np.where(may_share_word, shared, np.maximum(*sizes)))
 
-    def _score(self, longer, shorter, dtype):
+    def _score(self, longer: np.ndarray, shorter: np.ndarray, dtype: type) -> np.ndarray:
         pair, in_longer, in_shorter = self._shared_words(longer, shorter)
         spans = _low_bits(self.word_length[in_shorter], dtype)
         used = _low_bits(self.length[longer], dtype)
-        rest_of_longer, rest_of_shorter, unmatched = used.copy(), used.copy(), used.copy()
+        rest_of_longer, rest_of_shorter = used.copy(), used.copy()
         np.subtract.at(rest_of_longer, pair, spans << self.word_offset[in_longer].astype(dtype))
         np.subtract.at(rest_of_shorter, pair, spans << self.word_offset[in_shorter].astype(dtype))
+
+        # Hyyrö (2004): each cleared bit is one character of the longest common subsequence.
+        unmatched = used.copy()
         for step, matches in enumerate(self._steps(longer, shorter, dtype)):
             count = len(matches)
             state = unmatched[:count]
             hits = (state & matches & rest_of_longer[:count]) * (rest_of_shorter[:count] >> step & 1)
             state[:] = (state + hits) | (state - hits)
-        shared = np.bincount(pair, self.word_length[in_shorter], len(longer))
-        small = np.maximum(self.length[shorter] - 1, 1)
-        large = np.maximum(self.length[longer] - 1, 1)
-        subsequence = np.maximum(shared + _count_bits(~unmatched & used) - 1, 0)
-        shared = np.maximum(shared - 1, 0)
+
+        shared_words = np.bincount(pair, self.word_length[in_shorter], len(longer))
+        shared = np.maximum(shared_words - 1, 0)
+        subsequence = np.maximum(shared_words + _count_bits(~unmatched & used) - 1, 0)
+        small, large = self.size[shorter], self.size[longer]
         return np.maximum(2 * subsequence / (small + large), 2 * shared / (shared + small))
 
+    def _shared_words(self, longer: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every word that a pair has in common: the pair, and the word's index on either side."""
+        pair, word = ragged_ranges(self.first_word[shorter], self.first_word[shorter + 1] - self.first_word[shorter])
+        likely = np.flatnonzero(self.word_masks[longer][pair] & self.word_bit[word])
+        pair, word = pair[likely], word[likely]
+        wanted = self.word_keys[word] + (longer - shorter)[pair] * self.key_stride
+        twin = np.minimum(np.searchsorted(self.word_keys, wanted), len(self.word_keys) - 1)
+        found = self.word_keys[twin] == wanted
+        return pair[found], twin[found], word[found]
 
-def encode(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct strings of ``values``, null read as empty, and the index of each row's string."""
-    encoded = pc.dictionary_encode(values.fill_null(""))
-    return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
 
+def _low_bits(counts: np.ndarray, dtype: type) -> np.ndarray:
+    return (np.ones(1, dtype) << counts.astype(dtype)) - 1
 
-def compare_arrays(kind: type[Texts], left: pa.Array, right: pa.Array) -> pa.Array:
-    """The similarity of two string arrays row by row; null where either side is null."""
-    strings, codes = encode(pa.concat_arrays([left, right]))
-    scores = kind(strings).similarity(codes[: len(left)], codes[len(left) :])
-    return pa.array(scores, mask=pc.or_(left.is_null(), right.is_null()).to_numpy(zero_copy_only=False))
+
+def _count_bits(masks: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(masks).astype(np.int64)

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from twinsift.functions.scores import lowest_passing
 from twinsift.functions.similarity import Comparison
-from twinsift.functions.vectorized import Texts, encode, ragged_ranges
+from twinsift.functions.text_arrays import Texts, encode, ragged_ranges
 from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, WITHIN
 
 CUT = "_cut"

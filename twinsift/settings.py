@@ -102,6 +102,7 @@ class GraphSettings:
 
     @property
     def fuzzy_columns(self) -> list[str]:
+        """The columns that link by edit distance."""
         return [column for column, kind in zip(self.columns, self.match_types) if kind == "fuzzy"]
 
     @property
@@ -139,6 +140,7 @@ class MatchSettings:
         return marked
 
     def columns_for(self, technique: str) -> list[str]:
+        """The names of the fields marked for a technique."""
         return [marked.name for marked in self.fields_for(technique)]
 
 

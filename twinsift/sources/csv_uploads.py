@@ -18,6 +18,7 @@ from twinsift.workspace import materialize
 
 # An RFC 4180 field. Possessive quantifiers keep long lines from exhausting the stack.
 FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
+BYTE_ORDER_MARK = r"^\x{FEFF}"
 
 
 @dataclass(frozen=True)
@@ -57,38 +58,38 @@ def parse_uploads(lines: DataFrame, columns: Sequence[str], required: Sequence[s
     broken line uses up its numbers, so that ids keep pointing at the same lines once it is repaired.
     """
     filled = lines.where(F.col("line").rlike(NOT_SPACE))
-    headers = filled.groupBy("file_id").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header")
+    layouts = materialize(_layouts(filled, columns, required), "headers")
+    complete = F.size("missing_columns") == 0
+    data = _numbered_data_lines(filled.join(layouts.where(complete).drop("missing_columns"), "file_id"))
+
+    well_formed = F.col("line").rlike(rf"^(?:{FIELD})(?:,(?:{FIELD}))*+\z")
+    values = [F.get("values", F.col("places")[index] - 1).alias(column) for index, column in enumerate(columns)]
+    split = data.where(well_formed).withColumn("values", _fields(F.col("line")))
+    return Uploads(
+        records=split.select("file_id", "record_id", "overall_id", *values),
+        rejected_files=layouts.where(~complete).select("file_id", "missing_columns"),
+        broken_lines=data.where(~well_formed).select("file_id", "line_no", "line"),
     )
-    headers = headers.withColumn("names", _fields(F.regexp_replace("header", r"^\x{FEFF}", "")))
-    layouts = headers.select(
+
+
+def _layouts(lines: DataFrame, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """Per file: its ``header_no``, the ``places`` of the columns (from 1; 0 if absent), and its ``missing_columns``."""
+    header = F.regexp_replace(F.min_by("line", "line_no"), BYTE_ORDER_MARK, "")
+    headers = lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"), _fields(header).alias("names"))
+    return headers.select(
         "file_id",
         "header_no",
         F.array(*[F.array_position("names", column).cast("int") for column in columns]).alias("places"),
         F.array_except(F.lit(list(required)), "names").alias("missing_columns"),
     )
-    layouts = materialize(layouts, "headers")
-    accepted = layouts.where(F.size("missing_columns") == 0).drop("missing_columns")
 
-    # Headers are numbered along with the data, which tells each file where its numbers start.
-    numbered = with_position(filled.join(accepted, "file_id"), ["file_id", "line_no"], "position")
-    is_header = F.col("line_no") == F.col("header_no")
-    starts = numbered.where(is_header).selectExpr("file_id", "position AS header_position")
-    data = numbered.where(~is_header).join(with_position(starts, ["file_id"], "headers_so_far"), "file_id")
 
-    well_formed = F.col("line").rlike(rf"^(?:{FIELD})(?:,(?:{FIELD}))*+\z")
-    split = data.where(well_formed).withColumn("values", _fields(F.col("line")))
-    records = split.select(
-        "file_id",
-        (F.col("position") - F.col("header_position")).alias("record_id"),
-        (F.col("position") - F.col("headers_so_far")).alias("overall_id"),
-        *[F.get("values", F.col("places")[index] - 1).alias(column) for index, column in enumerate(columns)],
-    )
-    return Uploads(
-        records=records,
-        rejected_files=layouts.where(F.size("missing_columns") > 0).select("file_id", "missing_columns"),
-        broken_lines=numbered.where(~is_header & ~well_formed).select("file_id", "line_no", "line"),
-    )
+def _numbered_data_lines(lines: DataFrame) -> DataFrame:
+    """Headers are numbered along with the data, which tells each file where its numbers start."""
+    numbered = with_position(lines, ["file_id", "line_no"], "position")
+    headers = numbered.where("line_no = header_no").selectExpr("file_id", "position AS header_position")
+    data = numbered.where("line_no != header_no").join(with_position(headers, ["file_id"], "headers_so_far"), "file_id")
+    return data.selectExpr("*", "position - header_position AS record_id", "position - headers_so_far AS overall_id")
 
 
 def _fields(line: Column) -> Column:
