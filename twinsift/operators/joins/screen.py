@@ -76,8 +76,8 @@ class Screen:
 
     def __init__(self, rows: pa.RecordBatch, kind: type[Texts], comparison: Comparison, differing: str | None):
         fields = [_Field(rows, kind, comparison, position) for position in range(len(comparison.fields))]
-        self.fields = sorted(fields, key=lambda field: (field.name != differing, len(field.texts.length)))
-        self.lead = self.fields[0]
+        self.lead, *others = sorted(fields, key=lambda field: (field.name != differing, len(field.texts.length)))
+        self.fields = [self.lead, *sorted(others, key=lambda field: -field.share)]
         self.lead_must_differ = differing is not None
         self.allowed_loss = (1 - rows[CUT].to_numpy() + MARGIN).astype(np.float32)
         self.side = rows[SIDE].to_numpy()

@@ -32,7 +32,7 @@ SELECTIVE_EDIT_RATE = 0.14
 MAX_ANCHOR_LOSS = 0.4
 # Records with a longer field are swept: that lets their other fields spare them the slow comparison.
 LONG_FIELD = 64
-# A sweep runs this many times faster if the anchor has at least so many records per value.
+# A sweep runs this many times faster if the anchor can rule a pair out alone and has so many records per value.
 ANCHOR_SPEED_UP, RECORDS_PER_ANCHOR_VALUE = 5, 10
 
 TILES_PER_TASK = 3
@@ -121,7 +121,8 @@ class _Search:
         """Whether the average row has so many possible partners that an index pays."""
         spark = self.rows.sparkSession
         anchor_repeats = self.size > RECORDS_PER_ANCHOR_VALUE * self.distinct_values[self.anchor]
-        speed_up = ANCHOR_SPEED_UP if anchor_repeats else 1
+        anchor_decides = self.weights[self.anchor] > self.allowed_loss
+        speed_up = ANCHOR_SPEED_UP if anchor_repeats and anchor_decides else 1
         if not near_values.worth_indexing(spark, self.size / speed_up):
             return False
         scopes = block_sizes(self.rows, self.scope)
