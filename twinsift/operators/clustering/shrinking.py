@@ -16,7 +16,7 @@ from twinsift.workspace import materialize_counted
 
 # Session setting: the most links that a single task may finish.
 MAX_LINKS_PER_TASK = "spark.twinsift.graph.maxLinksPerTask"
-DEFAULT_MAX_LINKS_PER_TASK = 200_000
+DEFAULT_MAX_LINKS_PER_TASK = 1_000_000
 
 
 def shrink(links: DataFrame, one_pass: Callable[[DataFrame], DataFrame]) -> DataFrame:

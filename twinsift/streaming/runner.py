@@ -1,7 +1,7 @@
 """What the streaming jobs share, and a way to backfill any of them from a stored table.
 
 No row is too late for these jobs, so none of them sets a watermark and their state is kept for good.
-On a cluster, keep it off the heap by setting ``spark.sql.streaming.stateStore.providerClass`` to RocksDB.
+Give them the RocksDB state store, as :func:`twinsift.session.build_session` does.
 """
 
 from abc import ABC, abstractmethod
