@@ -60,6 +60,11 @@ def first_word(text: Column | str) -> Column:
     return F.regexp_extract(text, f"{NOT_SPACE}+", 0)
 
 
+def names_where(names: Sequence[str], conditions: Sequence[Column]) -> Column:
+    """The names whose condition holds. Unlike ``array_compact``, this stays inside generated code."""
+    return F.array_remove(F.array(*[F.when(holds, name).otherwise("") for name, holds in zip(names, conditions)]), "")
+
+
 @F.arrow_udf(StringType())
 def decompose(text: pa.Array) -> pa.Array:
     """Unicode canonical decomposition (NFD), for which Spark has no function."""

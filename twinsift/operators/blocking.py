@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from twinsift.functions.evaluation import with_columns_once
 from twinsift.functions.scores import PAIR
 from twinsift.functions.similarity import Comparison, Measure
-from twinsift.functions.text import distinct_words, first_word
+from twinsift.functions.text import distinct_words, first_word, names_where
 from twinsift.operators.joins.similar_records import similar_pairs_in_blocks
 from twinsift.operators.joins.skew import salted_lookup
 from twinsift.operators.ordering import with_position
-from twinsift.operators.pairs import both_values, pair_equal
+from twinsift.operators.pairs import pair_equal
 from twinsift.session import concurrently
 from twinsift.settings import BlockingRule
 from twinsift.workspace import materialize
@@ -54,13 +54,11 @@ def candidate_pairs(
 
     A pair is reported by the first of its rules, so no shuffle is needed to remove repeats.
     """
-    paired = pair_equal(in_blocks(records, rules), [*scope, *BLOCK], [*columns, "_blocks"])
-    first, second = both_values("_blocks")
-    agreements = [first[place] == second[place] for place in range(len(rules))]
-    first_rule = F.coalesce(*[F.when(agrees, place) for place, agrees in enumerate(agreements)])
-    names = F.array_compact(F.array(*[F.when(agrees, rule.name) for rule, agrees in zip(rules, agreements)]))
-    values = [F.col(end).dropFields("_blocks").alias(end) for end in ("record1", "record2") if columns]
-    return paired.where(F.col("_rule") == first_rule).select(*scope, *PAIR, names.alias("rules"), *values)
+    agreements = [F.expr(f"a._blocks[{place}] = b._blocks[{place}]") for place in range(len(rules))]
+    first_rule = F.coalesce(*[F.when(agrees, place) for place, agrees in enumerate(agreements)]).alias("_first_rule")
+    names = names_where([rule.name for rule in rules], agreements).alias("rules")
+    paired = pair_equal(in_blocks(records, rules), [*scope, *BLOCK], columns, derived=[names, first_rule])
+    return paired.where("_rule = _first_rule").drop(*BLOCK, "_first_rule")
 
 
 def similar_candidates(

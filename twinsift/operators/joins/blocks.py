@@ -16,7 +16,8 @@ from twinsift.session import parallelism
 # A row's partners are on the side with the opposite sign.
 WITHIN, LEFT, RIGHT = 0, -1, 1
 SIDE, TILE = "_side", "_tile"
-ROWS_PER_SLICE = 1024
+# A pair that becomes a row costs far more than one that is screened, so joined slices are thinner.
+ROWS_PER_SLICE, ROWS_PER_JOINED_SLICE = 1024, 256
 
 
 def with_sides(records: DataFrame, others: DataFrame | None = None) -> DataFrame:
@@ -73,7 +74,7 @@ def deal_tiles(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def pair_rows(
-    rows: DataFrame, keys: Sequence[str], identity: str = "record_id", rows_per_slice: int = ROWS_PER_SLICE
+    rows: DataFrame, keys: Sequence[str], identity: str = "record_id", rows_per_slice: int = ROWS_PER_JOINED_SLICE
 ) -> DataFrame:
     """Join the rows of each block; address the two rows of a pair as ``a.<column>`` and ``b.<column>``.
 

@@ -29,8 +29,8 @@ def normalized_pairs(records: DataFrame, columns: Sequence[str], scope: Sequence
     values = [comparable(column) for column in columns]
     keys = F.array(*[letters_and_digits(value) for value in values])
     keyed = materialize(records.select(*scope, "record_id", keys.alias("keys"), F.array(*values).alias("values")))
-    paired = pair_equal(keyed.where(~F.array_contains("keys", "")), [*scope, "keys"], ["values"])
-    return paired.select(*scope, *PAIR, (F.col("record1") == F.col("record2")).alias("is_exact"))
+    is_exact = F.expr("a.values = b.values AS is_exact")
+    return pair_equal(keyed.where(~F.array_contains("keys", "")), [*scope, "keys"], derived=[is_exact]).drop("keys")
 
 
 def phonetic_pairs(

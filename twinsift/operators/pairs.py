@@ -36,21 +36,27 @@ def attach_records(pairs: DataFrame, records: DataFrame, columns: Sequence[str],
 
 
 def pair_equal(
-    records: DataFrame, keys: Sequence[str], columns: Sequence[str] = (), others: DataFrame | None = None
+    records: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str] = (),
+    others: DataFrame | None = None,
+    derived: Sequence[Column] = (),
 ) -> DataFrame:
     """Pair the records that are equal in ``keys``; return the keys and the paired ``columns``.
 
-    The smaller id comes first, or, with ``others``, the id from ``records``.
+    The smaller id comes first, or, with ``others``, the id from ``records``. ``derived`` adds columns
+    that do not depend on that order, written in terms of ``a.<column>`` and ``b.<column>``.
     """
-    rows = with_sides(records, others).dropna(subset=list(keys))
-    entry = F.struct("record_id", *([F.struct(*columns).alias("values")] if columns else []))
-    joined = pair_rows(rows.withColumn("_entry", entry), keys)
-    first, second = F.col("a._entry"), F.col("b._entry")
-    if others is None:
-        first, second = F.least(first, second), F.greatest(first, second)
-    ids = [first["record_id"].alias("record1_id"), second["record_id"].alias("record2_id")]
-    values = [first["values"].alias("record1"), second["values"].alias("record2")] if columns else []
-    return joined.select(*keys, *ids, *values)
+    joined = pair_rows(with_sides(records, others).dropna(subset=list(keys)), keys)
+    in_order = F.expr("a.record_id < b.record_id") if others is None else F.lit(True)
+
+    def ends(a: Column, b: Column, suffix: str) -> list[Column]:
+        first, second = F.when(in_order, a).otherwise(b), F.when(in_order, b).otherwise(a)
+        return [first.alias(f"record1{suffix}"), second.alias(f"record2{suffix}")]
+
+    ids = ends(F.col("a.record_id"), F.col("b.record_id"), "_id")
+    structs = [F.struct(*[f"{side}.`{column}`" for column in columns]) for side in "ab"]
+    return joined.select(*keys, *ids, *derived, *(ends(*structs, "") if columns else []))
 
 
 def among_records(pairs: DataFrame, records: DataFrame) -> DataFrame:
