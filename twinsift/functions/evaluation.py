@@ -1,4 +1,4 @@
-"""Control over how often Spark evaluates a costly expression."""
+"""Control over how Spark resolves and evaluates column expressions."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name. ``col`` would read a dot, as in "Vendor No.", as a path into a struct."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, but each expression is computed once per row.
 

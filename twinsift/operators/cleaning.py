@@ -1,6 +1,6 @@
 """Check, number, clean and profile records before they are matched."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,14 @@ from twinsift.settings import MATCH_COLUMNS
 SKETCH_PRECISION = 14
 
 
-def require_columns(records: DataFrame, columns: Iterable[str]) -> None:
-    """Fail, naming them, if columns are absent."""
+def require_columns(records: DataFrame, columns: Sequence[str]) -> None:
+    """Fail, naming them, if match columns are absent or cannot be addressed."""
     missing = [column for column in columns if column not in records.columns]
     if missing:
         raise ValueError(f"Match columns {missing} are not among the input's columns {records.columns}.")
+    dotted = [column for column in columns if "." in column]
+    if dotted:
+        raise ValueError(f"Rename the match columns {dotted}: their names must not contain a dot.")
 
 
 def require_unique_ids(records: DataFrame) -> int:

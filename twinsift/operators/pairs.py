@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.evaluation import named
 from twinsift.functions.scores import PAIR, ordered_pair, usable
 from twinsift.functions.text import comparable
 from twinsift.operators.joins.blocks import pair_rows, with_sides
@@ -30,7 +31,7 @@ def attach_records(pairs: DataFrame, records: DataFrame, columns: Sequence[str],
     """Look up both records of each pair. Both sides shuffle by id, so adaptive execution splits hot records."""
     names = pairs.columns
     for end in ("record1", "record2"):
-        lookup = records.select(F.col("record_id").alias(f"{end}_id"), F.struct(*columns).alias(end))
+        lookup = records.select(F.col("record_id").alias(f"{end}_id"), F.struct(*map(named, columns)).alias(end))
         pairs = pairs.join(lookup, f"{end}_id", how)
     return pairs.select(*names, "record1", "record2")
 

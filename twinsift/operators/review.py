@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import with_columns_once
 from twinsift.functions.json_text import STRICT, is_json_object, object_json
-from twinsift.functions.scores import PAIR, ordered_pair
+from twinsift.functions.scores import PAIR, ordered_pair, rounded
 from twinsift.functions.text import strip
 from twinsift.operators.labels import majority_labels
 from twinsift.operators.payloads import PARTS
@@ -61,7 +61,7 @@ def with_bands(pairs: DataFrame, bands: ReviewBands) -> DataFrame:
         .otherwise("skipped")
     )
     sentences = [
-        F.when(F.col("band") == name, F.format_string(sentence.format(bands=bands), score))
+        F.when(F.col("band") == name, F.format_string(sentence.format(bands=bands), rounded("final_score")))
         for name, sentence in EXPLANATIONS.items()
     ]
     return pairs.withColumn("band", band).withColumn("explanation", F.coalesce(*sentences))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.evaluation import named
 from twinsift.operators.blocking import candidate_pairs
 from twinsift.operators.ensemble import final_pairs, merge_scores
 from twinsift.operators.matchers.registry import chosen_matchers, reported_score_types, score_candidates
@@ -71,7 +72,7 @@ class BlockedRun:
 
 def _content_digest(records: DataFrame) -> tuple:
     """The schema, the row count and a sum of row hashes: the same for the same rows in any files or order."""
-    columns = [F.col(f"`{name}`") for name in records.columns]
+    columns = [named(name) for name in records.columns]
     # The hash skips nulls, so where they are is hashed too.
     row_hash = F.xxhash64(*columns, *[column.isNull() for column in columns]).cast("decimal(20, 0)")
     return (records.schema.simpleString(), *records.agg(F.count("*"), F.sum(row_hash)).first())

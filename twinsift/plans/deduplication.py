@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.evaluation import named
 from twinsift.operators.cleaning import comparable_columns, require_unique_ids
 from twinsift.operators.clustering.components import connected_components
 from twinsift.operators.clustering.survivors import canonical_records
@@ -66,7 +67,7 @@ def _cluster(records: DataFrame, matching: MatchSettings, ensemble: EnsembleSett
 
     copies = salted_lookup(grouped.select("record_id", "kept_id"), clusters, ["kept_id"], "left")
     return records.join(copies, "record_id", "left").select(
-        *records.columns,
+        *map(named, records.columns),
         F.coalesce("cluster_id", "kept_id", "record_id").alias("cluster_id"),
         F.isnotnull("kept_id").alias("matchable"),
     )

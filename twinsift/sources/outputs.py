@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from twinsift.functions.evaluation import named
 from twinsift.sources import files
 from twinsift.workspace import counted, new_folder
 
@@ -46,7 +47,7 @@ def flatten(rows: DataFrame) -> DataFrame:
             yield column.alias(name)
 
     fields = sorted(rows.schema, key=lambda field: isinstance(field.dataType, StructType))
-    return rows.select([leaf for top in fields for leaf in leaves(top.name, F.col(f"`{top.name}`"), top.dataType)])
+    return rows.select([leaf for top in fields for leaf in leaves(top.name, named(top.name), top.dataType)])
 
 
 class Outputs:
