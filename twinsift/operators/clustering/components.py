@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.scores import PAIR, ordered_pair
 from twinsift.operators.clustering.shrinking import finish, shrink
+from twinsift.operators.clustering.union_find import UnionFind
 from twinsift.operators.joins.skew import with_group_summary
 from twinsift.operators.pairs import among_records, matched_pairs, strongest_links
 from twinsift.workspace import materialize
@@ -33,7 +34,7 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
         return _merged_edges(edges, merges[-1], scope)
 
     def solve(edges: pd.DataFrame) -> pd.DataFrame:
-        return _union_find(edges).assign(**{column: edges[column].iloc[0] for column in scope})
+        return _label_remainder(edges).assign(**{column: edges[column].iloc[0] for column in scope})
 
     remaining = shrink(links.select(*scope, *PAIR), merge_neighbours)
     layout = remaining.selectExpr(*scope, "record1_id AS record_id", "record1_id AS label")
@@ -85,13 +86,8 @@ def _undo_merges(labels: DataFrame, merges: Sequence[DataFrame], scope: Sequence
     return labels
 
 
-def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
-    """On arrays: hook each root under its smallest neighbouring root, flatten the trees, and repeat."""
+def _label_remainder(edges: pd.DataFrame) -> pd.DataFrame:
     nodes, ids = pd.factorize(pd.concat([edges[end] for end in PAIR]), sort=True)
-    first, second = np.split(nodes, 2)
-    root = np.arange(len(ids))
-    while (root[first] != root[second]).any():
-        np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pd.DataFrame({"record_id": ids, "label": ids[root]})
+    groups = UnionFind(len(ids))
+    groups.unite(*np.split(nodes, 2))
+    return pd.DataFrame({"record_id": ids, "label": ids[groups.root]})

@@ -4,7 +4,7 @@ Each pair starts with a *slack*: the loss that the cut allows. Cheap lower bound
 charged to it first, and exact scores only while it lasts. Pairs are row numbers in one Arrow batch.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import product
 from typing import NamedTuple
 
@@ -32,6 +32,7 @@ MAX_LEAD_VALUE_PAIRS = 4_000_000
 
 Pairs = tuple[np.ndarray, np.ndarray]
 ScoredPairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+PairFilter = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class _Field:
@@ -72,27 +73,25 @@ class _LeadTable(NamedTuple):
 
 
 class Screen:
-    """One similarity over a batch of whole tiles."""
+    """One similarity over a batch of whole tiles. A ``CUT`` column overrides the comparison's cut."""
 
-    def __init__(self, rows: pa.RecordBatch, kind: type[Texts], comparison: Comparison, differing: str | None):
+    def __init__(self, rows: pa.RecordBatch, kind: type[Texts], comparison: Comparison, differing: str | None = None):
         fields = [_Field(rows, kind, comparison, position) for position in range(len(comparison.fields))]
         self.lead, *others = sorted(fields, key=lambda field: (field.name != differing, len(field.texts.length)))
         self.fields = [self.lead, *sorted(others, key=lambda field: -field.share)]
         self.lead_must_differ = differing is not None
-        self.allowed_loss = (1 - rows[CUT].to_numpy() + MARGIN).astype(np.float32)
+        cut = rows[CUT].to_numpy() if CUT in rows.column_names else np.full(len(rows), comparison.cut)
+        self.allowed_loss = (1 - cut + MARGIN).astype(np.float32)
         self.side = rows[SIDE].to_numpy()
 
-    def passing_pairs(self, starts: np.ndarray) -> Iterator[ScoredPairs]:
-        """The passing pairs of the tiles that begin at ``starts``, with one similarity per field."""
-        waiting, size = [], 0
-        for pairs in self._candidates(starts):
-            waiting.append(pairs)
-            size += len(pairs[0])
-            if size >= PAIRS_PER_CHECK:
-                yield self._check(*np.concatenate(waiting, axis=1))
-                waiting, size = [], 0
-        if size:
-            yield self._check(*np.concatenate(waiting, axis=1))
+    def passing_pairs(self, starts: np.ndarray, wanted: PairFilter | None = None) -> Iterator[ScoredPairs]:
+        """The passing pairs of the tiles that begin at ``starts``, with one similarity per field.
+
+        ``wanted`` is asked about each lot of candidates just before it is scored.
+        """
+        for a, b in _in_lots(self._candidates(starts)):
+            keep = slice(None) if wanted is None else wanted(a, b)
+            yield self._check(a[keep], b[keep])
 
     def _candidates(self, starts: np.ndarray) -> Iterator[Pairs]:
         """All pairs of the small tiles, and those of the large ones that survive their bounds."""
@@ -154,6 +153,19 @@ class Screen:
         return a[alive], b[alive], scores[alive]
 
 
+def _in_lots(pieces: Iterable[Pairs]) -> Iterator[np.ndarray]:
+    """Concatenate short lists of pairs until they are worth a vectorised check."""
+    waiting, size = [], 0
+    for pairs in pieces:
+        waiting.append(pairs)
+        size += len(pairs[0])
+        if size >= PAIRS_PER_CHECK:
+            yield np.concatenate(waiting, axis=1)
+            waiting, size = [], 0
+    if size:
+        yield np.concatenate(waiting, axis=1)
+
+
 def _charge_bounds(left: np.ndarray, right: np.ndarray, slack: np.ndarray, fields: list[_Field]) -> Pairs:
     """The pairs of a patch that have slack left after the bounds of all fields."""
     fields = list(fields)

@@ -1,12 +1,13 @@
 """Shuffle tiles to tasks and find the pairs in each whose weighted mean similarity reaches a cut."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from twinsift.functions.similarity import Comparison, Measure
 from twinsift.operators.joins.blocks import SIDE, TILE, deal_tiles
@@ -14,6 +15,18 @@ from twinsift.operators.joins.screen import CUT, Screen
 
 # A batch of whole tiles, and the first row of each.
 Tiles = tuple[pa.RecordBatch, np.ndarray]
+TileFunction = Callable[[pa.RecordBatch, np.ndarray], Iterator[pa.RecordBatch]]
+
+
+def map_tiles(tiles: DataFrame, keys: Sequence[str], function: TileFunction, schema: StructType) -> DataFrame:
+    """Deal the tiles out, and call ``function`` with batches of whole tiles, each sorted by side."""
+    tile_keys = [*keys, TILE]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts in _with_pairs(_whole_tiles(batches, tile_keys)):
+            yield from function(rows, starts)
+
+    return deal_tiles(tiles, keys).sortWithinPartitions(*tile_keys, SIDE).mapInArrow(apply, schema)
 
 
 def scan_tiles(
@@ -33,7 +46,6 @@ def scan_tiles(
     if unbounded:
         raise ValueError(f"{unbounded} have no bounds to search by; use them with blocking rules on one table.")
     kinds = {measure.score_type: measure.texts for measure in measures}
-    tile_keys = [*keys, TILE]
     schema = tiles.select(
         *keys,
         F.col("record_id").alias("record1_id"),
@@ -42,18 +54,17 @@ def scan_tiles(
         F.lit(None).cast("array<double>").alias("similarities"),
     ).schema
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts in _with_pairs(_whole_tiles(batches, tile_keys)):
-            for score_type, kind in kinds.items():
-                for a, b, scores in Screen(rows, kind, comparison, differing).passing_pairs(starts):
-                    ids = [rows["record_id"].take(a), rows["record_id"].take(b)]
-                    offsets = np.arange(len(a) + 1, dtype=np.int32) * scores.shape[1]
-                    found = [pa.repeat(score_type, len(a)), pa.ListArray.from_arrays(offsets, scores.ravel())]
-                    yield pa.record_batch([rows[key].take(a) for key in keys] + ids + found, names=schema.names)
-
-    columns = dict.fromkeys([*tile_keys, SIDE, "record_id", *comparison.fields])
-    needed = tiles.select(*columns, (F.lit(comparison.cut) if cut is None else cut).alias(CUT))
-    return deal_tiles(needed, keys).sortWithinPartitions(*tile_keys, SIDE).mapInArrow(scan, schema)
+    def scan(rows: pa.RecordBatch, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for score_type, kind in kinds.items():
+            for a, b, scores in Screen(rows, kind, comparison, differing).passing_pairs(starts):
+                ids = [rows["record_id"].take(a), rows["record_id"].take(b)]
+                offsets = np.arange(len(a) + 1, dtype=np.int32) * scores.shape[1]
+                found = [pa.repeat(score_type, len(a)), pa.ListArray.from_arrays(offsets, scores.ravel())]
+                yield pa.record_batch([rows[key].take(a) for key in keys] + ids + found, names=schema.names)
+
+    columns = dict.fromkeys([*keys, TILE, SIDE, "record_id", *comparison.fields])
+    own_cut = [] if cut is None else [cut.alias(CUT)]
+    return map_tiles(tiles.select(*columns, *own_cut), keys, scan, schema)
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Tiles]:

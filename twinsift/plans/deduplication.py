@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from twinsift.functions.evaluation import named
 from twinsift.operators.cleaning import comparable_columns, require_unique_ids
 from twinsift.operators.clustering.components import connected_components
+from twinsift.operators.clustering.linkage import connecting_links
 from twinsift.operators.clustering.survivors import canonical_records
 from twinsift.operators.ensemble import final_pairs, merge_scores
 from twinsift.operators.joins.skew import salted_lookup
 from twinsift.operators.matchers.equality import exact_groups
-from twinsift.operators.matchers.registry import reported_score_types, run_matchers
+from twinsift.operators.matchers.fuzzy import fuzzy_comparison, fuzzy_measures
+from twinsift.operators.matchers.registry import chosen_matchers, reported_score_types, run_matchers
 from twinsift.plans.steps import clean_for_matching, count_by
 from twinsift.session import concurrently
 from twinsift.settings import EnsembleSettings, MatchSettings
@@ -61,9 +63,8 @@ def _cluster(records: DataFrame, matching: MatchSettings, ensemble: EnsembleSett
     fields = [field.name for field in matching.fields]
     cleaned = comparable_columns(clean_for_matching(records, matching), fields)
     grouped = materialize(exact_groups(cleaned, fields), "copies")
-    scores = run_matchers(grouped.where("record_id = kept_id"), matching).scores
-    matches = final_pairs(merge_scores(scores, reported_score_types(matching)), ensemble).where("is_match")
-    clusters = connected_components(materialize(matches, "matches")).selectExpr("record_id AS kept_id", "cluster_id")
+    links = materialize(_links(grouped.where("record_id = kept_id"), matching, ensemble), "links")
+    clusters = connected_components(links).selectExpr("record_id AS kept_id", "cluster_id")
 
     copies = salted_lookup(grouped.select("record_id", "kept_id"), clusters, ["kept_id"], "left")
     return records.join(copies, "record_id", "left").select(
@@ -71,3 +72,20 @@ def _cluster(records: DataFrame, matching: MatchSettings, ensemble: EnsembleSett
         F.coalesce("cluster_id", "kept_id", "record_id").alias("cluster_id"),
         F.isnotnull("kept_id").alias("matchable"),
     )
+
+
+def _links(records: DataFrame, matching: MatchSettings, ensemble: EnsembleSettings) -> DataFrame:
+    """The matches or, where any fuzzy score is one, just enough links to connect the same records."""
+    if matching.blocking_rules and _any_fuzzy_score_matches(matching, ensemble):
+        return connecting_links(records, matching.blocking_rules, fuzzy_comparison(matching), fuzzy_measures(matching))
+    scores = run_matchers(records, matching).scores
+    return final_pairs(merge_scores(scores, reported_score_types(matching)), ensemble).where("is_match")
+
+
+def _any_fuzzy_score_matches(matching: MatchSettings, ensemble: EnsembleSettings) -> bool:
+    """Whether the final score is the mean of built-in fuzzy scores that each reach its threshold by themselves."""
+    if chosen_matchers(matching) != ["fuzzy"] or matching.per_field_thresholds or matching.scope:
+        return False
+    weights = ensemble.weights()
+    all_count = all(measure.texts and weights.get(measure.score_type, 0) > 0 for measure in fuzzy_measures(matching))
+    return ensemble.method == "simple" and all_count and round(fuzzy_comparison(matching).cut, 4) >= ensemble.threshold
