@@ -12,6 +12,7 @@ from twinsift.settings import EnsembleSettings, ReviewBands
 from twinsift.sources import tables
 from twinsift.streaming.feed import CleanFeed, DoubleEntries, UpsertRecords
 from twinsift.streaming.reviews import ReviewVerdicts
+from twinsift.streaming.runner import Replay
 from twinsift.streaming.scores import ClusterUpdates, EnsembleScores, MatcherHourly
 
 FEED, SCORES = ["vendor_feed"], ["matcher_scores"]
@@ -81,3 +82,13 @@ def test_screening_against_brute_force(spark, sample_dir, vendors):
             row[kind] == pytest.approx(expected[key].get(kind), abs=2 * ROUNDING) for kind in brute_force.SIMILARITIES
         )
         assert row["final_score"] == pytest.approx(brute_force.fuzzy_mean(row), abs=ROUNDING)
+
+
+def test_a_replay_delivers_every_row_once(spark, sample_dir):
+    feed = tables.read_table(spark, sample_dir, "vendor_feed")
+    replay, sizes = Replay(feed, tables.VENDOR_FEED, "changed_at"), []
+    for number in range(replay.deliveries):
+        replay.deliver(number)
+        sizes.append(spark.read.parquet(replay.inbox).count())
+    assert 0 < sizes[0] < sizes[1] < sizes[2]
+    assert_same_table(spark.read.parquet(replay.inbox).toArrow(), feed.toArrow())

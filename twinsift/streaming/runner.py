@@ -83,12 +83,12 @@ class Replay:
         self.borders = [F.timestamp_micros(F.lit(border)) for border in quantiles or [0] * deliveries]
 
     def deliver(self, number: int) -> None:
-        """Add one portion to the inbox."""
+        """Add one portion to the inbox. Rows without a time come with the first."""
         portion = self.rows
         if number > 0:
             portion = portion.where(self.arrival > self.borders[number - 1])
         if number < self.deliveries - 1:
-            portion = portion.where(self.arrival <= self.borders[number])
+            portion = portion.where(self.arrival.isNull() | (self.arrival <= self.borders[number]))
         portion.write.mode("append").parquet(self.inbox)
 
     def stream(self) -> DataFrame:
