@@ -180,6 +180,7 @@ def test_metaphone_codes(spark):
     expected = {"knight": "NT", "wright": "RT", "philips": "FLPS", "thumb": "0M", "school": "SKL", "science": "SNS"}
     expected |= {"judge": "JJ", "nation": "NXN", "xavier": "SFR", "white": "WT", "church": "XRX", "catch": "KX"}
     expected |= {"aeon": "EN", "quick": "KK", "signed": "SNT", "box": "BKS", "smith": "SM0", "smyth": "SM0"}
+    expected |= {"bucket": "BKT", "blocking": "BLKNK", "bigger": "BKR", "accident": "AKSTNT"}
     assert encode(spark, "metaphone", expected) == expected
 
 
