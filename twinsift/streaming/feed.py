@@ -132,7 +132,9 @@ class DoubleEntries(StreamJob):
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         self.seen.add(batch.withColumn("version", F.lit(version)), version)
-        history = self.seen.read()
+        # The scan skips the stored batches that lie too far from this one in time.
+        earliest, latest = batch.agg(F.min("period") - 1, F.max("period") + 1).first()
+        history = self.seen.read().where(F.col("period").between(earliest, latest))
         candidates = self._rival_changes(history.where(F.col("version") == version), history)
         pairs = (
             candidates.where(f"other.version < {version} OR new.change_id < other.change_id")
