@@ -54,10 +54,12 @@ def test_no_tile_holds_a_hot_block(spark):
     assert tiles.groupBy("key", TILE).count().agg(F.max("count")).first()[0] < 500
 
 
-def test_hot_keys_beyond_the_broadcast_bound_lose_no_pair(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
-    rows = spark.range(100).selectExpr("id AS record_id", "id % 5 AS key")
-    assert pair_rows(with_sides(rows), ["key"], rows_per_slice=4).count() == 5 * 190
+def test_hot_keys_too_many_to_broadcast_are_all_split_and_lose_no_pair(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = with_sides(spark.range(100).selectExpr("id AS record_id", "id % 5 AS key"))
+    assert pair_rows(rows, ["key"], rows_per_slice=4).count() == 5 * 190
+    tiles = cut_into_tiles(rows, ["key"], F.xxhash64("record_id"), 4)
+    assert tiles.groupBy("key", TILE).count().agg(F.max("count")).first()[0] < 20
 
 
 def test_salted_lookup_spreads_a_hot_key_and_keeps_every_row(spark):

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.operators.joins.skew import heaviest
 from twinsift.session import parallelism
+from twinsift.workspace import materialize
 
 # A row's partners are on the side with the opposite sign.
 WITHIN, LEFT, RIGHT = 0, -1, 1
@@ -50,9 +50,10 @@ def cut_into_tiles(
     key = F.xxhash64(*keys).alias("_key")
     sizes = block_sizes(rows, keys) if sizes is None else sizes
     slices = sizes.selectExpr("_key", *[f"ceil({end}_rows / {rows_per_slice}) AS _{end}" for end in ("left", "right")])
-    large = heaviest(slices.where("_left > 1 OR _right > 1"), F.expr("_left + _right"))
+    # The planner knows the size of a stored table, and broadcasts it if that is small.
+    large = materialize(slices.where("_left > 1 OR _right > 1"), "large")
 
-    sized = rows.select("*", key, spread.alias("_spread")).join(F.broadcast(large), "_key", "left")
+    sized = rows.select("*", key, spread.alias("_spread")).join(large, "_key", "left")
     copies = sized.selectExpr(
         "*",
         f"pmod(_spread, greatest(if({SIDE} = {RIGHT}, _right, _left), 1)) AS _own",

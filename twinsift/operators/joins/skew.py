@@ -5,15 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the broadcast to a few megabytes. A key that misses the list is not split, but it is then
-# lighter than this many others and so holds at most that fraction of the rows.
-MAX_HOT_KEYS = 100_000
-ROWS_PER_SALT = 250_000
-
+from twinsift.workspace import materialize
 
-def heaviest(sizes: DataFrame, weight: Column) -> DataFrame:
-    """The heaviest rows of a table of counts per ``_key`` (a hash): few enough to broadcast."""
-    return sizes.orderBy(weight.desc(), "_key").limit(MAX_HOT_KEYS)
+ROWS_PER_SALT = 250_000
 
 
 class Salter:
@@ -23,7 +17,8 @@ class Salter:
         self._key = F.xxhash64(*keys)
         self._salts = F.coalesce("_salts", F.lit(1))
         salts = F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts")
-        self._hot = heaviest(rows.groupBy(self._key.alias("_key")).agg(salts).where("_salts > 1"), F.col("_salts"))
+        # The planner knows the size of a stored table, and broadcasts it if that is small.
+        self._hot = materialize(rows.groupBy(self._key.alias("_key")).agg(salts).where("_salts > 1"), "hot")
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Add one of its key's salts to each row. It is a hash of the row, so a retried task deals alike."""
@@ -35,7 +30,7 @@ class Salter:
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         keyed = rows.select(F.struct("*").alias("_row"), self._key.alias("_key"))
-        return keyed.join(F.broadcast(self._hot), "_key", "left").select("_row.*", salt.alias("_salt"))
+        return keyed.join(self._hot, "_key", "left").select("_row.*", salt.alias("_salt"))
 
 
 def salted_lookup(

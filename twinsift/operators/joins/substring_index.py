@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from twinsift.functions.similarity import LEVENSHTEIN, TOKEN_SET, Measure
 from twinsift.functions.text import NOT_SPACE, distinct_words
 from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, block_sizes, cut_into_tiles
-from twinsift.operators.joins.skew import heaviest
 from twinsift.workspace import materialize
 
 # Edits that a similarity can absorb, per unit of loss and character of the longer value.
@@ -61,8 +60,7 @@ def index_tiles(entries: DataFrame, measure: Measure, thresholds: Mapping[str, f
 
     holders = _keyed(entries.withColumn("_piece", F.explode(F.array_distinct(substrings))), F.col(SIDE), RIGHT)
     counts = block_sizes(holders, ["_piece"]).select("_key", "right_rows").where("right_rows > 2")
-    # Bounded by heaviest, as is everything below that is broadcast. Pieces not listed count as rarest.
-    common = materialize(heaviest(counts, F.col("right_rows")), "pieces")
+    common = materialize(counts, "pieces")
     is_listed = F.xxhash64("_piece") == F.col("_key")
 
     edits = F.length("_text") * by_field({field: edit_rate(measure, cut) for field, cut in thresholds.items()})
@@ -70,7 +68,7 @@ def index_tiles(entries: DataFrame, measure: Measure, thresholds: Mapping[str, f
     short_entries = entries.where(F.length("_text") <= LONG_VALUE)
     probes = materialize(
         _keyed(short_entries.select("*", F.posexplode(chunks).alias("_position", "_piece")), -F.col(SIDE), LEFT)
-        .join(F.broadcast(common), is_listed, "left")
+        .join(common, is_listed, "left")
         .withColumn("_rarity", F.row_number().over(rarest_first))
         .where(F.col("_rarity") <= edits + 1)
         .select(*holders.columns),
@@ -79,7 +77,7 @@ def index_tiles(entries: DataFrame, measure: Measure, thresholds: Mapping[str, f
 
     # Most common pieces are looked up by no entry, and their long lists of holders need not be shuffled.
     sizes = materialize(common.join(block_sizes(probes, ["_piece"]).drop("right_rows"), "_key", "left"), "pieces")
-    wanted_holders = holders.join(F.broadcast(sizes.where("left_rows IS NULL")), is_listed, "left_anti")
+    wanted_holders = holders.join(sizes.where("left_rows IS NULL"), is_listed, "left_anti")
     return cut_into_tiles(probes.unionByName(wanted_holders), ["_piece"], F.xxhash64("record_id"), slice_rows, sizes)
 
 
