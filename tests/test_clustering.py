@@ -8,8 +8,12 @@ from tests import brute_force
 from tests.support import assert_same_table, keyed, run_sql
 from twinsift.jobs import clustering
 from twinsift.jobs.clustering_sql import CLUSTER_LEVELS_SQL
+from twinsift.operators.clustering import greedy, paths
 from twinsift.operators.clustering.components import connected_components
-from twinsift.operators.clustering.shrinking import MAX_LINKS_PER_TASK
+from twinsift.operators.clustering.shrinking import LINKS_PER_GROUP, break_up
+from twinsift.session import small_frame
+
+ARROW_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @pytest.fixture(scope="module")
@@ -28,8 +32,54 @@ def strength(links, a, b):
     return links[min(a, b), max(a, b)]
 
 
-def test_a_long_chain_and_a_hub_contract_in_parallel_passes_alone(spark, configure):
-    configure(MAX_LINKS_PER_TASK, 0)
+def shaped_links(chain):
+    """A chain in which every choice depends on the one before, a hub with tails, and many triangles."""
+    links = {(n, n + 1): 0.99 - n / 1000 for n in range(chain)}
+    links |= {(1000, n): 0.8 + n % 7 / 100 for n in range(1001, 1100)} | {(n, n + 100): 0.85 for n in range(1001, 1100)}
+    return links | {(n + a, n + b): 0.9 for n in range(2000, 2150, 3) for a, b in [(0, 1), (0, 2), (1, 2)]}
+
+
+def link_frame(spark, links):
+    rows = [(*pair, value) for pair, value in links.items()]
+    return small_frame(spark, rows, "record1_id bigint, record2_id bigint, strength double")
+
+
+def expected_chains(links):
+    reached, linked = brute_force.hops_from_smallest(links), brute_force.neighbours(links)
+    expected = Counter()
+    for record, (root, hops) in reached.items():
+        via = min((other for other in linked[record] if reached[other][1] == hops - 1), default=None)
+        expected[record, root, hops, via, None if via is None else strength(links, record, via)] += 1
+    return expected
+
+
+def expected_matches(links):
+    expected, taken = {}, set()
+    for pair in sorted(links, key=lambda pair: (-links[pair], pair)):
+        if taken.isdisjoint(pair):
+            taken.update(pair)
+            expected[pair] = links[pair]
+    return expected
+
+
+def expected_stars(ids, links):
+    linked, leaders = brute_force.neighbours(links), set()
+    for record in sorted(ids, key=lambda record: (-len(linked[record]), record)):
+        if not linked[record] & leaders:
+            leaders.add(record)
+    offers = {r: [(-strength(links, r, other), other) for other in linked[r] & leaders] for r in ids}
+    joins = {record: min(offers[record], default=(0, record))[1] for record in ids}
+    sizes = Counter(joins.values())
+    return Counter((r, joins[r], None if r in leaders else strength(links, r, joins[r]), sizes[joins[r]]) for r in ids)
+
+
+def tuples(frame):
+    return Counter(map(tuple, frame.collect()))
+
+
+@pytest.mark.parametrize("edges_per_batch", [1, 7, 10_000])
+def test_a_long_chain_and_a_hub_contract(spark, configure, edges_per_batch):
+    configure(ARROW_BATCH, edges_per_batch)
     chain = spark.range(200).selectExpr("id AS record1_id", "id + 1 AS record2_id")
     hub = spark.range(1000, 1100).selectExpr("5000L", "id")
     found = connected_components(chain.union(hub))
@@ -37,55 +87,41 @@ def test_a_long_chain_and_a_hub_contract_in_parallel_passes_alone(spark, configu
 
 
 def test_ids_may_be_text(spark, configure):
-    configure(MAX_LINKS_PER_TASK, 2)
+    configure(ARROW_BATCH, 1)
     links = spark.sql("FROM VALUES ('b', 'c'), ('a', 'c'), ('x', 'y') AS links (record1_id, record2_id)")
     assert keyed(connected_components(links), "record_id", "cluster_id") == dict(zip("abcxy", "aaaxx"))
 
 
-def test_threshold_levels_stay_apart_in_parallel_passes(spark, sample_dir, configure):
-    configure(MAX_LINKS_PER_TASK, 40)
+def test_threshold_levels_stay_apart_over_several_passes(spark, sample_dir, configure):
+    configure(ARROW_BATCH, 40)
     levels = clustering.cluster_threshold_levels(spark, sample_dir)
     assert_same_table(levels.toArrow(), run_sql(CLUSTER_LEVELS_SQL, sample_dir))
 
 
-@pytest.mark.parametrize("links_per_task", [50, 10**6])
-def test_shortest_chains(spark, sample_dir, links, configure, links_per_task):
-    configure(MAX_LINKS_PER_TASK, links_per_task)
-    reached = brute_force.hops_from_smallest(links)
-    linked = brute_force.neighbours(links)
-    expected = set()
-    for record, (root, hops) in reached.items():
-        via = min((other for other in linked[record] if reached[other][1] == hops - 1), default=None)
-        expected.add((record, root, hops, via, None if via is None else strength(links, record, via)))
-    assert Counter(map(tuple, clustering.explain_cluster_membership(spark, sample_dir).collect())) == Counter(expected)
+def test_shortest_chains(spark, sample_dir, links):
+    assert tuples(clustering.explain_cluster_membership(spark, sample_dir)) == expected_chains(links)
 
 
-@pytest.mark.parametrize("links_per_task", [0, 30, 10**6])
-def test_one_to_one(spark, sample_dir, links, configure, links_per_task):
-    configure(MAX_LINKS_PER_TASK, links_per_task)
-    expected, taken = {}, set()
-    for pair in sorted(links, key=lambda pair: (-links[pair], pair)):
-        if taken.isdisjoint(pair):
-            taken.update(pair)
-            expected[pair] = links[pair]
-    assert keyed(clustering.one_to_one_matches(spark, sample_dir), value="strength") == expected
+def test_one_to_one(spark, sample_dir, links):
+    assert keyed(clustering.one_to_one_matches(spark, sample_dir), value="strength") == expected_matches(links)
 
 
-@pytest.mark.parametrize("links_per_task", [0, 30, 10**6])
-def test_stars(spark, sample, sample_dir, links, configure, links_per_task):
-    configure(MAX_LINKS_PER_TASK, links_per_task)
+def test_stars(spark, sample, sample_dir, links):
     ids = [row["record_id"] for row in sample["vendor_records"]]
-    linked = brute_force.neighbours(links)
-    leaders = set()
-    for record in sorted(ids, key=lambda record: (-len(linked[record]), record)):
-        if not linked[record] & leaders:
-            leaders.add(record)
-    joins = {
-        record: min(
-            [(-strength(links, record, other), other) for other in linked[record] & leaders], default=(0, record)
-        )[1]
-        for record in ids
-    }
-    sizes = Counter(joins.values())
-    expected = [(r, joins[r], None if r in leaders else strength(links, r, joins[r]), sizes[joins[r]]) for r in ids]
-    assert Counter(map(tuple, clustering.star_clusters(spark, sample_dir).collect())) == Counter(expected)
+    assert tuples(clustering.star_clusters(spark, sample_dir)) == expected_stars(ids, links)
+
+
+@pytest.mark.parametrize("chain, links_per_group", [(300, LINKS_PER_GROUP), (7, 3)], ids=["groups", "large components"])
+def test_a_hub_a_long_chain_and_many_small_components(spark, chain, links_per_group):
+    links = shaped_links(chain)
+    frame = link_frame(spark, links)
+    components = connected_components(frame)
+    assert keyed(greedy.one_to_one(frame, links_per_group), value="strength") == expected_matches(links)
+    assert tuples(paths.shortest_chains(components, frame, links_per_group)) == expected_chains(links)
+    found = greedy.stars(components.select("record_id"), frame, links_per_group)
+    assert tuples(found) == expected_stars({record for pair in links for record in pair}, links)
+
+
+def test_a_group_is_one_component(spark):
+    groups = break_up(link_frame(spark, shaped_links(300)), lambda links: links).groupBy("label").count()
+    assert Counter(row["count"] for row in groups.collect()) == {300: 1, 198: 1, 3: 50}

@@ -1,14 +1,14 @@
 """Clusters as connected components of the match graph, by randomised contraction (Bögeholz et al. 2020)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import PAIR, ordered_pair
-from twinsift.operators.clustering.shrinking import finish, shrink
 from twinsift.operators.clustering.union_find import UnionFind
 from twinsift.operators.joins.skew import with_group_summary
 from twinsift.operators.pairs import among_records, matched_pairs, strongest_links
@@ -21,27 +21,30 @@ def match_links(pair_file: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each linked ``record_id`` with its ``cluster_id``, the smallest id it is connected to, and ``cluster_size``.
-
-    In every pass each node merges into the neighbour, or itself, with the lowest hash. That shrinks
-    any graph by a constant factor, however long its chains. Each scope is a graph of its own.
-    ``links`` is read twice, so store it first if it is costly to compute.
-    """
-    merges: list[DataFrame] = []
+    """Each linked ``record_id`` with its ``cluster_id``, the smallest id it is connected to, and ``cluster_size``."""
+    summary = [F.min("record_id").alias("cluster_id"), F.count("*").alias("cluster_size")]
+    members = with_group_summary(component_labels(links, scope), [*scope, "label"], *summary)
+    return materialize(members.drop("label"), "clusters")
 
-    def merge_neighbours(edges: DataFrame) -> DataFrame:
-        merges.append(materialize(_merge_targets(edges, scope, seed=len(merges)), "merges"))
-        return _merged_edges(edges, merges[-1], scope)
 
-    def solve(edges: pd.DataFrame) -> pd.DataFrame:
-        return _label_remainder(edges).assign(**{column: edges[column].iloc[0] for column in scope})
+def component_labels(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each linked ``record_id`` with a ``label``, the id of some member of its component, as a stored table.
 
-    remaining = shrink(links.select(*scope, *PAIR), merge_neighbours)
-    layout = remaining.selectExpr(*scope, "record1_id AS record_id", "record1_id AS label")
-    clusters = finish(remaining, solve, layout.schema, scope)
-    members = materialize(_undo_merges(clusters, merges, scope), "members")
-    summary = [F.min("record_id").alias("cluster_id"), F.count("*").alias("cluster_size")]
-    return materialize(with_group_summary(members, [*scope, "label"], *summary).drop("label"), "clusters")
+    In every pass each node merges into the neighbour, or itself, with the lowest hash. That shrinks any
+    graph by a constant factor, however long its chains. Each scope is a graph of its own.
+    """
+    edges, merges = links.select(*scope, *PAIR), []
+    for seed in count():
+        stars, progress = materialize(_stars(edges, scope, seed), "stars"), Observation()
+        targets = stars.groupBy(*scope, F.col("record2_id").alias("record_id")).agg(
+            F.expr(f"min_by(record1_id, xxhash64(record1_id, {seed})) AS target"),
+            F.expr("min(record1_id) != max(record1_id) AS joins_stars"),
+        )
+        observed = targets.observe(progress, F.count_if("joins_stars").alias("open"))
+        merges.append(materialize(observed.drop("joins_stars"), "merges"))
+        if not progress.get["open"]:
+            return materialize(_undo_merges(merges, scope), "members")
+        edges = _merged_edges(stars, merges[-1], scope)
 
 
 def with_clusters(records: DataFrame, components: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -63,11 +66,22 @@ def clusters_by_threshold(records: DataFrame, links: DataFrame, percentages: Seq
     return with_clusters(records.select("*", level), components, ["threshold_pct"])
 
 
-def _merge_targets(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    """Each node with its ``target``. The offers to a hub are reduced before the shuffle."""
-    lower_end = f"if(xxhash64(record1_id, {seed}) < xxhash64(record2_id, {seed}), record1_id, record2_id)"
-    offers = edges.selectExpr(*scope, "explode(array(record1_id, record2_id)) AS record_id", f"{lower_end} AS offer")
-    return offers.groupBy(*scope, "record_id").agg(F.expr(f"min_by(offer, xxhash64(offer, {seed})) AS target"))
+def _stars(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
+    """Pre-aggregate each batch of edges: tie every node, as ``record2_id``, to the lowest hash it reaches there."""
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = [*scope, "record2_id", "hash"]
+            ends = pa.concat_batches([batch.select([*scope, end, f"{end}_hash"]).rename_columns(names) for end in PAIR])
+            # Numbered in order of their hashes, the root of a group is the node with the lowest.
+            nodes = ends.to_pandas().groupby(names[::-1], dropna=False).ngroup().to_numpy()
+            groups = UnionFind(nodes.max() + 1)
+            groups.unite(*np.split(nodes, 2))
+            members = ends.take(np.unique(nodes, return_index=True)[1]).drop_columns("hash")
+            yield members.add_column(len(scope), "record1_id", members["record2_id"].take(groups.root))
+
+    hashed = edges.withColumns({f"{end}_hash": F.expr(f"xxhash64({end}, {seed})") for end in PAIR})
+    return hashed.mapInArrow(combine, edges.schema.toNullable())
 
 
 def _merged_edges(edges: DataFrame, targets: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -78,16 +92,10 @@ def _merged_edges(edges: DataFrame, targets: DataFrame, scope: Sequence[str]) ->
     return edges.where("record1_id != record2_id").select(*scope, *ordered_pair()).distinct()
 
 
-def _undo_merges(labels: DataFrame, merges: Sequence[DataFrame], scope: Sequence[str]) -> DataFrame:
+def _undo_merges(merges: Sequence[DataFrame], scope: Sequence[str]) -> DataFrame:
     """Give every original node the ``label`` of the node that it ended up in."""
-    for targets in reversed(merges):
+    labels = merges[-1].withColumnRenamed("target", "label")
+    for targets in reversed(merges[:-1]):
         joined = targets.join(labels.withColumnRenamed("record_id", "target"), [*scope, "target"], "left")
         labels = joined.selectExpr(*scope, "record_id", "coalesce(label, target) AS label")
     return labels
-
-
-def _label_remainder(edges: pd.DataFrame) -> pd.DataFrame:
-    nodes, ids = pd.factorize(pd.concat([edges[end] for end in PAIR]), sort=True)
-    groups = UnionFind(len(ids))
-    groups.unite(*np.split(nodes, 2))
-    return pd.DataFrame({"record_id": ids, "label": ids[groups.root]})

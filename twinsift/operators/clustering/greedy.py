@@ -4,20 +4,20 @@ Both are defined by a sequential greedy order. A choice that comes first among i
 depend on any other, so each pass makes all such choices at once, with the same result (Blelloch et al. 2012).
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import PAIR
-from twinsift.operators.clustering.shrinking import finish, shrink
+from twinsift.operators.clustering.shrinking import LINKS_PER_GROUP, break_up, solve_components
 from twinsift.operators.joins.skew import with_group_summary
 from twinsift.operators.pairs import attach_records, both_directions
 from twinsift.workspace import materialize
 
 
-def one_to_one(links: DataFrame) -> DataFrame:
+def one_to_one(links: DataFrame, links_per_group: int = LINKS_PER_GROUP) -> DataFrame:
     """Take links by falling ``strength``, then by ids, skipping each that shares a record with one taken."""
     chosen: list[DataFrame] = []
 
@@ -28,18 +28,18 @@ def one_to_one(links: DataFrame) -> DataFrame:
         chosen.append(materialize(mutual, "chosen"))
         return _without(open_links, both_directions(chosen[-1]))
 
-    remaining = shrink(links.select(*PAIR, "strength"), take_mutual_favourites)
-    chosen.append(finish(remaining, _match_in_order, remaining.schema))
+    remaining = break_up(links.select(*PAIR, "strength"), take_mutual_favourites, links_per_group)
+    chosen.append(solve_components(remaining, [F.desc("strength"), *PAIR], _match_in_order, chosen[0].schema))
     return reduce(DataFrame.unionByName, chosen)
 
 
-def stars(records: DataFrame, links: DataFrame) -> DataFrame:
+def stars(records: DataFrame, links: DataFrame, links_per_group: int = LINKS_PER_GROUP) -> DataFrame:
     """Every record's ``representative_id``, the ``strength`` of its link to it, and the star's ``cluster_size``.
 
     Records with more links come first. One becomes a representative unless it is linked to an earlier
     representative; every other record joins the representative to which its link is strongest.
     """
-    followers = _followers(links).withColumnRenamed("record_id", "partner_id")
+    followers = _followers(links, links_per_group).withColumnRenamed("record_id", "partner_id")
     offers = both_directions(links).join(followers, "partner_id", "left_anti")
     best = offers.groupBy("record_id").agg(F.expr("min(struct(-strength, partner_id, strength)) AS best"))
     assigned = records.join(best, "record_id", "left").selectExpr(
@@ -50,7 +50,7 @@ def stars(records: DataFrame, links: DataFrame) -> DataFrame:
     return sized.select(*assigned.columns, "cluster_size")
 
 
-def _followers(links: DataFrame) -> DataFrame:
+def _followers(links: DataFrame, links_per_group: int) -> DataFrame:
     """The ``record_id`` of every record that is not a representative."""
     degrees = both_directions(links).groupBy("record_id").agg((-F.count("*")).alias("order"))
     ranked = attach_records(links, materialize(degrees, "degrees"), ["order", "record_id"])
@@ -62,12 +62,13 @@ def _followers(links: DataFrame) -> DataFrame:
     found: list[DataFrame] = []
 
     def follow_the_unrivalled(arcs: DataFrame) -> DataFrame:
-        from_representatives = arcs.join(arcs.selectExpr("record2_id AS record1_id"), "record1_id", "left_anti")
+        rivalled = arcs.selectExpr("record2_id AS record1_id").distinct()
+        from_representatives = arcs.join(materialize(rivalled, "rivalled"), "record1_id", "left_anti")
         found.append(materialize(from_representatives.selectExpr("record2_id AS record_id").distinct(), "followers"))
         return _without(arcs, found[-1])
 
-    remaining = shrink(materialize(from_earlier_to_later, "arcs"), follow_the_unrivalled)
-    found.append(finish(remaining, _followers_in_order, degrees.select("record_id").schema))
+    remaining = break_up(materialize(from_earlier_to_later, "arcs"), follow_the_unrivalled, links_per_group)
+    found.append(solve_components(remaining, ["order", "record1_id"], _followers_in_order, found[0].schema))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -77,20 +78,18 @@ def _without(links: DataFrame, records: DataFrame) -> DataFrame:
     return links
 
 
-def _match_in_order(links: pd.DataFrame) -> pd.DataFrame:
-    ordered = links.sort_values(["strength", *PAIR], ascending=[False, True, True])
-    taken, keep = set(), []
-    for pair in zip(ordered["record1_id"], ordered["record2_id"]):
-        keep.append(taken.isdisjoint(pair))
-        if keep[-1]:
+def _match_in_order(links: Iterator) -> Iterator[tuple]:
+    taken = set()
+    for link in links:
+        pair = (link.record1_id, link.record2_id)
+        if taken.isdisjoint(pair):
             taken.update(pair)
-    return ordered.loc[keep, [*PAIR, "strength"]]
+            yield *pair, link.strength
 
 
-def _followers_in_order(arcs: pd.DataFrame) -> pd.DataFrame:
-    ordered = arcs.sort_values(["order", "record1_id"])
+def _followers_in_order(arcs: Iterator) -> list[tuple]:
     followers = set()
-    for earlier, later in zip(ordered["record1_id"], ordered["record2_id"]):
-        if earlier not in followers:
-            followers.add(later)
-    return pd.DataFrame({"record_id": list(followers)})
+    for arc in arcs:
+        if arc.record1_id not in followers:
+            followers.add(arc.record2_id)
+    return [(follower,) for follower in followers]

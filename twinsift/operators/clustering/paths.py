@@ -1,22 +1,23 @@
 """Explain cluster membership by the shortest chain of matches to the cluster's first record."""
 
+from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.operators.clustering.shrinking import finish, shrink
+from twinsift.functions.scores import PAIR
+from twinsift.operators.clustering.shrinking import LINKS_PER_GROUP, break_up, solve_components
 from twinsift.operators.pairs import both_directions
 from twinsift.workspace import materialize
 
 
-def shortest_chains(components: DataFrame, links: DataFrame) -> DataFrame:
+def shortest_chains(components: DataFrame, links: DataFrame, links_per_group: int = LINKS_PER_GROUP) -> DataFrame:
     """Each clustered record's ``hops`` from its ``cluster_id``, and the next step there: ``via_id``, ``via_strength``.
 
     A breadth-first search from all first records at once. Of several next steps the smallest id is taken.
     """
-    steps = both_directions(links).selectExpr("record_id", "partner_id AS via_id", "strength AS via_strength")
+    steps = both_directions(links).selectExpr(*PAIR, "record_id", "partner_id AS via_id", "strength AS via_strength")
     roots = components.where("record_id = cluster_id").selectExpr(
         "record_id", "if(false, record_id, NULL) AS via_id", "double(NULL) AS via_strength", "0 AS hops"
     )
@@ -30,25 +31,24 @@ def shortest_chains(components: DataFrame, links: DataFrame) -> DataFrame:
         levels.append(materialize(reached.withColumn("hops", F.lit(len(levels))), "level"))
         return open_steps.join(levels[-1], "record_id", "left_anti")
 
-    remaining = shrink(steps.join(roots, "record_id", "left_anti"), advance)
-    next_hops = len(levels)
-    levels.append(finish(remaining, lambda open_steps: _search(open_steps, next_hops), roots.schema))
+    remaining = break_up(steps.join(roots, "record_id", "left_anti"), advance, links_per_group)
+    levels.append(solve_components(remaining, [], _search, roots.schema))
     chains = reduce(DataFrame.unionByName, levels).join(components, "record_id")
     return chains.select("record_id", "cluster_id", "hops", "via_id", "via_strength")
 
 
-def _search(steps: pd.DataFrame, hops: int) -> pd.DataFrame:
-    """Continue from the records that steps leave but none enters: those are reached already."""
-    leaving: dict = {}
-    for record, via, strength in zip(*[steps[name].tolist() for name in ("record_id", "via_id", "via_strength")]):
-        leaving.setdefault(via, []).append((record, strength))
-    frontier, reached = leaving.keys() - set(steps["record_id"]), {}
+def _search(steps: Iterator) -> Iterator[tuple]:
+    """Continue from the records that steps leave but none enters: the passes have reached those."""
+    leaving, unreached = {}, set()
+    for step in steps:
+        leaving.setdefault(step.via_id, []).append(step)
+        unreached.add(step.record_id)
+    frontier, depth = leaving.keys() - unreached, 1
     while frontier:
         entered = set()
-        for via in sorted(frontier):
-            for record, strength in leaving.get(via, ()):
-                if record not in reached:
-                    reached[record] = (record, via, strength, hops)
-                    entered.add(record)
-        frontier, hops = entered, hops + 1
-    return pd.DataFrame(reached.values(), columns=["record_id", "via_id", "via_strength", "hops"])
+        for step in (step for via in sorted(frontier) for step in leaving.get(via, ())):
+            if step.record_id in unreached:
+                unreached.remove(step.record_id)
+                entered.add(step.record_id)
+                yield step.record_id, step.via_id, step.via_strength, step.passes + depth
+        frontier, depth = entered, depth + 1

@@ -1,38 +1,64 @@
-"""The loop that the graph algorithms share: shrink the links in parallel passes, then finish the rest.
+"""The plan that the order-dependent graph algorithms share: break the graph up, then solve its parts side by side.
 
-Each pass settles most of what is open and stores the links that remain, so passes get cheaper and a
-lost executor costs one pass at most. The long tail of passes over a handful of links is avoided by
-handing the remainder to one task once it is counted to be small.
+A parallel pass settles every choice that depends on no other, which takes a hub and its links out at once.
+What is left falls into components that cannot affect each other. Each is a group for one task, so a chain
+of dependent choices costs no further pass. A component too large for a group gets more parallel passes.
 """
 
-from collections.abc import Callable, Sequence
+from collections import namedtuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import batched, groupby
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from twinsift.workspace import materialize_counted
+from twinsift.operators.clustering.components import component_labels
+from twinsift.session import parallelism
+from twinsift.workspace import materialize, materialize_counted
 
-# Session setting: the most links that a single task may finish.
-MAX_LINKS_PER_TASK = "spark.twinsift.graph.maxLinksPerTask"
-DEFAULT_MAX_LINKS_PER_TASK = 1_000_000
+LINKS_PER_GROUP = 100_000
+ROWS_PER_BATCH = 10_000
 
 
-def shrink(links: DataFrame, one_pass: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``one_pass``, which returns the links still open, once and then until they fit one task.
+def break_up(
+    links: DataFrame, one_pass: Callable[[DataFrame], DataFrame], links_per_group: int = LINKS_PER_GROUP
+) -> DataFrame:
+    """Apply ``one_pass``, which returns the links still open, until no component of them is larger than a group.
 
+    Returns the open links with the ``label`` of their component and the ``passes`` that it went through.
     A pass reads its links several times, so ``links`` should be a stored table.
     """
-    limit = int(links.sparkSession.conf.get(MAX_LINKS_PER_TASK, str(DEFAULT_MAX_LINKS_PER_TASK)))
+    groups, passes = [], 0
     while True:
-        links, remaining = materialize_counted(one_pass(links), "links")
-        if remaining <= limit:
-            return links
+        # Labelling costs several passes, so the passes between two labellings double.
+        for passes in range(passes + 1, 2 * passes + 2):
+            links = materialize(one_pass(links), "links")
+        labels = component_labels(links).withColumnRenamed("record_id", "record1_id")
+        labelled = links.join(labels, "record1_id").withColumn("passes", F.lit(passes))
+        sizes = labelled.groupBy("label").count()
+        large, remaining = materialize_counted(sizes.where(F.col("count") > links_per_group), "large")
+        groups.append(labelled.join(large, "label", "left_anti"))
+        if not remaining:
+            return reduce(DataFrame.unionByName, groups)
+        links = labelled.join(large, "label", "left_semi").select(*links.columns)
 
 
-def finish(
-    remaining: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType, scope: Sequence[str] = ()
+def solve_components(
+    links: DataFrame, order: Sequence[Column | str], solve: Callable[[Iterator], Iterable[tuple]], schema: StructType
 ) -> DataFrame:
-    """Run ``solve`` on the result of :func:`shrink`, once per scope."""
-    return remaining.withColumn("_all", F.lit(True)).groupBy("_all", *scope).applyInPandas(solve, schema)
+    """The rows that ``solve`` yields for each component of :func:`break_up`, given its links in ``order``."""
+    fields, layout = links.columns, to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        link = namedtuple("Link", fields)
+        rows = (row for batch in batches for row in map(link, *batch.to_pydict().values()))
+        solved = (row for _, component in groupby(rows, lambda row: row.label) for row in solve(component))
+        for portion in batched(solved, ROWS_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*portion))), schema=layout)
+
+    by_component = links.repartition(parallelism(links.sparkSession), "label").sortWithinPartitions("label", *order)
+    return by_component.mapInArrow(apply, schema)
