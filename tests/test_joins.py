@@ -1,5 +1,7 @@
-"""Block joins pair every two rows once and stay balanced; the similarity join misses nothing on either path."""
+"""Block joins pair every two rows once and stay balanced; the similarity join misses nothing."""
 
+import random
+import string
 from itertools import combinations, product
 
 import pytest
@@ -8,9 +10,11 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import PAIR, keyed, rows_of
 from twinsift.functions.similarity import JARO_WINKLER, LEVENSHTEIN, TOKEN_SET, Comparison, Measure
-from twinsift.operators.joins import near_values, skew
+from twinsift.jobs.inputs import cleaned_vendors
+from twinsift.operators.joins import near_values, skew, substring_index
 from twinsift.operators.joins.blocks import TILE, cut_into_tiles, pair_rows, with_sides
-from twinsift.operators.joins.similar_records import similar_pairs
+from twinsift.operators.joins.keyed_search import KeyPlan
+from twinsift.operators.joins.similar_records import pairs_examined, similar_pairs
 from twinsift.operators.joins.tile_scan import scan_tiles
 from twinsift.operators.ordering import top_per_group, with_position
 from twinsift.session import small_frame
@@ -25,11 +29,6 @@ def records(spark, vendors):
     return small_frame(spark, rows, "record_id bigint, name string, address string, city string")
 
 
-@pytest.fixture(params=["swept", "indexed"])
-def either_path(request, configure):
-    configure(near_values.INDEX_ABOVE, 0 if request.param == "indexed" else 10**9)
-
-
 def skewed(spark, rows):
     """Rows of which a third share the key 0."""
     return spark.range(rows).selectExpr("id AS record_id", "if(id % 3 = 0, 0, id DIV 5 + 1) AS key")
@@ -83,19 +82,19 @@ def test_group_limits_apply_before_the_shuffle(spark, capsys):
 
 
 @pytest.mark.parametrize("measure", [LEVENSHTEIN, JARO_WINKLER, TOKEN_SET], ids=lambda measure: measure.name)
-def test_search_is_complete(records, vendors, either_path, measure):
+def test_search_is_complete(records, vendors, measure):
     expected = brute_force.fuzzy_pairs(vendors, brute_force.SIMILARITIES[measure.score_type], cut=0.8)
     assert keyed(similar_pairs(records, MEAN, [measure]), value="score") == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("weights, cut", [((3.0, 0.0, 1.0), 0.75), ((1.0,), 0.8), ((1.0, 1.0, 1.0), 0.5)])
-def test_search_under_other_weights_and_cuts(records, vendors, either_path, weights, cut):
+def test_search_under_other_weights_and_cuts(records, vendors, weights, cut):
     comparison = Comparison(FIELDS[: len(weights)], weights, cut)
     expected = brute_force.fuzzy_pairs(vendors, brute_force.levenshtein, dict(zip(FIELDS, weights)), cut)
     assert keyed(similar_pairs(records, comparison, [LEVENSHTEIN]), value="score") == pytest.approx(expected)
 
 
-def test_search_between_two_tables_within_a_scope(records, vendors, either_path):
+def test_search_between_two_tables_within_a_scope(records, vendors):
     scoped = records.withColumn("part", F.pmod("record_id", F.lit(2)))
     found = similar_pairs(scoped.where("record_id > 400"), MEAN, [TOKEN_SET], others=scoped, scope=["part"])
     means = {
@@ -107,9 +106,8 @@ def test_search_between_two_tables_within_a_scope(records, vendors, either_path)
 
 
 @pytest.mark.parametrize("measure, thresholds", [(LEVENSHTEIN, (0.8, 0.7, 0.5)), (TOKEN_SET, (0.9, 0.85, 0.6))])
-def test_value_index_is_complete(records, vendors, configure, monkeypatch, measure, thresholds):
-    configure(near_values.INDEX_ABOVE, 0)
-    monkeypatch.setattr(near_values, "VALUES_PER_SLICE", 8)
+def test_value_index_is_complete(records, vendors, monkeypatch, measure, thresholds):
+    monkeypatch.setattr(substring_index, "ROWS_PER_SLICE", 8)
     values = near_values.count_values(near_values.held_values(with_sides(records), FIELDS))
     found = rows_of(near_values.near_values(values, measure, dict(zip(FIELDS, thresholds))))
     expected = [
@@ -122,6 +120,32 @@ def test_value_index_is_complete(records, vendors, configure, monkeypatch, measu
     assert sorted(pairs) == sorted(expected)
 
 
+@pytest.mark.parametrize("measure", [LEVENSHTEIN, TOKEN_SET], ids=lambda measure: measure.name)
+def test_keys_find_what_a_sweep_finds_in_generated_vendors(spark, generated_dir, monkeypatch, measure):
+    generated = cleaned_vendors(spark, generated_dir)
+    by_keys = keyed(similar_pairs(generated, MEAN, [measure]), value="score")
+    monkeypatch.setattr(KeyPlan, "of", lambda *arguments: None)
+    assert by_keys == pytest.approx(keyed(similar_pairs(generated, MEAN, [measure]), value="score"))
+
+
+def test_one_large_city_is_not_compared_with_itself_unless_the_measure_has_no_key(spark):
+    chance = random.Random(0)
+    rows = [(n, *["".join(chance.choices(string.ascii_lowercase, k=18)) for _ in "na"], "oslo") for n in range(3000)]
+    city = small_frame(spark, rows, "record_id bigint, name string, address string, city string")
+    all_pairs = 3000 * 2999 // 2
+    assert pairs_examined(city, MEAN, LEVENSHTEIN) < all_pairs / 20
+    assert pairs_examined(city, Comparison.unweighted(FIELDS, 0.8, [0.8] * 3), LEVENSHTEIN) < all_pairs / 200
+    assert pairs_examined(city, MEAN, JARO_WINKLER) == all_pairs
+
+
+def test_the_choice_between_keys_and_a_sweep_ignores_size():
+    for values in (3, 10**12):
+        variety = {"name": values, "address": values, "city": values - 1}
+        assert all(KeyPlan.of(MEAN, measure, variety) for measure in (LEVENSHTEIN, TOKEN_SET))
+        assert not KeyPlan.of(MEAN, JARO_WINKLER, variety)
+        assert not KeyPlan.of(Comparison.unweighted(FIELDS, 0.5), LEVENSHTEIN, variety)
+
+
 @pytest.mark.parametrize("rows_per_slice", [10, 60])
 def test_tiles_may_span_arrow_batches(records, vendors, configure, rows_per_slice):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)

@@ -19,7 +19,6 @@ from twinsift.jobs import blocking, graph, matching, records
 from twinsift.jobs.inputs import cleaned_vendors
 from twinsift.jobs.records_sql import UPDATED_MASTER_SQL
 from twinsift.jobs.streams_sql import CHECKED_CHANGES_SQL
-from twinsift.operators.joins.near_values import INDEX_ABOVE
 from twinsift.operators.matchers import registry
 from twinsift.operators.matchers.fuzzy import fuzzy_pairs
 from twinsift.operators.matchers.graph import graph_pairs
@@ -106,12 +105,7 @@ def test_graph_pairs_are_written_best_first(spark, sample_dir, vendors, tmp_path
     assert figures(tmp_path) == {"pairs_kept": len(expected)}
 
 
-@pytest.mark.parametrize("index_above", [0, 10**9])
-class TestGraphOnEitherPath:
-    @pytest.fixture(autouse=True)
-    def choose_path(self, configure, index_above):
-        configure(INDEX_ABOVE, index_above)
-
+class TestGraph:
     def test_without_a_global_threshold(self, spark, sample_dir, vendors):
         found = graph_pairs(cleaned_vendors(spark, sample_dir), GraphSettings(global_threshold=0.0))
         assert keyed(found, value="score") == pytest.approx(graph_scores(vendors, 0.0))

@@ -66,6 +66,11 @@ class Comparison:
         """A comparison in which all fields weigh the same."""
         return cls(tuple(fields), (1.0,) * len(fields), cut, tuple(floors))
 
+    @property
+    def allowed_loss(self) -> float:
+        """How much a passing pair may fall short of 1, summed over the fields by weight."""
+        return (1 - self.cut) * sum(self.weights)
+
     def mean(self, similarities: Column) -> Column:
         """The weighted mean of an array with one similarity per field."""
         return total(similarities[place] * weight for place, weight in enumerate(self.weights)) / sum(self.weights)

@@ -2,69 +2,59 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.evaluation import with_columns_once
 from twinsift.functions.scores import lowest_passing
-from twinsift.functions.similarity import Comparison, Measure
-from twinsift.operators.joins import substring_index
-from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, WITHIN, block_sizes, cut_into_tiles
-from twinsift.operators.joins.substring_index import LONG_VALUE, by_field
-from twinsift.operators.joins.tile_scan import scan_tiles
+from twinsift.functions.similarity import Measure
+from twinsift.functions.sketches import least_loss, sketch
+from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, WITHIN
+from twinsift.operators.joins.substring_index import SubstringIndex, by_field, candidates, indexed_text, meet
 from twinsift.session import parallelism
 from twinsift.workspace import materialize
 
-# Session setting: up to this many distinct values, screening them costs less than building an index.
-INDEX_ABOVE = "spark.twinsift.index.minValues"
-DEFAULT_INDEX_ABOVE = 100_000
-VALUES_PER_SLICE = 4096
-
 VALUE = ["_field", "_value", SIDE]
 NEAR_BLOCK = ["_field", "_host", "_host_side", "_within"]
 
 
-def worth_indexing(spark: SparkSession, values: float) -> bool:
-    """Whether a search among this many values should go through an index."""
-    return values > int(spark.conf.get(INDEX_ABOVE, str(DEFAULT_INDEX_ABOVE)))
-
-
 def held_values(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Repeat each row for every field in which it has a value, adding ``_field`` and ``_value``."""
     held = F.array(*[F.struct(F.lit(field).alias("_field"), F.col(field).alias("_value")) for field in fields])
     return rows.select("*", F.inline(held)).where(F.col("_value").isNotNull())
 
 
-def count_values(held: DataFrame) -> DataFrame:
-    """The distinct values of :func:`held_values` by field and side, each with its number of ``records``."""
-    return held.groupBy(*VALUE).agg(F.count("*").alias("records"))
+def count_values(held: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The distinct values of :func:`held_values` by scope, field and side, each with its number of ``records``."""
+    return held.groupBy(*scope, *VALUE).agg(F.count("*").alias("records"))
 
 
-def near_values(values: DataFrame, measure: Measure, thresholds: Mapping[str, float]) -> DataFrame:
-    """Pair the counted values of one field and opposite sides that reach that field's threshold.
+def near_values(
+    values: DataFrame, measure: Measure, thresholds: Mapping[str, float], scope: Sequence[str] = ()
+) -> DataFrame:
+    """Pair the counted values of one scope, one field and opposite sides that reach that field's threshold.
 
-    The result has ``_field``, ``similarity`` and two structs of ``records``, ``_value`` and side, of
-    which ``host`` has at least as many records as ``guest``.
+    The result has the scope, ``_field``, ``similarity`` and two structs of ``records``, ``_value`` and side,
+    of which ``host`` has at least as many records as ``guest``.
     """
-    entries, indexed = _entries(values, measure, thresholds)
-    tiles = _direct_tiles(entries, measure, indexed)
-    if indexed:
-        listed = entries.where(F.col("_field").isin(*indexed))
-        tiles = tiles.unionByName(substring_index.index_tiles(listed, measure, indexed, VALUES_PER_SLICE))
-
-    keys = ["_piece", "_piece_side", "_field"]
-    comparison = Comparison.unweighted(["_value"], min(thresholds.values()))
+    dealt = values.repartition(parallelism(values.sparkSession), "_value")
+    numbered = dealt.withColumns({"_text": indexed_text(measure, "_value"), "_entry": F.monotonically_increasing_id()})
+    stored = materialize(numbered.withColumns(sketch(measure, F.col("_text"), "")), "values")
+
+    index, entries = SubstringIndex(measure, thresholds), stored.drop("_value", "records")
     lowest = by_field({field: lowest_passing(threshold) for field, threshold in thresholds.items()})
-    pairs = (
-        scan_tiles(tiles, keys, comparison, [measure], cut=lowest)
-        .selectExpr(
-            "_field",
-            "greatest(record1_id, record2_id) AS host",
-            "least(record1_id, record2_id) AS guest",
-            "similarities[0] AS similarity",
-        )
-        .where((F.col("host") != F.col("guest")) & (F.col("similarity") >= lowest))
+    met = meet(index.sought(entries).withColumn("_lowest", lowest), index.held(entries), scope)
+    possible = met.where(least_loss(measure, "") <= 1 - F.col("_lowest"))
+
+    a, b = [F.struct(f"{end}.records", f"{end}._value", f"{end}.{SIDE}") for end in "ab"]
+    paired = candidates(possible, stored.select("_entry", *values.columns)).select(
+        *[F.col("a")[column].alias(column) for column in [*scope, "_field"]],
+        F.greatest(a, b).alias("host"),
+        F.least(a, b).alias("guest"),
     )
-    return pairs.distinct() if indexed else pairs
+    similarity = measure.compare(F.col("host._value"), F.col("guest._value"))
+    spread = paired.repartition(parallelism(values.sparkSession), "host", "guest")
+    return with_columns_once(spread, {"similarity": similarity}).where(F.col("similarity") >= lowest)
 
 
 def near_routes(values: DataFrame, measure: Measure, thresholds: Mapping[str, float]) -> DataFrame:
@@ -94,32 +84,3 @@ def follow_routes(held: DataFrame, routes: DataFrame) -> DataFrame:
     """Copy the rows of :func:`held_values` to the blocks of their values, with the side they take there."""
     routed = held.join(routes, VALUE)
     return routed.withColumns({SIDE: F.col("_role"), "_within": F.col("_role") == WITHIN}).drop("_role", "_value")
-
-
-def _entries(values: DataFrame, measure: Measure, thresholds: Mapping[str, float]) -> tuple[DataFrame, dict]:
-    """The values, stored and each serving as its own id, and the thresholds of the fields to index."""
-    spark, census = values.sparkSession, Observation()
-    per_field = F.array(*[F.count_if(F.col("_field") == field) for field in thresholds])
-    stored = materialize(
-        values.repartition(parallelism(spark), "_value")
-        .withColumn("_text", substring_index.indexed_text(measure, "_value"))
-        .observe(census, per_field.alias("values")),
-        "values",
-    )
-    indexed = {
-        field: threshold
-        for (field, threshold), size in zip(thresholds.items(), census.get["values"])
-        if substring_index.chunk_size(measure, threshold) and worth_indexing(spark, size)
-    }
-    return stored.withColumn("record_id", F.struct("records", "_value", SIDE)), indexed
-
-
-def _direct_tiles(entries: DataFrame, measure: Measure, indexed: Mapping[str, float]) -> DataFrame:
-    """One block per field: all its values or, if it is ``indexed``, those that a long value could match."""
-    for field, threshold in indexed.items():
-        shortest = LONG_VALUE * (1 - substring_index.edit_rate(measure, threshold))
-        entries = entries.where((F.col("_field") != field) | (F.length("_text") >= shortest))
-    blocks = entries.withColumns({"_piece": F.xxhash64("_field"), "_piece_side": F.lit(WITHIN)})
-    # Long values are slow to compare, so fewer of them make a slice.
-    sizes = block_sizes(blocks, ["_piece"], weight=f"if(length(_text) > {LONG_VALUE}, length(_text) DIV 8, 1)")
-    return cut_into_tiles(blocks, ["_piece"], F.xxhash64("_value"), VALUES_PER_SLICE, sizes)

@@ -16,7 +16,6 @@ from twinsift.functions.similarity import Comparison
 from twinsift.functions.text_arrays import Texts, encode, ragged_ranges
 from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, WITHIN
 
-CUT = "_cut"
 # Bounds are single precision; this margin keeps them on the safe side.
 MARGIN = 1e-5
 # Tiles with fewer pairs are listed together rather than screened one by one.
@@ -73,15 +72,14 @@ class _LeadTable(NamedTuple):
 
 
 class Screen:
-    """One similarity over a batch of whole tiles. A ``CUT`` column overrides the comparison's cut."""
+    """One similarity over a batch of whole tiles."""
 
     def __init__(self, rows: pa.RecordBatch, kind: type[Texts], comparison: Comparison, differing: str | None = None):
         fields = [_Field(rows, kind, comparison, position) for position in range(len(comparison.fields))]
         self.lead, *others = sorted(fields, key=lambda field: (field.name != differing, len(field.texts.length)))
         self.fields = [self.lead, *sorted(others, key=lambda field: -field.share)]
         self.lead_must_differ = differing is not None
-        cut = rows[CUT].to_numpy() if CUT in rows.column_names else np.full(len(rows), comparison.cut)
-        self.allowed_loss = (1 - cut + MARGIN).astype(np.float32)
+        self.allowed_loss = np.float32(1 - comparison.cut + MARGIN)
         self.side = rows[SIDE].to_numpy()
 
     def passing_pairs(self, starts: np.ndarray, wanted: PairFilter | None = None) -> Iterator[ScoredPairs]:
@@ -124,7 +122,7 @@ class Screen:
                 yield _charge_bounds(left[strip], right[patch], slack, table.open_fields)
 
     def _lead_table(self, left: np.ndarray, right: np.ndarray) -> _LeadTable:
-        allowed_loss = self.allowed_loss[left[0]]
+        allowed_loss = self.allowed_loss
         left_codes, left_values = np.unique(self.lead.codes[left], return_inverse=True)
         right_codes, right_values = np.unique(self.lead.codes[right], return_inverse=True)
         if len(left_codes) * len(right_codes) > min(len(left) * len(right) / LEAD_REPETITION, MAX_LEAD_VALUE_PAIRS):
@@ -139,7 +137,7 @@ class Screen:
     def _check(self, a: np.ndarray, b: np.ndarray) -> ScoredPairs:
         """Replace bounds by exact scores, long texts last, dropping a pair as soon as it cannot pass."""
         bounds = [field.least_loss(a, b) for field in self.fields]
-        slack = self.allowed_loss[a] - sum(bounds)
+        slack = self.allowed_loss - sum(bounds)
         if self.lead_must_differ:
             slack[self.lead.codes[a] == self.lead.codes[b]] = -1
         alive = np.flatnonzero(slack >= 0)

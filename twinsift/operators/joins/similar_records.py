@@ -1,40 +1,27 @@
 """Find every record pair whose weighted mean similarity reaches a cut.
 
-The loss that the cut allows is shared out among the fields. A pair that overdraws its share in every
-field cannot pass, so it is enough to look at pairs that are near in at least one field, and those
-come from an index over that field's distinct values. The field with the fewest values, the anchor,
-takes the largest share, which keeps the indexes of the others selective.
-
-Jaro-Winkler has no such index: unrelated texts already score about 0.5, and its characters may match
-anywhere in half of the text. It is searched by a sweep, in which all slices of the table meet and each
-comparison of two anchor values decides about all their records at once. So are tables small enough
-for the sweep to cost less than building the indexes.
+Levenshtein and the token-set ratio are searched by keys, at every size (``keyed_search``). Jaro-Winkler
+has no lossless key: unrelated texts already score about 0.5, and its characters may match anywhere in half
+of the text. Nor has any measure under a very loose cut. These are searched by a sweep, in which all slices
+of the table meet and each comparison of two anchor values decides about all their records at once.
 """
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import PAIR, at_least, ordered_pair
 from twinsift.functions.similarity import Comparison, Measure
-from twinsift.operators.joins import near_values, substring_index
-from twinsift.operators.joins.blocks import LEFT, RIGHT, ROWS_PER_SLICE, SIDE, block_sizes, cut_into_tiles, with_sides
+from twinsift.operators.joins.blocks import ROWS_PER_SLICE, SIDE, cut_into_tiles, with_sides
+from twinsift.operators.joins.keyed_search import KeyedSearch, KeyPlan
 from twinsift.operators.joins.skew import Salter
 from twinsift.operators.joins.tile_scan import scan_tiles
-from twinsift.session import parallelism
+from twinsift.session import concurrently, parallelism
 from twinsift.workspace import materialize
 
-# Edits per character up to which an index is highly selective.
-SELECTIVE_EDIT_RATE = 0.14
-MAX_ANCHOR_LOSS = 0.4
-# Records with a longer field are swept: that lets their other fields spare them the slow comparison.
-LONG_FIELD = 64
-# A sweep runs this many times faster if the anchor can rule a pair out alone and has so many records per value.
-ANCHOR_SPEED_UP, RECORDS_PER_ANCHOR_VALUE = 5, 10
-
 TILES_PER_TASK = 3
 MAX_ROWS_PER_SLICE = 24_576
 # Pairs that agree in a field survive the screen more often, so their slices are this much thinner.
@@ -55,17 +42,17 @@ def similar_pairs(
     ``scope`` columns are paired. ``record_id`` may be of any orderable type, structs included.
     """
     search = _Search(_sided_rows(records, others, comparison, scope), comparison, scope)
-    large = search.outgrows_sweep()
-    indexed = [measure for measure in measures if large and search.fields_to_follow(measure)]
-    swept = [measure for measure in measures if measure not in indexed]
-    found = [search.by_index(measure) for measure in indexed]
-    if indexed:
-        found.append(search.by_sweep(indexed, search.rows_with_long_partners()))
-    if swept:
-        found.append(search.by_sweep(swept, search.rows))
+    found = concurrently(records.sparkSession, *[partial(search.pairs, measure) for measure in measures])
     return _passing(reduce(DataFrame.unionByName, found), comparison, scope)
 
 
+def pairs_examined(records: DataFrame, comparison: Comparison, measure: Measure) -> int:
+    """How often a complete search of the records would set two of them side by side, repeats included."""
+    search = _Search(_sided_rows(records, None, comparison, ()), comparison, ())
+    keyed = search.by_keys(measure)
+    return keyed.examined().count() if keyed else math.comb(search.size, 2)
+
+
 def similar_pairs_in_blocks(
     records: DataFrame,
     keys: Sequence[str],
@@ -98,7 +85,7 @@ def _passing(found: DataFrame, comparison: Comparison, scope: Sequence[str]) ->
 
 
 class _Search:
-    """The stored rows of one search, with the statistics that decide how to run it."""
+    """The stored rows of one search, with the statistics that choose its anchor and size its tiles."""
 
     def __init__(self, rows: DataFrame, comparison: Comparison, scope: Sequence[str]):
         census = Observation()
@@ -106,93 +93,38 @@ class _Search:
         observed = rows.observe(census, F.count("*").alias("size"), estimates.alias("values"))
         # A stored constant gives the whole table a block key that the optimizer cannot fold away.
         self.rows = materialize(observed.withColumn("_table", F.lit(0)), "search")
-        self.scope = [*scope, "_table"]
+        self.scope = scope
         self.comparison = comparison
         self.size = census.get["size"]
-        self.distinct_values = dict(zip(comparison.fields, census.get["values"]))
-
-        weights = {field: weight for field, weight in zip(comparison.fields, comparison.weights) if weight > 0}
-        self.weights = {field: weights[field] for field in sorted(weights, key=self.distinct_values.get)}
-        self.anchor = next(iter(self.weights))
-        self.is_long = F.greatest(F.lit(0), *map(F.length, comparison.fields)) > LONG_FIELD
-        self.allowed_loss = (1 - comparison.cut) * sum(comparison.weights)
-
-    def outgrows_sweep(self) -> bool:
-        """Whether the average row has so many possible partners that an index pays."""
-        spark = self.rows.sparkSession
-        anchor_repeats = self.size > RECORDS_PER_ANCHOR_VALUE * self.distinct_values[self.anchor]
-        anchor_decides = self.weights[self.anchor] > self.allowed_loss
-        speed_up = ANCHOR_SPEED_UP if anchor_repeats and anchor_decides else 1
-        if not near_values.worth_indexing(spark, self.size / speed_up):
-            return False
-        scopes = block_sizes(self.rows, self.scope)
-        pairs = scopes.selectExpr("sum(double(left_rows) * right_rows)").first()[0]
-        return near_values.worth_indexing(spark, pairs / self.size / speed_up)
-
-    def fields_to_follow(self, measure: Measure) -> dict[str, float]:
-        """Similarities by field of which every passing pair reaches one; empty if no index can find them.
-
-        The anchor needs no index, because its few values can be screened directly.
-        """
-        thresholds = self._decisive_floors() if self.comparison.floors else self._shared_loss(measure)
-        fields = [field for field in thresholds if field != self.anchor] or [self.anchor]
-        return thresholds if all(substring_index.chunk_size(measure, thresholds[field]) for field in fields) else {}
-
-    def by_index(self, measure: Measure) -> DataFrame:
-        """Scan the pairs of short records that are near in some field. Only the first such field reports a pair."""
-        thresholds = self.fields_to_follow(measure)
-        held = near_values.held_values(self.rows.where(~self.is_long), list(thresholds))
-        routes = near_values.near_routes(near_values.count_values(held), measure, thresholds)
-        blocks = near_values.follow_routes(held, routes)
-        keys = [*self.scope, *near_values.NEAR_BLOCK]
-        tiles = cut_into_tiles(blocks, keys, F.xxhash64("record_id"), self._slice_rows(NEAR_SLICE_RATIO))
-        found = scan_tiles(tiles, keys, self.comparison, [measure])
-
-        similarity = {field: F.col("similarities")[place] for place, field in enumerate(self.comparison.fields)}
-        near = [F.when(at_least(similarity[field], threshold), field) for field, threshold in thresholds.items()]
-        return found.where(F.col("_field") == F.coalesce(*near)).drop(*near_values.NEAR_BLOCK)
-
-    def rows_with_long_partners(self) -> DataFrame:
-        """The rows arranged as tables of their own, in which long records meet each other and the short ones."""
-        long_side = F.when(self.is_long, F.col(SIDE)).otherwise(-F.col(SIDE))
-        mixed = self.rows.withColumns({"_table": long_side + 2, SIDE: F.when(self.is_long, LEFT).otherwise(RIGHT)})
-        return self.rows.where(self.is_long).unionByName(mixed)
-
-    def by_sweep(self, measures: Sequence[Measure], rows: DataFrame) -> DataFrame:
+        self.variety = dict(zip(comparison.fields, census.get["values"]))
+
+    def pairs(self, measure: Measure) -> DataFrame:
+        """The scope, both ids, ``score_type`` and ``similarities`` of the pairs that pass, or all but do."""
+        keyed = self.by_keys(measure)
+        return keyed.pairs() if keyed else self._sweep(measure)
+
+    def by_keys(self, measure: Measure) -> KeyedSearch | None:
+        """The keyed search, if the measure and the cut allow one."""
+        plan = KeyPlan.of(self.comparison, measure, self.variety)
+        return plan and KeyedSearch(self.rows, self.comparison, measure, plan, self.scope)
+
+    def _sweep(self, measure: Measure) -> DataFrame:
         """Scan equal anchor values in small tiles, and different ones in large tiles that keep values together."""
+        weighted = [field for field, weight in zip(self.comparison.fields, self.comparison.weights) if weight > 0]
+        anchor, table = min(weighted, key=self.variety.get), [*self.scope, "_table"]
         near_rows = self._slice_rows(NEAR_SLICE_RATIO)
-        keys = [*self.scope, "_anchor"]
-        by_value = rows.withColumn("_anchor", F.coalesce(self.anchor, F.lit("")))
-        small_tiles = cut_into_tiles(by_value, keys, F.xxhash64("record_id"), near_rows)
-        equal = scan_tiles(small_tiles, keys, self.comparison, measures).drop("_anchor")
-
-        salted = Salter(rows, [self.anchor], near_rows).deal(rows)
-        large_tiles = cut_into_tiles(salted, self.scope, F.xxhash64(self.anchor, "_salt"), self._slice_rows(1))
-        different = scan_tiles(large_tiles, self.scope, self.comparison, measures, differing=self.anchor)
-        return different.unionByName(equal)
-
-    def _decisive_floors(self) -> dict[str, float]:
-        """The floors of the most varied fields, so many that missing them all loses too much."""
-        floors = dict(zip(self.comparison.fields, self.comparison.floors))
-        chosen, lost = {}, 0.0
-        for field, weight in reversed(self.weights.items()):
-            if lost > self.allowed_loss + 1e-9:
-                break
-            chosen[field] = floors[field]
-            lost += weight
-        return chosen
-
-    def _shared_loss(self, measure: Measure) -> dict[str, float]:
-        """Give the other fields a share that their indexes handle well, and the anchor what is left."""
-        even_share = 1 - self.comparison.cut
-        anchor_weight = self.weights[self.anchor]
-        other_weight = sum(self.weights.values()) - anchor_weight
-        selective_share = min(SELECTIVE_EDIT_RATE / substring_index.EDITS_PER_LOSS.get(measure, 1), even_share)
-        left_over = (self.allowed_loss - selective_share * other_weight) / anchor_weight
-        anchor_share = min(left_over, max(MAX_ANCHOR_LOSS, even_share))
-        rest = self.allowed_loss - anchor_share * anchor_weight
-        shares = {field: anchor_share if field == self.anchor else rest / other_weight for field in self.weights}
-        return {field: math.floor((1 - share) * 1e6) / 1e6 for field, share in shares.items()}
+
+        def equal() -> DataFrame:
+            by_value, keys = self.rows.withColumn("_anchor", F.coalesce(anchor, F.lit(""))), [*table, "_anchor"]
+            tiles = cut_into_tiles(by_value, keys, F.xxhash64("record_id"), near_rows)
+            return scan_tiles(tiles, keys, self.comparison, [measure]).drop("_anchor")
+
+        def different() -> DataFrame:
+            salted = Salter(self.rows, [anchor], near_rows).deal(self.rows)
+            tiles = cut_into_tiles(salted, table, F.xxhash64(anchor, "_salt"), self._slice_rows(1))
+            return scan_tiles(tiles, table, self.comparison, [measure], differing=anchor)
+
+        return DataFrame.unionByName(*concurrently(self.rows.sparkSession, different, equal)).drop("_table")
 
     def _slice_rows(self, thinning: int) -> int:
         """Slices as large as a task can hold, as long as every task still gets a few tiles."""

@@ -1,27 +1,29 @@
-"""An index under which similar values meet, missing none.
+"""An equi-join under which similar values meet, missing none.
 
 Two values within ``k`` edits share a piece of text: cut one of them into chunks, and any ``k + 1`` of
 these include a chunk that no edit touched. Each value therefore looks up only its ``k + 1`` rarest
 chunks among all substrings of that size (Qin et al. 2011, asymmetric signatures). For the token-set
 ratio the same holds of chunks inside words, which survive any change of word order.
+
+An *entry* is a row with a number ``_entry``, a side, a ``_field`` and the :func:`indexed_text` as ``_text``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsift.functions.similarity import LEVENSHTEIN, TOKEN_SET, Measure
 from twinsift.functions.text import NOT_SPACE, distinct_words
-from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, block_sizes, cut_into_tiles
+from twinsift.operators.joins.blocks import ROWS_PER_SLICE, SIDE
+from twinsift.operators.joins.skew import Salter
 from twinsift.workspace import materialize
 
 # Edits that a similarity can absorb, per unit of loss and character of the longer value.
 EDITS_PER_LOSS = {LEVENSHTEIN: 1, TOKEN_SET: 2}
 # Chunk sizes, and the edits per character below which a value has more such chunks than edits.
-EDIT_RATE_LIMITS = {4: 0.22, 3: 1 / 3}
-# A longer value would meet the same partners under dozens of chunks, so it looks up none.
-LONG_VALUE = 80
+EDIT_RATE_LIMITS = {5: 0.11, 4: 0.22, 3: 1 / 3, 2: 0.45}
 
 
 def by_field(choices: Mapping[str, Column | float]) -> Column:
@@ -46,41 +48,59 @@ def indexed_text(measure: Measure, value: str) -> Column:
     return F.array_join(distinct_words(value), " ") if measure == TOKEN_SET else F.col(value)
 
 
-def index_tiles(entries: DataFrame, measure: Measure, thresholds: Mapping[str, float], slice_rows: int) -> DataFrame:
-    """Tiles in which the entries that look a ``_piece`` of text up meet those that contain it.
+@dataclass(frozen=True)
+class SubstringIndex:
+    """The pieces of entries, by the threshold of their field. One too loose for chunks has only the empty piece."""
+
+    measure: Measure
+    thresholds: Mapping[str, float]
+
+    def held(self, entries: DataFrame) -> DataFrame:
+        """Each entry with every ``_piece`` that its text contains."""
+        pieces = entries.withColumn("_piece", F.explode(F.array_distinct(self._pieces("(?={})"))))
+        return pieces.withColumn("_piece", F.xxhash64("_field", "_piece")).drop("_text")
+
+    def sought(self, entries: DataFrame) -> DataFrame:
+        """Each entry with the chunks that it looks up, as ``_piece``, in a stored table."""
+        rate = by_field({field: edit_rate(self.measure, cut) for field, cut in self.thresholds.items()})
+        allowed = entries.withColumn("_edits", F.length("_text") * rate)
+        chunks = allowed.select("*", F.posexplode(self._pieces("{}")).alias("_position", "_piece"))
+        chunks = chunks.withColumn("_piece", F.xxhash64("_field", "_piece")).drop("_text")
+        common = materialize(chunks.groupBy("_piece").agg(F.count("*").alias("_uses")).where("_uses > 2"), "pieces")
+
+        rarity = F.row_number().over(Window.partitionBy("_entry", "_field").orderBy("_uses", "_position"))
+        rarest = chunks.join(common, "_piece", "left").withColumn("_rarity", rarity).where("_rarity <= _edits + 1")
+        return materialize(rarest.drop("_edits", "_position", "_uses", "_rarity"), "sought")
+
+    def _pieces(self, template: str) -> Column:
+        """A piece at the end of a text or word is shorter, which marks it as an ending."""
+        character = NOT_SPACE if self.measure == TOKEN_SET else "(?s:.)"
+
+        def pieces(threshold: float) -> Column:
+            if self.measure == LEVENSHTEIN and threshold >= 1:
+                return F.array("_text")
+            size = chunk_size(self.measure, threshold)
+            pattern = template.format(f"({character}{{0,{size}}})")
+            return F.regexp_extract_all("_text", F.lit(pattern)) if size else F.lit([""])
+
+        return by_field({field: pieces(threshold) for field, threshold in self.thresholds.items()})
+
+
+def meet(sought: DataFrame, held: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Join each entry ``a`` that seeks a piece with the entries ``b`` that hold it on the opposite side.
 
-    An entry has a ``_field``, a side, a ``record_id`` and its :func:`indexed_text` as ``_text``.
-    ``_piece_side`` is the side of the entries that contain the piece.
+    A piece that many seek is split by salts; adaptive execution splits one that many hold.
     """
-    character = NOT_SPACE if measure == TOKEN_SET else "(?s:.)"
-    # A piece at the end of a text or word is shorter, which marks it as an ending.
-    piece = {field: f"({character}{{0,{chunk_size(measure, cut)}}})" for field, cut in thresholds.items()}
-    chunks = by_field({field: F.regexp_extract_all("_text", F.lit(piece[field])) for field in piece})
-    substrings = by_field({field: F.regexp_extract_all("_text", F.lit(f"(?={piece[field]})")) for field in piece})
-
-    holders = _keyed(entries.withColumn("_piece", F.explode(F.array_distinct(substrings))), F.col(SIDE), RIGHT)
-    counts = block_sizes(holders, ["_piece"]).select("_key", "right_rows").where("right_rows > 2")
-    common = materialize(counts, "pieces")
-    is_listed = F.xxhash64("_piece") == F.col("_key")
-
-    edits = F.length("_text") * by_field({field: edit_rate(measure, cut) for field, cut in thresholds.items()})
-    rarest_first = Window.partitionBy("_field", "record_id").orderBy(F.asc_nulls_first("right_rows"), "_position")
-    short_entries = entries.where(F.length("_text") <= LONG_VALUE)
-    probes = materialize(
-        _keyed(short_entries.select("*", F.posexplode(chunks).alias("_position", "_piece")), -F.col(SIDE), LEFT)
-        .join(common, is_listed, "left")
-        .withColumn("_rarity", F.row_number().over(rarest_first))
-        .where(F.col("_rarity") <= edits + 1)
-        .select(*holders.columns),
-        "probes",
-    )
-
-    # Most common pieces are looked up by no entry, and their long lists of holders need not be shuffled.
-    sizes = materialize(common.join(block_sizes(probes, ["_piece"]).drop("right_rows"), "_key", "left"), "pieces")
-    wanted_holders = holders.join(sizes.where("left_rows IS NULL"), is_listed, "left_anti")
-    return cut_into_tiles(probes.unionByName(wanted_holders), ["_piece"], F.xxhash64("record_id"), slice_rows, sizes)
-
-
-def _keyed(rows: DataFrame, holder_side: Column, role: int) -> DataFrame:
-    block = {"_piece": F.xxhash64("_field", "_piece"), "_piece_side": holder_side}
-    return rows.withColumns(block).withColumn(SIDE, F.lit(role))
+    keys = [*scope, "_piece", SIDE]
+    sought = sought.withColumn(SIDE, -F.col(SIDE))
+    salter = Salter(sought, keys, ROWS_PER_SLICE)
+    return salter.deal(sought).alias("a").hint("shuffle_hash").join(salter.copy(held).alias("b"), [*keys, "_salt"])
+
+
+def candidates(met: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each two different entries that met, once, as the structs ``a`` and ``b`` of their rows in ``entries``."""
+    ends = ["least(a._entry, b._entry) AS _a", "greatest(a._entry, b._entry) AS _b"]
+    pairs = met.where("a._entry != b._entry").selectExpr(*ends).distinct()
+    for end in "ab":
+        pairs = pairs.join(entries.select(F.col("_entry").alias(f"_{end}"), F.struct("*").alias(end)), f"_{end}")
+    return pairs.select("a", "b")

@@ -5,13 +5,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinsift.functions.similarity import Comparison, Measure
 from twinsift.operators.joins.blocks import SIDE, TILE, deal_tiles
-from twinsift.operators.joins.screen import CUT, Screen
+from twinsift.operators.joins.screen import Screen
 
 # A batch of whole tiles, and the first row of each.
 Tiles = tuple[pa.RecordBatch, np.ndarray]
@@ -35,12 +35,11 @@ def scan_tiles(
     comparison: Comparison,
     measures: Sequence[Measure],
     differing: str | None = None,
-    cut: Column | None = None,
 ) -> DataFrame:
     """Return ``keys``, both record ids, ``score_type`` and the ``similarities`` of each passing pair.
 
     Pairs a hair below the cut may be included. A null value has similarity 0. With ``differing``,
-    pairs that are equal in that field are left out. ``cut`` gives each block a cut of its own.
+    pairs that are equal in that field are left out.
     """
     unbounded = [measure.name for measure in measures if measure.texts is None]
     if unbounded:
@@ -63,8 +62,7 @@ def scan_tiles(
                 yield pa.record_batch([rows[key].take(a) for key in keys] + ids + found, names=schema.names)
 
     columns = dict.fromkeys([*keys, TILE, SIDE, "record_id", *comparison.fields])
-    own_cut = [] if cut is None else [cut.alias(CUT)]
-    return map_tiles(tiles.select(*columns, *own_cut), keys, scan, schema)
+    return map_tiles(tiles.select(*columns), keys, scan, schema)
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Tiles]:
