@@ -8,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force, sample_tables
 from tests.support import ROUNDING, assert_same_table, keyed, run_sql
 from twinsift.jobs import streams, streams_sql
-from twinsift.settings import EnsembleSettings, ReviewBands
+from twinsift.settings import VENDOR_BLOCKING_RULES, EnsembleSettings, MatchSettings, ReviewBands
 from twinsift.sources import tables
-from twinsift.streaming.feed import CleanFeed, DoubleEntries, UpsertRecords
+from twinsift.sources.versioned_table import VersionedTable
+from twinsift.streaming.buckets import BucketedTable
+from twinsift.streaming.feed import CleanFeed, DoubleEntries, ScreenNewVendors, UpsertRecords
 from twinsift.streaming.reviews import ReviewVerdicts
 from twinsift.streaming.runner import Replay
 from twinsift.streaming.scores import ClusterUpdates, EnsembleScores, MatcherHourly
@@ -27,10 +29,8 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
-def test_shuffled_deliveries_and_a_crash_before_the_batch_is_recorded(spark, sample, sample_dir, tmp_path, kind):
-    sources, arguments, sql = JOBS[kind]
-    arguments = [tables.read_table(spark, sample_dir, "vendor_records")] if arguments is None else arguments
+def run_through_a_crash(spark, sample, tmp_path, kind, sources, arguments):
+    """Deliver the sources shuffled in three portions; the second batch crashes once, after its writes."""
 
     class Crashing(kind):
         def write_batch(self, batch, version):
@@ -57,14 +57,30 @@ def test_shuffled_deliveries_and_a_crash_before_the_batch_is_recorded(spark, sam
     with pytest.raises(StreamingQueryException, match="lost power"):
         run(Crashing)
     deliver(2)
-    job = run(kind)
+    return run(kind)
+
+
+@pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
+def test_shuffled_deliveries_and_a_crash_before_the_batch_is_recorded(spark, sample, sample_dir, tmp_path, kind):
+    sources, arguments, sql = JOBS[kind]
+    arguments = [tables.read_table(spark, sample_dir, "vendor_records")] if arguments is None else arguments
+    job = run_through_a_crash(spark, sample, tmp_path, kind, sources, arguments)
     assert_same_table(job.result().toArrow(), run_sql(sql, sample_dir))
     if hasattr(job, "quarantine"):
         quarantined = job.quarantine.read()
         assert 0 < quarantined.count() == quarantined.distinct().count()
 
 
-def test_screening_against_brute_force(spark, sample_dir, vendors):
+@pytest.fixture(params=["backfill", "crash"])
+def alerts(request, spark, sample, sample_dir, tmp_path):
+    if request.param == "backfill":
+        return streams.stream_screen_new_vendors(spark, sample_dir)
+    master = tables.read_table(spark, sample_dir, "vendor_records")
+    arguments = [master, MatchSettings(blocking_rules=VENDOR_BLOCKING_RULES)]
+    return run_through_a_crash(spark, sample, tmp_path, ScreenNewVendors, FEED, arguments).result()
+
+
+def test_screening_against_brute_force(alerts, sample_dir, vendors):
     changes = [
         row for row in run_sql(streams_sql.CHECKED_CHANGES_SQL, sample_dir).to_pylist() if row["status"] == "clean"
     ]
@@ -75,7 +91,7 @@ def test_screening_against_brute_force(spark, sample_dir, vendors):
                 scores = brute_force.rule_scores(change, vendor)
                 if brute_force.fuzzy_mean(scores):
                     expected[change["change_id"], vendor["record_id"], change["record_id"]] = scores
-    found = keyed(streams.stream_screen_new_vendors(spark, sample_dir), ("change_id", "master_id", "record_id"))
+    found = keyed(alerts, ("change_id", "master_id", "record_id"))
     assert found.keys() == expected.keys()
     for key, row in found.items():
         assert all(
@@ -92,3 +108,14 @@ def test_a_replay_delivers_every_row_once(spark, sample_dir):
         sizes.append(spark.read.parquet(replay.inbox).count())
     assert 0 < sizes[0] < sizes[1] < sizes[2]
     assert_same_table(spark.read.parquet(replay.inbox).toArrow(), feed.toArrow())
+
+
+def test_a_small_batch_reads_only_the_pages_of_its_buckets(spark, tmp_path, configure):
+    table = BucketedTable(VersionedTable(spark, str(tmp_path)), ["id"])
+    table.add(spark.range(1_000_000), 0)
+    configure("spark.sql.adaptive.enabled", "false")
+    found = table.lookup(spark.range(2))
+    assert sorted(found.collect()) == [(0,), (1,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "_bucket" in scan.toString()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000

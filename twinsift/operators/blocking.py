@@ -72,7 +72,8 @@ def similar_candidates(
     """The candidates that pass a comparison, as ``similar_pairs`` returns them. The rest never become rows."""
     blocked = in_blocks(records, rules)
     if others is not None:
-        others = materialize(in_blocks(others, rules).join(blocked, [*scope, *BLOCK], "left_semi"), "partners")
+        wanted = materialize(blocked.select(*scope, *BLOCK).distinct(), "blocks")
+        others = materialize(in_blocks(others, rules).join(wanted, wanted.columns, "left_semi"), "partners")
     return similar_pairs_in_blocks(blocked, BLOCK, comparison, measures, others, scope)
 
 

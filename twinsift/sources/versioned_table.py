@@ -86,10 +86,6 @@ class VersionedTable:
         ranked = reduce(DataFrame.unionByName, parts).withColumn("_rank", F.row_number().over(best_first))
         return ranked.where("_rank = 1").drop("_rank", "_version")
 
-    def read_unmerged(self) -> DataFrame:
-        """Like :meth:`read` without its shuffle: rows that were replaced since the last snapshot are included."""
-        return self._scan(self._live_writes())
-
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"No finished write in table {self.path}")

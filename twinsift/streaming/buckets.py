@@ -1,0 +1,40 @@
+"""An append-only table of which a stream batch reads only the parts that hold its keys."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from twinsift.sources.versioned_table import VersionedTable
+from twinsift.workspace import materialize
+
+BUCKETS = 16_384
+
+
+class BucketedTable:
+    """Rows are written in the order of a hash bucket of their ``keys``.
+
+    A lookup filters on the buckets that it needs, and Parquet's statistics skip the files and pages of all
+    others. Unlike a folder per bucket, this allows many buckets without many small files.
+    """
+
+    def __init__(self, table: VersionedTable, keys: Sequence[str]):
+        self.table = table
+        self.keys = list(keys)
+        self.bucket = F.pmod(F.hash(*keys), F.lit(BUCKETS)).alias("_bucket")
+
+    def add(self, rows: DataFrame, version: int) -> None:
+        """Append rows, unless ``version`` is already written. A hot bucket is split over several files."""
+        in_ranges = rows.select("*", self.bucket).repartitionByRange("_bucket", F.hash(*rows.columns))
+        self.table.add(in_ranges.sortWithinPartitions("_bucket"), version)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.table.read().drop("_bucket")
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys occur in ``wanted``. At most ``BUCKETS`` numbers are collected."""
+        keys = materialize(wanted.select(*self.keys).distinct(), "keys")
+        buckets = keys.agg(F.collect_set(self.bucket)).first()[0]
+        touched = self.table.read().where(f"_bucket IN ({', '.join(map(str, [-1, *buckets]))})")
+        return touched.drop("_bucket").join(keys, self.keys, "left_semi")

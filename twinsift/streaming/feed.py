@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import mean_of_present, rounded
+from twinsift.operators.blocking import BLOCK, in_blocks
 from twinsift.operators.cleaning import clean_columns, clean_records
 from twinsift.operators.ensemble import best_scores
+from twinsift.operators.joins.blocks import pair_rows, with_sides
 from twinsift.operators.matchers.fuzzy import fuzzy_measures, fuzzy_pairs
 from twinsift.operators.pairs import pair_equal
 from twinsift.operators.upserts import MASTER_COLUMNS, invalid_changes, winning_changes, with_change_status
 from twinsift.session import concurrently
 from twinsift.settings import MATCH_COLUMNS, MatchSettings
+from twinsift.streaming.buckets import BucketedTable
 from twinsift.streaming.runner import StreamJob
+from twinsift.workspace import materialize
 
 MICROSECONDS = 1_000_000
 
@@ -80,17 +84,21 @@ class ScreenNewVendors(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, master: DataFrame, settings: MatchSettings):
         super().__init__(spark, folder)
+        if not settings.blocking_rules:
+            raise ValueError("Screening needs blocking rules.")
         self.settings = settings
         self.alerts = self.table("alerts")
-        self.master = self.table("master")
-        self.master.add(clean_records(master).select("record_id", *MATCH_COLUMNS), 0)
+        self.blocks = BucketedTable(self.table("blocks"), BLOCK)
+        blocked = in_blocks(clean_records(master), settings.blocking_rules)
+        self.blocks.add(blocked.select(*BLOCK, "record_id", *MATCH_COLUMNS), 0)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return _clean_changes(feed)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         entered = batch.withColumn("record_id", F.struct("change_id", "record_id"))
-        known = self.master.read().withColumn("record_id", F.expr("struct(bigint(NULL) AS change_id, record_id)"))
+        nearby = self.blocks.lookup(in_blocks(batch, self.settings.blocking_rules)).drop(*BLOCK).distinct()
+        known = nearby.withColumn("record_id", F.expr("struct(bigint(NULL) AS change_id, record_id)"))
         scores = fuzzy_pairs(entered, self.settings, others=known).selectExpr(
             "record1_id.change_id", "record2_id.record_id AS master_id", "record1_id.record_id", "score_type", "score"
         )
@@ -156,13 +164,19 @@ class DoubleEntries(StreamJob):
         entry = ["vendor", "period", "record_id"]
         meeting = ["vendor", "nearby"]
         asking = arrived.select(*entry).distinct().selectExpr("*", "explode(sequence(period - 1, period + 1)) nearby")
-        asked = history.selectExpr(*entry, "period AS nearby").join(asking, meeting, "left_semi").distinct()
+        meetings = materialize(asking.select(*meeting).distinct(), "meetings")
+        asked = history.selectExpr(*entry, "period AS nearby").join(meetings, meeting, "left_semi").distinct()
         rivals = pair_equal(asking, meeting, ["period"], others=asked).where("record1_id != record2_id")
-        for end, name, changes in (("record1", "new", arrived), ("record2", "other", history)):
-            details = changes.select(*entry, F.struct("change_id", "record_id", "micros", "version").alias(name))
-            keyed = rivals.withColumns({"period": F.col(f"{end}.period"), "record_id": F.col(f"{end}_id")})
-            rivals = keyed.join(details, entry)
-        return rivals
+        rivals = materialize(rivals.withColumn("rivalry", F.monotonically_increasing_id()), "rivals")
+
+        def changes_of(end: str, changes: DataFrame) -> DataFrame:
+            keyed = rivals.selectExpr("rivalry", "vendor", f"{end}.period", f"{end}_id AS record_id")
+            details = F.struct("change_id", "record_id", "micros", "version").alias("change")
+            return keyed.join(changes, entry).select("rivalry", "change_id", details)
+
+        # Two rival records are a block of their changes, so even much-edited ones are paired in tiles.
+        sided = materialize(with_sides(changes_of("record1", arrived), changes_of("record2", history)), "changes")
+        return pair_rows(sided, ["rivalry"], "change_id").selectExpr("a.change AS new", "b.change AS other")
 
     def result(self) -> DataFrame:
         return self.pairs.read()

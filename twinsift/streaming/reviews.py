@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.operators.joins.skew import salted_lookup
 from twinsift.operators.payloads import malformed_lines, parse_payloads, readable_payloads
 from twinsift.operators.review import doubtful_payloads, parse_replies
 from twinsift.session import concurrently
 from twinsift.settings import ReviewBands
+from twinsift.streaming.buckets import BucketedTable
 from twinsift.streaming.runner import StreamJob
+from twinsift.workspace import materialize
 
 
 class ReviewVerdicts(StreamJob):
@@ -24,8 +25,8 @@ class ReviewVerdicts(StreamJob):
         super().__init__(spark, folder)
         self.bands = bands
         self.deadline_seconds = deadline_seconds
-        self.queued = self.table("queued")
-        self.answers = self.table("answers")
+        self.queued = BucketedTable(self.table("queued"), ["payload_id"])
+        self.answers = BucketedTable(self.table("answers"), ["payload_id"])
         self.quarantine = self.table("quarantine")
         self.verdicts = self.table("verdicts", ["payload_id"])
 
@@ -44,13 +45,13 @@ class ReviewVerdicts(StreamJob):
             lambda: self.answers.add(answers.select("payload_id", "answer"), version),
             lambda: self.quarantine.add(malformed_lines(lines), version),
         )
-        self.verdicts.add(self._decide(self.queued.read().join(batch, "payload_id", "left_semi")), version)
+        self.verdicts.add(self._decide(materialize(self.queued.lookup(batch), "queued")), version)
 
     def _decide(self, queued: DataFrame) -> DataFrame:
         deadline = F.col("queued_at") + timedelta(seconds=self.deadline_seconds)
         in_time = F.col("answer.replied_at").between(F.col("queued_at"), deadline)
         status = F.when(F.isnull("answer"), "overdue").otherwise("answered")
-        answers = salted_lookup(self.answers.read(), queued, ["payload_id"])
+        answers = self.answers.lookup(queued).join(queued, "payload_id")
         first_answers = answers.where(in_time).groupBy("payload_id").agg(F.min("answer").alias("answer"))
         decided = queued.join(first_answers, "payload_id", "left").withColumn("status", status)
         return decided.select("payload_id", "queued_at", "status", "answer.reply_id", "answer.llm_verdict")

@@ -9,6 +9,7 @@ from twinsift.operators.ensemble import best_scores, decide
 from twinsift.operators.joins.skew import with_group_summary
 from twinsift.operators.pairs import both_directions
 from twinsift.settings import EnsembleSettings
+from twinsift.streaming.buckets import BucketedTable
 from twinsift.streaming.runner import StreamJob
 from twinsift.workspace import materialize
 
@@ -70,32 +71,40 @@ class MatcherHourly(StreamJob):
 
 
 class ClusterUpdates(StreamJob):
-    """Keeps clusters current as links arrive. A batch clusters only its own links and the clusters they touch."""
+    """Keeps clusters current as links arrive. A batch clusters only its own links and the clusters they touch.
+
+    Clusters only ever merge, so every membership that was once true still ties its record to the right
+    cluster, and the smallest id is the current one. Each is filed under its record and under its cluster.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, link_from: float):
         super().__init__(spark, folder)
         self.link_from = link_from
-        self.members = self.table("members", ["record_id"])
+        self.by_record = BucketedTable(self.table("by_record"), ["record_id"])
+        self.by_cluster = BucketedTable(self.table("by_cluster"), ["cluster_id"])
 
     def transform(self, scores: DataFrame) -> DataFrame:
         links = scores.where(usable("score") >= self.link_from).where("record1_id != record2_id")
         return links.select(*ordered_pair())
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        if self.members.version is None:
-            self.members.add(connected_components(batch).drop("cluster_size"), version)
-            return
-        # Clusters only ever merge, so a replaced row still ties its record to the right cluster.
-        stored = self.members.read_unmerged()
-        ties = stored.join(both_directions(batch), "record_id", "left_semi").toDF(*PAIR)
-        links = materialize(ties.unionByName(batch).distinct(), "links")
-        merged = connected_components(links).drop("cluster_size")
+        first = version == 1
+        members = connected_components(batch).drop("cluster_size") if first else self._new_memberships(batch)
+        # The result is read from the table written last, so it never shows what the other lacks.
+        self.by_cluster.add(members, version)
+        self.by_record.add(members, version)
+
+    def _new_memberships(self, batch: DataFrame) -> DataFrame:
+        ties = self.by_record.lookup(both_directions(batch)).toDF(*PAIR)
+        merged = connected_components(ties.unionByName(batch).distinct()).drop("cluster_size")
 
         # The id of a stored cluster stood in for all its members; they follow it if it has changed.
         renamed = merged.where("record_id != cluster_id").toDF("cluster_id", "new_id")
-        moved = stored.join(renamed, "cluster_id").selectExpr("record_id", "new_id AS cluster_id")
-        self.members.add(moved.unionByName(merged).distinct(), version)
+        moved = self.by_cluster.lookup(renamed).join(renamed, "cluster_id")
+        changed = moved.selectExpr("record_id", "new_id AS cluster_id").unionByName(merged)
+        return materialize(changed.distinct(), "memberships")
 
     def result(self) -> DataFrame:
-        sized = with_group_summary(self.members.read(), ["cluster_id"], F.count("*").alias("cluster_size"))
+        members = materialize(self.by_record.read().groupBy("record_id").agg(F.min("cluster_id").alias("cluster_id")))
+        sized = with_group_summary(members, ["cluster_id"], F.count("*").alias("cluster_size"))
         return sized.select("record_id", "cluster_id", "cluster_size")
