@@ -8,6 +8,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from twinsift.functions.evaluation import named
+
 PAIR = ["record1_id", "record2_id"]
 
 # Scores are compared at 12 decimals, so that the order of a sum never decides a match.
@@ -24,17 +26,17 @@ def usable(score: str) -> Column:
     return F.nanvl(score, F.lit(None).cast("double"))
 
 
-def rounded(column: str) -> Column:
+def rounded(column: Column | str) -> Column:
     """A score column to 4 decimals, exactly as Python and C do it.
 
     Spark's ``round`` works on the printed digits instead, and builds a big decimal for every value.
     Here the score is split into two parts whose products are exact, to see on which side of the half it is.
     """
-    score = f"`{column}`"
-    half = f"(floor({score} * 1e4) + 0.5D)"
-    high = f"double(float({score}))"
-    beyond_half = f"({high} * 1e4 - {half}) + ({score} - {high}) * 1e4"
-    return F.expr(f"rint({half} + sign({beyond_half}) / 2) / 1e4")
+    score = named(column) if isinstance(column, str) else column
+    half = F.floor(score * 1e4) + 0.5
+    high = score.cast("float").cast("double")
+    beyond_half = (high * 1e4 - half) + (score - high) * 1e4
+    return F.rint(half + F.sign(beyond_half) / 2) / 1e4
 
 
 def without_noise(score: Column) -> Column:

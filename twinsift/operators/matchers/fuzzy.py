@@ -3,15 +3,16 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.evaluation import with_columns_once
 from twinsift.functions.scores import at_least, rounded
 from twinsift.functions.similarity import Comparison, Measure, known_measures
 from twinsift.operators.blocking import candidate_pairs, similar_candidates
 from twinsift.operators.cleaning import comparable_columns
 from twinsift.operators.joins.similar_records import similar_pairs
-from twinsift.operators.pairs import compared_values
+from twinsift.operators.pairs import Similarities, compared_values, scores_as_rows
 from twinsift.settings import MatchSettings
 
 
@@ -55,21 +56,18 @@ def fuzzy_pairs(records: DataFrame, settings: MatchSettings, others: DataFrame |
     if not rules:
         return _passing(similar_pairs(records, comparison, measures, others, scope), settings)
     if others is None and not all(measure.texts for measure in measures):
-        return score_fuzzy(candidate_pairs(records, rules, comparison.fields, scope).drop("rules"), settings)
+        paired, similarities = candidate_pairs(records, rules, comparison.fields, scope), Similarities()
+        return scores_as_rows(paired.drop("rules"), fuzzy_scores(settings, similarities), similarities)
     return _passing(similar_candidates(records, rules, comparison, measures, others, scope), settings)
 
 
-def score_fuzzy(paired: DataFrame, settings: MatchSettings) -> DataFrame:
-    """Like :func:`fuzzy_pairs` for the given pairs of cleaned records; other columns pass through."""
+def fuzzy_scores(settings: MatchSettings, similarities: Similarities) -> dict[str, Column]:
+    """The scores of :func:`fuzzy_pairs` for a paired table of cleaned records, by type; null below the cut."""
     values = [compared_values(field) for field in settings.fields_for("fuzzy")]
-    by_measure = [
-        F.struct(
-            F.lit(measure.score_type).alias("score_type"),
-            F.array(*[measure.compare(first, second) for first, second in values]).alias("similarities"),
-        )
+    return {
+        measure.score_type: _score(F.array(*[similarities.of(measure, *both) for both in values]), settings)
         for measure in fuzzy_measures(settings)
-    ]
-    return _passing(paired.select("*", F.inline(F.array(*by_measure))).drop("record1", "record2"), settings)
+    }
 
 
 def _thresholds(settings: MatchSettings) -> list[float]:
@@ -77,15 +75,16 @@ def _thresholds(settings: MatchSettings) -> list[float]:
     return [settings.default_threshold if threshold is None else threshold for threshold in own]
 
 
-def _passing(compared: DataFrame, settings: MatchSettings) -> DataFrame:
+def _score(similarities: Column, settings: MatchSettings) -> Column:
     comparison = fuzzy_comparison(settings)
-    similarities = F.col("similarities")
+    mean = comparison.mean(similarities)
+    passes = at_least(mean, comparison.cut)
     if settings.per_field_thresholds:
         for place, threshold in enumerate(_thresholds(settings)):
-            compared = compared.where(at_least(similarities[place], threshold))
-    return (
-        compared.withColumn("score", comparison.mean(similarities))
-        .where(at_least(F.col("score"), comparison.cut))
-        .withColumn("score", rounded("score"))
-        .drop("similarities")
-    )
+            passes &= at_least(similarities[place], threshold)
+    return F.when(passes, rounded(mean))
+
+
+def _passing(compared: DataFrame, settings: MatchSettings) -> DataFrame:
+    scored = with_columns_once(compared, {"score": _score(F.col("similarities"), settings)})
+    return scored.where("score IS NOT NULL").drop("similarities")

@@ -13,7 +13,7 @@ from twinsift.operators.classifier import PairClassifier
 from twinsift.operators.cleaning import comparable_columns
 from twinsift.operators.labels import labelled_records
 from twinsift.operators.matchers.fuzzy import fuzzy_pairs
-from twinsift.operators.pairs import attach_records, both_values
+from twinsift.operators.pairs import attach_records, both_values, with_ids_like
 from twinsift.session import concurrently
 from twinsift.settings import MatchSettings
 from twinsift.workspace import materialize
@@ -52,7 +52,7 @@ def learned_pairs(records: DataFrame, settings: MatchSettings) -> DataFrame:
     if not settings.labels_path or settings.scope:
         raise ValueError("The learned matcher needs a labels_path, and record ids that are unique without a scope.")
     records = materialize(comparable_columns(records, columns), "records")
-    labels = records.sparkSession.read.parquet(settings.labels_path)
+    labels = with_ids_like(records.sparkSession.read.parquet(settings.labels_path), records)
     matcher = train_matcher(labelled_records(labels, records, columns), columns)
     if settings.blocking_rules:
         candidates = candidate_pairs(records, settings.blocking_rules, columns)

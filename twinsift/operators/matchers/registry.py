@@ -8,17 +8,18 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import PAIR
 from twinsift.functions.similarity import MEASURES
 from twinsift.operators.matchers.equality import exact_pairs, normalized_pairs, phonetic_pairs
-from twinsift.operators.matchers.fuzzy import fuzzy_pairs, score_fuzzy
-from twinsift.operators.matchers.graph import graph_pairs, score_graph
+from twinsift.operators.matchers.fuzzy import fuzzy_pairs, fuzzy_scores
+from twinsift.operators.matchers.graph import graph_pairs, graph_score
 from twinsift.operators.matchers.learned import learned_pairs
-from twinsift.operators.pairs import compared_values
+from twinsift.operators.pairs import Similarities, compared_values, scores_as_rows
 from twinsift.session import concurrently
 from twinsift.settings import MatchSettings
 from twinsift.workspace import materialize
@@ -30,13 +31,13 @@ MatchFunction = Callable[[DataFrame, MatchSettings], DataFrame]
 
 @dataclass(frozen=True)
 class Matcher:
-    """``search`` finds pairs among records; ``score`` judges given paired records, where the matcher can.
+    """``search`` finds pairs among records; ``scores`` are its columns for a paired table, where it has any.
 
     A matcher that works ``per_field`` runs only if some field asks for it.
     """
 
     search: MatchFunction
-    score: MatchFunction | None = None
+    scores: Callable[[MatchSettings, Similarities], dict[str, Column]] | None = None
     per_field: bool = True
 
 
@@ -56,10 +57,9 @@ def _search_exact(records: DataFrame, settings: MatchSettings) -> DataFrame:
     return _certain(exact_pairs(records, settings.columns_for("exact"), settings.scope))
 
 
-def _score_exact(paired: DataFrame, settings: MatchSettings) -> DataFrame:
-    for first, second in map(compared_values, settings.fields_for("exact")):
-        paired = paired.where(first == second)
-    return _certain(paired)
+def _exact_scores(settings: MatchSettings, similarities: Similarities) -> dict[str, Column]:
+    equal = [first == second for first, second in map(compared_values, settings.fields_for("exact"))]
+    return {"exact_score": F.when(reduce(and_, equal), 1.0)}
 
 
 def _search_normalized(records: DataFrame, settings: MatchSettings) -> DataFrame:
@@ -75,16 +75,16 @@ def _search_graph(records: DataFrame, settings: MatchSettings) -> DataFrame:
     return graph_pairs(records, settings.graph, settings.blocking_rules, settings.scope)
 
 
-def _score_graph(paired: DataFrame, settings: MatchSettings) -> DataFrame:
-    return score_graph(paired, settings.graph)
+def _graph_scores(settings: MatchSettings, similarities: Similarities) -> dict[str, Column]:
+    return {"graph_score": graph_score(settings, similarities)}
 
 
 MATCHERS = {
-    "exact": Matcher(_search_exact, _score_exact),
+    "exact": Matcher(_search_exact, _exact_scores),
     "normalized": Matcher(_search_normalized),
     "phonetic": Matcher(_search_phonetic),
-    "fuzzy": Matcher(fuzzy_pairs, score_fuzzy),
-    "graph": Matcher(_search_graph, _score_graph, per_field=False),
+    "fuzzy": Matcher(fuzzy_pairs, fuzzy_scores),
+    "graph": Matcher(_search_graph, _graph_scores, per_field=False),
     "ml": Matcher(learned_pairs, per_field=False),
 }
 
@@ -145,13 +145,18 @@ def run_matchers(records: DataFrame, settings: MatchSettings, skip_failures: boo
 
 
 def score_candidates(paired: DataFrame, settings: MatchSettings) -> DataFrame:
-    """The scores of the chosen matchers for the given paired records only."""
+    """The scores of the chosen matchers for the given paired records only, from one scan of them."""
     names = chosen_matchers(settings)
-    unable = [name for name in names if MATCHERS[name].score is None]
+    unable = [name for name in names if MATCHERS[name].scores is None]
     if unable:
         raise ValueError(f"Matchers {unable} search for their own pairs and cannot score given candidates.")
-    scored = [_labelled(MATCHERS[name].score(paired, settings), name, settings) for name in names]
-    return reduce(DataFrame.unionByName, scored)
+    similarities, scores, sources = Similarities(), {}, []
+    for name in names:
+        own = MATCHERS[name].scores(settings, similarities)
+        scores |= own
+        sources.append(F.when(F.col("score_type").isin(*own), f"{name}_matcher"))
+    rows = scores_as_rows(paired, scores, similarities)
+    return rows.select(*settings.scope, *PAIR, "score_type", "score", F.coalesce(*sources).alias("source"))
 
 
 def _labelled(pairs: DataFrame, name: str, settings: MatchSettings) -> DataFrame:

@@ -4,13 +4,14 @@ A *paired* table has ``record1_id`` and ``record2_id`` with both records' values
 ``record1`` and ``record2``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.evaluation import named
+from twinsift.functions.evaluation import named, with_columns_once
 from twinsift.functions.scores import PAIR, ordered_pair, usable
+from twinsift.functions.similarity import Measure
 from twinsift.functions.text import comparable
 from twinsift.operators.joins.blocks import pair_rows, with_sides
 from twinsift.settings import Field
@@ -27,6 +28,31 @@ def compared_values(field: Field) -> tuple[Column, Column]:
     return (first, second) if field.required else (comparable(first), comparable(second))
 
 
+class Similarities:
+    """Names the similarities that several scores of a paired table need, so that each is computed once."""
+
+    def __init__(self):
+        self._columns: dict[str, Column] = {}
+        self._names: dict[tuple[str, ...], str] = {}
+
+    def of(self, measure: Measure, first: Column, second: Column) -> Column:
+        """A column that :meth:`computed` will fill with this similarity."""
+        name = self._names.setdefault((measure.name, str(first), str(second)), f"_similarity{len(self._names)}")
+        self._columns[name] = measure.compare(first, second)
+        return F.col(name)
+
+    def computed(self, paired: DataFrame) -> DataFrame:
+        """The table with all similarities that were asked for."""
+        return with_columns_once(paired, self._columns) if self._columns else paired
+
+
+def scores_as_rows(paired: DataFrame, scores: Mapping[str, Column], similarities: Similarities) -> DataFrame:
+    """Replace the paired records by a row of ``score_type`` and ``score`` for each score that is not null."""
+    typed = [F.struct(F.lit(kind).alias("score_type"), score.alias("score")) for kind, score in scores.items()]
+    kept = map(named, paired.drop("record1", "record2").columns)
+    return similarities.computed(paired).select(*kept, F.inline(F.array(*typed))).where("score IS NOT NULL")
+
+
 def attach_records(pairs: DataFrame, records: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
     """Look up both records of each pair. Both sides shuffle by id, so adaptive execution splits hot records."""
     names = pairs.columns
@@ -60,6 +86,12 @@ def pair_equal(
     return joined.select(*keys, *ids, *derived, *(ends(*structs, "") if columns else []))
 
 
+def with_ids_like(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Give stored pairs the id type of ``records``, so that both order ids alike; drop those that cannot have it."""
+    kind = records.schema["record_id"].dataType
+    return pairs.withColumns({end: F.col(end).try_cast(kind) for end in PAIR}).dropna(subset=PAIR)
+
+
 def among_records(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """The pairs whose ids both belong to ``records``."""
     known = pairs

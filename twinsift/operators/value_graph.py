@@ -1,7 +1,7 @@
 """The graph of records and their values, as DataFrames: its nodes and links, and how values and records connect."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -36,9 +36,11 @@ def with_node_values(records: DataFrame, graph: GraphSettings) -> DataFrame:
     return with_columns_once(records, {name: node_value(F.col(name), name, graph) for name in graph.columns})
 
 
-def link_strength(first: Column, second: Column, threshold: float) -> Column:
+def link_strength(
+    first: Column, second: Column, threshold: float, compare: Callable[..., Column] = levenshtein_similarity
+) -> Column:
     """The similarity of two node values if it reaches the threshold, else 0."""
-    similarity = (first == second).cast("double") if threshold >= 1 else levenshtein_similarity(first, second)
+    similarity = (first == second).cast("double") if threshold >= 1 else compare(first, second)
     return F.coalesce(similarity * at_least(similarity, threshold).cast("double"), F.lit(0.0))
 
 
