@@ -7,9 +7,10 @@ import pytest
 from tests.support import csv_rows, keyed, latest
 from twinsift.functions.scores import rounded
 from twinsift.jobs.ensemble import ensemble_simple
-from twinsift.operators.ensemble import GRAPH_AND_LEARNED, final_pairs, merge_all_scores
+from twinsift.operators.ensemble import GRAPH_AND_LEARNED, compare_settings, final_pairs, merge_all_scores
 from twinsift.session import small_frame
 from twinsift.settings import EnsembleSettings
+from twinsift.sources.tables import read_table
 
 SCORES = [
     (1, 2, "levenshtein_score", 0.9),
@@ -56,6 +57,14 @@ def test_methods(spark, settings, scores, matches):
     assert [decided[pair]["is_match"] for pair in PAIRS] == matches
 
 
+def test_any_number_of_settings_is_compared(spark, sample_dir):
+    reported = small_frame(spark, SCORES, "record1_id long, record2_id long, score_type string, score double")
+    many = spark.range(1100).selectExpr("id AS setting_id", "id < 1070 AS use_advanced", "'x' AS aggregation_method")
+    settings = many.unionByName(read_table(spark, sample_dir, "ensemble_settings").limit(0), allowMissingColumns=True)
+    matched = keyed(compare_settings(merge_all_scores(reported), settings), "setting_id", "matched_pairs")
+    assert matched == {number: None if number < 1070 else 2 for number in range(1100)}
+
+
 def test_scores_at_a_half_go_where_python_puts_them(spark):
     values = [(number + 0.5) / 10_000 for number in range(10_000)] + [0.0, 0.03125, 0.09375, 1.0, 3.0, 0.99999]
     frame = small_frame(spark, [(value,) for value in values], "score double")

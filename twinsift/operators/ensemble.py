@@ -20,7 +20,6 @@ logger = logging.getLogger(__name__)
 FUZZY_SCORES = tuple(f"{algorithm}_score" for algorithm in ALGORITHMS)
 SCORE_TYPES = (*FUZZY_SCORES, "graph_score", "exact_score", "ml_score")
 GRAPH_AND_LEARNED = {"graph_score": 0.3, "ml_score": 0.3}
-MAX_COMPARED_SETTINGS = 1000
 SETTINGS_PER_PASS = 24
 
 
@@ -102,11 +101,8 @@ def final_pairs(
 
 def compare_settings(merged: DataFrame, settings_table: DataFrame) -> DataFrame:
     """Each setting's ``status``, ``matched_pairs`` and ``mean_final_score``, many settings per pass over the pairs."""
-    rows = settings_table.limit(MAX_COMPARED_SETTINGS + 1).collect()
-    if len(rows) > MAX_COMPARED_SETTINGS:
-        raise ValueError(f"Compare at most {MAX_COMPARED_SETTINGS} ensemble settings at a time.")
     valid, results = {}, []
-    for row in rows:
+    for row in settings_table.toLocalIterator():
         try:
             valid[row.setting_id] = _settings_from_row(row)
         except ValueError as error:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.scores import PAIR, ordered_pair, without_noise
 from twinsift.operators.pairs import attach_records
 from twinsift.session import small_frame
+from twinsift.workspace import materialize
 
 CURVE_STEPS = 10_000
 
@@ -76,14 +77,18 @@ def threshold_sweep(scored: DataFrame, labels: DataFrame, lowest_pct: int = 50)
 def score_quality(scored: DataFrame, score: str, group: str) -> DataFrame:
     """Per group: precision and recall at 0.5, mean squared error and area under the ROC curve of a probability.
 
-    The curve is drawn from counts per step of the score, which bounds the rows in its window.
+    The area is exact. The pairs that a score outranks are summed within its step of the score range and over
+    the steps below, so that no window holds a whole group.
     """
-    step = (F.floor(F.col(score) * CURVE_STEPS) / CURVE_STEPS).alias("step")
     error = F.sum((F.col(score) - F.col("is_same").cast("double")) ** 2).alias("error")
-    steps = scored.groupBy(group, step).agg(*label_counts(), error)
-    outscored = F.sum("different").over(Window.partitionBy(group).orderBy("step")) - F.col("different") / 2
+    values = scored.groupBy(group, F.col(score).alias("level")).agg(*label_counts(), error)
+    values = materialize(values.withColumn("step", F.floor(F.col("level") * CURVE_STEPS)), "levels")
+    steps = values.groupBy(group, "step").agg(F.sum("different").alias("in_step"))
+    below = F.sum("in_step").over(Window.partitionBy(group).orderBy("step")) - F.col("in_step")
+    within = F.sum("different").over(Window.partitionBy(group, "step").orderBy("level")) - F.col("different") / 2
     return (
-        steps.withColumns({"outscored": outscored, "accepted": (F.col("step") >= 0.5).cast("int")})
+        values.join(steps.withColumn("below", below), [group, "step"])
+        .withColumns({"outscored": F.col("below") + within, "accepted": (F.col("level") >= 0.5).cast("int")})
         .groupBy(group)
         .agg(
             F.expr("sum(same + different) AS pairs"),
