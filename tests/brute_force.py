@@ -181,3 +181,14 @@ def uploaded_records(lines, columns=(*FIELDS, "phone", "category")):
                 ids = {"file_id": file_id, "record_id": record_id, "overall_id": overall_id}
                 records.append(ids | {column: found.get(column) or None for column in columns})
     return records
+
+
+def match_links(pair_file, known):
+    """The strength of each match between two different known records."""
+    strengths = {}
+    for row in pair_file:
+        pair = tuple(sorted({row["record1_id"], row["record2_id"]} & known))
+        score = row["final_score"]
+        if len(pair) == 2 and (row["is_match"] or "").lower() == "true":
+            strengths[pair] = max(strengths.get(pair, 0.0), score if score == score else 0.0)
+    return strengths

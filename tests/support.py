@@ -9,6 +9,9 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
+
+from twinsift.sources.outputs import latest_output
 
 PAIR = ("record1_id", "record2_id")
 # A score rounded to 4 decimals lies this close to the true one.
@@ -33,7 +36,7 @@ def keyed(frame, key=PAIR, value=None):
 
 def latest(root, name):
     """The output in force under a name."""
-    return Path((root / "latest" / name).read_text())
+    return Path(latest_output(SparkSession.active(), str(root), name))
 
 
 def csv_rows(folder):

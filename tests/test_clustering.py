@@ -18,14 +18,7 @@ ARROW_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 @pytest.fixture(scope="module")
 def links(sample):
-    known = {row["record_id"] for row in sample["vendor_records"]}
-    strengths = {}
-    for row in sample["prior_results"]:
-        pair = tuple(sorted({row["record1_id"], row["record2_id"]} & known))
-        score = row["final_score"]
-        if len(pair) == 2 and (row["is_match"] or "").lower() == "true":
-            strengths[pair] = max(strengths.get(pair, 0.0), score if score == score else 0.0)
-    return strengths
+    return brute_force.match_links(sample["prior_results"], {row["record_id"] for row in sample["vendor_records"]})
 
 
 def strength(links, a, b):

@@ -16,6 +16,7 @@ from tests.support import PAIR, ROUNDING, csv_rows, figures, keyed, latest, read
 from twinsift.functions import similarity
 from twinsift.functions.phonetic import PHONETIC_CODES
 from twinsift.jobs import blocking, graph, matching, records
+from twinsift.jobs.graph_sql import VALUE_LINKS_SQL
 from twinsift.jobs.inputs import cleaned_vendors
 from twinsift.jobs.records_sql import UPDATED_MASTER_SQL
 from twinsift.jobs.streams_sql import CHECKED_CHANGES_SQL
@@ -138,15 +139,31 @@ def test_similar_values(spark, sample_dir, vendors):
     assert keyed(graph.similar_value_pairs(spark, sample_dir), key, "similarity") == pytest.approx(expected)
 
 
-def test_loading_the_graph_again_adds_nothing(spark, sample_dir, tmp_path):
-    sizes = []
+def test_loading_the_graph_again_leaves_each_node_and_link_once(spark, sample_dir, tmp_path):
     for _ in range(2):
         graph.graph_value_links(spark, sample_dir, str(tmp_path))
-        sizes.append([spark.read.parquet(str(latest(tmp_path, table))).count() for table in ("nodes", "links")])
-    assert sizes[0] == sizes[1]
+    nodes, links = (spark.read.parquet(str(latest(tmp_path, table))) for table in ("nodes", "links"))
+    expected = run_sql(VALUE_LINKS_SQL, sample_dir).to_pylist()
+    assert keyed(nodes, ("label", "node_value")).keys() == {(row["label"], row["node_value"]) for row in expected}
+    assert keyed(links, ("record_id", "label")).keys() == {(row["record_id"], row["label"]) for row in expected}
     assert node_label("raw_vendor name-2") == "RawVendorName2"
 
 
+def test_exact_pairs_are_written_and_counted(spark, sample_dir, vendors, tmp_path):
+    equal = [pair for pair, a, b in all_pairs(vendors) if all(a[field] == b[field] for field in FIELDS)]
+    matching.exact_match_pairs(spark, sample_dir, str(tmp_path))
+    written = [tuple(int(row[end]) for end in PAIR) for row in csv_rows(latest(tmp_path, "pairs"))]
+    assert equal and sorted(written) == sorted(equal)
+    assert figures(tmp_path) == {"possible_pairs": len(list(all_pairs(vendors))), "matched_pairs": len(equal)}
+
+
+def test_the_first_of_each_group_of_copies_is_kept(spark, sample_dir, vendors, tmp_path):
+    by_falling_id = sorted(vendors, key=lambda vendor: -vendor["record_id"])
+    records.exact_duplicate_groups(spark, sample_dir, str(tmp_path))
+    kept = keyed(spark.read.parquet(str(latest(tmp_path, "kept_records"))), FIELDS, "record_id")
+    assert kept == {tuple(map(vendor.get, FIELDS)): vendor["record_id"] for vendor in by_falling_id}
+
+
 def test_soundex(spark, sample_dir, vendors):
     digits = {
         letter: str(n)
@@ -175,6 +192,7 @@ def test_metaphone_codes(spark):
     expected |= {"judge": "JJ", "nation": "NXN", "xavier": "SFR", "white": "WT", "church": "XRX", "catch": "KX"}
     expected |= {"aeon": "EN", "quick": "KK", "signed": "SNT", "box": "BKS", "smith": "SM0", "smyth": "SM0"}
     expected |= {"bucket": "BKT", "blocking": "BLKNK", "bigger": "BKR", "accident": "AKSTNT"}
+    expected |= {"high": "H", "hi": "H", "dough": "T", "doe": "T", "ghost": "KST"}
     assert encode(spark, "metaphone", expected) == expected
 
 

@@ -6,13 +6,15 @@ import urllib.error
 import urllib.request
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import sample_tables
-from tests.support import PAIR, csv_rows, figures, json_rows, keyed, latest, rows_of, run_sql
+from tests.support import PAIR, csv_rows, figures, json_rows, keyed, latest, read_rows, rows_of, run_sql
 from twinsift.jobs import reporting, review
-from twinsift.jobs.review_sql import FLAT_PAYLOADS_SQL
+from twinsift.jobs.review_sql import FLAT_PAYLOADS_SQL, PARSED_REPLIES_SQL
 from twinsift.operators.payloads import read_payload_files
 from twinsift.operators.review import parse_replies, with_bands
+from twinsift.plans.reply_log import ReplyLog
 from twinsift.plans.report import read_log
 from twinsift.session import small_frame
 from twinsift.settings import ModelSettings, ReviewBands
@@ -110,7 +112,7 @@ def test_the_new_queue_holds_the_open_lines_unchanged(spark, sample, sample_dir,
 
 
 def test_live_review_turns_failures_into_errors_and_asks_again_only_about_those(spark, sample_dir, doubtful, tmp_path):
-    def unreliable(prompt):
+    def unreliable(system, prompt):
         if "Dairy" in prompt:
             raise ValueError("refused")
         return ANSWER
@@ -120,7 +122,7 @@ def test_live_review_turns_failures_into_errors_and_asks_again_only_about_those(
     assert first.keys() == doubtful.keys() and failed
     assert {key for key, row in first.items() if row["llm_explanation"] == "ValueError: refused"} == failed
     second = review.live_model_review(
-        spark, sample_dir, str(tmp_path), lambda prompt: ANSWER.replace("match", "no_match")
+        spark, sample_dir, str(tmp_path), lambda system, prompt: ANSWER.replace("match", "no_match")
     )
     assert keyed(second, "payload_id", "llm_verdict") == {
         key: "no_match" if key in failed else "match" for key in doubtful
@@ -140,24 +142,68 @@ def test_hosted_model_request_and_retries(spark, configure, monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     configure(MODEL_SETTING, json.dumps({"url": "https://example.com/chat", "api_key_env_var": "MADE_UP_KEY"}))
-    model = configured_model(spark)
-    assert model == HostedModel(ModelSettings("https://example.com/chat", "MADE_UP_KEY"))
-    assert "MADE_UP_KEY" in ask_with_retries(model, "Same?")[1]
+    with pytest.raises(PermissionError, match="MADE_UP_KEY"):
+        review.live_model_review(spark, "never read")
 
     monkeypatch.setenv("MADE_UP_KEY", "made-up")
-    assert ask_with_retries(model, "Same?", pause=0) == ("yes", None)
+    model = configured_model(spark)
+    assert model == HostedModel(ModelSettings("https://example.com/chat", "MADE_UP_KEY"))
+    assert ask_with_retries(model, "Judge.", "Same?", pause=0) == ("yes", None)
     assert requests[-1].get_header("Authorization") == "Bearer made-up"
-    assert json.loads(requests[-1].data) == {"messages": [{"role": "user", "content": "Same?"}], "temperature": 0.0}
+    messages = [{"role": "system", "content": "Judge."}, {"role": "user", "content": "Same?"}]
+    assert json.loads(requests[-1].data) == {"messages": messages, "temperature": 0.0}
     statuses.append(400)
-    assert ask_with_retries(model, "Same?", pause=0)[0] is None and len(requests) == 4
+    assert ask_with_retries(model, "Judge.", "Same?", pause=0)[0] is None and len(requests) == 4
+    for status in (401, 403):
+        statuses.append(status)
+        with pytest.raises(PermissionError, match=str(status)):
+            ask_with_retries(model, "Judge.", "Same?")
+
+
+def test_an_interrupted_review_keeps_its_replies_and_asks_only_for_the_rest(spark, tmp_path):
+    requests, asked = spark.range(7).toDF("payload_id"), []
+
+    def respond(portion):
+        asked.append([row.payload_id for row in portion.collect()])
+        if len(asked) == 3:
+            raise ConnectionError("lost power")
+        return portion.withColumn("reply_text", F.lit("raw, not JSON"))
+
+    with pytest.raises(ConnectionError):
+        ReplyLog(spark, str(tmp_path), ["payload_id"], 2).ask(requests, respond)
+    stored = ReplyLog(spark, str(tmp_path), ["payload_id"], 2).ask(requests, respond)
+    assert asked == [[0, 1], [2, 3], [4, 5], [4, 5], [6]]
+    assert keyed(stored, "payload_id", "reply_text") == dict.fromkeys(range(7), "raw, not JSON")
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "generated_dir"])
+def test_the_audit_trail_holds_every_attempt_once(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    prompts = keyed(review.render_review_prompts(spark, data_dir), "payload_id", "prompt")
+    verdicts = {row["reply_id"]: row["llm_verdict"] for row in run_sql(PARSED_REPLIES_SQL, data_dir).to_pylist()}
+    replies, expected = read_rows(data_dir, "review_replies"), {}
+    for payload_id in prompts:
+        own = [row for row in replies if row["payload_id"] == payload_id]
+        attempts = sorted({(row["replied_at"], row["reply_id"], row["reply_text"]) for row in own})
+        for attempt, (_, reply_id, text) in enumerate(attempts, 1):
+            expected[payload_id, attempt] = (reply_id, text, verdicts[reply_id], attempt == len(attempts))
+        if not attempts:
+            expected[payload_id, 0] = (None, None, "error", True)
+
+    found = keyed(review.review_with_audit_trail(spark, data_dir, str(tmp_path)), ("payload_id", "attempt"))
+    shown = ("reply_id", "raw_reply", "llm_verdict", "is_final")
+    assert {key: tuple(map(row.get, shown)) for key, row in found.items()} == expected
+    assert all(row["prompt"] == prompts[key[0]] and "JSON" in row["system_message"] for key, row in found.items())
+    assert spark.read.parquet(str(latest(tmp_path, "audit_trail"))).count() == len(found)
+    assert len(list(tmp_path.glob("audited_replies/*/_COMMITTED"))) == 2
 
 
 def test_narrative_by_model_or_by_template(spark, sample, sample_dir):
-    def failing(prompt):
+    def failing(system, prompt):
         raise ValueError("refused")
 
     pairs = len(sample["prior_results"])
-    author, text = reporting.narrative_run_report(spark, sample_dir, model=lambda prompt: prompt).first()
+    author, text = reporting.narrative_run_report(spark, sample_dir, model=lambda system, prompt: prompt).first()
     assert author == "model" and f'"total_final_pairs": {pairs}' in text
     author, text = reporting.narrative_run_report(spark, sample_dir, model=failing).first()
     assert author == "template" and f"kept {pairs} scored pairs" in text and "Recommendations\n- " in text

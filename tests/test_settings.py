@@ -11,6 +11,7 @@ from twinsift.settings import (
     GraphSettings,
     InputSettings,
     MatchSettings,
+    ModelSettings,
     ReviewBands,
 )
 from twinsift.settings_file import load_settings, settings_from_mapping
@@ -22,6 +23,8 @@ INPUT = {"input": {"path": "records.csv"}}
     "build",
     [
         lambda: InputSettings("records.xml", "xml"),
+        lambda: InputSettings("records.csv", encoding="morse"),
+        lambda: ModelSettings("", "KEY"),
         lambda: Field("name", weight=-1),
         lambda: BlockingRule.parse("name.sound"),
         lambda: GraphSettings(match_types=("fuzzy", "fuzzy")),
@@ -41,7 +44,7 @@ def test_invalid_settings_are_refused(build):
 
 def test_packaged_file_holds_the_defaults():
     settings = load_settings(resources.files("twinsift.plans") / "vendor_run.toml", {"data_dir": "/tables"})
-    assert settings.input == InputSettings("/tables/vendor_records.parquet", "parquet")
+    assert settings.inputs == (InputSettings("/tables/vendor_records.parquet", "parquet"),)
     assert settings.matching == MatchSettings(
         fields=tuple(Field(field.name, threshold=0.8) for field in MatchSettings.fields)
     )
@@ -74,3 +77,15 @@ def test_azure_deployments_become_an_endpoint():
     model = settings_from_mapping(INPUT | {"azure_openai": azure}).model
     assert model.url == "https://example.com/openai/deployments/small/chat/completions?api-version=1"
     assert model.api_key_header == "api-key"
+
+
+def test_a_file_without_a_default_threshold_is_stricter():
+    assert settings_from_mapping(INPUT).matching.default_threshold == 0.85
+
+
+def test_formats_in_any_case_and_output_paths(caplog):
+    output = {"resolved_pairs_path": "out/pairs.csv", "pipeline_log_path": "logs/run.log", "chart_path": "x"}
+    settings = settings_from_mapping({"input": [{"path": "a", "format": "CSV"}, {"path": "b"}], "output": output})
+    assert settings.inputs == (InputSettings("a"), InputSettings("b"))
+    assert settings.output_paths == {"final_pairs": "out/pairs.csv", "run.log": "logs/run.log"}
+    assert settings.output_folder == "out" and "chart_path" in caplog.text

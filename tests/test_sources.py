@@ -1,10 +1,10 @@
 """Readers, writers and the versioned table."""
 
-import json
 import zipfile
+from datetime import UTC, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,10 +15,11 @@ from twinsift.plans.uploads import load_uploads
 from twinsift.session import small_frame
 from twinsift.settings import MATCH_COLUMNS, VENDOR_COLUMNS, InputSettings
 from twinsift.sources.csv_uploads import read_upload_lines
-from twinsift.sources.outputs import Outputs, flatten
-from twinsift.sources.records import load_records
+from twinsift.sources.outputs import Outputs, flatten, publishing
+from twinsift.sources.records import load_inputs, load_records
 from twinsift.sources.tables import read_table
 from twinsift.sources.versioned_table import VersionedTable
+from twinsift.workspace import materialize
 
 
 def tuples(frame):
@@ -27,9 +28,10 @@ def tuples(frame):
 
 def test_csv_round_trip_keeps_every_text(spark, sample_dir, tmp_path):
     vendors = read_table(spark, sample_dir, "vendor_records")
-    assert Outputs(spark, "test", str(tmp_path)).csv(vendors, "vendors") == vendors.count()
+    outputs = Outputs(spark, "test", str(tmp_path))
+    assert outputs.csv(vendors, "vendors") == vendors.count()
     types = {"record_id": "bigint", "updated_at": "timestamp"}
-    loaded = load_records(spark, InputSettings(str(latest(tmp_path, "vendors")), multiline=True, column_types=types))
+    loaded = load_records(spark, InputSettings(outputs.path("vendors"), multiline=True, column_types=types))
     assert tuples(loaded) == tuples(vendors.replace("", None))
 
 
@@ -58,6 +60,7 @@ def test_cleaning(spark):
 def test_uploads(spark, sample, sample_dir, tmp_path):
     outputs = Outputs(spark, "test", str(tmp_path))
     records = load_uploads(read_table(spark, sample_dir, "upload_lines"), VENDOR_COLUMNS, MATCH_COLUMNS, outputs)
+    outputs.publish()
     assert rows_of(records.orderBy("overall_id")) == brute_force.uploaded_records(sample["upload_lines"])
     rejected = {row["file_id"]: row["missing_columns"] for row in json_rows(latest(tmp_path, "rejected_files"))}
     assert rejected == {3: ["name", "address", "city"], 4: ["city"]}
@@ -76,16 +79,16 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, configure):
         read_upload_lines(spark, InputSettings(str(tmp_path), "json"))
 
 
-def write_workbook(path, sheets, shared=""):
+def write_workbook(path, sheets, shared="", styles="", properties=""):
     """A workbook as spreadsheet programs write it, from the XML of its rows and shared strings."""
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     relations = "urn:relationships"
     listing = "".join(f'<sheet name="{name}" r:id="id{name}"/>' for name in sheets)
     targets = "".join(f'<Relationship Id="id{name}" Target="/xl/sheets/{name}.xml"/>' for name in sheets)
     with zipfile.ZipFile(path, "w") as book:
-        book.writestr(
-            "xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{relations}"><sheets>{listing}</sheets></workbook>'
-        )
+        content = f"{properties}<sheets>{listing}</sheets>"
+        book.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{relations}">{content}</workbook>')
+        book.writestr("xl/styles.xml", f'<styleSheet xmlns="{main}">{styles}</styleSheet>')
         book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{targets}</Relationships>")
         book.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}">{shared}</sst>')
         for name, rows in sheets.items():
@@ -118,50 +121,80 @@ def test_excel(spark, tmp_path):
         load_records(spark, InputSettings(str(tmp_path / "none"), "excel"))
 
 
-class TestDelta:
-    @pytest.fixture
-    def table(self, spark, tmp_path):
-        """A partitioned table with three data files, and its first actions."""
-        for number, city in enumerate(["a b", "a b", "c"]):
-            (tmp_path / f"city={city}").mkdir(exist_ok=True)
-            pq.write_table(pa.table({"id": [number]}), tmp_path / f"city={city}" / f"{number}.parquet")
-        (tmp_path / "_delta_log").mkdir()
-        schema = spark.sql("SELECT string(NULL) AS city, bigint(NULL) AS id").schema.json()
-        self.created = [
-            {"protocol": {"minReaderVersion": 1}}, {"metaData": {"schemaString": schema, "partitionColumns": ["city"]}}
-        ]
-        self.files = [{"path": path} for path in ("city=a%20b/0.parquet", "city=a%20b/1.parquet", "city=c/2.parquet")]
-        self.log = tmp_path / "_delta_log"
-        return InputSettings(str(tmp_path), "delta")
-
-    def commit(self, version, *actions):
-        (self.log / f"{version:020d}.json").write_text("\n".join(map(json.dumps, actions)))
-
-    def test_removed_files_give_no_rows(self, spark, table):
-        self.commit(0, *self.created)
-        assert load_records(spark, table).isEmpty()
-        self.commit(1, {"add": self.files[0]}, {"add": self.files[1]})
-        self.commit(2, {"commitInfo": {}}, {"remove": self.files[0]}, {"remove": self.files[1]}, {"add": self.files[2]})
-        self.commit(3, {"add": self.files[1]})
-        assert tuples(load_records(spark, table)) == [("a b", 1), ("c", 2)]
-
-    def test_a_checkpoint_replaces_the_commits_before_it(self, spark, table):
-        actions = pa.array([*self.created, {"add": self.files[0]}, {"add": self.files[2]}])
-        pq.write_table(pa.Table.from_struct_array(actions), self.log / f"{10:020d}.checkpoint.parquet")
-        self.commit(10, {"add": self.files[2]})
-        assert tuples(load_records(spark, table)) == [("a b", 0), ("c", 2)]
-        self.commit(11, {"remove": self.files[2]})
-        assert tuples(load_records(spark, table)) == [("a b", 0)]
-
-    def test_tables_that_cannot_be_read_fail_clearly(self, spark, table):
-        with pytest.raises(FileNotFoundError, match="No Delta table"):
-            load_records(spark, table)
-        self.commit(1, {"protocol": {"minReaderVersion": 3}})
-        with pytest.raises(ValueError, match="gap"):
-            load_records(spark, table)
-        self.commit(0, *self.created)
-        with pytest.raises(NotImplementedError, match="connector"):
-            load_records(spark, table)
+def test_the_first_sheet_is_read_with_its_dates_and_numeric_ids(spark, tmp_path):
+    formats = '<numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode="[Red]0\\d"/>'
+    used = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 22, 164, 165))
+    styles = f"<numFmts>{formats}</numFmts><cellXfs>{used}</cellXfs>"
+    header = "".join(f'<c t="inlineStr"><is><t>{name}</t></is></c>' for name in ("id", "edited", "terms"))
+    for name, cells, properties in [
+        ("a", '<c><v>9.0</v></c><c s="1"><v>45352.385439814818</v></c><c s="3"><v>30</v></c>', ""),
+        ("b", '<c><v>1E+1</v></c><c s="2"><v>1</v></c>', '<workbookPr date1904="1"/>'),
+    ]:
+        sheets = {"Vendors": f"<row>{header}</row><row>{cells}</row>", "Sheet1": ""}
+        write_workbook(tmp_path / f"{name}.xlsx", sheets, styles=styles, properties=properties)
+    loaded = keyed(load_inputs(spark, [InputSettings(str(tmp_path), "Excel")], "id"), "record_id")
+    assert {key: (row["edited"], row["terms"]) for key, row in loaded.items()} == {
+        9: (datetime(2024, 3, 1, 9, 15, 2, tzinfo=UTC), "30"),
+        10: (datetime(1904, 1, 2, tzinfo=UTC), None),
+    }
+
+
+@pytest.mark.parametrize("ids", [[9, -10], ["9", "007"], ["9", "A"], ["9", "+1"], ["9", str(2**63)]])
+def test_ids_stay_text_unless_all_are_plain_integers(spark, tmp_path, ids):
+    (tmp_path / "in.csv").write_text("\n".join(["id,name", *[f"{record},2024-03-01" for record in ids]]))
+    loaded = load_inputs(spark, [InputSettings(str(tmp_path))], "id", text_columns=["name"])
+    assert keyed(loaded, "record_id", "name") == dict.fromkeys(ids, "2024-03-01")
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize(
+    "encoding, content, expected",
+    [
+        # The undecodable bytes are put in on purpose.
+        ("UTF-8", "\ufeffStraße;b\nCafé \ufffd;".encode() + b"bro\xffken", ("Café \ufffd", "broken")),
+        ("windows-1252", "Straße;b\n5 €;".encode("cp1252") + b"x\x81", ("5 €", "x")),
+        ("UTF-16", "Straße;b\n漢;y".encode("utf-16"), ("漢", "y")),
+    ],
+    ids=["utf-8", "windows", "utf-16"],
+)
+def test_csv_encodings_drop_undecodable_bytes(spark, tmp_path, encoding, content, expected, multiline):
+    (tmp_path / "in.csv").write_bytes(content)
+    loaded = load_records(spark, InputSettings(str(tmp_path), delimiter=";", encoding=encoding, multiline=multiline))
+    assert (loaded.columns, tuples(loaded)) == (["Straße", "b"], [expected])
+
+
+def test_delta_fails_clearly_without_a_table_or_without_its_connector(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No Delta table"):
+        load_records(spark, InputSettings(str(tmp_path), "delta"))
+    (tmp_path / "_delta_log").mkdir()
+    with pytest.raises(RuntimeError, match="format is unavailable"):
+        load_records(spark, InputSettings(str(tmp_path), "delta"))
+
+
+def test_a_run_is_published_whole_or_not_at_all_and_frees_its_intermediates(spark, tmp_path):
+    intermediates = []
+
+    @publishing
+    def job(spark, data_dir, outputs, names):
+        for name in names:
+            outputs.text(f"{data_dir} {1 / len(name)}", name)
+        step = materialize(spark.range(3))
+        intermediates.append(Path(urlparse(step.inputFiles()[0]).path))
+        return materialize(step)
+
+    assert job(spark, "first", str(tmp_path), ["a", "b"]).count() == 3
+    assert not intermediates[0].exists()
+    with pytest.raises(ZeroDivisionError):
+        job(spark, "failed", str(tmp_path), ["a", ""])
+    assert [latest(tmp_path, name).read_text() for name in "ab"] == ["first 1.0"] * 2
+    job(spark, "third", str(tmp_path), ["a"])
+    assert latest(tmp_path, "a").read_text() == "third 1.0"
+    with pytest.raises(FileNotFoundError):
+        latest(tmp_path, "b")
+
+
+def test_default_outputs_lie_outside_the_scratch_folder(spark):
+    assert spark.sparkContext.applicationId not in Outputs(spark, "test").root
 
 
 def test_versioned_table_upserts_once_per_version_and_compacts(spark, tmp_path):
@@ -188,7 +221,9 @@ def test_a_write_that_fails_its_check_is_never_seen(spark, tmp_path):
 def test_flat_csv_has_plain_columns_first_and_replaces_earlier_output(spark, tmp_path):
     nested = spark.sql("SELECT named_struct('a', 1, 'b', named_struct('c', 2)) AS outer, 'x' AS plain")
     for _ in range(2):
-        Outputs(spark, "test", str(tmp_path)).csv(flatten(nested), "flat")
+        outputs = Outputs(spark, "test", str(tmp_path))
+        outputs.csv(flatten(nested), "flat")
+        outputs.publish()
     assert [list(row.items()) for row in csv_rows(latest(tmp_path, "flat"))] == [
         [("plain", "x"), ("outer.a", "1"), ("outer.b.c", "2")]
     ]

@@ -1,6 +1,6 @@
 """Ready-made jobs over a folder of vendor tables.
 
 Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that write files also take
-``output_dir``; without it they write to a new folder in the shared workspace. Each ``*_sql`` module
+``output_dir``; without it they write to a new folder, and so resume nothing. Each ``*_sql`` module
 states in DuckDB SQL what the jobs of its sibling module return, and the tests compare the two.
 """

@@ -52,8 +52,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.master)
     writes_files = "output_dir" in inspect.signature(options.job).parameters
     result = options.job(spark, options.data_dir, *([options.output_dir] if writes_files else []))
-    outputs = Outputs(spark, "result", options.output_dir)
+    outputs = Outputs(spark, f"{options.job.__name__}_result", options.output_dir)
     outputs.table(result, options.job.__name__)
+    outputs.publish()
     print(outputs.path(options.job.__name__))
 
 

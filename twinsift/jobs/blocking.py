@@ -9,7 +9,7 @@ from twinsift.operators.blocking import candidate_pairs, sorted_neighbours, word
 from twinsift.operators.blocking_quality import learn_rules, rule_quality
 from twinsift.operators.matchers.fuzzy import score_fuzzy
 from twinsift.settings import MATCH_COLUMNS, VENDOR_BLOCKING_RULES, MatchSettings
-from twinsift.sources.outputs import Outputs
+from twinsift.sources.outputs import Outputs, publishing
 
 
 def blocking_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +29,12 @@ def learn_blocking_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_rules(vendors, labelled_vendors(spark, data_dir, vendors).where("is_same"), MATCH_COLUMNS)
 
 
-def blocking_purge_hot_words(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def blocking_purge_hot_words(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Find candidates through two or more shared words, and write the blocks of words too common to use."""
     vendors = cleaned_vendors(spark, data_dir)
     pairs, dropped = word_block_pairs(vendors, ["name", "address"], max_block_size=50, min_shared=2)
-    Outputs(spark, "word_blocking", output_dir).csv(dropped, "dropped_blocks")
+    outputs.csv(dropped, "dropped_blocks")
     return pairs
 
 

@@ -5,33 +5,36 @@ from pyspark.sql import DataFrame, SparkSession
 from twinsift.functions.scores import PAIR
 from twinsift.jobs.inputs import new_decisions, raw_replies
 from twinsift.operators import review
-from twinsift.operators.clustering import audits, components, greedy, paths, survivors
+from twinsift.operators.clustering import audits, components, constrained, greedy, paths, survivors
 from twinsift.operators.labels import majority_labels
 from twinsift.operators.pairs import among_records, decided_pairs, strongest_links
 from twinsift.session import concurrently
 from twinsift.settings import VENDOR_COLUMNS, ReviewBands
-from twinsift.sources.outputs import Outputs
+from twinsift.sources.outputs import Outputs, publishing
 from twinsift.sources.tables import read_table
 from twinsift.workspace import materialize
 
 
-def cluster_matched_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def cluster_matched_records(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Give all vendors that a chain of matches joins one cluster id, and store that map."""
     vendors, links = _match_graph(spark, data_dir)
     clustered = components.cluster_records(vendors.select("record_id"), links)
-    return Outputs(spark, "clustering", output_dir).table(clustered, "clusters")
+    return outputs.table(clustered, "clusters")
 
 
-def select_canonical_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def select_canonical_records(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Choose and store the most complete vendor of each cluster."""
     chosen = survivors.canonical_records(components.cluster_records(*_match_graph(spark, data_dir)), VENDOR_COLUMNS)
-    return Outputs(spark, "clustering", output_dir).table(chosen, "canonical_records")
+    return outputs.table(chosen, "canonical_records")
 
 
-def merge_golden_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def merge_golden_records(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Build and store one best record per cluster from each field's most common value."""
     merged = survivors.golden_records(components.cluster_records(*_match_graph(spark, data_dir)), VENDOR_COLUMNS)
-    return Outputs(spark, "clustering", output_dir).table(merged, "golden_records")
+    return outputs.table(merged, "golden_records")
 
 
 def flag_low_confidence_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +79,8 @@ def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return greedy.one_to_one(links)
 
 
-def cluster_reviewed_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def cluster_reviewed_pairs(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Cluster on automatic and confirmed matches only, and write the rejected pairs that still share a cluster."""
     ids = read_table(spark, data_dir, "vendor_records").select("record_id")
     pairs = among_records(strongest_links(decided_pairs(read_table(spark, data_dir, "prior_results"))), ids)
@@ -86,10 +90,23 @@ def cluster_reviewed_pairs(spark: SparkSession, data_dir: str, output_dir: str |
 
     found = components.connected_components(judged.where("band = 'auto_match' OR llm_verdict = 'match'"))
     conflicts = audits.pairs_inside_clusters(judged.where("llm_verdict = 'no_match'"), found)
-    conflicts = Outputs(spark, "clustering", output_dir).table(conflicts, "conflicting_pairs")
+    conflicts = outputs.table(conflicts, "conflicting_pairs")
     return audits.with_conflict_counts(components.with_clusters(ids, found), conflicts)
 
 
+@publishing
+def enforce_steward_decisions(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
+    """Cluster the vendors so that people's labels overrule the matchers, and store that map.
+
+    The pairs that were judged the same but had to stay apart are written as ``kept_apart``.
+    """
+    vendors, links = _match_graph(spark, data_dir)
+    labels = materialize(among_records(majority_labels(read_table(spark, data_dir, "pair_labels")), vendors), "labels")
+    clustered, refused = constrained.cluster_with_decisions(vendors.select("record_id"), links, labels)
+    outputs.report(kept_apart=outputs.csv(refused.where("is_same").select(*PAIR), "kept_apart"))
+    return outputs.table(clustered, "clusters")
+
+
 def cluster_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace how entities merged and split between the earlier run and the new scores."""
     vendors, old_links = _match_graph(spark, data_dir)

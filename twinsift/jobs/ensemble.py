@@ -10,7 +10,7 @@ from twinsift.operators.upserts import changed_decisions, merge_decisions
 from twinsift.plans.steps import count_by, write_final_pairs
 from twinsift.session import concurrently
 from twinsift.settings import EnsembleSettings
-from twinsift.sources.outputs import Outputs
+from twinsift.sources.outputs import Outputs, publishing
 from twinsift.sources.tables import read_table
 from twinsift.sources.versioned_table import VersionedTable
 from twinsift.workspace import materialize
@@ -23,39 +23,45 @@ def merge_matcher_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensemble.merge_all_scores(_scores(spark, data_dir)).drop("lowest_other", "highest_other")
 
 
-def ensemble_simple(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def ensemble_simple(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Decide each pair by the mean of its fuzzy scores, and write the pair file and its summary."""
     merged = ensemble.merge_scores(_scores(spark, data_dir))
     decided = ensemble.final_pairs(merged, EnsembleSettings(), ensemble.SCORE_TYPES)
-    return write_final_pairs(decided, Outputs(spark, "ensemble", output_dir))[0]
+    return write_final_pairs(decided, outputs)[0]
 
 
-def ensemble_weighted_average(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def ensemble_weighted_average(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Decide each pair by a mean with a weight of its own for each fuzzy algorithm."""
     settings = EnsembleSettings("weighted_average", sub_weights=SUB_WEIGHTS)
-    return _publish(ensemble.merge_scores(_scores(spark, data_dir)), settings, output_dir)
+    return _write_pairs(ensemble.merge_scores(_scores(spark, data_dir)), settings, outputs)
 
 
-def ensemble_all_matchers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def ensemble_all_matchers(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Decide each pair by a weighted mean in which the graph and learned matchers count too."""
     settings = EnsembleSettings(score_weights=ensemble.GRAPH_AND_LEARNED)
-    return _publish(ensemble.merge_scores(_scores(spark, data_dir)), settings, output_dir)
+    return _write_pairs(ensemble.merge_scores(_scores(spark, data_dir)), settings, outputs)
 
 
-def ensemble_majority_vote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def ensemble_majority_vote(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Decide each pair by a vote of the fuzzy, graph and learned matchers, of which two must agree."""
     settings = EnsembleSettings("majority_vote", score_weights=ensemble.GRAPH_AND_LEARNED, required_votes=2)
-    return _publish(ensemble.merge_scores(_scores(spark, data_dir)), settings, output_dir)
+    return _write_pairs(ensemble.merge_scores(_scores(spark, data_dir)), settings, outputs)
 
 
-def ensemble_max_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def ensemble_max_score(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Decide each pair by its best score, so that one confident matcher is enough."""
-    return _publish(ensemble.merge_all_scores(_scores(spark, data_dir)), EnsembleSettings("max_score"), output_dir)
+    return _write_pairs(ensemble.merge_all_scores(_scores(spark, data_dir)), EnsembleSettings("max_score"), outputs)
 
 
-def ensemble_min_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def ensemble_min_score(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Decide each pair by its worst score, so that every matcher that spoke must agree."""
-    return _publish(ensemble.merge_all_scores(_scores(spark, data_dir)), EnsembleSettings("min_score"), output_dir)
+    return _write_pairs(ensemble.merge_all_scores(_scores(spark, data_dir)), EnsembleSettings("min_score"), outputs)
 
 
 def compare_ensemble_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +92,9 @@ def diff_against_prior_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed_decisions(earlier, new_decisions(spark, data_dir))
 
 
-def upsert_resolved_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def upsert_resolved_pairs(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Merge the new decisions into the published pairs, and remove the pairs of vendors that are gone."""
-    outputs = Outputs(spark, "pair_upsert", output_dir)
     table = VersionedTable(spark, f"{outputs.root}/pairs")
     published = read_table(spark, data_dir, "prior_results") if table.version is None else table.read()
     vendors = read_table(spark, data_dir, "vendor_records")
@@ -107,6 +113,5 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "matcher_scores")
 
 
-def _publish(merged: DataFrame, settings: EnsembleSettings, output_dir: str | None) -> DataFrame:
-    outputs = Outputs(merged.sparkSession, "ensemble", output_dir)
+def _write_pairs(merged: DataFrame, settings: EnsembleSettings, outputs: Outputs) -> DataFrame:
     return outputs.csv_and_read(ensemble.final_pairs(merged, settings), "final_pairs")[0]

@@ -17,54 +17,57 @@ from twinsift.operators.pairs import attach_records, decided_pairs
 from twinsift.plans.steps import count_by
 from twinsift.session import concurrently
 from twinsift.settings import MATCH_COLUMNS, VENDOR_BLOCKING_RULES, EnsembleSettings, MatchSettings
-from twinsift.sources.outputs import Outputs
+from twinsift.sources.outputs import Outputs, publishing
 from twinsift.sources.tables import read_table
 from twinsift.workspace import materialize
 
 FEATURES = learned.feature_names(MATCH_COLUMNS)
 
 
-def labelled_pair_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def labelled_pair_features(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Give every labelled pair its similarity per field and algorithm, and report the labels that are dropped."""
     judged = judged_pairs(read_table(spark, data_dir, "pair_labels"))
     paired = attach_records(judged, cleaned_vendors(spark, data_dir), MATCH_COLUMNS, "left")
     problem = F.coalesce("problem", F.when(F.isnull("record1") | F.isnull("record2"), "no_cleaned_record"))
     paired = materialize(paired.withColumn("problem", problem), "labels")
     dropped = count_by(paired, "problem", ("tied", "unsure", "self_pair", "no_cleaned_record"))
-    Outputs(spark, "pair_features", output_dir).report(dropped_labels=dropped)
+    outputs.report(dropped_labels=dropped)
     return learned.with_features(paired.where("problem IS NULL"), MATCH_COLUMNS).select(*PAIR, "is_same", *FEATURES)
 
 
-def ml_match_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def ml_match_pairs(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Train the learned matcher on four fifths of the labels, save it, and score every candidate with it."""
-    vendors = cleaned_vendors(spark, data_dir)
-    outputs = Outputs(spark, "learned_matcher", output_dir)
     columns = MatchSettings().columns_for("fuzzy")
+    vendors = materialize(cleaned_vendors(spark, data_dir).select("record_id", *columns), "cleaned")
+    training = labelled_vendors(spark, data_dir, vendors).where(learned.fold_of_pair() != 0)
 
     def train() -> PairClassifier:
-        training = labelled_vendors(spark, data_dir, vendors).where(learned.fold_of_pair() != 0)
         trained = learned.train_matcher(training, columns)
         return PairClassifier.load(_save(trained, outputs), trained.features)
 
     matcher, candidates = concurrently(spark, train, lambda: _candidate_features(vendors))
-    scored = candidates.select(*PAIR, "name1", "name2", matcher.probability().alias("ml_score"))
+    names = [F.col(f"record{end}.name").alias(f"name{end}") for end in (1, 2)]
+    scored = materialize(candidates.select(*PAIR, *names, matcher.probability().alias("ml_score")), "scored")
     outputs.report(pairs_scored=outputs.csv(scored, "pairs"), weights=matcher.weights)
     return scored
 
 
-def cross_validate_pair_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def cross_validate_pair_classifier(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Score each labelled pair with a model that has not seen its fold, and report the quality per fold."""
     labelled = labelled_vendors(spark, data_dir, cleaned_vendors(spark, data_dir))
     examples = learned.with_features(labelled, MATCH_COLUMNS).select(*PAIR, "is_same", *FEATURES)
     scored = learned.cross_validate(examples, FEATURES)
     quality = sorted(score_quality(scored, "ml_score", "fold").collect())
-    Outputs(spark, "cross_validation", output_dir).report(folds=[row.asDict() for row in quality])
+    outputs.report(folds=[row.asDict() for row in quality])
     return scored.selectExpr(*PAIR, "fold", "is_same", "ml_score", "ml_score >= 0.5 AS predicted")
 
 
-def learn_ensemble_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def learn_ensemble_weights(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Learn from the labels how to combine the matchers' scores, and compare that with the default ensemble."""
-    outputs = Outputs(spark, "learned_ensemble", output_dir)
     evidence = probabilities.score_evidence(SCORE_TYPES)
     decided = decide(merge_scores(read_table(spark, data_dir, "matcher_scores")), EnsembleSettings())
     role = F.when(F.isnull("is_same"), "unlabelled").when(learned.fold_of_pair() == 0, "held_out").otherwise("training")
@@ -82,14 +85,16 @@ def learn_ensemble_weights(spark: SparkSession, data_dir: str, output_dir: str |
     return scored.select(*PAIR, "role", "match_probability")
 
 
-def calibrate_final_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def calibrate_final_scores(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Learn and store what share of the pairs at each final score are true matches, to place the review bands."""
     pairs = decided_pairs(read_table(spark, data_dir, "prior_results")).select(*ordered_pair(), "final_score")
     curve = probabilities.calibrate(pairs, majority_labels(read_table(spark, data_dir, "pair_labels")))
-    return Outputs(spark, "calibration", output_dir).table(curve, "score_to_probability")
+    return outputs.table(curve, "score_to_probability")
 
 
-def unsupervised_match_probabilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def unsupervised_match_probabilities(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Estimate match probabilities from the patterns in which fields agree, and write the fitted rates."""
     fields = [*MATCH_COLUMNS, "phone"]
     pairs = read_table(spark, data_dir, "prior_results").where("record1_id != record2_id").select(*ordered_pair())
@@ -97,11 +102,12 @@ def unsupervised_match_probabilities(spark: SparkSession, data_dir: str, output_
     pattern = probabilities.agreement_pattern(MATCH_COLUMNS, ["phone"], threshold=0.8)
     patterns = materialize(paired.select(*PAIR, pattern.alias("pattern")), "patterns")
     estimated, model = probabilities.estimate_without_labels(patterns, len(fields))
-    Outputs(spark, "agreement_model", output_dir).report(fields=fields, **asdict(model))
+    outputs.report(fields=fields, **asdict(model))
     return estimated
 
 
-def active_learning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def active_learning(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Pick the candidates most worth labelling, four times over, retraining on the answers in the label table.
 
     A pair that nobody has judged yet comes back with a null ``is_same``: those are the ones to label next.
@@ -113,19 +119,16 @@ def active_learning(spark: SparkSession, data_dir: str, output_dir: str | None =
     asked, model = learned.learn_actively(
         candidates, FEATURES, lambda pairs: labels.join(pairs, PAIR, "left_semi"), iterations=4, questions=200
     )
-    outputs = Outputs(spark, "active_learning", output_dir)
     outputs.report(model=_save(model, outputs), weights=model.weights)
     return asked
 
 
 def _candidate_features(vendors: DataFrame) -> DataFrame:
-    """The blocking candidates with both names and all features, stored."""
-    featured = learned.with_features(candidate_pairs(vendors, VENDOR_BLOCKING_RULES, MATCH_COLUMNS), MATCH_COLUMNS)
-    named = featured.selectExpr(*PAIR, "record1.name AS name1", "record2.name AS name2", *FEATURES)
-    return materialize(named, "features")
+    """The blocking candidates, paired, with all features."""
+    return learned.with_features(candidate_pairs(vendors, VENDOR_BLOCKING_RULES, MATCH_COLUMNS), MATCH_COLUMNS)
 
 
 def _save(model: PairClassifier, outputs: Outputs) -> str:
     model.save(outputs.path("model"))
-    outputs.publish("model")
+    outputs.record("model")
     return outputs.path("model")

@@ -9,15 +9,15 @@ from twinsift.operators.matchers.equality import exact_groups
 from twinsift.operators.upserts import MASTER_COLUMNS, apply_feed, invalid_changes
 from twinsift.session import concurrently
 from twinsift.settings import MATCH_COLUMNS, VENDOR_COLUMNS
-from twinsift.sources.outputs import Outputs
+from twinsift.sources.outputs import Outputs, publishing
 from twinsift.sources.tables import read_table
 from twinsift.sources.versioned_table import VersionedTable
 
 
-def preprocess_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def preprocess_records(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Clean the match columns, drop the records that cannot be matched, and write the rest as CSV."""
     records = read_table(spark, data_dir, "vendor_records")
-    outputs = Outputs(spark, "cleaning", output_dir)
     cleaned = clean_records(records)
     loaded = require_unique_ids(records)
     kept = outputs.csv(cleaned, "cleaned_records")
@@ -36,19 +36,19 @@ def approx_distinct_vendors_by_city(spark: SparkSession, data_dir: str) -> DataF
     return estimate_distinct(cleaned_vendors(spark, data_dir), "city", counted)
 
 
-def exact_duplicate_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def exact_duplicate_groups(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Map every vendor to the first one with the same match values, and write those first ones."""
-    outputs = Outputs(spark, "exact_groups", output_dir)
     grouped = exact_groups(cleaned_vendors(spark, data_dir), MATCH_COLUMNS)
     grouped = outputs.table(grouped.withColumn("is_duplicate", F.col("record_id") != F.col("kept_id")), "groups")
     outputs.table(grouped.where("NOT is_duplicate").select(*MASTER_COLUMNS), "kept_records")
     return grouped.select("record_id", "kept_id", "group_size", "is_duplicate")
 
 
-def upsert_vendor_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def upsert_vendor_records(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Merge the feed into the stored master, which starts as the vendor table, and quarantine invalid changes."""
     feed = read_table(spark, data_dir, "vendor_feed")
-    outputs = Outputs(spark, "master_upsert", output_dir)
     master = VersionedTable(spark, f"{outputs.root}/master")
     before = read_table(spark, data_dir, "vendor_records") if master.version is None else master.read()
     after, quarantined = concurrently(

@@ -9,7 +9,7 @@ from twinsift.plans.report import build_report, narrate, read_pair_file, render_
 from twinsift.session import small_frame
 from twinsift.settings import ReviewBands
 from twinsift.sources.language_model import LanguageModel, configured_model
-from twinsift.sources.outputs import Outputs
+from twinsift.sources.outputs import Outputs, publishing
 from twinsift.sources.tables import read_table, read_table_if_present
 
 PAIR_FILE = (
@@ -23,12 +23,12 @@ REPORT_SCHEMA = (
 )
 
 
-def run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def run_report(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Publish the earlier run's pairs as CSV with a text report on that file and the log; return its figures.
 
     The figures of a table that is missing are shown as N/A.
     """
-    outputs = Outputs(spark, "report", output_dir)
     pairs = read_table_if_present(spark, data_dir, "prior_results")
     if pairs is not None:
         outputs.csv(with_boolean_match(pairs).to(StructType.fromDDL(PAIR_FILE)), "final_pairs")
@@ -39,14 +39,15 @@ def run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return small_frame(spark, [(*report.figures.values(), top_ids)], REPORT_SCHEMA)
 
 
+@publishing
 def narrative_run_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: LanguageModel | None = None
+    spark: SparkSession, data_dir: str, outputs: Outputs, model: LanguageModel | None = None
 ) -> DataFrame:
     """Write an executive summary with recommendations: by the language model if there is one, else by template."""
     log_lines = read_table(spark, data_dir, "run_log_lines")
     pairs = read_table(spark, data_dir, "prior_results")
     narrative, author = narrate(build_report(spark, log_lines, pairs, ReviewBands()), model or configured_model(spark))
-    Outputs(spark, "report", output_dir).text(narrative, "narrative.txt")
+    outputs.text(narrative, "narrative.txt")
     return small_frame(spark, [(author, narrative)], "written_by string, narrative string")
 
 

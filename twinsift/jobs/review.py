@@ -1,38 +1,40 @@
 """Jobs that queue pairs for review, ask for verdicts and take stock of them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.functions.scores import PAIR
 from twinsift.jobs.inputs import cleaned_vendors, queued_lines, raw_replies
 from twinsift.operators import payloads, review
 from twinsift.operators.pairs import decided_pairs
+from twinsift.plans.reply_log import ReplyLog, recorded_replies
 from twinsift.plans.steps import write_verdicts
 from twinsift.session import concurrently, spread
 from twinsift.settings import VENDOR_COLUMNS, ReviewBands
-from twinsift.sources.language_model import MODEL_SETTING, LanguageModel, ask_model, configured_model
-from twinsift.sources.outputs import Outputs
+from twinsift.sources.language_model import MODEL_SETTING, REQUEST, LanguageModel, ask_model, configured_model
+from twinsift.sources.outputs import Outputs, publishing
 from twinsift.sources.tables import read_table
-from twinsift.sources.versioned_table import VersionedTable
-from twinsift.workspace import materialize
+from twinsift.workspace import materialize, materialize_counted
 
 BANDS = ReviewBands()
 PAYLOAD_KEYS = ("payload_id", "metadata.record1_id", "metadata.record2_id")
 
 
-def export_review_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def export_review_payloads(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Attach both vendors and all scores to each final pair, and export them as JSON lines."""
     final_pairs = spread(read_table(spark, data_dir, "prior_results"), *PAIR)
-    outputs = Outputs(spark, "payload_export", output_dir)
     built = payloads.build_payloads(final_pairs, cleaned_vendors(spark, data_dir), VENDOR_COLUMNS)
     built = materialize(built, "payloads")
     outputs.report(lines_written=outputs.lines(built.select(payloads.payload_line()), "payloads"))
     return built.drop("metadata")
 
 
-def read_review_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def read_review_payloads(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Flatten the queued payloads into columns, and quarantine the lines that are malformed."""
     parsed = materialize(_parsed_queue(spark, data_dir), "payloads")
-    outputs = Outputs(spark, "payload_import", output_dir)
     outputs.report(malformed_lines=outputs.json_lines(payloads.malformed_lines(parsed), "malformed_lines"))
     values = [f"{end}.{column} AS {end}_{column}" for end in ("record1", "record2") for column in VENDOR_COLUMNS]
     return payloads.readable_payloads(parsed).selectExpr(*PAYLOAD_KEYS, *values, "scores.*")
@@ -44,11 +46,12 @@ def route_review_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.with_bands(final_pairs.select(*PAIR, "final_score"), BANDS)
 
 
-def render_review_prompts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def render_review_prompts(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Write one request for a verdict per doubtful pair in the queue, as JSON lines."""
     requests = materialize(_requests(spark, data_dir), "requests")
-    Outputs(spark, "review_requests", output_dir).json_lines(requests, "requests")
-    return requests
+    outputs.json_lines(requests, "requests")
+    return requests.drop("system_message")
 
 
 def parse_review_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +59,10 @@ def parse_review_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed_replies(spark, data_dir).select("reply_id", "payload_id", "is_valid", *review.VERDICT).distinct()
 
 
-def validate_review_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def validate_review_payloads(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Settle the queued pairs by score or by their latest reply, and write the flattened result as CSV."""
     parsed = materialize(_parsed_queue(spark, data_dir), "payloads")
-    outputs = Outputs(spark, "validation", output_dir)
     adjudicated, malformed = concurrently(
         spark,
         lambda: materialize(_adjudicated(spark, data_dir, parsed).drop("line"), "verdicts"),
@@ -74,11 +77,12 @@ def verdict_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.verdict_counts(_adjudicated(spark, data_dir, _parsed_queue(spark, data_dir)))
 
 
-def resume_review_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@publishing
+def resume_review_queue(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Queue anew only the doubtful pairs that still lack a usable reply, so that none is paid for twice."""
     doubtful = review.doubtful_payloads(payloads.readable_payloads(_parsed_queue(spark, data_dir)), BANDS)
     still_open = review.open_reviews(doubtful.drop(*payloads.PARTS), _parsed_replies(spark, data_dir))
-    queue = Outputs(spark, "review_queue", output_dir).table(still_open, "payload_lines.parquet")
+    queue = outputs.table(still_open, "payload_lines.parquet")
     return queue.select("payload_id", "final_score", "attempts", "last_replied_at", "reason")
 
 
@@ -88,23 +92,40 @@ def verdict_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.verdict_accuracy(verdicts, read_table(spark, data_dir, "pair_labels"))
 
 
+@publishing
 def live_model_review(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: LanguageModel | None = None
+    spark: SparkSession, data_dir: str, outputs: Outputs, model: LanguageModel | None = None
 ) -> DataFrame:
     """Ask a language model about each doubtful pair and store its verdict; a failed call is an error verdict.
 
-    Run again on the same ``output_dir``, the job asks only about pairs that have no valid verdict yet.
+    Raw replies are stored as they come. Run again on the same ``output_dir``, the job asks only about pairs
+    that have no valid reply yet. A missing or refused key fails the job.
     """
     model = model or configured_model(spark)
     if model is None:
         raise ValueError(f"Pass a model, or name an endpoint in the session setting {MODEL_SETTING}.")
-    outputs = Outputs(spark, "live_review", output_dir)
-    verdicts = VersionedTable(spark, f"{outputs.root}/verdicts", ["payload_id"])
-    requests = _requests(spark, data_dir)
-    if verdicts.version is not None:
-        requests = requests.join(verdicts.read().where("is_valid"), "payload_id", "left_anti")
-    verdicts.add(review.verdicts_of_calls(ask_model(requests, model)), verdicts.next_version)
-    return verdicts.read().drop("is_valid")
+    requests = materialize(_requests(spark, data_dir), "requests")
+    log = ReplyLog(spark, f"{outputs.root}/replies", ["payload_id"])
+    replies = log.ask(requests.select("payload_id", *REQUEST), partial(ask_model, model=model), retry_unusable=True)
+    verdicts = requests.drop(*REQUEST).join(review.verdicts_of_calls(replies, ["payload_id"]), "payload_id")
+    return outputs.table(verdicts, "verdicts")
+
+
+@publishing
+def review_with_audit_trail(
+    spark: SparkSession, data_dir: str, outputs: Outputs, model: LanguageModel | None = None
+) -> DataFrame:
+    """Review the doubtful pairs in two sittings, and store every request with each raw reply and its verdict.
+
+    The first sitting stops halfway, and the second asks only about what has no stored reply. Without a
+    ``model`` the recorded replies are replayed, and nothing is called.
+    """
+    requests, size = materialize_counted(_requests(spark, data_dir).select("payload_id", *REQUEST), "requests")
+    respond = partial(ask_model, model=model) if model else recorded_replies(raw_replies(spark, data_dir))
+    for stop_after in (size // 2, None):
+        log = ReplyLog(spark, f"{outputs.root}/audited_replies", ["payload_id"])
+        replies = log.ask(requests, respond, stop_after=stop_after)
+    return outputs.table(review.audit_trail(requests, replies), "audit_trail")
 
 
 def _parsed_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +138,7 @@ def _parsed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = review.review_requests(payloads.readable_payloads(_parsed_queue(spark, data_dir)), BANDS)
-    return requests.select(*PAYLOAD_KEYS, "final_score", "prompt")
+    return requests.select(*PAYLOAD_KEYS, "final_score", *REQUEST)
 
 
 def _adjudicated(spark: SparkSession, data_dir: str, parsed: DataFrame) -> DataFrame:

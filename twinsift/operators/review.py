@@ -13,6 +13,7 @@ from twinsift.functions.json_text import STRICT, is_json_object, object_json
 from twinsift.functions.scores import PAIR, ordered_pair, rounded
 from twinsift.functions.text import strip
 from twinsift.operators.labels import majority_labels
+from twinsift.operators.ordering import with_position
 from twinsift.operators.payloads import PARTS
 from twinsift.settings import ReviewBands
 from twinsift.workspace import materialize
@@ -29,6 +30,7 @@ EXPLANATIONS = {
     "skipped": "Final score (%.4f) is below LLM call threshold ({bands.review_from:.2f}).",
 }
 
+SYSTEM_MESSAGE = "You are an expert in matching vendor records, and you answer only in JSON."
 PROMPT = """Do these two records describe the same business? They may differ by typing errors, short forms \
 and word order. Two branches of a chain, or two tenants of a building, are different businesses.
 
@@ -78,9 +80,9 @@ def doubtful_payloads(payloads: DataFrame, bands: ReviewBands) -> DataFrame:
 
 
 def review_requests(payloads: DataFrame, bands: ReviewBands) -> DataFrame:
-    """The doubtful payloads, each with the ``prompt`` that asks for its verdict."""
+    """The doubtful payloads, each with the ``system_message`` and the ``prompt`` that ask for its verdict."""
     prompt = F.format_string(PROMPT, *[object_json(part, pretty="true", ignoreNullFields="true") for part in PARTS])
-    return doubtful_payloads(payloads, bands).withColumn("prompt", prompt)
+    return doubtful_payloads(payloads, bands).withColumns({"system_message": F.lit(SYSTEM_MESSAGE), "prompt": prompt})
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -102,10 +104,34 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     return parsed.select(*kept, F.isnotnull("_answer").alias("is_valid"), *[outcome[key].alias(key) for key in VERDICT])
 
 
-def verdicts_of_calls(calls: DataFrame) -> DataFrame:
-    """Parse the replies of live calls; one that failed is an error explained by its ``call_error``."""
+def verdicts_of_calls(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The verdict of the last live call per key; one that failed is an error explained by its ``call_error``."""
     explanation = F.coalesce("call_error", "llm_explanation")
-    return parse_replies(calls).withColumn("llm_explanation", explanation).drop("call_error")
+    return latest_verdicts(parse_replies(calls).withColumn("llm_explanation", explanation), keys)
+
+
+def audit_trail(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """One row per request and reply: its ``attempt`` from 1, ``raw_reply``, ``llm_verdict`` and ``is_final``.
+
+    A request without replies has the single attempt 0, which is an error. Attempts are numbered by a sort
+    across tasks, so a request with very many replies is no burden on one.
+    """
+    parsed = parse_replies(replies.withColumn("raw_reply", F.col("reply_text")))
+    placed = with_position(parsed, ["payload_id", "replied_at", "reply_id"], "position")
+    ranges = placed.groupBy("payload_id").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    asked = materialize(requests.join(ranges, "payload_id", "left"), "requests")
+    attempts = asked.join(placed, "payload_id").unionByName(asked.where("first IS NULL"), allowMissingColumns=True)
+    return attempts.selectExpr(
+        "payload_id",
+        "int(coalesce(position - first + 1, 0)) AS attempt",
+        "reply_id",
+        "replied_at",
+        "system_message",
+        "prompt",
+        "raw_reply",
+        "if(first IS NULL, 'error', llm_verdict) AS llm_verdict",
+        "position <=> last AS is_final",
+    )
 
 
 def by_pair(replies: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def deduplicate(
     drops is "unmatchable" and stays in the master as a cluster of its own.
     """
     require_unique_ids(records)
-    clustered = materialize(_cluster(records, matching, ensemble), "clustered")
+    clustered = materialize(with_entity_clusters(records, matching, ensemble), "clustered")
     survivors = canonical_records(clustered, columns).select("cluster_id", "cluster_size", "canonical_id")
     survivors = materialize(survivors, "survivors")
 
@@ -54,7 +54,7 @@ def deduplicate(
     return id_map
 
 
-def _cluster(records: DataFrame, matching: MatchSettings, ensemble: EnsembleSettings) -> DataFrame:
+def with_entity_clusters(records: DataFrame, matching: MatchSettings, ensemble: EnsembleSettings) -> DataFrame:
     """Add ``cluster_id`` and ``matchable``.
 
     Records equal in all match fields are one business and match the same others, so only the first of

@@ -1,5 +1,6 @@
 """Typed settings of a resolution run. Each class checks itself when it is created."""
 
+import codecs
 import logging
 import math
 from collections.abc import Mapping
@@ -22,8 +23,9 @@ SUB_WEIGHT_TOLERANCE = 1e-6
 class InputSettings:
     """Where the records are and how to read them.
 
-    ``multiline`` allows line breaks inside quoted CSV values, at the price of one task per file.
-    ``column_types`` names the Spark type of columns that should not stay text, such as a numeric id.
+    ``multiline`` allows line breaks inside quoted CSV values, at the price of one task per file. Without a
+    ``sheet_name``, the first sheet of each workbook is read. ``column_types`` names the Spark type of columns
+    whose type should not be inferred. With a ``source``, each record gets a column that holds it.
     """
 
     path: str
@@ -31,12 +33,19 @@ class InputSettings:
     delimiter: str = ","
     header: bool = True
     multiline: bool = False
-    sheet_name: str = "Sheet1"
+    encoding: str = "utf-8"
+    sheet_name: str | None = None
     column_types: Mapping[str, str] = field(default_factory=dict)
+    source: str | None = None
 
     def __post_init__(self):
+        object.__setattr__(self, "format", self.format.lower())
         if self.format not in INPUT_FORMATS:
             raise ValueError(f"Unknown input format '{self.format}'; use one of {INPUT_FORMATS}.")
+        try:
+            object.__setattr__(self, "encoding", codecs.lookup(self.encoding).name)
+        except LookupError as error:
+            raise ValueError(f"Unknown input encoding '{self.encoding}'.") from error
 
 
 @dataclass(frozen=True)
@@ -208,13 +217,18 @@ class ModelSettings:
     max_tokens: int | None = None
     timeout_seconds: float = 60.0
 
+    def __post_init__(self):
+        if not self.url or not self.api_key_env_var:
+            raise ValueError("A language model needs the url of its endpoint and the variable that holds its key.")
+
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Everything that a full run needs."""
+    """Everything that a full run needs. ``output_paths`` gives outputs, by name, a place outside the folder."""
 
-    input: InputSettings
+    inputs: tuple[InputSettings, ...]
     output_folder: str | None = None
+    output_paths: Mapping[str, str] = field(default_factory=dict)
     id_column: str = "record_id"
     matching: MatchSettings = MatchSettings()
     ensemble: EnsembleSettings = EnsembleSettings()
@@ -226,4 +240,5 @@ class RunSettings:
     report: bool = True
     cluster: bool = False
     canonical_selection: bool = False
+    entities: bool = False
     logging_level: str = "INFO"

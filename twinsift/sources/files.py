@@ -39,6 +39,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one UTF-8 file that appears whole or not at all."""
+    write_text(spark, f"{path}.partial", text)
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location.suffix(".partial"), location):
+        raise OSError(f"Could not create {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
     file_system, location = locate(spark, path)

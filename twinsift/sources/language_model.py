@@ -2,52 +2,71 @@
 
 import json
 import os
+import secrets
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from http import HTTPStatus
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from twinsift.session import parallelism
 from twinsift.settings import ModelSettings
 
-LanguageModel = Callable[[str], str]
+# Takes a system message and a prompt, and returns the text of the reply.
+LanguageModel = Callable[[str, str], str]
+
+REQUEST = ["system_message", "prompt"]
+REPLY = "reply_id bigint, replied_at timestamp, reply_text string, call_error string"
 
 # Session setting: the fields of ModelSettings as a JSON object.
 MODEL_SETTING = "spark.twinsift.languageModel"
 TRANSIENT_STATUSES = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
+REFUSED_STATUSES = (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN)
 
 
 @dataclass(frozen=True)
 class HostedModel:
-    """A client of a chat-completions endpoint: call it with a prompt to get the reply's text."""
+    """A client of a chat-completions endpoint. It raises ``PermissionError`` if its key is missing or refused."""
 
     settings: ModelSettings
 
-    def __call__(self, prompt: str) -> str:
-        with urllib.request.urlopen(self.request(prompt), timeout=self.settings.timeout_seconds) as response:
-            return json.load(response)["choices"][0]["message"]["content"]
+    def __post_init__(self):
+        self._key()
 
-    def request(self, prompt: str) -> urllib.request.Request:
+    def __call__(self, system_message: str, prompt: str) -> str:
+        request = self.request(system_message, prompt)
+        try:
+            with urllib.request.urlopen(request, timeout=self.settings.timeout_seconds) as response:
+                return json.load(response)["choices"][0]["message"]["content"]
+        except urllib.error.HTTPError as error:
+            if error.code in REFUSED_STATUSES:
+                raise PermissionError(f"The endpoint refused the API key with status {error.code}.") from error
+            raise
+
+    def request(self, system_message: str, prompt: str) -> urllib.request.Request:
         """The HTTP request for a prompt. The key is read here, so it is never part of a task or a plan."""
-        settings = self.settings
-        key = os.environ.get(self.settings.api_key_env_var)
-        if not key:
-            raise LookupError(f"The environment variable {settings.api_key_env_var} holds no API key.")
+        settings, key = self.settings, self._key()
         options = {"model": settings.model, "temperature": settings.temperature, "max_tokens": settings.max_tokens}
-        body = {"messages": [{"role": "user", "content": prompt}]}
+        body = {"messages": [{"role": "system", "content": system_message}, {"role": "user", "content": prompt}]}
         body |= {name: value for name, value in options.items() if value is not None}
         credential = f"Bearer {key}" if settings.api_key_header == "Authorization" else key
         request = urllib.request.Request(settings.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
         request.add_unredirected_header(settings.api_key_header, credential)
         return request
 
+    def _key(self) -> str:
+        if key := os.environ.get(self.settings.api_key_env_var):
+            return key
+        raise PermissionError(f"The environment variable {self.settings.api_key_env_var} holds no API key.")
+
 
 def configured_model(spark: SparkSession) -> HostedModel | None:
     """The model that the session's settings name, if any."""
@@ -56,12 +75,17 @@ def configured_model(spark: SparkSession) -> HostedModel | None:
 
 
 def ask_with_retries(
-    model: LanguageModel, prompt: str, attempts: int = 3, pause: float = 1.0
+    model: LanguageModel, system_message: str, prompt: str, attempts: int = 3, pause: float = 1.0
 ) -> tuple[str | None, str | None]:
-    """The reply and None, or None and what went wrong. Transient failures are retried with growing pauses."""
+    """The reply and None, or None and what went wrong. Transient failures are retried with growing pauses.
+
+    A ``PermissionError`` would fail every other call too, so it is raised.
+    """
     for attempt in range(attempts):
         try:
-            return model(prompt), None
+            return model(system_message, prompt), None
+        except PermissionError:
+            raise
         except Exception as error:
             if attempt + 1 == attempts or not _is_transient(error):
                 return None, f"{type(error).__name__}: {error}"
@@ -72,20 +96,24 @@ def ask_with_retries(
 def ask_model(
     requests: DataFrame, model: LanguageModel, tasks: int | None = None, calls_per_task: int = 4
 ) -> DataFrame:
-    """Replace each row's ``prompt`` by the model's ``reply_text``, or by null and a ``call_error``.
+    """Replace each row's ``system_message`` and ``prompt`` by the ``REPLY`` columns.
 
-    At most ``tasks`` times ``calls_per_task`` calls are open at once. Every action on the result pays
-    for the calls again, so write it once and read that.
+    A failed call has a ``call_error`` instead of a text. At most ``tasks`` times ``calls_per_task`` calls are
+    open at once. Every action on the result pays for the calls again, so write it once and read that.
     """
-    kept = [field for field in requests.schema if field.name != "prompt"]
-    schema = StructType([*kept, StructField("reply_text", StringType()), StructField("call_error", StringType())])
+    added = StructType.fromDDL(REPLY)
+    schema, layout = StructType([*requests.drop(*REQUEST).schema, *added]), to_arrow_schema(added)
+
+    def call(system_message: str, prompt: str) -> tuple:
+        outcome = ask_with_retries(model, system_message, prompt)
+        return secrets.randbits(63), datetime.now(UTC), *outcome
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                answers = list(pool.map(lambda prompt: ask_with_retries(model, prompt), batch["prompt"].to_pylist()))
-                added = [pa.array([answer[place] for answer in answers], pa.string()) for place in (0, 1)]
-                yield pa.record_batch([*batch.drop_columns("prompt").columns, *added], names=schema.names)
+                replies = zip(*pool.map(call, *batch.select(REQUEST).to_pydict().values()))
+                columns = [pa.array(values, kind) for values, kind in zip(replies, layout.types)]
+                yield pa.record_batch([*batch.drop_columns(REQUEST).columns, *columns], names=schema.names)
 
     return requests.repartition(tasks or parallelism(requests.sparkSession), *requests.columns).mapInArrow(ask, schema)
 

@@ -1,15 +1,18 @@
 """The files that a job leaves behind.
 
-Each run writes into a folder of its own under the output root. Once an output is complete, the small
-file ``<root>/latest/<name>`` is pointed at it. A new output thus replaces the earlier one as a whole, a
-failed run leaves that in force, and nothing under a path that the user gave is ever deleted.
+Each run writes into a folder of its own. Only when the whole run has finished does one small file,
+``<root>/published/<job>/<time>.json``, list where its outputs are. The newest such file is in force. A run
+thus replaces the earlier one as a whole, a failed run changes nothing, and nothing under a path that the
+user gave is ever deleted.
 """
 
+import inspect
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from pyspark.sql.types import DataType, StructType
 
 from twinsift.functions.evaluation import named
 from twinsift.sources import files
-from twinsift.workspace import counted, new_folder
+from twinsift.workspace import counted, shared_folder, temporary_tables
 
 logger = logging.getLogger(__name__)
 
@@ -32,8 +35,13 @@ CSV_OPTIONS = {
 
 
 def latest_output(spark: SparkSession, root: str, name: str) -> str:
-    """The path of the output that is in force under a name."""
-    return files.read_text(spark, files.require(spark, f"{root}/latest/{name}"))
+    """The path of the named output of a run that is in force; of several jobs that have one, the last to finish."""
+    pointers = [path.rsplit("/", 2)[1:] for path in files.glob(spark, f"{root}/published/*/*.json")]
+    for job, pointer in sorted(dict(pointers).items(), key=lambda newest: newest[1], reverse=True):
+        outputs = json.loads(files.read_text(spark, f"{root}/published/{job}/{pointer}"))
+        if name in outputs:
+            return outputs[name]
+    raise FileNotFoundError(f"No finished run in {root} has an output '{name}'.")
 
 
 def flatten(rows: DataFrame) -> DataFrame:
@@ -51,33 +59,49 @@ def flatten(rows: DataFrame) -> DataFrame:
 
 
 class Outputs:
-    """The outputs of one run of a job. Without a ``root`` they go to a new folder in the shared workspace."""
+    """The outputs of one run of a job. Without a ``root`` they go to a new folder beside the shared workspace.
 
-    def __init__(self, spark: SparkSession, job: str, root: str | None = None):
+    ``places`` gives outputs a path of their own. A text is copied to exactly that path when the run is
+    published. A table goes to a folder for this run inside it, so that it overwrites no earlier one.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, root: str | None = None, places: Mapping[str, str] | None = None):
         self.spark = spark
         self.job = job
-        self.root = root or new_folder(spark, job)
-        self.folder = f"{self.root}/{job}-{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:6]}"
+        self.run = f"{job}-{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:6]}"
+        self.root = root or f"{shared_folder(spark)}/twinsift-results/{self.run}"
+        self.folder = f"{self.root}/{self.run}"
+        self.places = places or {}
+        self._written: dict[str, str] = {}
+        self._texts: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         """Where this run writes the named output."""
-        return f"{self.folder}/{name}"
+        in_own_place = name in self.places and name not in self._texts
+        return f"{self.places[name]}/{self.run}" if in_own_place else f"{self.folder}/{name}"
+
+    def record(self, name: str) -> None:
+        """Note that the named output is complete."""
+        self._written[name] = self.path(name)
 
-    def publish(self, name: str) -> None:
-        """Make this run's output the one in force, in place of any earlier one."""
-        files.write_text(self.spark, f"{self.root}/latest/{name}", self.path(name))
+    def publish(self) -> None:
+        """Put all recorded outputs in force at once, in place of those of the job's earlier runs."""
+        for name in self._texts.keys() & self.places.keys():
+            files.write_text(self.spark, self.places[name], self._texts[name])
+        pointer = f"{self.root}/published/{self.job}/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}.json"
+        files.write_new_text(self.spark, pointer, json.dumps(self._written, indent=2, sort_keys=True) + "\n")
 
     def table(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write Parquet and return a DataFrame that reads it."""
         rows.write.parquet(self.path(name), partitionBy=list(partition_by))
-        self.publish(name)
+        self.record(name)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).to(rows.schema.toNullable())
 
     def csv(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> int:
         """Write CSV with a header and return the number of rows."""
         observed, observation = counted(rows)
         observed.write.options(**CSV_OPTIONS).partitionBy(list(partition_by)).csv(self.path(name))
-        self.publish(name)
+        self.record(name)
         return observation.get["rows"]
 
     def csv_and_read(self, rows: DataFrame, name: str) -> tuple[DataFrame, int]:
@@ -89,7 +113,7 @@ class Outputs:
         """Write a single text column, one line per row, and return the number of lines."""
         observed, observation = counted(rows)
         observed.write.text(self.path(name))
-        self.publish(name)
+        self.record(name)
         return observation.get["rows"]
 
     def json_lines(self, rows: DataFrame, name: str) -> int:
@@ -98,10 +122,29 @@ class Outputs:
 
     def text(self, text: str, name: str) -> None:
         """Write one small text file."""
+        self._texts[name] = text
         files.write_text(self.spark, self.path(name), text)
-        self.publish(name)
+        self.record(name)
 
     def report(self, **figures: object) -> None:
         """Log the job's figures and keep them as ``figures.json``."""
         logger.info("%s: %s", self.job, json.dumps(figures, default=str))
         self.text(json.dumps(figures, indent=2, default=str) + "\n", "figures.json")
+
+
+def publishing(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Turn a job of ``(spark, data_dir, outputs)`` into one that takes an optional ``output_dir`` instead.
+
+    The outputs are published if the job returns. Intermediate tables that its result does not read are freed.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, data_dir: str, output_dir: str | None = None, *more, **options) -> DataFrame:
+        outputs = Outputs(spark, job.__name__, output_dir)
+        with temporary_tables(spark) as results:
+            results.append(job(spark, data_dir, outputs, *more, **options))
+        outputs.publish()
+        return results[0]
+
+    run.__signature__ = inspect.signature(run, follow_wrapped=False)
+    return run

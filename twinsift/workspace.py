@@ -37,16 +37,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Put the tables stored inside the block in a folder made for the purpose, and remove that at its end."""
-    folder = new_folder(spark, "temporary")
+def temporary_tables(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Put the tables stored inside the block in a folder made for the purpose, and remove them at its end.
+
+    The block is given a list. The tables that a DataFrame added to it reads are kept.
+    """
+    folder, results = new_folder(spark, "temporary"), []
     token = _temporary_folder.set(folder)
     try:
-        yield
+        yield results
     finally:
         _temporary_folder.reset(token)
-        file_system, location = files.locate(spark, folder)
-        file_system.delete(location, True)
+        needed = {file.split("/")[-2] for result in results for file in result.inputFiles()}
+        tables = files.glob(spark, f"{folder}/*")
+        spent = [table for table in tables if table.split("/")[-1] not in needed]
+        for path in spent if len(spent) < len(tables) else [folder]:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
