@@ -56,11 +56,16 @@ def fuzzy_pairs(records: DataFrame, settings: MatchSettings, others: DataFrame |
     if not rules:
         return _passing(similar_pairs(records, comparison, measures, others, scope), settings)
     if others is None and not all(measure.texts for measure in measures):
-        paired, similarities = candidate_pairs(records, rules, comparison.fields, scope), Similarities()
-        return scores_as_rows(paired.drop("rules"), fuzzy_scores(settings, similarities), similarities)
+        return score_fuzzy(candidate_pairs(records, rules, comparison.fields, scope).drop("rules"), settings)
     return _passing(similar_candidates(records, rules, comparison, measures, others, scope), settings)
 
 
+def score_fuzzy(paired: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Like :func:`fuzzy_pairs` for the given pairs of cleaned records; other columns pass through."""
+    similarities = Similarities()
+    return scores_as_rows(paired, fuzzy_scores(settings, similarities), similarities)
+
+
 def fuzzy_scores(settings: MatchSettings, similarities: Similarities) -> dict[str, Column]:
     """The scores of :func:`fuzzy_pairs` for a paired table of cleaned records, by type; null below the cut."""
     values = [compared_values(field) for field in settings.fields_for("fuzzy")]
