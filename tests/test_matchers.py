@@ -20,7 +20,8 @@ from twinsift.jobs.graph_sql import VALUE_LINKS_SQL
 from twinsift.jobs.inputs import cleaned_vendors
 from twinsift.jobs.records_sql import UPDATED_MASTER_SQL
 from twinsift.jobs.streams_sql import CHECKED_CHANGES_SQL
-from twinsift.operators.matchers import registry
+from twinsift.operators.joins.similar_records import similar_pairs
+from twinsift.operators.matchers import approximate, registry
 from twinsift.operators.matchers.fuzzy import fuzzy_pairs
 from twinsift.operators.matchers.graph import graph_pairs
 from twinsift.operators.matchers.linking import apply_match_changes
@@ -243,6 +244,35 @@ def test_name_neighbours_are_true_and_nearly_complete(spark, sample_dir, vendors
     assert sum(hits) >= int(0.9 * len(hits))
 
 
+def test_recall_of_both_approximate_searches_on_generated_vendors(spark, generated_dir):
+    generated = cleaned_vendors(spark, generated_dir)
+    full = keyed(fuzzy_pairs(generated, MatchSettings(algorithms=("levenshtein", "token_set_ratio"))), TYPED_PAIR)
+    found = keyed(matching.approx_fuzzy_match_pairs(spark, generated_dir), TYPED_PAIR)
+    assert found.keys() <= full.keys()
+    for kind, size in Counter(kind for *_, kind in full).items():
+        assert sum(key[2] == kind for key in found) >= 0.95 * size
+
+    names, close = generated.selectExpr("name AS record_id", "name").distinct(), defaultdict(list)
+    pairs = similar_pairs(names, similarity.Comparison.unweighted(["name"], 0.92), [similarity.JARO_WINKLER])
+    for pair, score in keyed(pairs, value="score").items():
+        for name, other in (pair, pair[::-1]):
+            close[name].append((-round(score, 12), other))
+    best = {(name, other) for name in close for _, other in sorted(close[name])[:3]}
+    suggested = keyed(matching.approx_name_neighbours(spark, generated_dir), ("name", "neighbour"))
+    assert len(best & suggested.keys()) >= 0.9 * len(best)
+
+
+@pytest.mark.parametrize(
+    "blocks, columns", [(approximate.record_blocks, FIELDS), (approximate.spelling_blocks, "name")]
+)
+def test_tenfold_vendors_give_far_less_than_hundredfold_block_pairs(spark, generated_dir, blocks, columns):
+    def block_pairs(data_dir):
+        sizes = blocks(cleaned_vendors(spark, data_dir), columns).groupBy("_block").count()
+        return sizes.selectExpr("sum(count * (count - 1))").first()[0]
+
+    assert block_pairs(generated_dir.replace("sf0.01", "sf0.1")) < 17 * block_pairs(generated_dir)
+
+
 def test_distinct_estimates(spark, generated_dir):
     by_city = defaultdict(list)
     for vendor in brute_force.cleaned(read_rows(generated_dir, "vendor_records")):
