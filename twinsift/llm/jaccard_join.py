@@ -38,36 +38,24 @@ def near_duplicate_classes(
     with fewer than ``words`` words is one shingle. A null or blank one has ``n_shingles`` 0 and a class of
     its own. Repeated rows are one document, columns with these names are replaced, and an empty table
     stays empty.
-
-    No list of pairs is made. Each slice of a block is connected on its own first. Slices then meet only for
-    the sets outside the largest class of their block, so a huge family of near copies costs linear work.
     """
-    shingling = Shingling(words, _exact(threshold))
-    blocks = build_blocks(docs, shingling)
-    members = _sliced_members(blocks, sets_per_slice)
-    slices = members.withColumn(TILE, F.pmod(F.xxhash64("node", "block"), "slices"))
-    labels = _connect(slices, ["block"], blocks, shingling)
-    sets = _relabel(blocks.sets.withColumn("label", F.col("node")), labels)
-
-    unsettled, remaining = store_counted(_unsettled(_relabel(members.where("slices > 1"), labels)), "unsettled")
-    if remaining:
-        keys = ["block", "within"]
-        sets = _relabel(sets, _connect(_tiles(unsettled, keys, sets_per_slice), keys, blocks, shingling))
-
     name = spare_name(docs, "found")
     added = ["n_shingles", "component_id", "component_size", "is_representative"]
-    found = attach(docs, _document_classes(blocks.documents, sets), document_key(), name)
+    found = attach(docs, _classes(docs, Shingling(words, _exact(threshold)), sets_per_slice), document_key(), name)
     return found.select(*other_columns(docs, added), *[f"{name}.{column}" for column in added])
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each class of :func:`near_duplicate_classes`: its representative, with its columns unchanged.
 
-    Of rows that repeat a document, the one that comes first as JSON stays.
+    Of rows that repeat a document, the one whose other columns come first as JSON stays.
     """
-    classes = near_duplicate_classes(docs.select("doc_id", "text", F.struct("*").alias("row")), words, threshold)
-    representatives = classes.where("is_representative").withColumns(document_key())
-    return representatives.groupBy(*DOCUMENT).agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
+    representatives = _classes(docs, Shingling(words, _exact(threshold)), SETS_PER_SLICE).where("is_representative")
+    key = [column.alias(name) for name, column in document_key().items()]
+    others = F.to_json(F.struct(*other_columns(docs, ["text"]))).alias("others")
+    rows = docs.select(*key, F.struct("*").alias("row"), others)
+    distinct = rows.groupBy(*DOCUMENT).agg(F.min_by("row", "others").alias("row"))
+    return distinct.join(representatives, DOCUMENT, "left_semi").select("row.*")
 
 
 def similar_pairs(
@@ -77,7 +65,7 @@ def similar_pairs(
 
     The first table has ``doc1_id``, ``doc2_id`` (not smaller), ``overlap`` and ``jaccard``, where the first
     document with a set stands for all that have it. The second has ``doc_id`` and that ``representative_id``
-    for each row with words. Odd input is treated as in :func:`near_duplicate_classes`.
+    for each document with words. Odd input is treated as in :func:`near_duplicate_classes`.
     """
     shingling = Shingling(words, _exact(threshold))
     blocks = build_blocks(docs, shingling)
@@ -100,6 +88,25 @@ def _exact(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)
 
 
+def _classes(docs: DataFrame, shingling: Shingling, sets_per_slice: int) -> DataFrame:
+    """The document key and the class columns of every document, found without a list of pairs.
+
+    Each slice of a block is connected on its own first. Slices then meet only for the sets outside the
+    largest class of their block, so a huge family of near copies costs linear work.
+    """
+    blocks = build_blocks(docs, shingling)
+    members = _sliced_members(blocks, sets_per_slice)
+    slices = members.withColumn(TILE, F.pmod(F.xxhash64("node", "block"), "slices"))
+    labels = _connect(slices, ["block"], blocks, shingling)
+    sets = _relabel(blocks.sets.withColumn("label", F.col("node")), labels)
+
+    unsettled, remaining = store_counted(_unsettled(_relabel(members.where("slices > 1"), labels)), "unsettled")
+    if remaining:
+        keys = ["block", "within"]
+        sets = _relabel(sets, _connect(_tiles(unsettled, keys, sets_per_slice), keys, blocks, shingling))
+    return _document_classes(blocks.documents, sets)
+
+
 def _sliced_members(blocks: ShingleBlocks, sets_per_slice: int) -> DataFrame:
     """The members with their size and the ``slices`` of their block, each as a class of its own."""
     sized = store(blocks.members.join(blocks.sets.select("node", "n_shingles"), "node"), "sized")
@@ -141,19 +148,18 @@ def _search(
     def walk(rows: pa.RecordBatch, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         all_labels, sides = rows["label"].to_numpy(), rows[SIDE].to_numpy()
         for start, end in pairwise([*starts, len(rows)]):
-            sets = [np.frombuffer(data, np.uint64) for data in rows["shingles"][start:end].to_pylist()]
+            sets = [shingling.unpack(text) for text in rows["packed"][start:end].to_pylist()]
             labels, split = all_labels[start:end], np.count_nonzero(sides[start:end] == LEFT)
             found = TreeWalk(sets, shingling.threshold, split, labels if connecting else None).pairs()
             a, b, overlap = np.array(list(found), np.int64).reshape(-1, 3).T
             yield pa.record_batch([*np.sort([labels[a], labels[b]], axis=0), overlap], names=schema.names)
 
-    loaded = tiles.join(blocks.shingles, "node").select(*keys, TILE, SIDE, "label", "shingles")
+    loaded = tiles.join(blocks.texts, "node").select(*keys, TILE, SIDE, "label", "packed")
     return map_tiles(loaded, keys, walk, schema)
 
 
 def _document_classes(documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """The document key and the class columns of every document, given the ``label`` of every set."""
-    labelled = store(documents.join(sets.select("digest", "label"), "digest", "left").distinct(), "labelled")
+    labelled = store(documents.join(sets.select("digest", "label"), "digest", "left"), "labelled")
     own = F.struct(*DOCUMENT, "doc_id")
     with_words = labelled.where("label IS NOT NULL")
     classes = with_words.groupBy("label").agg(F.min(own).alias("first"), F.count("*").alias("n"))

@@ -12,11 +12,13 @@ from fractions import Fraction
 
 import numpy as np
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsift.llm.frames import DOCUMENT, keyed_texts, store, text_bytes, with_computed
 from twinsift.llm.windows import MULTIPLIER, window_hashes, word_hashes
+from twinsift.workspace import temporary_tables
 
 # A key's low bits hold its level: sets are compared at level n if they may differ in under 2**n shingles.
 LEVEL_MASK = 63
@@ -43,6 +45,10 @@ class Shingling:
         ordered = np.sort(window_hashes(hashes, min(self.words, len(hashes))))
         return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
+    def unpack(self, packed: bytes) -> np.ndarray:
+        """The shingles of a compressed text, which is about a third of their size."""
+        return self.shingles(zstandard.decompress(packed))
+
     def describe(self, text: bytes) -> tuple[bytes, int, np.ndarray]:
         """The digest of a text's set, its size and its keys."""
         shingles = self.shingles(text)
@@ -71,39 +77,38 @@ class Shingling:
 class ShingleBlocks:
     """The stored tables of a search. A ``node`` numbers one distinct, non-empty set.
 
-    ``documents`` has the document key, ``doc_id``, ``digest`` and ``n_shingles`` of every row. ``sets`` has
+    ``documents`` has the document key, ``doc_id``, ``digest`` and ``n_shingles`` of each document. ``sets`` has
     ``node``, ``digest``, ``n_shingles`` and the ``first`` document of each set. ``members`` puts nodes into
-    a ``block``, and ``shingles`` has the set itself for the nodes that are in one.
+    a ``block``, and ``texts`` has the ``packed`` text of the nodes that are in one.
     """
 
     documents: DataFrame
     sets: DataFrame
     members: DataFrame
-    shingles: DataFrame
+    texts: DataFrame
 
 
 def build_blocks(docs: DataFrame, shingling: Shingling) -> ShingleBlocks:
     """Collapse the documents with equal sets, and put the sets that may be similar into common blocks."""
     texts = keyed_texts(docs)
-    schema = "digest binary, n_shingles bigint, keys array<bigint>"
-    documents = store(with_computed(texts, shingling.describe, schema, text_bytes()).drop("text"), "documents")
-    distinct = (
-        documents.where("n_shingles > 0")
-        .groupBy("digest", "n_shingles")
-        .agg(F.min(F.struct(*DOCUMENT, "doc_id")).alias("first"), F.first("keys").alias("keys"))
-    )
-    sets = store(distinct.withColumn("node", F.monotonically_increasing_id()), "sets")
-    members = store(_blocks_by_leader(_deciding_keys(sets)), "members")
+    # The keys take most of the room, so their tables are freed before any text is moved.
+    with temporary_tables(docs.sparkSession) as kept:
+        schema = "digest binary, n_shingles bigint, keys array<bigint>"
+        described = store(with_computed(texts, shingling.describe, schema, text_bytes()).drop("text"), "described")
+        distinct = (
+            described.where("n_shingles > 0")
+            .groupBy("digest", "n_shingles")
+            .agg(F.min(F.struct(*DOCUMENT, "doc_id")).alias("first"), F.first("keys").alias("keys"))
+        )
+        keyed = store(distinct.withColumn("node", F.monotonically_increasing_id()), "keyed")
+        documents, sets = store(described.drop("keys").distinct(), "documents"), store(keyed.drop("keys"), "sets")
+        members = store(_blocks_by_leader(_deciding_keys(keyed)), "members")
+        kept += [documents, sets, members]
 
     wanted = sets.join(members.select("node").distinct(), "node").select("node", "first.place", "first.version")
-    hashed = with_computed(
-        texts.join(store(wanted, "wanted"), DOCUMENT),
-        lambda text: (shingling.shingles(text).tobytes(),),
-        "shingles binary",
-        text_bytes(),
-    )
-    shingles = store(hashed.select("node", "shingles").dropDuplicates(["node"]), "shingles")
-    return ShingleBlocks(documents.drop("keys"), sets.drop("keys"), members, shingles)
+    packed = with_computed(texts, lambda text: (zstandard.compress(text, 1),), "packed binary", text_bytes())
+    candidates = packed.join(store(wanted, "wanted"), DOCUMENT).dropDuplicates(DOCUMENT)
+    return ShingleBlocks(documents, sets, members, store(candidates.select("node", "packed"), "texts"))
 
 
 def _deciding_keys(sets: DataFrame) -> DataFrame:
