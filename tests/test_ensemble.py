@@ -60,7 +60,8 @@ def test_methods(spark, settings, scores, matches):
 def test_any_number_of_settings_is_compared(spark, sample_dir):
     reported = small_frame(spark, SCORES, "record1_id long, record2_id long, score_type string, score double")
     many = spark.range(1100).selectExpr("id AS setting_id", "id < 1070 AS use_advanced", "'x' AS aggregation_method")
-    settings = many.unionByName(read_table(spark, sample_dir, "ensemble_settings").limit(0), allowMissingColumns=True)
+    layout = read_table(spark, sample_dir, "ensemble_settings").limit(0)
+    settings = many.selectExpr("*", "0.4D AS fuzzy_weight").unionByName(layout, allowMissingColumns=True)
     matched = keyed(compare_settings(merge_all_scores(reported), settings), "setting_id", "matched_pairs")
     assert matched == {number: None if number < 1070 else 2 for number in range(1100)}
 
