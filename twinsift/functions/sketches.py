@@ -14,37 +14,37 @@ BITS = 62
 LAYOUT = "eeeztttqaaajoooxiiknnnvsssbrrrphhwllyddgccfumm   0123456789"
 
 
-def sketch(measure: Measure, text: Column, label: str) -> dict[str, Column]:
-    """The sketch of a text, as columns named after ``label``. For the token-set ratio it must be distinct words."""
-    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-    homes = F.transform(characters, lambda c: F.coalesce(F.nullifzero(F.instr(F.lit(LAYOUT), c)), F.ascii(c)) - 1)
-    columns = {f"_size{label}": F.length(text), f"_characters{label}": _occupied(homes)}
+def sketch(measure: Measure, text: str, label: str) -> dict[str, Column]:
+    """The sketch of a text column, null read as empty, as columns named after ``label``.
+
+    For the token-set ratio, the text must be its distinct words with single spaces.
+    """
+    text = f"coalesce({text}, '')"
+    home = f"coalesce(nullifzero(instr('{LAYOUT}', c)), ascii(c)) - 1"
+    homes = f"transform(regexp_extract_all({text}, '(?s).', 0), c -> {home})"
+    columns = {f"_size{label}": F.expr(f"double(length({text}))"), f"_characters{label}": _occupied(homes)}
     if measure == TOKEN_SET:
         # A word takes one bit for each of its characters and one for its space.
-        words = F.transform(F.split(text, " "), lambda word: F.array_repeat(F.hash(word), F.length(word) + 1))
-        columns[f"_words{label}"] = _occupied(F.flatten(words))
+        words = f"transform(split({text}, ' '), word -> array_repeat(hash(word), length(word) + 1))"
+        columns[f"_words{label}"] = _occupied(f"flatten({words})")
     return columns
 
 
 def least_loss(measure: Measure, label: str) -> Column:
-    """A lower bound on ``1 - similarity`` from the sketches of the joined rows ``a`` and ``b``; 1 for a null text."""
+    """A lower bound on ``1 - similarity`` from the sketches of the joined rows ``a`` and ``b``."""
     a, b = f"a._size{label}", f"b._size{label}"
 
     def most_shared(mask: str) -> str:
         return f"least({a} - bit_count(a.{mask} & ~b.{mask}), {b} - bit_count(b.{mask} & ~a.{mask}))"
 
-    characters, words = most_shared(f"_characters{label}"), f"greatest({most_shared(f'_words{label}')}, 0)"
+    characters, words = most_shared(f"_characters{label}"), most_shared(f"_words{label}")
     if measure == TOKEN_SET:
-        best = f"2 * greatest({characters} / greatest({a} + {b}, 1), {words} / greatest({words} + least({a}, {b}), 1))"
-        return F.expr(f"if({a} + {b} IS NULL, 1, 1 - {best})")
-    return F.expr(f"if({a} + {b} IS NULL, 1, (greatest({a}, {b}) - {characters}) / greatest({a}, {b}, 1))")
+        by_words = f"{words} / greatest({words} + least({a}, {b}), 1)"
+        return F.expr(f"1 - 2 * greatest({characters} / greatest({a} + {b}, 1), {by_words})")
+    return F.expr(f"(greatest({a}, {b}) - {characters}) / greatest({a}, {b}, 1)")
 
 
-def _occupied(homes: Column) -> Column:
+def _occupied(homes: str) -> Column:
     """Adding a bit to a mask carries up to the first free one; what is carried out at the top is dropped."""
-
-    def take(mask: Column, home: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(home, F.lit(BITS)))
-        return mask.bitwiseOR(mask + bit).bitwiseAND(2**BITS - 1)
-
-    return F.aggregate(homes, F.lit(0).cast("bigint"), take)
+    taken = f"(mask | (mask + shiftleft(1L, pmod(home, {BITS})))) & {2**BITS - 1}L"
+    return F.expr(f"aggregate({homes}, 0L, (mask, home) -> {taken})")

@@ -71,37 +71,26 @@ class KeyedSearch:
     def __init__(self, rows: DataFrame, comparison: Comparison, measure: Measure, plan: KeyPlan, scope: Sequence[str]):
         self.rows, self.comparison, self.measure, self.plan, self.scope = rows, comparison, measure, plan, scope
         self.identity = F.struct(*scope, SIDE, *comparison.fields).alias("_tuple")
+        self.places = {field: str(place) for place, field in enumerate(comparison.fields)}
         self.sketches: dict[str, Column] = {}
-        for place, field in enumerate(comparison.fields):
-            self.sketches |= sketch(measure, indexed_text(measure, field), str(place))
-
-        distinct = rows.groupBy(self.identity).agg(F.count("*").alias("_copies"))
-        dealt = distinct.repartition(parallelism(rows.sparkSession), F.hash("_tuple")).select("_tuple.*", "_copies")
-        numbered = dealt.withColumns(self.sketches).withColumn("_entry", F.monotonically_increasing_id())
-        self.tuples = materialize(numbered, "tuples")
+        for place in self.places.values():
+            self.sketches |= sketch(measure, f"_text{place}", place)
+        # A lane is one field under one kind of pair.
+        self.lanes = {f"far {field}": (field, cut) for field, cut in plan.far.items()}
+        self.lanes |= {f"near {field}": (field, cut) for field, cut in plan.near.items()}
+        self.index = SubstringIndex(measure, {lane: cut for lane, (_, cut) in self.lanes.items()})
+        (self.tuples, self.sought), self.hosts = concurrently(rows.sparkSession, self._index_tuples, self._find_hosts)
 
     def examined(self) -> DataFrame:
         """A row of ``a`` and ``b`` for every time that two tuples share a key: the work of the search."""
-        lanes = {f"far {field}": (field, cut) for field, cut in self.plan.far.items()}
-        lanes |= {f"near {field}": (field, cut) for field, cut in self.plan.near.items()}
-        texts = [
-            F.struct(F.lit(lane).alias("_field"), indexed_text(self.measure, field).alias("_text"))
-            for lane, (field, _) in lanes.items()
-        ]
-        anchor = [F.col(self.plan.anchor).alias("_anchor")] if self.plan.anchor else []
-        entries = self.tuples.select(*self.scope, SIDE, "_entry", *self.sketches, *anchor, F.inline(F.array(*texts)))
-        entries = entries.where("_text IS NOT NULL")
-
-        index = SubstringIndex(self.measure, {lane: cut for lane, (_, cut) in lanes.items()})
-        if not anchor:
-            return substring_index.meet(index.sought(entries), index.held(entries), self.scope)
-        sought, hosts = concurrently(entries.sparkSession, lambda: index.sought(entries), self._hosts)
-        return substring_index.meet(self._hosted(sought, hosts), self._hosted(index.held(entries), hosts), self.scope)
+        held = self.index.held(self._entries(self.tuples))
+        return substring_index.meet(self._hosted(self.sought), self._hosted(held), self.scope)
 
     def pairs(self) -> DataFrame:
         """The scope, both ids, ``score_type`` and ``similarities`` of every passing pair of rows."""
         values = self.tuples.drop(*self.sketches)
-        possible = self.examined().where(self._least_loss() <= self.comparison.allowed_loss + MARGIN)
+        affordable = self._least_loss() <= self.comparison.allowed_loss + MARGIN
+        possible = self.examined().where(substring_index.within_edits() & affordable)
         copies = values.where(f"_copies > 1 AND {SIDE} = {WITHIN}").selectExpr("struct(*) AS a", "struct(*) AS b")
         passing = self._passing(substring_index.candidates(possible, values).unionByName(copies))
 
@@ -125,19 +114,46 @@ class KeyedSearch:
             "a.similarities",
         )
 
-    def _hosts(self) -> DataFrame:
+    def _index_tuples(self) -> tuple[DataFrame, DataFrame]:
+        """The distinct tuples with their ``_copies`` and sketches, and the pieces that they seek."""
+        distinct = self.rows.groupBy(self.identity).agg(F.count("*").alias("_copies"))
+        dealt = distinct.repartition(parallelism(self.rows.sparkSession), F.hash("_tuple"))
+        texts = {f"_text{place}": indexed_text(self.measure, field) for field, place in self.places.items()}
+        sketched = dealt.select("_tuple.*", "_copies").withColumns(texts).withColumns(self.sketches).drop(*texts)
+        tuples = materialize(sketched.withColumn("_entry", F.monotonically_increasing_id()), "tuples")
+        return tuples, self.index.sought(self._entries(tuples))
+
+    def _entries(self, tuples: DataFrame) -> DataFrame:
+        """One entry of the index per tuple and lane."""
+        lanes = [
+            F.struct(
+                F.lit(lane).alias("_field"),
+                indexed_text(self.measure, field).alias("_text"),
+                F.col(f"_characters{self.places[field]}").alias("_characters"),
+            )
+            for lane, (field, _) in self.lanes.items()
+        ]
+        anchor = [F.col(self.plan.anchor).alias("_anchor")] if self.plan.anchor else []
+        entries = tuples.select(*self.scope, SIDE, "_entry", *self.sketches, *anchor, F.inline(F.array(*lanes)))
+        return entries.where("_text IS NOT NULL")
+
+    def _find_hosts(self) -> DataFrame | None:
         """Each anchor value is hosted by itself and by the more frequent values near it, at a known loss."""
-        held = near_values.held_values(with_sides(self.tuples), [self.plan.anchor])
+        if self.plan.anchor is None:
+            return None
+        held = near_values.held_values(with_sides(self.rows), [self.plan.anchor])
         values = near_values.count_values(held, self.scope)
         near = near_values.near_values(values, self.measure, {self.plan.anchor: self.plan.anchor_threshold}, self.scope)
         visits = near.select(*self.scope, "guest._value", F.xxhash64("host._value"), 1 - F.col("similarity"))
         at_home = values.select(*self.scope, "_value", F.xxhash64("_value"), F.lit(0.0))
         return materialize(visits.union(at_home).toDF(*self.scope, "_anchor", "_host", "_anchor_loss"), "hosts")
 
-    def _hosted(self, pieces: DataFrame, hosts: DataFrame) -> DataFrame:
+    def _hosted(self, pieces: DataFrame) -> DataFrame:
         """Key the pieces for near anchors by host. The ``_anchor_loss`` of two rows adds up to that of their pair."""
+        if self.hosts is None:
+            return pieces
         is_near = F.col("_field").startswith("near")
-        near = pieces.where(is_near).join(hosts, [*self.scope, "_anchor"])
+        near = pieces.where(is_near).join(self.hosts, [*self.scope, "_anchor"])
         near = near.withColumn("_piece", F.xxhash64("_host", "_piece")).drop("_host")
         if not self.plan.far:
             return near

@@ -9,8 +9,9 @@ from twinsift.functions.evaluation import with_columns_once
 from twinsift.functions.scores import lowest_passing
 from twinsift.functions.similarity import Measure
 from twinsift.functions.sketches import least_loss, sketch
+from twinsift.operators.joins import substring_index
 from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, WITHIN
-from twinsift.operators.joins.substring_index import SubstringIndex, by_field, candidates, indexed_text, meet
+from twinsift.operators.joins.substring_index import SubstringIndex, by_field, indexed_text
 from twinsift.session import parallelism
 from twinsift.workspace import materialize
 
@@ -39,15 +40,15 @@ def near_values(
     """
     dealt = values.repartition(parallelism(values.sparkSession), "_value")
     numbered = dealt.withColumns({"_text": indexed_text(measure, "_value"), "_entry": F.monotonically_increasing_id()})
-    stored = materialize(numbered.withColumns(sketch(measure, F.col("_text"), "")), "values")
+    stored = materialize(numbered.withColumns(sketch(measure, "_text", "")), "values")
 
     index, entries = SubstringIndex(measure, thresholds), stored.drop("_value", "records")
     lowest = by_field({field: lowest_passing(threshold) for field, threshold in thresholds.items()})
-    met = meet(index.sought(entries).withColumn("_lowest", lowest), index.held(entries), scope)
-    possible = met.where(least_loss(measure, "") <= 1 - F.col("_lowest"))
+    met = substring_index.meet(index.sought(entries).withColumn("_lowest", lowest), index.held(entries), scope)
+    possible = met.where(substring_index.within_edits() & (least_loss(measure, "") <= 1 - F.col("_lowest")))
 
     a, b = [F.struct(f"{end}.records", f"{end}._value", f"{end}.{SIDE}") for end in "ab"]
-    paired = candidates(possible, stored.select("_entry", *values.columns)).select(
+    paired = substring_index.candidates(possible, stored.select("_entry", *values.columns)).select(
         *[F.col("a")[column].alias(column) for column in [*scope, "_field"]],
         F.greatest(a, b).alias("host"),
         F.least(a, b).alias("guest"),

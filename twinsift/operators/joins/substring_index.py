@@ -5,7 +5,8 @@ these include a chunk that no edit touched. Each value therefore looks up only i
 chunks among all substrings of that size (Qin et al. 2011, asymmetric signatures). For the token-set
 ratio the same holds of chunks inside words, which survive any change of word order.
 
-An *entry* is a row with a number ``_entry``, a side, a ``_field`` and the :func:`indexed_text` as ``_text``.
+An *entry* is a row with a number ``_entry``, a side, a ``_field``, the :func:`indexed_text` as ``_text``
+and the mask of its ``_characters`` from its sketch.
 """
 
 from collections.abc import Mapping, Sequence
@@ -61,7 +62,7 @@ class SubstringIndex:
         return pieces.withColumn("_piece", F.xxhash64("_field", "_piece")).drop("_text")
 
     def sought(self, entries: DataFrame) -> DataFrame:
-        """Each entry with the chunks that it looks up, as ``_piece``, in a stored table."""
+        """Each entry with the chunks that it looks up, as ``_piece``, and the ``_edits`` that it allows; stored."""
         rate = by_field({field: edit_rate(self.measure, cut) for field, cut in self.thresholds.items()})
         allowed = entries.withColumn("_edits", F.length("_text") * rate)
         chunks = allowed.select("*", F.posexplode(self._pieces("{}")).alias("_position", "_piece"))
@@ -70,7 +71,7 @@ class SubstringIndex:
 
         rarity = F.row_number().over(Window.partitionBy("_entry", "_field").orderBy("_uses", "_position"))
         rarest = chunks.join(common, "_piece", "left").withColumn("_rarity", rarity).where("_rarity <= _edits + 1")
-        return materialize(rarest.drop("_edits", "_position", "_uses", "_rarity"), "sought")
+        return materialize(rarest.drop("_position", "_uses", "_rarity"), "sought")
 
     def _pieces(self, template: str) -> Column:
         """A piece at the end of a text or word is shorter, which marks it as an ending."""
@@ -94,7 +95,16 @@ def meet(sought: DataFrame, held: DataFrame, scope: Sequence[str]) -> DataFrame:
     keys = [*scope, "_piece", SIDE]
     sought = sought.withColumn(SIDE, -F.col(SIDE))
     salter = Salter(sought, keys, ROWS_PER_SLICE)
-    return salter.deal(sought).alias("a").hint("shuffle_hash").join(salter.copy(held).alias("b"), [*keys, "_salt"])
+    # Numbers that cannot be null make the generated code of a join condition several times faster.
+    a, b = salter.deal(sought).fillna(0).alias("a"), salter.copy(held).fillna(0).alias("b")
+    # A merge join buffers the rows of a key on its right, of which the salts allow only so many.
+    return b.hint("merge").join(a, [*keys, "_salt"])
+
+
+def within_edits() -> Column:
+    """A first, cheap test of two entries that meet: one of them lacks no more characters than the edits allow."""
+    lacking = [f"bit_count({x}._characters & ~{y}._characters)" for x, y in ("ab", "ba")]
+    return F.expr(f"least({', '.join(lacking)}) <= a._edits")
 
 
 def candidates(met: DataFrame, entries: DataFrame) -> DataFrame:
