@@ -35,7 +35,7 @@ def suffix_array(data: bytes, starts: np.ndarray, depth: int) -> tuple[np.ndarra
     width = (depth + 7) // 8 * 8 + 8
     heads = sliding_window_view(np.frombuffer(data + bytes(16), np.uint8), width)[starts]
     heads[:, depth:] = 0
-    order = np.argsort(heads.view(f"S{width}").ravel(), kind="stable").astype(np.int32)
+    order = np.argsort(heads.view(f"V{width}").ravel(), kind="stable").astype(np.int32)
 
     words = heads.view("<u8").take(order, axis=0)
     words[1::2, -1] = 1

@@ -28,9 +28,9 @@ from twinsift.session import parallelism
 
 PASSAGE = [*DOCUMENT, "start"]
 WINDOWS_PER_PASSAGE = 1 << 14
-WINDOWS_PER_SLICE = 1 << 16
+WINDOWS_PER_SLICE = 1 << 14
 # Small shards share one suffix array until it has this many entries.
-WINDOWS_PER_ARRAY = 1 << 12
+WINDOWS_PER_ARRAY = 1 << 13
 # Each pass chooses the minimizer among this many times fewer, and thus longer, substrings.
 NARROWING = 16
 
