@@ -11,7 +11,7 @@ from tests.llm.corpus import assert_clashing_columns_survive, frame, with_clashi
 from tests.support import keyed, rows_of
 from twinsift.llm import piece_model, queries
 from twinsift.llm.piece_model import PieceModel, field, fields
-from twinsift.llm.pieces import PieceEncoder, decode_pieces, encode_pieces, packed_ids
+from twinsift.llm.pieces import PieceEncoder, decode_pieces, encode_pieces
 
 FRAGMENTS = [*" \t\n\0aeé▁ﬁ㍿Ａ①΅ ​�🫠漢ｶﾞ", "   ", " the", "ing", "<s>", "<ＸY>", " word" * 60]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join)
@@ -74,9 +74,8 @@ def test_spans_tile_the_text_and_decoding_restores_it(spark, model):
 
 
 def test_null_and_empty_id_arrays(spark, model):
-    arrays = spark.sql("FROM VALUES (NULL), (array()), (array(1, 258)) AS arrays (ids)")
-    found = arrays.select(decode_pieces("ids", model), packed_ids("ids")).collect()
-    assert list(map(tuple, found)) == [(None, b""), ("", b""), ("�", b"\1\0\0\0\2\1\0\0")]
+    arrays = spark.sql("FROM VALUES (NULL), (array()), (array(1, NULL, 258)) AS arrays (ids)")
+    assert arrays.select(decode_pieces("ids", model)).collect() == [(None,), ("",), ("\ufffd",)]
 
 
 def test_empty_table(spark, model):

@@ -91,13 +91,16 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
     return decode(ids)
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the layout of training shards. Null packs as empty."""
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Like :func:`encode_pieces`, and decode again in the same pass: adds ``packed_ids``, ``offsets`` and ``decoded``.
 
-    @F.arrow_udf("binary")
-    def pack(arrays: pa.Array) -> pa.Array:
-        values = arrays.values.to_numpy().astype("<i4", copy=False)
-        buffers = [None, pa.py_buffer(arrays.offsets.to_numpy() * np.int32(4)), pa.py_buffer(values)]
-        return pa.Array.from_buffers(pa.binary(), len(arrays), buffers)
+    The ids are packed as little-endian unsigned 32-bit integers, the layout of training shards.
+    """
+    encode = PieceEncoder(model)
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model.serialized)
+
+    def there_and_back(text: bytes) -> tuple[bytes, np.ndarray, str]:
+        ids, offsets = encode(text)
+        return ids.astype("<u4").tobytes(), offsets, processor.decode(ids.tolist())
 
-    return pack(ids)
+    return with_computed(docs, there_and_back, "packed_ids binary, offsets array<int>, decoded string", text_bytes())

@@ -9,7 +9,7 @@ from twinsift.llm.chunk_dedup import remove_repeated_chunks
 from twinsift.llm.jaccard_join import near_duplicate_classes
 from twinsift.llm.mixing import cycled_weights, plan_mix
 from twinsift.llm.piece_model import PieceModel
-from twinsift.llm.pieces import decode_pieces, encode_pieces, packed_ids
+from twinsift.llm.pieces import round_trip
 from twinsift.llm.quality import judge_quality
 from twinsift.llm.secret_scan import LEARNED, RULES, corpus_scanner, scan_secrets
 from twinsift.llm.stages import SOURCE_WEIGHTS
@@ -84,12 +84,11 @@ def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of piece ids, a digest of them, and a digest of the text that they decode to."""
-    model = PieceModel.load()
-    return encode_pieces(_documents(spark, data_dir), model).select(
+    return round_trip(_documents(spark, data_dir), PieceModel.load()).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"),
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
