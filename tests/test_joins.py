@@ -128,6 +128,35 @@ def test_keys_find_what_a_sweep_finds_in_generated_vendors(spark, generated_dir,
     assert by_keys == pytest.approx(keyed(similar_pairs(generated, MEAN, [measure]), value="score"))
 
 
+@pytest.mark.parametrize(
+    "measure, weights, cut",
+    [
+        (LEVENSHTEIN, (1, 1, 1), 0.8),
+        (LEVENSHTEIN, (1, 2, 4), 0.62),
+        (TOKEN_SET, (1, 1, 1), 0.8),
+        (TOKEN_SET, (2, 1, 1), 0.93),
+    ],
+    ids=lambda value: getattr(value, "name", str(value)),
+)
+def test_keys_lose_nothing_among_short_and_repetitive_values(spark, monkeypatch, measure, weights, cut):
+    chance = random.Random(cut)
+
+    def edited(text):
+        for _ in range(chance.randint(0, 3)):
+            at = chance.randint(0, len(text))
+            text = text[:at] + chance.choice(["", *"ab 🫠"]) + text[at + chance.randint(0, 1) :]
+        return text
+
+    originals = [["".join(chance.choices("aabc ", k=chance.randint(0, n))) for n in (90, 16, 5)] for _ in range(60)]
+    rows = [(number, *map(edited, originals[number % 60])) for number in range(900)]
+    table = small_frame(spark, rows, "record_id bigint, name string, address string, city string")
+    comparison = Comparison(FIELDS, weights, cut)
+    assert KeyPlan.of(comparison, measure, {"name": 3, "address": 2, "city": 1})
+    by_keys = keyed(similar_pairs(table, comparison, [measure]), value="score")
+    monkeypatch.setattr(KeyPlan, "of", lambda *arguments: None)
+    assert by_keys and by_keys == pytest.approx(keyed(similar_pairs(table, comparison, [measure]), value="score"))
+
+
 def test_one_large_city_is_not_compared_with_itself_unless_the_measure_has_no_key(spark):
     chance = random.Random(0)
     rows = [(n, *["".join(chance.choices(string.ascii_lowercase, k=18)) for _ in "na"], "oslo") for n in range(3000)]
