@@ -22,7 +22,9 @@ SEPARATORS = re.escape(" " + string.punctuation)
 PRE_TOKEN = re.compile(f"[{SEPARATORS}]+[^{SEPARATORS}\n]*|[^{SEPARATORS}\n]+|\n")
 # How far below the rarest piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
-NODES_PER_TRIE = 1_000_000
+NODES_PER_TRIE = 2_000_000
+# An odd number above all code points, which makes one key of a node and a character.
+EDGE_STRIDE = 0x110003
 
 
 @dataclass(frozen=True)
@@ -68,63 +70,67 @@ class ForwardTrie(dict):
 
     def __init__(self, model: UnigramModel, max_nodes: int = NODES_PER_TRIE):
         super().__init__()
-        self.endings = _Endings(model)
-        self.max_nodes = max_nodes
+        self.model, self.max_nodes = model, max_nodes
+        self.beginnings = {piece[:end] for piece in model.scores for end in range(len(piece))}
+        self.unknown_score = min(model.scores.values()) - UNKNOWN_PENALTY
         self.clear()
 
     def clear(self) -> None:
-        """Keep only the root. Nodes are numbers; each has a forward score, a token count and an open ending."""
+        """Keep only the root. Nodes are numbers; each has a forward score, a token count and an ending.
+
+        Most nodes have one child, which has the next number and is reached by their character in ``onward``.
+        Only the other edges are kept in ``branches``.
+        """
         super().clear()
-        self.children: dict[int, int] = {}
-        self.forward, self.tokens, self.open = array("d", [0]), array("i", [0]), [""]
+        self.onward, self.branches = [None], {}
+        self.endings = {"": _Ending("", {})}
+        self.forward, self.tokens, self.ends_in = array("d", [0]), array("i", [0]), [self.endings[""]]
 
     def __missing__(self, pre_token: str) -> int:
         if len(self.tokens) > self.max_nodes:
             self.clear()
-        path = [0]
+        path, node, onward, branches = [0], 0, self.onward, self.branches
         for character in pre_token:
-            edge = path[-1] * 0x110003 + ord(character)
-            node = self.children.get(edge)
+            node = node + 1 if onward[node] == character else branches.get(node * EDGE_STRIDE + ord(character))
             if node is None:
-                node = self.children[edge] = self._grow(path, character)
+                self._grow(path, pre_token[len(path) - 1 :])
+                break
             path.append(node)
         count = self[pre_token] = self.tokens[path[-1]]
         return count
 
-    def _grow(self, path: list[int], character: str) -> int:
-        """Add the node below ``path``. Its score is the best of an ancestor's plus the piece from there to here."""
-        still_open, pieces = self.endings[self.open[path[-1]] + character]
-        best, tokens = -math.inf, 0
-        for length, score, cost in pieces:
-            ancestor = path[-length]
-            if (total := self.forward[ancestor] + score) > best:
-                best, tokens = total, self.tokens[ancestor] + cost
-        self.forward.append(best)
-        self.tokens.append(tokens)
-        self.open.append(still_open)
-        return len(self.open) - 1
-
-
-class _Endings(dict):
-    """For the end of a prefix: its longest part that may begin a piece, and the pieces that end there.
+    def _grow(self, path: list[int], rest: str) -> None:
+        """Extend the path by new nodes. Each scores the best of an ancestor's score plus the piece from there."""
+        forward, tokens, ends_in, ending = self.forward, self.tokens, self.ends_in, self.ends_in[path[-1]]
+        self.branches[path[-1] * EDGE_STRIDE + ord(rest[0])] = len(tokens)
+        self.onward += [*rest[1:], None]
+        for node, character in enumerate(rest, len(tokens)):
+            ending, pieces = ending.steps.get(character) or self._step(ending, character)
+            best = None
+            for length, score, cost in pieces:
+                total = forward[path[-length]] + score
+                if best is None or total > best:
+                    best, count = total, tokens[path[-length]] + cost
+            forward.append(best)
+            tokens.append(count)
+            ends_in.append(ending)
+            path.append(node)
 
-    A piece is its length, its score and the tokens it costs; the longest comes first.
-    """
+    def _step(self, ending: "_Ending", character: str) -> tuple["_Ending", list[tuple[int, float, int]]]:
+        """The ending after one more character, and the length, score and tokens of the pieces that end with it."""
+        scores, text = self.model.scores, ending.text + character
+        suffixes = [text[start:] for start in range(len(text) + 1)]
+        pieces = [(len(suffix), scores[suffix], 1) for suffix in suffixes if suffix in scores]
+        if character not in scores:
+            pieces.append((1, self.unknown_score, len(character.encode()) if self.model.byte_fallback else 1))
+        still_open = next(suffix for suffix in suffixes if suffix in self.beginnings)
+        step = ending.steps[character] = self.endings.setdefault(still_open, _Ending(still_open, {})), pieces
+        return step
 
-    MAX_ENTRIES = 200_000
 
-    def __init__(self, model: UnigramModel):
-        super().__init__()
-        self.model = model
-        self.beginnings = {piece[:end] for piece in model.scores for end in range(len(piece))}
-        self.unknown = min(model.scores.values()) - UNKNOWN_PENALTY
+@dataclass(frozen=True, slots=True)
+class _Ending:
+    """The longest end of a prefix that may begin a piece, and the steps from it that have been worked out."""
 
-    def __missing__(self, ending: str) -> tuple[str, list[tuple[int, float, int]]]:
-        if len(self) > self.MAX_ENTRIES:
-            self.clear()
-        scores, suffixes = self.model.scores, [ending[start:] for start in range(len(ending) + 1)]
-        pieces = [(len(suffix), scores[suffix], 1) for suffix in suffixes if suffix in scores]
-        if ending[-1] not in scores:
-            pieces.append((1, self.unknown, len(ending[-1].encode()) if self.model.byte_fallback else 1))
-        found = self[ending] = next(suffix for suffix in suffixes if suffix in self.beginnings), pieces
-        return found
+    text: str
+    steps: dict[str, tuple]
