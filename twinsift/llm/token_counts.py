@@ -17,8 +17,8 @@ from twinsift.llm.frames import text_bytes, with_computed
 from twinsift.llm.normalizer import Normalizer
 from twinsift.llm.piece_model import NORMAL, USER_DEFINED, PieceModel
 
-# A line break, or a word with the spaces and ASCII punctuation before it. No token crosses from one to the next.
-SEPARATORS = re.escape(" " + string.punctuation)
+# A line break, or a word with the spaces and punctuation before it. No token crosses from one to the next.
+SEPARATORS = re.escape(f" {string.punctuation}«»“”‘’–—…")
 PRE_TOKEN = re.compile(f"[{SEPARATORS}]+[^{SEPARATORS}\n]*|[^{SEPARATORS}\n]+|\n")
 # How far below the rarest piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
