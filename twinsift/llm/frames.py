@@ -15,6 +15,7 @@ from twinsift.workspace import materialize, materialize_counted
 DOCUMENT = ["place", "version"]
 LAST_PLACE = 2**63 - 1
 ROWS_PER_CONVERSION = 256
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -56,11 +57,18 @@ def attach(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], name:
     return rows.join(table.select(F.struct("*").alias(name)), matches, "left")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session sets a size. Both sides hold each batch several times."""
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
+
+
 def with_computed(rows: DataFrame, compute: Callable[..., tuple], schema: str, *inputs: Column | str) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for the ``inputs`` of each row.
 
     Only the inputs travel to Python, as Arrow batches. Every task works with its own copy of ``compute``.
     """
+    use_small_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 

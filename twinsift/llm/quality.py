@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.llm.frames import attach, spare_name, store, text_bytes, with_computed
+from twinsift.llm.frames import attach, spare_name, store, text_bytes, use_small_batches, with_computed
 from twinsift.llm.windows import window_hashes, word_hashes
 from twinsift.operators.ordering import top_per_group
 
@@ -30,6 +30,8 @@ CLASS_CATEGORIES = ("Ll", ("Lu", "Lt"), ("L", "M"), "N", "Z", "P", "S")
 N_CLASSES = len(CLASS_CATEGORIES) + 1
 # Shares are counted in steps of a thousandth, which makes their exact median a small aggregate.
 SHARE_STEPS = 1000
+# A task hands its counts on when it holds this many distinct words.
+WORDS_PER_TALLY = 300_000
 
 COUNTS = "lang string, word binary, char_class int, share int, count bigint"
 VERDICT = (
@@ -91,6 +93,7 @@ def language_profiles(docs: DataFrame, rules: QualityRules = QualityRules()) ->
     ``words`` are the most common words of letters only, ties in byte order, and ``word_shares`` their
     shares of all words.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("lang").cast("string"), text_bytes())
     counted = texts.mapInArrow(partial(_count_batches, rules=rules), COUNTS)
     counts = store(counted.groupBy("lang", "word", "char_class", "share").agg(F.sum("count").alias("count")), "counts")
@@ -198,19 +201,25 @@ def _count_of(characters: bytes, text: bytes) -> int:
 
 
 def _count_batches(batches: Iterable[pa.RecordBatch], rules: QualityRules) -> Iterator[pa.RecordBatch]:
-    """Pre-aggregate each batch to ``COUNTS``: words by language, and documents by their share of each class."""
-    classes = _CharacterClasses()
+    """Pre-aggregate the texts to ``COUNTS``: words by language, and documents by their share of each class."""
+    classes, words, shares = _CharacterClasses(), defaultdict(Counter), defaultdict(Counter)
     for batch in batches:
-        words, shares = defaultdict(Counter), defaultdict(Counter)
         for lang, text in zip(*batch.to_pydict().values()):
             own = text.split()
             if own and not rules.fails_base(len(own), repeated_words(own)):
                 histogram = classes.histogram(text)
                 shares[lang].update(enumerate((histogram * SHARE_STEPS // histogram.sum()).tolist()))
                 words[lang].update(text.lower().split())
-        for lang, counter in words.items():
-            yield _counts(lang, list(counter), [(None, None)] * len(counter), counter)
-            yield _counts(lang, [None] * len(shares[lang]), list(shares[lang]), shares[lang])
+        if sum(map(len, words.values())) >= WORDS_PER_TALLY:
+            yield from _emptied(words, shares)
+    yield from _emptied(words, shares)
+
+
+def _emptied(words: dict[str, Counter], shares: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+    for lang in list(words):
+        by_word, by_share = words.pop(lang), shares.pop(lang)
+        yield _counts(lang, list(by_word), [(None, None)] * len(by_word), by_word)
+        yield _counts(lang, [None] * len(by_share), list(by_share), by_share)
 
 
 def _counts(lang: str | None, words: list, shares: list[tuple], counter: Counter) -> pa.RecordBatch:
