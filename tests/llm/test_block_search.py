@@ -17,19 +17,26 @@ MATRICES = arrays(np.int64, st.tuples(st.integers(1, 60), st.integers(1, 4)), el
 
 
 @settings(deadline=None, max_examples=300)
-@given(MATRICES, st.integers(1, 9), st.integers(1, 6))
-def test_pruning_loses_no_hit_and_no_tie(vectors, block_size, k):
-    ids, scores = Segment.of(np.arange(len(vectors)), vectors, block_size).search(0, vectors[0], k)
-    expected = sorted((-int(vector @ vectors[0]), number) for number, vector in enumerate(vectors) if number)
-    assert list(zip(-scores, ids)) == expected[:k]
-
-
-def test_most_blocks_are_skipped_where_neighbours_are_alike():
+@given(MATRICES, st.integers(1, 9), st.integers(1, 6), st.sampled_from([0, 2**26 + 1]))
+def test_pruning_loses_no_hit_and_no_tie(vectors, block_size, k, shift):
+    vectors, ids = vectors + shift, np.arange(len(vectors))
+    found = Segment.of(ids, vectors, block_size).search(ids[::3], vectors[::3], k)
+    expected = [
+        (query, number, -loss)
+        for query in ids[::3]
+        for loss, number in sorted((-int(vectors[n] @ vectors[query]), n) for n in ids if n != query)[:k]
+    ]
+    assert list(zip(*found)) == expected
+
+
+def test_most_blocks_are_skipped_among_clusters_in_any_order():
     chance = np.random.default_rng(0)
-    vectors = np.repeat(chance.integers(-60, 60, (100, 64)), 40, axis=0) + chance.integers(-5, 5, (4000, 64))
-    segment = Segment.of(np.arange(4000), vectors, 8)
-    assert set(segment.search(0, vectors[0], 5)[0]) <= set(range(1, 40))
-    assert segment.blocks_scored <= 10
+    ids, cluster = np.arange(4000), chance.permutation(4000) // 40
+    vectors = chance.integers(-60, 60, (100, 64))[cluster] + chance.integers(-5, 5, (4000, 64))
+    segment = Segment.of(ids, vectors, 8)
+    askers, found, _ = segment.search(ids[:100], vectors[:100], 5)
+    assert len(found) == 500 and (cluster[askers] == cluster[found]).all()
+    assert segment.blocks_scored <= 10 * 100
 
 
 def test_the_job_equals_its_sql(spark, generated_dir):

@@ -4,12 +4,14 @@ The positive and the negative part of each dimension are two terms. A block is a
 the maximum of every term, so the query's weighted sum of these bounds all its scores. Blocks are scored
 through their forward index in order of falling bound, until a bound is below the k-th best score.
 
-The index is cut into segments, and the queries into batches. Every batch searches every segment, and Spark
-merges the k best of each.
+Bounds are tight only if the documents of a block are alike, so they are put in a new order first: Spark
+sorts them into segments by their strongest term, and each segment is arranged by recursive bisection. Every
+batch of queries searches every segment, and Spark merges the k best of each.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.llm.frames import store_counted
+from twinsift.llm.windows import run_starts
 from twinsift.operators.ordering import top_per_group
 from twinsift.session import parallelism
 
 VECTORS_PER_SEGMENT = 4096
 QUERIES_PER_BATCH = 1024
+BISECTION_STEPS = 3
 # Below this squared length, no score and no bound of a block within a segment leaves 64 bits.
 MAX_SQUARED_LENGTH = 2.0**56
+# Doubles hold every whole number below this, and multiply much faster than 64-bit integers.
+EXACT_IN_DOUBLES = 2.0**52
+NO_SCORE = np.iinfo(np.int64).min
 HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -47,12 +54,13 @@ def top_k_search(
 
     Both tables are as :func:`quantize` returns them. A query never finds the vector with its own id, and
     ties go to the smaller id. Components that a shorter or empty vector lacks are 0. If either table is
-    empty, so is the result. Pruning pays when neighbouring ids have similar or sparse vectors.
+    empty, so is the result. Pruning pays when the vectors are sparse or form clusters, whatever their ids.
     """
     if k < 1 or not 1 <= block_size <= VECTORS_PER_SEGMENT:
         raise ValueError(f"k must be positive, and a block must hold 1 to {VECTORS_PER_SEGMENT} vectors.")
     lanes = parallelism(vectors.sparkSession)
-    in_ranges = vectors.select("vec_id", "weights").repartitionByRange(lanes, "vec_id").sortWithinPartitions("vec_id")
+    order = [F.array_position("weights", F.array_max("weights")), "vec_id"]
+    in_ranges = vectors.select("vec_id", "weights").repartitionByRange(lanes, *order).sortWithinPartitions(*order)
     schema = "ids array<bigint>, forward array<bigint>, maxima array<bigint>"
     segments = in_ranges.mapInArrow(partial(_index_segments, block_size=block_size), schema)
 
@@ -74,7 +82,7 @@ def top_k_search(
 
 
 class Segment:
-    """Vectors in id order: the forward index by block, document and dimension, and the term maxima by block."""
+    """The forward index by block, document and dimension, with its ``ids`` in that order and term maxima by block."""
 
     def __init__(self, ids: np.ndarray, forward: np.ndarray, maxima: np.ndarray, block_size: int):
         blocks = -(-len(ids) // block_size)
@@ -85,29 +93,62 @@ class Segment:
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray, block_size: int) -> "Segment":
-        """Index a matrix. Copies of its last row fill the last block, and leave the maxima of that as they are."""
-        filled = np.pad(vectors, ((0, -len(ids) % block_size), (0, 0)), mode="edge")
+        """Index a matrix. Copies of one vector fill the last block, and leave the maxima of that as they are."""
+        order = _bisection_order(vectors.astype(np.float64), block_size)
+        filled = np.pad(vectors[order], ((0, -len(ids) % block_size), (0, 0)), mode="edge")
         forward = filled.reshape(-1, block_size, vectors.shape[1])
-        return cls(ids, forward, np.hstack([forward.max(axis=1), (-forward).max(axis=1)]), block_size)
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best other vectors. Each step scores four times the blocks of the last."""
-        bounds = self.maxima @ np.concatenate([query, -query]).clip(0)
-        waiting, step = np.argsort(-bounds), k
-        size = self.forward.shape[1]
-        places, scores, kth = np.empty(0, np.int64), np.empty(0, np.int64), np.iinfo(np.int64).min
-        while len(blocks := waiting[:step][bounds[waiting[:step]] >= kth]):
-            self.blocks_scored += len(blocks)
-            found = self.forward[blocks] @ query
-            block, slot = np.nonzero(found >= kth)
-            new = blocks[block] * size + slot
-            real = (new < len(self.ids)) & (self.ids.take(new, mode="clip") != query_id)
-            places, scores = np.append(places, new[real]), np.append(scores, found[block, slot][real])
-            best = np.lexsort([places, -scores])[:k]
-            places, scores = places[best], scores[best]
-            kth = scores[-1] if len(best) == k else kth
-            waiting, step = waiting[step:], step * 4
-        return self.ids[places], scores
+        return cls(ids[order], forward, np.hstack([forward.max(axis=1), (-forward).max(axis=1)]), block_size)
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query ids, ids and scores of each query's ``k`` best other vectors, the best first.
+
+        All queries advance together, each through its own order of the blocks. A step takes four times as
+        many blocks as the last, less those whose bound is below the query's k-th score so far.
+        """
+        largest = float(np.abs(self.maxima).max()) * float(np.abs(queries).sum(axis=1).max())
+        queries = queries.astype(np.float64 if largest < EXACT_IN_DOUBLES else np.int64)
+        bounds = (np.hstack([queries, -queries]).clip(0) @ self.maxima.T).astype(np.int64)
+        waiting, step = np.argsort(-bounds, axis=1), k
+        hits, kth = np.empty((3, 0), np.int64), np.full(len(queries), NO_SCORE)
+        while (wanted := np.take_along_axis(bounds, waiting[:, :step], axis=1) >= kth[:, None]).any():
+            askers = np.zeros(bounds.T.shape, bool)
+            np.put_along_axis(askers.T, waiting[:, :step], wanted, axis=1)
+            hits = np.hstack([hits, self._score(askers, query_ids, queries, kth)])
+            hits = hits[:, np.lexsort([hits[1], -hits[2], hits[0]])]
+            rank = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0]) + 1
+            kth[hits[0, rank == k]] = hits[2, rank == k]
+            hits, waiting, step = hits[:, rank <= k], waiting[:, step:], step * 4
+        return query_ids[hits[0]], hits[1], hits[2]
+
+    def _score(self, askers: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, kth: np.ndarray) -> np.ndarray:
+        """Score each block for its ``askers``: the query numbers, ids and scores that reach the query's k-th."""
+        block, query = np.nonzero(askers)
+        self.blocks_scored += len(block)
+        runs = pairwise([*run_starts(block), len(block)])
+        scores = np.vstack([queries[query[start:end]] @ self.forward[block[start]].T for start, end in runs])
+        pair, slot = np.nonzero(scores >= kth[query, None])
+        place = block[pair] * self.forward.shape[1] + slot
+        hits = np.array([query[pair], self.ids.take(place, mode="clip"), scores[pair, slot].astype(np.int64)])
+        return hits[:, (place < len(self.ids)) & (hits[1] != query_ids[hits[0]])]
+
+
+def _bisection_order(vectors: np.ndarray, block_size: int) -> np.ndarray:
+    """An order that keeps similar vectors together: split them by 2-means, and then each half, down to a block."""
+    ordered, pending = [], [np.arange(len(vectors))]
+    while pending:
+        members = pending.pop()
+        if len(members) <= block_size:
+            ordered.append(members)
+            continue
+        centred = vectors[members] - vectors[members].mean(axis=0)
+        leaning = centred @ centred[np.square(centred).sum(axis=1).argmax()]
+        for _ in range(BISECTION_STEPS):
+            leaning = centred @ (np.sign(leaning) @ centred)
+        # Each half gets an eighth at least, so that outliers and copies cannot make the recursion deep.
+        least = len(members) // 8 + 1
+        cut = np.clip(np.count_nonzero(leaning < 0), least, len(members) - least)
+        pending += np.split(members[np.argsort(leaning, kind="stable")], [cut])
+    return np.concatenate(ordered)
 
 
 def _index_segments(batches: Iterable[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
@@ -124,11 +165,9 @@ def _search_tiles(batches: Iterable[pa.RecordBatch], k: int, block_size: int) ->
         for *stored, queries in zip(*batch.select(["ids", "forward", "maxima", "queries"]).columns):
             segment = Segment(*[part.values.to_numpy() for part in stored], block_size)
             query_ids, weights = queries.values.flatten()
-            query_ids, dimensions = query_ids.to_numpy(), segment.forward.shape[2]
-            asked = _matrix(weights, dimensions)[:, :dimensions]
-            ids, scores = zip(*[segment.search(query_id, query, k) for query_id, query in zip(query_ids, asked)])
-            askers = np.repeat(query_ids, [len(found) for found in ids])
-            yield pa.record_batch({"query_id": askers, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
+            dimensions = segment.forward.shape[2]
+            found = segment.search(query_ids.to_numpy(), _matrix(weights, dimensions)[:, :dimensions], k)
+            yield pa.record_batch(list(found), names=["query_id", "vec_id", "score"])
 
 
 def _matrix(vectors: pa.ListArray, min_width: int = 1) -> np.ndarray:
