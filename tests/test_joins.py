@@ -1,5 +1,6 @@
 """Block joins pair every two rows once and stay balanced; the similarity join misses nothing."""
 
+import math
 import random
 import string
 from itertools import combinations, product
@@ -167,6 +168,22 @@ def test_one_large_city_is_not_compared_with_itself_unless_the_measure_has_no_ke
     assert pairs_examined(city, MEAN, JARO_WINKLER) == all_pairs
 
 
+def test_towns_near_one_city_do_not_meet_each_other_there(spark):
+    chance, towns = random.Random(0), ["aaaa", "bbbb", "cccc", "dddd", "eeee"]
+    cities = [" ".join(towns)] * 101 + towns * 100
+    texts = [["".join(chance.choices(string.ascii_lowercase, k=18)) for _ in "na"] for _ in cities]
+    rows = [(number, *texts[number], city) for number, city in enumerate(cities)]
+    table = small_frame(spark, rows, "record_id bigint, name string, address string, city string")
+    at_home, visits, far_lanes = 101**2 + 5 * 100**2, 101 * 500, 10 * len(rows)
+    assert pairs_examined(table, MEAN, TOKEN_SET) <= at_home + visits + far_lanes
+
+
+@pytest.mark.parametrize("measure", [LEVENSHTEIN, TOKEN_SET], ids=lambda measure: measure.name)
+def test_keys_spare_nine_in_ten_pairs_of_generated_vendors(spark, generated_dir, measure):
+    generated = cleaned_vendors(spark, generated_dir)
+    assert pairs_examined(generated, MEAN, measure) < math.comb(generated.count(), 2) / 10
+
+
 def test_the_choice_between_keys_and_a_sweep_ignores_size():
     for values in (3, 10**12):
         variety = {"name": values, "address": values, "city": values - 1}

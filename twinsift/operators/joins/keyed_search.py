@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import with_columns_once
 from twinsift.functions.scores import at_least, total
-from twinsift.functions.similarity import Comparison, Measure
+from twinsift.functions.similarity import LEVENSHTEIN, TOKEN_SET, Comparison, Measure
 from twinsift.functions.sketches import least_loss, sketch
 from twinsift.operators.joins import near_values, substring_index
 from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, WITHIN, pair_rows, with_sides
@@ -29,9 +29,10 @@ from twinsift.operators.joins.substring_index import EDITS_PER_LOSS, SubstringIn
 from twinsift.session import concurrently, parallelism
 from twinsift.workspace import materialize
 
-# Edits per character up to which an index is highly selective, and the most that near anchors may differ.
-SELECTIVE_EDIT_RATE = 0.14
-MAX_ANCHOR_LOSS = 0.4
+# Edits per character up to which an index is highly selective.
+SELECTIVE_EDIT_RATE = 0.08
+# The most that near anchors may differ. Levenshtein then still has keys for the anchors themselves.
+MAX_ANCHOR_LOSS = {LEVENSHTEIN: 0.4, TOKEN_SET: 0.52}
 MARGIN = 1e-9
 
 
@@ -64,6 +65,11 @@ class KeyPlan:
             plan = cls(anchor, threshold, near, _required(weights, floors, budget - weight * far_loss))
         return plan if _has_chunks(measure, plan.far) else None
 
+    @property
+    def by_anchor_alone(self) -> bool:
+        """Whether near anchors leave so much to lose that no other field has a key."""
+        return self.anchor in self.near
+
 
 class KeyedSearch:
     """The search of stored ``rows`` (scope, side, ``record_id`` and the compared fields) under one measure."""
@@ -84,7 +90,7 @@ class KeyedSearch:
     def examined(self) -> DataFrame:
         """A row of ``a`` and ``b`` for every time that two tuples share a key: the work of the search."""
         held = self.index.held(self._entries(self.tuples))
-        return substring_index.meet(self._hosted(self.sought), self._hosted(held), self.scope)
+        return substring_index.meet(self._hosted(self.sought, "_calls"), self._hosted(held, "_rooms"), self.scope)
 
     def pairs(self) -> DataFrame:
         """The scope, both ids, ``score_type`` and ``similarities`` of every passing pair of rows."""
@@ -138,23 +144,40 @@ class KeyedSearch:
         return entries.where("_text IS NOT NULL")
 
     def _find_hosts(self) -> DataFrame | None:
-        """Each anchor value is hosted by itself and by the more frequent values near it, at a known loss."""
+        """Each anchor value is at home, and is a guest of the more frequent values near it, at a known loss.
+
+        A host has one room for its own rows and one for its guests. Rows are found in their ``_rooms`` and
+        seek in those of their ``_calls``. Guests never call on each other: if near, one hosts the other.
+        """
         if self.plan.anchor is None:
             return None
         held = near_values.held_values(with_sides(self.rows), [self.plan.anchor])
         values = near_values.count_values(held, self.scope)
         near = near_values.near_values(values, self.measure, {self.plan.anchor: self.plan.anchor_threshold}, self.scope)
-        visits = near.select(*self.scope, "guest._value", F.xxhash64("host._value"), 1 - F.col("similarity"))
-        at_home = values.select(*self.scope, "_value", F.xxhash64("_value"), F.lit(0.0))
-        return materialize(visits.union(at_home).toDF(*self.scope, "_anchor", "_host", "_anchor_loss"), "hosts")
-
-    def _hosted(self, pieces: DataFrame) -> DataFrame:
-        """Key the pieces for near anchors by host. The ``_anchor_loss`` of two rows adds up to that of their pair."""
+        visits = near.select(*self.scope, "guest._value", "host._value", 1 - F.col("similarity"))
+        at_home = values.select(*self.scope, "_value", "_value", F.lit(0.0))
+        hosts = materialize(visits.union(at_home).toDF(*self.scope, "_anchor", "_host", "_anchor_loss"), "hosts")
+
+        is_guest = F.col("_anchor") != F.col("_host")
+        own_room, guest_room = [F.xxhash64("_host", F.lit(guests)) for guests in (False, True)]
+        # Without pieces, the host's calls reach every guest.
+        return_calls = F.array() if self.plan.by_anchor_alone else F.array(own_room)
+        calls = F.when(is_guest, return_calls).otherwise(F.array(own_room, guest_room))
+        rooms = F.array(F.xxhash64("_host", is_guest))
+        return hosts.withColumns({"_is_guest": is_guest, "_rooms": rooms, "_calls": calls})
+
+    def _hosted(self, pieces: DataFrame, rooms: str) -> DataFrame:
+        """Key the pieces for near anchors by room. The ``_anchor_loss`` of two rows adds up to that of their pair."""
         if self.hosts is None:
             return pieces
         is_near = F.col("_field").startswith("near")
-        near = pieces.where(is_near).join(self.hosts, [*self.scope, "_anchor"])
-        near = near.withColumn("_piece", F.xxhash64("_host", "_piece")).drop("_host")
+        places = self.hosts.withColumn("_room", F.explode(rooms)).drop("_host", "_rooms", "_calls")
+        near = pieces.where(is_near).join(places, [*self.scope, "_anchor"])
+        near = near.withColumn("_piece", F.xxhash64("_room", "_piece"))
+        if self.plan.by_anchor_alone:
+            # Any order lets two rows of a room meet once, provided that guests, who do not seek, rank lowest.
+            near = near.withColumn("_rank", F.when(F.col("_is_guest"), -1).otherwise(F.col("_entry")))
+        near = near.drop("_room", "_is_guest")
         if not self.plan.far:
             return near
         far = pieces.where(~is_near).withColumn("_anchor_loss", F.lit((1 - self.plan.anchor_threshold) / 2))
@@ -203,7 +226,7 @@ def _anchor_threshold(comparison: Comparison, measure: Measure, weight: float) -
     even_share = 1 - comparison.cut
     selective_share = min(SELECTIVE_EDIT_RATE / EDITS_PER_LOSS[measure], even_share)
     left_over = (comparison.allowed_loss - selective_share * (sum(comparison.weights) - weight)) / weight
-    return math.floor((1 - min(left_over, max(MAX_ANCHOR_LOSS, even_share))) * 1e6) / 1e6
+    return math.floor((1 - min(left_over, max(MAX_ANCHOR_LOSS[measure], even_share))) * 1e6) / 1e6
 
 
 def _has_chunks(measure: Measure, thresholds: Mapping[str, float]) -> bool:

@@ -54,8 +54,7 @@ def near_values(
         F.least(a, b).alias("guest"),
     )
     similarity = measure.compare(F.col("host._value"), F.col("guest._value"))
-    spread = paired.repartition(parallelism(values.sparkSession), "host", "guest")
-    return with_columns_once(spread, {"similarity": similarity}).where(F.col("similarity") >= lowest)
+    return with_columns_once(paired, {"similarity": similarity}).where(F.col("similarity") >= lowest)
 
 
 def near_routes(values: DataFrame, measure: Measure, thresholds: Mapping[str, float]) -> DataFrame:

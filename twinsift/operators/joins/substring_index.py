@@ -19,6 +19,7 @@ from twinsift.functions.similarity import LEVENSHTEIN, TOKEN_SET, Measure
 from twinsift.functions.text import NOT_SPACE, distinct_words
 from twinsift.operators.joins.blocks import ROWS_PER_SLICE, SIDE
 from twinsift.operators.joins.skew import Salter
+from twinsift.session import parallelism
 from twinsift.workspace import materialize
 
 # Edits that a similarity can absorb, per unit of loss and character of the longer value.
@@ -58,13 +59,13 @@ class SubstringIndex:
 
     def held(self, entries: DataFrame) -> DataFrame:
         """Each entry with every ``_piece`` that its text contains."""
-        pieces = entries.withColumn("_piece", F.explode(F.array_distinct(self._pieces("(?={})"))))
+        pieces = self._ranked(entries).withColumn("_piece", F.explode(F.array_distinct(self._pieces("(?={})"))))
         return pieces.withColumn("_piece", F.xxhash64("_field", "_piece")).drop("_text")
 
     def sought(self, entries: DataFrame) -> DataFrame:
         """Each entry with the chunks that it looks up, as ``_piece``, and the ``_edits`` that it allows; stored."""
         rate = by_field({field: edit_rate(self.measure, cut) for field, cut in self.thresholds.items()})
-        allowed = entries.withColumn("_edits", F.length("_text") * rate)
+        allowed = self._ranked(entries).withColumn("_edits", F.length("_text") * rate)
         chunks = allowed.select("*", F.posexplode(self._pieces("{}")).alias("_position", "_piece"))
         chunks = chunks.withColumn("_piece", F.xxhash64("_field", "_piece")).drop("_text")
         common = materialize(chunks.groupBy("_piece").agg(F.count("*").alias("_uses")).where("_uses > 2"), "pieces")
@@ -73,6 +74,17 @@ class SubstringIndex:
         rarest = chunks.join(common, "_piece", "left").withColumn("_rarity", rarity).where("_rarity <= _edits + 1")
         return materialize(rarest.drop("_position", "_uses", "_rarity"), "sought")
 
+    def _ranked(self, entries: DataFrame) -> DataFrame:
+        """Add a ``_rank``, above which an entry need not seek: the longer of two similar values finds the shorter.
+
+        Under the token-set ratio its rarest chunks may all lie in extra words, so there all rank alike.
+        """
+        lengths = {
+            field: 0 if self.measure == TOKEN_SET and chunk_size(self.measure, cut) else F.length("_text")
+            for field, cut in self.thresholds.items()
+        }
+        return entries.withColumn("_rank", by_field(lengths))
+
     def _pieces(self, template: str) -> Column:
         """A piece at the end of a text or word is shorter, which marks it as an ending."""
         character = NOT_SPACE if self.measure == TOKEN_SET else "(?s:.)"
@@ -102,15 +114,17 @@ def meet(sought: DataFrame, held: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def within_edits() -> Column:
-    """A first, cheap test of two entries that meet: one of them lacks no more characters than the edits allow."""
+    """A first, cheap test: the seeker does not rank lower, and one lacks no more characters than the edits allow."""
     lacking = [f"bit_count({x}._characters & ~{y}._characters)" for x, y in ("ab", "ba")]
-    return F.expr(f"least({', '.join(lacking)}) <= a._edits")
+    return F.expr(f"a._rank >= b._rank AND least({', '.join(lacking)}) <= a._edits")
 
 
 def candidates(met: DataFrame, entries: DataFrame) -> DataFrame:
     """Each two different entries that met, once, as the structs ``a`` and ``b`` of their rows in ``entries``."""
     ends = ["least(a._entry, b._entry) AS _a", "greatest(a._entry, b._entry) AS _b"]
-    pairs = met.where("a._entry != b._entry").selectExpr(*ends).distinct()
+    pairs = met.where("a._entry != b._entry").selectExpr(*ends)
+    # Two numbers a pair look so cheap that adaptive execution would leave their scoring to a few tasks.
+    pairs = pairs.repartition(parallelism(met.sparkSession), "_a", "_b").distinct()
     for end in "ab":
         pairs = pairs.join(entries.select(F.col("_entry").alias(f"_{end}"), F.struct("*").alias(end)), f"_{end}")
     return pairs.select("a", "b")
