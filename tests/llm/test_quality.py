@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus import assert_clashing_columns_survive, frame, prose, with_clashing_columns
 from tests.support import keyed, read_rows, rows_of
 from twinsift.llm import queries
-from twinsift.llm.quality import jensen_shannon, judge_quality, language_profiles
+from twinsift.llm.quality import QualityRules, jensen_shannon, judge_quality, language_profiles
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -63,6 +63,27 @@ def test_each_histogram_rejects_on_its_own_unless_a_guard_holds(spark):
     assert found[-1]["word_distance"] < 0.2 and found[-2]["char_distance"] < 0.2
 
 
+def test_common_words_alone_reject_another_language_and_stutter_at_ordinary_length(spark):
+    spanish = dict(zip("the of and to in a is".split(), "los de que al en y es".split()))
+    # Deliberately corrupted texts, made up for the test.
+    foreign = " ".join(spanish.get(word, word) for word in prose(80, 1).split())
+    stuttered = " ".join(word for word in prose(30, 1).split() for _ in range(6))
+    cases = [(-1, foreign), (-2, stuttered), (-3, prose(80, 1)), (-4, prose(180, 1))]
+    found = rows_of(judge_quality(frame(spark, [*[prose(300, seed) for seed in range(2, 40)], *cases])))
+    rejected = [row for row in found if not row["kept"]]
+    assert sorted(row["doc_id"] for row in rejected) == [-2, -1]
+    assert all(not row["base_failed"] and row["char_distance"] < QualityRules.max_char_distance for row in rejected)
+
+
+def test_the_word_limit_follows_the_share_of_common_words_in_each_language(spark):
+    def text(seed, common):
+        return " ".join(common if common and place % 20 == 0 else f"w{seed}x{place}" for place in range(400))
+
+    rows = [(seed, text(seed, common), lang) for seed in range(10, 30) for lang, common in [("few", "ja"), ("no", "")]]
+    docs = frame(spark, [*rows, (-1, text(30, ""), "few")])
+    assert [row["doc_id"] for row in rows_of(judge_quality(docs)) if not row["kept"]] == [-1]
+
+
 def test_nulls_repeated_rows_and_clashing_columns(spark):
     rows = [(None, prose(200, seed // 2), None, None) for seed in range(20)] + [(1, None, None), (2, "")]
     found = rows_of(judge_quality(with_clashing_columns(frame(spark, rows), "kept")))

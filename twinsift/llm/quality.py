@@ -42,12 +42,16 @@ VERDICT = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. Distances are square roots of the divergence in bits, from 0 to 1."""
+    """The limits. Distances are square roots of the divergence in bits, from 0 to 1.
+
+    How far the words of a text can stray depends on how much of its language the common words make up. So
+    their limit is relative: a fraction of the distance from the profile to a text without any of them.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     max_char_distance: float = 0.16
-    max_word_distance: float = 0.35
+    max_relative_word_distance: float = 0.55
     min_chars_to_compare: int = 100
     min_words_to_compare: int = 50
     common_words: int = 24
@@ -177,10 +181,11 @@ class _Judge:
         word_shares = [*expected["word_shares"], max(1 - sum(expected["word_shares"]), 0)]
         char_distance = _distance(characters, expected["char_shares"], rules.min_chars_to_compare)
         word_distance = _distance(word_counts, word_shares, rules.min_words_to_compare)
+        without_common = jensen_shannon(np.array([0, 1]), np.array([sum(word_shares[:-1]), word_shares[-1]]))
         rejected = (
             failed
             or _exceeds(char_distance, rules.max_char_distance, len(characters), len(words))
-            or _exceeds(word_distance, rules.max_word_distance, len(word_counts), len(words))
+            or _exceeds(word_distance, rules.max_relative_word_distance * without_common, len(word_counts), len(words))
         )
         return *measures, char_distance, word_distance, not rejected
 
