@@ -60,6 +60,26 @@ def test_a_long_conversation_continues_in_bounded_parts(spark):
     assert len(found) == 2 * 10 + 3
 
 
+def test_a_long_conversation_is_rendered_whole_for_every_participant(spark):
+    # This conversation is made up for the test.
+    turns = [(1, 0, "system", "Be brief."), (1, 1, "cy", "1"), *[(1, n, f"p{n % 2}", str(n)) for n in range(2, 300)]]
+    found = keyed(rotate_perspectives(small_frame(spark, turns, TURNS)), EXAMPLE)
+    assert set(found) == {(1, 0, "cy"), (1, 0, "p0"), (1, 0, "p1")}
+    for (*_, name), row in found.items():
+        assert row["text"].splitlines()[1::2] == [f"{text}<|im_end|>" for *_, text in turns]
+        assert learned(row) == [f"{text}<|im_end|>" for *_, speaker, text in turns if speaker == name]
+
+
+def test_later_parts_carry_the_system_message_and_the_preceding_turn_without_learning_them(spark):
+    # This conversation is made up for the test.
+    turns = [(1, n, speaker, str(n)) for n, speaker in enumerate(["system", *"abababab"])]
+    found = keyed(rotate_perspectives(small_frame(spark, turns, TURNS), messages_per_part=3), EXAMPLE)
+    assert set(found) == {(1, part, name) for part in range(3) for name in "ab"}
+    for (_, part, name), row in found.items():
+        assert row["text"].splitlines()[1::2] == [f"{n}<|im_end|>" for n in ("012", "02345", "05678")[part]]
+        assert learned(row) == [f"{n}<|im_end|>" for _, n, speaker, _ in turns if speaker == name and n // 3 == part]
+
+
 def test_nulls_ties_repeated_rows_long_texts_and_clashing_columns(spark):
     long = "word " * 200_000
     turns = [(1, None, "a", long), (1, 0, "b", "x"), (1, 0, "a", "z"), (1, 0, "a", "y"), (1, 0, "a", "y")]

@@ -44,14 +44,21 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), messages_per_part: int = 128
+    turns: DataFrame,
+    speaker: str = "role",
+    template: ChatTemplate = ChatTemplate(),
+    messages_per_part: int | None = None,
 ) -> DataFrame:
     """Render each conversation once per participant, as the assistant among named users.
 
     ``turns`` has ``conv_id``, ``turn``, ``text`` and the ``speaker`` column; others are ignored. The result
     has ``conv_id``, ``part``, ``assistant``, ``n_messages``, ``text`` and ``loss_spans``: the bytes of the
-    assistant's own messages with their end markers. A long conversation continues in further parts, each
-    rendered for those who speak in it.
+    assistant's own messages with their end markers. A conversation of any length is rendered whole, as part 0,
+    so it must fit the memory of one task.
+
+    With ``messages_per_part``, a longer one continues in further parts, each rendered for those who speak in
+    it. These begin with the opening system message and the preceding message, which are only context: they
+    count in neither ``loss_spans`` nor ``n_messages``.
 
     Messages are ordered by turn, nulls last, then by speaker and text, and repeated rows count once. A null
     text is empty, and the rows with a null ``conv_id`` are one conversation. The speaker "system" and a null
@@ -63,15 +70,17 @@ def rotate_perspectives(
         "turn",
         named(speaker).cast("string").alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
+        F.lit(False).alias("carried"),
     )
     messages = turns.select(F.struct("conv_id").alias("conversation"), message.alias("message"))
     parts = _with_parts(messages, messages_per_part).groupBy("conversation", "part")
     dialogues = parts.agg(F.sort_array(F.collect_set("message")).alias("messages"))
-    participants = F.array_distinct(F.filter("messages.speaker", lambda name: name != SYSTEM))
+    speakers = F.filter("messages", lambda said: ~said["carried"])["speaker"]
+    participants = F.array_distinct(F.filter(speakers, lambda name: name != SYSTEM))
     views = dialogues.withColumn("assistant", F.explode(participants))
 
     def render(said: Column) -> Column:
-        own = said["speaker"].eqNullSafe(F.col("assistant")).alias("own")
+        own = (said["speaker"].eqNullSafe(F.col("assistant")) & ~said["carried"]).alias("own")
         header = template.header(said["speaker"], F.col("assistant")).alias("header")
         return F.struct(header, template.body(said["text"]).alias("body"), own)
 
@@ -80,7 +89,7 @@ def rotate_perspectives(
         "conversation.conv_id",
         "part",
         "assistant",
-        F.size("blocks").alias("n_messages"),
+        F.size(speakers).alias("n_messages"),
         F.array_join(lines, "").alias("text"),
         _loss_spans(F.col("blocks")).alias("loss_spans"),
     )
@@ -98,14 +107,26 @@ def with_token_masks(examples: DataFrame, model: PieceModel) -> DataFrame:
     return with_computed(examples, mask, "ids array<int>, loss_mask array<boolean>", text_bytes(), "loss_spans")
 
 
-def _with_parts(messages: DataFrame, messages_per_part: int) -> DataFrame:
-    """Number the parts. Long conversations are sorted across tasks for that, so no task holds a whole one."""
+def _with_parts(messages: DataFrame, messages_per_part: int | None) -> DataFrame:
+    """Number the parts and add their context. A conversation to split is sorted across tasks, so none holds it all."""
+    in_one_part = messages.withColumn("part", F.lit(0).cast("bigint"))
+    if messages_per_part is None:
+        return in_one_part
     long = store(messages.groupBy("conversation").count().where(F.col("count") > messages_per_part), "long")
-    whole = messages.join(long, "conversation", "left_anti").withColumn("part", F.lit(0).cast("bigint"))
+    whole = in_one_part.join(long, "conversation", "left_anti")
     placed = with_position(messages.join(long, "conversation", "left_semi").distinct(), messages.columns, "position")
-    firsts = store(placed.groupBy("conversation").agg(F.min("position").alias("first")), "firsts")
-    cut = placed.join(firsts, "conversation").withColumn("part", F.expr(f"(position - first) DIV {messages_per_part}"))
-    return whole.unionByName(cut.select(*whole.columns))
+    ends = placed.groupBy("conversation").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    cut = placed.join(store(ends, "ends"), "conversation")
+    part, following, final = [
+        F.expr(f"({position} - first) DIV {messages_per_part}") for position in ("position", "position + 1", "last")
+    ]
+    opens = (F.col("position") == F.col("first")) & (F.col("message.speaker") == SYSTEM)
+    context = cut.where((part < final) & (opens | (part < following))).select(
+        "conversation",
+        F.col("message").withField("carried", F.lit(True)).alias("message"),
+        F.explode(F.sequence(part + 1, F.when(opens, final).otherwise(following))).alias("part"),
+    )
+    return whole.unionByName(cut.select(*messages.columns, part.alias("part"))).unionByName(context)
 
 
 def _loss_spans(blocks: Column) -> Column:
