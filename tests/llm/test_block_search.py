@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
@@ -46,14 +47,38 @@ def test_the_job_equals_its_sql(spark, generated_dir):
 
 def test_odd_vectors_repeated_ids_ties_and_clashing_columns(spark):
     usable = [(-1, [1.0, -0.5]), (2, [1.0]), (2, [1.0]), (2, [3.0]), (3, [1.0, 0.0, 7.0]), (4, [])]
-    unusable = [(None, [1.0]), (5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (9, [3e38])]
+    unusable = [(None, [1.0]), (5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf])]
     vectors = quantize(with_clashing_columns(small_frame(spark, usable + unusable, EMBEDDINGS), "score"), scale=1)
     found = top_k_search(vectors, vectors.where("vec_id != 3"), k=5, block_size=2, queries_per_batch=1)
-    hits = {-1: [(2, 1), (3, 1), (4, 0)], 2: [(-1, 1), (3, 1), (4, 0)], 4: [(-1, 0), (2, 0), (3, 0)]}
+    hits = {
+        -1: [(2, 3), (2, 1), (2, 1), (3, 1), (4, 0)],
+        2: [(-1, 3), (3, 3), (-1, 1), (-1, 1), (3, 1)],
+        4: [(-1, 0), (2, 0), (2, 0), (2, 0), (3, 0)],
+    }
     expected = [(query, rank, *hit) for query, best in hits.items() for rank, hit in enumerate(best, 1)]
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_long_vectors_are_searched_as_queries_and_as_candidates(spark):
+    rows = [(0, [3.0, 1.0, 0.0]), (1, [2.0**61, 1.0, 0.0]), (2, [1.0, 2.0**30, 0.0]), (3, [0.0, 5.0, 3e38])]
+    vectors = quantize(small_frame(spark, [*rows, (4, [-3e38, 0.0, 0.0])], EMBEDDINGS), scale=1)
+    found = top_k_search(vectors, vectors.where("vec_id < 4"), k=3, block_size=2)
+    weights = {number: np.array([int(x) for x in vector], object) for number, vector in rows}
+    expected = [
+        (query, rank, number, -loss)
+        for query, own in weights.items()
+        for rank, (loss, number) in enumerate(sorted((-(own @ weights[n]), n) for n in weights if n != query), 1)
+    ]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+@pytest.mark.parametrize("component", [2.0**63, -3e38])
+def test_a_best_score_beyond_64_bits_fails_clearly(spark, component):
+    vectors = quantize(small_frame(spark, [(0, [1.0]), (9, [component])], EMBEDDINGS), scale=1)
+    with pytest.raises(Exception, match="query 0 and vector 9 does not fit 64 bits"):
+        top_k_search(vectors, vectors.where("vec_id = 0"), k=1).collect()
+
+
 def test_empty_tables(spark):
     none, one = [quantize(small_frame(spark, rows, EMBEDDINGS)) for rows in ([], [(0, [1.0])])]
     assert [top_k_search(*tables, k=5).count() for tables in [(none, one), (one, none), (one, one)]] == [0, 0, 0]

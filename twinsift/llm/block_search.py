@@ -26,25 +26,26 @@ from twinsift.session import parallelism
 VECTORS_PER_SEGMENT = 4096
 QUERIES_PER_BATCH = 1024
 BISECTION_STEPS = 3
-# Below this squared length, no score and no bound of a block within a segment leaves 64 bits.
-MAX_SQUARED_LENGTH = 2.0**56
 # Doubles hold every whole number below this, and multiply much faster than 64-bit integers.
 EXACT_IN_DOUBLES = 2.0**52
-NO_SCORE = np.iinfo(np.int64).min
+# From here on a sum may leave 64 bits, and is taken in Python's integers, which is much slower.
+EXACT_IN_LONGS = 2.0**62
+LONG = np.iinfo(np.int64)
+OVERFLOW = "The score of query %d and vector %d does not fit 64 bits; quantize with a smaller scale."
 HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and whole-number ``weights``: ``floor(scale * x)`` for each component of an ``embedding``.
 
-    A row takes no part if its id or its vector is null, a component is null or not finite, or the vector
-    is too long for 64-bit scores. Of rows that repeat an id, the least vector counts. Other columns are dropped.
+    The weights are doubles, since they may exceed 64 bits. A row takes no part if its id or its vector is null,
+    or a component is null or not finite. Rows that repeat an id all stay. Other columns are dropped.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    usable = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < MAX_SQUARED_LENGTH
-    weights = F.transform(scaled, lambda x: F.floor(x)).alias("weights")
-    vectors = embeddings.where(usable & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("bigint"), weights)
-    return vectors.groupBy("vec_id").agg(F.min("weights").alias("weights"))
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < np.inf)
+    weights = F.transform(scaled, lambda x: F.when(F.abs(x) < EXACT_IN_DOUBLES, F.floor(x)).otherwise(x))
+    usable = embeddings.where(finite & F.col("vec_id").isNotNull())
+    return usable.select(F.col("vec_id").cast("bigint"), weights.alias("weights"))
 
 
 def top_k_search(
@@ -55,18 +56,23 @@ def top_k_search(
     Both tables are as :func:`quantize` returns them. A query never finds the vector with its own id, and
     ties go to the smaller id. Components that a shorter or empty vector lacks are 0. If either table is
     empty, so is the result. Pruning pays when the vectors are sparse or form clusters, whatever their ids.
+
+    Every row of ``vectors`` is a candidate of its own, and queries that share an id share one ranking. Scores
+    are exact at any size; the search fails only if one that it would return does not fit 64 bits.
     """
     if k < 1 or not 1 <= block_size <= VECTORS_PER_SEGMENT:
         raise ValueError(f"k must be positive, and a block must hold 1 to {VECTORS_PER_SEGMENT} vectors.")
     lanes = parallelism(vectors.sparkSession)
     order = [F.array_position("weights", F.array_max("weights")), "vec_id"]
-    in_ranges = vectors.select("vec_id", "weights").repartitionByRange(lanes, *order).sortWithinPartitions(*order)
-    schema = "ids array<bigint>, forward array<bigint>, maxima array<bigint>"
-    segments = in_ranges.mapInArrow(partial(_index_segments, block_size=block_size), schema)
+    in_ranges = vectors.select("vec_id", "weights").repartitionByRange(lanes, *order)
+    in_order = in_ranges.sortWithinPartitions(*order, "weights")
+    schema = "ids array<bigint>, forward array<double>, maxima array<double>"
+    segments = in_order.mapInArrow(partial(_index_segments, block_size=block_size), schema)
 
-    queries, n_queries = store_counted(queries.select("vec_id", "weights"), "queries")
+    numbered = queries.select("vec_id", "weights", F.monotonically_increasing_id().alias("number"))
+    queries, n_queries = store_counted(numbered, "queries")
     n_batches = n_queries // queries_per_batch + 1
-    batches = queries.groupBy(F.pmod(F.hash("vec_id"), F.lit(n_batches)).alias("batch")).agg(
+    batches = queries.groupBy(F.pmod(F.hash("number"), F.lit(n_batches)).alias("batch")).agg(
         F.collect_list(F.struct("vec_id", "weights")).alias("queries")
     )
 
@@ -78,7 +84,8 @@ def top_k_search(
     tiles = searched.repartition(lanes, *tile).hint("merge").join(asking.repartition(lanes, *tile), tile)
     hits = tiles.mapInArrow(partial(_search_tiles, k=k, block_size=block_size), HITS)
     best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    score = F.coalesce("score", F.raise_error(F.format_string(OVERFLOW, "query_id", "vec_id")))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 class Segment:
@@ -106,30 +113,36 @@ class Segment:
         many blocks as the last, less those whose bound is below the query's k-th score so far.
         """
         largest = float(np.abs(self.maxima).max()) * float(np.abs(queries).sum(axis=1).max())
-        queries = queries.astype(np.float64 if largest < EXACT_IN_DOUBLES else np.int64)
-        bounds = (np.hstack([queries, -queries]).clip(0) @ self.maxima.T).astype(np.int64)
+        whole, no_score = (np.int64, LONG.min) if largest < EXACT_IN_LONGS else (object, -np.inf)
+        queries = _exactly(queries, np.float64 if largest < EXACT_IN_DOUBLES else whole)
+        bounds = (np.hstack([queries, -queries]).clip(0) @ _exactly(self.maxima, queries.dtype).T).astype(whole)
         waiting, step = np.argsort(-bounds, axis=1), k
-        hits, kth = np.empty((3, 0), np.int64), np.full(len(queries), NO_SCORE)
+        hits, kth = np.empty((3, 0), whole), np.full(len(queries), no_score, whole)
         while (wanted := np.take_along_axis(bounds, waiting[:, :step], axis=1) >= kth[:, None]).any():
             askers = np.zeros(bounds.T.shape, bool)
             np.put_along_axis(askers.T, waiting[:, :step], wanted, axis=1)
             hits = np.hstack([hits, self._score(askers, query_ids, queries, kth)])
             hits = hits[:, np.lexsort([hits[1], -hits[2], hits[0]])]
             rank = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0]) + 1
-            kth[hits[0, rank == k]] = hits[2, rank == k]
+            kth[hits[0, rank == k].astype(np.int64)] = hits[2, rank == k]
             hits, waiting, step = hits[:, rank <= k], waiting[:, step:], step * 4
-        return query_ids[hits[0]], hits[1], hits[2]
+        return query_ids[hits[0].astype(np.int64)], hits[1].astype(np.int64), hits[2]
 
     def _score(self, askers: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, kth: np.ndarray) -> np.ndarray:
         """Score each block for its ``askers``: the query numbers, ids and scores that reach the query's k-th."""
         block, query = np.nonzero(askers)
         self.blocks_scored += len(block)
-        runs = pairwise([*run_starts(block), len(block)])
-        scores = np.vstack([queries[query[start:end]] @ self.forward[block[start]].T for start, end in runs])
+        runs, forward = pairwise([*run_starts(block), len(block)]), _exactly(self.forward, queries.dtype)
+        scores = np.vstack([queries[query[start:end]] @ forward[block[start]].T for start, end in runs])
         pair, slot = np.nonzero(scores >= kth[query, None])
         place = block[pair] * self.forward.shape[1] + slot
-        hits = np.array([query[pair], self.ids.take(place, mode="clip"), scores[pair, slot].astype(np.int64)])
-        return hits[:, (place < len(self.ids)) & (hits[1] != query_ids[hits[0]])]
+        hits = np.array([query[pair], self.ids.take(place, mode="clip"), scores[pair, slot].astype(kth.dtype)])
+        return hits[:, (place < len(self.ids)) & (hits[1] != query_ids[query[pair]])]
+
+
+def _exactly(weights: np.ndarray, dtype: type | np.dtype) -> np.ndarray:
+    """Whole numbers in another type, where ``object`` stands for Python's integers."""
+    return np.frompyfunc(int, 1, 1)(weights) if np.dtype(dtype).hasobject else weights.astype(dtype, copy=False)
 
 
 def _bisection_order(vectors: np.ndarray, block_size: int) -> np.ndarray:
@@ -166,14 +179,21 @@ def _search_tiles(batches: Iterable[pa.RecordBatch], k: int, block_size: int) ->
             segment = Segment(*[part.values.to_numpy() for part in stored], block_size)
             query_ids, weights = queries.values.flatten()
             dimensions = segment.forward.shape[2]
-            found = segment.search(query_ids.to_numpy(), _matrix(weights, dimensions)[:, :dimensions], k)
-            yield pa.record_batch(list(found), names=["query_id", "vec_id", "score"])
+            yield _hits(*segment.search(query_ids.to_numpy(), _matrix(weights, dimensions)[:, :dimensions], k))
+
+
+def _hits(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    """A score too high for 64 bits would rank first. One too low becomes null, as other segments may outrank it."""
+    if len(too_high := np.flatnonzero(scores > LONG.max)):
+        raise OverflowError(OVERFLOW % (query_ids[too_high[0]], ids[too_high[0]]))
+    fitting = pa.array(scores.clip(LONG.min).astype(np.int64), mask=scores < LONG.min)
+    return pa.record_batch([query_ids, ids, fitting], names=["query_id", "vec_id", "score"])
 
 
 def _matrix(vectors: pa.ListArray, min_width: int = 1) -> np.ndarray:
     """The vectors as rows, filled up with zeros."""
     lengths = vectors.value_lengths().to_numpy()
     present = np.arange(max(lengths.max(), min_width)) < lengths[:, None]
-    matrix = np.zeros(present.shape, np.int64)
+    matrix = np.zeros(present.shape)
     matrix[present] = vectors.flatten().to_numpy()
     return matrix
