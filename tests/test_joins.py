@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import string
 from itertools import combinations, product
 
@@ -9,14 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import PAIR, keyed, rows_of
+from tests.support import keyed, rows_of
 from twinsift.functions.similarity import JARO_WINKLER, LEVENSHTEIN, TOKEN_SET, Comparison, Measure
 from twinsift.jobs.inputs import cleaned_vendors
-from twinsift.operators.joins import near_values, skew, substring_index
+from twinsift.operators.joins import key_join, near_values, similar_records, skew
 from twinsift.operators.joins.blocks import TILE, cut_into_tiles, pair_rows, with_sides
 from twinsift.operators.joins.keyed_search import KeyPlan
 from twinsift.operators.joins.similar_records import pairs_examined, similar_pairs
-from twinsift.operators.joins.tile_scan import scan_tiles
 from twinsift.operators.ordering import top_per_group, with_position
 from twinsift.session import small_frame
 
@@ -108,7 +108,7 @@ def test_search_between_two_tables_within_a_scope(records, vendors):
 
 @pytest.mark.parametrize("measure, thresholds", [(LEVENSHTEIN, (0.8, 0.7, 0.5)), (TOKEN_SET, (0.9, 0.85, 0.6))])
 def test_value_index_is_complete(records, vendors, monkeypatch, measure, thresholds):
-    monkeypatch.setattr(substring_index, "ROWS_PER_SLICE", 8)
+    monkeypatch.setattr(key_join, "SEEKERS_PER_SALT", 8)
     values = near_values.count_values(near_values.held_values(with_sides(records), FIELDS))
     found = rows_of(near_values.near_values(values, measure, dict(zip(FIELDS, thresholds))))
     expected = [
@@ -165,9 +165,42 @@ def test_one_large_city_is_not_compared_with_itself_unless_the_measure_has_no_ke
     all_pairs = 3000 * 2999 // 2
     assert pairs_examined(city, MEAN, LEVENSHTEIN) < all_pairs / 20
     assert pairs_examined(city, Comparison.unweighted(FIELDS, 0.8, [0.8] * 3), LEVENSHTEIN) < all_pairs / 200
+    assert pairs_examined(city, Comparison.unweighted(FIELDS, 0.95), TOKEN_SET) < all_pairs / 20
+    assert pairs_examined(city, MEAN, TOKEN_SET) < all_pairs * 1.01
     assert pairs_examined(city, MEAN, JARO_WINKLER) == all_pairs
 
 
+def test_segments_at_other_positions_or_in_texts_of_other_lengths_do_not_meet(spark):
+    def crossing(*groups):
+        tables = [[(number, name) for number, name in enumerate(names)] for names in (*groups, sum(groups, []))]
+        frames = [small_frame(spark, rows, "record_id bigint, name string") for rows in tables]
+        *alone, together = [pairs_examined(rows, Comparison.unweighted(["name"], 0.8), LEVENSHTEIN) for rows in frames]
+        return together - sum(alone)
+
+    def rest(number, length):
+        return "".join(chr(0x4E00 + 40 * number + step) for step in range(length))
+
+    leading = ["mill" + rest(number, 16) for number in range(20)]
+    trailing = [rest(number, 16) + "mill" for number in range(20, 40)]
+    longer = ["mill" + rest(number, 36) for number in range(40, 60)]
+    assert crossing(leading, trailing + longer) == 0
+
+
+def test_a_key_that_many_seek_is_split_and_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(key_join, "SEEKERS_PER_SALT", 200)
+    entries = with_sides(spark.range(2000).selectExpr("id AS _entry", "0 AS _lane", "'same' AS _text"))
+    met = key_join.meet([key_join.Lanes(entries, 0.0)], LEVENSHTEIN.keys, [], 2000)
+    pairs = list(keyed(met.groupBy("_key").count(), "_key", "count").values())
+    assert sum(pairs) == 2000**2 and max(pairs) < 2000 * 400
+
+
+def test_many_copies_of_two_similar_tuples_all_pair_once(spark):
+    copies = spark.range(700).selectExpr("id AS record_id", "if(id < 400, 'old mill', 'old mills') AS name")
+    found = similar_pairs(copies, Comparison.unweighted(["name"], 0.8), [LEVENSHTEIN])
+    counts = found.agg(F.count("*"), F.count_distinct("record1_id", "record2_id"), F.count_if(found.score < 1))
+    assert tuple(counts.first()) == (math.comb(700, 2), math.comb(700, 2), 400 * 300)
+
+
 def test_towns_near_one_city_do_not_meet_each_other_there(spark):
     chance, towns = random.Random(0), ["aaaa", "bbbb", "cccc", "dddd", "eeee"]
     cities = [" ".join(towns)] * 101 + towns * 100
@@ -193,16 +226,23 @@ def test_the_choice_between_keys_and_a_sweep_ignores_size():
 
 
 @pytest.mark.parametrize("rows_per_slice", [10, 60])
-def test_tiles_may_span_arrow_batches(records, vendors, configure, rows_per_slice):
+def test_a_sweep_in_many_tiles_finds_each_pair_once(records, vendors, configure, monkeypatch, rows_per_slice):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
-    rows = with_sides(records).withColumns({"block": F.lit(1), "city": F.substring("city", 1, 1)})
-    tiles = cut_into_tiles(rows, ["block"], F.xxhash64("record_id"), rows_per_slice)
-    found = scan_tiles(tiles, ["block"], MEAN, [JARO_WINKLER]).where(MEAN.mean(F.col("similarities")) >= 0.8 - 5e-13)
+    monkeypatch.setattr(similar_records, "MAX_ROWS_PER_SLICE", rows_per_slice)
+    found = similar_pairs(records.withColumn("city", F.substring("city", 1, 1)), MEAN, [JARO_WINKLER])
     initials = [vendor | {"city": vendor["city"][0]} for vendor in vendors]
     expected = brute_force.fuzzy_pairs(initials, brute_force.jaro_winkler, cut=0.8)
-    assert sorted(tuple(sorted(pair)) for pair in found.select(*PAIR).collect()) == sorted(expected)
+    assert keyed(found, value="score") == pytest.approx(expected)
+
+
+def test_spark_joins_with_the_bound_and_python_only_scores_what_remains(records, capsys):
+    similar_pairs(records, MEAN, [JARO_WINKLER]).explain()
+    plan = capsys.readouterr().out
+    assert re.search("ArrowEvalPython(?s:.*)SortMergeJoin.*bit_count", plan)
+    assert not re.search("MapInArrow|CartesianProduct|NestedLoop", plan)
 
 
-def test_complete_search_needs_bounds(records):
-    with pytest.raises(ValueError, match="blocking rules"):
-        similar_pairs(records, MEAN, [Measure("custom", F.greatest)])
+def test_a_measure_without_keys_or_a_bound_is_tried_on_all_pairs(records, vendors):
+    found = similar_pairs(records, MEAN, [Measure("plain", LEVENSHTEIN.compare)])
+    expected = brute_force.fuzzy_pairs(vendors, brute_force.levenshtein, cut=0.8)
+    assert keyed(found, value="score") == pytest.approx(expected)

@@ -1,4 +1,4 @@
-"""The batch similarities equal the textbook ones, and their bounds never rule out too much."""
+"""The batch similarities equal the textbook ones."""
 
 import numpy as np
 import pyarrow as pa
@@ -7,10 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from twinsift.functions.vectorized import JaroWinklerTexts, LevenshteinTexts, TokenSetTexts, compare_arrays
+from twinsift.functions.similarity import JARO_WINKLER, LEVENSHTEIN, TOKEN_SET
+from twinsift.functions.vectorized import JaroWinklerTexts, TokenSetTexts
+from twinsift.session import small_frame
 
 KINDS = [
-    (LevenshteinTexts, brute_force.levenshtein),
     (JaroWinklerTexts, brute_force.jaro_winkler),
     (TokenSetTexts, brute_force.token_set),
 ]
@@ -23,32 +24,31 @@ TEXTS = st.one_of(
 )
 
 
-def assert_exact_and_bounded(kind, textbook, strings):
+def assert_exact(kind, textbook, strings):
     texts = kind(pa.array(strings, pa.string()))
     index = np.arange(len(strings))
     expected = np.array([[textbook(a, b) for b in strings] for a in strings])
     scores = texts.similarity(np.repeat(index, len(index)), np.tile(index, len(index)))
     np.testing.assert_allclose(scores, expected.ravel(), atol=1e-14)
-    assert (texts.least_loss(index[:, None], index) <= 1 - expected + 1e-6).all()
 
 
 @pytest.mark.parametrize("kind, textbook", KINDS)
 @settings(max_examples=150, deadline=None, database=None)
 @given(strings=st.lists(TEXTS, min_size=1, max_size=7, unique=True))
-def test_scores_are_exact_and_bounds_hold(kind, textbook, strings):
-    assert_exact_and_bounded(kind, textbook, strings)
+def test_scores_are_exact(kind, textbook, strings):
+    assert_exact(kind, textbook, strings)
 
 
 @pytest.mark.parametrize("kind, textbook", KINDS)
 def test_large_alphabets(kind, textbook):
     strings = ["".join(chr(0x4E00 + start + step) for step in range(20)) for start in range(0, 400, 13)]
-    assert_exact_and_bounded(kind, textbook, strings)
+    assert_exact(kind, textbook, strings)
 
 
 @pytest.mark.parametrize("kind, textbook", KINDS)
 def test_lengths_around_a_machine_word(kind, textbook):
     strings = [("abcde fg" * 20)[:length] + tail for length in (61, 62, 63, 64, 127) for tail in ("a", "z")]
-    assert_exact_and_bounded(kind, textbook, strings)
+    assert_exact(kind, textbook, strings)
 
 
 @pytest.mark.parametrize(
@@ -68,7 +68,7 @@ def test_lengths_around_a_machine_word(kind, textbook):
         (None, "a", (None, None, None)),
     ],
 )
-def test_known_values(a, b, expected):
-    left = pa.array([a], pa.string())
-    right = pa.array([b], pa.string())
-    assert [compare_arrays(kind, left, right)[0].as_py() for kind, _ in KINDS] == pytest.approx(expected, abs=1e-6)
+def test_known_values(spark, a, b, expected):
+    pair = small_frame(spark, [(a, b)], "a string, b string")
+    scores = pair.select([measure.compare(pair.a, pair.b) for measure in (LEVENSHTEIN, JARO_WINKLER, TOKEN_SET)])
+    assert list(scores.collect()[0]) == pytest.approx(expected, abs=1e-6)

@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from twinsift.functions.keys import EDIT_KEYS, TOKEN_SET_KEYS, Keys
 from twinsift.functions.scores import total
-from twinsift.functions.text_arrays import Texts
-from twinsift.functions.vectorized import JaroWinklerTexts, LevenshteinTexts, TokenSetTexts, compare_arrays
+from twinsift.functions.sketches import EDIT_BOUND, JARO_WINKLER_BOUND, TOKEN_SET_BOUND, Bound
+from twinsift.functions.vectorized import JaroWinklerTexts, TokenSetTexts, compare_arrays
 
 logger = logging.getLogger(__name__)
 
@@ -37,11 +38,20 @@ def token_set_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class Measure:
-    """A named similarity. ``texts`` is its batch form with bounds, which a complete search needs."""
+    """A named, symmetric similarity.
+
+    A search over all pairs joins on its ``keys``, and scores only the pairs that its ``bound`` lets through. Both are
+    optional: without keys all slices of the table meet, and without a bound every pair that meets is scored.
+    """
 
     name: str
     compare: Callable[[Column, Column], Column]
-    texts: type[Texts] | None = None
+    bound: Bound | None = None
+    keys: Keys | None = None
+
+    def has_keys(self, *losses: float) -> bool:
+        """Whether its keys spare work in a search for texts that may lose so much."""
+        return self.keys is not None and all(loss <= self.keys.max_loss for loss in losses)
 
     @property
     def score_type(self) -> str:
@@ -76,16 +86,18 @@ class Comparison:
         return total(similarities[place] * weight for place, weight in enumerate(self.weights)) / sum(self.weights)
 
 
-LEVENSHTEIN = Measure("levenshtein", levenshtein_similarity, LevenshteinTexts)
-JARO_WINKLER = Measure("jaro_winkler", jaro_winkler_similarity, JaroWinklerTexts)
-TOKEN_SET = Measure("token_set_ratio", token_set_similarity, TokenSetTexts)
+LEVENSHTEIN = Measure("levenshtein", levenshtein_similarity, EDIT_BOUND, EDIT_KEYS)
+JARO_WINKLER = Measure("jaro_winkler", jaro_winkler_similarity, JARO_WINKLER_BOUND)
+TOKEN_SET = Measure("token_set_ratio", token_set_similarity, TOKEN_SET_BOUND, TOKEN_SET_KEYS)
 
 MEASURES = {measure.name: measure for measure in (LEVENSHTEIN, JARO_WINKLER, TOKEN_SET)}
 
 
-def register_measure(name: str, compare: Callable[[Column, Column], Column]) -> Measure:
-    """Make a similarity of your own available to the fuzzy matcher, for use with blocking rules."""
-    MEASURES[name] = Measure(name, compare)
+def register_measure(
+    name: str, compare: Callable[[Column, Column], Column], bound: Bound | None = None, keys: Keys | None = None
+) -> Measure:
+    """Add a similarity of your own. Settings enable it by ``name``, and its scores are reported as ``<name>_score``."""
+    MEASURES[name] = Measure(name, compare, bound, keys)
     return MEASURES[name]
 
 

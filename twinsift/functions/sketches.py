@@ -1,50 +1,107 @@
 """Fixed-size sketches of texts, from which a join condition bounds their similarity without reading them.
 
-Each character takes the first free bit from its home onwards. The characters that two texts share take
-bits in both masks, so the common bits bound their number.
+A text is sketched as a bag of tokens, such as its characters. Each token takes the first free bit of a mask
+from its home onwards. The tokens that two texts share take bits in both masks, so the common bits bound
+their number. Everything here takes and returns SQL expressions.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from twinsift.functions.similarity import TOKEN_SET, Measure
+from twinsift.functions.text import character_numbers, distinct_words_sql
+from twinsift.functions.vectorized import BONUS_CHARACTERS, BONUS_SHARE
+
+Sketch = Mapping[str, str]
 
 BITS = 62
-# The home of a character is its first place here, so frequent ones have room to repeat.
-LAYOUT = "eeeztttqaaajoooxiiknnnvsssbrrrphhwllyddgccfumm   0123456789"
+# The home of a character is its first place here. Frequent ones have room to repeat, and overflow onto rare ones.
+LAYOUT = "eeee0aaa1iii2ooo3rrr4sss5tt6ll7nn8uu9ddqccjppxzhhwvbkmgyf    ."
+BITS_PER_LEADING_CHARACTER = 15
 
 
-def sketch(measure: Measure, text: str, label: str) -> dict[str, Column]:
-    """The sketch of a text column, null read as empty, as columns named after ``label``.
+@dataclass(frozen=True)
+class Bound:
+    """``sketch`` turns a text into a few named numbers; ``least_loss`` of two is never above ``1 - similarity``."""
 
-    For the token-set ratio, the text must be its distinct words with single spaces.
-    """
-    text = f"coalesce({text}, '')"
-    home = f"coalesce(nullifzero(instr('{LAYOUT}', c)), ascii(c)) - 1"
-    homes = f"transform(regexp_extract_all({text}, '(?s).', 0), c -> {home})"
-    columns = {f"_size{label}": F.expr(f"double(length({text}))"), f"_characters{label}": _occupied(homes)}
-    if measure == TOKEN_SET:
-        # A word takes one bit for each of its characters and one for its space.
-        words = f"transform(split({text}, ' '), word -> array_repeat(hash(word), length(word) + 1))"
-        columns[f"_words{label}"] = _occupied(f"flatten({words})")
-    return columns
+    sketch: Callable[[str], Sketch]
+    least_loss: Callable[[Sketch, Sketch], str]
 
 
-def least_loss(measure: Measure, label: str) -> Column:
-    """A lower bound on ``1 - similarity`` from the sketches of the joined rows ``a`` and ``b``."""
-    a, b = f"a._size{label}", f"b._size{label}"
+def dice_bound(tokens: Callable[[str], str]) -> Bound:
+    """The bound for any similarity that is at most the Dice coefficient of the texts' arrays of ``tokens``."""
 
-    def most_shared(mask: str) -> str:
-        return f"least({a} - bit_count(a.{mask} & ~b.{mask}), {b} - bit_count(b.{mask} & ~a.{mask}))"
+    def sketch(text: str) -> Sketch:
+        return {"mask": _mask(f"transform({tokens(text)}, t -> hash(t))"), "size": f"greatest(size({tokens(text)}), 1)"}
 
-    characters, words = most_shared(f"_characters{label}"), most_shared(f"_words{label}")
-    if measure == TOKEN_SET:
-        by_words = f"{words} / greatest({words} + least({a}, {b}), 1)"
-        return F.expr(f"1 - 2 * greatest({characters} / greatest({a} + {b}, 1), {by_words})")
-    return F.expr(f"(greatest({a}, {b}) - {characters}) / greatest({a}, {b}, 1)")
+    return Bound(sketch, _dice_loss)
 
 
-def _occupied(homes: str) -> Column:
+def _mask(homes: str) -> str:
     """Adding a bit to a mask carries up to the first free one; what is carried out at the top is dropped."""
     taken = f"(mask | (mask + shiftleft(1L, pmod(home, {BITS})))) & {2**BITS - 1}L"
-    return F.expr(f"aggregate({homes}, 0L, (mask, home) -> {taken})")
+    return f"aggregate({homes}, 0L, (mask, home) -> {taken})"
+
+
+def _most_shared(a: Sketch, b: Sketch, mask: str = "mask") -> str:
+    """Each bit that only one mask has stands for a token that the other text lacks."""
+    return f"least({', '.join(f'{x['size']} - bit_count({x[mask]} & ~{y[mask]})' for x, y in ((a, b), (b, a)))})"
+
+
+def _characters(text: str) -> dict[str, str]:
+    """An empty text counts as one token, so that it is like another empty one."""
+    return {"mask": _mask(character_numbers(text, LAYOUT, BITS)), "size": f"greatest(length({text}), 1)"}
+
+
+def _dice_loss(a: Sketch, b: Sketch) -> str:
+    return f"1 - 2D * {_most_shared(a, b)} / ({a['size']} + {b['size']})"
+
+
+def _edit_loss(a: Sketch, b: Sketch) -> str:
+    """Each character of the longer text that the other lacks takes an edit."""
+    return f"1 - {_most_shared(a, b)} / greatest({a['size']}, {b['size']})"
+
+
+def _characters_and_beginning(text: str) -> Sketch:
+    """The leading characters are packed into one number, the first in the highest bits.
+
+    All pairs of a table go through this bound, so whatever depends on one text alone is worked out here.
+    """
+    bag, lane = _characters(text), 2**BITS_PER_LEADING_CHARACTER
+    places = range(1, BONUS_CHARACTERS + 1)
+    codes = [f"ascii(substr({text}, {place}, 1)) % {lane} * {lane ** (BONUS_CHARACTERS - place)}L" for place in places]
+    unplaced = f"{bag['size']} - bit_count({bag['mask']})"
+    return {"mask": bag["mask"], "unplaced": unplaced, "inverse": f"1 / {bag['size']}", "beginning": " + ".join(codes)}
+
+
+def _jaro_winkler_loss(a: Sketch, b: Sketch) -> str:
+    """At best all ``m`` shared characters match, none is transposed, and the bonus applies.
+
+    That leaves ``(2 - m / |a| - m / |b|) / 3``, less a tenth for each common leading character.
+    """
+    shares = [f"{(1 - BONUS_SHARE * common) / 3}D" for common in range(BONUS_CHARACTERS + 1)]
+    limits = [2 ** (BITS_PER_LEADING_CHARACTER * later) for later in reversed(range(BONUS_CHARACTERS))]
+    cases = [f"WHEN {a['beginning']} ^ {b['beginning']} >= {limit} THEN {own}" for limit, own in zip(limits, shares)]
+    share = f"CASE {' '.join(cases)} ELSE {shares[-1]} END"
+    shared = f"double(bit_count({a['mask']} & {b['mask']})) + least({a['unplaced']}, {b['unplaced']})"
+    return f"(2 - ({shared}) * ({a['inverse']} + {b['inverse']})) * {share}"
+
+
+def _characters_and_words(text: str) -> Sketch:
+    """A word takes a single bit of ``words``, and a bit of ``spans`` for each of its characters and for its space."""
+    words = distinct_words_sql(text)
+    return _characters(f"array_join({words}, ' ')") | {
+        "words": f"aggregate({words}, 0L, (mask, word) -> mask | shiftleft(1L, int(xxhash64(word) & 63)))",
+        "spans": _mask(f"flatten(transform({words}, word -> array_repeat(hash(word), length(word) + 1)))"),
+    }
+
+
+def _token_set_loss(a: Sketch, b: Sketch) -> str:
+    """At best the shared characters form a subsequence, or the words that may be shared all are."""
+    in_words, shorter = f"greatest({_most_shared(a, b, 'spans')}, 0)", f"least({a['size']}, {b['size']})"
+    by_words = f"if({a['words']} & {b['words']} = 0, 1, 2D * {shorter} / ({in_words} + {shorter}) - 1)"
+    return f"least({_dice_loss(a, b)}, {by_words})"
+
+
+EDIT_BOUND = Bound(_characters, _edit_loss)
+JARO_WINKLER_BOUND = Bound(_characters_and_beginning, _jaro_winkler_loss)
+TOKEN_SET_BOUND = Bound(_characters_and_words, _token_set_loss)

@@ -13,6 +13,7 @@ _SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
 WHITE_SPACE = "".join(map(chr, _SPACES))
 SPACE = f"[{WHITE_SPACE}]"
 NOT_SPACE = f"[^{WHITE_SPACE}]"
+_PRIVATE_USE = 0xE000
 
 # What exports write in place of a missing value, once stripped and lower-cased.
 MISSING_TOKENS = ("", "nan", "none")
@@ -55,6 +56,19 @@ def distinct_words(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(f"{NOT_SPACE}+"), 0))
 
 
+def distinct_words_sql(text: str) -> str:
+    """:func:`distinct_words` as an SQL expression."""
+    return rf"array_distinct(regexp_extract_all({text}, r'\P{{IsWhite_Space}}+', 0))"
+
+
+def character_numbers(text: str, alphabet: str, modulus: int = 1) -> str:
+    """SQL for one number per character. Those of ``alphabet`` get their first place in it, up to the ``modulus``."""
+    letters = "".join(dict.fromkeys(alphabet))
+    start = _PRIVATE_USE + -_PRIVATE_USE % modulus
+    codes = "".join(chr(start + alphabet.index(letter)) for letter in letters)
+    return f"transform(split(translate({text}, '{letters}', '{codes}'), ''), c -> ascii(c))"
+
+
 def first_word(text: Column | str) -> Column:
     """The first word, or an empty text if there is none."""
     return F.regexp_extract(text, f"{NOT_SPACE}+", 0)

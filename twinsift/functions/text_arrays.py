@@ -11,8 +11,6 @@ import pyarrow.compute as pc
 WORD_BITS = 64
 # Only this many of a batch's most frequent characters get a column in the position table.
 TABLED_SYMBOLS = 255
-# A character's later repeats all count as this occurrence; rare occurrences share this many bits.
-LAST_OCCURRENCE, SHARED_BITS = 7, 16
 PAIRS_PER_CHUNK = 16_384
 
 
@@ -47,10 +45,6 @@ class Texts(ABC):
         self.start = np.cumsum(self.length) - self.length
         self._wide_positions: dict[int, dict[int, int]] = {}
 
-    @abstractmethod
-    def least_loss(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """A cheap lower bound on ``1 - similarity``; ``a`` and ``b`` broadcast against each other."""
-
     @abstractmethod
     def _score(self, longer: np.ndarray, shorter: np.ndarray, dtype: type) -> np.ndarray:
         """The similarity of different strings, using bit masks of ``dtype`` over the longer one."""
@@ -114,32 +108,3 @@ class Texts(ABC):
             for bit, symbol in enumerate(self.symbols[self.start[string] :][: self.length[string]].tolist()):
                 positions[symbol] = positions.get(symbol, 0) | 1 << bit
         return self._wide_positions[string]
-
-    def _most_shared(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """An upper bound on the number of characters that two strings have in common, in any order."""
-        masks, hidden = self._character_masks
-        shared = np.bitwise_count(masks[a] & masks[b]).astype(np.float32)
-        shared += np.minimum(hidden[a], hidden[b])
-        return shared
-
-    @cached_property
-    def _character_masks(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per string: a bit for each token such as "a second e", and how many tokens hide behind another's bit.
-
-        An empty string gets one hidden token, so that two empty strings are not ruled out.
-        """
-        string = np.repeat(np.arange(len(self.length)), self.length)
-        keys = np.sort(string * self.alphabet_size + self.symbols)
-        index = np.arange(len(keys))
-        occurrence = index - np.maximum.accumulate(index * (np.diff(keys, prepend=-1) != 0))
-        tokens = (keys - string * self.alphabet_size) * (LAST_OCCURRENCE + 1) + np.minimum(occurrence, LAST_OCCURRENCE)
-        rank = np.argsort(np.argsort(-np.bincount(tokens)))
-        bit = np.where(rank < WORD_BITS, rank, WORD_BITS - 1 - rank % SHARED_BITS).astype(np.uint64)
-        masks = np.zeros(len(self.length), np.uint64)
-        filled = self.length > 0
-        masks[filled] = np.bitwise_or.reduceat((1 << bit)[tokens], self.start[filled])
-        return masks, (np.maximum(self.length, 1) - np.bitwise_count(masks)).astype(np.float32)
-
-    @cached_property
-    def _inverse_length(self) -> np.ndarray:
-        return (1 / np.maximum(self.length, 1)).astype(np.float32)

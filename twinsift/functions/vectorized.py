@@ -1,6 +1,6 @@
-"""The three string similarities over whole batches, with the bounds by which joins skip pairs.
+"""The two string similarities that Spark lacks, for the pairs of an Arrow batch.
 
-The exact scores use bit-parallel algorithms and advance all pairs by one character per numpy step.
+Both use bit-parallel algorithms and advance all pairs by one character per numpy step.
 """
 
 from functools import cached_property
@@ -24,43 +24,9 @@ def compare_arrays(kind: type[Texts], left: pa.Array, right: pa.Array) -> pa.Arr
     return pa.array(scores, mask=pc.or_(left.is_null(), right.is_null()).to_numpy(zero_copy_only=False))
 
 
-class LevenshteinTexts(Texts):
-    """``1 - edit distance / longer length``."""
-
-    def least_loss(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Each character of the longer string that the other lacks takes an edit."""
-        return 1 - self._most_shared(a, b) * np.minimum(self._inverse_length[a], self._inverse_length[b])
-
-    def _score(self, longer: np.ndarray, shorter: np.ndarray, dtype: type) -> np.ndarray:
-        """Myers (1999): a column of the distance table is kept as the bits at which it rises and falls."""
-        used = _low_bits(self.length[longer], dtype)
-        rises, falls = used.copy(), np.zeros_like(used)
-        for matches in self._steps(longer, shorter, dtype):
-            count = len(matches)
-            up, down, mask = rises[:count], falls[:count], used[:count]
-            unchanged = (((matches & up) + up) ^ up) | matches | down
-            gain = (down | ((unchanged | up) ^ mask)) << 1 | 1
-            up[:] = ((unchanged & up) << 1 | ((gain | unchanged) ^ mask)) & mask
-            down[:] = gain & unchanged
-        distance = self.length[shorter] + _count_bits(rises) - _count_bits(falls & used)
-        return 1 - distance / self.length[longer]
-
-
 class JaroWinklerTexts(Texts):
     """Jaro similarity with Winkler's bonus for a common beginning."""
 
-    def least_loss(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """At best all ``m`` shared characters match, none is transposed, and the bonus applies.
-
-        That is ``(2 - m / |a| - m / |b|) / 3 * (1 - 0.1 * beginning)``, arranged to work in place.
-        """
-        third = BONUS_SHARE / 3
-        loss = self._most_shared(a, b)
-        loss *= self._inverse_length[a] * -third - self._inverse_length[b] * third
-        loss += 2 * third
-        loss *= (int(1 / BONUS_SHARE) - self._common_beginning(a, b)).astype(np.float32)
-        return loss
-
     def _score(self, longer: np.ndarray, shorter: np.ndarray, dtype: type) -> np.ndarray:
         matched, transposed = self._matches(longer, shorter, dtype)
         in_shorter = matched / np.maximum(self.length[shorter], 1)
@@ -142,13 +108,6 @@ class TokenSetTexts(Texts):
         """A text without words is like no other, not even itself."""
         return super().similarity(a, b) * (self.length[a] > 0)
 
-    def least_loss(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """At best the shared characters form a subsequence or, if the masks allow it, whole shared words."""
-        shared = np.maximum(self._most_shared(a, b) - 1, 0)
-        sizes = self.size[a].astype(np.float32), self.size[b].astype(np.float32)
-        may_share_word = (self.word_masks[a] & self.word_masks[b]) != 0
-        return 1 - 2 * shared / (np.minimum(*sizes) + np.where(may_share_word, shared, np.maximum(*sizes)))
-
     def _score(self, longer: np.ndarray, shorter: np.ndarray, dtype: type) -> np.ndarray:
         pair, in_longer, in_shorter = self._shared_words(longer, shorter)
         spans = _low_bits(self.word_length[in_shorter], dtype)

@@ -10,6 +10,7 @@ from twinsift.functions.evaluation import with_columns_once
 from twinsift.functions.scores import PAIR
 from twinsift.functions.similarity import Comparison, Measure
 from twinsift.functions.text import distinct_words, first_word, names_where
+from twinsift.operators.joins.scoring import Scorer
 from twinsift.operators.joins.similar_records import similar_pairs_in_blocks
 from twinsift.operators.joins.skew import salted_lookup
 from twinsift.operators.ordering import with_position
@@ -48,16 +49,22 @@ def in_blocks(records: DataFrame, rules: Sequence[BlockingRule]) -> DataFrame:
 
 
 def candidate_pairs(
-    records: DataFrame, rules: Sequence[BlockingRule], columns: Sequence[str] = (), scope: Sequence[str] = ()
+    records: DataFrame,
+    rules: Sequence[BlockingRule],
+    columns: Sequence[str] = (),
+    scope: Sequence[str] = (),
+    others: DataFrame | None = None,
 ) -> DataFrame:
     """Each pair that shares a block, once, with the ``rules`` that pair it and the paired ``columns``.
 
-    A pair is reported by the first of its rules, so no shuffle is needed to remove repeats.
+    The records pair with each other or, if given, with ``others``. A pair is reported by the first of its rules,
+    so no shuffle is needed to remove repeats.
     """
     agreements = [F.expr(f"a._blocks[{place}] = b._blocks[{place}]") for place in range(len(rules))]
     first_rule = F.coalesce(*[F.when(agrees, place) for place, agrees in enumerate(agreements)]).alias("_first_rule")
     names = names_where([rule.name for rule in rules], agreements).alias("rules")
-    paired = pair_equal(in_blocks(records, rules), [*scope, *BLOCK], columns, derived=[names, first_rule])
+    partners = None if others is None else in_blocks(others, rules)
+    paired = pair_equal(in_blocks(records, rules), [*scope, *BLOCK], columns, partners, [names, first_rule])
     return paired.where("_rule = _first_rule").drop(*BLOCK, "_first_rule")
 
 
@@ -70,11 +77,13 @@ def similar_candidates(
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """The candidates that pass a comparison, as ``similar_pairs`` returns them. The rest never become rows."""
-    blocked = in_blocks(records, rules)
+    scorer = Scorer(comparison, measures)
+    blocked = in_blocks(scorer.sketched(records), rules)
     if others is not None:
         wanted = materialize(blocked.select(*scope, *BLOCK).distinct(), "blocks")
-        others = materialize(in_blocks(others, rules).join(wanted, wanted.columns, "left_semi"), "partners")
-    return similar_pairs_in_blocks(blocked, BLOCK, comparison, measures, others, scope)
+        partners = in_blocks(others, rules).join(wanted, wanted.columns, "left_semi")
+        others = materialize(scorer.sketched(partners), "partners")
+    return similar_pairs_in_blocks(blocked, BLOCK, scorer, others, scope)
 
 
 def word_block_pairs(

@@ -1,20 +1,21 @@
 """Connect similar records without listing their pairs, for jobs that only need the clusters."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.scores import PAIR, lowest_passing
+from twinsift.functions.scores import PAIR
 from twinsift.functions.similarity import Comparison, Measure
 from twinsift.operators.blocking import BLOCK, in_blocks
-from twinsift.operators.clustering.union_find import UnionFind
-from twinsift.operators.joins.blocks import cut_into_tiles, with_sides
-from twinsift.operators.joins.screen import Screen
-from twinsift.operators.joins.tile_scan import map_tiles
+from twinsift.operators.joins.blocks import LEFT, RIGHT, ROWS_PER_JOINED_SLICE, SIDE, WITHIN, pair_rows
+from twinsift.operators.joins.scoring import Scorer
+from twinsift.operators.joins.similar_records import passing_among, similar_pairs_in_blocks
+from twinsift.operators.ordering import top_per_group
 from twinsift.settings import BlockingRule
+from twinsift.workspace import materialize, materialize_counted
+
+LEADERS_PER_BLOCK = 16
 
 
 def connecting_links(
@@ -22,20 +23,32 @@ def connecting_links(
 ) -> DataFrame:
     """Links that give the same clusters as all candidates that pass under any of the measures.
 
-    A tile yields at most one link per record, and does not score a pair that it has connected already.
-    So a block in which nearly everything matches, like a chain's branches in one city, stays cheap.
+    In a large block, each record is first compared with a few leaders and follows one that it matches. Records with
+    the same leader are connected already, so they are not scored, and those of the block's most followed leader do
+    not even meet. A block in which nearly everything matches, like a chain's branches in one city, costs linear work.
     """
-    kinds = [measure.texts for measure in measures]
-
-    def connect(rows: pa.RecordBatch, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        groups = UnionFind(len(rows))
-        for kind in kinds:
-            for a, b, scores in Screen(rows, kind, comparison).passing_pairs(starts, wanted=groups.apart):
-                passing = np.average(scores, axis=1, weights=comparison.weights) >= lowest_passing(comparison.cut)
-                groups.unite(a[passing], b[passing])
-        linked = np.flatnonzero(groups.root != np.arange(len(rows)))
-        yield pa.record_batch([rows["record_id"].take(groups.root[linked]), rows["record_id"].take(linked)], names=PAIR)
-
-    blocks = with_sides(in_blocks(records, rules).select(*BLOCK, "record_id", *comparison.fields))
-    schema = records.select([F.col("record_id").alias(end) for end in PAIR]).schema
-    return map_tiles(cut_into_tiles(blocks, BLOCK, F.xxhash64("record_id")), BLOCK, connect, schema).distinct()
+    scorer = Scorer(comparison, measures)
+    rows = in_blocks(scorer.sketched(records), rules).select(*BLOCK, "record_id", *comparison.fields, *scorer.sketches)
+    blocks = rows.groupBy(*BLOCK).count()
+    large, n_large = materialize_counted(blocks.where(F.col("count") > ROWS_PER_JOINED_SLICE), "large")
+    if not n_large:
+        return similar_pairs_in_blocks(rows, BLOCK, scorer).select(*PAIR).distinct()
+
+    crowd = materialize(rows.join(large, BLOCK, "left_semi"), "crowd")
+    leaders = top_per_group(crowd, BLOCK, [F.xxhash64("record_id"), "record_id"], LEADERS_PER_BLOCK, "_rank")
+    matches = similar_pairs_in_blocks(crowd, [], scorer, others=leaders, scope=BLOCK)
+    by_record = matches.groupBy(*BLOCK, F.col("record1_id").alias("record_id"))
+    followers = materialize(by_record.agg(F.min("record2_id").alias("_leader")), "followers")
+    sizes = followers.groupBy(*BLOCK, "_leader").count()
+    chiefs = materialize(sizes.groupBy(*BLOCK).agg(F.expr("max(struct(count, _leader))._leader AS _chief")), "chiefs")
+
+    labelled = rows.join(followers, [*BLOCK, "record_id"], "left").join(chiefs, BLOCK, "left")
+    sides = (
+        F.when(F.isnull("_chief"), F.lit([WITHIN]))
+        .when(F.col("_leader") == F.col("_chief"), F.lit([LEFT]))
+        .otherwise(F.lit([RIGHT, WITHIN]))
+    )
+    sided = labelled.withColumn(SIDE, F.explode(sides)).withColumn("_within", F.col(SIDE) == WITHIN)
+    apart = pair_rows(scorer.for_join(sided), [*BLOCK, "_within"]).where("(a._leader = b._leader) IS NOT TRUE")
+    to_leaders = followers.where("record_id != _leader").select("_leader", "record_id")
+    return passing_among(apart, scorer).select(*PAIR).union(to_leaders).distinct()

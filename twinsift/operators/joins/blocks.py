@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.evaluation import with_columns_once
 from twinsift.session import parallelism
 from twinsift.workspace import materialize
 
@@ -84,7 +85,8 @@ def pair_rows(
     """
     on = [*keys, TILE]
     tiles = cut_into_tiles(rows, keys, F.xxhash64(identity), rows_per_slice)
-    # Both sides read the same shuffle, so they are told apart in the condition and not by filters.
-    tiles = tiles.repartition(parallelism(rows.sparkSession), *on)
-    once = f"a.{SIDE} < b.{SIDE} OR (a.{SIDE} * b.{SIDE} = {WITHIN} AND a.{identity} < b.{identity})"
-    return tiles.alias("a").hint("merge").join(tiles.alias("b"), on).where(once)
+    dealt = tiles.repartition(parallelism(rows.sparkSession), *on)
+    # Both ends read the same shuffle, as long as their filters are not pushed below it.
+    dealt = with_columns_once(dealt, {SIDE: F.coalesce(SIDE, F.lit(WITHIN))})
+    a, b = dealt.where(F.col(SIDE) != RIGHT).alias("a"), dealt.where(F.col(SIDE) != LEFT).alias("b")
+    return a.hint("merge").join(b, on).where(f"a.{SIDE} = {LEFT} OR a.{identity} < b.{identity}")

@@ -1,233 +1,109 @@
-"""A complete similarity search by equi-joins, for Levenshtein and the token-set ratio.
+"""Find the tuples of values that may be similar by equi-joins, missing none.
 
 The field with the fewest values, such as the city, is the *anchor*. A passing pair is of one of two kinds:
 
 * Its anchors are near. It may lose much in the other fields, so it is keyed on two fields at once: the
-  anchor value that hosts both, and a piece of another field.
+  anchor value that hosts both, and a key of another field if the measure has one for so much loss.
 * Its anchors are far apart, which uses up most of the loss that the cut allows. Some other field is then
-  almost equal, and a rare piece of that field is the key.
-
-Only distinct tuples of values are searched. Sketches in the join condition discard most tuples that share
-a key, and the rest are scored once.
+  almost equal, and a key of that field is rare enough by itself.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.evaluation import with_columns_once
-from twinsift.functions.scores import at_least, total
-from twinsift.functions.similarity import LEVENSHTEIN, TOKEN_SET, Comparison, Measure
-from twinsift.functions.sketches import least_loss, sketch
-from twinsift.operators.joins import near_values, substring_index
-from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, WITHIN, pair_rows, with_sides
-from twinsift.operators.joins.substring_index import EDITS_PER_LOSS, SubstringIndex, chunk_size, indexed_text
-from twinsift.session import concurrently, parallelism
-from twinsift.workspace import materialize
+from twinsift.functions.similarity import Comparison, Measure
+from twinsift.operators.joins import near_values
+from twinsift.operators.joins.blocks import ROWS_PER_SLICE, pair_rows
+from twinsift.operators.joins.key_join import Lanes, meet
+from twinsift.operators.joins.scoring import MARGIN
+from twinsift.session import concurrently
 
-# Edits per character up to which an index is highly selective.
-SELECTIVE_EDIT_RATE = 0.08
-# The most that near anchors may differ. Levenshtein then still has keys for the anchors themselves.
-MAX_ANCHOR_LOSS = {LEVENSHTEIN: 0.4, TOKEN_SET: 0.52}
-MARGIN = 1e-9
+# Beyond this loss most anchor values are near each other.
+MAX_ANCHOR_LOSS = 0.5
 
 
 @dataclass(frozen=True)
 class KeyPlan:
-    """Anchors are near from ``anchor_threshold``. A passing pair reaches one threshold of ``near``, or of ``far``."""
+    """Anchors are near up to ``anchor_loss``. A passing pair stays within one loss of ``near``, or of ``far``.
+
+    Without any in ``near``, near anchors leave so much to lose that the anchor alone is their key.
+    """
 
+    measure: Measure
     anchor: str | None
-    anchor_threshold: float
+    anchor_loss: float
     near: Mapping[str, float]
     far: Mapping[str, float]
 
     @classmethod
     def of(cls, comparison: Comparison, measure: Measure, variety: Mapping[str, int]) -> Self | None:
-        """The plan for fields with so many distinct values; None if the measure or the cut allows no lossless key."""
-        if measure not in EDITS_PER_LOSS:
+        """The plan for fields with so many distinct values; None if the measure or the cut allows no useful key."""
+        if measure.keys is None:
             return None
         given = dict(zip(comparison.fields, comparison.weights))
         weights = {field: given[field] for field in sorted(given, key=variety.get, reverse=True) if given[field] > 0}
-        floors = dict(zip(comparison.fields, comparison.floors))
-        budget = comparison.allowed_loss
+        floors, budget = dict(zip(comparison.fields, comparison.floors)), max(comparison.allowed_loss, 0)
         if len(weights) == 1:
-            plan = cls(None, 1.0, {}, _required(weights, floors, budget))
+            plan = cls(measure, None, 0.0, {}, _losses(weights, floors, budget))
         else:
             anchor, weight = weights.popitem()
-            threshold = floors.get(anchor, _anchor_threshold(comparison, measure, weight))
-            near, far_loss = _required(weights, floors, budget), 1 if floors else 1 - threshold
-            if not _has_chunks(measure, near):
-                near = {anchor: 0.0}
-            plan = cls(anchor, threshold, near, _required(weights, floors, budget - weight * far_loss))
-        return plan if _has_chunks(measure, plan.far) else None
-
-    @property
-    def by_anchor_alone(self) -> bool:
-        """Whether near anchors leave so much to lose that no other field has a key."""
-        return self.anchor in self.near
-
-
-class KeyedSearch:
-    """The search of stored ``rows`` (scope, side, ``record_id`` and the compared fields) under one measure."""
-
-    def __init__(self, rows: DataFrame, comparison: Comparison, measure: Measure, plan: KeyPlan, scope: Sequence[str]):
-        self.rows, self.comparison, self.measure, self.plan, self.scope = rows, comparison, measure, plan, scope
-        self.identity = F.struct(*scope, SIDE, *comparison.fields).alias("_tuple")
-        self.places = {field: str(place) for place, field in enumerate(comparison.fields)}
-        self.sketches: dict[str, Column] = {}
-        for place in self.places.values():
-            self.sketches |= sketch(measure, f"_text{place}", place)
-        # A lane is one field under one kind of pair.
-        self.lanes = {f"far {field}": (field, cut) for field, cut in plan.far.items()}
-        self.lanes |= {f"near {field}": (field, cut) for field, cut in plan.near.items()}
-        self.index = SubstringIndex(measure, {lane: cut for lane, (_, cut) in self.lanes.items()})
-        (self.tuples, self.sought), self.hosts = concurrently(rows.sparkSession, self._index_tuples, self._find_hosts)
-
-    def examined(self) -> DataFrame:
-        """A row of ``a`` and ``b`` for every time that two tuples share a key: the work of the search."""
-        held = self.index.held(self._entries(self.tuples))
-        return substring_index.meet(self._hosted(self.sought, "_calls"), self._hosted(held, "_rooms"), self.scope)
-
-    def pairs(self) -> DataFrame:
-        """The scope, both ids, ``score_type`` and ``similarities`` of every passing pair of rows."""
-        values = self.tuples.drop(*self.sketches)
-        affordable = self._least_loss() <= self.comparison.allowed_loss + MARGIN
-        possible = self.examined().where(substring_index.within_edits() & affordable)
-        copies = values.where(f"_copies > 1 AND {SIDE} = {WITHIN}").selectExpr("struct(*) AS a", "struct(*) AS b")
-        passing = self._passing(substring_index.candidates(possible, values).unionByName(copies))
-
-        # Each two tuples are a block of their rows, which is tiled like any other.
-        both = f"array(struct(a AS _end, {LEFT} AS _role), struct(b AS _end, {RIGHT} AS _role))"
-        ends = passing.selectExpr(
-            "a._entry AS _a",
-            "b._entry AS _b",
-            "similarities",
-            f"inline(if(a._entry = b._entry, array(struct(a AS _end, {WITHIN} AS _role)), {both}))",
-        )
-        block = ["_a", "_b", "similarities", "_role"]
-        wanted = ends.select(*block, "_end.*").select(*block, self.identity)
-        members = wanted.join(self.rows.select(self.identity, *self.scope, "record_id"), "_tuple").drop("_tuple")
-        members = materialize(members.withColumnRenamed("_role", SIDE), "members")
-        return pair_rows(members, [*self.scope, "_a", "_b"]).select(
-            *self.scope,
-            F.col("a.record_id").alias("record1_id"),
-            F.col("b.record_id").alias("record2_id"),
-            F.lit(self.measure.score_type).alias("score_type"),
-            "a.similarities",
-        )
-
-    def _index_tuples(self) -> tuple[DataFrame, DataFrame]:
-        """The distinct tuples with their ``_copies`` and sketches, and the pieces that they seek."""
-        distinct = self.rows.groupBy(self.identity).agg(F.count("*").alias("_copies"))
-        dealt = distinct.repartition(parallelism(self.rows.sparkSession), F.hash("_tuple"))
-        texts = {f"_text{place}": indexed_text(self.measure, field) for field, place in self.places.items()}
-        sketched = dealt.select("_tuple.*", "_copies").withColumns(texts).withColumns(self.sketches).drop(*texts)
-        tuples = materialize(sketched.withColumn("_entry", F.monotonically_increasing_id()), "tuples")
-        return tuples, self.index.sought(self._entries(tuples))
-
-    def _entries(self, tuples: DataFrame) -> DataFrame:
-        """One entry of the index per tuple and lane."""
-        lanes = [
-            F.struct(
-                F.lit(lane).alias("_field"),
-                indexed_text(self.measure, field).alias("_text"),
-                F.col(f"_characters{self.places[field]}").alias("_characters"),
-            )
-            for lane, (field, _) in self.lanes.items()
-        ]
-        anchor = [F.col(self.plan.anchor).alias("_anchor")] if self.plan.anchor else []
-        entries = tuples.select(*self.scope, SIDE, "_entry", *self.sketches, *anchor, F.inline(F.array(*lanes)))
-        return entries.where("_text IS NOT NULL")
-
-    def _find_hosts(self) -> DataFrame | None:
-        """Each anchor value is at home, and is a guest of the more frequent values near it, at a known loss.
-
-        A host has one room for its own rows and one for its guests. Rows are found in their ``_rooms`` and
-        seek in those of their ``_calls``. Guests never call on each other: if near, one hosts the other.
-        """
-        if self.plan.anchor is None:
-            return None
-        held = near_values.held_values(with_sides(self.rows), [self.plan.anchor])
-        values = near_values.count_values(held, self.scope)
-        near = near_values.near_values(values, self.measure, {self.plan.anchor: self.plan.anchor_threshold}, self.scope)
-        visits = near.select(*self.scope, "guest._value", "host._value", 1 - F.col("similarity"))
-        at_home = values.select(*self.scope, "_value", "_value", F.lit(0.0))
-        hosts = materialize(visits.union(at_home).toDF(*self.scope, "_anchor", "_host", "_anchor_loss"), "hosts")
-
-        is_guest = F.col("_anchor") != F.col("_host")
-        own_room, guest_room = [F.xxhash64("_host", F.lit(guests)) for guests in (False, True)]
-        # Without pieces, the host's calls reach every guest.
-        return_calls = F.array() if self.plan.by_anchor_alone else F.array(own_room)
-        calls = F.when(is_guest, return_calls).otherwise(F.array(own_room, guest_room))
-        rooms = F.array(F.xxhash64("_host", is_guest))
-        return hosts.withColumns({"_is_guest": is_guest, "_rooms": rooms, "_calls": calls})
-
-    def _hosted(self, pieces: DataFrame, rooms: str) -> DataFrame:
-        """Key the pieces for near anchors by room. The ``_anchor_loss`` of two rows adds up to that of their pair."""
-        if self.hosts is None:
-            return pieces
-        is_near = F.col("_field").startswith("near")
-        places = self.hosts.withColumn("_room", F.explode(rooms)).drop("_host", "_rooms", "_calls")
-        near = pieces.where(is_near).join(places, [*self.scope, "_anchor"])
-        near = near.withColumn("_piece", F.xxhash64("_room", "_piece"))
-        if self.plan.by_anchor_alone:
-            # Any order lets two rows of a room meet once, provided that guests, who do not seek, rank lowest.
-            near = near.withColumn("_rank", F.when(F.col("_is_guest"), -1).otherwise(F.col("_entry")))
-        near = near.drop("_room", "_is_guest")
-        if not self.plan.far:
-            return near
-        far = pieces.where(~is_near).withColumn("_anchor_loss", F.lit((1 - self.plan.anchor_threshold) / 2))
-        return near.unionByName(far)
-
-    def _least_loss(self) -> Column:
-        losses = []
-        for place, (field, weight) in enumerate(zip(self.comparison.fields, self.comparison.weights)):
-            loss = least_loss(self.measure, str(place))
-            if field == self.plan.anchor:
-                loss = F.greatest(loss, F.expr("a._anchor_loss + b._anchor_loss"))
-            if self.comparison.floors:
-                loss = F.greatest(loss, (loss > 1 - self.comparison.floors[place] + MARGIN).cast("double"))
-            losses.append(loss * weight)
-        return total(losses)
-
-    def _passing(self, paired: DataFrame) -> DataFrame:
-        """The pairs of tuples that pass, with their ``similarities``. A null value is like no other."""
-        comparison = self.comparison
-        exact = [self.measure.compare(F.col("a")[field], F.col("b")[field]) for field in comparison.fields]
-        scored = with_columns_once(paired, {"similarities": F.array(*exact)})
-        counted = [
-            F.when(at_least(F.col("similarities")[place], floor), F.col("similarities")[place]).otherwise(0.0)
-            for place, floor in enumerate(comparison.floors or [0.0] * len(exact))
-        ]
-        floored = scored.withColumn("similarities", F.array(*counted))
-        return floored.where(at_least(comparison.mean(F.col("similarities")), comparison.cut))
-
-
-def _required(weights: Mapping[str, float], floors: Mapping[str, float], budget: float) -> dict[str, float]:
-    """Similarities by field, one of which a pair must reach to lose no more than ``budget`` in these fields."""
+            # Near anchors may differ just so much that the keys for far ones are rare.
+            left_over = (budget - min(measure.keys.rare_loss, 1 - comparison.cut) * sum(weights.values())) / weight
+            loss = _rounded_up(1 - floors[anchor] if floors else min(left_over, MAX_ANCHOR_LOSS))
+            near = _losses(weights, floors, budget)
+            far = _losses(weights, floors, budget - weight * (1 if floors else loss))
+            plan = cls(measure, anchor, loss, near if measure.has_keys(*near.values()) else {}, far)
+        return plan if measure.has_keys(*plan.far.values()) else None
+
+    def joins(self, tuples: DataFrame, size: int, carried: Sequence[str], scope: Sequence[str]) -> list[DataFrame]:
+        """Joins of so many stored ``tuples``, as ``a`` and ``b``, in one of which each passing pair meets."""
+
+        def lanes(rows: DataFrame, block: Sequence[str], losses: Mapping[str, float]) -> list[Lanes]:
+            texts = defaultdict(list)
+            for field, loss in losses.items():
+                lane = F.xxhash64(F.lit(field), *block).alias("_lane")
+                texts[loss].append(F.struct(lane, F.col(field).alias("_text")))
+            return [Lanes(rows.select("*", F.inline(F.array(*own))), loss) for loss, own in texts.items()]
+
+        keyed, joins = lanes(tuples, scope, self.far), []
+        if self.anchor:
+            hosted, block = self._hosted(tuples, scope), [*scope, *near_values.NEAR_BLOCK]
+            keyed += lanes(hosted, block, self.near)
+            if not self.near:
+                joins.append(partial(pair_rows, hosted, block, "_entry", ROWS_PER_SLICE))
+        if keyed:
+            joins.append(partial(meet, keyed, self.measure.keys, carried, size))
+        return concurrently(tuples.sparkSession, *joins)
+
+    def _hosted(self, tuples: DataFrame, scope: Sequence[str]) -> DataFrame:
+        """Each tuple in the block of its own anchor, and as a guest of the more frequent anchors near it."""
+        held = near_values.held_values(tuples, [self.anchor])
+        values = near_values.count_values(held, scope)
+        routes = near_values.near_routes(values, self.measure, {self.anchor: 1 - self.anchor_loss}, scope)
+        return near_values.follow_routes(held, routes, scope)
+
+
+def _losses(weights: Mapping[str, float], floors: Mapping[str, float], budget: float) -> dict[str, float]:
+    """Losses by field, within one of which a pair must stay to lose no more than ``budget`` in these fields."""
     if budget < -MARGIN:
         return {}
     if not floors:
-        return dict.fromkeys(weights, math.floor((1 - budget / sum(weights.values())) * 1e6) / 1e6)
+        return dict.fromkeys(weights, _rounded_up(budget / sum(weights.values())))
     chosen = {}
     for field in weights:
-        chosen[field] = floors[field]
+        chosen[field] = _rounded_up(1 - floors[field])
         if sum(map(weights.get, chosen)) > budget + MARGIN:
             return chosen
-    return dict.fromkeys(weights, 0.0)
-
-
-def _anchor_threshold(comparison: Comparison, measure: Measure, weight: float) -> float:
-    """Let near anchors differ just so much that what is left for far ones suits an index."""
-    even_share = 1 - comparison.cut
-    selective_share = min(SELECTIVE_EDIT_RATE / EDITS_PER_LOSS[measure], even_share)
-    left_over = (comparison.allowed_loss - selective_share * (sum(comparison.weights) - weight)) / weight
-    return math.floor((1 - min(left_over, max(MAX_ANCHOR_LOSS[measure], even_share))) * 1e6) / 1e6
+    return dict.fromkeys(weights, 1.0)
 
 
-def _has_chunks(measure: Measure, thresholds: Mapping[str, float]) -> bool:
-    return all(chunk_size(measure, threshold) for threshold in thresholds.values())
+def _rounded_up(loss: float) -> float:
+    """To six decimals, after dropping the noise that the margin of the keys covers."""
+    return max(math.ceil(round(loss * 1e6, 4)), 0) / 1e6

@@ -1,19 +1,16 @@
 """Pair the distinct values of a column that are similar, and bring together the rows that hold them."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.evaluation import with_columns_once
-from twinsift.functions.scores import lowest_passing
-from twinsift.functions.similarity import Measure
-from twinsift.functions.sketches import least_loss, sketch
-from twinsift.operators.joins import substring_index
-from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, WITHIN
-from twinsift.operators.joins.substring_index import SubstringIndex, by_field, indexed_text
-from twinsift.session import parallelism
-from twinsift.workspace import materialize
+from twinsift.functions.similarity import Comparison, Measure
+from twinsift.operators.joins.blocks import LEFT, RIGHT, ROWS_PER_SLICE, SIDE, WITHIN, pair_rows
+from twinsift.operators.joins.key_join import Lanes, look_up, meet
+from twinsift.operators.joins.scoring import Scorer
+from twinsift.workspace import materialize, materialize_counted
 
 VALUE = ["_field", "_value", SIDE]
 NEAR_BLOCK = ["_field", "_host", "_host_side", "_within"]
@@ -38,26 +35,34 @@ def near_values(
     The result has the scope, ``_field``, ``similarity`` and two structs of ``records``, ``_value`` and side,
     of which ``host`` has at least as many records as ``guest``.
     """
-    dealt = values.repartition(parallelism(values.sparkSession), "_value")
-    numbered = dealt.withColumns({"_text": indexed_text(measure, "_value"), "_entry": F.monotonically_increasing_id()})
-    stored = materialize(numbered.withColumns(sketch(measure, "_text", "")), "values")
-
-    index, entries = SubstringIndex(measure, thresholds), stored.drop("_value", "records")
-    lowest = by_field({field: lowest_passing(threshold) for field, threshold in thresholds.items()})
-    met = substring_index.meet(index.sought(entries).withColumn("_lowest", lowest), index.held(entries), scope)
-    possible = met.where(substring_index.within_edits() & (least_loss(measure, "") <= 1 - F.col("_lowest")))
+    scorers = {cut: Scorer(Comparison.unweighted(["_value"], cut), [measure]) for cut in sorted({*thresholds.values()})}
+    sketcher, block = scorers[min(scorers)], [*scope, "_field"]
+    numbered = sketcher.sketched(values).withColumn("_entry", F.monotonically_increasing_id())
+    stored, size = materialize_counted(numbered, "values")
+
+    def reaching(cut: float) -> DataFrame:
+        fields = [field for field in thresholds if thresholds[field] == cut]
+        entries = sketcher.for_join(stored.where(F.col("_field").isin(fields)))
+        if measure.has_keys(1 - cut):
+            texts = entries.withColumns({"_text": F.col("_value"), "_lane": F.xxhash64(*block)})
+            joined = meet([Lanes(texts, 1 - cut)], measure.keys, sketcher.sketches, size)
+        else:
+            joined = pair_rows(entries, block, "_entry", ROWS_PER_SLICE)
+        possible = joined.where(scorers[cut].may_pass())
+        return scorers[cut].passing(look_up([possible], stored.select("_entry", *values.columns), block))
 
     a, b = [F.struct(f"{end}.records", f"{end}._value", f"{end}.{SIDE}") for end in "ab"]
-    paired = substring_index.candidates(possible, stored.select("_entry", *values.columns)).select(
-        *[F.col("a")[column].alias(column) for column in [*scope, "_field"]],
+    return reduce(DataFrame.union, map(reaching, scorers)).select(
+        *[F.col("a")[column].alias(column) for column in block],
         F.greatest(a, b).alias("host"),
         F.least(a, b).alias("guest"),
+        F.col("score").alias("similarity"),
     )
-    similarity = measure.compare(F.col("host._value"), F.col("guest._value"))
-    return with_columns_once(paired, {"similarity": similarity}).where(F.col("similarity") >= lowest)
 
 
-def near_routes(values: DataFrame, measure: Measure, thresholds: Mapping[str, float]) -> DataFrame:
+def near_routes(
+    values: DataFrame, measure: Measure, thresholds: Mapping[str, float], scope: Sequence[str] = ()
+) -> DataFrame:
     """Send counted values to blocks, keyed by ``NEAR_BLOCK``, so that equal or similar values meet once.
 
     Of two similar values the more frequent one hosts the block, so the rows of a hot value are not
@@ -67,20 +72,21 @@ def near_routes(values: DataFrame, measure: Measure, thresholds: Mapping[str, fl
     def route(visitor: str, role: int) -> Column:
         return F.struct(f"{visitor}._value", f"{visitor}.{SIDE}", F.lit(role).alias("_role"))
 
-    between = near_values(values, measure, thresholds).select(
+    between = near_values(values, measure, thresholds, scope).select(
+        *scope,
         "_field",
         F.col("host._value").alias("_host"),
         F.col(f"host.{SIDE}").alias("_host_side"),
         F.inline(F.array(route("host", LEFT), route("guest", RIGHT))),
     )
     repeated = values.where((F.col(SIDE) == WITHIN) & (F.col("records") > 1)).select(
-        *VALUE, F.col("_value").alias("_host"), F.col(SIDE).alias("_host_side"), F.lit(WITHIN).alias("_role")
+        *scope, *VALUE, F.col("_value").alias("_host"), F.col(SIDE).alias("_host_side"), F.lit(WITHIN).alias("_role")
     )
     # Stored routes get a shuffle of their own, which lets adaptive execution split hot values.
-    return materialize(between.distinct().unionByName(repeated), "routes")
+    return materialize(between.unionByName(repeated).distinct(), "routes")
 
 
-def follow_routes(held: DataFrame, routes: DataFrame) -> DataFrame:
+def follow_routes(held: DataFrame, routes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Copy the rows of :func:`held_values` to the blocks of their values, with the side they take there."""
-    routed = held.join(routes, VALUE)
+    routed = held.join(routes, [*scope, *VALUE])
     return routed.withColumns({SIDE: F.col("_role"), "_within": F.col("_role") == WITHIN}).drop("_role", "_value")

@@ -1,31 +1,30 @@
 """Find every record pair whose weighted mean similarity reaches a cut.
 
-Levenshtein and the token-set ratio are searched by keys, at every size (``keyed_search``). Jaro-Winkler
-has no lossless key: unrelated texts already score about 0.5, and its characters may match anywhere in half
-of the text. Nor has any measure under a very loose cut. These are searched by a sweep, in which all slices
-of the table meet and each comparison of two anchor values decides about all their records at once.
+Only distinct tuples of values are searched. Spark joins them, with the bounds of the measure in the join
+condition, and scores the pairs that remain. A measure with keys is joined on those (``keyed_search``).
+Jaro-Winkler has none: unrelated texts already score about 0.5, and its characters may match anywhere in half of
+the text. Nor has any measure under a very loose cut. For these, all slices of the table meet in tiles.
 """
 
 import math
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from twinsift.functions.scores import PAIR, at_least, ordered_pair
+from twinsift.functions.scores import PAIR, ordered_pair
 from twinsift.functions.similarity import Comparison, Measure
-from twinsift.operators.joins.blocks import ROWS_PER_SLICE, SIDE, cut_into_tiles, with_sides
-from twinsift.operators.joins.keyed_search import KeyedSearch, KeyPlan
-from twinsift.operators.joins.skew import Salter
-from twinsift.operators.joins.tile_scan import scan_tiles
+from twinsift.operators.joins.blocks import ROWS_PER_JOINED_SLICE, SIDE, WITHIN, pair_rows, with_sides
+from twinsift.operators.joins.key_join import look_up
+from twinsift.operators.joins.keyed_search import KeyPlan
+from twinsift.operators.joins.scoring import Scorer
 from twinsift.session import concurrently, parallelism
 from twinsift.workspace import materialize
 
-TILES_PER_TASK = 3
-MAX_ROWS_PER_SLICE = 24_576
-# Pairs that agree in a field survive the screen more often, so their slices are this much thinner.
-NEAR_SLICE_RATIO = 6
+SCORES = ["score_type", "similarities", "score"]
+TILES_PER_TASK = 12
+MAX_ROWS_PER_SLICE = 16_384
 
 
 def similar_pairs(
@@ -41,92 +40,114 @@ def similar_pairs(
     ``record1_id`` is from ``records`` and ``record2_id`` from ``others``. Only records equal in the
     ``scope`` columns are paired. ``record_id`` may be of any orderable type, structs included.
     """
-    search = _Search(_sided_rows(records, others, comparison, scope), comparison, scope)
-    found = concurrently(records.sparkSession, *[partial(search.pairs, measure) for measure in measures])
-    return _passing(reduce(DataFrame.unionByName, found), comparison, scope)
+    search = _Search(_sided_rows(records, others, comparison.fields, scope), Scorer(comparison, measures), scope)
+    by_measure = [partial(search.passing, measure) for measure in measures]
+    members, *found = concurrently(records.sparkSession, search.members, *by_measure)
+    return _by_table(_record_pairs(reduce(DataFrame.union, found), members), scope)
 
 
 def pairs_examined(records: DataFrame, comparison: Comparison, measure: Measure) -> int:
-    """How often a complete search of the records would set two of them side by side, repeats included."""
-    search = _Search(_sided_rows(records, None, comparison, ()), comparison, ())
-    keyed = search.by_keys(measure)
-    return keyed.examined().count() if keyed else math.comb(search.size, 2)
+    """How often a complete search of the records would set two tuples side by side, repeats included."""
+    search = _Search(_sided_rows(records, None, comparison.fields, ()), Scorer(comparison, [measure]), ())
+    joins = search.keyed_joins(measure)
+    return sum(join.count() for join in joins) if joins else math.comb(search.size, 2)
 
 
 def similar_pairs_in_blocks(
-    records: DataFrame,
-    keys: Sequence[str],
-    comparison: Comparison,
-    measures: Sequence[Measure],
-    others: DataFrame | None = None,
-    scope: Sequence[str] = (),
+    sketched: DataFrame, keys: Sequence[str], scorer: Scorer, others: DataFrame | None = None, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Like :func:`similar_pairs`, but only among rows equal in ``keys``; a record has a row per block it is in."""
+    """Like :func:`similar_pairs`, but only among rows equal in ``keys``.
+
+    A record has a row, with the sketches of the ``scorer``, for each block that it is in.
+    """
     block = [*scope, *keys]
-    tiles = cut_into_tiles(_sided_rows(records, others, comparison, block), block, F.xxhash64("record_id"))
-    return _passing(scan_tiles(tiles, block, comparison, measures), comparison, scope).distinct()
+    rows = _sided_rows(sketched, others, [*scorer.comparison.fields, *scorer.sketches], block)
+    return _by_table(passing_among(pair_rows(scorer.for_join(rows), block), scorer, scope), scope)
+
 
+def passing_among(joined: DataFrame, scorer: Scorer, scope: Sequence[str] = ()) -> DataFrame:
+    """The ``scope``, ids and scores of the joined records ``a`` and ``b`` that pass. Each pair is scored once."""
+    a, b = [F.struct(*[f"{end}.`{name}`" for name in ("record_id", *scorer.comparison.fields)]) for end in "ab"]
+    possible = joined.where(scorer.may_pass()).select(*scope, F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    distinct = possible.repartition(parallelism(joined.sparkSession), "a", "b").distinct()
+    ids = [F.col(f"{end}.record_id").alias(name) for end, name in zip("ab", PAIR)]
+    return scorer.passing(distinct).select(*scope, *ids, *SCORES)
 
-def _sided_rows(records: DataFrame, others: DataFrame | None, comparison: Comparison, keys: Sequence[str]) -> DataFrame:
+
+def _sided_rows(records: DataFrame, others: DataFrame | None, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Both tables in one. The side travels inside the id, so ordering a pair by id also orders it by table."""
-    columns = [*keys, "record_id", *comparison.fields]
+    columns = [*keys, "record_id", *columns]
     rows = with_sides(records.select(*columns), None if others is None else others.select(*columns))
     keyed = rows.dropna(subset=list(keys)) if keys else rows
     return keyed.withColumn("record_id", F.struct(SIDE, "record_id"))
 
 
-def _passing(found: DataFrame, comparison: Comparison, scope: Sequence[str]) -> DataFrame:
-    score = comparison.mean(F.col("similarities"))
-    return (
-        found.where(at_least(score, comparison.cut))
-        .select(*scope, *ordered_pair(), "score_type", "similarities", score.alias("score"))
-        .withColumns({end: F.col(f"{end}.record_id") for end in PAIR})
-    )
+def _by_table(found: DataFrame, scope: Sequence[str]) -> DataFrame:
+    ordered = found.select(*scope, *ordered_pair(), *SCORES)
+    return ordered.withColumns({end: F.col(f"{end}.record_id") for end in PAIR})
 
 
 class _Search:
-    """The stored rows of one search, with the statistics that choose its anchor and size its tiles."""
+    """The stored distinct tuples of some rows, with their sketches, which all measures of a search share."""
+
+    def __init__(self, rows: DataFrame, scorer: Scorer, scope: Sequence[str]):
+        self.rows, self.scorer, self.scope = rows, scorer, scope
+        self.tasks = parallelism(rows.sparkSession)
+        fields, census = scorer.comparison.fields, Observation()
+        self.identity = F.struct(*scope, SIDE, *fields).alias("_tuple")
+        self.values = [*scope, SIDE, *fields, "_entry", "_copies"]
 
-    def __init__(self, rows: DataFrame, comparison: Comparison, scope: Sequence[str]):
-        census = Observation()
-        estimates = F.array(*[F.approx_count_distinct(field, 0.1) for field in comparison.fields])
-        observed = rows.observe(census, F.count("*").alias("size"), estimates.alias("values"))
+        distinct = rows.groupBy(self.identity).agg(F.count("*").alias("_copies"))
+        sketched = scorer.sketched(distinct.repartition(self.tasks, F.hash("_tuple")).select("_tuple.*", "_copies"))
         # A stored constant gives the whole table a block key that the optimizer cannot fold away.
-        self.rows = materialize(observed.withColumn("_table", F.lit(0)), "search")
-        self.scope = scope
-        self.comparison = comparison
-        self.size = census.get["size"]
-        self.variety = dict(zip(comparison.fields, census.get["values"]))
-
-    def pairs(self, measure: Measure) -> DataFrame:
-        """The scope, both ids, ``score_type`` and ``similarities`` of the pairs that pass, or all but do."""
-        keyed = self.by_keys(measure)
-        return keyed.pairs() if keyed else self._sweep(measure)
-
-    def by_keys(self, measure: Measure) -> KeyedSearch | None:
-        """The keyed search, if the measure and the cut allow one."""
-        plan = KeyPlan.of(self.comparison, measure, self.variety)
-        return plan and KeyedSearch(self.rows, self.comparison, measure, plan, self.scope)
-
-    def _sweep(self, measure: Measure) -> DataFrame:
-        """Scan equal anchor values in small tiles, and different ones in large tiles that keep values together."""
-        weighted = [field for field, weight in zip(self.comparison.fields, self.comparison.weights) if weight > 0]
-        anchor, table = min(weighted, key=self.variety.get), [*self.scope, "_table"]
-        near_rows = self._slice_rows(NEAR_SLICE_RATIO)
-
-        def equal() -> DataFrame:
-            by_value, keys = self.rows.withColumn("_anchor", F.coalesce(anchor, F.lit(""))), [*table, "_anchor"]
-            tiles = cut_into_tiles(by_value, keys, F.xxhash64("record_id"), near_rows)
-            return scan_tiles(tiles, keys, self.comparison, [measure]).drop("_anchor")
-
-        def different() -> DataFrame:
-            salted = Salter(self.rows, [anchor], near_rows).deal(self.rows)
-            tiles = cut_into_tiles(salted, table, F.xxhash64(anchor, "_salt"), self._slice_rows(1))
-            return scan_tiles(tiles, table, self.comparison, [measure], differing=anchor)
-
-        return DataFrame.unionByName(*concurrently(self.rows.sparkSession, different, equal)).drop("_table")
-
-    def _slice_rows(self, thinning: int) -> int:
-        """Slices as large as a task can hold, as long as every task still gets a few tiles."""
-        slices = math.sqrt(2 * TILES_PER_TASK * parallelism(self.rows.sparkSession))
-        return max(math.ceil(min(self.size / slices, MAX_ROWS_PER_SLICE) / thinning), ROWS_PER_SLICE)
+        numbered = sketched.withColumns({"_entry": F.monotonically_increasing_id(), "_table": F.lit(0)})
+        estimates = F.array(*[F.approx_count_distinct(field, 0.1) for field in fields])
+        stored = materialize(numbered.observe(census, F.count("*").alias("size"), estimates.alias("values")), "tuples")
+        self.tuples = scorer.for_join(stored).fillna(0, ["_entry"])
+        self.size, self.variety = census.get["size"], dict(zip(fields, census.get["values"]))
+
+    def members(self) -> DataFrame:
+        """Each ``record_id`` with the ``_entry`` of its tuple and a ``_slice`` of that tuple's copies, stored."""
+        entries = self.tuples.select(self.identity, "_entry", "_copies")
+        known = self.rows.select(self.identity, "record_id").join(entries, "_tuple")
+        dealt = F.pmod(F.xxhash64("record_id"), _slices("_copies")).alias("_slice")
+        return materialize(known.select("_entry", dealt, "record_id"), "members")
+
+    def keyed_joins(self, measure: Measure) -> list[DataFrame]:
+        """The joins of a search by keys; none if the measure or the cut does not allow one."""
+        plan = KeyPlan.of(self.scorer.comparison, measure, self.variety)
+        return plan.joins(self.tuples, self.size, self.scorer.sketches, self.scope) if plan else []
+
+    def passing(self, measure: Measure) -> DataFrame:
+        """The scope, the ``_entry`` and ``_copies`` of both tuples, and the scores of each pair that passes."""
+        values, may_pass = self.tuples.select(*self.values), self.scorer.may_pass(measure)
+        if joins := self.keyed_joins(measure):
+            paired = look_up([join.where(may_pass) for join in joins], values, self.scope)
+        else:
+            # Slices are as large as a task can hold, as long as every task still gets several tiles.
+            even = self.size / math.sqrt(2 * TILES_PER_TASK * self.tasks)
+            slice_rows = math.ceil(min(max(even, ROWS_PER_JOINED_SLICE), MAX_ROWS_PER_SLICE))
+            carrying = self.tuples.withColumn("_values", F.struct(*self.values))
+            tiled = pair_rows(carrying, [*self.scope, "_table"], "_entry", slice_rows)
+            paired = tiled.where(may_pass).selectExpr("a._values AS a", "b._values AS b")
+        copies = values.where(f"_copies > 1 AND {SIDE} = {WITHIN}").selectExpr("struct(*) AS a", "struct(*) AS b")
+        return self.scorer.passing(paired.union(copies), measure).selectExpr(
+            *[f"a.`{column}`" for column in self.scope],
+            *[f"{end}.{column} AS {column}_{end}" for end in "ab" for column in ("_entry", "_copies")],
+            *SCORES,
+        )
+
+
+def _record_pairs(tuple_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Replace two tuples by each pair of their records. Many copies come in slices, each two of which are dealt out."""
+    pairs = tuple_pairs
+    for end in "ab":
+        pairs = pairs.withColumn(f"_slice_{end}", F.explode(F.sequence(F.lit(0), _slices(f"_copies_{end}") - 1)))
+    pairs = pairs.repartition(parallelism(pairs.sparkSession), "_entry_a", "_slice_a")
+    for end, name in zip("ab", PAIR):
+        pairs = pairs.join(members.toDF(f"_entry_{end}", f"_slice_{end}", name), [f"_entry_{end}", f"_slice_{end}"])
+    return pairs.where("_entry_a != _entry_b OR record1_id < record2_id")
+
+
+def _slices(copies: str) -> Column:
+    return F.ceil(F.col(copies) / ROWS_PER_JOINED_SLICE)

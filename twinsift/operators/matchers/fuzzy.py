@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.evaluation import with_columns_once
 from twinsift.functions.scores import at_least, rounded
 from twinsift.functions.similarity import Comparison, Measure, known_measures
-from twinsift.operators.blocking import candidate_pairs, similar_candidates
+from twinsift.operators.blocking import similar_candidates
 from twinsift.operators.cleaning import comparable_columns
 from twinsift.operators.joins.similar_records import similar_pairs
 from twinsift.operators.pairs import Similarities, compared_values, scores_as_rows
@@ -46,18 +46,26 @@ def fuzzy_pairs(records: DataFrame, settings: MatchSettings, others: DataFrame |
     The records are matched with each other or, if given, with ``others``. The search is complete
     unless the settings have blocking rules.
     """
-    comparison = fuzzy_comparison(settings)
+    return passing_pairs(search_pairs(records, fuzzy_comparison(settings), settings, others), settings)
+
+
+def search_pairs(
+    records: DataFrame, comparison: Comparison, settings: MatchSettings, others: DataFrame | None = None
+) -> DataFrame:
+    """The pairs that pass a comparison under each enabled algorithm, with their ``similarities`` by field."""
     measures = fuzzy_measures(settings)
-    rules, scope = settings.blocking_rules, settings.scope
     records = comparable_columns(records, comparison.fields)
     if others is not None:
         others = comparable_columns(others, comparison.fields)
+    if settings.blocking_rules:
+        return similar_candidates(records, settings.blocking_rules, comparison, measures, others, settings.scope)
+    return similar_pairs(records, comparison, measures, others, settings.scope)
 
-    if not rules:
-        return _passing(similar_pairs(records, comparison, measures, others, scope), settings)
-    if others is None and not all(measure.texts for measure in measures):
-        return score_fuzzy(candidate_pairs(records, rules, comparison.fields, scope).drop("rules"), settings)
-    return _passing(similar_candidates(records, rules, comparison, measures, others, scope), settings)
+
+def passing_pairs(compared: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The rows whose ``similarities`` pass the fuzzy matcher's thresholds, with their rounded ``score`` instead."""
+    scored = with_columns_once(compared, {"score": _score(F.col("similarities"), settings)})
+    return scored.where("score IS NOT NULL").drop("similarities")
 
 
 def score_fuzzy(paired: DataFrame, settings: MatchSettings) -> DataFrame:
@@ -88,8 +96,3 @@ def _score(similarities: Column, settings: MatchSettings) -> Column:
         for place, threshold in enumerate(_thresholds(settings)):
             passes &= at_least(similarities[place], threshold)
     return F.when(passes, rounded(mean))
-
-
-def _passing(compared: DataFrame, settings: MatchSettings) -> DataFrame:
-    scored = with_columns_once(compared, {"score": _score(F.col("similarities"), settings)})
-    return scored.where("score IS NOT NULL").drop("similarities")

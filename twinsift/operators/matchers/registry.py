@@ -19,6 +19,7 @@ from twinsift.operators.matchers.equality import exact_pairs, normalized_pairs,
 from twinsift.operators.matchers.fuzzy import fuzzy_pairs, fuzzy_scores
 from twinsift.operators.matchers.graph import graph_pairs, graph_score
 from twinsift.operators.matchers.learned import learned_pairs
+from twinsift.operators.matchers.shared_search import fuzzy_search_covers_graph, shared_pairs
 from twinsift.operators.pairs import Similarities, compared_values, scores_as_rows
 from twinsift.session import concurrently
 from twinsift.settings import MatchSettings
@@ -122,26 +123,40 @@ def run_matcher(name: str, records: DataFrame, settings: MatchSettings) -> DataF
 
 
 def run_matchers(records: DataFrame, settings: MatchSettings, skip_failures: bool = False) -> MatcherRun:
-    """Run the chosen matchers side by side and store the pairs of each.
+    """Run the chosen matchers side by side and store their pairs.
 
-    With ``skip_failures``, a matcher that fails is reported and the others' pairs are kept.
+    The fuzzy and the graph matcher share one search where that finds the pairs of both. With ``skip_failures``,
+    a matcher that fails is reported and the others' pairs are kept.
     """
-    failures = {}
+    spark, names, failures = records.sparkSession, chosen_matchers(settings), {}
 
-    def attempt(name: str) -> DataFrame | None:
+    def alone(name: str) -> list[DataFrame]:
         try:
-            return materialize(run_matcher(name, records, settings), name)
+            return [materialize(run_matcher(name, records, settings), name)]
         except Exception as error:
             if not skip_failures:
                 raise
             logger.error("Matcher '%s' failed and is left out: %s", name, error)
             failures[name] = str(error)
-            return None
+            return []
 
-    results = concurrently(records.sparkSession, *[partial(attempt, name) for name in chosen_matchers(settings)])
-    if len(failures) == len(results):
+    def together() -> list[DataFrame]:
+        try:
+            if fuzzy_search_covers_graph(settings):
+                return [_labelled(pairs, name, settings) for name, pairs in shared_pairs(records, settings).items()]
+        except Exception as error:
+            if not skip_failures:
+                raise
+            logger.warning("The shared search failed, so each matcher searches alone: %s", error)
+        return sum(concurrently(spark, *[partial(alone, name) for name in shared]), [])
+
+    shared = [name for name in names if MATCHERS[name].search in (fuzzy_pairs, _search_graph)]
+    shared = shared if shared == ["fuzzy", "graph"] else []
+    searches = [partial(alone, name) for name in names if name not in shared] + [together] * bool(shared)
+    results = sum(concurrently(spark, *searches), [])
+    if not results:
         raise RuntimeError(f"Every matcher failed: {failures}")
-    return MatcherRun(reduce(DataFrame.unionByName, [pairs for pairs in results if pairs is not None]), failures)
+    return MatcherRun(reduce(DataFrame.unionByName, results), failures)
 
 
 def score_candidates(paired: DataFrame, settings: MatchSettings) -> DataFrame:

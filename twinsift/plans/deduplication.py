@@ -83,9 +83,9 @@ def _links(records: DataFrame, matching: MatchSettings, ensemble: EnsembleSettin
 
 
 def _any_fuzzy_score_matches(matching: MatchSettings, ensemble: EnsembleSettings) -> bool:
-    """Whether the final score is the mean of built-in fuzzy scores that each reach its threshold by themselves."""
+    """Whether the final score is the mean of fuzzy scores that each reach its threshold by themselves."""
     if chosen_matchers(matching) != ["fuzzy"] or matching.per_field_thresholds or matching.scope:
         return False
     weights = ensemble.weights()
-    all_count = all(measure.texts and weights.get(measure.score_type, 0) > 0 for measure in fuzzy_measures(matching))
+    all_count = all(weights.get(measure.score_type, 0) > 0 for measure in fuzzy_measures(matching))
     return ensemble.method == "simple" and all_count and round(fuzzy_comparison(matching).cut, 4) >= ensemble.threshold
