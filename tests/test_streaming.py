@@ -4,6 +4,7 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import brute_force, sample_tables
 from tests.support import ROUNDING, assert_same_table, keyed, run_sql
@@ -11,7 +12,6 @@ from twinsift.jobs import streams, streams_sql
 from twinsift.settings import VENDOR_BLOCKING_RULES, EnsembleSettings, MatchSettings, ReviewBands
 from twinsift.sources import tables
 from twinsift.sources.versioned_table import VersionedTable
-from twinsift.streaming.buckets import BucketedTable
 from twinsift.streaming.feed import CleanFeed, DoubleEntries, ScreenNewVendors, UpsertRecords
 from twinsift.streaming.reviews import ReviewVerdicts
 from twinsift.streaming.runner import Replay
@@ -110,12 +110,67 @@ def test_a_replay_delivers_every_row_once(spark, sample_dir):
     assert_same_table(spark.read.parquet(replay.inbox).toArrow(), feed.toArrow())
 
 
-def test_a_small_batch_reads_only_the_pages_of_its_buckets(spark, tmp_path, configure):
-    table = BucketedTable(VersionedTable(spark, str(tmp_path)), ["id"])
-    table.add(spark.range(1_000_000), 0)
-    configure("spark.sql.adaptive.enabled", "false")
-    found = table.lookup(spark.range(2))
-    assert sorted(found.collect()) == [(0,), (1,)]
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert "_bucket" in scan.toString()
-    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+@pytest.fixture
+def second_batch(spark, tmp_path, monkeypatch):
+    """Run a job on its history, then on new rows; return that batch's progress and the rows of the tables it read."""
+
+    def run(job, history, news):
+        read, scan = {}, VersionedTable._scan
+
+        def counting(table, writes):
+            read[table.path.rpartition("/")[2]] = scan(table, writes).count()
+            return scan(table, writes)
+
+        for delivery in (history, news):
+            inboxes = [str(tmp_path / f"inbox{number}") for number in range(len(delivery))]
+            for rows, inbox in zip(delivery, inboxes):
+                rows.write.mode("append").parquet(inbox)
+            with monkeypatch.context() as patch:
+                read.clear()
+                patch.setattr(VersionedTable, "_scan", counting)
+                sources = [spark.readStream.load(inbox, schema=rows.schema) for rows, inbox in zip(delivery, inboxes)]
+                query = job.start(*sources)
+                query.awaitTermination()
+        return query.lastProgress, read
+
+    return run
+
+
+def test_a_batch_of_replies_touches_only_the_state_of_its_own_payloads(spark, tmp_path, second_batch):
+    def replies(payloads):
+        timed = payloads.selectExpr("id AS payload_id", "id AS reply_id", "timestamp_seconds(id + 60) AS replied_at")
+        return timed.withColumn("reply_text", F.lit(sample_tables.ANSWER))
+
+    queued = spark.range(8000).selectExpr("id AS payload_id", "timestamp_seconds(id) AS queued_at")
+    lines = queued.withColumn("line", F.lit('{"scores": {"final_score": 0.8}}'))
+    job = ReviewVerdicts(spark, str(tmp_path / "job"), ReviewBands())
+    history, news = [lines, replies(spark.range(0))], [lines.limit(0), replies(spark.range(0, 8000, 4))]
+    progress, read = second_batch(job, history, news)
+    (state,) = progress.stateOperators
+    assert (read, progress.numInputRows, state.numRowsUpdated, state.numRowsTotal) == ({}, 2000, 2000, 16_000)
+    assert keyed(job.result().groupBy("status").count(), "status", "count") == {"answered": 2000, "overdue": 6000}
+
+
+def test_a_batch_of_links_reads_the_merges_but_not_the_members(spark, tmp_path, second_batch):
+    def links(records, partner):
+        return records.selectExpr("id AS record1_id", f"{partner} AS record2_id", "1D AS score")
+
+    history = links(spark.range(8000), "id - id % 4").union(links(spark.range(0, 8000, 80), "id + 8"))
+    job = ClusterUpdates(spark, str(tmp_path / "job"), 0.95)
+    _, read = second_batch(job, [history], [links(spark.range(1, 8000, 8), "id + 4")])
+    assert read == {"merges": 100}
+    sizes = keyed(job.result().groupBy("cluster_size").count(), "cluster_size", "count")
+    assert sizes == {16: 1600, 8: 6400}
+
+
+def test_a_batch_of_changes_does_not_scan_the_master_and_meets_all_of_a_large_block(spark, tmp_path, second_batch):
+    def vendors(numbers, ids):
+        values = ["if(id < 3000, 'chain', md5(string(id))) AS name", "id || ' mill road' AS address", "'oslo' AS city"]
+        times = "timestamp_seconds(id) AS changed_at"
+        return numbers.selectExpr("id AS change_id", f"{ids} AS record_id", "'upsert' AS change_type", times, *values)
+
+    settings = MatchSettings(blocking_rules=VENDOR_BLOCKING_RULES, algorithms=("levenshtein",))
+    job = ScreenNewVendors(spark, str(tmp_path / "job"), vendors(spark.range(20_000), "id"), settings)
+    progress, _ = second_batch(job, [vendors(spark.range(0), "-id")], [vendors(spark.range(2999, 4999), "-id")])
+    assert sorted(source.numInputRows for source in progress.sources) == [0, 2000]
+    assert job.result().count() == 3000 + 1999 and job.salts.read().count() == 1

@@ -46,6 +46,7 @@ class VersionedTable:
         self.precedence = precedence
         self.compact_after = compact_after
         self._schema: StructType | None = None
+        self._written: int | None = None
 
     @property
     def version(self) -> int | None:
@@ -55,8 +56,8 @@ class VersionedTable:
 
     @property
     def next_version(self) -> int:
-        """The lowest version that may still be written."""
-        latest = self.version
+        """The lowest version that may still be written. A writer that has written knows it without a listing."""
+        latest = self.version if self._written is None else self._written
         return 0 if latest is None else latest + 1
 
     def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
@@ -86,6 +87,10 @@ class VersionedTable:
         ranked = reduce(DataFrame.unionByName, parts).withColumn("_rank", F.row_number().over(best_first))
         return ranked.where("_rank = 1").drop("_rank", "_version")
 
+    def stream(self) -> DataFrame:
+        """The rows of the last finished write, as a stream that delivers them once."""
+        return self.spark.readStream.schema(self.read().schema).parquet(self._live_writes()[-1].folder)
+
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"No finished write in table {self.path}")
@@ -98,7 +103,7 @@ class VersionedTable:
         if check:
             check(self.spark.read.schema(rows.schema).parquet(folder))
         files.write_text(self.spark, f"{folder}/{MARKER}", "")
-        self._schema = rows.schema
+        self._schema, self._written = rows.schema, version
 
     def _live_writes(self) -> list[_Write]:
         """The last snapshot and the changes after it, one write per version."""

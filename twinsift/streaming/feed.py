@@ -7,13 +7,13 @@ from twinsift.functions.scores import mean_of_present, rounded
 from twinsift.operators.blocking import BLOCK, in_blocks
 from twinsift.operators.cleaning import clean_columns, clean_records
 from twinsift.operators.ensemble import best_scores
-from twinsift.operators.joins.blocks import pair_rows, with_sides
-from twinsift.operators.matchers.fuzzy import fuzzy_measures, fuzzy_pairs
+from twinsift.operators.joins.blocks import ROWS_PER_SLICE, pair_rows, with_sides
+from twinsift.operators.joins.scoring import Scorer
+from twinsift.operators.matchers.fuzzy import fuzzy_comparison, fuzzy_measures, passing_pairs
 from twinsift.operators.pairs import pair_equal
 from twinsift.operators.upserts import MASTER_COLUMNS, invalid_changes, winning_changes, with_change_status
 from twinsift.session import concurrently
 from twinsift.settings import MATCH_COLUMNS, MatchSettings
-from twinsift.streaming.buckets import BucketedTable
 from twinsift.streaming.runner import StreamJob
 from twinsift.workspace import materialize
 
@@ -80,32 +80,44 @@ class UpsertRecords(StreamJob):
 
 
 class ScreenNewVendors(StreamJob):
-    """Raises an alert for each master record that shares a block with a change and passes a fuzzy cut."""
+    """Raises an alert for each master record that shares a block with a change and passes a fuzzy cut.
+
+    The master is delivered once, as a second stream, and from then on lives in the keyed state of the join. A batch
+    looks up only the blocks of its own changes. A large block is dealt to several salts, all of which a change visits.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, master: DataFrame, settings: MatchSettings):
         super().__init__(spark, folder)
         if not settings.blocking_rules:
             raise ValueError("Screening needs blocking rules.")
         self.settings = settings
-        self.alerts = self.table("alerts")
-        self.blocks = BucketedTable(self.table("blocks"), BLOCK)
-        blocked = in_blocks(clean_records(master), settings.blocking_rules)
-        self.blocks.add(blocked.select(*BLOCK, "record_id", *MATCH_COLUMNS), 0)
+        self.scorer = Scorer(fuzzy_comparison(settings), fuzzy_measures(settings))
+        self.alerts, self.salts, self.blocks = self.table("alerts"), self.table("salts"), self.table("blocks")
+        known = clean_records(master).select("record_id", *MATCH_COLUMNS)
+        sizes = in_blocks(known, settings.blocking_rules).groupBy(*BLOCK).count().where(f"count > {ROWS_PER_SLICE}")
+        self.salts.add(sizes.selectExpr(*BLOCK, f"ceil(count / {ROWS_PER_SLICE}) AS _salts"), 0)
+        self.blocks.add(self._salted(known, "pmod(xxhash64(record_id), _salts)"), 0)
+
+    def _salted(self, records: DataFrame, salt: str) -> DataFrame:
+        blocked = in_blocks(self.scorer.sketched(records), self.settings.blocking_rules)
+        sized = blocked.join(self.salts.read(), BLOCK, "left").fillna({"_salts": 1})
+        return sized.selectExpr("* EXCEPT (_blocks, _salts)", f"{salt} AS _salt")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return _clean_changes(feed)
+        changes = self._salted(_clean_changes(feed), "explode(sequence(0, _salts - 1))")
+        met = changes.alias("a").join(self.blocks.stream().alias("b"), [*BLOCK, "_salt"])
+        return met.where(f"a.record_id != b.record_id AND ({self.scorer.may_pass()})").select(
+            "change_id",
+            F.col("b.record_id").alias("master_id"),
+            "a.record_id",
+            *[F.struct(*[f"{end}.{column}" for column in MATCH_COLUMNS]).alias(end) for end in "ab"],
+        )
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        entered = batch.withColumn("record_id", F.struct("change_id", "record_id"))
-        nearby = self.blocks.lookup(in_blocks(batch, self.settings.blocking_rules)).drop(*BLOCK).distinct()
-        known = nearby.withColumn("record_id", F.expr("struct(bigint(NULL) AS change_id, record_id)"))
-        scores = fuzzy_pairs(entered, self.settings, others=known).selectExpr(
-            "record1_id.change_id", "record2_id.record_id AS master_id", "record1_id.record_id", "score_type", "score"
-        )
-        score_types = [measure.score_type for measure in fuzzy_measures(self.settings)]
+        scores = passing_pairs(self.scorer.passing(batch.distinct()), self.settings)
+        score_types = [measure.score_type for measure in self.scorer.measures]
         alerts = (
-            scores.where("record_id != master_id")
-            .groupBy("change_id", "master_id", "record_id")
+            scores.groupBy("change_id", "master_id", "record_id")
             .agg(*best_scores(score_types))
             .withColumn("final_score", mean_of_present([F.col(kind) for kind in score_types]))
             .withColumn("final_score", rounded("final_score"))

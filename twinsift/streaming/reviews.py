@@ -1,60 +1,97 @@
 """The streaming job that joins queued pairs with the answers to them."""
 
-from datetime import timedelta
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from twinsift.operators.payloads import malformed_lines, parse_payloads, readable_payloads
-from twinsift.operators.review import doubtful_payloads, parse_replies
+from twinsift.operators.payloads import is_malformed, parse_payloads
+from twinsift.operators.review import banded_payloads, parse_replies
 from twinsift.session import concurrently
 from twinsift.settings import ReviewBands
-from twinsift.streaming.buckets import BucketedTable
 from twinsift.streaming.runner import StreamJob
-from twinsift.workspace import materialize
+
+LINE, ANSWER, MALFORMED = "line", "answer", "malformed"
+# Times are microseconds. No column is ever null, which would turn its numbers into floats in pandas.
+EVENT = ["kind", "at", "reply_id", "text"]
+NEWS = "payload_id bigint, queued bigint, kind string, at bigint, reply_id bigint, text string"
+STATE = "queued bigint, answers array<struct<at: bigint, reply_id: bigint, text: string>>"
 
 
 class ReviewVerdicts(StreamJob):
     """Gives each doubtful line the first valid reply within the deadline; until one arrives it is "overdue".
 
-    A reply may come at any time, even before its line. Both sides are therefore kept in tables rather
-    than in join state, and a batch decides anew just the payloads that it brings news about.
+    A reply may come at any time, even before its line. Each payload therefore has keyed state: its early replies,
+    and once its line is there, only the time of that and the best answer. A batch touches the state of its own
+    payloads and reads no stored table. Time is cut into periods as long as the deadline, and the period is part of
+    the key, which spreads a payload with very many replies. A line waits in its own period and in the next.
     """
 
     def __init__(self, spark: SparkSession, folder: str, bands: ReviewBands, deadline_seconds: int = 3600):
         super().__init__(spark, folder)
         self.bands = bands
-        self.deadline_seconds = deadline_seconds
-        self.queued = BucketedTable(self.table("queued"), ["payload_id"])
-        self.answers = BucketedTable(self.table("answers"), ["payload_id"])
+        self.deadline = deadline_seconds * 1_000_000
         self.quarantine = self.table("quarantine")
-        self.verdicts = self.table("verdicts", ["payload_id"])
+        self.verdicts = self.table("verdicts")
 
     def transform(self, lines: DataFrame, replies: DataFrame) -> DataFrame:
+        kind = F.when(is_malformed(), MALFORMED).when(F.col("is_readable") & (F.col("band") == "review"), LINE)
+        queued = banded_payloads(parse_payloads(lines), self.bands).withColumn("reply_id", F.lit(0))
         answers = parse_replies(replies).where("is_valid")
-        answers = answers.select("payload_id", F.struct("replied_at", "reply_id", "llm_verdict").alias("answer"))
-        return parse_payloads(lines).drop("record1", "record2").unionByName(answers, allowMissingColumns=True)
+        events = self._events(queued, kind, "queued_at", F.when(kind == MALFORMED, F.col("line")).otherwise("")).union(
+            self._events(answers, F.lit(ANSWER), "replied_at", F.to_json(F.array("llm_verdict")))
+        )
+        deadline = self.deadline
+
+        def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            news = [(key[0], *row) for row in _advance(chunks, state, deadline)]
+            if news:
+                yield pd.DataFrame(news, columns=["payload_id", "queued", *EVENT])
+
+        by_period = events.groupBy("payload_id", "period")
+        return by_period.applyInPandasWithState(update, NEWS, STATE, self.output_mode, GroupStateTimeout.NoTimeout)
+
+    def _events(self, rows: DataFrame, kind: Column, time: str, text: Column) -> DataFrame:
+        events = rows.withColumns({"kind": kind, "at": F.unix_micros(time), "text": text}).dropna(subset=EVENT)
+        own = F.expr(f"(at - pmod(at, {self.deadline + 1})) DIV {self.deadline + 1}")
+        periods = F.sequence(own, own + (F.col("kind") == LINE).cast("int"))
+        return events.select("payload_id", F.explode(periods).alias("period"), *EVENT)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        lines = batch.where("answer IS NULL").drop("answer")
-        answers = batch.where("answer IS NOT NULL")
-        queued = doubtful_payloads(readable_payloads(lines), self.bands).select("payload_id", "queued_at")
+        news = batch.withColumn("queued_at", F.timestamp_micros("queued"))
+        verdict = F.from_json("text", "array<string>")[0].alias("llm_verdict")
+        answer = F.when(F.col("kind") == ANSWER, F.struct("at", "reply_id", verdict)).alias("answer")
+        decided = news.where(F.col("kind") != MALFORMED).select("payload_id", "queued_at", answer)
+        malformed = news.where(F.col("kind") == MALFORMED).selectExpr("payload_id", "queued_at", "text AS line")
         concurrently(
-            self.spark,
-            lambda: self.queued.add(queued, version),
-            lambda: self.answers.add(answers.select("payload_id", "answer"), version),
-            lambda: self.quarantine.add(malformed_lines(lines), version),
+            self.spark, lambda: self.verdicts.add(decided, version), lambda: self.quarantine.add(malformed, version)
         )
-        self.verdicts.add(self._decide(materialize(self.queued.lookup(batch), "queued")), version)
-
-    def _decide(self, queued: DataFrame) -> DataFrame:
-        deadline = F.col("queued_at") + timedelta(seconds=self.deadline_seconds)
-        in_time = F.col("answer.replied_at").between(F.col("queued_at"), deadline)
-        status = F.when(F.isnull("answer"), "overdue").otherwise("answered")
-        answers = self.answers.lookup(queued).join(queued, "payload_id")
-        first_answers = answers.where(in_time).groupBy("payload_id").agg(F.min("answer").alias("answer"))
-        decided = queued.join(first_answers, "payload_id", "left").withColumn("status", status)
-        return decided.select("payload_id", "queued_at", "status", "answer.reply_id", "answer.llm_verdict")
 
     def result(self) -> DataFrame:
-        return self.verdicts.read()
+        best = self.verdicts.read().groupBy("payload_id", "queued_at").agg(F.min("answer").alias("answer"))
+        status = F.when(F.isnull("answer"), "overdue").otherwise("answered").alias("status")
+        return best.select("payload_id", "queued_at", status, "answer.reply_id", "answer.llm_verdict")
+
+
+def _advance(chunks: Iterator[pd.DataFrame], state: GroupState, deadline: int) -> Iterator[tuple]:
+    """Fold the events of one payload and period into its state, and yield what is new about it."""
+    queued, stored = state.get if state.exists else (None, [])
+    answers = list(map(tuple, stored))
+    before = queued, answers
+    for chunk in chunks:
+        arrived = set(answers)
+        for kind, at, reply_id, text in zip(*[chunk[name].tolist() for name in EVENT]):
+            if kind == ANSWER:
+                arrived.add((at, reply_id, text))
+            elif kind == LINE:
+                queued = at
+            else:
+                yield at, MALFORMED, at, reply_id, text
+        in_time = arrived if queued is None else {answer for answer in arrived if 0 <= answer[0] - queued <= deadline}
+        answers = sorted(in_time)[: None if queued is None else 1]
+    if (queued, answers) != before:
+        state.update((queued, answers))
+        if queued is not None:
+            yield (queued, ANSWER, *answers[0]) if answers else (queued, LINE, queued, 0, "")

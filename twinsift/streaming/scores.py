@@ -1,7 +1,12 @@
 """Streaming jobs over the scores that the matchers report."""
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from twinsift.functions.scores import PAIR, ordered_pair, rounded, usable
 from twinsift.operators.clustering.components import connected_components
@@ -9,7 +14,6 @@ from twinsift.operators.ensemble import best_scores, decide
 from twinsift.operators.joins.skew import with_group_summary
 from twinsift.operators.pairs import both_directions
 from twinsift.settings import EnsembleSettings
-from twinsift.streaming.buckets import BucketedTable
 from twinsift.streaming.runner import StreamJob
 from twinsift.workspace import materialize
 
@@ -71,40 +75,77 @@ class MatcherHourly(StreamJob):
 
 
 class ClusterUpdates(StreamJob):
-    """Keeps clusters current as links arrive. A batch clusters only its own links and the clusters they touch.
+    """Keeps clusters current as links arrive. A batch reads neither the earlier links nor the members.
 
-    Clusters only ever merge, so every membership that was once true still ties its record to the right
-    cluster, and the smallest id is the current one. Each is filed under its record and under its cluster.
+    A record's *home* is the smallest of itself and its partners in the first batch that links it. That never
+    changes, so it is keyed state, and is written to ``members`` once. A home is its own cluster until ``merges`` says
+    otherwise. Clusters only ever merge, so the smallest id filed for a home is the current one. A batch clusters the
+    links between its homes, and a merge rewrites the homes that move but not their records.
     """
 
     def __init__(self, spark: SparkSession, folder: str, link_from: float):
         super().__init__(spark, folder)
         self.link_from = link_from
-        self.by_record = BucketedTable(self.table("by_record"), ["record_id"])
-        self.by_cluster = BucketedTable(self.table("by_cluster"), ["cluster_id"])
+        self.members = self.table("members")
+        self.merges = self.table("merges")
 
     def transform(self, scores: DataFrame) -> DataFrame:
-        links = scores.where(usable("score") >= self.link_from).where("record1_id != record2_id")
-        return links.select(*ordered_pair())
+        linking = scores.where(usable("score") >= self.link_from).where("record1_id != record2_id")
+        links = linking.select(*ordered_pair())
+        offers = both_directions(links).selectExpr("record_id", "record1_id AS home")
+        by_record = offers.mapInArrow(_least_offers, offers.schema).groupBy("record_id")
+        kind = offers.schema["home"].dataType.simpleString()
+        schemas = f"record_id {kind}, home {kind}, is_new boolean", f"home {kind}"
+        homes = by_record.applyInPandasWithState(_settle, *schemas, self.output_mode, GroupStateTimeout.NoTimeout)
+        return homes.unionByName(links, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        first = version == 1
-        members = connected_components(batch).drop("cluster_size") if first else self._new_memberships(batch)
-        # The result is read from the table written last, so it never shows what the other lacks.
-        self.by_cluster.add(members, version)
-        self.by_record.add(members, version)
-
-    def _new_memberships(self, batch: DataFrame) -> DataFrame:
-        ties = self.by_record.lookup(both_directions(batch)).toDF(*PAIR)
-        merged = connected_components(ties.unionByName(batch).distinct()).drop("cluster_size")
-
-        # The id of a stored cluster stood in for all its members; they follow it if it has changed.
-        renamed = merged.where("record_id != cluster_id").toDF("cluster_id", "new_id")
-        moved = self.by_cluster.lookup(renamed).join(renamed, "cluster_id")
-        changed = moved.selectExpr("record_id", "new_id AS cluster_id").unionByName(merged)
-        return materialize(changed.distinct(), "memberships")
+        homes = batch.where("home IS NOT NULL").select("record_id", "home")
+        bridges = _renamed(batch.where("home IS NULL").select(*PAIR), homes)
+        # A member is written only once the merges of its home are.
+        self.merges.add(self._merges(materialize(bridges, "bridges")), version)
+        self.members.add(batch.where("is_new").select("record_id", "home"), version)
+
+    def _merges(self, bridges: DataFrame) -> DataFrame:
+        """The ``home`` and new ``cluster_id`` of all homes that these links between homes move."""
+
+        def absorbed(links: DataFrame) -> DataFrame:
+            moving = connected_components(links).where("record_id != cluster_id")
+            return moving.selectExpr("record_id AS home", "cluster_id")
+
+        if not self.merges.next_version:
+            return absorbed(bridges)
+        earlier = self.merges.read()
+        touched = earlier.join(both_directions(bridges).selectExpr("record_id AS home"), "home", "left_semi")
+        merged = absorbed(_renamed(bridges, materialize(touched.groupBy("home").agg(F.min("cluster_id")), "current")))
+        followers = earlier.join(merged.toDF("cluster_id", "new_id"), "cluster_id")
+        return merged.union(followers.select("home", "new_id"))
 
     def result(self) -> DataFrame:
-        members = materialize(self.by_record.read().groupBy("record_id").agg(F.min("cluster_id").alias("cluster_id")))
+        current = materialize(self.merges.read().groupBy("home").agg(F.min("cluster_id").alias("merged")), "current")
+        placed = self.members.read().join(current, "home", "left")
+        members = materialize(placed.selectExpr("record_id", "coalesce(merged, home) AS cluster_id"), "members")
         sized = with_group_summary(members, ["cluster_id"], F.count("*").alias("cluster_size"))
         return sized.select("record_id", "cluster_id", "cluster_size")
+
+
+def _least_offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pre-aggregate before the shuffle, so that a record with very many links sends few rows to its state."""
+    for batch in batches:
+        least = pa.table(batch).group_by("record_id").aggregate([("home", "min")])
+        yield from least.select(["record_id", "home_min"]).rename_columns(batch.schema.names).to_batches()
+
+
+def _settle(key: tuple, offers: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    least, is_new = min(home for chunk in offers for home in chunk["home"].tolist()), not state.exists
+    if is_new:
+        state.update((least,))
+    yield pd.DataFrame({"record_id": [key[0]], "home": [state.get[0]], "is_new": [is_new]})
+
+
+def _renamed(links: DataFrame, names: DataFrame) -> DataFrame:
+    """The distinct links between different ends, once each end has the new name that ``names`` may give it."""
+    for end in PAIR:
+        named = links.join(names.toDF(end, "_name"), end, "left")
+        links = named.withColumn(end, F.coalesce("_name", end)).drop("_name")
+    return links.where("record1_id != record2_id").select(*ordered_pair()).distinct()
