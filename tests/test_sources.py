@@ -134,7 +134,7 @@ def test_the_first_sheet_is_read_with_its_dates_and_numeric_ids(spark, tmp_path)
         write_workbook(tmp_path / f"{name}.xlsx", sheets, styles=styles, properties=properties)
     loaded = keyed(load_inputs(spark, [InputSettings(str(tmp_path), "Excel")], "id"), "record_id")
     assert {key: (row["edited"], row["terms"]) for key, row in loaded.items()} == {
-        9: (datetime(2024, 3, 1, 9, 15, 2, tzinfo=UTC), "30"),
+        9: (datetime(2024, 3, 1, 9, 15, 2, tzinfo=UTC), 30),
         10: (datetime(1904, 1, 2, tzinfo=UTC), None),
     }
 
@@ -146,6 +146,23 @@ def test_ids_stay_text_unless_all_are_plain_integers(spark, tmp_path, ids):
     assert keyed(loaded, "record_id", "name") == dict.fromkeys(ids, "2024-03-01")
 
 
+def test_a_column_takes_the_type_that_fits_its_values_in_all_files(spark, tmp_path):
+    columns = {
+        "whole": (["3", "", "-40"], [3, None, -40]),
+        "decimal": (["3", "-.5", "1e3"], [3.0, -0.5, 1000.0]),
+        "flag": (["TRUE", '""', "false"], [True, None, False]),
+        "gaps": (["", "", ""], [None] * 3),
+    }
+    odd_ones = ["007", "+47", "1d", "NaN", "1e999", str(2**70), "true", "1.5 "]
+    columns |= {f"text{number}": (["1", "2", odd],) * 2 for number, odd in enumerate(odd_ones)}
+    for row in range(3):
+        cells = [written[row] for written, _ in columns.values()]
+        (tmp_path / f"{row}.csv").write_text(f"id,{','.join(columns)}\n{row},{','.join(cells)}\n")
+    loaded = load_inputs(spark, [InputSettings(str(tmp_path))], "id").orderBy("record_id").drop("record_id")
+    assert loaded.toArrow().to_pydict() == {name: expected for name, (_, expected) in columns.items()}
+    assert [kind for _, kind in loaded.dtypes[:4]] == ["bigint", "double", "boolean", "string"]
+
+
 @pytest.mark.parametrize("multiline", [False, True])
 @pytest.mark.parametrize(
     "encoding, content, expected",
@@ -193,6 +210,27 @@ def test_a_run_is_published_whole_or_not_at_all_and_frees_its_intermediates(spar
         latest(tmp_path, "b")
 
 
+def test_a_path_of_its_own_holds_the_latest_published_rows_and_other_files_stay(spark, tmp_path):
+    places = {name: str(tmp_path / f"my {name}") for name in ("csv", "parquet")}
+
+    def run(size, parts):
+        outputs = Outputs(spark, "test", str(tmp_path), places)
+        outputs.csv(spark.range(0, size, 1, parts), "csv")
+        outputs.table(spark.range(0, size, 1, parts), "parquet")
+        return outputs
+
+    def found():
+        tables = [spark.read.load(path, name, header=True) for name, path in places.items()]
+        return [sorted(int(row.id) for row in table.collect()) for table in tables]
+
+    run(6, 3).publish()
+    (tmp_path / "my csv" / "_notes").write_text("mine")
+    second = run(2, 1)
+    assert found() == [list(range(6))] * 2
+    second.publish()
+    assert found() == [[0, 1]] * 2 and (tmp_path / "my csv" / "_notes").read_text() == "mine"
+
+
 def test_default_outputs_lie_outside_the_scratch_folder(spark):
     assert spark.sparkContext.applicationId not in Outputs(spark, "test").root
 

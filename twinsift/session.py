@@ -23,6 +23,8 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark and Python each hold a batch several times, and texts can be long.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # A run has hundreds of stages, and passes and stream batches repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",

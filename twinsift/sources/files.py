@@ -1,7 +1,13 @@
 """Small files and listings on any file system that Spark can reach."""
 
+import re
+from collections.abc import Mapping
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyarrow import fs
+from pyspark.sql import Row, SparkSession
+
+from twinsift.session import small_frame
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -55,3 +61,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
+
+
+def copy_all(spark: SparkSession, source_of: Mapping[str, str]) -> None:
+    """Write each target file with the content of its source. Tasks do the copying, through Arrow's file systems."""
+
+    def address(path: str) -> str:
+        file_system, location = locate(spark, path)
+        return re.sub("^s3[an]:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+
+    def copy(pair: Row) -> None:
+        fs.copy_files(pair.source, pair.target)
+
+    for folder in {target.rpartition("/")[0] for target in source_of}:
+        file_system, location = locate(spark, folder)
+        file_system.mkdirs(location)
+    pairs = [(address(source), address(target)) for target, source in source_of.items()]
+    small_frame(spark, pairs, "source string, target string").foreach(copy)

@@ -12,18 +12,21 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
-from functools import wraps
+from functools import partial, wraps
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from twinsift.functions.evaluation import named
+from twinsift.session import concurrently
 from twinsift.sources import files
-from twinsift.workspace import counted, shared_folder, temporary_tables
+from twinsift.workspace import counted, new_folder, shared_folder, temporary_tables
 
 logger = logging.getLogger(__name__)
 
+Save = Callable[[DataFrameWriter, str], None]
+
 # RFC 4180 quoting, with values and timestamps kept as they are.
 CSV_OPTIONS = {
     "header": True,
@@ -61,8 +64,9 @@ def flatten(rows: DataFrame) -> DataFrame:
 class Outputs:
     """The outputs of one run of a job. Without a ``root`` they go to a new folder beside the shared workspace.
 
-    ``places`` gives outputs a path of their own. A text is copied to exactly that path when the run is
-    published. A table goes to a folder for this run inside it, so that it overwrites no earlier one.
+    ``places`` gives outputs a path of their own, to which they are copied when the run is published. A text is one
+    file there. A table is a folder of numbered files, all of which each run writes anew, so the folder holds the
+    rows of the latest run and no others. Files with other names are left alone.
     """
 
     def __init__(self, spark: SparkSession, job: str, root: str | None = None, places: Mapping[str, str] | None = None):
@@ -74,11 +78,11 @@ class Outputs:
         self.places = places or {}
         self._written: dict[str, str] = {}
         self._texts: dict[str, str] = {}
+        self._tables: dict[str, tuple[StructType, Save]] = {}
 
     def path(self, name: str) -> str:
         """Where this run writes the named output."""
-        in_own_place = name in self.places and name not in self._texts
-        return f"{self.places[name]}/{self.run}" if in_own_place else f"{self.folder}/{name}"
+        return f"{self.folder}/{name}"
 
     def record(self, name: str) -> None:
         """Note that the named output is complete."""
@@ -88,20 +92,19 @@ class Outputs:
         """Put all recorded outputs in force at once, in place of those of the job's earlier runs."""
         for name in self._texts.keys() & self.places.keys():
             files.write_text(self.spark, self.places[name], self._texts[name])
+        concurrently(self.spark, *[partial(self._place, name) for name in self._tables.keys() & self.places.keys()])
         pointer = f"{self.root}/published/{self.job}/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}.json"
         files.write_new_text(self.spark, pointer, json.dumps(self._written, indent=2, sort_keys=True) + "\n")
 
     def table(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write Parquet and return a DataFrame that reads it."""
-        rows.write.parquet(self.path(name), partitionBy=list(partition_by))
-        self.record(name)
+        self._save(rows, name, partial(DataFrameWriter.parquet, partitionBy=list(partition_by)))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).to(rows.schema.toNullable())
 
     def csv(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> int:
         """Write CSV with a header and return the number of rows."""
         observed, observation = counted(rows)
-        observed.write.options(**CSV_OPTIONS).partitionBy(list(partition_by)).csv(self.path(name))
-        self.record(name)
+        self._save(observed, name, lambda to, path: to.options(**CSV_OPTIONS).partitionBy(list(partition_by)).csv(path))
         return observation.get["rows"]
 
     def csv_and_read(self, rows: DataFrame, name: str) -> tuple[DataFrame, int]:
@@ -112,8 +115,7 @@ class Outputs:
     def lines(self, rows: DataFrame, name: str) -> int:
         """Write a single text column, one line per row, and return the number of lines."""
         observed, observation = counted(rows)
-        observed.write.text(self.path(name))
-        self.record(name)
+        self._save(observed, name, DataFrameWriter.text)
         return observation.get["rows"]
 
     def json_lines(self, rows: DataFrame, name: str) -> int:
@@ -131,6 +133,22 @@ class Outputs:
         logger.info("%s: %s", self.job, json.dumps(figures, default=str))
         self.text(json.dumps(figures, indent=2, default=str) + "\n", "figures.json")
 
+    def _save(self, rows: DataFrame, name: str, save: Save) -> None:
+        save(rows.write, self.path(name))
+        self._tables[name] = rows.schema, save
+        self.record(name)
+
+    def _place(self, name: str) -> None:
+        """Copy a table to its own path. The numbered files there for which it has no rows get a table of none."""
+        place, parts = self.places[name], files.glob(self.spark, f"{self.path(name)}/part-*")
+        ending = f"twinsift.{parts[0].rpartition('.')[2]}"
+        spare = len(files.glob(self.spark, f"{place}/part-*-{ending}")) - len(parts)
+        if spare > 0:
+            (schema, save), blank = self._tables[name], new_folder(self.spark, "blank")
+            save(self.spark.createDataFrame([], schema).limit(0).write, blank)
+            parts += files.glob(self.spark, f"{blank}/part-*")[:1] * spare
+        files.copy_all(self.spark, {f"{place}/part-{number:05d}-{ending}": part for number, part in enumerate(parts)})
+
 
 def publishing(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Turn a job of ``(spark, data_dir, outputs)`` into one that takes an optional ``output_dir`` instead.
