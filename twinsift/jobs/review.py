@@ -8,7 +8,7 @@ from twinsift.functions.scores import PAIR
 from twinsift.jobs.inputs import cleaned_vendors, queued_lines, raw_replies
 from twinsift.operators import payloads, review
 from twinsift.operators.pairs import decided_pairs
-from twinsift.plans.reply_log import ReplyLog, recorded_replies
+from twinsift.plans.reply_log import ReplyLog
 from twinsift.plans.steps import write_verdicts
 from twinsift.session import concurrently, spread
 from twinsift.settings import VENDOR_COLUMNS, ReviewBands
@@ -121,10 +121,12 @@ def review_with_audit_trail(
     ``model`` the recorded replies are replayed, and nothing is called.
     """
     requests, size = materialize_counted(_requests(spark, data_dir).select("payload_id", *REQUEST), "requests")
-    respond = partial(ask_model, model=model) if model else recorded_replies(raw_replies(spark, data_dir))
     for stop_after in (size // 2, None):
         log = ReplyLog(spark, f"{outputs.root}/audited_replies", ["payload_id"])
-        replies = log.ask(requests, respond, stop_after=stop_after)
+        if model:
+            replies = log.ask(requests, partial(ask_model, model=model), stop_after=stop_after)
+        else:
+            replies = log.replay(requests, read_table(spark, data_dir, "review_replies"), stop_after)
     return outputs.table(review.audit_trail(requests, replies), "audit_trail")
 
 

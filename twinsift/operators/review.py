@@ -5,7 +5,7 @@ Requests and replies are ordinary tables, so a review can run live, in a batch e
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import with_columns_once
@@ -79,10 +79,14 @@ def doubtful_payloads(payloads: DataFrame, bands: ReviewBands) -> DataFrame:
     return banded_payloads(payloads, bands).where("band = 'review'").drop("band", "explanation")
 
 
+def prompt() -> Column:
+    """The question about a payload."""
+    return F.format_string(PROMPT, *[object_json(part, pretty="true", ignoreNullFields="true") for part in PARTS])
+
+
 def review_requests(payloads: DataFrame, bands: ReviewBands) -> DataFrame:
     """The doubtful payloads, each with the ``system_message`` and the ``prompt`` that ask for its verdict."""
-    prompt = F.format_string(PROMPT, *[object_json(part, pretty="true", ignoreNullFields="true") for part in PARTS])
-    return doubtful_payloads(payloads, bands).withColumns({"system_message": F.lit(SYSTEM_MESSAGE), "prompt": prompt})
+    return doubtful_payloads(payloads, bands).withColumns({"system_message": F.lit(SYSTEM_MESSAGE), "prompt": prompt()})
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:

@@ -126,7 +126,8 @@ class MatchSettings:
 
     With ``blocking_rules``, the fuzzy and graph matchers score only candidate pairs. Records are paired
     only if they are equal in the ``scope`` columns. With ``per_field_thresholds``, each field must
-    reach its own threshold too, and not just the mean reach the mean threshold.
+    reach its own threshold too, and not just the mean reach the mean threshold. The learned matcher
+    uses the model at ``model_path``, or else trains on ``labels_path`` with the ``learned_algorithms``.
     """
 
     fields: tuple[Field, ...] = tuple(Field(column) for column in MATCH_COLUMNS)
@@ -140,6 +141,8 @@ class MatchSettings:
     scope: tuple[str, ...] = ()
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
     labels_path: str | None = None
+    model_path: str | None = None
+    learned_algorithms: tuple[str, ...] = ALGORITHMS
 
     def fields_for(self, technique: str) -> list[Field]:
         """The fields marked for a technique; it is an error to run one that no field asks for."""
@@ -216,6 +219,7 @@ class ModelSettings:
     temperature: float = 0.0
     max_tokens: int | None = None
     timeout_seconds: float = 60.0
+    calls_per_minute: float | None = None
 
     def __post_init__(self):
         if not self.url or not self.api_key_env_var:
@@ -224,7 +228,10 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Everything that a full run needs. ``output_paths`` gives outputs, by name, a place outside the folder."""
+    """Everything that a run needs. ``output_paths`` gives outputs, by name, a place outside the folder.
+
+    A ``feed`` is read only by a scoring run, and ``payloads_path`` only by a review of an existing file.
+    """
 
     inputs: tuple[InputSettings, ...]
     output_folder: str | None = None
@@ -235,6 +242,9 @@ class RunSettings:
     bands: ReviewBands = ReviewBands()
     model: ModelSettings | None = None
     replies_path: str | None = None
+    feed: InputSettings | None = None
+    payloads_path: str | None = None
+    payload_columns: tuple[str, ...] = VENDOR_COLUMNS
     skip_failed_matchers: bool = False
     review: bool = True
     report: bool = True

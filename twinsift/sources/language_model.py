@@ -3,7 +3,7 @@
 import json
 import os
 import secrets
-import time
+import threading
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -13,18 +13,23 @@ from datetime import UTC, datetime
 from http import HTTPStatus
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from twinsift.session import parallelism
 from twinsift.settings import ModelSettings
+from twinsift.sources.rate_limit import RateLimiter, retry_after
 
 # Takes a system message and a prompt, and returns the text of the reply.
 LanguageModel = Callable[[str, str], str]
 
 REQUEST = ["system_message", "prompt"]
-REPLY = "reply_id bigint, replied_at timestamp, reply_text string, call_error string"
+REFUSAL = "refusal"
+REPLY = f"reply_id bigint, replied_at timestamp, reply_text string, call_error string, {REFUSAL} string"
+# An endpoint that asks one call to wait longer than this in all has run out of quota.
+MAX_WAIT_SECONDS = 600
 
 # Session setting: the fields of ModelSettings as a JSON object.
 MODEL_SETTING = "spark.twinsift.languageModel"
@@ -75,47 +80,77 @@ def configured_model(spark: SparkSession) -> HostedModel | None:
 
 
 def ask_with_retries(
-    model: LanguageModel, system_message: str, prompt: str, attempts: int = 3, pause: float = 1.0
+    model: LanguageModel,
+    system_message: str,
+    prompt: str,
+    attempts: int = 3,
+    pause: float = 1.0,
+    limiter: RateLimiter | None = None,
 ) -> tuple[str | None, str | None]:
     """The reply and None, or None and what went wrong. Transient failures are retried with growing pauses.
 
-    A ``PermissionError`` would fail every other call too, so it is raised.
+    A ``Retry-After`` is waited out and costs no attempt. Every pause holds back all calls that share the ``limiter``.
+    A refused key or an exhausted quota would fail every other call too, so it raises ``PermissionError``.
     """
-    for attempt in range(attempts):
+    limiter, failures, waited = limiter or RateLimiter(), 0, 0.0
+    while True:
+        limiter.wait()
         try:
             return model(system_message, prompt), None
         except PermissionError:
             raise
         except Exception as error:
-            if attempt + 1 == attempts or not _is_transient(error):
+            asked = retry_after(getattr(error, "headers", None))
+            failures, waited = failures + (not asked), waited + (asked or 0)
+            if failures >= attempts or not _is_transient(error):
                 return None, f"{type(error).__name__}: {error}"
-            time.sleep(pause * 2**attempt)
-    raise ValueError("At least one attempt is needed.")
+            if waited > MAX_WAIT_SECONDS:
+                raise PermissionError(f"The endpoint has asked to wait {waited:.0f} seconds for one call.") from error
+            limiter.hold(asked or pause * 2 ** (failures - 1))
 
 
 def ask_model(
-    requests: DataFrame, model: LanguageModel, tasks: int | None = None, calls_per_task: int = 4
+    requests: DataFrame,
+    model: LanguageModel,
+    tasks: int | None = None,
+    calls_per_task: int = 4,
+    calls_per_minute: float | None = None,
 ) -> DataFrame:
     """Replace each row's ``system_message`` and ``prompt`` by the ``REPLY`` columns.
 
-    A failed call has a ``call_error`` instead of a text. At most ``tasks`` times ``calls_per_task`` calls are
-    open at once. Every action on the result pays for the calls again, so write it once and read that.
+    A failed call has a ``call_error`` instead of a text. A task that the endpoint turns away for good returns the
+    replies it has, and a row with the ``refusal``, and asks no more. At most ``tasks`` times ``calls_per_task``
+    calls are open at once, and the tasks share ``calls_per_minute``, by default that of a hosted model's settings.
+    Every action on the result pays for the calls again, so write it once and read that.
     """
-    added = StructType.fromDDL(REPLY)
+    added, tasks = StructType.fromDDL(REPLY), tasks or parallelism(requests.sparkSession)
     schema, layout = StructType([*requests.drop(*REQUEST).schema, *added]), to_arrow_schema(added)
-
-    def call(system_message: str, prompt: str) -> tuple:
-        outcome = ask_with_retries(model, system_message, prompt)
-        return secrets.randbits(63), datetime.now(UTC), *outcome
+    rate = calls_per_minute or (model.settings.calls_per_minute if isinstance(model, HostedModel) else None)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        limiter, refused = RateLimiter(rate and rate / tasks), threading.Event()
+        # The tasks take turns, so that their first calls are no burst.
+        limiter.hold(limiter.interval * TaskContext.get().partitionId() / tasks)
+
+        def call(system_message: str, prompt: str) -> tuple | None:
+            if refused.is_set():
+                return None
+            try:
+                outcome = *ask_with_retries(model, system_message, prompt, limiter=limiter), None
+            except PermissionError as error:
+                refused.set()
+                outcome = None, None, str(error) or repr(error)
+            return secrets.randbits(63), datetime.now(UTC), *outcome
+
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                replies = zip(*pool.map(call, *batch.select(REQUEST).to_pydict().values()))
-                columns = [pa.array(values, kind) for values, kind in zip(replies, layout.types)]
-                yield pa.record_batch([*batch.drop_columns(REQUEST).columns, *columns], names=schema.names)
+                replies = list(pool.map(call, *batch.select(REQUEST).to_pydict().values()))
+                if any(replies):
+                    asked = batch.drop_columns(REQUEST).filter(pa.array(map(bool, replies)))
+                    columns = [pa.array(own, kind) for own, kind in zip(zip(*filter(None, replies)), layout.types)]
+                    yield pa.record_batch([*asked.columns, *columns], names=schema.names)
 
-    return requests.repartition(tasks or parallelism(requests.sparkSession), *requests.columns).mapInArrow(ask, schema)
+    return requests.repartition(tasks, *requests.columns).mapInArrow(ask, schema)
 
 
 def _is_transient(error: Exception) -> bool:
