@@ -1,6 +1,6 @@
 """Jobs that learn match probabilities, from people's labels or without any."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,13 @@ from twinsift.operators.classifier import PairClassifier
 from twinsift.operators.ensemble import SCORE_TYPES, decide, merge_scores
 from twinsift.operators.labels import judged_pairs, majority_labels, score_quality
 from twinsift.operators.matchers import learned
+from twinsift.operators.matchers.saved_model import LearnedMatcher
 from twinsift.operators.pairs import attach_records, decided_pairs
+from twinsift.plans.learned_runs import score_feed, train_model
 from twinsift.plans.steps import count_by
 from twinsift.session import concurrently
 from twinsift.settings import MATCH_COLUMNS, VENDOR_BLOCKING_RULES, EnsembleSettings, MatchSettings
+from twinsift.settings_file import packaged_settings
 from twinsift.sources.outputs import Outputs, publishing
 from twinsift.sources.tables import read_table
 from twinsift.workspace import materialize
@@ -43,17 +46,24 @@ def ml_match_pairs(spark: SparkSession, data_dir: str, outputs: Outputs) -> Data
     vendors = materialize(cleaned_vendors(spark, data_dir).select("record_id", *columns), "cleaned")
     training = labelled_vendors(spark, data_dir, vendors).where(learned.fold_of_pair() != 0)
 
-    def train() -> PairClassifier:
-        trained = learned.train_matcher(training, columns)
-        return PairClassifier.load(_save(trained, outputs), trained.features)
+    def train() -> LearnedMatcher:
+        return LearnedMatcher.load(spark, _save(LearnedMatcher.train(training, columns), outputs))
 
-    matcher, candidates = concurrently(spark, train, lambda: _candidate_features(vendors))
+    matcher, candidates = concurrently(spark, train, lambda: candidate_pairs(vendors, VENDOR_BLOCKING_RULES, columns))
     names = [F.col(f"record{end}.name").alias(f"name{end}") for end in (1, 2)]
-    scored = materialize(candidates.select(*PAIR, *names, matcher.probability().alias("ml_score")), "scored")
-    outputs.report(pairs_scored=outputs.csv(scored, "pairs"), weights=matcher.weights)
+    scored = materialize(matcher.score(candidates).select(*PAIR, *names, "ml_score"), "scored")
+    outputs.report(pairs_scored=outputs.csv(scored, "pairs"), weights=matcher.classifier.weights)
     return scored
 
 
+def score_feed_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train and save the learned matcher in one run; score the feed with it in a second that has no labels."""
+    training = packaged_settings("train_model.toml", data_dir=data_dir)
+    model_path = train_model(spark, replace(training, output_folder=output_dir))
+    scoring = packaged_settings("score_feed.toml", data_dir=data_dir, model_path=model_path)
+    return score_feed(spark, replace(scoring, output_folder=output_dir))[0]
+
+
 @publishing
 def cross_validate_pair_classifier(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """Score each labelled pair with a model that has not seen its fold, and report the quality per fold."""
@@ -128,7 +138,7 @@ def _candidate_features(vendors: DataFrame) -> DataFrame:
     return learned.with_features(candidate_pairs(vendors, VENDOR_BLOCKING_RULES, MATCH_COLUMNS), MATCH_COLUMNS)
 
 
-def _save(model: PairClassifier, outputs: Outputs) -> str:
+def _save(model: PairClassifier | LearnedMatcher, outputs: Outputs) -> str:
     model.save(outputs.path("model"))
     outputs.record("model")
     return outputs.path("model")

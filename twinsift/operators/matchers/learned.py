@@ -7,31 +7,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import PAIR, total
-from twinsift.functions.similarity import JARO_WINKLER, LEVENSHTEIN, TOKEN_SET
 from twinsift.operators.blocking import candidate_pairs
 from twinsift.operators.classifier import PairClassifier
 from twinsift.operators.cleaning import comparable_columns
 from twinsift.operators.labels import labelled_records
 from twinsift.operators.matchers.fuzzy import fuzzy_pairs
-from twinsift.operators.pairs import attach_records, both_values, with_ids_like
+from twinsift.operators.matchers.saved_model import LearnedMatcher, PairFeatures
+from twinsift.operators.pairs import attach_records, with_ids_like
 from twinsift.session import concurrently
 from twinsift.settings import MatchSettings
+from twinsift.sources import files
 from twinsift.workspace import materialize
 
-FEATURE_MEASURES = {"levenshtein": LEVENSHTEIN, "jaro_winkler": JARO_WINKLER, "token_set": TOKEN_SET}
 FOLDS = 5
 FEW_LABELS_REGULARIZATION = 0.02
 
 
 def feature_names(columns: Sequence[str]) -> list[str]:
     """The columns that :func:`with_features` adds."""
-    return [f"{column}_{name}" for column in columns for name in FEATURE_MEASURES]
+    return list(PairFeatures(columns).definition())
 
 
 def with_features(paired: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add every similarity of every column to pairs of cleaned records."""
-    similarities = [measure.compare(*both_values(name)) for name in columns for measure in FEATURE_MEASURES.values()]
-    return paired.withColumns(dict(zip(feature_names(columns), similarities)))
+    return PairFeatures(columns).transform(paired).drop("features")
 
 
 def fold_of_pair() -> Column:
@@ -39,26 +38,29 @@ def fold_of_pair() -> Column:
     return F.pmod("record2_id", F.lit(FOLDS)).cast("int")
 
 
-def train_matcher(labelled: DataFrame, columns: Sequence[str]) -> PairClassifier:
-    """Fit the matcher to paired records labelled ``is_same``."""
-    features = feature_names(columns)
-    examples = materialize(with_features(labelled, columns).select("is_same", *features), "examples")
-    return PairClassifier.fit(examples, features)
+def train_on_labels(records: DataFrame, settings: MatchSettings) -> LearnedMatcher:
+    """Fit the matcher to the fields marked fuzzy, on the labelled pairs at the settings' ``labels_path``."""
+    spark, columns = records.sparkSession, settings.columns_for("fuzzy")
+    if not settings.labels_path:
+        raise ValueError("The learned matcher needs a labels_path to train on, or the model_path of a saved model.")
+    labels = with_ids_like(spark.read.parquet(files.require(spark, settings.labels_path)), records)
+    labelled = labelled_records(labels, comparable_columns(records, columns), columns)
+    return LearnedMatcher.train(labelled, columns, settings.learned_algorithms)
 
 
 def learned_pairs(records: DataFrame, settings: MatchSettings) -> DataFrame:
-    """Train on the settings' labels and score the blocking candidates, or else the fuzzy matcher's pairs."""
-    columns = settings.columns_for("fuzzy")
-    if not settings.labels_path or settings.scope:
-        raise ValueError("The learned matcher needs a labels_path, and record ids that are unique without a scope.")
-    records = materialize(comparable_columns(records, columns), "records")
-    labels = with_ids_like(records.sparkSession.read.parquet(settings.labels_path), records)
-    matcher = train_matcher(labelled_records(labels, records, columns), columns)
+    """Score the blocking candidates, or else the fuzzy matcher's pairs, with the saved model or one trained now."""
+    if settings.scope:
+        raise ValueError("The learned matcher needs record ids that are unique without a scope.")
+    records, saved = materialize(records, "records"), settings.model_path
+    matcher = LearnedMatcher.load(records.sparkSession, saved) if saved else train_on_labels(records, settings)
+    matcher.require_fields(records)
+    records = comparable_columns(records, matcher.fields)
     if settings.blocking_rules:
-        candidates = candidate_pairs(records, settings.blocking_rules, columns)
+        candidates = candidate_pairs(records, settings.blocking_rules, matcher.fields)
     else:
-        candidates = attach_records(fuzzy_pairs(records, settings).select(*PAIR).distinct(), records, columns)
-    return with_features(candidates, columns).select(*PAIR, matcher.probability().alias("score"))
+        candidates = attach_records(fuzzy_pairs(records, settings).select(*PAIR).distinct(), records, matcher.fields)
+    return matcher.score(candidates).selectExpr(*PAIR, "ml_score AS score")
 
 
 def cross_validate(examples: DataFrame, features: Sequence[str]) -> DataFrame:
