@@ -65,6 +65,12 @@ def token_set(a, b):
     return max(_subsequence_ratio(s, x), _subsequence_ratio(s, y), _subsequence_ratio(x, y))
 
 
+@cache
+def bigram_dice(a, b):
+    first, second = ({text[at : at + 2] for at in range(max(len(text) - 1, 1))} for text in (a, b))
+    return 2 * len(first & second) / (len(first) + len(second))
+
+
 SIMILARITIES = {
     "levenshtein_score": levenshtein,
     "jaro_winkler_score": jaro_winkler,

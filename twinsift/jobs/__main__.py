@@ -12,6 +12,7 @@ from twinsift.jobs import (
     graph,
     learning,
     matching,
+    plugins,
     records,
     reporting,
     review,
@@ -22,7 +23,7 @@ from twinsift.plans.run_log import LOG_FORMAT
 from twinsift.session import build_session
 from twinsift.sources.outputs import Outputs
 
-MODULES = (runs, records, matching, graph, blocking, ensemble, review, clustering, learning, reporting, streams)
+MODULES = runs, plugins, records, matching, graph, blocking, ensemble, review, clustering, learning, reporting, streams
 
 
 def all_jobs() -> dict[str, Callable]:
