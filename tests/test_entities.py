@@ -91,6 +91,18 @@ def test_ids_through_a_split_a_merge_a_deletion_and_an_insertion(spark, last):
     assert succession.redirects.collect() == [(4, 5)] and succession.retired.collect() == [(last,)]
 
 
+@pytest.mark.parametrize("highest", [2, LARGEST_ID])
+def test_later_refreshes_never_give_out_a_retired_id_again(spark, highest):
+    entities, issued = small_frame(spark, [(1, 1), (2, highest)], "record_id bigint, entity_id bigint"), None
+    given = [1, highest]
+    for newcomers in ([], [3], [], [4]):
+        clusters = small_frame(spark, [(n, n) for n in [1, *newcomers]], "record_id bigint, cluster_id bigint")
+        succession = carry_over_ids(entities, clusters, issued)
+        entities, issued = succession.records.where("change != 'deleted'"), succession.issued
+        given += [row.entity_id for row in entities.where("change = 'inserted'").collect()]
+    assert len(given) == 4 and sorted(given) == sorted(keyed(issued, "entity_id"))
+
+
 def test_a_feed_that_merges_and_deletes_vendors(spark, tmp_path):
     names = {1: "Blue Heron", 2: "Red Fox Deli", 3: "Red Fox Deli", 4: "Zinc Works"}
     vendors = [{"record_id": key, "name": name, "address": name, "city": name} for key, name in names.items()]

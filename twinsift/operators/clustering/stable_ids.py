@@ -17,19 +17,21 @@ class Succession:
 
     ``records`` has ``record_id``, ``old_entity_id``, ``cluster_id``, ``inherited_id``, ``entity_id`` and
     ``change``. ``redirects`` leads each ``old_entity_id`` that was merged away to an ``entity_id``, and
-    ``retired`` lists those that have no record left.
+    ``retired`` lists those that have no record left. ``issued`` has every ``entity_id`` ever given out.
     """
 
     records: DataFrame
     redirects: DataFrame
     retired: DataFrame
+    issued: DataFrame
 
 
-def carry_over_ids(entities: DataFrame, clusters: DataFrame) -> Succession:
+def carry_over_ids(entities: DataFrame, clusters: DataFrame, issued: DataFrame | None = None) -> Succession:
     """Give new ``clusters`` (``record_id``, ``cluster_id``) the ids of old ``entities`` (``record_id``, ``entity_id``).
 
     An entity's heir is the cluster that holds most of its records. A cluster takes the id of the entity that
-    leaves it most records, or else an id that nothing has had. Ties go to the smaller id.
+    leaves it most records, or else an id that nothing has had. Ties go to the smaller id. Pass on the
+    ``issued`` ids of the last refresh, so that one that was retired or merged away is never given out again.
     """
     old = entities.selectExpr("record_id", "entity_id AS old_entity_id")
     records = materialize(old.join(clusters.select("record_id", "cluster_id"), "record_id", "full"), "records")
@@ -38,9 +40,10 @@ def carry_over_ids(entities: DataFrame, clusters: DataFrame) -> Succession:
     inherited = top_per_group(heirs, ["cluster_id"], [F.desc("count"), "old_entity_id"], 1, "rank")
 
     old_ids = materialize(old.select("old_entity_id").distinct(), "ids")
+    taken = old_ids if issued is None else materialize(old_ids.union(issued.select("entity_id")).distinct(), "taken")
     newcomers = clusters.select("cluster_id").distinct().join(inherited, "cluster_id", "left_anti")
     named = inherited.selectExpr("cluster_id", "old_entity_id AS inherited_id", "old_entity_id AS entity_id")
-    named = materialize(named.unionByName(_with_unused_ids(newcomers, old_ids), allowMissingColumns=True), "named")
+    named = materialize(named.unionByName(_with_unused_ids(newcomers, taken), allowMissingColumns=True), "named")
 
     change = (
         F.when(F.isnull("old_entity_id"), "inserted")
@@ -54,6 +57,7 @@ def carry_over_ids(entities: DataFrame, clusters: DataFrame) -> Succession:
         records=mapped.select(*records.columns, "inherited_id", "entity_id", change.alias("change")),
         redirects=merged.select("old_entity_id", "entity_id"),
         retired=old_ids.join(heirs, "old_entity_id", "left_anti"),
+        issued=named.where("inherited_id IS NULL").select("entity_id").union(taken),
     )
 
 
