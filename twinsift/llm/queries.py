@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from twinsift.llm.block_search import quantize, top_k_search
 from twinsift.llm.chat import rotate_perspectives, with_token_masks
 from twinsift.llm.chunk_dedup import remove_repeated_chunks
+from twinsift.llm.frames import store
+from twinsift.llm.hard_negatives import mine_hard_negatives
 from twinsift.llm.jaccard_join import near_duplicate_classes
 from twinsift.llm.mixing import cycled_weights, plan_mix
 from twinsift.llm.piece_model import PieceModel
@@ -15,8 +17,19 @@ from twinsift.llm.secret_scan import LEARNED, RULES, corpus_scanner, scan_secret
 from twinsift.llm.stages import SOURCE_WEIGHTS
 from twinsift.llm.suffix_dedup import remove_repeats
 from twinsift.llm.token_counts import UnigramModel, count_tokens
+from twinsift.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, seed_labels, train_url_classifier
+from twinsift.llm.vectors import is_complete
+from twinsift.llm.whitening import Centre, fit_whitening, identity_error, whiten
 from twinsift.sources.tables import read_table
 
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pre-tokens and tokens under a unigram model of the default vocabulary."""
@@ -92,6 +105,53 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every embedding whose id is divisible by 50.
+
+    An embedding whose id is divisible by 7 counts under the next of the ten labels.
+    """
+    label = F.expr("if(vec_id % 7 = 0, (label + 1L) % 10, label)")
+    embeddings = read_table(spark, data_dir, "embeddings").withColumn("label", label)
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 50 == 0, positives=5, negatives=3, window=(50, 95))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict by ``URL_RULES`` or, where none fits, by trees trained on the crawl's own seed labels."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, train_url_classifier(seed_labels(pages, URL_RULES)), URL_RULES).drop("url")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding, in whole steps of 1/1024 from an offset of 100,000, along its eight strongest components.
+
+    Beside the ``whitened`` value, a row has the share of variance that its component has ``explained``, the
+    embedding's exact ``deviation`` from the mean, and how far the covariance of all values is from the identity.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings").where(is_complete(F.col("embedding")))
+    steps = "transform(embedding, c -> floor(1024 * double(c)) + 100000) AS x"
+    vectors = store(embeddings.selectExpr("vec_id", steps), "vectors")
+    whitening = fit_whitening(vectors, "x", components=8)
+    described = whiten(vectors, whitening, "x").select("vec_id", _deviation(whitening.centre), "whitened")
+    whitened = store(described, "whitened")
+    explained = F.lit((whitening.variances / whitening.total_variance).tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.centre.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def _deviation(centre: Centre) -> Column:
+    """``n`` squared times the squared distance of ``x`` from the mean, a whole number; null if it leaves 64 bits."""
+    sums = f"cast(array({', '.join(map(str, centre.sums))}) AS array<bigint>)"
+    gaps = f"zip_with(x, {sums}, (own, total) -> try_subtract(try_multiply({centre.n}L, coalesce(own, 0)), total))"
+    return F.expr(f"aggregate({gaps}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap))) AS deviation")
+
+
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text", *more)
 

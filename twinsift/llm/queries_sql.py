@@ -47,3 +47,25 @@ SELECT doc_id, any_value(size) AS n_shingles, min(other_id) AS component_id, cou
 FROM reached JOIN sets USING (doc_id)
 GROUP BY doc_id
 """
+
+HARD_NEGATIVES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
+        list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS weights
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scored AS (
+    SELECT a.vec_id AS anchor_id, v.vec_id, a.label = v.label AS alike,
+        list_inner_product(a.weights, v.weights)::BIGINT AS score
+    FROM vectors a JOIN vectors v ON a.vec_id <> v.vec_id
+    WHERE a.vec_id % 50 = 0
+), positives AS (
+    SELECT * FROM scored WHERE alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""
