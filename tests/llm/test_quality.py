@@ -1,4 +1,7 @@
+import math
 import re
+import string
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -10,6 +13,7 @@ from twinsift.llm import queries
 from twinsift.llm.quality import QualityRules, jensen_shannon, judge_quality, language_profiles
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+CASELESS = {ord(letter): 0x5D0 + place % 27 for place, letter in enumerate(string.ascii_lowercase + "éö")}
 
 
 def base_measures(text):
@@ -21,6 +25,44 @@ def base_measures(text):
     return [*counts, repeats, len(words) < 20 or 100 * repeats > 30 * len(words)]
 
 
+def class_counts(text):
+    """Characters that are lower-case, upper-case, other letters, numbers, spaces, punctuation, symbols or else."""
+    places = {"Ll": 0, "Lu": 1, "Lt": 1, "L": 2, "M": 2, "N": 3, "Z": 4, "P": 5, "S": 6}
+    counts = [0] * 8
+    for character, times in Counter(text).items():
+        category = "Z" if character.isspace() else unicodedata.category(character)
+        counts[places.get(category, places.get(category[0], 7))] += times
+    return counts
+
+
+def word_counts(text):
+    return Counter(WORD.findall(text.encode().lower().decode()))
+
+
+def divergence(first, second):
+    shares = [(a / sum(first), b / sum(second)) for a, b in zip(first, second)]
+    return sum(share * math.log2(2 * share / sum(both)) for both in shares for share in both if share) / 2
+
+
+def judged_plainly(texts):
+    """The distances and the verdict of each of the texts of one language that has 50 words or more."""
+    sound = [text for text in set(texts) if not base_measures(text)[-1]]
+    usual = np.median([[1000 * count // len(text) for count in class_counts(text)] for text in sound], axis=0)
+    all_words = word_counts(" ".join(sound))
+    common = sorted(filter(str.isalpha, all_words), key=lambda word: (-all_words[word], word.encode()))[:24]
+
+    def histogram(words):
+        return [*[words[word] for word in common], words.total() - sum(words[word] for word in common)]
+
+    furthest = divergence(histogram(Counter("-")), histogram(all_words))
+    for text in texts:
+        if (words := word_counts(text)).total() >= 50:
+            by_characters = divergence(class_counts(text), usual)
+            by_words, chance = divergence(histogram(words), histogram(all_words)), 1 / (8 * words.total() * math.log(2))
+            strays = by_characters > 0.16**2 + 7 * chance or by_words > 0.55**2 * furthest + 24 * chance
+            yield text, (by_characters**0.5, by_words**0.5, not strays and text in sound)
+
+
 def test_distances_by_hand():
     distances = [jensen_shannon(np.array([4, 0]), np.array(other)) for other in ([1, 0], [0, 9], [1, 1])]
     assert distances == pytest.approx([0, 1, 0.557923], abs=1e-6)
@@ -34,7 +76,23 @@ def test_base_measures_equal_plain_counting(spark, documents, corpus_dir):
     assert not any(row["kept"] and row["base_failed"] for row in found.values())
 
 
-def test_verdicts_agree_with_held_out_labels(spark, generated_dir):
+def test_distances_and_verdicts_equal_plain_counting(spark, documents, corpus_dir):
+    found = keyed(queries.quality_verdicts(spark, corpus_dir), "doc_id")
+    for lang in ("en", "de", "es", "fr"):
+        own = {row["text"] or "": found[row["doc_id"]] for row in documents if row["lang"] == lang}
+        for text, expected in judged_plainly(own):
+            assert tuple(own[text].values())[-3:] == pytest.approx(expected)
+
+
+def test_copies_of_one_text_change_no_other_verdict(spark):
+    # The shouted text is made up for the test.
+    texts = [*[prose(200, seed) for seed in range(20)], prose(200, 99).upper().replace("THE", "BUY")]
+    alone, flooded = [keyed(judge_quality(frame(spark, texts + texts[-1:] * n)), "doc_id") for n in (0, 300)]
+    assert [row["kept"] for _, row in sorted(alone.items())] == [True] * 20 + [False]
+    assert all(flooded[doc_id] == row for doc_id, row in alone.items())
+
+
+def test_verdicts_agree_with_the_labels(spark, generated_dir):
     found = keyed(queries.quality_verdicts(spark, generated_dir), "doc_id")
     labels = [label for label in read_rows(generated_dir, "labels") if not found[label["doc_id"]]["base_failed"]]
     for quality, least_share in ((1, 0.99), (0, 0.9)):
@@ -50,7 +108,8 @@ def test_each_histogram_rejects_on_its_own_unless_a_guard_holds(spark):
         (-2, " ".join(keywords)): (False, True, True),
         (-3, " ".join(keywords[:30])): (True, True, False),
         (-4, " ".join("ABCDEFGHIJKLMNOPQRSTUVWXYZ")): (True, False, False),
-        (-5, prose(300, 1).upper(), "rare"): (True, False, False),
+        (-5, prose(300, 1).upper(), "rare"): (False, True, False),
+        (-7, prose(300, 1).translate(CASELESS), "rare"): (True, True, False),
         (-6, prose(60, 1)): (True, True, True),
     }
     docs = frame(spark, [*[prose(300, seed) for seed in range(2, 40)], *cases])

@@ -72,16 +72,18 @@ def judge_quality(
     ``n_repeat_words`` the words in 8-word windows that occur twice. ``base_failed`` texts are rejected, and
     so are those whose ``char_distance`` or ``word_distance`` is over its limit.
 
-    ``profiles`` default to the :func:`language_profiles` of the documents themselves. A distance is null,
-    and rejects nothing, if the text is too short or its ``lang`` has no profile; null is a language like any
-    other. Null and empty texts fail the base rules. Repeated rows get the same verdict, columns with these
-    names are replaced, and an empty table stays empty.
+    ``profiles`` default to the :func:`language_profiles` of the documents themselves. A text whose ``lang`` has none
+    is held against the pooled profile, by its characters alone; null is a language like any other. A distance is
+    null, and rejects nothing, if the text is too short for it. Null and empty texts fail the base rules. Repeated
+    rows get the same verdict and change no other, columns with these names are replaced, and an empty table stays
+    empty.
     """
     profiles = language_profiles(docs, rules) if profiles is None else profiles
-    as_text = profiles.select("lang", F.to_json(F.struct("char_shares", "words", "word_shares")).alias("profile"))
-    name = spare_name(docs, "profile")
-    profiled = attach(docs, as_text, {"lang": F.col("lang").cast("string")}, name)
-    return with_computed(profiled, _Judge(rules), VERDICT, text_bytes(), f"{name}.profile").drop(name)
+    as_text = F.to_json(F.struct("pooled", "char_shares", "words", "word_shares")).alias("profile")
+    name, pooled = spare_name(docs, "profile"), profiles.where("pooled").agg(F.max(as_text)).first()[0]
+    own = profiles.where("NOT pooled").select("lang", as_text)
+    profiled = attach(docs, own, {"lang": F.col("lang").cast("string")}, name)
+    return with_computed(profiled, _Judge(rules, pooled), VERDICT, text_bytes(), f"{name}.profile").drop(name)
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -91,20 +93,19 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 
 def language_profiles(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each ``lang`` with enough documents that pass the base rules, the histograms to expect of one.
+    """For each ``lang`` with enough distinct texts that pass the base rules, the histograms to expect of one.
 
     ``char_shares`` holds the median share of each character class, which a minority of junk cannot move.
     ``words`` are the most common words of letters only, ties in byte order, and ``word_shares`` their
-    shares of all words.
+    shares of all words. One more row is ``pooled``: it has the character shares of all languages, and no words.
     """
     use_small_batches(docs.sparkSession)
-    texts = docs.select(F.col("lang").cast("string"), text_bytes())
-    counted = texts.mapInArrow(partial(_count_batches, rules=rules), COUNTS)
+    counted = _distinct_texts(docs).mapInArrow(partial(_count_batches, rules=rules), COUNTS)
     counts = store(counted.groupBy("lang", "word", "char_class", "share").agg(F.sum("count").alias("count")), "counts")
 
-    medians = counts.where("word IS NULL").groupBy("lang", "char_class").agg(
-        (F.percentile("share", 0.5, F.col("count")) / SHARE_STEPS).alias("median"), F.sum("count").alias("documents")
-    )
+    shares = counts.where("word IS NULL")
+    median = (F.percentile("share", 0.5, F.col("count")) / SHARE_STEPS).alias("median")
+    medians = shares.groupBy("lang", "char_class").agg(median, F.sum("count").alias("documents"))
     words = counts.where("word IS NOT NULL").select("lang", F.col("word").cast("string"), "count")
     of_letters = words.where(F.col("word").rlike(r"\A[\p{L}\p{M}]{1,30}\z"))
     common = top_per_group(of_letters, ["lang"], [F.desc("count"), "word"], rules.common_words, "rank")
@@ -121,7 +122,9 @@ def language_profiles(docs: DataFrame, rules: QualityRules = QualityRules()) ->
     profiles = gathered.where(F.col("documents") >= rules.min_profile_documents).selectExpr(
         "lang", "char_shares", "common.word AS words", "transform(common.count, n -> n / total) AS word_shares"
     )
-    return store(profiles, "profiles")
+    in_order = F.expr("sort_array(collect_list(struct(char_class, median))).median AS char_shares")
+    pooled = shares.groupBy("char_class").agg(median).agg(in_order).withColumn("pooled", F.lit(True))
+    return store(profiles.withColumn("pooled", F.lit(False)).unionByName(pooled, allowMissingColumns=True), "profiles")
 
 
 def jensen_shannon(first: np.ndarray, second: np.ndarray) -> float:
@@ -162,8 +165,8 @@ class _CharacterClasses:
 class _Judge:
     """Computes the ``VERDICT`` of one text, given the profile of its language as JSON."""
 
-    def __init__(self, rules: QualityRules):
-        self.rules, self.classes = rules, _CharacterClasses()
+    def __init__(self, rules: QualityRules, pooled_profile: str | None):
+        self.rules, self.pooled_profile, self.classes = rules, pooled_profile, _CharacterClasses()
 
     def __call__(self, text: bytes, profile: str | None) -> tuple:
         words, characters = text.split(), self.classes.histogram(text)
@@ -172,10 +175,18 @@ class _Judge:
         repeats = repeated_words(words)
         failed = self.rules.fails_base(len(words), repeats)
         measures = (len(words), word_chars, _count_of(SYMBOLS, text), len(lines) - len(set(lines)), repeats, failed)
+        profile = profile or self.pooled_profile
         if profile is None:
             return *measures, None, None, not failed
 
-        rules, expected, found = self.rules, json.loads(profile), Counter(text.lower().split())
+        rules, expected = self.rules, json.loads(profile)
+        if expected["pooled"]:
+            own, usual = _any_script(characters), _any_script(expected["char_shares"])
+            distance = _distance(own, usual, rules.min_chars_to_compare)
+            rejected = failed or _exceeds(distance, rules.max_char_distance, len(own), len(words))
+            return *measures, distance, None, not rejected
+
+        found = Counter(text.lower().split())
         common = [found[word.encode()] for word in expected["words"]]
         word_counts = np.array([*common, len(words) - sum(common)])
         word_shares = [*expected["word_shares"], max(1 - sum(expected["word_shares"]), 0)]
@@ -190,6 +201,21 @@ class _Judge:
         return *measures, char_distance, word_distance, not rejected
 
 
+def _any_script(histogram: np.ndarray | list[float]) -> np.ndarray:
+    """Count caseless letters as lower-case ones, so that no language is rejected for its script."""
+    lower, upper, caseless, *others = histogram
+    return np.array([lower + caseless, upper, *others])
+
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each text of a language once. Only hashes, and the texts whose hash repeats, have to be grouped for that."""
+    texts = docs.select(F.col("lang").cast("string"), text_bytes().alias("text"))
+    hashed = texts.withColumn("digest", F.xxhash64("lang", "text"))
+    repeated = store(hashed.groupBy("digest").count().where("count > 1").select("digest"), "repeated")
+    single, copied = [hashed.join(repeated, "digest", how).drop("digest") for how in ("left_anti", "left_semi")]
+    return single.union(copied.distinct())
+
+
 def _distance(counts: np.ndarray, shares: list[float], min_length: int) -> float | None:
     comparable = counts.sum() >= max(min_length, 1) and any(shares)
     return jensen_shannon(counts, np.array(shares)) if comparable else None
