@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import string
 from itertools import product
 
 import pytest
@@ -31,6 +32,39 @@ BY_RULES = {
 }
 
 
+def scanned_plainly(text):
+    """The findings of the fixed rules, without regular expressions."""
+    lowered = text.encode().lower().decode()
+
+    def past(at, allowed, most=math.inf):
+        end = at
+        while end < len(text) and end - at < most and text[end] in allowed:
+            end += 1
+        return end
+
+    def assign(at):
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if lowered.startswith(name, at):
+                sign = past(past(at + len(name), "'\"", 1), " ")
+                start = past(past(sign + 1, " "), "'\"", 1)
+                end = past(start, string.ascii_letters + string.digits + "+/_.=-")
+                return (start, end) if past(sign, ":=", 1) > sign and end > start else (at, at)
+        return at, at
+
+    def access(at):
+        return at, past(at, string.ascii_uppercase + string.digits) if text.startswith("AKIA", at) else at
+
+    kinds = {"assign": (assign, 6), "access": (access, 20), "hex": (lambda at: (at, past(at, HEX)), 24)}
+    findings = []
+    for kind, (match, shortest) in kinds.items():
+        at = 0
+        while at < len(text):
+            start, end = match(at)
+            findings += [(start, f"{kind}:{start}:{end}")] * (end - start >= shortest)
+            at = max(end, at + 1)
+    return ",".join(span for _, span in sorted(findings, key=lambda finding: finding[0]))
+
+
 @pytest.fixture(scope="module")
 def scanner(spark):
     return learn_formats(common_formats(spark))
@@ -67,9 +101,32 @@ def test_the_job_keeps_rule_findings_and_adds_formats_that_the_corpus_teaches(sp
     found = keyed(queries.secret_spans(spark, data_dir), "doc_id")
     for number, spans in enumerate(BY_RULES.values()):
         counts = [spans.count(kind) for kind in ("assign", "access", "hex")]
-        assert list(found[number].values()) == [number, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans, 0]
+        digest = hashlib.sha256(spans.encode()).hexdigest()
+        assert list(found[number].values())[:-1] == [number, *counts, digest, spans, 0]
     assert found[len(BY_RULES)]["n_format"] == 2
     assert found[len(BY_RULES)]["spans"].startswith("format:4:29,format:")
+    taught, in_url = found[len(BY_RULES)]["secrets"]
+    assert taught["format"] == "assigned_secret" and in_url["format"] and min(taught["score"], in_url["score"]) >= 6
+
+
+def test_the_job_equals_a_scan_character_by_character(spark, documents, corpus_dir):
+    found = keyed(queries.secret_spans(spark, corpus_dir), "doc_id", "base_sha256")
+    expected = {row["doc_id"]: scanned_plainly(row["text"] or "") for row in documents}
+    assert found == {doc_id: hashlib.sha256(spans.encode()).hexdigest() for doc_id, spans in expected.items()}
+    assert any(expected.values()) and all(scanned_plainly(text or "") == spans for text, spans in BY_RULES.items())
+
+
+def test_formats_of_any_length_are_learned_and_rare_ones_are_reported(spark, caplog):
+    def draw(prefix, length, seed):
+        return prefix + "".join(random.Random(seed).choices("GHJKMNPQ23456789", k=length))
+
+    lengths = {"lng_": 300, "pin_": 6}
+    examples = [(prefix, True, draw(prefix, length, seed)) for prefix, length in lengths.items() for seed in range(20)]
+    harmless = [example for example in draw_examples(50, seed=0) if not example[1]]
+    scanner = learn_formats(small_frame(spark, [*examples, *harmless, ("seldom", True, HEX)], LABELLED))
+    found = scanner.find(" and ".join(draw(prefix, length, 99) for prefix, length in lengths.items()))
+    assert [finding[1:4] for finding in found] == [(0, 304, "lng_"), (309, 319, "pin_")]
+    assert "'seldom' from only 1" in caplog.text
 
 
 def test_redaction_with_nulls_repeated_rows_and_clashing_columns(spark, scanner):

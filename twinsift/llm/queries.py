@@ -53,7 +53,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's findings as ``kind:start:end``, their number by kind, and a digest of those by fixed rules."""
+    """Each document's findings as ``kind:start:end``, their number by kind, and a digest of those by fixed rules.
+
+    ``secrets`` has each finding with its likeliest format and that format's score.
+    """
 
     def listed(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -69,6 +72,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(by_rules), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
         number(LEARNED),
+        "secrets",
     )
 
 

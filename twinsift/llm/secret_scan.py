@@ -1,15 +1,17 @@
 """Find and redact credentials, by three fixed rules and by formats learned from labelled examples.
 
 The rules need a telling name or an exact shape. A learned format also finds a credential that stands
-alone: every long token is scored by all automata, and is a secret if a credential format explains it much
-better than any harmless one.
+alone: every token as long as the shortest credential is scored by all automata, and is a secret if a
+credential format explains it much better than any harmless one.
 """
 
+import logging
 import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from twinsift.llm.frames import text_bytes, with_computed
 from twinsift.llm.spans import merged_spans
 from twinsift.operators.ordering import top_per_group
 
+logger = logging.getLogger(__name__)
+
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # The fixed rules: a pattern, its group that holds the secret, and the least length of that.
 RULES = {
@@ -28,9 +32,6 @@ RULES = {
     "hex": (re.compile("[0-9a-f]{24,}"), 0, 24),
 }
 LEARNED = "format"
-MIN_CANDIDATE, MAX_EXAMPLE = 16, 256
-CANDIDATE = re.compile(f"[A-Za-z0-9+/_.-]{{{MIN_CANDIDATE},}}")
-PATH_STEP = re.compile(f"[^/.]{{{MIN_CANDIDATE},}}")
 FINDINGS = "secrets array<struct<kind: string, start: int, end: int, format: string, score: double>>"
 
 
@@ -51,7 +52,7 @@ class Scanner:
             if len(match[group]) >= shortest
         ]
         known = {(start, end) for _, start, end, _, _ in found}
-        for match in CANDIDATE.finditer(text):
+        for match in self._tokens.finditer(text):
             found += [finding for finding in self._learned(match[0], match.start()) if finding[1:3] not in known]
         return sorted(found, key=lambda finding: finding[1])
 
@@ -63,6 +64,19 @@ class Scanner:
             return None, None
         return kind, likelihood - max(automaton.log_likelihood(value) for automaton in self.harmless.values())
 
+    @cached_property
+    def _tokens(self) -> re.Pattern:
+        return self._runs_of("[A-Za-z0-9+/_.-]")
+
+    @cached_property
+    def _path_steps(self) -> re.Pattern:
+        return self._runs_of("[^/.]")
+
+    def _runs_of(self, characters: str) -> re.Pattern:
+        """No format fits a run that is shorter than all its examples."""
+        shortest = min((automaton.shortest for automaton in self.secret.values()), default=1)
+        return re.compile(f"{characters}{{{max(shortest, 1)},}}")
+
     def _learned(self, token: str, start: int) -> Iterator[tuple]:
         """The token without the dots around it, if that is a secret, or else its steps as a path that are."""
         start, token = start + len(token) - len(token.lstrip(".")), token.strip(".")
@@ -70,7 +84,7 @@ class Scanner:
         if kind and score >= self.min_score:
             yield LEARNED, start, start + len(token), kind, score
             return
-        for step in PATH_STEP.finditer(token):
+        for step in self._path_steps.finditer(token):
             if step[0] != token:
                 yield from self._learned(step[0], start + step.start())
 
@@ -78,10 +92,10 @@ class Scanner:
 def learn_formats(labelled: DataFrame, max_examples: int = 500, min_examples: int = 8) -> Scanner:
     """Infer one automaton for each kind of ``labelled`` (``kind``, ``is_secret``, ``value``).
 
-    A kind is fitted on ``max_examples`` distinct values at most, chosen by hash, and left out if it has
-    fewer than ``min_examples``. Rows with a null, and values over ``MAX_EXAMPLE`` characters, are no examples.
+    A kind is fitted on ``max_examples`` distinct values at most, chosen by hash, whatever their length. One with
+    fewer than ``min_examples`` is left out with a warning. Rows with a null are no examples.
     """
-    usable = labelled.select("kind", "is_secret", "value").dropna().where(F.length("value") <= MAX_EXAMPLE).distinct()
+    usable = labelled.select("kind", "is_secret", "value").dropna().distinct()
     sample = top_per_group(usable, ["kind", "is_secret"], [F.xxhash64("value"), "value"], max_examples, "rank")
     examples = defaultdict(list)
     for kind, is_secret, value, _ in sorted(sample.collect()):
@@ -90,19 +104,24 @@ def learn_formats(labelled: DataFrame, max_examples: int = 500, min_examples: in
     for (kind, is_secret), values in examples.items():
         if len(values) >= min_examples:
             formats[is_secret][kind] = infer_automaton(values)
+        else:
+            logger.warning("Not learning the format '%s' from only %d examples", kind, len(values))
     if not formats[False]:
         raise ValueError("Secrets are scored against harmless strings, so at least one kind must be harmless.")
     return Scanner(formats[True], formats[False])
 
 
-def assigned_values(docs: DataFrame) -> DataFrame:
-    """Label the corpus's own formats: the long values of letters and digits that it assigns to a secret's name."""
+def assigned_values(docs: DataFrame, min_length: int = 16) -> DataFrame:
+    """Label the corpus's own formats: the values of letters and digits that it assigns to a secret's name.
+
+    Those below ``min_length`` are mostly passwords that people chose. The rules find them, but they have no format.
+    """
     matches = docs.select(F.explode(F.regexp_extract_all("text", F.lit(ASSIGNMENT), 0)).alias("match"))
     name, value = [F.regexp_extract("match", ASSIGNMENT, group) for group in (1, 2)]
     labelled = matches.select(
         F.concat(F.lit("assigned_"), F.lower(name)).alias("kind"), F.lit(True).alias("is_secret"), value.alias("value")
     )
-    return labelled.where(f"length(value) >= {MIN_CANDIDATE} AND value RLIKE '[0-9]' AND value RLIKE '[A-Za-z]'")
+    return labelled.where(f"length(value) >= {min_length} AND value RLIKE '[0-9]' AND value RLIKE '[A-Za-z]'")
 
 
 def corpus_scanner(docs: DataFrame) -> Scanner:
