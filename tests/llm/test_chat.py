@@ -1,12 +1,13 @@
 import sentencepiece
 
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_survive, with_clashing_columns
 from tests.support import keyed, read_rows, rows_of
 from twinsift.llm import queries
 from twinsift.llm.chat import rotate_perspectives, with_token_masks
 from twinsift.session import small_frame
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
+SPANS = "array<struct<start: int, end: int>>"
 EXAMPLE = ("conv_id", "part", "assistant")
 # These conversations are made up for the tests.
 MEETING = [
@@ -19,7 +20,13 @@ MEETING = [
 
 
 def learned(row):
-    return [row["text"].encode()[span["start"] : span["end"]].decode() for span in row["loss_spans"]]
+    data = row["text"].encode()
+    return [data[span["start"] : span["end"]].decode() for span in row["loss_spans"]]
+
+
+def rendered_plainly(messages, assistant):
+    roles = {"system": "system", assistant: "assistant"}
+    return "".join(f"<|im_start|>{roles.get(name, f'user name={name}')}\n{text}<|im_end|>\n" for name, text in messages)
 
 
 def test_each_participant_becomes_the_assistant_once(spark):
@@ -51,6 +58,30 @@ def test_the_job_learns_every_message_exactly_once(spark, generated_dir, model):
         assert library.decode(masked) == "".join(expected[example])
 
 
+def test_the_job_equals_plain_rendering(spark, generated_dir):
+    conversations = {}
+    for turn in sorted(read_rows(generated_dir, "conversations"), key=lambda turn: turn["turn"]):
+        conversations.setdefault(turn["conv_id"], []).append((turn["role"], turn["text"]))
+    views = {(conv, 0, name) for conv, messages in conversations.items() for name, _ in messages if name != "system"}
+    found = keyed(queries.chat_perspectives(spark, generated_dir), EXAMPLE, "text")
+    assert found == {view: rendered_plainly(conversations[view[0]], view[2]) for view in views}
+
+
+def test_a_hundred_thousand_turns(spark):
+    turns = spark.range(100_000).selectExpr("1 AS conv_id", "id AS turn", "'p' || id % 2 AS role", "'é' || id AS text")
+    row = keyed(rotate_perspectives(turns), "assistant")["p1"]
+    assert row["text"] == rendered_plainly([(f"p{n % 2}", f"é{n}") for n in range(100_000)], "p1")
+    assert learned(row) == [f"é{n}<|im_end|>" for n in range(1, 100_000, 2)]
+
+
+def test_masks_of_null_and_long_texts_repeated_rows_and_clashing_columns(spark, model):
+    long = ("word " * 50_000, [(4, 10**6)])
+    examples = small_frame(spark, [(None, None), ("a", None), long, long], f"text string, loss_spans {SPANS}")
+    found = rows_of(with_token_masks(with_clashing_columns(examples, "ids", "loss_mask"), model))
+    assert [(len(row["ids"]), sum(row["loss_mask"])) for row in found] == [(2, 0), (3, 0), *[(50_003, 50_001)] * 2]
+    assert_clashing_columns_survive(found, "ids", "loss_mask")
+
+
 def test_a_long_conversation_continues_in_bounded_parts(spark):
     turns = [(conv, 1000 * n, f"p{n % 3}", str(n)) for conv in (None, 5) for n in range(25)] * 2 + MEETING
     found = keyed(rotate_perspectives(small_frame(spark, turns, TURNS), messages_per_part=8), EXAMPLE)

@@ -13,7 +13,6 @@ from twinsift.llm.pieces import PieceEncoder
 from twinsift.operators.ordering import with_position
 
 SYSTEM, UNNAMED = "system", "unknown"
-SPANS = "array<struct<start: int, end: int>>"
 
 
 @dataclass(frozen=True)
@@ -96,7 +95,11 @@ def rotate_perspectives(
 
 
 def with_token_masks(examples: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``ids`` of each rendered text and a ``loss_mask``, true for the pieces that begin in a loss span."""
+    """Add the ``ids`` of each rendered text and a ``loss_mask``, true for the pieces that begin in a loss span.
+
+    A null text is empty, null spans mask nothing, and a long text is encoded whole. Repeated rows stay repeated,
+    columns with these names are replaced, and an empty table stays empty.
+    """
     encode = PieceEncoder(model)
 
     def mask(text: bytes, spans: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
@@ -130,12 +133,19 @@ def _with_parts(messages: DataFrame, messages_per_part: int | None) -> DataFrame
 
 
 def _loss_spans(blocks: Column) -> Column:
-    def advance(so_far: Column, block: Column) -> Column:
-        start = so_far["size"] + F.octet_length(block["header"])
-        end = start + F.octet_length(block["body"])
-        extended = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(block["own"], extended).otherwise(so_far["spans"])
-        return F.struct((end + 1).alias("size"), spans.alias("spans"))
-
-    nothing = F.struct(F.lit(0).alias("size"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(blocks, nothing, advance)["spans"]
+    def span(block: Column, after_line_break: Column) -> Column:
+        end = after_line_break - 1
+        return F.when(block["own"], F.struct((end - F.octet_length(block["body"])).alias("start"), end.alias("end")))
+
+    sizes = F.transform(blocks, lambda block: F.octet_length(block["header"]) + F.octet_length(block["body"]) + 1)
+    return F.array_compact(F.zip_with(blocks, _running_totals(sizes), span))
+
+
+def _running_totals(sizes: Column) -> Column:
+    """Each step adds the total that ends twice as far back. A fold would copy its growing array for every entry."""
+
+    def widen(totals: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(totals, lambda own, place: own + F.coalesce(F.get(totals, place - reach), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(sizes)).cast("int")), sizes, widen)
