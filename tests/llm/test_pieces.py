@@ -11,7 +11,7 @@ from tests.llm.corpus import assert_clashing_columns_survive, frame, with_clashi
 from tests.support import keyed, rows_of
 from twinsift.llm import piece_model, queries
 from twinsift.llm.piece_model import PieceModel, field, fields
-from twinsift.llm.pieces import PieceEncoder, decode_pieces, encode_pieces
+from twinsift.llm.pieces import PieceEncoder, decode_pieces, encode_pieces, round_trip
 
 FRAGMENTS = [*" \t\n\0aeé▁ﬁ㍿Ａ①΅ ​�🫠漢ｶﾞ", "   ", " the", "ing", "<s>", "<ＸY>", " word" * 60]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join)
@@ -57,7 +57,18 @@ def test_the_job_equals_the_library(spark, documents, corpus_dir, model):
         ids = library.encode(row["text"] or "", add_bos=True, add_eos=True)
         contents = [struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode()]
         digests = [hashlib.sha256(content).hexdigest() for content in contents]
-        assert list(found[row["doc_id"]].values()) == [row["doc_id"], len(ids), *digests]
+        *summary, offsets = found[row["doc_id"]].values()
+        assert summary == [row["doc_id"], len(ids), *digests]
+        spans = library.encode_as_offset_mapping((row["text"] or "").encode())["offsets"]
+        assert list(pairwise(offsets))[1:-1] == spans
+
+
+def test_a_round_trip_of_nulls_repeated_rows_and_clashing_columns(spark, model):
+    docs = with_clashing_columns(frame(spark, [(None, "é"), (1, "twice"), (1, "twice"), (2, None)]), "decoded")
+    found = rows_of(round_trip(docs, model))
+    assert [row["decoded"] for row in found] == ["é", "twice", "twice", ""]
+    assert_clashing_columns_survive(found, "decoded")
+    assert round_trip(frame(spark, []), model).select("decoded").collect() == []
 
 
 def test_spans_tile_the_text_and_decoding_restores_it(spark, model):

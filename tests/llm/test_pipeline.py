@@ -42,5 +42,12 @@ def test_a_stage_takes_nulls_long_texts_repeated_rows_and_clashing_columns(spark
     assert_clashing_columns_survive(found)
 
 
+def test_encoding_replaces_columns_named_like_its_results(spark):
+    docs = with_clashing_columns(frame(spark, ["a"]), "ids", "offsets", "n_tokens")
+    found = rows_of(dict(corpus_pipeline.STAGES)["piece_encoding"](spark, docs, ""))
+    assert [(row["offsets"], row["n_tokens"]) for row in found] == [([0, 0, 1, 1], 3)]
+    assert_clashing_columns_survive(found, "ids", "offsets", "n_tokens")
+
+
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus.write_documents([], tmp_path)).select("ids").collect() == []

@@ -100,12 +100,16 @@ def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of piece ids, a digest of them, and a digest of the text that they decode to."""
+    """Each document's number of piece ids, a digest of them, and a digest of the text that they decode to.
+
+    Piece ``i`` stands for the document's bytes from entry ``i`` of ``offsets`` up to the next.
+    """
     return round_trip(_documents(spark, data_dir), PieceModel.load()).selectExpr(
         "doc_id",
         "length(packed_ids) DIV 4 AS n_tokens",
         "sha2(packed_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
+        "offsets",
     )
 
 
