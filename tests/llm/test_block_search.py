@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, read_rows, run_sql
 from twinsift.llm import queries
 from twinsift.llm.block_search import Segment, quantize, top_k_search
 from twinsift.llm.queries_sql import BEST_INNER_PRODUCTS_SQL
@@ -40,9 +40,15 @@ def test_most_blocks_are_skipped_among_clusters_in_any_order():
     assert segment.blocks_scored <= 10 * 100
 
 
-def test_the_job_equals_its_sql(spark, generated_dir):
-    found = queries.best_inner_products(spark, generated_dir)
-    assert_same_table(found.toArrow(), run_sql(BEST_INNER_PRODUCTS_SQL, generated_dir))
+def test_the_job_equals_its_sql_and_brute_force(spark, generated_dir):
+    found = queries.best_inner_products(spark, generated_dir).toArrow()
+    assert_same_table(found, run_sql(BEST_INNER_PRODUCTS_SQL, generated_dir))
+    rows, expected = read_rows(generated_dir, "embeddings"), []
+    vectors = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in rows}
+    for query in sorted(n for n in vectors if n % 50 == 0):
+        ranked = sorted((-math.sumprod(vectors[query], vectors[n]), n) for n in vectors if n != query)
+        expected += [(query, rank, n, -loss) for rank, (loss, n) in enumerate(ranked[:5], 1)]
+    assert sorted(tuple(row.values()) for row in found.to_pylist()) == expected
 
 
 def test_odd_vectors_repeated_ids_ties_and_clashing_columns(spark):

@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -16,6 +17,22 @@ def chunks(text):
     return [text[start:end] for start, end in pairwise(chunk_borders(text, 16, 256))]
 
 
+def chunked_plainly(text):
+    """Cut after each byte whose cost is the first lowest within 16 on both sides, and at least every 256 bytes."""
+    gear, costs, rolled = [xxhash.xxh3_64_intdigest(bytes([byte])) for byte in range(256)], [], 0
+    for byte, following in pairwise(text):
+        rolled = (2 * rolled + gear[byte]) % 2**16
+        costs.append((following >> 6 == 2, byte > 32, rolled))
+    dips = (at for at in range(16, len(costs) - 16) if costs[at - 1] > costs[at] <= costs[at + 1])
+    cuts = [at + 1 for at in dips if min(costs[at - 16 : at]) > costs[at] <= min(costs[at + 1 : at + 17])]
+    borders = [0]
+    for cut in [*cuts, len(text)]:
+        while cut - borders[-1] > 256:
+            borders.append(min(range(borders[-1] + 128, borders[-1] + 256), key=costs.__getitem__) + 1)
+        borders.append(cut)
+    return [text[start:end] for start, end in pairwise(borders)]
+
+
 def test_the_gear_hash_rolls():
     data, rolled = np.frombuffer(prose(50, 0).encode(), np.uint8), 0
     for byte, computed in zip(data, gear_hashes(data)):
@@ -42,7 +59,7 @@ def test_the_job_equals_a_sequential_pass(spark, documents, corpus_dir):
     assert len(found) == len(documents)
     for row in sorted(documents, key=lambda row: row["doc_id"]):
         kept, marks = bytearray((row["text"] or "").encode()), bytearray()
-        for chunk in chunks(bytes(kept)):
+        for chunk in chunked_plainly(bytes(kept)):
             marks += (b"x" if chunk in seen else b"-") * len(chunk)
             seen.add(chunk)
         runs = list(re.finditer(b"x{128,}", marks))

@@ -98,3 +98,12 @@ def test_null_ids_repeated_rows_ties_and_clashing_columns(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_classes(frame(spark, [])).select("component_id").collect() == []
+
+
+def test_the_job_equals_brute_force(spark, documents, corpus_dir):
+    words = {row["doc_id"]: (row["text"] or "").encode().lower().split() for row in documents}
+    sets = {n: {tuple(own[at : at + 3]) for at in range(max(len(own) - 2, bool(own)))} for n, own in words.items()}
+    overlaps = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
+    links = [(a, b) for (a, b), n in overlaps.items() if n and 100 * n >= 90 * (len(sets[a]) + len(sets[b]) - n)]
+    reached, found = brute_force.hops_from_smallest(links), queries.near_duplicates(spark, corpus_dir).collect()
+    assert links and {row[:3] for row in found} == {(n, len(sets[n]), reached.get(n, [n])[0]) for n in sets}

@@ -5,7 +5,7 @@ They work on documents with ``doc_id`` and ``text``, and share these rules unles
 * A null text is an empty text, and texts of any length are processed whole.
 * Other columns pass through. One that has the name of an output column, in any case, is replaced by it.
 * A document is its ``doc_id`` together with its text. Rows that repeat both are one document and get the
-  same result. A null ``doc_id`` comes after all others.
+  same result. A null ``doc_id`` comes after all others. The deduplicating operators refuse ids that are no integers.
 * An empty table gives an empty result with the usual columns.
 
 Nothing else in the library imports this package.

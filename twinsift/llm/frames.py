@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, NullType, StructType
 
 from twinsift.functions.evaluation import named
 from twinsift.workspace import materialize, materialize_counted
@@ -31,7 +31,10 @@ def document_key() -> dict[str, Column]:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id``, ``text`` and the ``DOCUMENT`` columns."""
+    """Only ``doc_id``, ``text`` and the ``DOCUMENT`` columns. The ids must be whole numbers."""
+    kind = docs.select("doc_id").schema[0].dataType
+    if not isinstance(kind, IntegralType | NullType):
+        raise TypeError(f"doc_id orders the documents, so it must hold whole numbers and not {kind.simpleString()}.")
     return docs.select("doc_id", "text").withColumns(document_key())
 
 
