@@ -4,6 +4,7 @@ from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -29,6 +30,10 @@ def removed_spans(texts, width, keep_first):
         yield [run.span() for run in re.finditer(b"x+", marks)]
 
 
+def covered(spans):
+    return sum(end - start for start, end in spans)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.text("ab\0", min_size=1, max_size=80), st.integers(1, 20), st.integers(1, 3))
 def test_previous_factors_are_the_longest_earlier_matches(text, depth, stride):
@@ -44,12 +49,13 @@ def test_the_job_removes_every_copy(spark, documents, corpus_dir):
     texts = [(row["text"] or "").encode() for row in documents]
     found = keyed(queries.repeated_substrings(spark, corpus_dir), "doc_id")
     assert len(found) == len(documents)
-    for row, text, spans in zip(documents, texts, removed_spans(texts, 400, keep_first=False)):
+    by_length = [removed_spans(texts, length, keep_first=False) for length in (400, 250)]
+    for row, text, spans, shorter in zip(documents, texts, *by_length):
         kept = bytearray(text)
         for start, end in reversed(spans):
             del kept[start:end]
         expected = (row["doc_id"], len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        assert tuple(found[row["doc_id"]].values()) == expected
+        assert tuple(found[row["doc_id"]].values()) == (*expected, covered(shorter))
 
 
 def test_first_copies_stay_when_copies_and_a_common_phrase_overflow_their_slices(spark):
@@ -63,6 +69,22 @@ def test_first_copies_stay_when_copies_and_a_common_phrase_overflow_their_slices
     assert found[0] == []
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_two_lengths_from_one_array_when_a_passage_between_them_overflows_its_slices(spark, keep_first):
+    phrase, original = "this phrase is just too short for it", prose(20, 0)
+    texts = [original] * 30 + [phrase] * 5 + ["c" * 25, "c" * 39, "d" * 26, "e" * 41, None]
+    texts += [f"{prose(8, seed)}{phrase}{prose(seed % 3, -seed - 0.5)}" for seed in range(1, 80)]
+    cut = keyed(remove_repeats(frame(spark, texts), 40, keep_first, windows_per_slice=200, report_length=25), "doc_id")
+    long, short = [list(removed_spans([(text or "").encode() for text in texts], n, keep_first)) for n in (40, 25)]
+    found = [(cut[number]["n_removed"], cut[number]["n_repeated"]) for number in range(len(texts))]
+    assert found == list(zip(map(covered, long), map(covered, short)))
+
+
+def test_ids_that_are_no_whole_numbers_are_refused(spark):
+    with pytest.raises(TypeError, match="doc_id"):
+        remove_repeats(frame(spark, ["text"]).selectExpr("'a' AS doc_id", "text"))
+
+
 def test_null_ids_repeated_rows_ties_and_clashing_columns(spark):
     rows = [(None, "è shared words é"), (1, "ĩ shared words è"), (1, "ĩ shared words è"), (1, "other text"), (2, None)]
     found = rows_of(remove_repeats(with_clashing_columns(frame(spark, rows), "n_removed"), min_length=8))

@@ -37,9 +37,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses, and a digest of what it keeps, if every copy of a repeated 400-byte string goes."""
-    cut = remove_repeats(_documents(spark, data_dir), min_length=400, keep_first=False)
-    return cut.select(*_removal_summary())
+    """What each document loses, and a digest of what it keeps, if every copy of a repeated 400-byte string goes.
+
+    ``n_repeated`` counts its bytes in repeated strings of 250 bytes or more, which is about fifty words.
+    """
+    cut = remove_repeats(_documents(spark, data_dir), min_length=400, keep_first=False, report_length=250)
+    return cut.select(*_removal_summary(), "n_repeated")
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Cut byte spans out of documents."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.llm.frames import DOCUMENT, attach, document_key, spare_name, text_bytes, with_computed
@@ -13,17 +14,36 @@ CUT_COLUMNS = (
 )
 
 
-def remove_spans(docs: DataFrame, spans: DataFrame, min_length: int = 1) -> DataFrame:
+def remove_spans(
+    docs: DataFrame,
+    spans: DataFrame,
+    min_length: int = 1,
+    chosen: Column | None = None,
+    figures: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Remove the bytes that ``spans`` (document key, ``start``, ``end``) cover, in runs of ``min_length`` or more.
 
     ``removed_spans`` lists the maximal removed runs and ``n_bytes`` is the size before. ``kept_bytes`` is
     exactly what remains; ``text`` is the same without the pieces of any character that a cut went through.
+    If some spans are ``chosen``, only those are removed. ``figures`` are aggregates of all spans of a document,
+    which are added to it, as 0 if it has none.
     """
-    name = spare_name(docs, "spans")
-    listed = spans.groupBy(*DOCUMENT).agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    name, figures = spare_name(docs, "spans"), figures or {}
+    aggregates = {"spans": _listed(F.lit(True) if chosen is None else chosen), **figures}
+    listed = spans.groupBy(*DOCUMENT).agg(*[aggregate.alias(own) for own, aggregate in aggregates.items()])
     marked = attach(docs, listed, document_key(), name)
-    cut = partial(_cut, min_length=min_length)
-    return with_computed(marked, cut, CUT_COLUMNS, text_bytes(), f"{name}.spans").drop(name)
+    cut = with_computed(marked, partial(_cut, min_length=min_length), CUT_COLUMNS, text_bytes(), f"{name}.spans")
+    return cut.withColumns({own: F.coalesce(F.col(name)[own], F.lit(0)) for own in figures}).drop(name)
+
+
+def covered_bytes(chosen: Column) -> Column:
+    """An aggregate: how many bytes the ``chosen`` spans cover together."""
+
+    def add(so_far: Column, span: Column) -> Column:
+        reached = F.greatest(so_far[0], span[1])
+        return F.array(reached, so_far[1] + reached - F.greatest(so_far[0], span[0]))
+
+    return F.aggregate(F.sort_array(_listed(chosen)), F.lit([0, 0]), add)[1].cast("bigint")
 
 
 def merged_spans(spans: list) -> list[list[int]]:
@@ -37,6 +57,10 @@ def merged_spans(spans: list) -> list[list[int]]:
     return runs
 
 
+def _listed(chosen: Column) -> Column:
+    return F.collect_set(F.when(chosen, F.array("start", "end")))
+
+
 def _cut(data: bytes, spans: list | None, min_length: int) -> tuple:
     runs = [(start, end) for start, end in merged_spans(spans or []) if end - start >= min_length]
     borders = [0, *[border for run in runs for border in run], len(data)]

@@ -8,11 +8,13 @@ A minimizer that occurs once cannot belong to a repeat, so its text is never sen
 A large shard is cut into slices. Whatever has an earlier match within its slice is settled. The rest goes
 through another pass with longer substrings, in which copies have shrunk to one per slice and windows
 that only shared a common phrase fall apart.
+
+One array serves several lengths: the shards follow the shortest, and suffixes are compared to the longest.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-from itertools import count, groupby
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from twinsift.llm.frames import DOCUMENT, keyed_texts, store, text_bytes, with_computed
 from twinsift.llm.previous_factors import longest_previous_factors
-from twinsift.llm.spans import remove_spans
+from twinsift.llm.spans import covered_bytes, remove_spans
 from twinsift.llm.windows import consecutive_runs, expand_ranges, run_starts, window_hashes, window_minima
 from twinsift.session import parallelism
 
@@ -35,7 +37,9 @@ WINDOWS_PER_ARRAY = 1 << 13
 NARROWING = 16
 
 LATER, FIRST, OPEN = "later", "first", "open"
-RUNS = "place bigint, version bigint, start int, end int, kind string, data binary"
+RUNS = "place bigint, version bigint, start int, end int, width int, kind string, data binary"
+# Fills up a suffix that ends with its document. No UTF-8 text holds this byte.
+FILLER = b"\xff"
 
 
 class Segment(NamedTuple):
@@ -47,11 +51,16 @@ class Segment(NamedTuple):
     key: int
     slice: int
     slices: int
+    windows: int
     data: bytes
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, keep_first: bool = True, windows_per_slice: int = WINDOWS_PER_SLICE
+    docs: DataFrame,
+    min_length: int = 400,
+    keep_first: bool = True,
+    windows_per_slice: int = WINDOWS_PER_SLICE,
+    report_length: int | None = None,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_length`` bytes that also starts at an earlier place.
 
@@ -60,49 +69,63 @@ def remove_repeats(
     ``keep_first`` the first occurrence goes too. Null, empty and short texts lose nothing, and a repeated
     row is not a repeat of itself. Adds the columns of :func:`twinsift.llm.spans.remove_spans`, in place of
     any with those names; an empty table stays empty.
+
+    With a ``report_length``, ``n_repeated`` counts the bytes that would go at that length. It shows, at little
+    extra cost, which documents share passages too short to be removed.
     """
-    spans = repeated_spans(docs, min_length, windows_per_slice)
-    return remove_spans(docs, spans.where(F.col("kind") == LATER) if keep_first else spans)
+    spans = repeated_spans(docs, [min_length, report_length or min_length], windows_per_slice)
+    going, width = spans.where(F.col("kind") == LATER) if keep_first else spans, F.col("width")
+    figures = {"n_repeated": covered_bytes(width == report_length)} if report_length else {}
+    return remove_spans(docs, going, chosen=width == min_length, figures=figures)
 
 
-def repeated_spans(docs: DataFrame, min_length: int, windows_per_slice: int = WINDOWS_PER_SLICE) -> DataFrame:
-    """Byte spans, which may overlap, of the repeated windows: document key, ``start``, ``end`` and ``kind``.
+def repeated_spans(docs: DataFrame, lengths: Sequence[int], windows_per_slice: int = WINDOWS_PER_SLICE) -> DataFrame:
+    """Byte spans, which may overlap, of the repeated windows: document key, ``start``, ``end``, ``width``, ``kind``.
 
-    The spans of kind ``LATER`` cover the windows with an earlier match, and with those of kind ``FIRST``
-    they cover every window that has a match at all.
+    The ``width`` is one of the ``lengths``. The spans of kind ``LATER`` cover the windows with an earlier match,
+    and with those of kind ``FIRST`` they cover every window that has a match at all.
     """
-    if min_length < 1 or windows_per_slice < 2 * min_length:
-        raise ValueError("min_length must be positive, and a slice must hold twice as many windows.")
-    passages, found = _passages(docs, min_length), []
-    for step in count():
-        choices = max(min_length * 2 // 3 // NARROWING**step, 1)
-        segments = _shared_segments(passages, min_length, choices, step, windows_per_slice)
-        in_slices = segments.repartition(parallelism(docs.sparkSession), "key", "slice")
-        ordered = in_slices.sortWithinPartitions("key", "slice", *PASSAGE)
-        runs = store(ordered.mapInArrow(partial(_match_slices, width=min_length), RUNS), "runs")
-        found.append(runs.where(F.col("kind") != OPEN).drop("data"))
-        passages = runs.where(F.col("kind") == OPEN).select(*PASSAGE, "data")
-        if passages.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-
-
-def _passages(docs: DataFrame, width: int) -> DataFrame:
-    """The texts in overlapping pieces of bounded size; each window lies in exactly one."""
-    texts = keyed_texts(docs).select(*DOCUMENT, text_bytes().alias("data")).where(F.length("data") >= width)
-    starts = F.explode(F.sequence(F.lit(0), F.length("data") - width, F.lit(WINDOWS_PER_PASSAGE)))
-    piece = F.substring("data", F.col("start") + 1, WINDOWS_PER_PASSAGE + width - 1)
+    widths = sorted(set(lengths))
+    if widths[0] < 1 or windows_per_slice < 2 * widths[-1]:
+        raise ValueError("The lengths must be positive, and a slice must hold twice as many windows.")
+    return _settle(_passages(docs, widths), widths, 0, windows_per_slice)
+
+
+def _settle(passages: DataFrame, widths: list[int], step: int, windows_per_slice: int) -> DataFrame:
+    """One pass for all widths, and further ones for what it leaves open at each."""
+    choices = max(min(widths[-1] * 2 // 3, widths[0] * 4 // 5) // NARROWING**step, 1)
+    segments = _shared_segments(passages, widths, choices, step, windows_per_slice)
+    in_slices = segments.repartition(parallelism(passages.sparkSession), "key", "slice")
+    ordered = in_slices.sortWithinPartitions("key", "slice", *PASSAGE)
+    runs = store(ordered.mapInArrow(partial(_match_slices, widths=widths), RUNS), "runs")
+    found = runs.where(F.col("kind") != OPEN).drop("data")
+    for width in widths:
+        unsettled = runs.where((F.col("kind") == OPEN) & (F.col("width") == width)).select(*PASSAGE, "data")
+        if not unsettled.isEmpty():
+            found = found.union(_settle(unsettled, [width], step + 1, windows_per_slice))
+    return found
+
+
+def _passages(docs: DataFrame, widths: list[int]) -> DataFrame:
+    """The texts in overlapping pieces of bounded size; each window belongs to exactly one."""
+    texts = keyed_texts(docs).select(*DOCUMENT, text_bytes().alias("data")).where(F.length("data") >= widths[0])
+    starts = F.explode(F.sequence(F.lit(0), F.length("data") - widths[0], F.lit(WINDOWS_PER_PASSAGE)))
+    piece = F.substring("data", F.col("start") + 1, WINDOWS_PER_PASSAGE + widths[-1] - 1)
     return texts.withColumn("start", starts).select(*PASSAGE, piece.alias("data"))
 
 
-def _shared_segments(passages: DataFrame, width: int, choices: int, seed: int, windows_per_slice: int) -> DataFrame:
+def _shared_segments(
+    passages: DataFrame, widths: list[int], choices: int, seed: int, windows_per_slice: int
+) -> DataFrame:
     """The fields of every :class:`Segment` whose minimizer occurs more than once."""
+    width, depth = widths[0], widths[-1]
     find = partial(_minimizer_runs, width=width, choices=choices, seed=seed)
     schema = "key array<bigint>, offset array<int>, windows array<int>, occurrences array<int>"
     listed = store(with_computed(passages, find, schema, "data").drop("data"), "minimizers")
     minimizers = listed.select(*PASSAGE, F.inline(F.arrays_zip("key", "offset", "windows", "occurrences")))
 
     # A segment of few windows still carries the bytes of a whole one.
-    load = F.sum(F.greatest("windows", F.lit(width // 4)))
+    load = F.sum(F.greatest("windows", F.lit(depth // 4)))
     shards = minimizers.groupBy("key").agg(
         F.sum("occurrences").alias("occurrences"), F.ceil(load / windows_per_slice).alias("slices")
     )
@@ -114,14 +137,14 @@ def _shared_segments(passages: DataFrame, width: int, choices: int, seed: int, w
     cut = {
         "start": F.col("start") + F.col("offset"),
         "slice": F.pmod(F.xxhash64(*PASSAGE, "offset", "key"), "slices"),
-        "data": F.substring("data", F.col("offset") + 1, F.col("windows") + width - 1),
+        "data": F.substring("data", F.col("offset") + 1, F.col("windows") + depth - 1),
     }
     return requested.withColumns(cut).select(*Segment._fields)
 
 
 def _minimizer_runs(data: bytes, width: int, choices: int, seed: int) -> tuple[np.ndarray, ...]:
     """The runs of windows with one minimizer: its hash, the first window, the windows, and its occurrences."""
-    hashes = window_hashes(np.frombuffer(data, np.uint8), width - choices + 1, seed)
+    hashes = window_hashes(np.frombuffer(data, np.uint8)[: WINDOWS_PER_PASSAGE + width - 1], width - choices + 1, seed)
     # With its position in the low bits, the least value of a window tells where its leftmost minimizer is.
     low_bits = np.uint64((1 << (WINDOWS_PER_PASSAGE + choices).bit_length()) - 1)
     chosen = window_minima(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64), choices) & low_bits
@@ -133,7 +156,7 @@ def _minimizer_runs(data: bytes, width: int, choices: int, seed: int) -> tuple[n
     return keys[changes], offsets[:-1], np.diff(offsets), occurrences
 
 
-def _match_slices(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _match_slices(batches: Iterable[pa.RecordBatch], widths: list[int]) -> Iterator[pa.RecordBatch]:
     """Gather sorted segments into whole slices, so that a task holds one suffix array at a time."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     distinct = (Segment(*row) for row, _ in groupby(rows))
@@ -141,38 +164,44 @@ def _match_slices(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.
     for _, segments in groupby(distinct, lambda segment: (segment.key, segment.slice)):
         for segment in segments:
             gathered.append(segment)
-            windows += len(segment.data) - width + 1
+            windows += segment.windows
         if windows >= WINDOWS_PER_ARRAY:
-            yield _match(sorted(gathered), width)
+            yield _match(sorted(gathered), widths)
             gathered, windows = [], 0
     if gathered:
-        yield _match(sorted(gathered), width)
+        yield _match(sorted(gathered), widths)
 
 
-def _match(segments: list[Segment], width: int) -> pa.RecordBatch:
+def _match(segments: list[Segment], widths: list[int]) -> pa.RecordBatch:
     """The ``RUNS`` of windows in segments that are in corpus order; ``OPEN`` runs keep their bytes."""
-    places, versions, starts, _, _, slices, pieces = zip(*segments)
-    data, sizes = b"".join(pieces), np.array([len(piece) for piece in pieces])
-    offsets, counts = np.cumsum(sizes) - sizes, sizes - width + 1
+    places, versions, starts, _, _, slices, counts, pieces = zip(*segments)
+    counts, depth = np.array(counts), widths[-1]
+    sizes = counts + depth - 1
+    data, offsets = b"".join(piece.ljust(size, FILLER) for piece, size in zip(pieces, sizes)), np.cumsum(sizes) - sizes
     windows = expand_ranges(offsets, counts)
+    room = np.repeat(offsets + [len(piece) for piece in pieces], counts) - windows
 
-    lengths, sources = longest_previous_factors(data, windows, width)
-    later = lengths == width
-    is_source = np.bincount(sources[later], minlength=len(windows)) > 0
-    may_match_elsewhere = np.repeat(np.array(slices) > 1, counts)
-    marks = {LATER: later, FIRST: is_source & ~later, OPEN: may_match_elsewhere & ~later}
+    lengths, sources = longest_previous_factors(data, windows, depth)
+    may_match_elsewhere, marks = np.repeat(np.array(slices) > 1, counts), {}
+    for width in widths:
+        later, unmatched = (lengths >= width) & (room >= width), (lengths < width) & (room >= width)
+        is_source = np.bincount(sources[later], minlength=len(windows)) > 0
+        own = {LATER: later, FIRST: unmatched & is_source, OPEN: unmatched & may_match_elsewhere}
+        marks |= {(width, kind): marked for kind, marked in own.items()}
 
     runs = [consecutive_runs(windows[marked]) for marked in marks.values()]
-    kinds = [kind for kind, (firsts, _) in zip(marks, runs) for _ in range(len(firsts))]
+    labels = [label for label, (firsts, _) in zip(marks, runs) for _ in range(len(firsts))]
+    run_widths, kinds = np.array([width for width, _ in labels], np.int32), [kind for _, kind in labels]
     begins, lasts = np.concatenate(runs, axis=1)
-    owner = np.searchsorted(offsets, begins, side="right") - 1
+    ends, owner = lasts + run_widths, np.searchsorted(offsets, begins, side="right") - 1
     shift = (np.array(starts) - offsets)[owner]
-    carried = [data[begin : last + width] if kind == OPEN else None for kind, begin, last in zip(kinds, begins, lasts)]
+    carried = [data[begin:end] if kind == OPEN else None for kind, begin, end in zip(kinds, begins, ends)]
     columns = {
         "place": np.array(places)[owner],
         "version": np.array(versions)[owner],
         "start": (begins + shift).astype(np.int32),
-        "end": (lasts + width + shift).astype(np.int32),
+        "end": (ends + shift).astype(np.int32),
+        "width": run_widths,
         "kind": pa.array(kinds, pa.string()),
         "data": pa.array(carried, pa.binary()),
     }
