@@ -57,13 +57,15 @@ def _sought_segments(text: str, loss: float) -> Steps:
     if loss < NO_EDITS:
         return {"_key": f"xxhash64({text})"}
     size = _segment_size(loss)
-    first, last = f"_number * {size - 1}", f"_number * {size} + least(_number, _edits - _number)"
+    first, last = f"_number * {size - 1}D", f"_number * {size}D + least(_number, double(_edits) - _number)"
     return {
         "_edits": f"int(length({text}) * {loss}D)",
-        "_band": f"explode(sequence({_band(f'length({text}) - _edits', loss)}, {_band(f'length({text})', loss)}))",
-        "_number": "explode(sequence(0, _edits))",
+        "_bands": f"sequence({_band(f'length({text}) - _edits', loss)}, {_band(f'length({text})', loss)})",
+        "(_number, _place)": f"posexplode(sequence(1, _edits * {size} + 1, {size}))",
+        "_segment": f"xxhash64(substr({text}, _place, {size}))",
         "_zone": f"explode(sequence({_zone(first, size)}, {_zone(last, size)}))",
-        "_key": f"xxhash64(substr({text}, _number * {size} + 1, {size}), _zone, _band)",
+        "_band": "explode(_bands)",
+        "_key": "xxhash64(_segment, _zone, _band)",
     }
 
 
@@ -75,8 +77,8 @@ def _held_segments(text: str, loss: float) -> Steps:
     most_edits = f"int(length({text}) * {loss / (1 - loss)}D)"
     return {
         "_band": _band(f"length({text})", loss),
-        "_start": f"explode(sequence(0, least(greatest(length({text}) - 1, 0), {most_edits} * {size})))",
-        "_key": f"xxhash64(substr({text}, _start + 1, {size}), {_zone('_start', size)}, _band)",
+        "_place": f"explode(sequence(1, least(greatest(length({text}), 1), {most_edits} * {size} + 1)))",
+        "_key": f"xxhash64(xxhash64(substr({text}, _place, {size})), {_zone('_place - 1D', size)}, _band)",
     }
 
 
@@ -101,9 +103,9 @@ def _bag_parts(bag: str, loss: float, bands: int) -> str:
     """
     width = math.log((1 + loss) / (1 - loss))
     own = f"floor(ln(greatest(size({bag}), 1)) / {width}D)"
-    differences = f"int(floor(exp((band + 1) * {width}D) + 1e-6) * {2 * loss}D)"
-    parts = f"transform(sequence(0, k), part -> xxhash64(band, part, filter({bag}, t -> pmod(t, k + 1) = part)))"
-    in_band = f"transform(array({differences}), k -> if(k < {MAX_PARTS}, {parts}, array(band)))[0]"
+    classes = f"int(floor(exp((band + 1) * {width}D) + 1e-6) * {2 * loss}D) + 1"
+    parts = f"transform(sequence(0, n - 1), part -> xxhash64(band, part, filter({bag}, t -> pmod(t, n) = part)))"
+    in_band = f"transform(array({classes}), n -> if(n <= {MAX_PARTS}, {parts}, array(band)))[0]"
     return f"flatten(transform(sequence({own}, {own} + {bands - 1}), band -> {in_band}))"
 
 

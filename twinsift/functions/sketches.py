@@ -16,7 +16,6 @@ Sketch = Mapping[str, str]
 BITS = 62
 # The home of a character is its first place here. Frequent ones have room to repeat, and overflow onto rare ones.
 LAYOUT = "eeee0aaa1iii2ooo3rrr4sss5tt6ll7nn8uu9ddqccjppxzhhwvbkmgyf    ."
-BITS_PER_LEADING_CHARACTER = 15
 
 
 @dataclass(frozen=True)
@@ -31,7 +30,7 @@ def dice_bound(tokens: Callable[[str], str]) -> Bound:
     """The bound for any similarity that is at most the Dice coefficient of the texts' arrays of ``tokens``."""
 
     def sketch(text: str) -> Sketch:
-        return {"mask": _mask(f"transform({tokens(text)}, t -> hash(t))"), "size": f"greatest(size({tokens(text)}), 1)"}
+        return {"mask": _mask(f"transform({tokens(text)}, t -> hash(t))"), "size": _size(f"size({tokens(text)})")}
 
     return Bound(sketch, _dice_loss)
 
@@ -47,9 +46,13 @@ def _most_shared(a: Sketch, b: Sketch, mask: str = "mask") -> str:
     return f"least({', '.join(f'{x['size']} - bit_count({x[mask]} & ~{y[mask]})' for x, y in ((a, b), (b, a)))})"
 
 
+def _size(tokens: str) -> str:
+    """An empty text counts as one token, so that it is like another. Doubles spare the join all overflow checks."""
+    return f"double(greatest({tokens}, 1))"
+
+
 def _characters(text: str) -> dict[str, str]:
-    """An empty text counts as one token, so that it is like another empty one."""
-    return {"mask": _mask(character_numbers(text, LAYOUT, BITS)), "size": f"greatest(length({text}), 1)"}
+    return {"mask": _mask(character_numbers(text, LAYOUT, BITS)), "size": _size(f"length({text})")}
 
 
 def _dice_loss(a: Sketch, b: Sketch) -> str:
@@ -62,28 +65,27 @@ def _edit_loss(a: Sketch, b: Sketch) -> str:
 
 
 def _characters_and_beginning(text: str) -> Sketch:
-    """The leading characters are packed into one number, the first in the highest bits.
+    """The leading characters are packed into one number, in 16 bits each from the lowest up.
 
-    All pairs of a table go through this bound, so whatever depends on one text alone is worked out here.
+    All pairs of a table go through this bound, so whatever depends on one text alone is worked out here. The
+    product of two ``overflow`` values is at least the smaller number of characters that found no free bit.
     """
-    bag, lane = _characters(text), 2**BITS_PER_LEADING_CHARACTER
-    places = range(1, BONUS_CHARACTERS + 1)
-    codes = [f"ascii(substr({text}, {place}, 1)) % {lane} * {lane ** (BONUS_CHARACTERS - place)}L" for place in places]
-    unplaced = f"{bag['size']} - bit_count({bag['mask']})"
-    return {"mask": bag["mask"], "unplaced": unplaced, "inverse": f"1 / {bag['size']}", "beginning": " + ".join(codes)}
+    bag = _characters(text)
+    codes = [f"(ascii(substr({text}, {at + 1}, 1)) & 32767) * {2 ** (16 * at)}L" for at in range(BONUS_CHARACTERS)]
+    overflow = f"sqrt({bag['size']} - bit_count({bag['mask']}))"
+    return {"mask": bag["mask"], "overflow": overflow, "inverse": f"1 / {bag['size']}", "beginning": " | ".join(codes)}
 
 
 def _jaro_winkler_loss(a: Sketch, b: Sketch) -> str:
     """At best all ``m`` shared characters match, none is transposed, and the bonus applies.
 
-    That leaves ``(2 - m / |a| - m / |b|) / 3``, less a tenth for each common leading character.
+    That leaves ``(2 - m / |a| - m / |b|) / 3``, less a tenth for each common leading character. Those are counted,
+    without a branch, from the trailing zeros of the two beginnings' difference.
     """
-    shares = [f"{(1 - BONUS_SHARE * common) / 3}D" for common in range(BONUS_CHARACTERS + 1)]
-    limits = [2 ** (BITS_PER_LEADING_CHARACTER * later) for later in reversed(range(BONUS_CHARACTERS))]
-    cases = [f"WHEN {a['beginning']} ^ {b['beginning']} >= {limit} THEN {own}" for limit, own in zip(limits, shares)]
-    share = f"CASE {' '.join(cases)} ELSE {shares[-1]} END"
-    shared = f"double(bit_count({a['mask']} & {b['mask']})) + least({a['unplaced']}, {b['unplaced']})"
-    return f"(2 - ({shared}) * ({a['inverse']} + {b['inverse']})) * {share}"
+    difference = f"({a['beginning']} ^ {b['beginning']})"
+    common = f"shiftright(bit_count(~{difference} & ({difference} - 1)), 4)"
+    shared = f"bit_count({a['mask']} & {b['mask']}) + {a['overflow']} * {b['overflow']}"
+    return f"(2 - ({shared}) * ({a['inverse']} + {b['inverse']})) * ({1 / 3}D - {BONUS_SHARE / 3}D * {common})"
 
 
 def _characters_and_words(text: str) -> Sketch:

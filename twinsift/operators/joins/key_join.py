@@ -34,10 +34,10 @@ def meet(lanes: Sequence[Lanes], keys: Keys, carried: Sequence[str], size: int)
     seek is split by salts; adaptive execution splits one that many hold.
     """
 
-    def keyed(steps: Callable[[str, float], Steps], side: str, chosen: str = "true") -> DataFrame:
+    def keyed(steps: Callable[[str, float], Steps], side: str) -> DataFrame:
         tables = []
         for entries, loss in lanes:
-            rows = entries.where(f"_text IS NOT NULL AND {chosen}")
+            rows = entries.where("_text IS NOT NULL")
             for name, step in steps("_text", loss + MARGIN).items():
                 rows = rows.selectExpr("*", f"{step} AS {name}")
             tables.append(rows.selectExpr(f"xxhash64(_lane, {side}, {name}) AS _key", "_entry", *carried))
@@ -45,7 +45,7 @@ def meet(lanes: Sequence[Lanes], keys: Keys, carried: Sequence[str], size: int)
 
     sought, held = keyed(keys.sought, f"-{SIDE}"), keyed(keys.held, SIDE)
     if size > SEEKERS_PER_SALT:
-        counts = keyed(keys.sought, f"-{SIDE}", f"hash(_entry) % {ENTRIES_PER_COUNTED} = 0").groupBy("_key").count()
+        counts = sought.where(f"hash(_entry) % {ENTRIES_PER_COUNTED} = 0").groupBy("_key").count()
         salts = counts.selectExpr("_key", f"ceil(count * {ENTRIES_PER_COUNTED} / {SEEKERS_PER_SALT}) AS _salts")
         hot, n_hot = materialize_counted(salts.where("_salts > 1"), "hot")
         if n_hot:

@@ -16,7 +16,7 @@ from twinsift.operators.matchers.equality import exact_groups
 from twinsift.operators.matchers.fuzzy import fuzzy_comparison, fuzzy_measures
 from twinsift.operators.matchers.registry import chosen_matchers, reported_score_types, run_matchers
 from twinsift.plans.steps import clean_for_matching, count_by
-from twinsift.session import concurrently
+from twinsift.session import concurrently, spread
 from twinsift.settings import EnsembleSettings, MatchSettings
 from twinsift.sources.outputs import Outputs
 from twinsift.workspace import materialize
@@ -63,7 +63,7 @@ def with_entity_clusters(records: DataFrame, matching: MatchSettings, ensemble:
     fields = [field.name for field in matching.fields]
     cleaned = comparable_columns(clean_for_matching(records, matching), fields)
     grouped = materialize(exact_groups(cleaned, fields), "copies")
-    links = materialize(_links(grouped.where("record_id = kept_id"), matching, ensemble), "links")
+    links = materialize(_links(spread(grouped.where("record_id = kept_id"), "record_id"), matching, ensemble), "links")
     clusters = connected_components(links).selectExpr("record_id AS kept_id", "cluster_id")
 
     copies = salted_lookup(grouped.select("record_id", "kept_id"), clusters, ["kept_id"], "left")
