@@ -217,6 +217,12 @@ def test_keys_spare_nine_in_ten_pairs_of_generated_vendors(spark, generated_dir,
     assert pairs_examined(generated, MEAN, measure) < math.comb(generated.count(), 2) / 10
 
 
+def test_tenfold_vendors_give_far_less_than_hundredfold_pairs_by_edit_distance(spark, generated_dir):
+    folders = generated_dir, generated_dir.replace("sf0.01", "sf0.1")
+    few, many = [pairs_examined(cleaned_vendors(spark, folder), MEAN, LEVENSHTEIN) for folder in folders]
+    assert many < 27 * few
+
+
 def test_the_choice_between_keys_and_a_sweep_ignores_size():
     for values in (3, 10**12):
         variety = {"name": values, "address": values, "city": values - 1}
