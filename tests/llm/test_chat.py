@@ -67,6 +67,15 @@ def test_the_job_equals_plain_rendering(spark, generated_dir):
     assert found == {view: rendered_plainly(conversations[view[0]], view[2]) for view in views}
 
 
+def test_the_job_splits_a_conversation_that_holds_a_third_of_all_turns_and_loses_none(spark, tmp_path):
+    columns = ["if(id < 2500, -1, id DIV 2) AS conv_id", "id AS turn", "'p' || id % 2 AS role", "string(id) AS text"]
+    spark.range(7500).selectExpr(*columns).write.parquet(str(tmp_path / "conversations.parquet"))
+    found = keyed(queries.chat_perspectives(spark, str(tmp_path)), EXAMPLE)
+    assert [found[-1, part, "p0"]["n_messages"] for part in range(3)] == [1024, 1024, 452]
+    messages = [message for row in found.values() for message in learned(row)]
+    assert sorted(messages) == sorted(f"{n}<|im_end|>" for n in range(7500))
+
+
 def test_a_hundred_thousand_turns(spark):
     turns = spark.range(100_000).selectExpr("1 AS conv_id", "id AS turn", "'p' || id % 2 AS role", "'é' || id AS text")
     row = keyed(rotate_perspectives(turns), "assistant")["p1"]

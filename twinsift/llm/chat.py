@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import named
-from twinsift.llm.frames import store, text_bytes, with_computed
+from twinsift.llm.frames import store, store_counted, text_bytes, with_computed
 from twinsift.llm.piece_model import PieceModel
 from twinsift.llm.pieces import PieceEncoder
 from twinsift.operators.ordering import with_position
@@ -115,7 +115,10 @@ def _with_parts(messages: DataFrame, messages_per_part: int | None) -> DataFrame
     in_one_part = messages.withColumn("part", F.lit(0).cast("bigint"))
     if messages_per_part is None:
         return in_one_part
-    long = store(messages.groupBy("conversation").count().where(F.col("count") > messages_per_part), "long")
+    sizes = messages.groupBy("conversation").count()
+    long, n_long = store_counted(sizes.where(F.col("count") > messages_per_part), "long")
+    if not n_long:
+        return in_one_part
     whole = in_one_part.join(long, "conversation", "left_anti")
     placed = with_position(messages.join(long, "conversation", "left_semi").distinct(), messages.columns, "position")
     ends = placed.groupBy("conversation").agg(F.min("position").alias("first"), F.max("position").alias("last"))

@@ -22,6 +22,7 @@ from twinsift.llm.vectors import is_complete
 from twinsift.llm.whitening import Centre, fit_whitening, identity_error, whiten
 from twinsift.sources.tables import read_table
 
+MESSAGES_PER_PART = 1024
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
     UrlRule(BLOCK, "example.org", "/es/"),
@@ -46,8 +47,12 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation from the view of each participant, with token ids and loss masks."""
-    return with_token_masks(rotate_perspectives(read_table(spark, data_dir, "conversations")), PieceModel.load())
+    """Every conversation from the view of each participant, with token ids and loss masks.
+
+    One of more than ``MESSAGES_PER_PART`` messages continues in further parts, so that no task has to hold it whole.
+    """
+    examples = rotate_perspectives(read_table(spark, data_dir, "conversations"), messages_per_part=MESSAGES_PER_PART)
+    return with_token_masks(examples, PieceModel.load())
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
