@@ -33,16 +33,28 @@ def test_the_job_equals_the_eigenvectors_of_the_exact_covariance(spark, generate
     expected = gaps / n @ axes[:, :8] / np.sqrt(variances[:8])
 
     table = queries.whitened_embeddings(spark, write_embeddings(rows + UNUSABLE, tmp_path))
-    assert [kind for _, kind in table.dtypes] == ["bigint", "int", "bigint", "bigint", "double", "double", "double"]
+    kinds = ["bigint", "int", "bigint", "bigint", "double", "double", "double", "decimal(38,0)"]
+    assert [kind for _, kind in table.dtypes] == kinds
     ordered = table.toArrow().sort_by([("vec_id", "ascending"), ("component", "ascending")])
     found = {name: ordered[name].to_numpy().reshape(n, 8) for name in table.columns}
     assert (found["component"] == np.arange(1, 9)).all() and (found["n"] == n).all()
     assert (found["deviation"].T == np.square(gaps).sum(axis=1)).all()
+    assert found["wide_deviation"].tolist() == found["deviation"].tolist()
     np.testing.assert_allclose(found["whitened"] * np.sign(found["whitened"][1] * expected[1]), expected, atol=1e-10)
     np.testing.assert_allclose(found["explained"][0], variances[:8] / variances.sum(), rtol=1e-12)
     assert 0 < found["identity_error"].min() == found["identity_error"].max() < 1e-12
 
 
+def test_a_deviation_beyond_64_bits_stays_exact_in_the_wide_column(spark, tmp_path):
+    rows = [[-1e7, 0.25], [0.0, 1.0], [1e7 + 1, -3.5]]
+    x = np.floor(1024 * np.array(rows)).astype(np.int64).astype(object)
+    exact = ((3 * x - x.sum(axis=0)) ** 2).sum(axis=1).tolist()
+    table = queries.whitened_embeddings(spark, write_embeddings(rows, tmp_path))
+    found = rows_of(table.where("component = 1").sort("vec_id"))
+    assert [row["wide_deviation"] for row in found] == exact
+    assert [row["deviation"] for row in found] == [None, exact[1], None]
+
+
 def test_components_too_weak_for_a_covariance_matrix_are_whitened_too(spark):
     chance, spreads = np.random.default_rng(0), np.logspace(0, -10, 12)
     noise = chance.normal(size=(3000, 12))

@@ -142,15 +142,16 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Beside the ``whitened`` value, a row has the share of variance that its component has ``explained``, the
     embedding's exact ``deviation`` from the mean, and how far the covariance of all values is from the identity.
+    The deviation grows with the square of the table, and is null beyond 64 bits; ``wide_deviation`` has 38 digits.
     """
     embeddings = read_table(spark, data_dir, "embeddings").where(is_complete(F.col("embedding")))
     steps = "transform(embedding, c -> floor(1024 * double(c)) + 100000) AS x"
     vectors = store(embeddings.selectExpr("vec_id", steps), "vectors")
     whitening = fit_whitening(vectors, "x", components=8)
-    described = whiten(vectors, whitening, "x").select("vec_id", _deviation(whitening.centre), "whitened")
-    whitened = store(described, "whitened")
+    whitened = store(_with_deviations(whiten(vectors, whitening, "x"), whitening.centre).drop("x"), "whitened")
     explained = F.lit((whitening.variances / whitening.total_variance).tolist()).cast("array<double>")
-    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+    by_component = F.posexplode("whitened").alias("place", "whitened")
+    return whitened.select("vec_id", "deviation", "wide_deviation", by_component).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(whitening.centre.n).cast("bigint").alias("n"),
@@ -158,14 +159,21 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "whitened",
         F.get(explained, "place").alias("explained"),
         F.lit(identity_error(whitened)).alias("identity_error"),
+        "wide_deviation",
     )
 
 
-def _deviation(centre: Centre) -> Column:
-    """``n`` squared times the squared distance of ``x`` from the mean, a whole number; null if it leaves 64 bits."""
+def _with_deviations(vectors: DataFrame, centre: Centre) -> DataFrame:
+    """Add ``n`` squared times the squared distance of ``x`` from the mean. Only an overflow is summed in decimals."""
     sums = f"cast(array({', '.join(map(str, centre.sums))}) AS array<bigint>)"
     gaps = f"zip_with(x, {sums}, (own, total) -> try_subtract(try_multiply({centre.n}L, coalesce(own, 0)), total))"
-    return F.expr(f"aggregate({gaps}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap))) AS deviation")
+
+    def squares(kind: str) -> Column:
+        square = f"try_multiply(cast(gap AS {kind}), gap)"
+        return F.expr(f"aggregate({gaps}, cast(0 AS {kind}), (so_far, gap) -> try_add(so_far, {square}))")
+
+    wide = F.coalesce(F.col("deviation").cast("decimal(38, 0)"), squares("decimal(38, 0)"))
+    return vectors.withColumn("deviation", squares("bigint")).withColumn("wide_deviation", wide)
 
 
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
