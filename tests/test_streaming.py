@@ -12,6 +12,7 @@ from twinsift.jobs import streams, streams_sql
 from twinsift.settings import VENDOR_BLOCKING_RULES, EnsembleSettings, MatchSettings, ReviewBands
 from twinsift.sources import tables
 from twinsift.sources.versioned_table import VersionedTable
+from twinsift.streaming.copies import once_each, thin_copies
 from twinsift.streaming.feed import CleanFeed, DoubleEntries, ScreenNewVendors, UpsertRecords
 from twinsift.streaming.reviews import ReviewVerdicts
 from twinsift.streaming.runner import Replay
@@ -110,6 +111,27 @@ def test_a_replay_delivers_every_row_once(spark, sample_dir):
     assert_same_table(spark.read.parquet(replay.inbox).toArrow(), feed.toArrow())
 
 
+def test_a_row_that_fills_a_third_of_a_stream_reaches_the_shuffle_once_per_arrow_batch(spark, tmp_path):
+    rows = spark.range(0, 120_000, 1, 2).selectExpr("if(id % 3 = 0, NULL, id) AS change_id")
+    rows.write.parquet(str(tmp_path / "inbox"))
+    thinned = thin_copies(spark.readStream.load(str(tmp_path / "inbox"), schema=rows.schema))
+    counts = F.count_if(F.isnull("change_id")).alias("hot"), F.count("change_id").alias("rest")
+    writer = thinned.observe("sent", *counts).writeStream.trigger(availableNow=True)
+    query = writer.start(format="noop", checkpointLocation=str(tmp_path / "job"))
+    query.awaitTermination()
+    sent = query.lastProgress.observedMetrics["sent"]
+    assert 1 <= sent.hot <= 12 and sent.rest == 80_000
+
+
+@pytest.mark.parametrize("table, keys", [("vendor_feed", ["change_id"]), ("matcher_scores", [])])
+def test_thinning_copies_loses_no_distinct_row(spark, sample_dir, configure, table, keys):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    rows = tables.read_table(spark, sample_dir, table)
+    tripled = rows.withColumn("copy", F.explode(F.lit([1, 2, 3]))).drop("copy")
+    assert_same_table(*[kept.sort(rows.columns).toArrow() for kept in (once_each(tripled, keys), rows.distinct())])
+    assert once_each(rows.limit(0), keys).isEmpty()
+
+
 @pytest.fixture
 def second_batch(spark, tmp_path, monkeypatch):
     """Run a job on its history, then on new rows; return that batch's progress and the rows of the tables it read."""

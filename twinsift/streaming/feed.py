@@ -14,6 +14,7 @@ from twinsift.operators.pairs import pair_equal
 from twinsift.operators.upserts import MASTER_COLUMNS, invalid_changes, winning_changes, with_change_status
 from twinsift.session import concurrently
 from twinsift.settings import MATCH_COLUMNS, MatchSettings
+from twinsift.streaming.copies import once_each
 from twinsift.streaming.runner import StreamJob
 from twinsift.workspace import materialize
 
@@ -22,7 +23,7 @@ MICROSECONDS = 1_000_000
 
 def _clean_changes(feed: DataFrame) -> DataFrame:
     clean = with_change_status(feed).where("status = 'clean'")
-    return clean.select("change_id", "record_id", "changed_at", *MATCH_COLUMNS).dropDuplicates(["change_id"])
+    return once_each(clean.select("change_id", "record_id", "changed_at", *MATCH_COLUMNS), ["change_id"])
 
 
 class CleanFeed(StreamJob):
@@ -35,7 +36,7 @@ class CleanFeed(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         checked = with_change_status(feed).select("change_id", "record_id", "changed_at", "status", *MATCH_COLUMNS)
-        return checked.dropDuplicates(["change_id"])
+        return once_each(checked, ["change_id"])
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         usable = F.col("status").isin("clean", "delete")

@@ -11,6 +11,7 @@ from twinsift.operators.payloads import is_malformed, parse_payloads
 from twinsift.operators.review import banded_payloads, parse_replies
 from twinsift.session import concurrently
 from twinsift.settings import ReviewBands
+from twinsift.streaming.copies import thin_copies
 from twinsift.streaming.runner import StreamJob
 
 LINE, ANSWER, MALFORMED = "line", "answer", "malformed"
@@ -50,7 +51,7 @@ class ReviewVerdicts(StreamJob):
             if news:
                 yield pd.DataFrame(news, columns=["payload_id", "queued", *EVENT])
 
-        by_period = events.groupBy("payload_id", "period")
+        by_period = thin_copies(events).groupBy("payload_id", "period")
         return by_period.applyInPandasWithState(update, NEWS, STATE, self.output_mode, GroupStateTimeout.NoTimeout)
 
     def _events(self, rows: DataFrame, kind: Column, time: str, text: Column) -> DataFrame:

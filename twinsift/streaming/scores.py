@@ -14,6 +14,7 @@ from twinsift.operators.ensemble import best_scores, decide
 from twinsift.operators.joins.skew import with_group_summary
 from twinsift.operators.pairs import both_directions
 from twinsift.settings import EnsembleSettings
+from twinsift.streaming.copies import once_each
 from twinsift.streaming.runner import StreamJob
 from twinsift.workspace import materialize
 
@@ -57,7 +58,7 @@ class MatcherHourly(StreamJob):
 
     def transform(self, scores: DataFrame) -> DataFrame:
         # State keys are compared as bytes, so NaN and zero must each have a single form.
-        distinct = scores.withColumn("score", F.nanvl(F.col("score") + 0.0, F.lit(float("nan")))).dropDuplicates()
+        distinct = once_each(scores.withColumn("score", F.nanvl(F.col("score") + 0.0, F.lit(float("nan")))))
         micros, score = F.unix_micros("scored_at"), usable("score")
         hour_start = F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR_IN_MICROSECONDS)))
         return distinct.groupBy(hour_start.alias("hour_start"), "score_type").agg(
