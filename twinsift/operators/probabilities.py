@@ -24,7 +24,11 @@ def score_evidence(score_types: Sequence[str]) -> dict[str, Column]:
 
 
 def calibrate(pairs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Per distinct ``final_score`` of labelled pairs, the share of true matches as a rising (isotonic) fit."""
+    """Per distinct ``final_score`` of labelled pairs, the share of true matches as a rising (isotonic) fit.
+
+    Tasks pool the scores range by range, and only the ends of the pools are collected. The pools of a range all have
+    different shares, of which ``n`` labelled pairs can form only about ``n ** (2 / 3)``, however fine the scores are.
+    """
     counts = pairs.join(labelled, PAIR).groupBy("final_score")
     counts = materialize(counts.agg(F.count("*").alias("labelled_pairs"), F.count_if("is_same").alias("same_pairs")))
     shares = counts.withColumn("share", F.col("same_pairs") / F.col("labelled_pairs"))
