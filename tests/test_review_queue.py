@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import threading
 import urllib.error
 from datetime import UTC, datetime, timedelta
@@ -11,6 +12,8 @@ from importlib import resources
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.sample_tables import ANSWER
 from tests.support import csv_rows, figures, json_rows, keyed, latest
@@ -18,9 +21,10 @@ from twinsift.__main__ import main
 from twinsift.plans.payload_review import review_file
 from twinsift.plans.reply_log import ReplyLog
 from twinsift.settings_file import settings_from_mapping
-from twinsift.sources import rate_limit
+from twinsift.sources import files, rate_limit
 from twinsift.sources.language_model import ask_model, ask_with_retries
 from twinsift.sources.rate_limit import RateLimiter, retry_after
+from twinsift.sources.reply_journal import Reply, recall, record
 from twinsift.sources.versioned_table import VersionedTable
 
 
@@ -84,6 +88,53 @@ def test_all_tasks_together_keep_the_rate(spark):
     assert len(times) == 30 and (max(times) - min(times)).total_seconds() > 26 / 15
 
 
+def test_a_worker_killed_in_the_middle_of_a_portion_loses_no_reply(spark, tmp_path):
+    paid, log = tmp_path / "paid", partial(ReplyLog, spark, str(tmp_path / "reply log"), ["payload_id"])
+    paid.mkdir()
+
+    def model(system, prompt, lifetime):
+        if len(os.listdir(paid)) == lifetime:
+            os._exit(1)
+        (paid / prompt).touch(exist_ok=False)
+        return f"é {prompt}"
+
+    dying = partial(ask_model, model=partial(model, lifetime=25), tasks=1, calls_per_task=1)
+    with pytest.raises((Py4JJavaError, PySparkException), match="exited unexpectedly"):
+        log(40).ask(requests(spark, 40), dying)
+    assert len(os.listdir(paid)) == 25 and log().table.version is None
+
+    restart = datetime.now(UTC)
+    replies = log(20).ask(requests(spark, 40), partial(ask_model, model=partial(model, lifetime=None), tasks=2))
+    assert keyed(replies, "payload_id", "reply_text") == {number: f"é {number}" for number in range(40)}
+    assert sum(time < restart for time in keyed(replies, "payload_id", "replied_at").values()) == 25
+    assert replies.columns == ["payload_id", "reply_id", "replied_at", "reply_text", "call_error"]
+
+
+def test_a_retry_gets_a_new_reply_and_not_the_one_in_the_journal(spark, tmp_path):
+    log, texts = ReplyLog(spark, str(tmp_path), ["payload_id"]), ["no idea", "still none", ANSWER]
+    for text in texts:
+        log.ask(requests(spark, 1), partial(ask_model, model=lambda *_, text=text: text, tasks=1), retry_unusable=True)
+    assert sorted(keyed(log.read(), "reply_id", "reply_text").values()) == sorted(texts)
+
+
+def test_a_log_that_only_spark_can_reach_works_without_a_journal(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(files, "address", lambda spark, path: f"unknown://{path}")
+    respond = partial(ask_model, model=lambda system, prompt: prompt, tasks=1)
+    replies = ReplyLog(spark, str(tmp_path), ["payload_id"]).ask(requests(spark, 2), respond)
+    assert keyed(replies, "payload_id", "reply_text") == {0: "0", 1: "1"} and "Arrow cannot open" in caplog.text
+
+
+def test_missing_torn_and_unwritable_journal_entries(tmp_path, caplog):
+    entry, reply = tmp_path / "ab" / "entry", Reply(2**62 + 1, datetime.now(UTC), "é" * 100_000)
+    assert recall(entry.as_uri()) is None
+    record(entry.as_uri(), reply)
+    assert recall(entry.as_uri()) == reply
+    entry.write_bytes(entry.read_bytes()[:50])
+    assert recall(entry.as_uri()) is None
+    record((entry / "below a file").as_uri(), reply)
+    assert "Could not write" in caplog.text
+
+
 def test_a_refusal_in_the_middle_of_a_portion_loses_no_reply(spark, tmp_path):
     paid, log = tmp_path / "paid", partial(ReplyLog, spark, str(tmp_path / "log"), ["payload_id"], 40)
     paid.mkdir()

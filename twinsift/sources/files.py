@@ -16,6 +16,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """The full URI under which a task reaches a path through Arrow's file systems."""
+    file_system, location = locate(spark, path)
+    return re.sub("^s3[an]:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     file_system, location = locate(spark, pattern)
@@ -66,15 +72,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 def copy_all(spark: SparkSession, source_of: Mapping[str, str]) -> None:
     """Write each target file with the content of its source. Tasks do the copying, through Arrow's file systems."""
 
-    def address(path: str) -> str:
-        file_system, location = locate(spark, path)
-        return re.sub("^s3[an]:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
-
     def copy(pair: Row) -> None:
         fs.copy_files(pair.source, pair.target)
 
     for folder in {target.rpartition("/")[0] for target in source_of}:
         file_system, location = locate(spark, folder)
         file_system.mkdirs(location)
-    pairs = [(address(source), address(target)) for target, source in source_of.items()]
+    pairs = [(address(spark, source), address(spark, target)) for target, source in source_of.items()]
     small_frame(spark, pairs, "source string, target string").foreach(copy)

@@ -15,17 +15,20 @@ from http import HTTPStatus
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from twinsift.session import parallelism
 from twinsift.settings import ModelSettings
 from twinsift.sources.rate_limit import RateLimiter, retry_after
+from twinsift.sources.reply_journal import ENTRY, Reply, recall, record
 
 # Takes a system message and a prompt, and returns the text of the reply.
 LanguageModel = Callable[[str, str], str]
 
 REQUEST = ["system_message", "prompt"]
+CALL = [*REQUEST, ENTRY]
 REFUSAL = "refusal"
 REPLY = f"reply_id bigint, replied_at timestamp, reply_text string, call_error string, {REFUSAL} string"
 # An endpoint that asks one call to wait longer than this in all has run out of quota.
@@ -121,10 +124,12 @@ def ask_model(
     A failed call has a ``call_error`` instead of a text. A task that the endpoint turns away for good returns the
     replies it has, and a row with the ``refusal``, and asks no more. At most ``tasks`` times ``calls_per_task``
     calls are open at once, and the tasks share ``calls_per_minute``, by default that of a hosted model's settings.
-    Every action on the result pays for the calls again, so write it once and read that.
+    A row with a ``journal_entry`` is paid for once (``reply_journal``). For the others, every action on the result
+    pays again, so write it once and read that.
     """
+    requests = requests if ENTRY in requests.columns else requests.withColumn(ENTRY, F.lit(None).cast("string"))
     added, tasks = StructType.fromDDL(REPLY), tasks or parallelism(requests.sparkSession)
-    schema, layout = StructType([*requests.drop(*REQUEST).schema, *added]), to_arrow_schema(added)
+    schema, layout = StructType([*requests.drop(*CALL).schema, *added]), to_arrow_schema(added)
     rate = calls_per_minute or (model.settings.calls_per_minute if isinstance(model, HostedModel) else None)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +137,9 @@ def ask_model(
         # The tasks take turns, so that their first calls are no burst.
         limiter.hold(limiter.interval * TaskContext.get().partitionId() / tasks)
 
-        def call(system_message: str, prompt: str) -> tuple | None:
+        def call(system_message: str, prompt: str, entry: str | None) -> Reply | None:
+            if entry and (known := recall(entry)):
+                return known
             if refused.is_set():
                 return None
             try:
@@ -140,13 +147,16 @@ def ask_model(
             except PermissionError as error:
                 refused.set()
                 outcome = None, None, str(error) or repr(error)
-            return secrets.randbits(63), datetime.now(UTC), *outcome
+            reply = Reply(secrets.randbits(63), datetime.now(UTC), *outcome)
+            if entry and reply.reply_text is not None:
+                record(entry, reply)
+            return reply
 
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                replies = list(pool.map(call, *batch.select(REQUEST).to_pydict().values()))
+                replies = list(pool.map(call, *batch.select(CALL).to_pydict().values()))
                 if any(replies):
-                    asked = batch.drop_columns(REQUEST).filter(pa.array(map(bool, replies)))
+                    asked = batch.drop_columns(CALL).filter(pa.array(map(bool, replies)))
                     columns = [pa.array(own, kind) for own, kind in zip(zip(*filter(None, replies)), layout.types)]
                     yield pa.record_batch([*asked.columns, *columns], names=schema.names)
 
