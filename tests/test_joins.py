@@ -16,7 +16,8 @@ from twinsift.jobs.inputs import cleaned_vendors
 from twinsift.operators.joins import key_join, near_values, similar_records, skew
 from twinsift.operators.joins.blocks import TILE, cut_into_tiles, pair_rows, with_sides
 from twinsift.operators.joins.keyed_search import KeyPlan
-from twinsift.operators.joins.similar_records import pairs_examined, similar_pairs
+from twinsift.operators.joins.scoring import Scorer
+from twinsift.operators.joins.similar_records import pairs_examined, similar_pairs, similar_pairs_by_value_blocks
 from twinsift.operators.ordering import top_per_group, with_position
 from twinsift.session import small_frame
 
@@ -201,6 +202,21 @@ def test_many_copies_of_two_similar_tuples_all_pair_once(spark):
     assert tuple(counts.first()) == (math.comb(700, 2), math.comb(700, 2), 400 * 300)
 
 
+def test_copies_enter_their_blocks_as_one_tuple_and_all_pair_once(spark):
+    names = "CASE WHEN id < 400 THEN 'old mill' WHEN id < 700 THEN 'old mills' ELSE 'cold mill' END AS name"
+    copies, entered = spark.range(703).selectExpr("id AS record_id", names), []
+
+    def by_beginnings(tuples):
+        entered.append(tuples.count())
+        return tuples.withColumn("_block", F.expr("explode(transform(array(1, 2, 3), n -> xxhash64(left(name, n))))"))
+
+    scorer = Scorer(Comparison.unweighted(["name"], 0.8), [LEVENSHTEIN])
+    found = similar_pairs_by_value_blocks(copies, scorer, by_beginnings)
+    counts = found.agg(F.count("*"), F.count_distinct("record1_id", "record2_id"), F.count_if(found.score < 1))
+    assert entered == [3]
+    assert tuple(counts.first()) == (math.comb(700, 2) + 3, math.comb(700, 2) + 3, 400 * 300)
+
+
 def test_towns_near_one_city_do_not_meet_each_other_there(spark):
     chance, towns = random.Random(0), ["aaaa", "bbbb", "cccc", "dddd", "eeee"]
     cities = [" ".join(towns)] * 101 + towns * 100

@@ -7,7 +7,7 @@ the text. Nor has any measure under a very loose cut. For these, all slices of t
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -26,6 +26,9 @@ SCORES = ["score_type", "similarities", "score"]
 TILES_PER_TASK = 12
 MAX_ROWS_PER_SLICE = 16_384
 
+# Repeats each row for every ``_block`` that it is in.
+Blocks = Callable[[DataFrame], DataFrame]
+
 
 def similar_pairs(
     records: DataFrame,
@@ -53,6 +56,16 @@ def pairs_examined(records: DataFrame, comparison: Comparison, measure: Measure)
     return sum(join.count() for join in joins) if joins else math.comb(search.size, 2)
 
 
+def similar_pairs_by_value_blocks(records: DataFrame, scorer: Scorer, blocks: Blocks) -> DataFrame:
+    """Like :func:`similar_pairs`, but only among copies and the tuples to which ``blocks`` gives an equal ``_block``.
+
+    Copies enter no block themselves, so their pairs are formed once however many blocks their tuple is in.
+    """
+    search = _Search(_sided_rows(records, None, scorer.comparison.fields, ()), scorer, ())
+    members, found = concurrently(records.sparkSession, search.members, partial(search.passing_in_blocks, blocks))
+    return _by_table(_record_pairs(found, members), ())
+
+
 def similar_pairs_in_blocks(
     sketched: DataFrame, keys: Sequence[str], scorer: Scorer, others: DataFrame | None = None, scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -130,7 +143,18 @@ class _Search:
             carrying = self.tuples.withColumn("_values", F.struct(*self.values))
             tiled = pair_rows(carrying, [*self.scope, "_table"], "_entry", slice_rows)
             paired = tiled.where(may_pass).selectExpr("a._values AS a", "b._values AS b")
-        copies = values.where(f"_copies > 1 AND {SIDE} = {WITHIN}").selectExpr("struct(*) AS a", "struct(*) AS b")
+        return self._scored(paired, measure)
+
+    def passing_in_blocks(self, blocks: Blocks) -> DataFrame:
+        """The same under every measure, for the tuples that share a block. Only numbers go through the join."""
+        numbers = blocks(self.tuples).select("_block", SIDE, "_entry", *self.scorer.sketches).fillna(0)
+        possible = pair_rows(numbers, ["_block"], "_entry").where(self.scorer.may_pass())
+        return self._scored(look_up([possible], self.tuples.select(*self.values), self.scope))
+
+    def _scored(self, paired: DataFrame, measure: Measure | None = None) -> DataFrame:
+        """Score these pairs of tuples, and each tuple that has copies against itself."""
+        repeated = self.tuples.select(*self.values).where(f"_copies > 1 AND {SIDE} = {WITHIN}")
+        copies = repeated.selectExpr("struct(*) AS a", "struct(*) AS b")
         return self.scorer.passing(paired.union(copies), measure).selectExpr(
             *[f"a.`{column}`" for column in self.scope],
             *[f"{end}.{column} AS {column}_{end}" for end in "ab" for column in ("_entry", "_copies")],
