@@ -185,6 +185,20 @@ def test_a_batch_of_links_reads_the_merges_but_not_the_members(spark, tmp_path,
     assert sizes == {16: 1600, 8: 6400}
 
 
+def test_a_cluster_that_moves_in_every_batch_does_not_pile_up_merges(spark, tmp_path):
+    job, inbox = ClusterUpdates(spark, str(tmp_path / "job"), 0.95), str(tmp_path / "inbox")
+    job.merges.compact_after, scanned = 1, []
+    # A chain from 10 to 50, and then two links that each give it a smaller id.
+    for records, partner in ((range(10, 50), "id + 1"), (range(2, 3), "30L"), (range(1, 2), "50L")):
+        links = spark.range(records.start, records.stop, 1, 1)
+        links = links.selectExpr("id AS record1_id", f"{partner} AS record2_id", "1D AS score")
+        links.write.mode("append").parquet(inbox)
+        job.start(spark.readStream.load(inbox, schema=links.schema)).awaitTermination()
+        scanned.append(job.merges.read_with_replaced().count())
+    assert scanned == [39, 40, 41]
+    assert keyed(job.result(), "record_id", "cluster_id") == dict.fromkeys([1, 2, *range(10, 51)], 1)
+
+
 def test_a_batch_of_changes_does_not_scan_the_master_and_meets_all_of_a_large_block(spark, tmp_path, second_batch):
     def vendors(numbers, ids):
         values = ["if(id < 3000, 'chain', md5(string(id))) AS name", "id || ' mill road' AS address", "'oslo' AS city"]

@@ -87,6 +87,10 @@ class VersionedTable:
         ranked = reduce(DataFrame.unionByName, parts).withColumn("_rank", F.row_number().over(best_first))
         return ranked.where("_rank = 1").drop("_rank", "_version")
 
+    def read_with_replaced(self) -> DataFrame:
+        """The table together with the rows replaced since its last snapshot, which takes no shuffle."""
+        return self._scan(self._live_writes())
+
     def stream(self) -> DataFrame:
         """The rows of the last finished write, as a stream that delivers them once."""
         return self.spark.readStream.schema(self.read().schema).parquet(self._live_writes()[-1].folder)

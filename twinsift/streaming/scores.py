@@ -81,14 +81,15 @@ class ClusterUpdates(StreamJob):
     A record's *home* is the smallest of itself and its partners in the first batch that links it. That never
     changes, so it is keyed state, and is written to ``members`` once. A home is its own cluster until ``merges`` says
     otherwise. Clusters only ever merge, so the smallest id filed for a home is the current one. A batch clusters the
-    links between its homes, and a merge rewrites the homes that move but not their records.
+    links between its homes, and a merge rewrites the homes that move but not their records. ``merges`` is compacted
+    to a row per home, so what a batch scans does not grow with how often homes have moved.
     """
 
     def __init__(self, spark: SparkSession, folder: str, link_from: float):
         super().__init__(spark, folder)
         self.link_from = link_from
         self.members = self.table("members")
-        self.merges = self.table("merges")
+        self.merges = self.table("merges", ["home"])
 
     def transform(self, scores: DataFrame) -> DataFrame:
         linking = scores.where(usable("score") >= self.link_from).where("record1_id != record2_id")
@@ -116,14 +117,14 @@ class ClusterUpdates(StreamJob):
 
         if not self.merges.next_version:
             return absorbed(bridges)
-        earlier = self.merges.read()
+        earlier = self.merges.read_with_replaced()
         touched = earlier.join(both_directions(bridges).selectExpr("record_id AS home"), "home", "left_semi")
         merged = absorbed(_renamed(bridges, materialize(touched.groupBy("home").agg(F.min("cluster_id")), "current")))
         followers = earlier.join(merged.toDF("cluster_id", "new_id"), "cluster_id")
         return merged.union(followers.select("home", "new_id"))
 
     def result(self) -> DataFrame:
-        current = materialize(self.merges.read().groupBy("home").agg(F.min("cluster_id").alias("merged")), "current")
+        current = materialize(self.merges.read().withColumnRenamed("cluster_id", "merged"), "current")
         placed = self.members.read().join(current, "home", "left")
         members = materialize(placed.selectExpr("record_id", "coalesce(merged, home) AS cluster_id"), "members")
         sized = with_group_summary(members, ["cluster_id"], F.count("*").alias("cluster_size"))
