@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.llm.frames import store_counted
 from twinsift.llm.windows import run_starts
 from twinsift.operators.ordering import top_per_group
 from twinsift.session import parallelism
+from twinsift.workspace import store_counted
 
 VECTORS_PER_SEGMENT = 4096
 QUERIES_PER_BATCH = 1024

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.llm.frames import store
+from twinsift.workspace import store
 
 # Bins are of equal width on a logarithmic scale, from 2**-16 to 2**16. Smaller and larger values share the outermost.
 BINS_PER_DOUBLING, LAST_BIN = 16, 256

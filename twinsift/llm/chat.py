@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.evaluation import named
-from twinsift.llm.frames import store, store_counted, text_bytes, with_computed
+from twinsift.llm.frames import text_bytes, with_computed
 from twinsift.llm.piece_model import PieceModel
 from twinsift.llm.pieces import PieceEncoder
 from twinsift.operators.ordering import with_position
+from twinsift.workspace import store, store_counted
 
 SYSTEM, UNNAMED = "system", "unknown"
 

@@ -13,9 +13,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.llm.frames import DOCUMENT, keyed_texts, store, text_bytes, with_computed
+from twinsift.llm.frames import DOCUMENT, keyed_texts, text_bytes, with_computed
 from twinsift.llm.spans import remove_spans
 from twinsift.llm.windows import window_minima, word_hashes
+from twinsift.workspace import store
 
 # A random number for each byte. A 16-bit gear hash forgets a byte after 16 more.
 GEAR = word_hashes([bytes([byte]) for byte in range(256)]).astype(np.uint16)

@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinsift.llm.frames import store
 from twinsift.llm.residues import SATURATED, ResidueProduct
 from twinsift.llm.tiles import TileFunction, map_tiles
 from twinsift.llm.vectors import as_matrix, is_complete
 from twinsift.operators.joins.blocks import LEFT, SIDE, TILE, cut_into_tiles, with_sides
 from twinsift.operators.ordering import top_per_group
 from twinsift.session import parallelism
+from twinsift.workspace import store
 
 COMPONENTS_PER_SLICE = 1 << 21
 SCORES_PER_STRIP = 1 << 18

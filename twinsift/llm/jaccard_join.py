@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinsift.functions.scores import PAIR
-from twinsift.llm.frames import DOCUMENT, attach, document_key, other_columns, spare_name, store, store_counted
+from twinsift.llm.frames import DOCUMENT, attach, document_key, other_columns, spare_name
 from twinsift.llm.shingle_blocks import ShingleBlocks, Shingling, build_blocks
 from twinsift.llm.signature_tree import TreeWalk
 from twinsift.llm.tiles import map_tiles
 from twinsift.operators.clustering.components import component_labels
 from twinsift.operators.joins.blocks import LEFT, RIGHT, SIDE, TILE, WITHIN, block_sizes, cut_into_tiles
+from twinsift.workspace import store, store_counted
 
 SETS_PER_SLICE = 512
 # A large set takes the room of one set for every 1,024 shingles.

@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsift.llm.frames import attach, other_columns, spare_name, store, store_counted
+from twinsift.llm.frames import attach, other_columns, spare_name
 from twinsift.operators.ordering import with_position
+from twinsift.workspace import store, store_counted
 
 HASH_BITS, BITS_PER_LEVEL = 60, 10
 # A pool is a source inside a struct, where null is a key like any other.

@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.llm.frames import attach, spare_name, store, text_bytes, use_small_batches, with_computed
+from twinsift.llm.frames import attach, spare_name, text_bytes, use_small_batches, with_computed
 from twinsift.llm.windows import window_hashes, word_hashes
 from twinsift.operators.ordering import top_per_group
+from twinsift.workspace import store
 
 WHITE_SPACE, SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
 REPEAT_WINDOW = 8

@@ -16,9 +16,9 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsift.llm.frames import DOCUMENT, keyed_texts, store, text_bytes, with_computed
+from twinsift.llm.frames import DOCUMENT, keyed_texts, text_bytes, with_computed
 from twinsift.llm.windows import MULTIPLIER, window_hashes, word_hashes
-from twinsift.workspace import temporary_tables
+from twinsift.workspace import store, temporary_tables
 
 # A key's low bits hold its level: sets are compared at level n if they may differ in under 2**n shingles.
 LEVEL_MASK = 63

@@ -22,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.llm.frames import DOCUMENT, keyed_texts, store, text_bytes, with_computed
+from twinsift.llm.frames import DOCUMENT, keyed_texts, text_bytes, with_computed
 from twinsift.llm.previous_factors import longest_previous_factors
 from twinsift.llm.spans import covered_bytes, remove_spans
 from twinsift.llm.windows import consecutive_runs, expand_ranges, run_starts, window_hashes, window_minima
 from twinsift.session import parallelism
+from twinsift.workspace import store
 
 PASSAGE = [*DOCUMENT, "start"]
 WINDOWS_PER_PASSAGE = 1 << 14

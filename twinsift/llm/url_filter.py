@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.llm.boosting import BoostedTrees, Boosting, fit_trees
-from twinsift.llm.frames import other_columns, store
+from twinsift.llm.frames import other_columns
+from twinsift.workspace import store
 
 ALLOW, BLOCK = "allow", "block"
 HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
