@@ -79,7 +79,9 @@ class KeyPlan:
                 weights, loss = heavy, measure.keys.max_loss
             far_budget = budget - weight * (1 if floors else loss)
             near, far = _losses(weights, floors, budget), _losses(weights, floors, far_budget)
-            plan = cls(measure, anchor, loss, near if measure.has_keys(*near.values()) else {}, far)
+            equal = (field for field in weights if floors.get(field, 0) >= 1 and weights[field] > far_budget + MARGIN)
+            far_anchor = next(equal, None) if any(far.values()) else None
+            plan = cls(measure, anchor, loss, near if measure.has_keys(*near.values()) else {}, far, far_anchor)
         return plan if measure.has_keys(*plan.far.values()) else None
 
     def joins(self, tuples: DataFrame, size: int, carried: Sequence[str], scope: Sequence[str]) -> list[DataFrame]:
@@ -135,7 +137,8 @@ def _losses(weights: Mapping[str, float], floors: Mapping[str, float], budget: f
     if not floors:
         return dict.fromkeys(weights, _rounded_up(budget / sum(weights.values())))
     chosen = {}
-    for field in weights:
+    # A field that must be equal comes last: its only key is its value, which placeholders make common.
+    for field in sorted(weights, key=lambda field: floors[field] >= 1):
         chosen[field] = _rounded_up(1 - floors[field])
         if sum(map(weights.get, chosen)) > budget + MARGIN:
             return chosen
