@@ -210,3 +210,15 @@ def test_a_batch_of_changes_does_not_scan_the_master_and_meets_all_of_a_large_bl
     progress, _ = second_batch(job, [vendors(spark.range(0), "-id")], [vendors(spark.range(2999, 4999), "-id")])
     assert sorted(source.numInputRows for source in progress.sources) == [0, 2000]
     assert job.result().count() == 3000 + 1999 and job.salts.read().count() == 1
+
+
+def test_verdicts_keep_their_state_without_a_python_call_per_payload(spark, tmp_path, second_batch):
+    queued = spark.range(1).selectExpr("id AS payload_id", "timestamp_seconds(100) AS queued_at")
+    lines = queued.withColumn("line", F.lit('{"scores": {"final_score": 0.8}}'))
+    lines = lines.union(lines.selectExpr("1L", "queued_at", "'{ made up to be malformed'"))
+    timed = spark.range(98, 104).selectExpr("id % 2 payload_id", "id reply_id", "timestamp_seconds(id) replied_at")
+    replies = timed.withColumn("reply_text", F.lit(sample_tables.ANSWER))
+    job = ReviewVerdicts(spark, str(tmp_path / "job"), ReviewBands())
+    progress, _ = second_batch(job, [lines, replies.where("reply_id > 101")], [lines.limit(0), replies])
+    assert [state.operatorName for state in progress.stateOperators] == ["stateStoreSave"]
+    assert keyed(job.result(), "payload_id", "reply_id") == {0: 100} and job.quarantine.read().count() == 1

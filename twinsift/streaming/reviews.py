@@ -1,35 +1,30 @@
 """The streaming job that joins queued pairs with the answers to them."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from twinsift.operators.payloads import is_malformed, parse_payloads
 from twinsift.operators.review import banded_payloads, parse_replies
 from twinsift.session import concurrently
 from twinsift.settings import ReviewBands
-from twinsift.streaming.copies import thin_copies
 from twinsift.streaming.runner import StreamJob
 
 LINE, ANSWER, MALFORMED = "line", "answer", "malformed"
-# Times are microseconds. No column is ever null, which would turn its numbers into floats in pandas.
+# Times are microseconds.
 EVENT = ["kind", "at", "reply_id", "text"]
-NEWS = "payload_id bigint, queued bigint, kind string, at bigint, reply_id bigint, text string"
-STATE = "queued bigint, answers array<struct<at: bigint, reply_id: bigint, text: string>>"
 
 
 class ReviewVerdicts(StreamJob):
     """Gives each doubtful line the first valid reply within the deadline; until one arrives it is "overdue".
 
-    A reply may come at any time, even before its line. Each payload therefore has keyed state: its early replies,
-    and once its line is there, only the time of that and the best answer. A batch touches the state of its own
-    payloads and reads no stored table. Time is cut into periods as long as the deadline, and the period is part of
-    the key, which spreads a payload with very many replies. A line waits in its own period and in the next.
+    A reply may come at any time, even before its line. Each payload therefore has keyed state: the time of its line
+    and its distinct valid replies. A batch touches the state of its own payloads and reads no stored table. Time is
+    cut into periods as long as the deadline, and the period is part of the key, which spreads a payload with very
+    many replies. A line waits in its own period and in the next.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, bands: ReviewBands, deadline_seconds: int = 3600):
         super().__init__(spark, folder)
         self.bands = bands
@@ -44,15 +39,14 @@ class ReviewVerdicts(StreamJob):
         events = self._events(queued, kind, "queued_at", F.when(kind == MALFORMED, F.col("line")).otherwise("")).union(
             self._events(answers, F.lit(ANSWER), "replied_at", F.to_json(F.array("llm_verdict")))
         )
-        deadline = self.deadline
-
-        def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            news = [(key[0], *row) for row in _advance(chunks, state, deadline)]
-            if news:
-                yield pd.DataFrame(news, columns=["payload_id", "queued", *EVENT])
-
-        by_period = thin_copies(events).groupBy("payload_id", "period")
-        return by_period.applyInPandasWithState(update, NEWS, STATE, self.output_mode, GroupStateTimeout.NoTimeout)
+        # A malformed line has a key of its own, so that replies to its payload do not report it again.
+        malformed = F.expr(f"if(kind = '{MALFORMED}', struct(at, text), NULL) AS malformed")
+        state = events.groupBy("payload_id", "period", malformed).agg(
+            F.expr(f"max(if(kind = '{LINE}', at, NULL)) AS queued"),
+            F.expr(f"collect_set(if(kind = '{ANSWER}', struct(at, reply_id, text), NULL)) AS answers"),
+        )
+        answer = f"array_min(filter(answers, a -> a.at >= queued AND a.at - queued <= {self.deadline})) AS answer"
+        return state.selectExpr("payload_id", "malformed", "queued", answer)
 
     def _events(self, rows: DataFrame, kind: Column, time: str, text: Column) -> DataFrame:
         events = rows.withColumns({"kind": kind, "at": F.unix_micros(time), "text": text}).dropna(subset=EVENT)
@@ -61,11 +55,13 @@ class ReviewVerdicts(StreamJob):
         return events.select("payload_id", F.explode(periods).alias("period"), *EVENT)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        news = batch.withColumn("queued_at", F.timestamp_micros("queued"))
-        verdict = F.from_json("text", "array<string>")[0].alias("llm_verdict")
-        answer = F.when(F.col("kind") == ANSWER, F.struct("at", "reply_id", verdict)).alias("answer")
-        decided = news.where(F.col("kind") != MALFORMED).select("payload_id", "queued_at", answer)
-        malformed = news.where(F.col("kind") == MALFORMED).selectExpr("payload_id", "queued_at", "text AS line")
+        verdict = F.from_json("answer.text", "array<string>")[0].alias("llm_verdict")
+        answer = F.when(F.isnotnull("answer"), F.struct("answer.at", "answer.reply_id", verdict)).alias("answer")
+        queued_at = F.timestamp_micros("queued").alias("queued_at")
+        decided = batch.where("queued IS NOT NULL").select("payload_id", queued_at, answer)
+        malformed = batch.where("malformed IS NOT NULL").selectExpr(
+            "payload_id", "timestamp_micros(malformed.at) AS queued_at", "malformed.text AS line"
+        )
         concurrently(
             self.spark, lambda: self.verdicts.add(decided, version), lambda: self.quarantine.add(malformed, version)
         )
@@ -74,25 +70,3 @@ class ReviewVerdicts(StreamJob):
         best = self.verdicts.read().groupBy("payload_id", "queued_at").agg(F.min("answer").alias("answer"))
         status = F.when(F.isnull("answer"), "overdue").otherwise("answered").alias("status")
         return best.select("payload_id", "queued_at", status, "answer.reply_id", "answer.llm_verdict")
-
-
-def _advance(chunks: Iterator[pd.DataFrame], state: GroupState, deadline: int) -> Iterator[tuple]:
-    """Fold the events of one payload and period into its state, and yield what is new about it."""
-    queued, stored = state.get if state.exists else (None, [])
-    answers = list(map(tuple, stored))
-    before = queued, answers
-    for chunk in chunks:
-        arrived = set(answers)
-        for kind, at, reply_id, text in zip(*[chunk[name].tolist() for name in EVENT]):
-            if kind == ANSWER:
-                arrived.add((at, reply_id, text))
-            elif kind == LINE:
-                queued = at
-            else:
-                yield at, MALFORMED, at, reply_id, text
-        in_time = arrived if queued is None else {answer for answer in arrived if 0 <= answer[0] - queued <= deadline}
-        answers = sorted(in_time)[: None if queued is None else 1]
-    if (queued, answers) != before:
-        state.update((queued, answers))
-        if queued is not None:
-            yield (queued, ANSWER, *answers[0]) if answers else (queued, LINE, queued, 0, "")
