@@ -222,3 +222,14 @@ def test_verdicts_keep_their_state_without_a_python_call_per_payload(spark, tmp_
     progress, _ = second_batch(job, [lines, replies.where("reply_id > 101")], [lines.limit(0), replies])
     assert [state.operatorName for state in progress.stateOperators] == ["stateStoreSave"]
     assert keyed(job.result(), "payload_id", "reply_id") == {0: 100} and job.quarantine.read().count() == 1
+
+
+def test_homes_are_kept_without_a_python_call_per_record_and_never_change(spark, tmp_path, second_batch):
+    def link(first, second):
+        return spark.range(1).selectExpr(f"{first}L AS record1_id", f"{second}L AS record2_id", "1D AS score")
+
+    job = ClusterUpdates(spark, str(tmp_path / "job"), 0.95)
+    progress, _ = second_batch(job, [link(5, 9)], [link(1, 9)])
+    assert [state.operatorName for state in progress.stateOperators] == ["stateStoreSave"]
+    assert sorted(job.members.read().collect()) == [(1, 1), (5, 5), (9, 5)]
+    assert keyed(job.result(), "record_id", "cluster_id") == {1: 1, 5: 1, 9: 1}

@@ -2,11 +2,10 @@
 
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from twinsift.functions.scores import PAIR, ordered_pair, rounded, usable
 from twinsift.operators.clustering.components import connected_components
@@ -85,6 +84,8 @@ class ClusterUpdates(StreamJob):
     to a row per home, so what a batch scans does not grow with how often homes have moved.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, link_from: float):
         super().__init__(spark, folder)
         self.link_from = link_from
@@ -95,10 +96,11 @@ class ClusterUpdates(StreamJob):
         linking = scores.where(usable("score") >= self.link_from).where("record1_id != record2_id")
         links = linking.select(*ordered_pair())
         offers = both_directions(links).selectExpr("record_id", "record1_id AS home")
-        by_record = offers.mapInArrow(_least_offers, offers.schema).groupBy("record_id")
-        kind = offers.schema["home"].dataType.simpleString()
-        schemas = f"record_id {kind}, home {kind}, is_new boolean", f"home {kind}"
-        homes = by_record.applyInPandasWithState(_settle, *schemas, self.output_mode, GroupStateTimeout.NoTimeout)
+        numbered = offers.mapInArrow(_least_offers, offers.withColumn("batch", F.lit(0).cast("bigint")).schema)
+        state = numbered.groupBy("record_id").agg(
+            F.min(F.struct("batch", "home")).alias("earliest"), F.max("batch").alias("latest")
+        )
+        homes = state.selectExpr("record_id", "earliest.home", "earliest.batch = latest AS is_new")
         return homes.unionByName(links, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
@@ -132,17 +134,12 @@ class ClusterUpdates(StreamJob):
 
 
 def _least_offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pre-aggregate before the shuffle, so that a record with very many links sends few rows to its state."""
+    """The least offers of each Arrow batch, with the number of the stream's batch, which a replay repeats."""
+    number = pa.scalar(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), pa.int64())
     for batch in batches:
         least = pa.table(batch).group_by("record_id").aggregate([("home", "min")])
-        yield from least.select(["record_id", "home_min"]).rename_columns(batch.schema.names).to_batches()
-
-
-def _settle(key: tuple, offers: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    least, is_new = min(home for chunk in offers for home in chunk["home"].tolist()), not state.exists
-    if is_new:
-        state.update((least,))
-    yield pd.DataFrame({"record_id": [key[0]], "home": [state.get[0]], "is_new": [is_new]})
+        columns = [least["record_id"], least["home_min"], pa.repeat(number, len(least))]
+        yield from pa.table(columns, [*batch.schema.names, "batch"]).to_batches()
 
 
 def _renamed(links: DataFrame, names: DataFrame) -> DataFrame:
